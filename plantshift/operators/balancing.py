@@ -1,12 +1,73 @@
-"""Assigning products to factories under load caps."""
+"""Assigning products to factories under load caps.
+
+A factory's load is the order lines of its products. Its cap is its present load or an even share of all lines,
+whichever is larger, so busy factories take no more than they have and idle ones fill up to the average.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.operators.ranking import number_rows
-from plantshift.operators.scenarios import Scenarios, comparable
+from plantshift.operators.ranking import add_up_slices
+from plantshift.operators.recommend import rank_factories
+from plantshift.operators.scenarios import comparable
 from plantshift.sources.scratch import checkpoint
 
+# Bidders of one size class queue in this many slices, so that a popular factory's queue is shared work.
+QUEUE_SLICES = 1024
+
+
+def balance_load(what_if: DataFrame, sites: DataFrame) -> DataFrame:
+    """One ``assigned_factory`` per product, such that no cap is exceeded and no product could still do better alone.
+
+    All products bid at once, again and again, until nothing moves. Every move raises a product's score, so this
+    ends; in practice the passes grow only with the logarithm of the catalogue.
+    """
+    plan = checkpoint(_present_plan(what_if))
+    loads = _loads(plan)[0]
+    factories = [row.factory for row in sites.collect()]
+    even_share = -(-sum(loads.values()) // max(len(factories), 1))
+    caps = {factory: max(loads.get(factory, 0), even_share) for factory in factories}
+
+    moved = bool(loads)
+    while moved:
+        plan = checkpoint(_bid_once(plan, {factory: cap - loads.get(factory, 0) for factory, cap in caps.items()}))
+        loads, moved = _loads(plan)
+    return plan.select(
+        "product_name", "current_factory", "line_count", F.col("held.factory").alias("assigned_factory"), "held.composite_score"
+    )
+
+
+def _present_plan(what_if: DataFrame) -> DataFrame:
+    """Per product: the place it has ``held`` so far, and the ``options`` that score higher, best first."""
+    ranking = rank_factories(what_if, line_count=F.sum("region_lines"))
+    option = F.struct("factory_rank", "factory", "composite_score")
+    return ranking.groupBy("product_name", "current_factory", "line_count").agg(
+        F.collect_list(F.when(F.col("is_current"), option))[0].alias("held"),
+        F.sort_array(F.collect_list(F.when(comparable(F.col("composite_score")) > 0, option))).alias("options"),
+        F.lit(False).alias("moved"),
+    )
+
+
+def _loads(plan: DataFrame) -> tuple[dict[str, int], bool]:
+    """The load of each factory, and whether the last pass moved anything."""
+    totals = plan.groupBy("held.factory").agg(F.sum("line_count").alias("load"), F.bool_or("moved").alias("moved")).collect()
+    return {row.factory: row.load for row in totals}, any(row.moved for row in totals)
+
+
+def _bid_once(plan: DataFrame, room: dict[str, int]) -> DataFrame:
+    """Each product bids for its best better factory with room for it; each factory admits bidders until it is full.
 
-def balance_load(scenarios, ranking):
-    raise NotImplementedError
+    Small products queue first. That packs a factory tightly in one pass, and so needs the fewest passes.
+    """
+    room_at = F.map_from_arrays(F.lit(list(room)), F.lit(list(room.values())))
+    held_score, lines = comparable(F.col("held.composite_score")), F.col("line_count")
+    open_options = F.filter(
+        "options", lambda option: (comparable(option.composite_score) > held_score) & (lines <= room_at[option.factory])
+    )
+    bids = plan.withColumns({"bid": F.get(open_options, 0), "moved": F.lit(False)})
+    queue_slice = F.floor(F.log2(lines)) * QUEUE_SLICES + F.pmod(F.hash("product_name"), F.lit(QUEUE_SLICES))
+    queues = bids.where(F.isnotnull("bid")).withColumns({"wanted": F.col("bid.factory"), "slice": queue_slice})
+    queued = add_up_slices(queues, ["wanted"], "slice", ["product_name"], {"lines_so_far": lines})
+    admitted = F.col("lines_so_far") <= room_at[F.col("wanted")]
+    settled = queued.withColumns({"held": F.when(admitted, F.col("bid")).otherwise(F.col("held")), "moved": admitted})
+    return settled.select(*plan.columns).union(bids.where(F.isnull("bid")).select(*plan.columns))

@@ -1,6 +1,6 @@
 """What following the recommendations would mean: loads, savings and the new product mapping."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.functions.lead_time import MILES_PER_DAY
@@ -8,26 +8,27 @@ from plantshift.operators.features import complete_lines
 from plantshift.operators.joins import join_lookup
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import number_rows
-from plantshift.operators.scenarios import Scenarios
+from plantshift.operators.recommend import rank_factories, top_picks
 from plantshift.sources.scratch import stage
 
 
-def recommended_moves(picks: DataFrame) -> DataFrame:
-    """The picks that leave the current factory: ``product_name, from_factory, to_factory``."""
-    return picks.where(~F.col("is_current_best")).select(
-        "product_name", F.col("current_factory").alias("from_factory"), F.col("recommended_factory").alias("to_factory")
-    )
+def recommended_moves(what_if: DataFrame, **extra: Column) -> DataFrame:
+    """The balanced picks that leave the current factory, with any ``extra`` aggregates over their what-if rows."""
+    picks = top_picks(rank_factories(what_if, **extra)).where(~F.col("is_current_best"))
+    moves = picks.withColumnsRenamed({"current_factory": "from_factory", "recommended_factory": "to_factory"})
+    return moves.select("product_name", "from_factory", "to_factory", *extra)
 
 
-def load_after_moves(book: OrderBook, scenarios: Scenarios, picks: DataFrame) -> DataFrame:
+def load_after_moves(book: OrderBook, what_if: DataFrame, sites: DataFrame) -> DataFrame:
     """Each candidate factory's products, distinct orders and units, before and after all the moves."""
-    placed = stage(picks.select("product_name", "current_factory", "recommended_factory"))
+    picks = top_picks(rank_factories(what_if, units=F.sum("region_units")))
+    placed = stage(picks.select("product_name", "current_factory", "recommended_factory", "units"))
 
     def in_both_states(rows: DataFrame, *kept: str) -> DataFrame:
         states = rows.withColumnsRenamed({"current_factory": "before", "recommended_factory": "after"})
         return states.unpivot(list(kept), ["before", "after"], "state", "factory")
 
-    def total(rows: DataFrame, **amounts) -> DataFrame:
+    def total(rows: DataFrame, **amounts: Column) -> DataFrame:
         return rows.groupBy("factory").agg(
             *(
                 F.sum(F.when(F.col("state") == state, amount)).alias(f"{name}_{state}")
@@ -36,32 +37,26 @@ def load_after_moves(book: OrderBook, scenarios: Scenarios, picks: DataFrame) ->
             )
         )
 
-    volumes = scenarios.demand.groupBy("product_name").agg(F.sum("region_units").alias("units"))
-    by_product = total(in_both_states(placed.join(volumes, "product_name"), "units"), products=1, units=F.col("units"))
+    by_product = total(in_both_states(placed, "units"), products=F.lit(1), units=F.col("units"))
     # Only distinct orders need the lines again. Repeated lines cannot change that count, so they are left in.
     lines = complete_lines(book).having("order_id").rows.select("line_id", "product_name", "order_id")
     orders = in_both_states(join_lookup(lines, placed, ["product_name"], ["line_id"]), "order_id").distinct()
-    loads = scenarios.sites.join(by_product, "factory", "left").join(total(orders, orders=1), "factory", "left")
+    loads = sites.join(by_product, "factory", "left").join(total(orders, orders=F.lit(1)), "factory", "left")
     columns = (f"{name}_{state}" for name in ("products", "orders", "units") for state in ("before", "after"))
     return loads.select("factory", *columns).fillna(0)
 
 
-def move_savings(scenarios: Scenarios, picks: DataFrame) -> DataFrame:
+def move_savings(what_if: DataFrame) -> DataFrame:
     """The days and unit-miles that each move would have saved on the lines actually ordered, largest first.
 
     A saving can be negative: recommendations weigh a product's regions equally, and this weighs them by volume.
     """
-    moves = recommended_moves(picks).withColumn("factory", F.col("to_factory"))
     miles_saved = F.col("current_distance") - F.col("distance")
-    savings = (
-        scenarios.grid()
-        .join(moves, ["product_name", "factory"])
-        .groupBy("product_name", "from_factory", "to_factory")
-        .agg(
-            F.sum("region_lines").alias("line_count"),
-            (F.sum(miles_saved * F.col("region_lines")) / MILES_PER_DAY).alias("days_saved"),
-            F.sum(miles_saved * F.col("region_units")).alias("unit_miles_saved"),
-        )
+    savings = recommended_moves(
+        what_if,
+        line_count=F.sum("region_lines"),
+        days_saved=F.sum(miles_saved * F.col("region_lines")) / MILES_PER_DAY,
+        unit_miles_saved=F.sum(miles_saved * F.col("region_units")),
     )
     return number_rows(savings, [F.round("days_saved", 4).desc(), "product_name"], "saving_rank")
 

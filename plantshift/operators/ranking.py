@@ -31,20 +31,28 @@ def number_rows(
     """Number rows from 1 within each group of the non-null ``per`` columns, however large a group is.
 
     ``running`` maps further output names to columns to add up through each row. ``order`` must leave no ties.
-
-    The rows are cut into consecutive slices. Each slice is numbered on its own and then shifted by the totals of
-    the slices before it, so only one row per slice of a group ever meets in one task.
     """
     amounts = {name: F.lit(1), **{total: F.col(column) for total, column in (running or {}).items()}}
-    # Range boundaries are sampled. The checkpoint makes both readers below, and any retried task, see the same ones.
+    # Range boundaries are sampled. The checkpoint makes every reader, and any retried task, see the same ones.
     sliced = checkpoint(rows.repartitionByRange(*per, *order).withColumn("_slice", F.spark_partition_id()))
+    return add_up_slices(sliced, per, "_slice", order, amounts).drop("_slice")
+
 
-    earlier_slices = Window.partitionBy(*per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(*per, "_slice").agg(
+def add_up_slices(
+    rows: DataFrame, per: Sequence[str], slice_column: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add running totals of ``amounts`` within each group, in the order of ``slice_column`` and then ``order``.
+
+    Each slice is added up on its own and then shifted by the totals of the slices before it, so only one row per
+    slice of a group ever meets in one task.
+    """
+    keys = [*per, slice_column]
+    earlier_slices = Window.partitionBy(*per).orderBy(slice_column).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*keys).agg(
         *(F.sum(F.sum(amount)).over(earlier_slices).alias(f"_before_{total}") for total, amount in amounts.items())
     )
-    so_far = Window.partitionBy(*per, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = sliced.withColumns({total: F.sum(amount).over(so_far) for total, amount in amounts.items()})
-    return numbered.join(offsets, [*per, "_slice"]).select(
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumns({total: F.sum(amount).over(so_far) for total, amount in amounts.items()})
+    return within.join(offsets, keys).select(
         *rows.columns, *((F.col(total) + F.zeroifnull(f"_before_{total}")).alias(total) for total in amounts)
     )

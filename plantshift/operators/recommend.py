@@ -42,13 +42,17 @@ def applied_priority(priority: Column) -> Column:
     return F.when(priority.isin(*PRIORITY_WEIGHTS), priority).otherwise(BALANCED)
 
 
-def rank_factories(what_if: DataFrame, priorities: Sequence[str] = (BALANCED,)) -> DataFrame:
-    """Score and rank every candidate factory of every product, once per ``priority``."""
+def rank_factories(what_if: DataFrame, priorities: Sequence[str] = (BALANCED,), **extra: Column) -> DataFrame:
+    """Score and rank every candidate factory of every product, once per ``priority``.
+
+    ``extra`` names further aggregates over a candidate's what-if rows to carry along.
+    """
     each_priority = F.explode(F.array_distinct(F.transform(F.lit(list(priorities)), applied_priority)))
-    return _rank(_summarize(what_if, ["product_name"]).withColumn("priority", each_priority), ["product_name"])
+    candidates = _summarize(what_if, ["product_name"], **extra).withColumn("priority", each_priority)
+    return _rank(candidates, ["product_name"])
 
 
-def _summarize(what_if: DataFrame, question: Sequence[str]) -> DataFrame:
+def _summarize(what_if: DataFrame, question: Sequence[str], **extra: Column) -> DataFrame:
     """One row per question and factory. Every region counts the same, whatever its volume."""
     return what_if.groupBy(*question, "current_factory", "factory", "is_current").agg(
         F.count("*").alias("total_regions"),
@@ -56,6 +60,7 @@ def _summarize(what_if: DataFrame, question: Sequence[str]) -> DataFrame:
         F.avg("predicted_lead_time").alias("avg_lead_time"),
         F.avg("pct_change").alias("avg_pct_change"),
         F.zeroifnull(F.stddev_samp("pct_change")).alias("std_pct_change"),
+        *(total.alias(name) for name, total in extra.items()),
     )
 
 

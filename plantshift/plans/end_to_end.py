@@ -100,7 +100,7 @@ class SourcingRun:
         )
 
     def _work(self, stage: str) -> None:
-        store, spark, seed = self.store, self.store.root.spark, self.settings.seed
+        store, spark, seed = self.store, self.store.spark, self.settings.seed
         match stage:
             case "prepare":
                 order_lines = read_table(spark, self.data_dir, "order_lines")
@@ -123,7 +123,7 @@ class SourcingRun:
         if earlier:
             read = [self.store / STAGES[earlier][0]]
         else:
-            read = [find_table(self.store.root.spark, self.data_dir, name) for name in ("order_lines", *NETWORK_TABLES)]
+            read = [find_table(self.store.spark, self.data_dir, name) for name in ("order_lines", *NETWORK_TABLES)]
         return {
             "settings": asdict(self.settings) if stage == "train" else {"seed": self.settings.seed},
             "read": [location.fingerprint() for location in read],

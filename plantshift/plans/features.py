@@ -7,12 +7,13 @@ from plantshift.functions.dates import is_before
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.operators import encoders
 from plantshift.operators.encoders import CODE_COLUMNS, Encoders
-from plantshift.operators.features import CATEGORIES, FEATURES, LABEL, ROW_KEY, assign_split, feature_rows
-from plantshift.operators.models import model_inputs, save_feature_order
+from plantshift.operators.features import AMOUNTS, CATEGORIES, FEATURES, LABEL, ROW_KEY, assign_split, feature_rows
+from plantshift.operators.models import save_feature_order
 from plantshift.operators.orders import OrderBook
 from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
 from plantshift.sources.scratch import stage
+from plantshift.sources.tables import as_ddl
 from plantshift.sources.warehouse import Warehouse
 
 SPLITS = "training/splits"
@@ -21,6 +22,16 @@ CATEGORY_CODES = "category_codes"
 EARLIER_CODES = "earlier_category_codes"
 UNSEEN_LINES = "lines_with_unseen_values"
 
+SPLIT_COLUMNS = {
+    "line_id": "bigint",
+    "factory": "string",
+    **dict.fromkeys(CODE_COLUMNS.values(), "int"),
+    **dict.fromkeys(AMOUNTS, "double"),
+    "distance": "double",
+    LABEL: "int",
+    "split": "string",
+}
+
 
 def lead_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the nine model features and the lead-time label, which may be null, for every usable order line."""
@@ -63,20 +74,24 @@ def store_splits(book: OrderBook, store: Warehouse, seed: int = DEFAULT_SEED) ->
     """
     features = stage(feature_rows(book))
     saved, labelled = run_together(
-        store.root.spark,
+        store.spark,
         [
             lambda: Encoders.save(encoders.category_codes(features), store / TRAINING_FOLDER / "encoders"),
             lambda: assign_split(features.dropna(subset=LABEL), seed=seed),
         ],
     )
     save_feature_order(store / TRAINING_FOLDER, FEATURES)
-    encoded = saved.encode(labelled).select(*ROW_KEY, *model_inputs(FEATURES), LABEL, "split")
-    return store.write(SPLITS, encoded, partition_by=("split",))
+    return store.write(SPLITS, saved.encode(labelled).select(*SPLIT_COLUMNS), partition_by=("split",))
+
+
+def load_splits(store: Warehouse) -> DataFrame:
+    """Both stored sets."""
+    return store.read(SPLITS, as_ddl(SPLIT_COLUMNS))
 
 
 def load_split(store: Warehouse, split: str) -> DataFrame:
     """The stored ``train`` or ``test`` set. Only its own files are read."""
-    return store.read(SPLITS).where(F.col("split") == split)
+    return load_splits(store).where(F.col("split") == split)
 
 
 def load_training_encoders(store: Warehouse) -> Encoders:

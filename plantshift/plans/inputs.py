@@ -26,4 +26,4 @@ def open_orders(spark: SparkSession, data_dir: str) -> OrderBook:
 
 def open_clean_orders(store: Warehouse) -> OrderBook:
     """A warehouse's clean table, with the network as it was when that table was prepared."""
-    return OrderBook.of_clean(store.read(CLEAN_ORDERS), open_network(store.root.spark, str(store / NETWORK_COPY)))
+    return OrderBook.of_clean(store.read(CLEAN_ORDERS), open_network(store.spark, str(store / NETWORK_COPY)))

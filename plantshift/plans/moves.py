@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plantshift.operators import balancing, moves
 from plantshift.operators.joins import estimated_bytes
 from plantshift.operators.models import PlanningRule
-from plantshift.operators.recommend import rank_factories, top_picks
 from plantshift.operators.scenarios import Scenarios
 from plantshift.plans.inputs import open_orders
 from plantshift.sources.scratch import stage
@@ -23,19 +22,18 @@ def factory_load_after_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each factory's products, orders and units would change if every recommendation were followed."""
     book = open_orders(spark, data_dir)
     scenarios = Scenarios.of(book)
-    return moves.load_after_moves(book, scenarios, top_picks(_ranking(scenarios)))
+    return moves.load_after_moves(book, scenarios.what_if(PlanningRule()), scenarios.sites)
 
 
 def move_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the recommended moves by the days and freight that they would have saved on actual volumes."""
-    scenarios = Scenarios.of(open_orders(spark, data_dir))
-    return moves.move_savings(scenarios, top_picks(_ranking(scenarios)))
+    return moves.move_savings(Scenarios.of(open_orders(spark, data_dir)).what_if(PlanningRule()))
 
 
 def balance_factory_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move products to better factories until no further move helps, without overloading any factory."""
     scenarios = Scenarios.of(open_orders(spark, data_dir))
-    return balancing.balance_load(scenarios, _ranking(scenarios))
+    return balancing.balance_load(scenarios.what_if(PlanningRule()), scenarios.sites)
 
 
 def apply_factory_moves(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -49,9 +47,5 @@ def apply_factory_moves(spark: SparkSession, data_dir: str, warehouse: str | Non
     table = VersionedTable(Warehouse.open(spark, warehouse) / PRODUCT_MAPPING, f"pmod(hash(product_name), {partitions})")
     if not table.exists():
         table.replace(mapping.withColumn("previous_factory", F.lit(None).cast("string")))
-    table.merge(stage(moves.recommended_moves(top_picks(_ranking(Scenarios.of(book))))), moves.apply_moves)
+    table.merge(stage(moves.recommended_moves(Scenarios.of(book).what_if(PlanningRule()))), moves.apply_moves)
     return table.read()
-
-
-def _ranking(scenarios: Scenarios) -> DataFrame:
-    return rank_factories(scenarios.what_if(PlanningRule()))

@@ -40,7 +40,7 @@ def store_clean_orders(order_lines: DataFrame, network: Network, store: Warehous
         REJECTED_ORDERS: prepare.rejected_lines(order_lines, network),
         **{f"{NETWORK_COPY}/{name}.parquet": network.tables[name] for name in NETWORK_TABLES},
     }
-    clean, *_ = run_together(store.root.spark, (partial(store.write, name, rows) for name, rows in tables.items()))
+    clean, *_ = run_together(store.spark, (partial(store.write, name, rows) for name, rows in tables.items()))
     return clean
 
 

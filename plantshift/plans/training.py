@@ -10,7 +10,14 @@ from plantshift.operators.evaluation import compare_models
 from plantshift.operators.features import LABEL, ROW_KEY
 from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, load_feature_order
 from plantshift.operators.regressors import ModelSettings
-from plantshift.plans.features import SPLITS, TRAINING_FOLDER, load_split, load_training_encoders, store_splits
+from plantshift.plans.features import (
+    SPLITS,
+    TRAINING_FOLDER,
+    load_split,
+    load_splits,
+    load_training_encoders,
+    store_splits,
+)
 from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
 from plantshift.sources.files import Location
@@ -31,7 +38,7 @@ def train_lead_time_models(
 
 def store_models(store: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit and save all three models side by side, record which is best, and return their stored comparison."""
-    models = run_together(store.root.spark, (partial(_fit_and_save, store, name, settings) for name in MODEL_NAMES))
+    models = run_together(store.spark, (partial(_fit_and_save, store, name, settings) for name in MODEL_NAMES))
     test = load_split(store, "test")
     comparison = compare_models({model.name: model.predict(test) for model in models})
     train_rows = F.lit(load_split(store, "train").count()).cast("bigint").alias("train_rows")
@@ -43,13 +50,13 @@ def store_models(store: Warehouse, settings: ModelSettings = ModelSettings()) ->
 def linear_lead_time_fit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fit the linear model on all labelled lines, training and test alike, and give each line's fitted value."""
     store = open_training_store(spark, data_dir, warehouse)
-    return fit_on_all_lines(store).predict(store.read(SPLITS)).select(*ROW_KEY, LABEL, "prediction")
+    return fit_on_all_lines(store).predict(load_splits(store)).select(*ROW_KEY, LABEL, "prediction")
 
 
 def fit_on_all_lines(store: Warehouse) -> LeadTimeModel:
     """Fit the linear model on both sets. It is saved apart from the models that are judged on the test set."""
     features = load_feature_order(store / TRAINING_FOLDER)
-    model = LeadTimeModel.fit(LINEAR, store.read(SPLITS), load_training_encoders(store), features)
+    model = LeadTimeModel.fit(LINEAR, load_splits(store), load_training_encoders(store), features)
     model.save(store / ALL_LINES_MODEL)
     return model
 
@@ -129,5 +136,5 @@ def _fit_and_save(store: Warehouse, name: str, settings: ModelSettings) -> LeadT
 
 
 def _fitted_values(store: Warehouse, name: str, settings: ModelSettings) -> DataFrame:
-    scored = _fit_and_save(store, name, settings).predict(store.read(SPLITS))
+    scored = _fit_and_save(store, name, settings).predict(load_splits(store))
     return scored.select(*ROW_KEY, "split", LABEL, "prediction")

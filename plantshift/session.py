@@ -13,6 +13,18 @@ MAX_CONCURRENT_JOBS = 12
 T = TypeVar("T")
 
 
+def session_builder(app_name: str = "plantshift") -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. None is needed for right results; any session will do."""
+    return SparkSession.builder.appName(app_name).config(
+        map={
+            # Recording the Python call site of every column expression takes longer than building it.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        }
+    )
+
+
 def task_slots(spark: SparkSession) -> int:
     """Number of tasks that a compute-heavy stage should be spread over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -14,6 +14,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from values that also hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
@@ -46,7 +48,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. Every value returns unchanged, except that empty text becomes null."""
-    return _reader(spark).schema(schema).csv(path, lineSep="\n")
+    return _reader(spark).schema(schema).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str, optional: Collection[str] = ()) -> DataFrame:

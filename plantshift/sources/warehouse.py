@@ -19,6 +19,10 @@ class Warehouse:
         """The warehouse at ``path``; without one, a new warehouse that lasts as long as the Spark application."""
         return cls(Location(spark, str(path)) if path else scratch_folder(spark))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.root.spark
+
     @property
     def path(self) -> str:
         return str(self.root)
@@ -34,9 +38,11 @@ class Warehouse:
         """Replace a table and return its rows as stored."""
         path = str(self / table)
         rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-        return self.root.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """A finished table. A partitioned one has no files while it has no rows, so it needs its ``schema``."""
         if not self.has(table):
             raise FileNotFoundError(f"{self.root} holds no finished table {table}; run the job that writes it first.")
-        return self.root.spark.read.parquet(str(self / table))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(str(self / table))

@@ -60,3 +60,7 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-8)
     return got == wanted
+
+
+def dicts_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
