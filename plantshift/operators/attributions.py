@@ -43,7 +43,7 @@ def attribute(
 
     # A mix is a bit set of the features that have the row's own value.
     mixes = F.posexplode(F.lit(list(credits))).alias("mix_number", "mix")
-    mixed = model.encode(rows).select(F.struct(*key).alias("key"), *inputs, mixes)
+    mixed = model.encode(rows).select(*key, *inputs, mixes)
     mixed = mixed.withColumns(
         {
             name: F.when(F.bit_get("mix", F.lit(bit)) == 1, F.col(name)).otherwise(typical[name])
@@ -52,8 +52,8 @@ def attribute(
     )
     prediction = F.col("prediction")
     weights = (F.lit(column.tolist())[F.col("mix_number")] for column in np.array(list(credits.values())).T)
-    explained = model.predict(mixed).groupBy(*(F.col("key")[name].alias(name) for name in key))
-    return explained.agg(
+    scored = model.predict(mixed)
+    return scored.groupBy(*key).agg(
         F.max(F.when(F.col("mix") == 0, prediction)).alias("base_lead_time"),
         F.max(F.when(F.col("mix") == max(credits), prediction)).alias("predicted_lead_time"),
         *(F.sum(weight * prediction).alias(f"{feature}_days") for feature, weight in zip(model.features, weights)),

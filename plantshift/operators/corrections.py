@@ -26,15 +26,16 @@ def as_versions(order_lines: DataFrame) -> DataFrame:
 
 def newest_versions(changes: DataFrame, *extra: Column) -> DataFrame:
     """The winning change of each line, with any ``extra`` aggregates over the line's changes."""
-    newest = F.max_by(F.struct(*VERSION_COLUMNS), F.struct("changed_at", "change_id")).alias("newest")
+    newest = F.max_by(F.struct(*VERSION_COLUMNS), _stamp()).alias("newest")
     winners = changes.groupBy("line_id").agg(newest, *extra)
     return winners.select("line_id", "newest.*", *winners.columns[2:])
 
 
 def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two tables that have one version per line. Lines that only ``stored`` has are not compared at all."""
-    contested = stored.join(incoming, "line_id", "left_semi").unionByName(incoming)
-    return stored.join(incoming, "line_id", "left_anti").unionByName(newest_versions(contested))
+    """Merge two tables that have one version per line. Only the stored keys and stamps are compared."""
+    held = stored.join(incoming, "line_id", "left_semi").select("line_id", _stamp().alias("held"))
+    newer = incoming.join(held, "line_id", "left").where(F.isnull("held") | (_stamp() > F.col("held"))).drop("held")
+    return stored.join(newer, "line_id", "left_anti").unionByName(newer)
 
 
 def live_lines(versions: DataFrame) -> DataFrame:
@@ -46,3 +47,7 @@ def corrected_lines(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The order lines as a change log leaves them. Untouched lines are passed on as they are, copies included."""
     winners = newest_versions(changes)
     return order_lines.join(winners, "line_id", "left_anti").unionByName(live_lines(winners), allowMissingColumns=True)
+
+
+def _stamp() -> Column:
+    return F.struct("changed_at", "change_id")

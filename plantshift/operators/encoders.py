@@ -4,14 +4,13 @@ The codes are a table and are applied by joins. The catalogue grows with the bus
 inside a model, as it would be in MLlib's ``StringIndexer``.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.operators.joins import join_lookup
+from plantshift.operators.joins import join_lookup, join_register
 from plantshift.operators.ranking import number_rows
 from plantshift.sources.files import Location
 
@@ -56,12 +55,16 @@ class Encoders:
         saved = self.location.spark.read.schema("value string, code int, feature string").parquet(str(self.location))
         return saved.select("feature", "value", "code")
 
-    def encode(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+    def encode(self, rows: DataFrame) -> DataFrame:
         """Add the code of every category that ``rows`` has and that is not coded yet. Unseen values get null."""
-        spread_by = spread_by or (["line_id"] if "line_id" in rows.columns else rows.columns)
         for feature, code in CODE_COLUMNS.items():
-            if feature in rows.columns and code not in rows.columns:
+            if feature not in rows.columns or code in rows.columns:
+                continue
+            if feature == "product_name":
+                spread_by = ["line_id"] if "line_id" in rows.columns else rows.columns
                 rows = join_lookup(rows, self._lookups[feature], [feature], spread_by, "left")
+            else:
+                rows = join_register(rows, self._lookups[feature], feature, "left")
         return rows
 
     @cached_property

@@ -31,11 +31,11 @@ def error_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def compare_models(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
-    """The metrics of each model. ``is_best`` marks the lowest RMSE, then the highest R², then the first given."""
+def compare_models(metrics_by_model: Mapping[str, DataFrame]) -> DataFrame:
+    """Line up models' ``error_metrics``. ``is_best`` marks the lowest RMSE, then the highest R², then the first."""
     metrics = (
-        error_metrics(scored).withColumns({"model": F.lit(name), "position": F.lit(position)})
-        for position, (name, scored) in enumerate(scored_by_model.items())
+        row.withColumns({"model": F.lit(name), "position": F.lit(position)})
+        for position, (name, row) in enumerate(metrics_by_model.items())
     )
     place = place_by(F.asc_nulls_last("rmse"), F.desc_nulls_last("r2"), "position")
     return reduce(DataFrame.unionByName, metrics).select(

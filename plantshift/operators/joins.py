@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.session import task_slots
+from plantshift.operators.sizing import estimated_bytes, fits_broadcast, task_slots
 
 # A register lists sites or regions, and does not grow with the orders. Up to this size, every task gets a copy.
 REGISTER_BYTES = 1 << 20
@@ -14,16 +14,6 @@ MAX_HOT_KEYS = 1000
 KEY_SAMPLE_FRACTION = 0.02
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size. It starts from file sizes, ignores filters, and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def join_register(rows: DataFrame, register: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a register: by broadcast while it is small, otherwise by a shuffle that adaptive execution evens out."""
     return rows.join(F.broadcast(register) if estimated_bytes(register) <= REGISTER_BYTES else register, key, how)

@@ -1,22 +1,28 @@
-"""Partitioning for iterative fits."""
+"""Laying rows out for MLlib's iterative fits."""
 
 import math
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from plantshift.session import task_slots
+from plantshift.operators.sizing import task_slots
 from plantshift.sources.scratch import checkpoint
 
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-def lay_out(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
-    """Store ``count`` rows in partitions, and in an order, that depend only on their values.
+def lay_out(rows: DataFrame, assembler: VectorAssembler, rows_per_task: int) -> DataFrame:
+    """Replace the assembler's inputs by its vector, and store the rows in a layout that depends only on their values.
 
     MLlib draws random numbers by position, so this is what makes a seeded fit repeatable, also when a lost
     partition is recomputed. A fit runs hundreds of short jobs: small inputs get one task per ``rows_per_task``
     rows, larger ones fill the cluster, and tasks are added beyond that only to keep each within memory.
+    ``rows`` is counted first, so pass stored rows.
     """
+    count = rows.count()
+    if not count:
+        raise ValueError("There are no labelled rows to fit a model on.")
     busy = min(math.ceil(count / rows_per_task), task_slots(rows.sparkSession))
-    tasks = max(1, busy, math.ceil(count / MAX_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))
+    tasks = max(busy, math.ceil(count / MAX_ROWS_PER_TASK))
+    ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    return checkpoint(assembler.transform(ordered).drop(*assembler.getInputCols()))

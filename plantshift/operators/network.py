@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantshift.functions.geo import haversine_miles
@@ -57,6 +57,12 @@ class Network:
         """Each product's ``current_factory``: the first of its located factories by name."""
         return self.located_mapping.groupBy("product_name").agg(F.min("factory").alias("current_factory"))
 
+    @cached_property
+    def assignments(self) -> DataFrame:
+        """The located mapping, in which ``is_current`` marks each product's current factory."""
+        first = F.min("factory").over(Window.partitionBy("product_name"))
+        return self.located_mapping.withColumn("is_current", F.col("factory") == first)
+
     def working_sites(self, ordered: DataFrame) -> DataFrame:
         """The located factories that make at least one ``product_name`` of ``ordered``."""
         products = ordered.select("product_name").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType
 
 from plantshift.functions.csv_text import parse_field, split_fields, split_lines
 from plantshift.operators.joins import join_lookup
-from plantshift.session import task_slots
+from plantshift.operators.sizing import tasks_for
 from plantshift.sources.csv_tables import header_of
 from plantshift.sources.scratch import stage
 from plantshift.sources.tables import SCHEMAS, required_columns
@@ -15,6 +15,7 @@ ORDER_COLUMNS = {name: SCHEMAS["order_lines"][name] for name in required_columns
 REQUIRED_HEADERS = sorted(map(header_of, ORDER_COLUMNS))
 
 LINES_PER_BLOCK = 500
+STORED_BYTES_PER_TASK = 32 << 20
 
 
 def read_records(order_files: DataFrame) -> DataFrame:
@@ -97,10 +98,8 @@ def _headers(lines: Column) -> Column:
 
 def _blocks(order_files: DataFrame) -> DataFrame:
     """Cut files into blocks of lines that know their header, and deal them out, so one huge file is shared work."""
-    files = (
-        order_files.select("file_id", split_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("headers", _headers(F.col("lines")))
-    )
+    files = order_files.select("file_id", split_lines(F.col("csv_text")).alias("lines"))
+    files = files.withColumn("headers", _headers(F.col("lines")))
     blocks = F.transform(
         F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK)),
         lambda start: F.struct(start.alias("first_line"), F.slice("lines", start, LINES_PER_BLOCK).alias("lines")),
@@ -112,7 +111,7 @@ def _blocks(order_files: DataFrame) -> DataFrame:
         positions.alias("positions"),
         F.array_except("headers", F.lit(REQUIRED_HEADERS)).alias("extra_headers"),
         F.inline(blocks),
-    ).repartition(task_slots(order_files.sparkSession), "file_id", "first_line")
+    ).repartition(tasks_for(order_files, STORED_BYTES_PER_TASK), "file_id", "first_line")
 
 
 def _field_at(position: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.dates import parse_day_first
 from plantshift.functions.numbers import money_total, sum_or_zero
-from plantshift.operators.joins import join_lookup
 from plantshift.operators.network import Network
 from plantshift.sources.scratch import checkpoint, stage
 
@@ -62,7 +61,7 @@ class OrderBook:
     rows: DataFrame
     network: Network
     drop_copies: bool = True
-    lead_time_source: str = "recorded_lead_days"
+    is_clean: bool = False
 
     @classmethod
     def of_raw(cls, order_lines: DataFrame, network: Network) -> "OrderBook":
@@ -76,11 +75,12 @@ class OrderBook:
     @classmethod
     def of_clean(cls, clean_orders: DataFrame, network: Network) -> "OrderBook":
         """From the clean table, which has one row per line and factory, and the network it was prepared with."""
-        return cls(_with_measures(clean_orders), network, drop_copies=False, lead_time_source="lead_time_days")
+        return cls(_with_measures(clean_orders), network, drop_copies=False, is_clean=True)
 
     @property
-    def _has_factories(self) -> bool:
-        return "factory" in self.rows.columns
+    def lead_time_source(self) -> str:
+        """The input column that ``lead_time_days`` comes from."""
+        return "lead_time_days" if self.is_clean else "recorded_lead_days"
 
     def where(self, condition: Column) -> "OrderBook":
         return replace(self, rows=self.rows.where(condition))
@@ -98,24 +98,29 @@ class OrderBook:
 
     def lines(self, *columns: str) -> DataFrame:
         """These columns of every line, once."""
-        if not self._has_factories:
-            return self._once(*columns).select(*columns)
-        rows = self._once("factory", "product_name", *columns)
-        spread_by = ["line_id"] if "line_id" in rows.columns else rows.columns
-        paired = join_lookup(rows, self.network.current_factories, ["product_name"], spread_by)
-        return paired.where(F.col("factory") == F.col("current_factory")).select(*columns)
+        book = self.where(F.col("is_current")) if self.is_clean else self
+        return book._once(*columns).select(*columns)
 
     def factory_lines(self, *columns: str, keep_unmapped: bool = False) -> DataFrame:
         """``factory`` and these columns of every line, once for each factory that makes its product."""
         rows = self.rows
-        if not self._has_factories:
+        if not self.is_clean:
             how = "left" if keep_unmapped else "inner"
             rows = self.network.attach_factory(self._once("product_name", *columns), how, key_source=self.rows)
         return rows.select("factory", *columns)
 
     def totals(self, keys: Sequence[str], *measures: str) -> DataFrame:
-        """``MEASURES`` per combination of ``keys``. Null is a key like any other."""
-        return fold(self.lines(*keys, *measures), keys, measures)
+        """``MEASURES`` per combination of ``keys``. Null is a key like any other.
+
+        Sums need only know how many different lines have each set of values. Neighbouring ids are therefore marked
+        in one 64-bit word, where a copy marks a bit that is set already, and the words are shuffled instead of lines.
+        """
+        if not self.drop_copies:
+            return fold(self.lines(*keys, *measures), keys, measures)
+        marks = F.bit_or(F.expr("shiftleft(1L, cast(line_id & 63 AS int))"))
+        words = self.rows.groupBy(F.shiftright("line_id", 6), *keys, *measures).agg(F.bit_count(marks).alias("lines"))
+        weighted = {name: F.col(name) * F.col("lines").cast("bigint") for name in measures if MEASURES[name] is not F.max}
+        return fold(words.withColumns(weighted), keys, measures)
 
     def factory_totals(self, keys: Sequence[str], *measures: str) -> DataFrame:
         """``MEASURES`` per ``factory`` and ``keys``.
@@ -123,20 +128,21 @@ class OrderBook:
         Lines are added up per product before they meet the mapping, so a best-seller is no hot key in that join.
         """
         rows = self.rows
-        if not self._has_factories:
+        if not self.is_clean:
             by_product = self.totals(list(dict.fromkeys(["product_name", *keys])), *measures)
             rows = by_product.join(self.network.mapping, "product_name")
         return fold(rows, ["factory", *keys], measures)
 
     def staged(self, *columns: str) -> "OrderBook":
         """A book of these columns from which copies were removed once and for all, for jobs with many reports."""
-        kept = ["factory"] if self._has_factories else []
+        kept = ["factory", "is_current"] if self.is_clean else []
         return replace(self, rows=stage(self._once(*kept, "product_name", *columns)), drop_copies=False)
 
     def condensed(self, keys: Sequence[str], *measures: str) -> "OrderBook":
-        """A book added up per product and ``keys`` in one pass. It answers coarser ``totals`` and ``factory_totals``."""
-        add_up = self.factory_totals if self._has_factories else self.totals
-        return replace(self, rows=checkpoint(add_up(["product_name", *keys], *measures)), drop_copies=False)
+        """A book added up per product and ``keys``, in one pass, for jobs that need several coarser totals."""
+        kept = ["factory", "is_current"] if self.is_clean else []
+        sums = replace(self, is_clean=False).totals([*kept, "product_name", *keys], *measures)
+        return replace(self, rows=checkpoint(sums), drop_copies=False)
 
     def _once(self, *columns: str) -> DataFrame:
         identity = ["line_id"] if "line_id" in self.rows.columns else []

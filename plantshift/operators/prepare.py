@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from plantshift.functions.dates import is_bad_date, parse_day_first
 from plantshift.functions.draws import DEFAULT_SEED, keyed_hash, keyed_uniform
 from plantshift.functions.lead_time import handling_days, modelled_lead_days
-from plantshift.operators.joins import join_register
+from plantshift.operators.joins import join_lookup, join_register
 from plantshift.operators.network import Network
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import first_rows
 
 MAIN_DIVISIONS = ("Chocolate", "Sugar", "Other")
 
-_LOOKED_UP = ("factory", "latitude", "longitude", "region_lat", "region_lon")
+_LOOKED_UP = ("factory", "is_current", "latitude", "longitude", "region_lat", "region_lon", "distance")
 
 
 def count_copies(order_lines: DataFrame) -> DataFrame:
@@ -40,15 +40,16 @@ def clean_lines(
 ) -> DataFrame:
     """One row per acceptable line and located factory, with distance, modelled lead time and ship date.
 
-    A line without a date is acceptable and gets no ship date. Columns that play no part here pass through.
+    Exactly one row of each line is marked ``is_current``, so the table also counts lines without a shuffle. A line
+    without a date is acceptable and gets no ship date. Columns that play no part here pass through.
     """
-    dated = order_lines.drop("ship_date", *_LOOKED_UP)
+    lines = order_lines.drop("ship_date", *_LOOKED_UP)
     if drop_copies:
-        dated = dated.distinct()
-    dated = dated.where(~is_bad_date(F.col("order_date"))).withColumn("order_date", parse_day_first(F.col("order_date")))
-    located = network.locate(network.attach_factory(dated, "inner", key_source=order_lines))
-    given = [name for name in dated.columns if name != "line_id"]
-    return add_lead_time(located.select("line_id", *given, *_LOOKED_UP, "distance"), seed)
+        lines = lines.distinct()
+    text = F.col("order_date")
+    dated = lines.where(~is_bad_date(text)).withColumn("order_date", parse_day_first(text))
+    assigned = join_lookup(dated, network.assignments, ["product_name"], ["line_id"], key_source=order_lines)
+    return add_lead_time(network.locate(assigned).select(*lines.columns, *_LOOKED_UP), seed)
 
 
 def rejected_lines(order_lines: DataFrame, network: Network) -> DataFrame:

@@ -43,16 +43,17 @@ def add_up_slices(
 ) -> DataFrame:
     """Add running totals of ``amounts`` within each group, in the order of ``slice_column`` and then ``order``.
 
-    Each slice is added up on its own and then shifted by the totals of the slices before it, so only one row per
-    slice of a group ever meets in one task.
+    Like a page of a ledger, each slice is added up on its own, starting from a row that carries over the totals of
+    the slices before it. So only one row per slice of a group ever meets in one task.
     """
     keys = [*per, slice_column]
     earlier_slices = Window.partitionBy(*per).orderBy(slice_column).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(*keys).agg(
-        *(F.sum(F.sum(amount)).over(earlier_slices).alias(f"_before_{total}") for total, amount in amounts.items())
-    )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumns({total: F.sum(amount).over(so_far) for total, amount in amounts.items()})
-    return within.join(offsets, keys).select(
-        *rows.columns, *((F.col(total) + F.zeroifnull(f"_before_{total}")).alias(total) for total in amounts)
+    carried = rows.groupBy(*keys).agg(
+        F.lit(True).alias("_carried"),
+        *(F.sum(F.sum(amount)).over(earlier_slices).alias(total) for total, amount in amounts.items()),
     )
+    # A join would do too, but it squares Spark's size estimate, which stalls the planner in iterative jobs.
+    entries = rows.withColumns({"_carried": F.lit(False), **amounts}).unionByName(carried, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys).orderBy(F.desc("_carried"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = entries.withColumns({total: F.sum(total).over(so_far) for total in amounts})
+    return totals.where(~F.col("_carried")).drop("_carried")

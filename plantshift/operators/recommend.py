@@ -1,6 +1,7 @@
 """From what-if rows to ranked and explained recommendations."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,7 +165,8 @@ def answer_requests(requests: DataFrame, scenarios: Scenarios, predictor: Predic
 
     Each distinct question is worked out once, however often it is asked.
     """
-    question = ["product_name", "scope", "priority"]
+    subject = ["product_name", "scope"]
+    question = [*subject, "priority"]
     asked = requests.select(
         "request_id",
         "product_name",
@@ -173,11 +175,12 @@ def answer_requests(requests: DataFrame, scenarios: Scenarios, predictor: Predic
     )
     questions = checkpoint(asked.select(*question).distinct().join(scenarios.demand, "product_name", "left_semi"))
 
-    # A what-if row bears on the questions about its own region, and on those about all regions (empty scope).
-    what_if = scenarios.for_products_in(questions).what_if(predictor)
-    scoped = what_if.withColumn("scope", F.explode(F.array_distinct(F.array("region", F.lit("")))))
-    candidates = _summarize(scoped.join(questions, ["product_name", "scope"]), question)
-    picks = top_picks(_rank(candidates, ["product_name", "scope"])).select(*question, "total_regions", *PICK_COLUMNS)
+    # A product's demand in a region bears on the questions about that region, and on those about all (empty scope).
+    scoped = scenarios.demand.withColumn("scope", F.explode(F.array_distinct(F.array("region", F.lit("")))))
+    wanted = questions.groupBy(*subject).agg(F.sort_array(F.collect_list("priority")).alias("priorities"))
+    what_if = replace(scenarios, demand=scoped.join(wanted, subject)).what_if(predictor)
+    candidates = _summarize(what_if, [*subject, "priorities"]).withColumn("priority", F.explode("priorities"))
+    picks = top_picks(_rank(candidates, subject)).select(*question, "total_regions", *PICK_COLUMNS)
 
     served = F.isnotnull("recommended_factory")
     answers = questions.join(picks, question, "left").withColumns(

@@ -128,7 +128,7 @@ def fit_forest(train: DataFrame, inputs: Sequence[str], settings: ModelSettings)
     every task of a fit, which makes one fit of many deep trees several times slower than its parts side by side.
     """
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    rows = assembler.transform(_training_layout(train.select(*ROW_KEY, *inputs, LABEL), FOREST_ROWS_PER_TASK))
+    rows = lay_out(train.select(*ROW_KEY, *inputs, LABEL), assembler, FOREST_ROWS_PER_TASK)
     starts = range(0, settings.forest_trees, TREES_PER_GROVE)
     sizes = [min(TREES_PER_GROVE, settings.forest_trees - start) for start in starts]
     seeds = np.random.default_rng(settings.seed).integers(2**31, size=len(sizes)).tolist()
@@ -140,6 +140,7 @@ def fit_forest(train: DataFrame, inputs: Sequence[str], settings: ModelSettings)
             maxBins=settings.bins,
             featureSubsetStrategy="all",
             bootstrap=True,
+            cacheNodeIds=True,
             seed=seed,
         )
         for size, seed in zip(sizes, seeds)
@@ -172,7 +173,7 @@ def fit_boosting(train: DataFrame, inputs: Sequence[str], settings: ModelSetting
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    fitted = booster.fit(assembler.transform(_training_layout(cells, BOOSTING_ROWS_PER_TASK)))
+    fitted = booster.fit(lay_out(cells, assembler, BOOSTING_ROWS_PER_TASK))
     return TreeFit([PipelineModel([bucketizer, assembler, fitted])], [1])
 
 
@@ -199,10 +200,3 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[f
             cuts[below.column].append((below.high + above.low) / 2)
     # A Bucketizer needs at least one cut, even in a constant column.
     return [[-math.inf, *(inner or [0.0]), math.inf] for inner in cuts]
-
-
-def _training_layout(rows: DataFrame, rows_per_task: int) -> DataFrame:
-    count = rows.count()
-    if not count:
-        raise ValueError("There are no labelled rows to fit a model on.")
-    return lay_out(rows, count, rows_per_task)

@@ -5,7 +5,7 @@ building, scoring and ranking the scenarios then needs no further shuffle.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from plantshift.operators.joins import join_register
 from plantshift.operators.models import Predictor
 from plantshift.operators.network import Network
 from plantshift.operators.orders import OrderBook
-from plantshift.session import task_slots
-from plantshift.sources.scratch import checkpoint
+from plantshift.operators.sizing import tasks_for
+from plantshift.sources.scratch import stage
 
 # A haul is flagged when it is more than this many times as long as the one from the current factory.
 RISKY_DISTANCE_RATIO = 1.5
@@ -30,6 +30,8 @@ TIE_DECIMALS = 6
 # In a scenario, the amounts are the product's means. Reports show them under these names.
 MEAN_COLUMNS = {name: f"avg_{name}" for name in AMOUNTS}
 
+DEMAND_BYTES_PER_TASK = 4 << 20
+
 _PROFILE = ("current_factory", "ship_mode", *AMOUNTS)
 
 
@@ -80,11 +82,12 @@ def product_profiles(demand: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scenarios:
-    """Stored ``product_demand``, and the ``sites`` that could serve it."""
+    """Stored ``product_demand``, the ``sites`` that could serve it, and the number of ``tasks`` to score it in."""
 
     demand: DataFrame
     sites: DataFrame
     network: Network
+    tasks: int
 
     @classmethod
     def of(
@@ -96,7 +99,7 @@ class Scenarios:
         named product or region that matches nothing raises ``ValueError``.
         """
         chosen = book if products is None else book.where(F.col("product_name").isin(list(products)))
-        demand = checkpoint(product_demand(chosen))
+        demand = stage(product_demand(chosen))
         sites = book.network.working_sites(demand if products is None else complete_lines(book).rows)
         _require_products(demand, products, "has no usable order lines")
         if target_region:
@@ -104,11 +107,7 @@ class Scenarios:
             _require_products(demand, products, f"does not ship to region {target_region!r}")
             if demand.isEmpty():
                 raise ValueError(f"No product ships to region {target_region!r}")
-        return cls(demand, sites, book.network)
-
-    def for_products_in(self, rows: DataFrame) -> "Scenarios":
-        """Only the products that a table names. Unknown ones are ignored."""
-        return replace(self, demand=self.demand.join(rows, "product_name", "left_semi"))
+        return cls(demand, sites, book.network, tasks_for(demand, DEMAND_BYTES_PER_TASK))
 
     def grid(self, predictor: Predictor | None = None) -> DataFrame:
         """One row of features per product, region and candidate ``factory``, with ``is_current`` and ``risk_flag``.
@@ -117,7 +116,7 @@ class Scenarios:
         """
         demand = predictor.encode(self.demand) if predictor else self.demand
         # The number is explicit because the rows multiply afterwards, which adaptive coalescing cannot foresee.
-        demand = demand.repartition(task_slots(demand.sparkSession), "product_name")
+        demand = demand.repartition(self.tasks, "product_name")
         homes = self.network.sites.toDF("current_factory", "home_lat", "home_lon")
         grid = self.network.from_every_site(join_register(demand, homes, "current_factory"), self.sites)
         current_miles = haversine_miles("home_lat", "home_lon", "region_lat", "region_lon")

@@ -172,7 +172,8 @@ class _Plane:
         x, y = (F.col(z) for z in Z_COLUMNS.values())
         count, distinct, spread = scaled.agg(F.count("*"), F.count_distinct(x, y), F.sum(x * x + y * y)).first()
         assembler = VectorAssembler(inputCols=list(Z_COLUMNS.values()), outputCol="features")
-        return cls(scaling, assembler.transform(lay_out(scaled, count, ROUTES_PER_TASK)), count, distinct, spread)
+        points = lay_out(scaled, assembler, ROUTES_PER_TASK) if count else scaled
+        return cls(scaling, points, count, distinct, spread)
 
     def cluster(self, k: int, seed: int) -> KMeansModel:
         """The tightest of ``STARTS`` clusterings, each run until no route changes its cluster."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.geo import haversine_miles
 from plantshift.operators.orders import OrderBook
-from plantshift.session import task_slots
 
 DESCENT_STEPS = 200
 
@@ -32,8 +31,10 @@ def best_sites(book: OrderBook) -> DataFrame:
 
     site = _place("latitude", "longitude")
     starts = F.array_append(F.transform("stops", lambda stop: _place(stop.region_lat, stop.region_lon)), site)
-    runs = networks.withColumn("start", F.explode(starts)).repartition(task_slots(lanes.sparkSession), "factory", "start")
-    end = F.aggregate(F.array_repeat(F.lit(0), DESCENT_STEPS), _to_vector(F.col("start")), lambda at, _: _step(at), _to_place)
+    runs = networks.withColumn("start", F.explode(starts))
+    runs = runs.repartition(runs.sparkSession.sparkContext.defaultParallelism, "factory", "start")
+    steps = F.array_repeat(F.lit(0), DESCENT_STEPS)
+    end = F.aggregate(steps, _to_vector(F.col("start")), lambda point, _: _step(point), _to_place)
     tried = runs.withColumn("place", F.explode(F.array("start", end)))
     best = F.min(F.struct(_mean_miles(F.col("place")).alias("miles"), "place"))
     return (

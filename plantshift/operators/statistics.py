@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantshift.functions.numbers import varies
+from plantshift.functions.numbers import sum_or_zero, varies
 from plantshift.operators.orders import OrderBook
 from plantshift.sources.scratch import checkpoint
 
@@ -17,12 +17,16 @@ SKETCH_PRECISION = 14
 
 
 def lead_time_summary(book: OrderBook) -> DataFrame:
-    days = F.col("lead_time_days")
-    return book.lines("lead_time_days").agg(
-        F.count("*").alias("line_count"),
-        F.count(days).alias("timed_lines"),
-        F.avg(days).alias("mean_days"),
-        F.stddev_samp(days).alias("std_days"),
+    days, lines = F.col("lead_time_days"), F.col("line_count")
+    timed_lines = sum_or_zero(F.when(days.isNotNull(), lines))
+    # Whole-number sums are exact, so this form of the variance loses nothing to cancellation.
+    total, squares = (F.sum(lines.cast("decimal(38,0)") * power) for power in (days, days.cast("bigint") * days))
+    variance = F.try_divide((timed_lines * squares - total * total).cast("double"), timed_lines * (timed_lines - 1.0))
+    return book.totals(["lead_time_days"], "line_count").agg(
+        sum_or_zero(lines).alias("line_count"),
+        timed_lines.alias("timed_lines"),
+        F.try_divide(total.cast("double"), timed_lines).alias("mean_days"),
+        F.sqrt(variance).alias("std_days"),
         F.min(days).alias("min_days"),
         F.max(days).alias("max_days"),
     )

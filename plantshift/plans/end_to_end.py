@@ -1,6 +1,7 @@
 """The whole chain from raw orders to one recommendation per product, in stages that a later run can resume."""
 
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +11,40 @@ from plantshift.operators.network import NETWORK_TABLES
 from plantshift.operators.recommend import PICK_COLUMNS
 from plantshift.operators.regressors import ModelSettings
 from plantshift.operators.scenarios import Scenarios
-from plantshift.plans.features import SPLITS, store_splits
-from plantshift.plans.inputs import CLEAN_ORDERS, open_clean_orders, open_network
-from plantshift.plans.preparation import store_clean_orders
-from plantshift.plans.recommendations import RECOMMENDATIONS, store_recommendations
-from plantshift.plans.routes import ROUTE_SEGMENTS, store_segments
+from plantshift.plans.features import SPLITS, TRAINING_ENCODERS, store_splits
+from plantshift.plans.inputs import CLEAN_ORDERS, NETWORK_COPY, open_clean_orders, open_network
+from plantshift.plans.preparation import REJECTED_ORDERS, store_clean_orders
+from plantshift.plans.recommendations import FACTORY_RANKING, RECOMMENDATIONS, store_recommendations
+from plantshift.plans.routes import ROUTE_SEGMENTS, segment_model_file, store_segments
 from plantshift.plans.scenarios import WHAT_IF_COLUMNS
-from plantshift.plans.training import MODEL_COMPARISON, best_model_metrics, model_folder, store_models
+from plantshift.plans.training import (
+    BEST_MODEL_FILE,
+    MODEL_COMPARISON,
+    MODEL_FOLDERS,
+    best_model_metrics,
+    model_folder,
+    store_models,
+)
 from plantshift.sources.tables import find_table, read_table
 from plantshift.sources.warehouse import Warehouse
 
 WHAT_IF = "what_if"
 
-# The stages in running order: the main table of each, and the stage whose output it builds on.
+
+class Stage(NamedTuple):
+    """What a stage writes to the warehouse, its main table first, and the stage that it builds on."""
+
+    outputs: tuple[str, ...]
+    after: str | None
+
+
 STAGES = {
-    "prepare": (CLEAN_ORDERS, None),
-    "split": (SPLITS, "prepare"),
-    "train": (MODEL_COMPARISON, "split"),
-    "segment": (ROUTE_SEGMENTS, "prepare"),
-    "what_if": (WHAT_IF, "train"),
-    "recommend": (RECOMMENDATIONS, "what_if"),
+    "prepare": Stage((CLEAN_ORDERS, REJECTED_ORDERS, NETWORK_COPY), after=None),
+    "split": Stage((SPLITS, TRAINING_ENCODERS), after="prepare"),
+    "train": Stage((MODEL_COMPARISON, BEST_MODEL_FILE, *MODEL_FOLDERS.values()), after="split"),
+    "segment": Stage((ROUTE_SEGMENTS, segment_model_file()), after="prepare"),
+    "what_if": Stage((WHAT_IF,), after="train"),
+    "recommend": Stage((RECOMMENDATIONS, FACTORY_RANKING), after="what_if"),
 }
 
 
@@ -68,27 +83,23 @@ class SourcingRun:
     settings: ModelSettings = ModelSettings()
 
     def is_finished(self, stage: str) -> bool:
-        table, earlier = STAGES[stage]
-        saved = self.store / f"stages/{stage}.json"
-        return (
-            saved.exists()
-            and self.store.has(table)
-            and (earlier is None or self.is_finished(earlier))
-            and saved.read_json() == self._receipt(stage)
-        )
+        earlier, receipt = STAGES[stage].after, self.store / f"stages/{stage}.json"
+        if earlier and not self.is_finished(earlier):
+            return False
+        return receipt.exists() and receipt.read_json() == self._receipt(stage)
 
     def execute(self, stage: str) -> DataFrame:
         """Run one stage and return its main table."""
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
-        table, earlier = STAGES[stage]
+        outputs, earlier = STAGES[stage]
         if earlier and not self.is_finished(earlier):
             self.execute(earlier)
         receipt = self.store / f"stages/{stage}.json"
         receipt.write_json({"running": True})
         self._work(stage)
         receipt.write_json(self._receipt(stage))
-        return self.store.read(table)
+        return self.store.read(outputs[0])
 
     def summary(self) -> DataFrame:
         """Each product's volume and pick, with the model behind it."""
@@ -119,13 +130,13 @@ class SourcingRun:
                 store_recommendations(store.read(WHAT_IF), store)
 
     def _receipt(self, stage: str) -> dict:
-        table, earlier = STAGES[stage]
+        outputs, earlier = STAGES[stage]
         if earlier:
-            read = [self.store / STAGES[earlier][0]]
+            read = [self.store / name for name in STAGES[earlier].outputs]
         else:
             read = [find_table(self.store.spark, self.data_dir, name) for name in ("order_lines", *NETWORK_TABLES)]
         return {
             "settings": asdict(self.settings) if stage == "train" else {"seed": self.settings.seed},
             "read": [location.fingerprint() for location in read],
-            "wrote": (self.store / table).fingerprint(),
+            "wrote": [(self.store / name).fingerprint() for name in outputs],
         }

@@ -16,8 +16,9 @@ from plantshift.sources.scratch import stage
 from plantshift.sources.tables import as_ddl
 from plantshift.sources.warehouse import Warehouse
 
-SPLITS = "training/splits"
 TRAINING_FOLDER = "training"
+SPLITS = f"{TRAINING_FOLDER}/splits"
+TRAINING_ENCODERS = f"{TRAINING_FOLDER}/encoders"
 CATEGORY_CODES = "category_codes"
 EARLIER_CODES = "earlier_category_codes"
 UNSEEN_LINES = "lines_with_unseen_values"
@@ -76,7 +77,7 @@ def store_splits(book: OrderBook, store: Warehouse, seed: int = DEFAULT_SEED) ->
     saved, labelled = run_together(
         store.spark,
         [
-            lambda: Encoders.save(encoders.category_codes(features), store / TRAINING_FOLDER / "encoders"),
+            lambda: Encoders.save(encoders.category_codes(features), store / TRAINING_ENCODERS),
             lambda: assign_split(features.dropna(subset=LABEL), seed=seed),
         ],
     )
@@ -95,4 +96,4 @@ def load_split(store: Warehouse, split: str) -> DataFrame:
 
 
 def load_training_encoders(store: Warehouse) -> Encoders:
-    return Encoders.load(store / TRAINING_FOLDER / "encoders")
+    return Encoders.load(store / TRAINING_ENCODERS)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantshift.operators import balancing, moves
-from plantshift.operators.joins import estimated_bytes
 from plantshift.operators.models import PlanningRule
 from plantshift.operators.scenarios import Scenarios
+from plantshift.operators.sizing import estimated_bytes
 from plantshift.plans.inputs import open_orders
 from plantshift.sources.scratch import stage
 from plantshift.sources.versioned import VersionedTable

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantshift.operators.evaluation import compare_models
+from plantshift.operators.evaluation import compare_models, error_metrics
 from plantshift.operators.features import LABEL, ROW_KEY
 from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, load_feature_order
 from plantshift.operators.regressors import ModelSettings
@@ -21,10 +21,16 @@ from plantshift.plans.features import (
 from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
 from plantshift.sources.files import Location
+from plantshift.sources.scratch import checkpoint
 from plantshift.sources.warehouse import Warehouse
 
 BEST = "best"
 MODEL_COMPARISON = "model_comparison"
+MODEL_FOLDERS = {
+    LINEAR: "models/linear_regression",
+    FOREST: "models/random_forest",
+    BOOSTING: "models/gradient_boosting",
+}
 BEST_MODEL_FILE = "models/best.json"
 ALL_LINES_MODEL = "models/linear_regression_all_lines"
 
@@ -38,9 +44,12 @@ def train_lead_time_models(
 
 def store_models(store: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit and save all three models side by side, record which is best, and return their stored comparison."""
-    models = run_together(store.spark, (partial(_fit_and_save, store, name, settings) for name in MODEL_NAMES))
-    test = load_split(store, "test")
-    comparison = compare_models({model.name: model.predict(test) for model in models})
+
+    def fit_and_test(name: str) -> DataFrame:
+        return checkpoint(error_metrics(_fit_and_save(store, name, settings).predict(load_split(store, "test"))))
+
+    metrics = run_together(store.spark, (partial(fit_and_test, name) for name in MODEL_NAMES))
+    comparison = compare_models(dict(zip(MODEL_NAMES, metrics)))
     train_rows = F.lit(load_split(store, "train").count()).cast("bigint").alias("train_rows")
     stored = store.write(MODEL_COMPARISON, comparison.select("model", train_rows, *comparison.columns[1:]))
     (store / BEST_MODEL_FILE).write_json(stored.where("is_best").first().asDict())
@@ -108,7 +117,7 @@ def best_model_metrics(store: Warehouse) -> dict:
 def model_folder(store: Warehouse, name: str) -> Location:
     if name not in MODEL_NAMES:
         raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_NAMES)} or {BEST}")
-    return store / f"models/{name.lower().replace(' ', '_')}"
+    return store / MODEL_FOLDERS[name]
 
 
 def open_training_store(spark: SparkSession, data_dir: str, warehouse: str | None) -> Warehouse:

@@ -25,11 +25,6 @@ def session_builder(app_name: str = "plantshift") -> SparkSession.Builder:
     )
 
 
-def task_slots(spark: SparkSession) -> int:
-    """Number of tasks that a compute-heavy stage should be spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small stages share the cluster; results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

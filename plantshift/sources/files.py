@@ -46,11 +46,15 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
-    def fingerprint(self) -> str:
-        """Text that changes when files here are added or replaced. It reads no file contents."""
+    def fingerprint(self) -> str | None:
+        """Text that changes when files here are added or rewritten; none if nothing is here. It reads no contents."""
+        if not self.exists():
+            return None
         summary = self._file_system.getContentSummary(self._hadoop_path)
-        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        return f"{summary.getFileCount()}-{summary.getLength()}-{modified}"
+        # Object stores keep no time for a folder, so that of its last finished write stands in.
+        dated = self / "_SUCCESS" if self.is_folder() else self
+        written = self._file_system.getFileStatus(dated._hadoop_path).getModificationTime() if dated.exists() else 0
+        return f"{summary.getFileCount()}-{summary.getLength()}-{written}"
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)

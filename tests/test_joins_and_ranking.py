@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantshift.operators import joins
 from plantshift.operators.ranking import number_rows
+from plantshift.operators.sizing import fits_broadcast
 from tests.compare import assert_same_rows
 
 
@@ -38,9 +39,9 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(skewed, lookup,
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
-    assert joins.fits_broadcast(spark.range(1000))
-    assert not joins.fits_broadcast(spark.range(10**9))
-    assert not joins.fits_broadcast(spark.range(10**17).join(spark.range(10**17), "id"))
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(10**9))
+    assert not fits_broadcast(spark.range(10**17).join(spark.range(10**17), "id"))
 
 
 @pytest.mark.parametrize("register_bytes", [joins.REGISTER_BYTES, 16])

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from plantshift.operators.evaluation import compare_models
+from plantshift.operators.evaluation import compare_models, error_metrics
 from plantshift.operators.features import FEATURES, LABEL, feature_rows
 from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, model_inputs
 from plantshift.operators.regressors import ModelSettings, bin_edges, fit_boosting, fit_linear
@@ -90,7 +90,7 @@ def test_the_best_model_has_the_lowest_error_and_is_the_default(spark, sample, s
 
 def test_equally_good_models_tie_in_favour_of_the_first(spark):
     def off_by(days):
-        return spark.range(4, numPartitions=1).select(F.col("id").alias(LABEL), (F.col("id") + days).alias("prediction"))
+        return error_metrics(spark.range(4).toDF(LABEL).withColumn("prediction", F.col(LABEL) + days))
 
     compared = compare_models({"worse": off_by(3.0), "second": off_by(1.0), "last": off_by(-1.0)})
     assert [row.model for row in compared.where("is_best").collect()] == ["second"]
