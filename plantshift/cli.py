@@ -28,8 +28,19 @@ from plantshift.sources.csv_tables import write_csv
 from plantshift.streaming import jobs as streams
 
 JOB_MODULES = (
-    *(exchange, preparation, reports, routes, features, training, predictions),
-    *(scenarios, recommendations, moves, maintenance, streams, end_to_end),
+    exchange,
+    preparation,
+    reports,
+    routes,
+    features,
+    training,
+    predictions,
+    scenarios,
+    recommendations,
+    moves,
+    maintenance,
+    streams,
+    end_to_end,
 )
 
 

@@ -23,7 +23,8 @@ def split_lines(text: Column) -> Column:
 def split_fields(record: Column) -> Column:
     """The unquoted fields of a record; null if its quoting is broken."""
     tokens = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), F.transform(tokens, _unquote))
+    plain, quoted = F.split(record, ","), F.transform(tokens, _unquote)
+    return F.when(~record.contains('"'), plain).when(record.rlike(_RECORD), quoted)
 
 
 def _unquote(token: Column) -> Column:

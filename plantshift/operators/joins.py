@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.operators.sizing import estimated_bytes, fits_broadcast, task_slots
+from plantshift.sources.tables import small_table
 
 # A register lists sites or regions, and does not grow with the orders. Up to this size, every task gets a copy.
 REGISTER_BYTES = 1 << 20
@@ -56,7 +57,7 @@ def _hot_key_shares(rows: DataFrame, keys: list[str]) -> DataFrame:
     counts = dict(heaviest.collect())
     rows_per_share = counts.pop(None, 0) / (4 * task_slots(rows.sparkSession))
     shares = [(key, math.ceil(count / rows_per_share)) for key, count in counts.items() if count > rows_per_share]
-    return rows.sparkSession.createDataFrame(shares, "_key bigint, _shares int")
+    return small_table(rows.sparkSession, shares, "_key bigint, _shares int")
 
 
 def fan_out(rows: DataFrame, options: DataFrame, register: DataFrame) -> DataFrame:

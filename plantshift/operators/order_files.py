@@ -11,7 +11,9 @@ from plantshift.sources.csv_tables import header_of
 from plantshift.sources.scratch import stage
 from plantshift.sources.tables import SCHEMAS, required_columns
 
-ORDER_COLUMNS = {name: SCHEMAS["order_lines"][name] for name in required_columns("order_lines")} | {"order_date": "date"}
+ORDER_COLUMNS = {
+    name: "date" if name == "order_date" else SCHEMAS["order_lines"][name] for name in required_columns("order_lines")
+}
 REQUIRED_HEADERS = sorted(map(header_of, ORDER_COLUMNS))
 
 LINES_PER_BLOCK = 500

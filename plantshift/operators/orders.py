@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plantshift.functions.dates import parse_day_first
 from plantshift.functions.numbers import money_total, sum_or_zero
 from plantshift.operators.network import Network
-from plantshift.sources.scratch import checkpoint, stage
+from plantshift.sources.scratch import stage
 
 # How each measure adds up. Folding totals again gives the same result as folding the lines, so totals can be
 # taken per product before a join, or per batch of a stream.
@@ -119,7 +119,8 @@ class OrderBook:
             return fold(self.lines(*keys, *measures), keys, measures)
         marks = F.bit_or(F.expr("shiftleft(1L, cast(line_id & 63 AS int))"))
         words = self.rows.groupBy(F.shiftright("line_id", 6), *keys, *measures).agg(F.bit_count(marks).alias("lines"))
-        weighted = {name: F.col(name) * F.col("lines").cast("bigint") for name in measures if MEASURES[name] is not F.max}
+        lines = F.col("lines").cast("bigint")
+        weighted = {name: F.col(name) * lines for name in measures if MEASURES[name] is not F.max}
         return fold(words.withColumns(weighted), keys, measures)
 
     def factory_totals(self, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -142,7 +143,7 @@ class OrderBook:
         """A book added up per product and ``keys``, in one pass, for jobs that need several coarser totals."""
         kept = ["factory", "is_current"] if self.is_clean else []
         sums = replace(self, is_clean=False).totals([*kept, "product_name", *keys], *measures)
-        return replace(self, rows=checkpoint(sums), drop_copies=False)
+        return replace(self, rows=stage(sums), drop_copies=False)
 
     def _once(self, *columns: str) -> DataFrame:
         identity = ["line_id"] if "line_id" in self.rows.columns else []

@@ -189,7 +189,8 @@ def answer_requests(requests: DataFrame, scenarios: Scenarios, predictor: Predic
             "applied_priority": F.when(served, F.col("priority")),
         }
     )
-    answered = join_lookup(asked, stage(answers), question, ["request_id"], "left").fillna({"status": "unknown_product"})
+    answered = join_lookup(asked, stage(answers), question, ["request_id"], "left")
+    answered = answered.fillna({"status": "unknown_product"})
     return answered.select("request_id", "status", "applied_priority", "total_regions", *PICK_COLUMNS)
 
 

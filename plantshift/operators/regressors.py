@@ -106,7 +106,7 @@ def fit_linear(train: DataFrame, inputs: Sequence[str]) -> LinearFit:
     """
     columns = [F.col(name).cast("double") for name in (*inputs, LABEL)]
     means = train.agg(*(F.when(varies(column), F.avg(column)).otherwise(F.min(column)) for column in columns)).first()
-    if None in means:
+    if means[-1] is None:
         raise ValueError("There are no labelled rows to fit a model on.")
     centred = train.select(*((column - mean).alias(f"x{i}") for i, (column, mean) in enumerate(zip(columns, means))))
     pairs = list(combinations_with_replacement(range(len(columns)), 2))

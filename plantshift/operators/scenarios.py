@@ -171,7 +171,8 @@ class Scenarios:
 def standard_modes_in_use(book: OrderBook) -> list[str]:
     """Those of the four standard ship modes that occur among the feature rows."""
     lines = complete_lines(book).rows.where(F.col("ship_mode").isin(*HANDLING_DAYS))
-    used = lines.select("product_name", "ship_mode").distinct().join(book.network.located_mapping, "product_name", "semi")
+    pairs = lines.select("product_name", "ship_mode").distinct()
+    used = pairs.join(book.network.located_mapping, "product_name", "left_semi")
     return [row.ship_mode for row in used.select("ship_mode").distinct().collect()]
 
 

@@ -21,6 +21,7 @@ from plantshift.operators.orders import OrderBook
 from plantshift.session import run_together
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import checkpoint
+from plantshift.sources.tables import small_table
 
 # Segment names: the two fastest clusters, then the two slowest; in each pair the busier one comes first.
 HIGH_PERFORMING, FAST, CONGESTED, SLOW = SEGMENT_LABELS = (
@@ -133,7 +134,8 @@ def sweep_cluster_counts(routes: DataFrame, counts: Iterable[int], seed: int = D
         explained = 1 - summary.trainingCost / plane.spread
         return k, plane.route_count, summary.trainingCost, explained, min(summary.clusterSizes)
 
-    return routes.sparkSession.createDataFrame(
+    return small_table(
+        routes.sparkSession,
         run_together(routes.sparkSession, (partial(measure, k) for k in counts if k <= plane.distinct_points)),
         "k int, route_count bigint, inertia double, explained_share double, smallest_cluster bigint",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantshift.functions.numbers import sum_or_zero, varies
 from plantshift.operators.orders import OrderBook
 from plantshift.sources.scratch import checkpoint
+from plantshift.sources.tables import small_table
 
 ROUTE_QUANTILES = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
 
@@ -46,7 +47,7 @@ def histogram(rows: DataFrame, column: str, bin_counts: Sequence[int], weight: C
     value = F.col(column).cast("double")
     least, greatest = rows.agg(F.min(value), F.max(value)).first()
     if least is None:
-        return rows.sparkSession.createDataFrame([], "bins int, bin int, lo double, hi double, line_count bigint")
+        return small_table(rows.sparkSession, [], "bins int, bin int, lo double, hi double, line_count bigint")
     span = greatest - least
     bins = F.col("bins")
     last_bin = bins if span else F.lit(1)

@@ -107,7 +107,10 @@ class SourcingRun:
         current = self.store.read(WHAT_IF).where("is_current")
         volumes = current.groupBy("product_name").agg(F.sum("region_lines").alias("line_count"))
         return volumes.join(self.store.read(RECOMMENDATIONS), "product_name").select(
-            *volumes.columns, *PICK_COLUMNS, F.lit(best["model"]).alias("best_model"), F.lit(best["rmse"]).alias("test_rmse")
+            *volumes.columns,
+            *PICK_COLUMNS,
+            F.lit(best["model"]).alias("best_model"),
+            F.lit(best["rmse"]).alias("test_rmse"),
         )
 
     def _work(self, stage: str) -> None:

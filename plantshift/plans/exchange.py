@@ -9,7 +9,7 @@ from plantshift.operators.prepare import clean_lines
 from plantshift.plans.inputs import open_network
 from plantshift.sources.csv_tables import read_csv_table, read_export, read_order_lines, write_csv
 from plantshift.sources.scratch import stage
-from plantshift.sources.tables import SCHEMAS, as_ddl, read_table, table_location
+from plantshift.sources.tables import SCHEMAS, as_ddl, read_table, small_table, table_location
 from plantshift.sources.warehouse import Warehouse
 
 INGESTED_ORDERS = "ingested_orders"
@@ -43,7 +43,12 @@ def load_dimensions(spark: SparkSession, mapping_csv: str, factories_csv: str) -
 
 
 def import_csv_tables(
-    spark: SparkSession, data_dir: str, orders_csv: str, mapping_csv: str, factories_csv: str, centers_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    orders_csv: str,
+    mapping_csv: str,
+    factories_csv: str,
+    centers_csv: str | None = None,
 ) -> DataFrame:
     """Fill a new data folder from CSV files, so that the other jobs can run on it. Return the order lines.
 
@@ -57,7 +62,7 @@ def import_csv_tables(
         "region_centers": (
             read_csv_table(spark, centers_csv, "region_centers")
             if centers_csv
-            else spark.createDataFrame(standard, as_ddl(SCHEMAS["region_centers"])).coalesce(1)
+            else small_table(spark, standard, as_ddl(SCHEMAS["region_centers"])).coalesce(1)
         ),
     }
     for name, rows in tables.items():
@@ -73,7 +78,18 @@ def export_orders_csv(
     folder = str(Warehouse.open(spark, warehouse) / CSV_EXPORT)
     write_csv(clean, folder, mode="overwrite")
     shown = (
-        *("line_id", "factory", "order_id", "order_date", "ship_mode", "region", "product_name"),
-        *("sales", "units", "distance", "note", "lead_time_days", "ship_date"),
+        "line_id",
+        "factory",
+        "order_id",
+        "order_date",
+        "ship_mode",
+        "region",
+        "product_name",
+        "sales",
+        "units",
+        "distance",
+        "note",
+        "lead_time_days",
+        "ship_date",
     )
     return read_export(spark, folder, clean.schema).select(*(name for name in shown if name in clean.columns))

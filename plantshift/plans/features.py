@@ -56,7 +56,8 @@ def encode_new_lines(
     is_earlier = is_before(F.col("entered_at"), since)
     Encoders.save(encoders.category_codes(feature_rows(book.where(is_earlier).keeping_copies())), store / EARLIER_CODES)
     later = feature_rows(book.where(~is_earlier)).select("line_id", *CATEGORIES)
-    encoded = stage(Encoders.load(store / EARLIER_CODES).encode(later).withColumn("accepted", encoders.is_fully_encoded()))
+    saved = Encoders.load(store / EARLIER_CODES)
+    encoded = stage(saved.encode(later).withColumn("accepted", encoders.is_fully_encoded()))
     store.write(UNSEEN_LINES, encoded.where(~F.col("accepted")).drop("accepted"))
     return encoded.select(*ROW_KEY, *CODE_COLUMNS.values(), "accepted")
 

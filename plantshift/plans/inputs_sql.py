@@ -8,8 +8,8 @@ def miles(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 def day_first(text: str) -> str:
-    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND right({text}, 4) <> '0000'
-        THEN try_strptime({text}, '%d-%m-%Y')::DATE END"""
+    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+        AND right({text}, 4) <> '0000' THEN try_strptime({text}, '%d-%m-%Y')::DATE END"""
 
 
 LINES = f"""

@@ -41,10 +41,10 @@ def apply_factory_moves(spark: SparkSession, data_dir: str, warehouse: str | Non
 
     The stored mapping starts as a copy of the input one, which is never changed.
     """
-    book = open_orders(spark, data_dir)
+    store, book = Warehouse.open(spark, warehouse), open_orders(spark, data_dir)
     mapping = book.network.mapping
     partitions = max(1, math.ceil(estimated_bytes(mapping) / MAPPING_BYTES_PER_PARTITION))
-    table = VersionedTable(Warehouse.open(spark, warehouse) / PRODUCT_MAPPING, f"pmod(hash(product_name), {partitions})")
+    table = VersionedTable(store / PRODUCT_MAPPING, f"pmod(hash(product_name), {partitions})")
     if not table.exists():
         table.replace(mapping.withColumn("previous_factory", F.lit(None).cast("string")))
     table.merge(stage(moves.recommended_moves(Scenarios.of(book).what_if(PlanningRule()))), moves.apply_moves)

@@ -3,7 +3,9 @@
 from plantshift.plans.recommendations_sql import WITH_RANKING
 
 _PLAN = f"""{WITH_RANKING},
-plan AS (SELECT product_name, current_factory AS from_factory, factory AS to_factory FROM picks WHERE priority = 'balanced'),
+plan AS (
+    SELECT product_name, current_factory AS from_factory, factory AS to_factory FROM picks WHERE priority = 'balanced'
+),
 moves AS (SELECT * FROM plan WHERE from_factory <> to_factory),
 volumes AS (SELECT DISTINCT line_id, order_id, product_name, region, units FROM usable)"""
 
@@ -15,7 +17,8 @@ SELECT factory,
     count(DISTINCT order_id) FILTER (to_factory = factory) AS orders_after,
     coalesce(sum(units) FILTER (from_factory = factory), 0)::BIGINT AS units_before,
     coalesce(sum(units) FILTER (to_factory = factory), 0)::BIGINT AS units_after
-FROM sites LEFT JOIN (volumes JOIN plan USING (product_name)) ON factory IN (from_factory, to_factory) GROUP BY factory"""
+FROM sites LEFT JOIN (volumes JOIN plan USING (product_name)) ON factory IN (from_factory, to_factory)
+GROUP BY factory"""
 
 MOVE_SAVINGS = f"""{_PLAN},
 saved AS (

@@ -14,20 +14,32 @@ from plantshift.plans.training import open_training_store, saved_model
 from plantshift.sources.warehouse import Warehouse
 
 
-def score_open_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None) -> DataFrame:
+def score_open_lines(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
+) -> DataFrame:
     """Predict the lead time of every usable order line that has none recorded yet."""
     fitted = saved_model(spark, data_dir, Warehouse.open(spark, warehouse), model)
     scored = fitted.predict(feature_rows(open_orders(spark, data_dir).where(F.isnull(LABEL))))
     return scored.select(
-        *ROW_KEY, "ship_mode", "distance", F.lit(fitted.name).alias("model"), F.col("prediction").alias("predicted_lead_time")
+        *ROW_KEY,
+        "ship_mode",
+        "distance",
+        F.lit(fitted.name).alias("model"),
+        F.col("prediction").alias("predicted_lead_time"),
     )
 
 
-def residual_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None) -> DataFrame:
+def residual_summary(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
+) -> DataFrame:
     """Check a model for bias and spread on the test set."""
     fitted, test = _model_and_test_set(spark, data_dir, warehouse, model)
     return evaluation.error_metrics(fitted.predict(test)).select(
-        F.lit(fitted.name).alias("model"), F.col("line_count").alias("test_rows"), "mean_residual", "std_residual", "rmse"
+        F.lit(fitted.name).alias("model"),
+        F.col("line_count").alias("test_rows"),
+        "mean_residual",
+        "std_residual",
+        "rmse",
     )
 
 

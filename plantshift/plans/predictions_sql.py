@@ -23,10 +23,12 @@ FROM timed GROUP BY ship_mode"""
 
 MONTHLY_BACKTEST = f"""{_TIMED},
 fits AS (
-    SELECT months.year_month, ship_mode, regr_intercept(days, distance) AS intercept, regr_slope(days, distance) AS slope
+    SELECT months.year_month, ship_mode,
+        regr_intercept(days, distance) AS intercept, regr_slope(days, distance) AS slope
     FROM (SELECT DISTINCT year_month, ship_mode FROM timed) AS months JOIN timed USING (ship_mode)
     WHERE timed.year_month < months.year_month GROUP BY ALL HAVING count(DISTINCT distance) > 1
 )
 SELECT year_month, count(*) AS scored_lines, {_ERRORS}
-FROM (SELECT year_month, intercept + slope * distance - days AS residual FROM timed JOIN fits USING (year_month, ship_mode))
+FROM (SELECT year_month, intercept + slope * distance - days AS residual
+    FROM timed JOIN fits USING (year_month, ship_mode))
 GROUP BY year_month"""

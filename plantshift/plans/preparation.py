@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.operators import prepare
 from plantshift.operators.network import NETWORK_TABLES, Network
+from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import first_rows
+from plantshift.operators.reports import lead_time_by_factory_mode
 from plantshift.plans.inputs import CLEAN_ORDERS, NETWORK_COPY, open_network, open_orders
 from plantshift.session import run_together
 from plantshift.sources.tables import read_table
@@ -16,13 +18,34 @@ from plantshift.sources.warehouse import Warehouse
 REJECTED_ORDERS = "rejected_orders"
 
 CLEAN_COLUMNS = (
-    *("line_id", "factory", "order_id", "order_date", "ship_mode", "customer_id", "division", "region"),
-    *("product_name", "sales", "units", "cost", "gross_profit"),
-    *("latitude", "longitude", "region_lat", "region_lon", "distance", "base_days", "lead_time_days", "ship_date"),
+    "line_id",
+    "factory",
+    "order_id",
+    "order_date",
+    "ship_mode",
+    "customer_id",
+    "division",
+    "region",
+    "product_name",
+    "sales",
+    "units",
+    "cost",
+    "gross_profit",
+    "latitude",
+    "longitude",
+    "region_lat",
+    "region_lon",
+    "distance",
+    "base_days",
+    "lead_time_days",
+    "ship_date",
 )
+_FORMULA_INPUTS = ("line_id", "order_date", "ship_mode", "region", "product_name")
 
 
-def clean_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def clean_orders(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Turn raw order lines into the stored clean table, with factory, distance, modelled lead time and ship date.
 
     Lines with a bad date or no located factory go to ``rejected_orders``. The stored table keeps every input
@@ -33,7 +56,9 @@ def clean_orders(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     return stored.select(*(name for name in CLEAN_COLUMNS if name in stored.columns))
 
 
-def store_clean_orders(order_lines: DataFrame, network: Network, store: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
+def store_clean_orders(
+    order_lines: DataFrame, network: Network, store: Warehouse, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Write the clean table, its quarantine and a copy of the network that it rests on. Return the clean table."""
     tables = {
         CLEAN_ORDERS: prepare.clean_lines(order_lines, network, seed),
@@ -49,8 +74,16 @@ def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     book = open_orders(spark, data_dir)
     lines = book.factory_lines("line_id", "product_name", "division", "region", keep_unmapped=True)
     return book.network.attach_distance(lines).select(
-        *("line_id", "factory", "product_name", "division", "region"),
-        *("latitude", "longitude", "region_lat", "region_lon", "distance"),
+        "line_id",
+        "factory",
+        "product_name",
+        "division",
+        "region",
+        "latitude",
+        "longitude",
+        "region_lat",
+        "region_lon",
+        "distance",
     )
 
 
@@ -71,14 +104,20 @@ def product_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_preview(spark: SparkSession, data_dir: str, count: int = 15, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show the first rows that preparation would give, without storing anything."""
-    lines = read_table(spark, data_dir, "order_lines")
-    lines = lines.select("line_id", "order_date", "ship_mode", "region", "product_name")
+    lines = read_table(spark, data_dir, "order_lines").select(*_FORMULA_INPUTS)
     shown = prepare.clean_lines(lines, open_network(spark, data_dir), seed).select(
         "line_id", "order_date", "ship_mode", "region", "factory", "distance", "lead_time_days", "ship_date"
     )
     return first_rows(shown, ["line_id", "factory"], count)
 
 
+def modelled_lead_times(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give the mean lead time that preparation models per factory and ship mode, to hold against the recorded one."""
+    network = open_network(spark, data_dir)
+    lines = read_table(spark, data_dir, "order_lines").select(*_FORMULA_INPUTS, "order_id")
+    return lead_time_by_factory_mode(OrderBook.of_clean(prepare.clean_lines(lines, network, seed), network))
+
+
 def division_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the first-ordered product of each main division, for spot checks."""
     return prepare.first_product_per_division(open_orders(spark, data_dir).rows)

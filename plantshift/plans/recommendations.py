@@ -11,7 +11,7 @@ from plantshift.operators.models import PlanningRule
 from plantshift.operators.recommend import BALANCED, PRIORITY_WEIGHTS, RANKING_COLUMNS
 from plantshift.operators.scenarios import Scenarios
 from plantshift.plans.inputs import open_orders
-from plantshift.plans.training import saved_model
+from plantshift.plans.scenarios import open_scenarios
 from plantshift.sources.tables import read_table
 from plantshift.sources.warehouse import Warehouse
 
@@ -34,8 +34,8 @@ def recommend_factories(
     A named product or region that matches nothing raises ``ValueError``.
     """
     store = Warehouse.open(spark, warehouse)
-    scenarios = Scenarios.of(open_orders(spark, data_dir), products, target_region)
-    ranking = store_recommendations(scenarios.what_if(saved_model(spark, data_dir, store, model)), store, priority)
+    scenarios, fitted = open_scenarios(spark, data_dir, store, model, products, target_region)
+    ranking = store_recommendations(scenarios.what_if(fitted), store, priority)
     return ranking.select("product_name", *RANKING_COLUMNS)
 
 
@@ -46,15 +46,16 @@ def store_recommendations(what_if: DataFrame, store: Warehouse, priority: str =
     return ranking
 
 
-def spot_check_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None) -> DataFrame:
+def spot_check_reports(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
+) -> DataFrame:
     """Write a model's reports under every priority for one product per main division, to be read by a person.
 
     If no main division has a usable line, three products are drawn at random.
     """
-    book = open_orders(spark, data_dir)
-    products = recommend.spot_check_products(book)
-    what_if = Scenarios.of(book, products).what_if(saved_model(spark, data_dir, Warehouse.open(spark, warehouse), model))
-    return recommend.write_reports(recommend.rank_factories(what_if, list(PRIORITY_WEIGHTS)))
+    products = recommend.spot_check_products(open_orders(spark, data_dir))
+    scenarios, fitted = open_scenarios(spark, data_dir, Warehouse.open(spark, warehouse), model, products)
+    return recommend.write_reports(recommend.rank_factories(scenarios.what_if(fitted), list(PRIORITY_WEIGHTS)))
 
 
 def rule_factory_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

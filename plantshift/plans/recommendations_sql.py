@@ -69,7 +69,8 @@ FROM explained JOIN lists USING (product_name) JOIN profiles USING (product_name
 
 REQUEST_ANSWERS = f"""{WITH_WHAT_IF},
 asked AS (
-    SELECT request_id, CASE WHEN priority IN ('speed', 'profit') THEN priority ELSE 'balanced' END AS priority, what_if.*
+    SELECT request_id, what_if.*,
+        CASE WHEN priority IN ('speed', 'profit') THEN priority ELSE 'balanced' END AS priority
     FROM recommendation_requests JOIN what_if USING (product_name)
     WHERE coalesce(target_region, '') IN ('', region)
 ),

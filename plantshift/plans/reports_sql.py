@@ -48,7 +48,8 @@ SELECT *, row_number() OVER best_first AS profit_rank,
     gross_profit::DOUBLE / (sum(gross_profit) OVER whole)::DOUBLE AS profit_share,
     (sum(gross_profit) OVER best_first)::DOUBLE / (sum(gross_profit) OVER whole)::DOUBLE AS cumulative_share
 FROM pairs WHERE gross_profit > 0
-WINDOW whole AS (PARTITION BY division), best_first AS (PARTITION BY division ORDER BY gross_profit DESC, product_name)"""
+WINDOW whole AS (PARTITION BY division),
+    best_first AS (PARTITION BY division ORDER BY gross_profit DESC, product_name)"""
 
 MONTHLY_DEMAND = f"""{LINES}
 SELECT strftime(order_day, '%Y-%m') AS year_month, region, {ORDERS_AND_UNITS}
@@ -56,7 +57,9 @@ FROM lines WHERE order_day IS NOT NULL AND region IS NOT NULL GROUP BY ALL"""
 
 DEMAND_GROWTH = f"""
 WITH demand AS (SELECT *, (year_month || '-01')::DATE AS first_day FROM ({MONTHLY_DEMAND})),
-months AS (SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH))::DATE AS first_day FROM demand),
+months AS (
+    SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH))::DATE AS first_day FROM demand
+),
 filled AS (
     SELECT region, strftime(first_day, '%Y-%m') AS year_month, coalesce(units, 0) AS units
     FROM (SELECT DISTINCT region, unnest((SELECT list(first_day) FROM months)) AS first_day FROM demand)
@@ -80,7 +83,9 @@ FACTORY_LOCATIONS = f"{SHIPPED} SELECT DISTINCT factory, latitude, longitude FRO
 _MEASURES = "['distance', 'recorded_lead_days', 'sales', 'cost', 'gross_profit', 'units']"
 
 CORRELATION_MATRIX = f"""{SHIPPED},
-measures AS (SELECT [distance, recorded_lead_days, sales, cost, gross_profit, units]::DOUBLE[] AS amounts FROM enriched),
+measures AS (
+    SELECT [distance, recorded_lead_days, sales, cost, gross_profit, units]::DOUBLE[] AS amounts FROM enriched
+),
 pairs AS (
     SELECT col_a, x, unnest({_MEASURES}) AS col_b, unnest(amounts) AS y
     FROM (SELECT *, unnest({_MEASURES}) AS col_a, unnest(amounts) AS x FROM (FROM measures UNION ALL SELECT NULL))
@@ -114,7 +119,8 @@ FROM cuts"""
 
 LEAD_TIME_SUMMARY = f"""{LINES}
 SELECT count(*) AS line_count, count(recorded_lead_days) AS timed_lines, avg(recorded_lead_days) AS mean_days,
-    stddev_samp(recorded_lead_days) AS std_days, min(recorded_lead_days) AS min_days, max(recorded_lead_days) AS max_days
+    stddev_samp(recorded_lead_days) AS std_days,
+    min(recorded_lead_days) AS min_days, max(recorded_lead_days) AS max_days
 FROM lines"""
 
 EXACT_ORDER_VOLUME = f"""{MADE}
@@ -132,7 +138,8 @@ SELECT * EXCLUDE (days), days[(timed_lines * 50 + 99) // 100] AS p50_days,
 FROM routes"""
 
 FREQUENT_PRODUCTS = f"""{LINES}
-SELECT region, product_name, (sum(count(*)) OVER (PARTITION BY region))::BIGINT AS region_lines, count(*) AS line_estimate
+SELECT region, product_name, (sum(count(*)) OVER (PARTITION BY region))::BIGINT AS region_lines,
+    count(*) AS line_estimate
 FROM lines WHERE region IS NOT NULL AND product_name IS NOT NULL GROUP BY region, product_name
 QUALIFY line_estimate * 200 >= region_lines"""
 

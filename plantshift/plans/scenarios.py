@@ -1,18 +1,23 @@
 """What-if jobs. ``model`` is as in ``training.saved_model``; the rule jobs need no model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantshift.operators import attributions, scenarios
 from plantshift.operators.features import AMOUNTS
-from plantshift.operators.models import PlanningRule
+from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.scenarios import MEAN_COLUMNS, Scenarios
 from plantshift.plans.features import load_split
 from plantshift.plans.inputs import open_orders
-from plantshift.plans.training import open_training_store, saved_model
+from plantshift.plans.training import saved_model
+from plantshift.session import run_together
 from plantshift.sources.warehouse import Warehouse
 
 SCENARIO_KEY = ("product_name", "region", "factory")
-WHAT_IF_COLUMNS = (*SCENARIO_KEY, "distance", "is_current", "risk_flag", "predicted_lead_time", "pct_change", "region_rank")
+WHAT_IF_COLUMNS = (
+    *SCENARIO_KEY, "distance", "is_current", "risk_flag", "predicted_lead_time", "pct_change", "region_rank"
+)
 
 
 def product_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,16 +53,16 @@ def what_if_lead_times(
 
     ``products`` narrows the job; a name without usable order lines raises ``ValueError``.
     """
-    options = Scenarios.of(open_orders(spark, data_dir), products)
-    fitted = saved_model(spark, data_dir, Warehouse.open(spark, warehouse), model)
+    options, fitted = open_scenarios(spark, data_dir, Warehouse.open(spark, warehouse), model, products)
     return options.what_if(fitted).select(*WHAT_IF_COLUMNS)
 
 
-def ship_mode_what_if(spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None) -> DataFrame:
+def ship_mode_what_if(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
+) -> DataFrame:
     """Weigh both levers together: predict each product's lead time for every factory under every standard mode."""
-    book = open_orders(spark, data_dir)
-    fitted = saved_model(spark, data_dir, Warehouse.open(spark, warehouse), model)
-    return Scenarios.of(book).across_ship_modes(fitted, scenarios.standard_modes_in_use(book))
+    options, fitted = open_scenarios(spark, data_dir, Warehouse.open(spark, warehouse), model)
+    return options.across_ship_modes(fitted, scenarios.standard_modes_in_use(open_orders(spark, data_dir)))
 
 
 def prediction_attributions(
@@ -68,8 +73,21 @@ def prediction_attributions(
     products: list[str] | None = None,
 ) -> DataFrame:
     """Explain each what-if prediction by the days that each feature adds to those of a typical training line."""
-    store = open_training_store(spark, data_dir, warehouse)
-    fitted = saved_model(spark, data_dir, store, model)
+    store = Warehouse.open(spark, warehouse)
+    options, fitted = open_scenarios(spark, data_dir, store, model, products)
     typical = attributions.typical_inputs(load_split(store, "train"), fitted.features)
-    grid = Scenarios.of(open_orders(spark, data_dir), products).grid(fitted)
-    return attributions.attribute(grid, SCENARIO_KEY, fitted, typical)
+    return attributions.attribute(options.grid(fitted), SCENARIO_KEY, fitted, typical)
+
+
+def open_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    store: Warehouse,
+    model: str | None,
+    products: list[str] | None = None,
+    target_region: str | None = None,
+) -> tuple[Scenarios, LeadTimeModel]:
+    """Build the scenarios while the model that will score them is loaded or fitted."""
+    build = partial(Scenarios.of, open_orders(spark, data_dir), products, target_region)
+    options, fitted = run_together(spark, [build, partial(saved_model, spark, data_dir, store, model)])
+    return options, fitted

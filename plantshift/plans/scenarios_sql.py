@@ -19,7 +19,8 @@ served AS (
 sites AS (SELECT DISTINCT factory, latitude, longitude FROM usable),
 hauls AS (
     SELECT product_name, region, factory, ship_mode, avg_sales, avg_units, avg_cost, avg_gross_profit,
-        {miles("latitude", "longitude", "region_lat", "region_lon")} AS distance, factory = current_factory AS is_current
+        {miles("latitude", "longitude", "region_lat", "region_lon")} AS distance,
+        factory = current_factory AS is_current
     FROM (SELECT *, unnest((SELECT list(sites) FROM sites), recursive := true) FROM served)
         JOIN profiles USING (product_name)
 ),

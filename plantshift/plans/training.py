@@ -22,6 +22,7 @@ from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import checkpoint
+from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
 
 BEST = "best"
@@ -93,7 +94,7 @@ def feature_importances(
         for model in _saved_models(spark, data_dir, Warehouse.open(spark, warehouse), [FOREST, BOOSTING], settings)
         for rank, (feature, importance) in enumerate(sorted(model.importances().items(), key=lambda item: -item[1]), 1)
     ]
-    return spark.createDataFrame(rows, "model string, feature string, importance double, importance_rank int")
+    return small_table(spark, rows, "model string, feature string, importance double, importance_rank int")
 
 
 def saved_model(spark: SparkSession, data_dir: str, store: Warehouse, model: str | None = None) -> LeadTimeModel:

@@ -19,6 +19,8 @@ def session_builder(app_name: str = "plantshift") -> SparkSession.Builder:
         map={
             # Recording the Python call site of every column expression takes longer than building it.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One job compiles more than the default 100 stages, and streams and loops need the same ones again.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from plantshift.sources.files import Location
 
@@ -89,6 +91,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A few rows as a table. Going through Arrow keeps them in the plan, where Spark knows their size."""
+    schema = StructType.fromDDL(ddl)
+    values = list(zip(*rows)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(dict(zip(schema.names, map(list, values)))), schema)
+
+
 class InputTables(dict[str, DataFrame]):
     """The tables of a data folder by name. Each is opened on first use, so a job needs only those it reads."""
 

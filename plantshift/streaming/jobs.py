@@ -21,8 +21,18 @@ def stream_clean_orders(spark: SparkSession, data_dir: str, warehouse: str | Non
     store, lines = _open(spark, data_dir, warehouse)
     orders.keep_clean_orders(lines, open_network(spark, data_dir), store).awaitTermination()
     return read_appended(store / orders.CLEAN_ORDERS).select(
-        *("line_id", "factory", "order_id", "order_date", "ship_mode", "region", "product_name"),
-        *("sales", "units", "distance", "lead_time_days", "ship_date"),
+        "line_id",
+        "factory",
+        "order_id",
+        "order_date",
+        "ship_mode",
+        "region",
+        "product_name",
+        "sales",
+        "units",
+        "distance",
+        "lead_time_days",
+        "ship_date",
     )
 
 
@@ -68,6 +78,8 @@ def stream_order_corrections(spark: SparkSession, data_dir: str, warehouse: str
     return VersionedTable(store / orders.CORRECTED_LINES).read()
 
 
-def _open(spark: SparkSession, data_dir: str, warehouse: str | None, table: str = "order_lines") -> tuple[Warehouse, DataFrame]:
+def _open(
+    spark: SparkSession, data_dir: str, warehouse: str | None, table: str = "order_lines"
+) -> tuple[Warehouse, DataFrame]:
     store = Warehouse.open(spark, warehouse)
     return store, stream_table(spark, data_dir, table, store / f"landing/{table}")

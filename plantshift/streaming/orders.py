@@ -15,6 +15,7 @@ from plantshift.operators.network import Network
 from plantshift.operators.orders import OrderBook, fold
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
+from plantshift.streaming.copies import first_arrivals
 from plantshift.streaming.sinks import StreamSettings, start_appending, start_folding
 
 CLEAN_ORDERS = "live/clean_orders"
@@ -41,7 +42,8 @@ def keep_clean_orders(
         store / CLEAN_ORDERS: lambda batch: prepare.clean_lines(batch, network, seed, drop_copies=False),
         store / REJECTED_ORDERS: lambda batch: prepare.rejected_lines(batch, network),
     }
-    return start_appending(order_lines.dropDuplicates(["line_id"]), store / CLEAN_ORDERS / "_progress", outputs, settings)
+    lines = first_arrivals(order_lines, ["line_id"])
+    return start_appending(lines, store / CLEAN_ORDERS / "_progress", outputs, settings)
 
 
 def keep_predictions(
@@ -68,7 +70,9 @@ def keep_predictions(
     return start_appending(lines, store / PREDICTIONS / "_progress", outputs, settings)
 
 
-def keep_monthly_demand(order_lines: DataFrame, store: Warehouse, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
+def keep_monthly_demand(
+    order_lines: DataFrame, store: Warehouse, settings: StreamSettings = StreamSettings()
+) -> StreamingQuery:
     """Keep distinct orders and units per month and region in ``MONTHLY_DEMAND``.
 
     Distinct counts do not add up across batches, but first sightings do. So each line states two facts, "this line
@@ -87,7 +91,7 @@ def keep_monthly_demand(order_lines: DataFrame, store: Warehouse, settings: Stre
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*DEMAND_KEY).agg(*(sum_or_zero(name).alias(name) for name in ("order_volume", "units")))
 
-    new_facts = facts.dropDuplicates([*DEMAND_KEY, "line_id", "order_id"])
+    new_facts = first_arrivals(facts, [*DEMAND_KEY, "line_id", "order_id"])
     return start_folding(new_facts, VersionedTable(store / MONTHLY_DEMAND), add_up, add_up, settings)
 
 
@@ -126,17 +130,19 @@ def keep_factory_load(
     return start_folding(lines, VersionedTable(store / FACTORY_LOAD), summarize, add_up, settings)
 
 
-def keep_corrected_lines(changes: DataFrame, store: Warehouse, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
+def keep_corrected_lines(
+    changes: DataFrame, store: Warehouse, settings: StreamSettings = StreamSettings()
+) -> StreamingQuery:
     """Keep the winning change of every corrected line, and its number of changes, in ``CORRECTED_LINES``."""
 
     def newest(rows: DataFrame) -> DataFrame:
         return corrections.newest_versions(rows, F.sum("change_count").alias("change_count"))
 
-    new_changes = changes.dropDuplicates(["change_id"]).withColumn("change_count", F.lit(1))
+    new_changes = first_arrivals(changes, ["change_id"]).withColumn("change_count", F.lit(1))
     table = VersionedTable(store / CORRECTED_LINES, corrections.BY_LINE_RANGE)
     return start_folding(new_changes, table, newest, newest, settings)
 
 
 def _new_lines(order_lines: DataFrame, network: Network, *columns: str) -> DataFrame:
     """These order book columns of each line, the first time that it arrives."""
-    return OrderBook.of_raw(order_lines, network).rows.select("line_id", *columns).dropDuplicates(["line_id"])
+    return first_arrivals(OrderBook.of_raw(order_lines, network).rows.select("line_id", *columns), ["line_id"])

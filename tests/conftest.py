@@ -20,6 +20,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # The rest trims Spark's fixed costs, which are nearly all that jobs this small have.
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()

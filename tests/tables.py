@@ -69,7 +69,8 @@ def line(line_id: int, **values) -> dict:
 def change(change_id: int, line_id: int, day: int, cancelled: bool = False, **values) -> dict:
     """A correction made on a day of April 2025."""
     new_values = {} if cancelled else {name: line(line_id, **values)[name] for name in LINE_VALUES}
-    return {"change_id": change_id, "line_id": line_id, "changed_at": datetime(2025, 4, day), "cancelled": cancelled} | new_values
+    stamp = {"change_id": change_id, "line_id": line_id, "changed_at": datetime(2025, 4, day), "cancelled": cancelled}
+    return stamp | new_values
 
 
 def made_at(**factory_by_product: str) -> list[dict]:
@@ -99,8 +100,8 @@ def awkward_tables(line_count: int = 700) -> dict[str, list[dict]]:
         "hot": ["East", "East"],
         "Hot ": ["West  Annex"],
         "Crème": ["south", "East"],
-        "Crème": ["O'Mill, \"North\"", None],
-        "Ａ wide": ["West", "Unlocated"],
+        "Cre\u0300me": ["O'Mill, \"North\"", None],
+        "\uff21 wide": ["West", "Unlocated"],
         "\U0001f36c drop": ["south"],
         "": ["East"],
         "two\nlines, 6\" \\ 100%": ["West"],
@@ -114,7 +115,9 @@ def awkward_tables(line_count: int = 700) -> dict[str, list[dict]]:
     products = [name for name in makers if name not in ("Never Ordered", "Never Made")] + ["Unmapped"]
     regions = ["Atlantic", "Pacific", "Río Sur"] * 3 + ["atlantic", "Offshore", ""]
     modes = ["Same Day", "First Class", "Second Class", "Standard Class"] * 3 + ["Same Day ", ""]
-    bad_dates = ["", "31-02-2024", "29-02-2025", "2024-06-17", "1-1-24", " 1-1-2024", "1-1-2024\n", "1-1-0000", "١-١-٢٠٢٤"]
+    bad_dates = [
+        "", "31-02-2024", "29-02-2025", "2024-06-17", "1-1-24", " 1-1-2024", "1-1-2024\n", "1-1-0000", "١-١-٢٠٢٤"
+    ]
 
     def values(line_id: int) -> dict:
         entered = datetime(2024, 1, 1) + timedelta(hours=draw.randrange(16 * 30 * 24))
@@ -198,7 +201,7 @@ AWKWARD_FILES = [
     "",
     ORDER_HEADER,
     f"\n{ORDER_HEADER}\n{record()}",
-    f"﻿{ORDER_HEADER}\r\n{record()}\r\n\r\n{ORDER_HEADER}\r\n{record()}",
+    f"\ufeff{ORDER_HEADER}\r\n{record()}\r\n\r\n{ORDER_HEADER}\r\n{record()}",
     f"{ORDER_HEADER}\n{record()}\n",
     f"{ORDER_HEADER}\n{record()}\n",
     f"{ORDER_HEADER.replace('Cost', 'cost').replace('Region', 'Region ')}\n{record()}\n",
@@ -212,8 +215,14 @@ AWKWARD_FILES = [
             " ",
             record() + ",",
             record()[:-4],
-            *(record(product=name) for name in ['"a,""b"""', '""""', " padded ", '"cut of', 'bare"quote', '"a"b', "a\\"]),
-            *(record(sales=amount) for amount in ["-0.0001", "1.23456", "1.", ".5", "+1", "1e3", " 1", "9" * 14, "9" * 15]),
+            *(
+                record(product=name)
+                for name in ['"a,""b"""', '""""', " padded ", '"cut of', 'bare"quote', '"a"b', "a\\"]
+            ),
+            *(
+                record(sales=amount)
+                for amount in ["-0.0001", "1.23456", "1.", ".5", "+1", "1e3", " 1", "9" * 14, "9" * 15]
+            ),
             *(record(units=count) for count in ["-3", "007", "1.0", "2147483647", "2147483648", "-"]),
             *(record(line_id=number) for number in [str(2**63 - 1), str(2**63), '"12"']),
             *(record(date=day) for day in ["29-02-2024", "29-02-2025", "7/3/2025", "07-03-25", "07-03-2025 "]),

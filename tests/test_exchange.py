@@ -16,7 +16,7 @@ from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.tables import ORDER_HEADER, order_files, record, write_tables
 
-AWKWARD_CHARACTERS = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "é", "\0", "﻿", " "]
+AWKWARD_CHARACTERS = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "é", "\0", "\ufeff", " "]
 AWKWARD_TEXTS = [
     *("".join(text) for length in (1, 2, 3) for text in product(AWKWARD_CHARACTERS, repeat=length)),
     *("NULL", "null", "\\N", "NaN", '""""', "long " * 40_000),
@@ -27,7 +27,9 @@ def test_bad_records_are_quarantined_with_their_place_text_and_fault(spark, tmp_
     bad = [record(product='"cut of'), record() + ",extra", record(units="2.5"), record(date="31-02-2024")]
     texts = ["\r\n".join([ORDER_HEADER, record(), "", *bad]), f"Row ID,Sales\n{record()}"]
     ingested = exchange.ingest_order_files(spark, write_tables(tmp_path, order_files=order_files(*texts)), warehouse)
-    good = (1, 2, 1, "order-1", date(2025, 3, 7), "Same Day", "Sugar", "Gulf", "Bar", Decimal("10.5"), 2, 4, Decimal("6.5"))
+    good = (
+        1, 2, 1, "order-1", date(2025, 3, 7), "Same Day", "Sugar", "Gulf", "Bar", Decimal("10.5"), 2, 4, Decimal("6.5")
+    )
     assert ingested.collect() == [good]
     assert_same_rows(
         Warehouse.open(spark, warehouse).read(exchange.REJECTED_RECORDS),
@@ -51,7 +53,9 @@ def test_further_columns_are_kept_in_the_stored_table(spark, tmp_path, warehouse
 def test_one_huge_file_is_shared_among_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     count = 20 * files.LINES_PER_BLOCK + 1
     text = "\n".join([ORDER_HEADER, *(record(line_id=line_no) for line_no in range(2, count + 2))])
-    records = files.read_records(read_table(spark, write_tables(tmp_path, order_files=order_files(text)), "order_files"))
+    records = files.read_records(
+        read_table(spark, write_tables(tmp_path, order_files=order_files(text)), "order_files")
+    )
     parsed = records.selectExpr("line_no", "line_id", "spark_partition_id() AS task").toPandas()
     assert sorted(parsed.line_no) == list(range(2, count + 2))
     assert (parsed.line_no == parsed.line_id).all()
@@ -76,7 +80,7 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
 
 def test_dimension_files_bind_by_header_in_any_order(spark, tmp_path):
     (tmp_path / "mapping.csv").write_text('Factory,Product Name,Division\r\nEast,"Bar, Dark",Sugar\r\nGone,Drop,\r\n')
-    (tmp_path / "sites.csv").write_text("﻿Longitude,Opened,Factory,Latitude\n-77.5,1999,East,40.25")
+    (tmp_path / "sites.csv").write_text("\ufeffLongitude,Opened,Factory,Latitude\n-77.5,1999,East,40.25")
     loaded = exchange.load_dimensions(spark, str(tmp_path / "mapping.csv"), str(tmp_path / "sites.csv"))
     assert_same_rows(loaded, [("Sugar", "Bar, Dark", "East", 40.25, -77.5), (None, "Drop", "Gone", None, None)])
 
@@ -92,7 +96,9 @@ def test_a_missing_header_is_named_and_a_bad_number_fails(spark, tmp_path):
 
 def test_three_plain_csv_files_are_enough_to_prepare_orders(spark, tmp_path):
     texts = {
-        "orders": "\n".join(row.split(",", 1)[1] for row in [f"{ORDER_HEADER},Postal Code", *[f"{record()},01234"] * 2]),
+        "orders": "\n".join(
+            row.split(",", 1)[1] for row in [f"{ORDER_HEADER},Postal Code", *[f"{record()},01234"] * 2]
+        ),
         "mapping": "Division,Product Name,Factory\nSugar,Bar,Delta",
         "factories": "Factory,Latitude,Longitude\nDelta,35.1175,-89.971107",
     }
@@ -101,4 +107,6 @@ def test_three_plain_csv_files_are_enough_to_prepare_orders(spark, tmp_path):
     data_dir = str(tmp_path / "data")
     lines = exchange.import_csv_tables(spark, data_dir, *(str(tmp_path / f"{name}.csv") for name in texts))
     assert_same_rows(lines.select("line_id", "postal_code"), [(0, "01234"), (1, "01234")])
-    assert_same_rows(preparation.clean_orders(spark, data_dir).select("factory", "distance"), [("Delta", 353.3429346)] * 2)
+    assert_same_rows(
+        preparation.clean_orders(spark, data_dir).select("factory", "distance"), [("Delta", 353.3429346)] * 2
+    )

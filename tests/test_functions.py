@@ -37,7 +37,9 @@ def test_distance_is_unknown_without_a_coordinate(spark):
 
 def test_dates_are_read_day_first_and_strictly(spark):
     good = {"03-01-2024": date(2024, 1, 3), "3-1-2024": date(2024, 1, 3), "29-2-2024": date(2024, 2, 29)}
-    bad = ["31-02-2024", "29-02-1900", "12-25-2024", "00-00-0000", "3-1-24", "2024-01-03", "3-1-2024\n", "3-1-2024 9:30"]
+    bad = [
+        "31-02-2024", "29-02-1900", "12-25-2024", "00-00-0000", "3-1-24", "2024-01-03", "3-1-2024\n", "3-1-2024 9:30"
+    ]
     assert evaluate(spark, parse_day_first, *zip([*good, *bad])) == [*good.values(), *[None] * len(bad)]
 
 
@@ -66,7 +68,11 @@ def test_planning_rule_is_the_mean_of_the_formula(spark):
 def test_draws_are_uniform_and_independent_of_each_other_and_of_the_key(spark):
     base, noise, reseeded = (keyed_uniform(*source, "id") for source in [(42, "base"), (42, "noise"), (43, "base")])
     summary = spark.range(200_000).agg(
-        F.min(base), F.max(base), F.avg(base), F.var_pop(base), *(F.corr(base, other) for other in (noise, reseeded, "id"))
+        F.min(base),
+        F.max(base),
+        F.avg(base),
+        F.var_pop(base),
+        *(F.corr(base, other) for other in (noise, reseeded, "id")),
     )
     assert list(summary.first()) == pytest.approx([0, 1, 1 / 2, 1 / 12, 0, 0, 0], abs=0.008)
 

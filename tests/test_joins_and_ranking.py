@@ -53,7 +53,9 @@ def test_every_row_meets_every_option_whatever_the_size_of_the_register(spark, m
 
 
 def test_rows_are_numbered_and_added_up_across_slices(spark, as_if_large):
-    rows = spark.range(3000).select(F.least(F.col("id") % 9, F.lit(4)).alias("team"), "id", (F.col("id") % 7).alias("points"))
+    rows = spark.range(3000).select(
+        F.least(F.col("id") % 9, F.lit(4)).alias("team"), "id", (F.col("id") % 7).alias("points")
+    )
     expected = []
     for team in range(5):
         members = sorted((n for n in range(3000) if min(n % 9, 4) == team), key=lambda n: (-(n % 7), n))

@@ -36,7 +36,9 @@ def test_a_refresh_rewrites_only_touched_months_and_drops_vanished_groups(spark,
         refresh("first", changes),
         [("2025-01", 1, 2, 0, 0), ("2025-02", 0, 0, -1, -2), ("2025-03", 1, 2, 0, -2), ("2025-04", 1, 7, 1, 7)],
     )
-    assert_same_rows(refresh("again", changes), [("2025-01", 1, 2, 0, 0), ("2025-03", 1, 2, 0, 0), ("2025-04", 1, 7, 0, 0)])
+    assert_same_rows(
+        refresh("again", changes), [("2025-01", 1, 2, 0, 0), ("2025-03", 1, 2, 0, 0), ("2025-04", 1, 7, 0, 0)]
+    )
 
     refresh("moved on", [*changes, change(3, line_id=3, day=2, order_date="5-5-2025")])
     assert_same_rows(report.read().drop("region"), [("2025-01", 1, 2), ("2025-03", 1, 2), ("2025-05", 1, 2)])

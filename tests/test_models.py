@@ -48,13 +48,16 @@ def test_default_model_sizes():
 
 def test_linear_fit_equals_least_squares_in_numpy(spark, data_dir, warehouse):
     fitted = training.linear_lead_time_fit(spark, data_dir, warehouse)
-    table = fitted.drop(LABEL).join(Warehouse.open(spark, warehouse).read(SPLITS), ["line_id", "factory"], "full").toPandas()
+    inputs = Warehouse.open(spark, warehouse).read(SPLITS)
+    table = fitted.drop(LABEL).join(inputs, ["line_id", "factory"], "full").toPandas()
     np.testing.assert_allclose(table.prediction, least_squares(table, INPUTS), atol=1e-8)
 
 
 @pytest.mark.parametrize("count", [1, 2, 500])
 def test_constant_repeated_and_too_many_inputs_do_not_fail_the_linear_fit(spark, count):
-    rows = spark.range(count).selectExpr("id", "id * 0.1D AS scaled", "0.1D AS same", "sin(id) AS wave", f"id % 7 AS {LABEL}")
+    rows = spark.range(count).selectExpr(
+        "id", "id * 0.1D AS scaled", "0.1D AS same", "sin(id) AS wave", f"id % 7 AS {LABEL}"
+    )
     inputs = rows.columns[:-1]
     table = fit_linear(rows, inputs).predict(rows, inputs).toPandas()
     np.testing.assert_allclose(table.prediction, least_squares(table, inputs), atol=1e-8)
@@ -64,7 +67,9 @@ def test_constant_repeated_and_too_many_inputs_do_not_fail_the_linear_fit(spark,
 def test_a_reloaded_model_has_the_held_out_accuracy_that_training_reported(store, comparison, reloaded, name):
     scored = reloaded[name].predict(load_split(store, "test"))
     for metric in ("rmse", "mae", "r2"):
-        assert comparison[name][metric] == pytest.approx(RegressionEvaluator(labelCol=LABEL, metricName=metric).evaluate(scored))
+        assert comparison[name][metric] == pytest.approx(
+            RegressionEvaluator(labelCol=LABEL, metricName=metric).evaluate(scored)
+        )
     assert comparison[name].r2 > 0.4
     assert comparison[name].test_rows == scored.count()
     assert comparison[name].train_rows + comparison[name].test_rows == store.read(SPLITS).count()
@@ -96,7 +101,9 @@ def test_equally_good_models_tie_in_favour_of_the_first(spark):
     assert [row.model for row in compared.where("is_best").collect()] == ["second"]
 
 
-@pytest.mark.parametrize("name, job", [(FOREST, training.forest_lead_time_fit), (BOOSTING, training.boosted_lead_time_fit)])
+@pytest.mark.parametrize(
+    "name, job", [(FOREST, training.forest_lead_time_fit), (BOOSTING, training.boosted_lead_time_fit)]
+)
 def test_a_fit_ignores_test_labels_and_row_order(spark, sample, store, reloaded, warehouse, name, job):
     shutil.copytree(f"{store.path}/training", f"{warehouse}/training")
     spoiled = store.read(SPLITS).withColumn(LABEL, F.when(F.col("split") == "test", 999).otherwise(F.col(LABEL)))
@@ -106,7 +113,9 @@ def test_a_fit_ignores_test_labels_and_row_order(spark, sample, store, reloaded,
 
 
 def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
-    rows = spark.range(2000).selectExpr("id % 5 AS a", "pmod(hash(id), 4) AS b", f"a * b + pmod(hash(id, 1), 9) AS {LABEL}")
+    rows = spark.range(2000).selectExpr(
+        "id % 5 AS a", "pmod(hash(id), 4) AS b", f"a * b + pmod(hash(id, 1), 9) AS {LABEL}"
+    )
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
     plain = GBTRegressor(labelCol=LABEL, maxIter=3, maxDepth=2, stepSize=0.1).fit(assembled.coalesce(1))
     merged = fit_boosting(rows, ["a", "b"], ModelSettings(boosting_trees=3, boosting_depth=2))
@@ -164,8 +173,9 @@ def test_histogram_and_sample_show_the_held_out_residuals(spark, sample, store,
     counts, edges = np.histogram(test.prediction - test[LABEL], 30)
     expected = zip(range(1, 31), edges.tolist(), edges[1:].tolist(), counts.tolist(), [len(test)] * 30)
     assert_same_rows(predictions.residual_histogram(spark, sample, store.path, LINEAR), expected)
+    shown = test[["line_id", "factory", LABEL, "prediction"]]
     first = [
-        (place, row.line_id, row.factory, row.lead_time_days, round(row.prediction, 2), round(row.prediction - row.lead_time_days, 2))
-        for place, row in enumerate(test.head(10).itertuples(), 1)
+        (place, line_id, factory, actual, round(predicted, 2), round(predicted - actual, 2))
+        for place, (line_id, factory, actual, predicted) in enumerate(shown.head(10).values, 1)
     ]
     assert_same_rows(predictions.prediction_sample(spark, sample, store.path, LINEAR), first)

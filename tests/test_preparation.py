@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantshift.operators import prepare
 from plantshift.plans import preparation, preparation_sql, reports
@@ -63,13 +64,20 @@ def test_the_preview_is_the_start_of_the_clean_table(spark, awkward, prepared):
 
 def test_reports_on_a_warehouse_describe_its_clean_table(spark, prepared):
     clean = prepared.read(CLEAN_ORDERS).toPandas()
-    report = {(row["section"], row["name"]): row["value"] for row in dicts_of(reports.insights_report(spark, prepared.path))}
+    report = {
+        (row["section"], row["name"]): row["value"] for row in dicts_of(reports.insights_report(spark, prepared.path))
+    }
     for factory, days in clean.groupby("factory").lead_time_days.mean().items():
         assert report["factory_lead_time", factory] == pytest.approx(days)
     for mode, lines in clean.groupby("ship_mode").line_id.nunique().items():
         assert report["ship_mode_lines", mode] == lines
 
 
+def test_modelled_means_are_those_of_the_clean_table(spark, awkward, prepared):
+    stored = prepared.read(CLEAN_ORDERS).dropna(subset="ship_mode").groupBy("factory", "ship_mode")
+    assert_same_rows(preparation.modelled_lead_times(spark, awkward), stored.agg(F.count("*"), F.avg("lead_time_days")))
+
+
 def test_a_product_sample_depends_only_on_the_seed_and_the_set_of_products(spark, sample):
     drawn = preparation.sample_products(spark, sample).collect()
     assert [row.draw for row in drawn] == [1, 2, 3]

@@ -92,7 +92,9 @@ def test_the_job_ranks_a_models_what_if_rows_and_stores_the_picks(spark, sample,
     assert what_if.predicted_lead_time.corr(what_if.distance) > 0
     points = -2.5 * what_if["pct_change"] - 50 * (what_if.risk_flag == RISKY)
     scores = points.groupby([what_if.product_name, what_if.factory]).mean()
-    assert_same_rows(ranking[["product_name", "factory", "composite_score"]].values, [(*key, score) for key, score in scores.items()])
+    assert_same_rows(
+        ranking[["product_name", "factory", "composite_score"]].values, [(*key, score) for key, score in scores.items()]
+    )
 
     picks = Warehouse.open(spark, trained).read(recommendations.RECOMMENDATIONS).collect()
     assert len(picks) == ranking.product_name.nunique()
@@ -134,7 +136,9 @@ def test_spot_checks_cover_one_product_per_division_under_every_priority(spark,
 
 def test_spot_checks_skip_unusable_products_and_fall_back_on_a_draw(spark, tmp_path):
     lines = [line(1, product_name="Unmapped"), line(2, product_name="Drop"), line(3)]
-    book = open_orders(spark, write_tables(tmp_path, order_lines=lines, product_factories=made_at(Bar="West", Drop="East")))
+    book = open_orders(
+        spark, write_tables(tmp_path, order_lines=lines, product_factories=made_at(Bar="West", Drop="East"))
+    )
     assert recommend.spot_check_products(book) == ["Drop"]
     assert sorted(recommend.spot_check_products(book.with_columns(division=F.lit("Seasonal")))) == ["Bar", "Drop"]
 

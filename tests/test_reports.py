@@ -34,12 +34,14 @@ def test_order_estimates_are_within_five_percent_at_every_level(spark, data_dir)
 def test_a_short_ranking_of_tied_products_appears_at_both_ends(spark, tmp_path):
     lines = [line(number, product_name=name, gross_profit=Decimal(1)) for number, name in enumerate("gfedcba")]
     listed = reports.top_bottom_products(spark, write_tables(tmp_path, order_lines=lines))
-    assert "".join(row.product_name for row in listed.orderBy(F.desc("category"), "place").collect()) == "abcde" + "cdefg"
+    names = [row.product_name for row in listed.orderBy(F.desc("category"), "place").collect()]
+    assert names == [*"abcde", *"cdefg"]
 
 
 def test_every_value_lies_within_the_published_edges_of_its_bin(spark):
     values = [number * 0.1 - 0.7 for number in range(91)]
-    bins = histogram(spark.range(91).select((F.col("id") * 0.1 - 0.7).alias("value")), "value", [30]).orderBy("bin").collect()
+    rows = spark.range(91).select((F.col("id") * 0.1 - 0.7).alias("value"))
+    bins = histogram(rows, "value", [30]).orderBy("bin").collect()
     assert [row.hi for row in bins[:-1]] == [row.lo for row in bins[1:]]
     assert (bins[0].lo, bins[-1].hi) == (values[0], values[-1])
     for row in bins:
@@ -49,5 +51,7 @@ def test_every_value_lies_within_the_published_edges_of_its_bin(spark):
 def test_a_constant_column_has_one_bin_and_no_correlation(spark):
     rows = spark.range(1000, numPartitions=7).withColumn("same", F.lit(0.1))
     assert_same_rows(histogram(rows, "same", [20]), [(20, 1, 0.1, 0.1, 1000)])
-    expected = [("id", "id", 1000, 1.0), ("id", "same", 1000, None), ("same", "id", 1000, None), ("same", "same", 1000, None)]
+    expected = [
+        ("id", "id", 1000, 1.0), ("id", "same", 1000, None), ("same", "id", 1000, None), ("same", "same", 1000, None)
+    ]
     assert_same_rows(correlations(rows, ["id", "same"]), expected)

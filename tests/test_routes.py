@@ -60,12 +60,21 @@ def test_names_go_by_speed_and_then_by_volume():
 def test_profiles_and_preview_come_from_the_stored_segments(spark, segmented, tmp_path):
     table = segmented.read(routes.ROUTE_SEGMENTS).toPandas()
     expected = [
-        (label, rows.lead_time_days.mean(), rows.distance.mean(), int(rows.order_count.sum()), len(rows), rows.order_count.mean())
+        (
+            label,
+            rows.lead_time_days.mean(),
+            rows.distance.mean(),
+            int(rows.order_count.sum()),
+            len(rows),
+            rows.order_count.mean(),
+        )
         for label, rows in table.groupby("cluster_label")
     ]
     assert_same_rows(routes.cluster_profiles(spark, str(tmp_path), segmented.path), expected)
     first = enumerate(sorted(table.itertuples(index=False))[:5], 1)
-    assert_same_rows(routes.route_preview(spark, str(tmp_path), segmented.path), [(place, *row) for place, row in first])
+    assert_same_rows(
+        routes.route_preview(spark, str(tmp_path), segmented.path), [(place, *row) for place, row in first]
+    )
 
 
 def test_exposure_counts_each_products_lines_by_the_label_of_their_route(spark, awkward, segmented):
@@ -82,7 +91,9 @@ def test_exposure_counts_each_products_lines_by_the_label_of_their_route(spark,
 
 
 def test_later_routes_are_labelled_by_the_earlier_model(spark, tmp_path):
-    earlier = [("Pacific", "Same Day", 1), ("Atlantic", "Same Day", 3), ("Pacific", "Slow", 9), ("Atlantic", "Slow", 11)]
+    earlier = [
+        ("Pacific", "Same Day", 1), ("Atlantic", "Same Day", 3), ("Pacific", "Slow", 9), ("Atlantic", "Slow", 11)
+    ]
     later = [("Pacific", "Same Day", 20), ("Atlantic", "New", 2), ("Pacific", "Untimed", None)]
     dated = [(2024, *route) for route in earlier + earlier[1:3]] + [(2025, *route) for route in later]
     lines = [
@@ -93,7 +104,17 @@ def test_later_routes_are_labelled_by_the_earlier_model(spark, tmp_path):
     assert_same_rows(
         routes.label_new_routes(spark, write_tables(tmp_path, order_lines=lines)),
         [
-            ("West", "Pacific", "Same Day", -1.0, 14 / deviation, "Congested Regions", -1.0, 3 / deviation, "Fast Routes"),
+            (
+                "West",
+                "Pacific",
+                "Same Day",
+                -1.0,
+                14 / deviation,
+                "Congested Regions",
+                -1.0,
+                3 / deviation,
+                "Fast Routes",
+            ),
             ("West", "Atlantic", "New", 1.0, -4 / deviation, "High-Performing Regions", 1.0, -3 / deviation, None),
         ],
     )

@@ -36,7 +36,9 @@ def predict(awkward, linear):
     codes = {(row["feature"], row["value"]): row["code"] for row in sql_rows(awkward, features_sql.CATEGORY_CODES)}
 
     def predict(row: dict) -> float:
-        inputs = [*(codes[name, row[name]] for name in CATEGORIES), *(row[f"avg_{name}"] for name in AMOUNTS), row["distance"]]
+        inputs = [
+            *(codes[name, row[name]] for name in CATEGORIES), *(row[f"avg_{name}"] for name in AMOUNTS), row["distance"]
+        ]
         return float(linear.regressor.intercept + np.dot(linear.regressor.coefficients, inputs))
 
     return predict
@@ -106,14 +108,18 @@ def test_linear_attributions_are_slope_times_distance_from_the_typical_line(spar
     np.testing.assert_allclose(explained.predicted_lead_time, [predict(row) for row in rows])
     typical = store.read("training/splits").where("split = 'train'").agg(F.avg("distance")).first()[0]
     slope = linear.regressor.coefficients[-1]
-    np.testing.assert_allclose(explained.distance_days, [slope * (row["distance"] - typical) for row in rows], atol=1e-9)
+    np.testing.assert_allclose(
+        explained.distance_days, [slope * (row["distance"] - typical) for row in rows], atol=1e-9
+    )
 
 
 def test_tree_attributions_add_up_to_the_what_if_prediction(spark, sample, trained):
     explained = scenarios.prediction_attributions(spark, sample, trained, BOOSTING)
     total = sum((F.col(f"{feature}_days") for feature in FEATURES), F.col("base_lead_time"))
     what_if = scenarios.what_if_lead_times(spark, sample, trained, BOOSTING)
-    assert_same_rows(explained.select(*scenarios.SCENARIO_KEY, total), what_if.select(*scenarios.SCENARIO_KEY, "predicted_lead_time"))
+    assert_same_rows(
+        explained.select(*scenarios.SCENARIO_KEY, total), what_if.select(*scenarios.SCENARIO_KEY, "predicted_lead_time")
+    )
 
 
 def test_two_interacting_features_share_their_joint_effect_equally(spark, linear):

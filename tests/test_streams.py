@@ -14,9 +14,10 @@ from plantshift.sources.tables import read_table
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
 from plantshift.streaming import jobs, jobs_sql, orders, sinks
+from plantshift.streaming.copies import thin_copies
 from plantshift.streaming.feeds import stream_table
 from plantshift.streaming.sinks import StreamSettings, read_appended
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import awkward_tables, line, write_file, write_tables
 
 FINAL_RESULTS = {
@@ -79,6 +80,15 @@ def test_each_line_is_scored_once_unless_the_model_never_saw_its_category(spark,
     assert_same_rows(streamed, batch.select("line_id", "factory", "prediction"))
 
 
+def test_a_hot_id_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS line_id", "STRING(NULL) AS order_id"
+    )
+    thinned = [line_id for line_id, _ in rows_of(thin_copies(rows, rows.columns))]
+    assert set(thinned) == {0} | {number for number in range(30_000) if number % 3}
+    assert thinned.count(0) < 10
+
+
 def test_a_single_file_arrives_in_several_batches_and_only_once(spark, sample, warehouse):
     settings = dict(spark.conf.getAll)
     table = VersionedTable(Warehouse.open(spark, warehouse) / orders.MONTHLY_DEMAND)
