@@ -8,6 +8,7 @@ any order, and applying them twice changes nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantshift.operators.joins import join_lookup
 from plantshift.sources.tables import LINE_VALUES, SCHEMAS
 
 VERSION_COLUMNS = ("change_id", "changed_at", "cancelled", *LINE_VALUES)
@@ -43,10 +44,10 @@ def live_lines(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("cancelled")).select("line_id", *LINE_VALUES, "change_id")
 
 
-def corrected_lines(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """The order lines as a change log leaves them. Untouched lines are passed on as they are, copies included."""
-    winners = newest_versions(changes)
-    return order_lines.join(winners, "line_id", "left_anti").unionByName(live_lines(winners), allowMissingColumns=True)
+def mark_changed(order_lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``changed``: whether a row's line has one of the stored ``newest_versions``. Copies may be left in."""
+    changed = winners.select("line_id", F.lit(True).alias("changed"))
+    return join_lookup(order_lines, changed, ["line_id"], spread_by=[], how="left").fillna({"changed": False})
 
 
 def _stamp() -> Column:

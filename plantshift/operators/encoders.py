@@ -4,6 +4,7 @@ The codes are a table and are applied by joins. The catalogue grows with the bus
 inside a model, as it would be in MLlib's ``StringIndexer``.
 """
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,20 +37,28 @@ def is_fully_encoded() -> Column:
 
 @dataclass(frozen=True)
 class Encoders:
-    """Saved category codes. Each feature has its own folder, so each join sees the size of its own codes."""
+    """Saved category codes. Each feature has its own folder, so each join sees the size of its own codes.
+
+    A new value shifts the codes after it, so encoded rows are valid only with encoders of the same ``version``.
+    """
 
     location: Location
+    version: str
 
     @classmethod
-    def save(cls, codes: DataFrame, location: Location) -> "Encoders":
+    def save(cls, codes: DataFrame, location: Location, version: str | None = None) -> "Encoders":
         codes.write.option("partitionOverwriteMode", "static").parquet(str(location), "overwrite", "feature")
+        (location / "_version.json").write_json(version or uuid.uuid4().hex)
         return cls.load(location)
 
     @classmethod
     def load(cls, location: Location) -> "Encoders":
-        if not location.is_complete():
+        if not (location / "_version.json").exists():
             raise FileNotFoundError(f"No encoders are saved at {location}")
-        return cls(location)
+        return cls(location, (location / "_version.json").read_json())
+
+    def copy_to(self, location: Location) -> "Encoders":
+        return self.save(self.codes(), location, self.version)
 
     def codes(self) -> DataFrame:
         saved = self.location.spark.read.schema("value string, code int, feature string").parquet(str(self.location))

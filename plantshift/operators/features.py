@@ -35,6 +35,12 @@ def feature_rows(book: OrderBook, *extra: str) -> DataFrame:
     return book.network.locate(lines).select("line_id", *CATEGORIES, *amounts, "distance", LABEL, *extra)
 
 
+def category_combinations(book: OrderBook) -> DataFrame:
+    """The distinct combinations of ``CATEGORIES`` among the feature rows, found without building those rows."""
+    ordered = complete_lines(book).rows.select("product_name", "region", "ship_mode").distinct()
+    return ordered.join(book.network.located_mapping, "product_name")
+
+
 def timed_hauls(book: OrderBook, *extra: str) -> DataFrame:
     """The labelled feature rows, cut down to factory, ship mode, distance and label before they are shuffled."""
     lines = complete_lines(book).having(LABEL).factory_lines("region", "ship_mode", LABEL, *extra)

@@ -45,7 +45,9 @@ def join_lookup(
         tagged = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         return tagged.fillna({"_shares": 1})
 
-    left = with_shares(rows).withColumn("_share", F.pmod(F.hash(*spread_by), "_shares"))
+    # The source partition tells even identical rows apart and, unlike a random salt, is the same in a retried task.
+    salt = F.hash(*spread_by, F.spark_partition_id())
+    left = with_shares(rows).withColumn("_share", F.pmod(salt, "_shares"))
     right = with_shares(lookup).withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
     return left.drop("_key", "_shares").join(right.drop("_key", "_shares"), [*keys, "_share"], how).drop("_share")
 

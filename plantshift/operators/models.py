@@ -98,7 +98,7 @@ class LeadTimeModel:
     def save(self, folder: Location) -> None:
         """Save to a folder that stands alone: rebuilding the training sets later cannot change the model's codes."""
         (folder / "model.json").write_json({"name": self.name, "complete": False})
-        Encoders.save(self.encoders.codes(), folder / "encoders")
+        self.encoders.copy_to(folder / "encoders")
         save_feature_order(folder, self.features)
         self.regressor.save(folder / "regressor")
         (folder / "model.json").write_json({"name": self.name, "complete": True})

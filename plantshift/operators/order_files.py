@@ -55,6 +55,7 @@ def good_records(records: DataFrame) -> DataFrame:
 
 
 def bad_records(records: DataFrame) -> DataFrame:
+    """The quarantine: where each bad record stood, what it said and the first fault found in it."""
     return records.where(F.isnotnull("fault")).select("file_id", "line_no", "raw_text", "fault")
 
 

@@ -67,7 +67,7 @@ class OrderBook:
     def of_raw(cls, order_lines: DataFrame, network: Network) -> "OrderBook":
         """From lines as the order system delivers them. Rows that share a ``line_id`` are copies of one line."""
         recorded = F.col("recorded_lead_days") if "recorded_lead_days" in order_lines.columns else F.lit(None)
-        typed = order_lines.drop("factory").withColumns(
+        typed = order_lines.withColumns(
             {"order_date": parse_day_first(F.col("order_date")), "lead_time_days": recorded.cast("int")}
         )
         return cls(_with_measures(typed), network)

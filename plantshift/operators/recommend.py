@@ -40,6 +40,7 @@ PICK_COLUMNS = ("current_factory", "recommended_factory", "is_current_best", "co
 
 
 def applied_priority(priority: Column) -> Column:
+    """The priority if it is exactly one of the known ones, and otherwise balanced."""
     return F.when(priority.isin(*PRIORITY_WEIGHTS), priority).otherwise(BALANCED)
 
 

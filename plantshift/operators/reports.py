@@ -18,11 +18,13 @@ SALES_PER_RADIUS = 10000
 
 
 def sales_by_region(book: OrderBook) -> DataFrame:
+    """Exact net sales per region, returns included, ranked from the highest."""
     totals = book.having("region").totals(["region"], "sales")
     return totals.withColumn("sales_rank", place_by(F.desc("sales"), "region"))
 
 
 def margin_by_region(book: OrderBook) -> DataFrame:
+    """Sales and profit per region. The margin is the ratio of the two sums, and null without sales."""
     totals = book.having("region").totals(["region"], "sales", "gross_profit")
     return totals.withColumn("profit_margin", money_ratio(F.col("gross_profit"), F.col("sales"))).withColumns(
         {
@@ -33,20 +35,24 @@ def margin_by_region(book: OrderBook) -> DataFrame:
 
 
 def demand_centers(book: OrderBook) -> DataFrame:
+    """Each region's centre and sales, and a marker ``radius`` in proportion to those sales."""
     regions = book.network.attach_center(book.having("region").totals(["region"], "sales"))
     radius = F.col("sales").cast("double") / SALES_PER_RADIUS
     return regions.select("region", "region_lat", "region_lon", "sales", radius.alias("radius"))
 
 
 def region_locations(book: OrderBook) -> DataFrame:
+    """The centre of every region that has order lines."""
     return book.network.attach_center(book.rows.select("region").dropna().distinct())
 
 
 def factory_locations(book: OrderBook) -> DataFrame:
+    """The coordinates of every located factory that makes an ordered product."""
     return book.network.working_sites(book.rows)
 
 
 def sales_by_factory(book: OrderBook) -> DataFrame:
+    """Sales per factory, located or not. A product under two factories counts in full at both."""
     return book.factory_totals([], "sales").withColumns(
         {
             "sales_share": money_ratio(F.col("sales"), F.sum("sales").over(Window.partitionBy())),
@@ -56,6 +62,7 @@ def sales_by_factory(book: OrderBook) -> DataFrame:
 
 
 def factory_utilization(book: OrderBook) -> DataFrame:
+    """Exact distinct orders and net units per factory. Lines without an order id still add their units."""
     return (
         book.factory_lines("order_id", "units")
         .groupBy("factory")
@@ -64,6 +71,7 @@ def factory_utilization(book: OrderBook) -> DataFrame:
 
 
 def ship_mode_distribution(book: OrderBook) -> DataFrame:
+    """Lines per ship mode, and their share of the lines that have a mode."""
     modes = book.having("ship_mode").totals(["ship_mode"], "line_count")
     return modes.withColumns(
         {
@@ -74,14 +82,17 @@ def ship_mode_distribution(book: OrderBook) -> DataFrame:
 
 
 def lead_time_by_factory(book: OrderBook) -> DataFrame:
+    """Timed lines and their mean lead time per factory, ranked from the fastest. Long delays are not trimmed."""
     return _fastest_first(book.factory_totals([], "timed_lines", "total_days"), "factory")
 
 
 def lead_time_by_ship_mode(book: OrderBook) -> DataFrame:
+    """Timed lines and their mean lead time per ship mode, ranked from the fastest."""
     return _fastest_first(book.having("ship_mode").totals(["ship_mode"], "timed_lines", "total_days"), "ship_mode")
 
 
 def lead_time_by_factory_mode(book: OrderBook) -> DataFrame:
+    """Timed lines and their mean lead time for every factory and ship mode that occur together."""
     return _with_mean_days(book.having("ship_mode").factory_totals(["ship_mode"], "timed_lines", "total_days"))
 
 
@@ -94,6 +105,7 @@ def _fastest_first(totals: DataFrame, key: str) -> DataFrame:
 
 
 def product_profit(book: OrderBook) -> DataFrame:
+    """The sum of the lines' own gross profit per product, mapped or not, ranked from the highest."""
     profits = book.having("product_name").totals(["product_name"], "gross_profit")
     return number_rows(profits, [F.desc("gross_profit"), "product_name"], "profit_rank")
 

@@ -10,7 +10,7 @@ from operator import attrgetter
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
@@ -146,7 +146,7 @@ def slow_route_exposure(book: OrderBook, segments: DataFrame) -> DataFrame:
     keys = ["product_name", "region", "ship_mode"]
     routed = book.having(*keys).factory_totals(keys, "line_count").join(segments, list(ROUTE_KEY))
 
-    def lines_on(label: str):
+    def lines_on(label: str) -> Column:
         return sum_or_zero(F.when(F.col("cluster_label") == label, F.col("line_count")))
 
     return routed.groupBy("product_name").agg(

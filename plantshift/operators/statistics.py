@@ -18,6 +18,7 @@ SKETCH_PRECISION = 14
 
 
 def lead_time_summary(book: OrderBook) -> DataFrame:
+    """One row: all lines, the timed ones, and the mean, sample deviation and range of their lead times."""
     days, lines = F.col("lead_time_days"), F.col("line_count")
     timed_lines = sum_or_zero(F.when(days.isNotNull(), lines))
     # Whole-number sums are exact, so this form of the variance loses nothing to cancellation.
@@ -34,6 +35,7 @@ def lead_time_summary(book: OrderBook) -> DataFrame:
 
 
 def lead_time_histogram(book: OrderBook, bin_counts: Sequence[int] = (20, 25)) -> DataFrame:
+    """The ``histogram`` of the timed lines, built from their count per day."""
     frequencies = book.having("lead_time_days").totals(["lead_time_days"], "line_count")
     return histogram(checkpoint(frequencies), "lead_time_days", bin_counts, weight=F.col("line_count"))
 
@@ -60,9 +62,7 @@ def histogram(rows: DataFrame, column: str, bin_counts: Sequence[int], weight: C
     corrected = guess + (value >= upper_edge(guess)).cast("int") - (value < upper_edge(guess - 1)).cast("int")
     each_setting = F.explode(F.lit(sorted(set(bin_counts)))).alias("bins")
     placed = rows.where(value.isNotNull()).select("*", each_setting)
-    placed = placed.select(
-        "bins", F.least(corrected, last_bin).cast("int"), F.lit(1) if weight is None else weight
-    )
+    placed = placed.select("bins", F.least(corrected, last_bin).cast("int"), F.lit(1) if weight is None else weight)
     empty = rows.sparkSession.range(1, numPartitions=1).select(each_setting)
     empty = empty.select("bins", F.explode(F.sequence(F.lit(1), last_bin)).alias("bin"), F.lit(0).alias("weight"))
     counts = empty.union(placed).groupBy("bins", "bin").agg(F.sum("weight").alias("line_count"))
@@ -72,7 +72,7 @@ def histogram(rows: DataFrame, column: str, bin_counts: Sequence[int], weight: C
 
 
 def order_correlations(book: OrderBook) -> DataFrame:
-    """Correlations between distance, lead time and the amounts. Unmapped lines count wherever distance does not."""
+    """Correlations between distance, lead time and the amounts. Unmapped lines take part, without a distance."""
     amounts = ["sales", "cost", "gross_profit", "units"]
     lines = book.factory_lines("region", "lead_time_days", *amounts, keep_unmapped=True)
     lines = book.network.attach_distance(lines).withColumnRenamed("lead_time_days", book.lead_time_source)

@@ -7,7 +7,16 @@ from plantshift.functions.dates import is_before
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.operators import encoders
 from plantshift.operators.encoders import CODE_COLUMNS, Encoders
-from plantshift.operators.features import AMOUNTS, CATEGORIES, FEATURES, LABEL, ROW_KEY, assign_split, feature_rows
+from plantshift.operators.features import (
+    AMOUNTS,
+    CATEGORIES,
+    FEATURES,
+    LABEL,
+    ROW_KEY,
+    assign_split,
+    category_combinations,
+    feature_rows,
+)
 from plantshift.operators.models import save_feature_order
 from plantshift.operators.orders import OrderBook
 from plantshift.plans.inputs import open_orders
@@ -19,6 +28,8 @@ from plantshift.sources.warehouse import Warehouse
 TRAINING_FOLDER = "training"
 SPLITS = f"{TRAINING_FOLDER}/splits"
 TRAINING_ENCODERS = f"{TRAINING_FOLDER}/encoders"
+# The version of the encoders that the stored sets were encoded with; null while they are being rebuilt.
+SPLITS_VERSION = f"{TRAINING_FOLDER}/version.json"
 CATEGORY_CODES = "category_codes"
 EARLIER_CODES = "earlier_category_codes"
 UNSEEN_LINES = "lines_with_unseen_values"
@@ -41,7 +52,7 @@ def lead_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give each product, factory, region and ship mode its integer code, and save these encoders."""
-    codes = encoders.category_codes(feature_rows(open_orders(spark, data_dir).keeping_copies()))
+    codes = encoders.category_codes(category_combinations(open_orders(spark, data_dir)))
     return Encoders.save(codes, Warehouse.open(spark, warehouse) / CATEGORY_CODES).codes()
 
 
@@ -54,7 +65,7 @@ def encode_new_lines(
     """
     store, book = Warehouse.open(spark, warehouse), open_orders(spark, data_dir)
     is_earlier = is_before(F.col("entered_at"), since)
-    Encoders.save(encoders.category_codes(feature_rows(book.where(is_earlier).keeping_copies())), store / EARLIER_CODES)
+    Encoders.save(encoders.category_codes(category_combinations(book.where(is_earlier))), store / EARLIER_CODES)
     later = feature_rows(book.where(~is_earlier)).select("line_id", *CATEGORIES)
     saved = Encoders.load(store / EARLIER_CODES)
     encoded = stage(saved.encode(later).withColumn("accepted", encoders.is_fully_encoded()))
@@ -75,6 +86,7 @@ def store_splits(book: OrderBook, store: Warehouse, seed: int = DEFAULT_SEED) ->
     The encoders also cover unlabelled lines, so that a model can score those later.
     """
     features = stage(feature_rows(book))
+    (store / SPLITS_VERSION).write_json(None)
     saved, labelled = run_together(
         store.spark,
         [
@@ -83,7 +95,14 @@ def store_splits(book: OrderBook, store: Warehouse, seed: int = DEFAULT_SEED) ->
         ],
     )
     save_feature_order(store / TRAINING_FOLDER, FEATURES)
-    return store.write(SPLITS, saved.encode(labelled).select(*SPLIT_COLUMNS), partition_by=("split",))
+    stored = store.write(SPLITS, saved.encode(labelled).select(*SPLIT_COLUMNS), partition_by=("split",))
+    (store / SPLITS_VERSION).write_json(saved.version)
+    return stored
+
+
+def splits_version(store: Warehouse) -> str | None:
+    """The encoder version of the warehouse's training sets; none unless they were built to the end."""
+    return (store / SPLITS_VERSION).read_json() if (store / SPLITS_VERSION).exists() else None
 
 
 def load_splits(store: Warehouse) -> DataFrame:

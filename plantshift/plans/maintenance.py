@@ -38,11 +38,15 @@ def refresh_monthly_demand(spark: SparkSession, data_dir: str, warehouse: str |
         report.replace(demand.monthly_demand(OrderBook.of_raw(lines, network)))
     before = report.read()
 
-    # Superseded changes count too: an earlier refresh may have put a line into their month.
     changes = read_table(spark, data_dir, "order_corrections")
-    every_version = lines.join(changes, "line_id", "left_semi").unionByName(changes, allowMissingColumns=True)
-    months = report.partitions_of(demand.dated_lines(OrderBook.of_raw(every_version, network)).rows)
+    winners = stage(corrections.newest_versions(changes))
+    marked = corrections.mark_changed(lines, winners)
+
+    def demand_lines(kept: DataFrame, added: DataFrame) -> OrderBook:
+        return demand.dated_lines(OrderBook.of_raw(kept.unionByName(added, allowMissingColumns=True), network))
 
-    corrected = demand.dated_lines(OrderBook.of_raw(corrections.corrected_lines(lines, changes), network))
+    # Superseded changes count too: an earlier refresh may have put a line into their month.
+    months = report.partitions_of(demand_lines(marked.where("changed"), changes).rows)
+    corrected = demand_lines(marked.where("NOT changed"), corrections.live_lines(winners))
     report.replace(demand.monthly_demand(corrected.where(report.partition().isin(months))), months)
     return demand.restatement(before, report.read())

@@ -8,9 +8,8 @@ from plantshift.operators import evaluation
 from plantshift.operators.features import LABEL, ROW_KEY, feature_rows, timed_hauls
 from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.ranking import first_rows
-from plantshift.plans.features import load_split
 from plantshift.plans.inputs import open_orders
-from plantshift.plans.training import open_training_store, saved_model
+from plantshift.plans.training import saved_model, split_of
 from plantshift.sources.warehouse import Warehouse
 
 
@@ -85,5 +84,6 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_and_test_set(
     spark: SparkSession, data_dir: str, warehouse: str | None, model: str | None
 ) -> tuple[LeadTimeModel, DataFrame]:
-    store = open_training_store(spark, data_dir, warehouse)
-    return saved_model(spark, data_dir, store, model), load_split(store, "test")
+    store = Warehouse.open(spark, warehouse)
+    fitted = saved_model(spark, data_dir, store, model)
+    return fitted, split_of(fitted, store, "test")

@@ -46,6 +46,25 @@ def store_recommendations(what_if: DataFrame, store: Warehouse, priority: str =
     return ranking
 
 
+def recommend_with_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    model: str | None = None,
+    priority: str = BALANCED,
+    products: list[str] | None = None,
+    target_region: str | None = None,
+) -> DataFrame:
+    """Ask a model where products should be made, and get each one's pick and report text.
+
+    It takes the options of ``recommend_factories``, but leaves the stored recommendations as they are.
+    """
+    scenarios, fitted = open_scenarios(
+        spark, data_dir, Warehouse.open(spark, warehouse), model, products, target_region
+    )
+    return recommend.write_reports(recommend.rank_factories(scenarios.what_if(fitted), [priority]))
+
+
 def spot_check_reports(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
 ) -> DataFrame:

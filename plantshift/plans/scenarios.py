@@ -8,9 +8,8 @@ from plantshift.operators import attributions, scenarios
 from plantshift.operators.features import AMOUNTS
 from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.scenarios import MEAN_COLUMNS, Scenarios
-from plantshift.plans.features import load_split
 from plantshift.plans.inputs import open_orders
-from plantshift.plans.training import saved_model
+from plantshift.plans.training import saved_model, split_of
 from plantshift.session import run_together
 from plantshift.sources.warehouse import Warehouse
 
@@ -75,7 +74,7 @@ def prediction_attributions(
     """Explain each what-if prediction by the days that each feature adds to those of a typical training line."""
     store = Warehouse.open(spark, warehouse)
     options, fitted = open_scenarios(spark, data_dir, store, model, products)
-    typical = attributions.typical_inputs(load_split(store, "train"), fitted.features)
+    typical = attributions.typical_inputs(split_of(fitted, store, "train"), fitted.features)
     return attributions.attribute(options.grid(fitted), SCENARIO_KEY, fitted, typical)
 
 

@@ -11,11 +11,11 @@ from plantshift.operators.features import LABEL, ROW_KEY
 from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, load_feature_order
 from plantshift.operators.regressors import ModelSettings
 from plantshift.plans.features import (
-    SPLITS,
     TRAINING_FOLDER,
     load_split,
     load_splits,
     load_training_encoders,
+    splits_version,
     store_splits,
 )
 from plantshift.plans.inputs import open_orders
@@ -110,6 +110,13 @@ def saved_model(spark: SparkSession, data_dir: str, store: Warehouse, model: str
     return _saved_models(spark, data_dir, store, [model], ModelSettings())[0]
 
 
+def split_of(model: LeadTimeModel, store: Warehouse, split: str) -> DataFrame:
+    """The ``train`` or ``test`` set that belongs to a model. Sets rebuilt since have other codes and other rows."""
+    if model.encoders.version != splits_version(store):
+        raise ValueError(f"The training sets have changed since the {model.name} model was fitted; train it again.")
+    return load_split(store, split)
+
+
 def best_model_metrics(store: Warehouse) -> dict:
     """The winner's row of the model comparison."""
     return (store / BEST_MODEL_FILE).read_json()
@@ -124,7 +131,7 @@ def model_folder(store: Warehouse, name: str) -> Location:
 def open_training_store(spark: SparkSession, data_dir: str, warehouse: str | None) -> Warehouse:
     """Open a warehouse, and build its training sets from the data folder unless it has them."""
     store = Warehouse.open(spark, warehouse)
-    if not store.has(SPLITS):
+    if not splits_version(store):
         store_splits(open_orders(spark, data_dir), store)
     return store
 

@@ -3,11 +3,11 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantshift.sources.tables import OPTIONAL_COLUMNS, SCHEMAS, require_columns
+from plantshift.sources.tables import declared_types, require_columns, required_columns
 
 # Common CSV: quotes are doubled, white space is data, and null is an empty field.
 _DIALECT = {
@@ -57,10 +57,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str, optional: Collect
     Declared columns get their declared types and the others stay text. A missing header raises ``ValueError``; a
     value that does not fit its type fails the job.
     """
-    declared = SCHEMAS[table]
-    optional = {*optional, *OPTIONAL_COLUMNS.get(table, ())}
-    headers = _reader(spark).csv(path).columns
-    require_columns(headers, (header_of(name) for name in declared if name not in optional), path)
+    declared, headers = declared_types(table), _reader(spark).csv(path).columns
+    require_columns(headers, (header_of(name) for name in required_columns(table) if name not in optional), path)
     schema = StructType()
     for header in headers:
         schema.add(header, StructType.fromDDL(declared.get(column_of(header), "string")))
@@ -77,5 +75,5 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines if "line_id" in lines.columns else lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")

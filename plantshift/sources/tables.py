@@ -54,12 +54,19 @@ SCHEMAS = {
     },
 }
 
-OPTIONAL_COLUMNS = {"order_lines": {"recorded_lead_days", "ship_date", "customer_id", "note", "entered_at"}}
+# No job looks into these columns, so they may be of any type.
+OPAQUE_COLUMNS = {"ship_date", "customer_id", "note"}
+OPTIONAL_COLUMNS = {"order_lines": {"recorded_lead_days", "entered_at", *OPAQUE_COLUMNS}}
 
 
 def as_ddl(columns: dict[str, str]) -> str:
     """Column names and types as a schema string."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def declared_types(table: str) -> dict[str, str]:
+    """The columns of a table whose types the jobs rely on."""
+    return {name: data_type for name, data_type in SCHEMAS[table].items() if name not in OPAQUE_COLUMNS}
 
 
 def required_columns(table: str) -> list[str]:

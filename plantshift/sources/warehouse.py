@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import scratch_folder
 
+# Whatever the cluster's defaults, a write replaces all partitions and leaves the mark that says it finished.
+_WHOLE_TABLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -37,7 +40,7 @@ class Warehouse:
     def write(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace a table and return its rows as stored."""
         path = str(self / table)
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+        rows.write.options(**_WHOLE_TABLE).parquet(path, "overwrite", list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from plantshift.sources.files import Location
-from plantshift.sources.tables import SCHEMAS, as_ddl, find_table, read_table
+from plantshift.sources.tables import SCHEMAS, as_ddl, declared_types, find_table, read_table
 
 # A backlog is worked off in at least this many batches, so that progress is saved along the way.
 MIN_BATCHES = 3
@@ -13,7 +13,7 @@ MAX_FILES_PER_BATCH = 1000
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, landing: Location) -> DataFrame:
-    """Read an input table as a stream, with its declared schema.
+    """Read an input table as a stream, with its declared schema and any further columns that it has now.
 
     A table that is a folder is followed in place, and files added to it arrive as new rows. Spark cannot follow a
     single file, so one is copied to ``landing`` in pieces; if it is replaced later, all its rows arrive again.
@@ -27,5 +27,6 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, landing: Locati
             rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(str(pieces), mode="overwrite")
         rows = spark.read.schema(rows.schema).parquet(str(pieces))
     files_per_batch = min(max(1, len(rows.inputFiles()) // MIN_BATCHES), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(as_ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch)
+    schema = as_ddl(SCHEMAS[table] | dict(rows.dtypes) | declared_types(table))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(followed))

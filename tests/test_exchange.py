@@ -97,7 +97,7 @@ def test_a_missing_header_is_named_and_a_bad_number_fails(spark, tmp_path):
 def test_three_plain_csv_files_are_enough_to_prepare_orders(spark, tmp_path):
     texts = {
         "orders": "\n".join(
-            row.split(",", 1)[1] for row in [f"{ORDER_HEADER},Postal Code", *[f"{record()},01234"] * 2]
+            row.split(",", 1)[1] for row in [f"{ORDER_HEADER},Customer ID", *[f"{record()},C-012"] * 2]
         ),
         "mapping": "Division,Product Name,Factory\nSugar,Bar,Delta",
         "factories": "Factory,Latitude,Longitude\nDelta,35.1175,-89.971107",
@@ -106,7 +106,7 @@ def test_three_plain_csv_files_are_enough_to_prepare_orders(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(text)
     data_dir = str(tmp_path / "data")
     lines = exchange.import_csv_tables(spark, data_dir, *(str(tmp_path / f"{name}.csv") for name in texts))
-    assert_same_rows(lines.select("line_id", "postal_code"), [(0, "01234"), (1, "01234")])
+    assert_same_rows(lines.select("line_id", "customer_id"), [(0, "C-012"), (1, "C-012")])
     assert_same_rows(
         preparation.clean_orders(spark, data_dir).select("factory", "distance"), [("Delta", 353.3429346)] * 2
     )

@@ -13,7 +13,7 @@ from plantshift.operators.features import FEATURES, LABEL, feature_rows
 from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, model_inputs
 from plantshift.operators.regressors import ModelSettings, bin_edges, fit_boosting, fit_linear
 from plantshift.plans import predictions, training
-from plantshift.plans.features import SPLITS, load_split
+from plantshift.plans.features import SPLITS, build_training_splits, load_split
 from plantshift.plans.inputs import open_orders
 from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -147,6 +147,13 @@ def test_the_saved_feature_order_is_used_and_else_the_default(spark, store, relo
     assert replace(LeadTimeModel.load(folder / "bare"), encoders=linear.encoders) == linear
 
 
+def test_a_model_is_not_judged_on_sets_that_were_rebuilt_after_it(spark, awkward, store, warehouse):
+    shutil.copytree(store.path, warehouse)
+    build_training_splits(spark, awkward, warehouse)
+    with pytest.raises(ValueError, match="training sets have changed"):
+        predictions.residual_summary(spark, awkward, warehouse, LINEAR)
+
+
 def test_an_unseen_category_fails_scoring_by_name(spark, sample, reloaded):
     rows = feature_rows(open_orders(spark, sample)).withColumn("region", F.concat("region", F.lit(" East")))
     with pytest.raises(Exception, match="never seen the region .* East"):

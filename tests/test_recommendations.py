@@ -112,6 +112,8 @@ def test_one_product_in_one_region_under_one_priority(spark, sample, trained):
     for row in ranking:
         assert (row.product_name, row.total_regions, row.confidence) == (served["product_name"], 1, 100)
         assert row.composite_score == pytest.approx(0.9 * row.speed_score + 0.1 * row.risk_score)
+    stored = Warehouse.open(spark, trained).read(recommendations.RECOMMENDATIONS)
+    assert_same_rows(recommendations.recommend_with_reports(spark, sample, trained, LINEAR, **options), stored)
 
 
 @pytest.mark.parametrize(
