@@ -48,6 +48,13 @@ def residual_histogram(scored: DataFrame, bins: int) -> DataFrame:
     return counts.withColumn("test_rows", F.sum("line_count").over(Window.partitionBy("bins"))).drop("bins")
 
 
+def actual_vs_predicted(scored: DataFrame) -> DataFrame:
+    """Lines per actual lead time and nearest whole predicted day, with their ``share`` of that actual lead time."""
+    days = F.col(LABEL).alias("actual_days"), F.rint("prediction").cast("bigint").alias("predicted_days")
+    cells = scored.groupBy(*days).agg(F.count("*").alias("line_count"))
+    return cells.withColumn("share", F.col("line_count") / F.sum("line_count").over(Window.partitionBy("actual_days")))
+
+
 def distance_fit(hauls: DataFrame) -> DataFrame:
     """Per ship mode, the least-squares line of lead time on distance; null without two different distances."""
     days, miles = F.col(LABEL), F.col("distance")

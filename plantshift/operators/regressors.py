@@ -7,13 +7,13 @@ from functools import partial
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.functions.draws import DEFAULT_SEED
+from plantshift.functions.draws import DEFAULT_SEED, keyed_hash
 from plantshift.functions.numbers import varies
 from plantshift.operators.features import LABEL, ROW_KEY
 from plantshift.operators.layout import lay_out
@@ -26,6 +26,7 @@ from plantshift.sources.scratch import checkpoint
 COLLINEARITY_CUTOFF = 1e-12
 
 TREES_PER_GROVE = 25
+BOOTSTRAP_GROUPS = 64
 FOREST_ROWS_PER_TASK = 250_000
 BOOSTING_ROWS_PER_TASK = 25_000
 
@@ -124,17 +125,21 @@ def fit_linear(train: DataFrame, inputs: Sequence[str]) -> LinearFit:
 def fit_forest(train: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> TreeFit:
     """A bootstrap forest in which every input is eligible at every split.
 
+    The bootstrap draws merged rows. So that it still has many to draw from where lines are alike, the lines of one
+    combination of bins are dealt at random into ``BOOTSTRAP_GROUPS`` groups, and only those are merged.
+
     Trees do not depend on each other, so they grow as several groves at once. MLlib sends all unfinished trees with
     every task of a fit, which makes one fit of many deep trees several times slower than its parts side by side.
     """
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    rows = lay_out(train.select(*ROW_KEY, *inputs, LABEL), assembler, FOREST_ROWS_PER_TASK)
+    group = F.pmod(keyed_hash(settings.seed, "bootstrap", *ROW_KEY), F.lit(BOOTSTRAP_GROUPS))
+    steps, rows = _merged_rows(train, inputs, settings.bins, FOREST_ROWS_PER_TASK, group)
     starts = range(0, settings.forest_trees, TREES_PER_GROVE)
     sizes = [min(TREES_PER_GROVE, settings.forest_trees - start) for start in starts]
     seeds = np.random.default_rng(settings.seed).integers(2**31, size=len(sizes)).tolist()
     groves = (
         RandomForestRegressor(
             labelCol=LABEL,
+            weightCol="weight",
             numTrees=size,
             maxDepth=settings.forest_depth,
             maxBins=settings.bins,
@@ -146,23 +151,12 @@ def fit_forest(train: DataFrame, inputs: Sequence[str], settings: ModelSettings)
         for size, seed in zip(sizes, seeds)
     )
     fitted = run_together(train.sparkSession, (partial(grove.fit, rows) for grove in groves))
-    return TreeFit([PipelineModel([assembler, grove]) for grove in fitted], sizes)
+    return TreeFit([PipelineModel([*steps, grove]) for grove in fitted], sizes)
 
 
 def fit_boosting(train: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> TreeFit:
-    """Gradient-boosted trees with squared loss.
-
-    Boosting passes over its rows once per level of every tree. Trees only see which bin an input falls in, and
-    under squared loss the rows of one combination of bins act exactly like a single row with their mean label and
-    their count as its weight. So the rows are merged once, and all the passes read the merged table.
-    """
-    binned = [f"{name}_bin" for name in inputs]
-    edges = bin_edges(train, inputs, settings.bins)
-    bucketizer = Bucketizer(splitsArray=edges, inputCols=list(inputs), outputCols=binned)
-    # The cast drops the mark that would make MLlib treat bin numbers as unordered categories.
-    cells = bucketizer.transform(train).groupBy(*(F.col(name).cast("int").alias(name, metadata={}) for name in binned))
-    cells = checkpoint(cells.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight")))
-    assembler = VectorAssembler(inputCols=binned, outputCol="features")
+    """Gradient-boosted trees with squared loss."""
+    steps, rows = _merged_rows(train, inputs, settings.bins, BOOSTING_ROWS_PER_TASK, group=F.lit(0))
     booster = GBTRegressor(
         labelCol=LABEL,
         weightCol="weight",
@@ -173,8 +167,26 @@ def fit_boosting(train: DataFrame, inputs: Sequence[str], settings: ModelSetting
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    fitted = booster.fit(lay_out(cells, assembler, BOOSTING_ROWS_PER_TASK))
-    return TreeFit([PipelineModel([bucketizer, assembler, fitted])], [1])
+    return TreeFit([PipelineModel([*steps, booster.fit(rows)])], [1])
+
+
+def _merged_rows(
+    train: DataFrame, inputs: Sequence[str], bins: int, rows_per_task: int, group: Column
+) -> tuple[list[Transformer], DataFrame]:
+    """The steps that turn inputs into a vector of bins, and one weighted row per such vector and ``group``.
+
+    A fit passes over its rows once per level of its trees. Trees only see which bin an input falls in, and under
+    squared loss the rows of one combination of bins act exactly like a single row with their mean label and their
+    count as its weight. So all those passes can read a table whose size levels off as the orders grow.
+    """
+    binned = [f"{name}_bin" for name in inputs]
+    bucketizer = Bucketizer(splitsArray=bin_edges(train, inputs, bins), inputCols=list(inputs), outputCols=binned)
+    # New metadata drops the mark that would make MLlib treat bin numbers as unordered categories.
+    keys = (F.col(name).cast("int").alias(name, metadata={}) for name in binned)
+    cells = bucketizer.transform(train).groupBy(*keys, group.alias("group"))
+    merged = checkpoint(cells.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight")))
+    assembler = VectorAssembler(inputCols=binned, outputCol="features")
+    return [bucketizer, assembler], lay_out(merged, assembler, rows_per_task)
 
 
 def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:

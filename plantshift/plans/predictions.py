@@ -50,6 +50,14 @@ def residual_histogram(
     return evaluation.residual_histogram(fitted.predict(test), bins)
 
 
+def actual_vs_predicted(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Count test lines by actual and predicted day: a scatter plot that stays small however many lines there are."""
+    fitted, test = _model_and_test_set(spark, data_dir, warehouse, model)
+    return evaluation.actual_vs_predicted(fitted.predict(test))
+
+
 def prediction_sample(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None, count: int = 10
 ) -> DataFrame:

@@ -1,4 +1,5 @@
 import shutil
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -175,11 +176,14 @@ def test_open_lines_are_scored_by_a_model_fitted_on_demand(spark, awkward):
     assert set(scored.model) == {LINEAR} and np.isfinite(scored.predicted_lead_time).all()
 
 
-def test_histogram_and_sample_show_the_held_out_residuals(spark, sample, store, reloaded):
+def test_histogram_grid_and_sample_show_the_held_out_residuals(spark, sample, store, reloaded):
     test = reloaded[LINEAR].predict(load_split(store, "test")).toPandas().sort_values(["line_id", "factory"])
     counts, edges = np.histogram(test.prediction - test[LABEL], 30)
     expected = zip(range(1, 31), edges.tolist(), edges[1:].tolist(), counts.tolist(), [len(test)] * 30)
     assert_same_rows(predictions.residual_histogram(spark, sample, store.path, LINEAR), expected)
+    cells = Counter(zip(test[LABEL], map(round, test.prediction)))
+    grid = [(*days, lines, lines / (test[LABEL] == days[0]).sum()) for days, lines in cells.items()]
+    assert_same_rows(predictions.actual_vs_predicted(spark, sample, store.path, LINEAR), grid)
     shown = test[["line_id", "factory", LABEL, "prediction"]]
     first = [
         (place, line_id, factory, actual, round(predicted, 2), round(predicted - actual, 2))
