@@ -25,6 +25,7 @@ from plantshift.plans.training import (
     model_folder,
     store_models,
 )
+from plantshift.sources.files import Location
 from plantshift.sources.tables import find_table, read_table
 from plantshift.sources.warehouse import Warehouse
 
@@ -83,10 +84,10 @@ class SourcingRun:
     settings: ModelSettings = ModelSettings()
 
     def is_finished(self, stage: str) -> bool:
-        earlier, receipt = STAGES[stage].after, self.store / f"stages/{stage}.json"
+        earlier, receipt = STAGES[stage].after, self._receipt(stage)
         if earlier and not self.is_finished(earlier):
             return False
-        return receipt.exists() and receipt.read_json() == self._receipt(stage)
+        return receipt.exists() and receipt.read_json() == self._input_state(stage) | self._output_state(stage)
 
     def execute(self, stage: str) -> DataFrame:
         """Run one stage and return its main table."""
@@ -95,10 +96,11 @@ class SourcingRun:
         outputs, earlier = STAGES[stage]
         if earlier and not self.is_finished(earlier):
             self.execute(earlier)
-        receipt = self.store / f"stages/{stage}.json"
-        receipt.write_json({"running": True})
+        # Input is noted beforehand, so that rows which arrive during the work make the next run do it again.
+        input_state = self._input_state(stage)
+        self._receipt(stage).write_json({"running": True})
         self._work(stage)
-        receipt.write_json(self._receipt(stage))
+        self._receipt(stage).write_json(input_state | self._output_state(stage))
         return self.store.read(outputs[0])
 
     def summary(self) -> DataFrame:
@@ -132,14 +134,16 @@ class SourcingRun:
             case "recommend":
                 store_recommendations(store.read(WHAT_IF), store)
 
-    def _receipt(self, stage: str) -> dict:
-        outputs, earlier = STAGES[stage]
-        if earlier:
+    def _receipt(self, stage: str) -> Location:
+        return self.store / f"stages/{stage}.json"
+
+    def _input_state(self, stage: str) -> dict:
+        if earlier := STAGES[stage].after:
             read = [self.store / name for name in STAGES[earlier].outputs]
         else:
             read = [find_table(self.store.spark, self.data_dir, name) for name in ("order_lines", *NETWORK_TABLES)]
-        return {
-            "settings": asdict(self.settings) if stage == "train" else {"seed": self.settings.seed},
-            "read": [location.fingerprint() for location in read],
-            "wrote": [(self.store / name).fingerprint() for name in outputs],
-        }
+        settings = asdict(self.settings) if stage == "train" else {"seed": self.settings.seed}
+        return {"settings": settings, "read": [location.fingerprint() for location in read]}
+
+    def _output_state(self, stage: str) -> dict:
+        return {"wrote": [(self.store / name).fingerprint() for name in STAGES[stage].outputs]}

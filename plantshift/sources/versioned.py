@@ -17,6 +17,7 @@ from plantshift.sources.files import Location
 
 # Partition numbers wrap around here, which bounds a manifest and any list of touched partitions.
 MAX_PARTITIONS = 4096
+UNPARTITIONED = "0"
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class VersionedTable:
     """``partition_by`` is an integer SQL expression over the key columns. A table keeps the one it was created with."""
 
     location: Location
-    partition_by: str = "0"
+    partition_by: str = UNPARTITIONED
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -38,6 +39,8 @@ class VersionedTable:
         return F.pmod(F.expr(self._manifest()["partition_by"]), F.lit(MAX_PARTITIONS))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
+        if self._manifest()["partition_by"] == UNPARTITIONED:
+            return {0}
         return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
     def folders(self) -> dict[int, str]:

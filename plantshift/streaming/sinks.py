@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plantshift.session import session_settings
+from plantshift.session import run_together, session_settings
 from plantshift.sources.files import Location
 from plantshift.sources.versioned import VersionedTable
 
@@ -54,8 +55,10 @@ def start_appending(
     """Add rows to tables. Each batch has its own folder in each table, which a replay writes again."""
 
     def append(batch: DataFrame, number: int) -> None:
-        for table, transform in outputs.items():
-            transform(batch).write.parquet(str(table / f"batch={number}"), mode="overwrite")
+        def write(table: Location) -> None:
+            outputs[table](batch).write.parquet(str(table / f"batch={number}"), mode="overwrite")
+
+        run_together(batch.sparkSession, (partial(write, table) for table in outputs))
 
     return _start(stream, progress, append, settings)
 

@@ -62,6 +62,19 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, unbroken,
     assert finished(run) == []
 
 
+def test_orders_that_arrive_during_a_stage_leave_it_unfinished(spark, tmp_path, warehouse, monkeypatch):
+    run = SourcingRun(write_tables(tmp_path, order_lines=[line(1)]), Warehouse.open(spark, warehouse))
+    store_clean_orders = end_to_end.store_clean_orders
+
+    def write_while_more_arrive(*arguments):
+        store_clean_orders(*arguments)
+        write_tables(tmp_path, order_lines=[line(1), line(2)])
+
+    monkeypatch.setattr(end_to_end, "store_clean_orders", write_while_more_arrive)
+    run.execute("prepare")
+    assert finished(run) == []
+
+
 def test_an_unknown_stage_is_named(spark, awkward):
     with pytest.raises(ValueError, match="Unknown stage 'deploy'"):
         sourcing_end_to_end(spark, awkward, stage="deploy")

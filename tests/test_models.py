@@ -162,8 +162,8 @@ def test_an_unseen_category_fails_scoring_by_name(spark, sample, reloaded):
 
 
 def test_an_unknown_model_and_missing_labels_are_clear_errors(spark, sample, empty, store):
-    with pytest.raises(ValueError, match="Unknown model 'Oracle'"):
-        training.saved_model(spark, sample, store, "Oracle")
+    with pytest.raises(ValueError, match="Unknown model 'Hunch'"):
+        training.saved_model(spark, sample, store, "Hunch")
     with pytest.raises(ValueError, match="no labelled rows"):
         training.train_lead_time_models(spark, empty)
 
