@@ -80,6 +80,6 @@ def _last_ticket(tickets: DataFrame, share: Fraction) -> Row | None:
                 tickets = tickets.where(leading_bits == bits)
                 break
             position -= count
-        if position <= _FEW_ROWS:
+        if count <= _FEW_ROWS:
             break
     return tickets.orderBy(*tickets.columns).offset(position - 1).first()

@@ -11,7 +11,8 @@ from plantshift.sources.tables import small_table
 
 # A register lists sites or regions, and does not grow with the orders. Up to this size, every task gets a copy.
 REGISTER_BYTES = 1 << 20
-MAX_HOT_KEYS = 1000
+# Shares are dealt to tasks by hash, so they must be much smaller than a task for the loads to even out.
+SHARES_PER_TASK = 16
 KEY_SAMPLE_FRACTION = 0.02
 
 
@@ -53,13 +54,17 @@ def join_lookup(
 
 
 def _hot_key_shares(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` key hashes, each with enough shares that one share fills a quarter of a task."""
+    """The hashes of the keys that would fill more than their part of a task, and how many such parts each fills.
+
+    The whole table has only so many parts, so there are never more hot keys than that.
+    """
+    parts = SHARES_PER_TASK * task_slots(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    heaviest = sample.rollup("_key").count().orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS + 1)
-    counts = dict(heaviest.collect())
-    rows_per_share = counts.pop(None, 0) / (4 * task_slots(rows.sparkSession))
-    shares = [(key, math.ceil(count / rows_per_share)) for key, count in counts.items() if count > rows_per_share]
-    return small_table(rows.sparkSession, shares, "_key bigint, _shares int")
+    counts = sample.groupBy("_key").count()
+    shares = F.ceil(F.try_divide(F.col("count") * parts, counts.agg(F.sum("count")).scalar()))
+    hot = counts.select("_key", shares.alias("_shares")).where(F.col("_shares") > 1)
+    # Fixed rows, rather than a query, so that both sides of the join are sure to see the same shares.
+    return small_table(rows.sparkSession, hot.collect(), "_key bigint, _shares int")
 
 
 def fan_out(rows: DataFrame, options: DataFrame, register: DataFrame) -> DataFrame:

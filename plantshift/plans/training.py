@@ -1,5 +1,6 @@
 """Jobs that fit lead-time models on a warehouse's training sets, which are built first if there are none."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -25,6 +26,8 @@ from plantshift.sources.scratch import checkpoint
 from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 BEST = "best"
 MODEL_COMPARISON = "model_comparison"
 MODEL_FOLDERS = {
@@ -103,10 +106,14 @@ def saved_model(spark: SparkSession, data_dir: str, store: Warehouse, model: str
     ``model`` is one of ``MODEL_NAMES``, or ``best`` for the winner among all three. The default is the winner if
     the warehouse has one, and otherwise the linear model, which is the only one that is quick to fit on demand.
     """
-    if model == BEST and not (store / BEST_MODEL_FILE).exists():
-        train_lead_time_models(spark, data_dir, store.path)
-    if model in (None, BEST):
-        model = best_model_metrics(store)["model"] if (store / BEST_MODEL_FILE).exists() else LINEAR
+    has_winner = (store / BEST_MODEL_FILE).exists()
+    if model is None and not has_winner:
+        logger.warning("%s has no best model yet. Using the linear one, though trees usually fit better.", store.root)
+        model = LINEAR
+    elif model in (None, BEST):
+        if not has_winner:
+            train_lead_time_models(spark, data_dir, store.path)
+        model = best_model_metrics(store)["model"]
     return _saved_models(spark, data_dir, store, [model], ModelSettings())[0]
 
 

@@ -6,6 +6,7 @@ partition now lies. Until that last step, readers and reruns see the table as it
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -90,7 +91,7 @@ class VersionedTable:
         manifest |= {"version": version, "schema": rows.schema.jsonValue(), "folders": kept | written}
         if batch is not None:
             manifest["batch"] = batch
-        (self.location / "manifests" / f"{version:012d}.json").write_json(manifest)
+        self._manifest_file(version).write_json(manifest)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
@@ -106,7 +107,14 @@ class VersionedTable:
             self.replace(changes, batch=batch)
 
     def _manifest(self) -> dict:
-        names = [name for name in (self.location / "manifests").names() if name.endswith(".json")]
-        if names:
-            return (self.location / "manifests" / names[-1]).read_json()
+        """The newest manifest. Versions count up from 1, so it is found without listing a long history."""
+        beyond = 1
+        while self._manifest_file(beyond).exists():
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=lambda version: not self._manifest_file(version).exists())
+        if newest:
+            return self._manifest_file(newest).read_json()
         return {"version": 0, "batch": -1, "partition_by": self.partition_by, "folders": {}}
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.location / f"manifests/{version}.json"

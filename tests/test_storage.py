@@ -38,6 +38,12 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.superseded() == [str(table.location / before[2])]
 
 
+def test_readers_always_see_the_newest_version(spark, table):
+    for batch in range(8):
+        table.replace(spark.range(0), partitions=set(), batch=batch)
+        assert table.last_batch() == batch
+
+
 def test_a_partition_without_rows_vanishes(spark, table):
     table.replace(spark.range(0), partitions={0, 1})
     assert ids(table.read()) == list(range(20, 30))
