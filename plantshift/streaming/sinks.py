@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantshift.session import run_together, session_settings
 from plantshift.sources.files import Location
+from plantshift.sources.scratch import scratch_folder
 from plantshift.sources.versioned import VersionedTable
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -71,15 +72,14 @@ def read_appended(table: Location) -> DataFrame:
 def _start(
     stream: DataFrame, progress: Location, write: Callable[[DataFrame, int], None], settings: StreamSettings
 ) -> StreamingQuery:
+    spark = stream.sparkSession
+    spool = str(scratch_folder(spark) / "batch")
+
     def handle(batch: DataFrame, number: int) -> None:
-        # Reading the whole batch, once, is what commits its state, also when the writer has nothing left to do.
-        batch.persist().count()
-        try:
-            write(batch, number)
-        finally:
-            batch.unpersist()
+        # Reading a batch updates the state store, so that happens exactly once, however often the writer reads it.
+        batch.write.parquet(spool, mode="overwrite")
+        write(spark.read.schema(batch.schema).parquet(spool), number)
 
-    spark = stream.sparkSession
     trigger = {"processingTime": settings.poll_interval} if settings.poll_interval else {"availableNow": True}
     state = {} if spark.conf.get(_PROVIDER, None) else _ROCKSDB_STATE
     partitions = settings.state_partitions or spark.sparkContext.defaultParallelism

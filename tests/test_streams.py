@@ -70,6 +70,17 @@ def test_each_line_is_prepared_or_quarantined_once(spark, awkward, warehouse, ru
     assert_matches_sql(rejected, awkward, preparation_sql.REJECTED_LINES)
 
 
+def test_a_batch_passes_the_state_store_once_even_when_its_join_is_salted(spark, awkward, warehouse, as_if_large):
+    store, network = Warehouse.open(spark, warehouse), open_network(spark, awkward)
+    query = orders.keep_clean_orders(stream_table(spark, awkward, "order_lines", store / "landing"), network, store)
+    query.awaitTermination()
+    lines = read_table(spark, awkward, "order_lines")
+    new_ids = sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress)
+    assert new_ids == lines.select("line_id").distinct().count()
+    batch = clean_lines(lines, network)
+    assert_same_rows(read_appended(store / orders.CLEAN_ORDERS).select(*batch.columns), batch)
+
+
 def test_each_line_is_scored_once_unless_the_model_never_saw_its_category(spark, awkward, warehouse, run_with_a_crash):
     streamed = run_with_a_crash(jobs.stream_score_orders)
     store = Warehouse.open(spark, warehouse)
