@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -83,3 +85,13 @@ class Location:
         folder._file_system.mkdirs(folder._hadoop_path)
         folder._file_system.deleteOnExit(folder._hadoop_path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
+        """Like ``new_temporary_folder``, but the new folder is removed as soon as the block ends."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._hadoop_path, True)
+            folder._file_system.cancelDeleteOnExit(folder._hadoop_path)

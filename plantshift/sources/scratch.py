@@ -2,11 +2,16 @@
 
 import re
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantshift.sources.files import Location
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder for checkpoints. Only a single-machine session may leave it unset."""
@@ -34,6 +39,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later steps can skip columns, and joins see the table's true size."""
-    path = str(scratch_folder(rows.sparkSession) / "rows")
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A ``stage`` function whose tables are removed when the block ends, so nothing read later may depend on them."""
+    with shared_folder(spark).temporary_folder("plantshift") as folder:
+        yield lambda rows: _store(rows, folder)
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    path = str(folder / f"rows-{uuid.uuid4().hex}")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
