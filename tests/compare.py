@@ -7,19 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from plantshift.sources.tables import SCHEMAS
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def query(data_dir: str, sql: str):
     """Run SQL in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(sql)
 
 
