@@ -73,7 +73,7 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = rows.select("conv_id", place.alias("message_id"), "role", "text", F.lit(None).cast("double").alias("score"))
+    numbered = rows.withColumns({"message_id": place, "score": F.lit(None).cast("double")}).drop("turn")
     return numbered.withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
 
 
@@ -124,7 +124,8 @@ def _best_paths(messages: DataFrame, branches: int, interim: Stage) -> DataFrame
     chosen = leaves.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
 
     path = ["conv_id", "branch", "leaf_id", "path_score"]
-    steps = chosen.withColumn("leaf_id", F.col("message_id")).select(*path, "message_id", F.col("length").alias("position"))
+    ends = chosen.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length")})
+    steps = ends.select(*path, "message_id", "position")
     # Longest jumps first: each join adds the messages halfway between those that a path already has.
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "position")
@@ -158,7 +159,7 @@ def _climb(messages: DataFrame, interim: Stage) -> tuple[DataFrame, list[DataFra
             return reduce(DataFrame.union, rooted), jumps
         jumps.append(climbing)
         known = reduce(DataFrame.union, rooted, climbing)
-        above = known.select("conv_id", F.col("message_id").alias("ancestor"), F.struct("ancestor", *sums).alias("above"))
+        above = known.select(*MESSAGE_KEY, F.struct("ancestor", *sums)).toDF("conv_id", "ancestor", "above")
         added = [(F.col(name) + F.coalesce(f"above.{name}", F.lit(0))).alias(name) for name in sums]
         joined = climbing.join(above, ["conv_id", "ancestor"], "left")
         stretches, before = interim(joined.select(*MESSAGE_KEY, "above.ancestor", *added)), remaining

@@ -36,7 +36,9 @@ class ContaminationRule:
     automata_per_pass: int = 8
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """Add to each row of ``docs`` what its ``text`` shares with the ``item_id, text`` rows of ``benchmark``.
 
     Words are runs of ASCII letters and digits and of other than ASCII characters, with A-Z lower-cased. The new
@@ -60,7 +62,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
 
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= rule.percent * F.col("n_words"))
-    return found.withColumns({"clean_text": F.coalesce("clean_text", "text"), "n_hit": n_hit, "contaminated": contaminated})
+    clean_text = F.coalesce("clean_text", "text")
+    return found.withColumns({"clean_text": clean_text, "n_hit": n_hit, "contaminated": contaminated})
 
 
 class _ItemIndex:

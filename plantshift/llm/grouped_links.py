@@ -34,7 +34,8 @@ def spanning_links(
     which settles a mass of near copies in linear time. Whatever then lies outside the group's largest component is
     compared with the whole group, one pair of blocks per cell, so no link is lost.
     """
-    totals = members.groupBy("group").agg(_blocks(F.sum("weight"), block_weight).alias("blocks"), F.count("*").alias("n"))
+    blocks_needed = _blocks(F.sum("weight"), block_weight)
+    totals = members.groupBy("group").agg(blocks_needed.alias("blocks"), F.count("*").alias("n"))
     split_groups = stage(totals.where(F.col("blocks") > 1))
     sized = join_stored(members, split_groups, "group", "left").fillna({"blocks": 1, "n": 1})
     is_anchor = F.pmod(F.xxhash64("id", "group"), "n") < ANCHORS
@@ -46,7 +47,9 @@ def spanning_links(
     if split_groups.isEmpty():
         return links
     open_cells = stage(_cells_across_blocks(join_stored(linked, split_groups, "group", "semi"), block_weight, stage))
-    return links if open_cells.isEmpty() else links.union(_link_cells(open_cells, payloads, matcher).select("id", "root"))
+    if open_cells.isEmpty():
+        return links
+    return links.union(_link_cells(open_cells, payloads, matcher).select("id", "root"))
 
 
 def _cells_across_blocks(linked: DataFrame, block_weight: int, stage: Stage) -> DataFrame:

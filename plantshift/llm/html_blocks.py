@@ -14,9 +14,16 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNREAD_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 BOX_TAGS = frozenset("article aside body center div footer form header main nav section td".split())
 # An opening tag ends an open element of these kinds, whose end tags are optional.
-IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+IMPLIED_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
-# The parts of a page, with the tags, classes, ids and roles that commonly name them. The first to fit an element counts.
+# The parts of a page, with the tags, classes, ids and roles that commonly name them. The first to fit counts.
 REGIONS = {
     "advert": "ad ads adsbygoogle advert advertisement advertising promo promoted sponsor sponsored",
     "comments": "comment comments discussion replies reply respond",
@@ -34,6 +41,7 @@ _REGION_OF_NAME = {name: region for region, names in REGIONS.items() for name in
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_OFF_MARKUP = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
@@ -76,7 +84,6 @@ def page_blocks(html: str | None) -> list[Block]:
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     reader.close()
-    reader.end_block()
     blocks, title = reader.blocks, " ".join("".join(reader.title).split())
     prose = sum(box.prose for box in reader.boxes) or 1
     densest = max(reader.boxes, key=lambda box: 2 * box.prose + box.child_prose)
@@ -116,18 +123,17 @@ class _BlockReader(HTMLParser):
             return
         attributes = dict(attrs)
         region = _region(tag, attributes)
-        unread = tag in UNREAD_TAGS or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         inline = tag in UNREAD_TAGS or (tag in INLINE_TAGS and region != "advert")
         if not inline and not self._open_tags.keys() & UNREAD_TAGS:
-            self.end_block()
+            self._end_block()
             while (innermost := self._open[-1].block_tag) == "p" or innermost in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(innermost)
         if tag in VOID_TAGS:
             return
         outer = self._open[-1]
-        element = _Element(
-            tag, outer.block_tag, outer.box, outer.region, outer.ancestry, outer.in_link or tag == "a", outer.unread or unread
-        )
+        in_link, unread = outer.in_link or tag == "a", outer.unread or hidden or tag in UNREAD_TAGS
+        element = _Element(tag, outer.block_tag, outer.box, outer.region, outer.ancestry, in_link, unread)
         if not inline:
             element.block_tag = tag
             if tag not in ("html", "head", "body"):
@@ -143,7 +149,7 @@ class _BlockReader(HTMLParser):
         while tag in self._open_tags:
             element, outer = self._open[-1], self._open[-2]
             if element.ancestry is not outer.ancestry and not element.unread:
-                self.end_block()
+                self._end_block()
             if element.box is not outer.box:
                 element.box.end = len(self.blocks) + bool(self._parts)
             self._open.pop()
@@ -165,7 +171,13 @@ class _BlockReader(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        """A tag or comment that the end of the page cuts off is markup, where the base class makes it text."""
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]
             self.blocks.append(Block(text, self._link_chars, element))

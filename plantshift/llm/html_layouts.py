@@ -20,6 +20,17 @@ SEMANTIC_TAGS = {
     "article": "article",
     "content": "main",
 }
+# What an article holds besides paragraphs: the wrapping tag, if any, and the tag of each block.
+INSETS = (
+    ("", "h2"),
+    ("", "h3"),
+    ("", "pre"),
+    ("ul", "li"),
+    ("ol", "li"),
+    ("blockquote", "p"),
+    ("section", "p"),
+    ("tr", "td"),
+)
 
 
 def restyled_page(words: list[str], seed: int) -> tuple[str, list[str]]:
@@ -49,7 +60,8 @@ class _Layout:
         parts = []
         if self._draw.random() < 0.8:
             headline = self._main("h1", title)
-            parts.append(self._box("header", headline) if region == "article" and self._draw.random() < 0.2 else headline)
+            boxed = region == "article" and self._draw.random() < 0.2
+            parts.append(self._box("header", headline) if boxed else headline)
         paragraph_tag = self._draw.choices(["p", "div"], [6, 1])[0]
         for _ in range(self._draw.choice([1, 1, 2, 3, 5, 8, 12])):
             parts.append(self._main(paragraph_tag, self._text(1, self._draw.choice([8, 40, 120]), prose=True)))
@@ -62,9 +74,7 @@ class _Layout:
         return "".join(parts) if self._draw.random() < 0.1 else self._box(region, "".join(parts))
 
     def _inset(self) -> str:
-        outer, inner = self._draw.choice(
-            [("", "h2"), ("", "h3"), ("", "pre"), ("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("section", "p"), ("tr", "td")]
-        )
+        outer, inner = self._draw.choice(INSETS)
         blocks = "".join(self._main(inner, self._text(1, 14)) for _ in range(self._draw.randint(1, 4) if outer else 1))
         inset = f"<{outer}>{blocks}</{outer}>" if outer else blocks
         return f"<table>{inset}</table>" if outer == "tr" else inset
@@ -82,10 +92,12 @@ class _Layout:
 
     def _footer(self) -> str:
         notice = self._draw.choice(["© ", ""]) + escape(self._text(3, 25, prose=True))
-        return self._box("footer", self._sometimes(0.4, lambda: self._links(1, 2)) + self._draw.choice([notice, f"<p>{notice}</p>"]))
+        links = self._sometimes(0.4, lambda: self._links(1, 2))
+        return self._box("footer", links + self._draw.choice([notice, f"<p>{notice}</p>"]))
 
     def _sidebar(self) -> str:
-        return self._box("sidebar", self._some_of(lambda: self._line(1, 3, "h2", "h3"), lambda: self._links(3, 9), self._blurb))
+        parts = self._some_of(lambda: self._line(1, 3, "h2", "h3"), lambda: self._links(3, 9), self._blurb)
+        return self._box("sidebar", parts)
 
     def _advert(self) -> str:
         return self._box("advert", self._blurb())

@@ -7,6 +7,7 @@ time and no stack on long runs of letters or digits; these do not change what ma
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from plantshift.llm.spans import let, running
 CONTEXT_CHARS = 32
 
 # The labelers in voting order, with the share of right votes expected of each before any data is seen.
-LABELERS = {"format": 0.9, "boundary": 0.8, "gazetteer": 0.7, "stop_list": 0.95, "cue": 0.9, "counter_cue": 0.95}
+LABELERS = {"format": 0.8, "boundary": 0.8, "gazetteer": 0.7, "stop_list": 0.95, "cue": 0.9, "counter_cue": 0.95}
 # What the final classifier sees of a candidate besides the votes.
 TRAITS = ("assigned", "starts_line", "long")
 
@@ -216,9 +217,13 @@ FINDERS = (
 )
 
 
-def all_candidates(text: Column) -> Column:
-    """The candidates of all ``FINDERS``, which are numbered by position. A null text has none."""
-    searches = []
+@cache
+def all_candidates(column: str) -> Column:
+    """The candidates in a text column of all ``FINDERS``, which are numbered by position. A null text has none.
+
+    The expression takes seconds to build, so it is kept.
+    """
+    text, searches = F.col(column), []
     for needs in dict.fromkeys(finder.needs for finder in FINDERS):
         found = [finder.candidates(text, number) for number, finder in enumerate(FINDERS) if finder.needs == needs]
         searches.append(F.when(text.rlike(needs), _joined(found)) if needs else _joined(found))

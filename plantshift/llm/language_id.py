@@ -38,7 +38,7 @@ class KernelSettings:
 
 
 def spectrum(text: str) -> np.ndarray:
-    """The distinct hashed n-grams of a lower-cased text, in which ASCII characters other than letters count as spaces."""
+    """The distinct hashed n-grams of a lower-cased text. ASCII characters other than letters count as spaces."""
     chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
     chars = np.where((chars < ord("a")) | ((chars > ord("z")) & (chars < 128)), np.uint32(ord(" ")), chars)
     hashes, ngrams = np.ones(len(chars) + 1, np.uint32), []

@@ -10,7 +10,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, ridge: float, counts: np.ndarray | float = 1, prior: np.ndarray | float = 0
+    features: np.ndarray,
+    labels: np.ndarray,
+    ridge: float,
+    counts: np.ndarray | float = 1,
+    prior: np.ndarray | float = 0,
 ) -> np.ndarray:
     """Weights by Newton's method, shrunk towards ``prior``. Labels may be soft; each row counts ``counts`` times."""
 

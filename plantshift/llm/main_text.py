@@ -74,19 +74,22 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     get equal results, and a column named ``text`` is replaced.
     """
 
-    def main_text(html: str | None) -> str:
-        blocks = page_blocks(html)
-        labels = model.decode([block.features for block in blocks])
-        return " ".join(block.text for block, is_main in zip(blocks, labels) if is_main)
+    def main_texts(documents: pa.Array) -> tuple[list[str]]:
+        texts = []
+        for blocks in map(page_blocks, documents.to_pylist()):
+            labels = model.decode([block.features for block in blocks])
+            texts.append(" ".join(block.text for block, is_main in zip(blocks, labels) if is_main))
+        return (texts,)
 
-    return append_columns(pages, ["html"], lambda documents: [list(map(main_text, documents.to_pylist()))], "text string")
+    return append_columns(pages, ["html"], main_texts, "text string")
 
 
 def _marked_as_article(block: Block) -> bool:
     element = block.element
+    is_body = element.region in ("article", "content")
     is_headline = element.region == "header" and element.block_tag == "h1"
     set_apart = element.ancestry & {"within:advert", "within:comments", "within:footer", "within:sidebar"}
-    return "under:article" in element.ancestry and not set_apart and (element.region in ("article", "content") or is_headline)
+    return "under:article" in element.ancestry and not set_apart and (is_body or is_headline)
 
 
 def _chains(html: str | None, main_blocks: list[str]) -> list[tuple[list, list]]:

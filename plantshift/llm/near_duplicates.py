@@ -135,15 +135,16 @@ def _group_documents(docs: DataFrame, join: MinHashJoin) -> DataFrame:
         signature_columns = "n_shingles long, digest binary, signature array<long>, sketch binary"
         signed = interim(append_columns(texts, ["text"], join.sign, signature_columns).drop("text"))
         same_for_copies = [F.first(column).alias(column) for column in ("n_shingles", "signature", "sketch")]
-        distinct = signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("id").alias("id"), *same_for_copies)
-        representatives = interim(distinct)
+        copies = signed.where(F.col("n_shingles") > 0).groupBy("digest")
+        representatives = interim(copies.agg(F.min("id").alias("id"), *same_for_copies))
 
         sketches = representatives.select("id", F.col("sketch").alias("payload"))
         prefixes = interim(_prefix_postings(representatives, join.match_threshold(), interim))
         retained = spanning_links(prefixes, sketches, join.colliding, join.signatures_per_block, interim)
 
         families = interim(_families(connected_components(retained, interim), representatives, join))
-        confirmed = spanning_links(families, texts.toDF("id", "payload"), join.similar, join.shingles_per_block, interim)
+        payloads = texts.toDF("id", "payload")
+        confirmed = spanning_links(families, payloads, join.similar, join.shingles_per_block, interim)
         components = representatives.join(connected_components(confirmed, interim), "id", "left")
 
         by_digest = interim(components.select("digest", F.coalesce("component", "id").alias("component")))

@@ -38,7 +38,7 @@ class SpanModel:
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Learn from every candidate in the ``text`` column. A kind without candidates keeps the expected reliabilities."""
-    candidates = docs.select(F.inline(all_candidates(F.col("text"))))
+    candidates = docs.select(F.inline(all_candidates("text")))
     patterns = sorted(candidates.groupBy("finder", "votes", "traits").count().collect())
     reliabilities, weights = [], []
     for number in range(len(FINDERS)):
@@ -60,8 +60,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(MAX_EM_STEPS):
         personal = _soft_labels(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        previous = reliabilities
-        reliabilities = np.clip((right + PRIOR_VOTES * expected) / (counts @ abs(votes) + PRIOR_VOTES), *RELIABILITY_RANGE)
+        shares = (right + PRIOR_VOTES * expected) / (counts @ abs(votes) + PRIOR_VOTES)
+        previous, reliabilities = reliabilities, np.clip(shares, *RELIABILITY_RANGE)
         if np.allclose(reliabilities, previous, rtol=0, atol=1e-9):
             break
     return reliabilities
@@ -96,9 +96,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         )
 
     def without_nested(spans: Column) -> Column:
-        return let(_reaches(spans), lambda reach: F.filter(spans, lambda span, i: span["base"] | (span["end"] > reach[i])))
+        return let(_reaches(spans), lambda reach: F.filter(spans, lambda one, i: one["base"] | (one["end"] > reach[i])))
 
-    judged = F.transform(F.sort_array(all_candidates(F.col("text"))), judge)
+    judged = F.transform(F.sort_array(all_candidates("text")), judge)
     return docs.withColumn("personal_spans", let(F.filter(judged, lambda span: span.isNotNull()), without_nested))
 
 
@@ -110,7 +110,7 @@ def masked(text: Column, spans: Column) -> Column:
             end = F.greatest(start, F.coalesce(F.get(spans, i)["start"], F.length(text)))
             return F.struct(start.alias("start"), end.alias("end"))
 
-        marks = F.transform(spans, lambda span, i: F.when(span["end"] > reach[i], F.format_string("[%S]", span["kind"])))
+        marks = F.transform(spans, lambda one, i: F.when(one["end"] > reach[i], F.format_string("[%S]", one["kind"])))
         gaps = cut(text, F.transform(reach, gap))
         return F.array_join(F.zip_with(gaps, marks, lambda kept, mark: F.concat_ws("", kept, mark)), "")
 

@@ -94,7 +94,8 @@ def fit_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> Ma
             for phase in range(plan.phases):
                 first, end = ((2**power - 1) * shards_per_share for power in (phase, phase + 1))
                 rate = plan.learning_rate / math.sqrt(1 + phase + epoch * plan.phases)
-                weights = _train_shards(dealt.where(F.col("shard").between(first, end - 1)), plan.network, weights, rate)
+                shards = dealt.where(F.col("shard").between(first, end - 1))
+                weights = _train_shards(shards, plan.network, weights, rate)
     return MaskedLanguageModel(plan.network, weights, vocabulary, word_counts)
 
 

@@ -3,8 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantshift.llm import chat, decontamination, language_id, main_text, near_duplicates, personal_data
-from plantshift.llm import pseudo_likelihood, sentence_pieces, top_k, toxicity
+from plantshift.llm import (
+    chat,
+    decontamination,
+    language_id,
+    main_text,
+    near_duplicates,
+    personal_data,
+    pseudo_likelihood,
+    sentence_pieces,
+    top_k,
+    toxicity,
+)
 from plantshift.llm.labelers import FINDERS
 from plantshift.llm.tables import read_corpus_table
 
@@ -38,7 +48,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     counts = [count(finder.kind) for finder in FINDERS if finder.base]
     digest = F.sha2(listed(base), 256).alias("base_sha256")

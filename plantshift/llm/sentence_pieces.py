@@ -32,7 +32,7 @@ WORD_MARK = "▁"
 # An unknown character scores this much below the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10
 # A task forgets its words, or its pairs of pieces, once it knows more than this many.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class PieceModel:

@@ -24,7 +24,8 @@ class SuffixAutomaton:
         self._links, self._lengths = np.array(builder.links, np.int32), np.array(builder.lengths, np.int32)
         moves = [(state * alphabet + word, to) for state, out in enumerate(builder.moves) for word, to in out.items()]
         # The last key is beyond every real one, so that a search never runs off the end.
-        self._move_keys, self._move_targets = np.array([*sorted(moves), (len(builder.moves) * alphabet + 1, 0)]).T.copy()
+        moves.append((len(builder.moves) * alphabet + 1, 0))
+        self._move_keys, self._move_targets = np.array(sorted(moves)).T.copy()
 
         holders = defaultdict(lambda: defaultdict(set))
         for item, words in enumerate(items):

@@ -60,7 +60,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, layout: SearchLayou
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, k, layout.block_rows)
 
-    cells = deal(queries, "batch", batches, "shard", shards).unionByName(deal(candidates, "shard", shards, "batch", batches))
+    asking = deal(queries, "batch", batches, "shard", shards)
+    cells = asking.unionByName(deal(candidates, "shard", shards, "batch", batches))
     found = cells.groupBy("batch", "shard").applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -87,7 +87,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = ChainSet
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str], settings: ChainSettings = ChainSettings()) -> ClassifierChain:
+def fit_chain(
+    labelled: DataFrame, categories: Sequence[str], settings: ChainSettings = ChainSettings()
+) -> ClassifierChain:
     """Learn the ``categories``, in order, from ``text`` and one column of 0, 1 or null for each.
 
     A null label leaves the row out of that category's fit, and rows equal in words and labels count once.
