@@ -1,28 +1,35 @@
 """Laying rows out for MLlib's iterative fits."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from plantshift.operators.sizing import task_slots
 from plantshift.sources.scratch import checkpoint
 
+SMALL_TASKS = 256
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-def lay_out(rows: DataFrame, assembler: VectorAssembler, rows_per_task: int) -> DataFrame:
-    """Replace the assembler's inputs by its vector, and store the rows in a layout that depends only on their values.
+def lay_out(
+    rows: DataFrame,
+    assembler: VectorAssembler,
+    rows_per_task: int,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Store the rows in a layout that depends only on their values, with the assembler's vector for its inputs.
 
-    MLlib draws random numbers by position, so this is what makes a seeded fit repeatable, also when a lost
-    partition is recomputed. A fit runs hundreds of short jobs: small inputs get one task per ``rows_per_task``
-    rows, larger ones fill the cluster, and tasks are added beyond that only to keep each within memory.
-    ``rows`` is counted first, so pass stored rows.
+    MLlib draws random numbers by position, so this is what makes a seeded fit repeatable on any cluster, also when
+    a lost partition is recomputed. A fit runs hundreds of short jobs: there is one task per ``rows_per_task`` rows
+    up to ``SMALL_TASKS``, and tasks are added beyond that only to keep each within memory.
+
+    ``rows`` is counted first, so pass stored rows. ``prepare`` maps each row once it is placed, so rows that it
+    makes equal do not crowd into one task.
     """
     count = rows.count()
     if not count:
         raise ValueError("There are no labelled rows to fit a model on.")
-    busy = min(math.ceil(count / rows_per_task), task_slots(rows.sparkSession))
-    tasks = max(busy, math.ceil(count / MAX_ROWS_PER_TASK))
+    tasks = max(min(math.ceil(count / rows_per_task), SMALL_TASKS), math.ceil(count / MAX_ROWS_PER_TASK))
     ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return checkpoint(assembler.transform(ordered).drop(*assembler.getInputCols()))
+    return checkpoint(assembler.transform(prepare(ordered)).drop(*assembler.getInputCols()))

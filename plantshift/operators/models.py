@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from plantshift.functions.lead_time import planned_lead_days
 from plantshift.operators.encoders import CODE_COLUMNS, Encoders
 from plantshift.operators.features import FEATURES
-from plantshift.operators.regressors import LinearFit, ModelSettings, TreeFit, fit_boosting, fit_forest, fit_linear
+from plantshift.operators.regressors import (
+    Bins,
+    LinearFit,
+    ModelSettings,
+    TreeFit,
+    fit_boosting,
+    fit_forest,
+    fit_linear,
+)
 from plantshift.sources.files import Location
 
 LINEAR, FOREST, BOOSTING = MODEL_NAMES = ("Linear Regression", "Random Forest", "Gradient Boosting")
@@ -66,15 +74,15 @@ class LeadTimeModel:
         encoders: Encoders,
         features: tuple[str, ...] = FEATURES,
         settings: ModelSettings = ModelSettings(),
+        bins: Bins | None = None,
     ) -> "LeadTimeModel":
-        """Fit one of ``MODEL_NAMES`` on encoded, labelled rows."""
+        """Fit one of ``MODEL_NAMES`` on encoded, labelled rows. Trees find their ``bins`` unless given them."""
         inputs = model_inputs(features)
         if name == LINEAR:
             regressor = fit_linear(train, inputs)
-        elif name == FOREST:
-            regressor = fit_forest(train, inputs, settings)
-        elif name == BOOSTING:
-            regressor = fit_boosting(train, inputs, settings)
+        elif name in (FOREST, BOOSTING):
+            fit_trees = fit_forest if name == FOREST else fit_boosting
+            regressor = fit_trees(train, bins or Bins.of(train, inputs, settings), settings)
         else:
             raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
         return cls(name, regressor, encoders, features)

@@ -7,15 +7,15 @@ from functools import partial
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.functions.draws import DEFAULT_SEED, keyed_hash
+from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.functions.numbers import varies
-from plantshift.operators.features import LABEL, ROW_KEY
+from plantshift.operators.features import LABEL
 from plantshift.operators.layout import lay_out
 from plantshift.operators.ranking import number_rows
 from plantshift.session import run_together
@@ -26,24 +26,60 @@ from plantshift.sources.scratch import checkpoint
 COLLINEARITY_CUTOFF = 1e-12
 
 TREES_PER_GROVE = 25
-BOOTSTRAP_GROUPS = 64
-FOREST_ROWS_PER_TASK = 250_000
+FOREST_ROWS_PER_TASK = 100_000
 BOOSTING_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Sizes of the tree models. ``bins`` is how many ranges a feature is cut into when looking for splits."""
+    """Sizes of the tree models.
+
+    Splits are sought among ``bins`` ranges of each feature. Distance is what a move changes, so it has
+    ``distance_bins``, which should be no fewer than the lanes from factories to regions.
+    """
 
     forest_trees: int = 200
     forest_depth: int = 12
     boosting_trees: int = 200
     boosting_depth: int = 5
     learning_rate: float = 0.1
-    bins: int = 32
+    bins: int = 64
+    distance_bins: int = 256
     seed: int = DEFAULT_SEED
 
 
+@dataclass(frozen=True)
+class Bins:
+    """The edges of the ranges that the trees see, per input. Both tree models can share them."""
+
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def of(cls, train: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> "Bins":
+        counts = [settings.distance_bins if name == "distance" else settings.bins for name in inputs]
+        return cls(dict(zip(inputs, bin_edges(train, inputs, counts))))
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"{name}_bin" for name in self.edges]
+
+    @property
+    def most(self) -> int:
+        return max(map(len, self.edges.values())) - 1
+
+    def steps(self) -> tuple[Bucketizer, VectorAssembler]:
+        """From inputs to their bin numbers, and from those to a vector."""
+        splits = list(self.edges.values())
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(self.edges), outputCols=self.columns)
+        return bucketizer, VectorAssembler(inputCols=self.columns, outputCol="features")
+
+    def apply(self, train: DataFrame) -> DataFrame:
+        """The bin numbers and the label of each row."""
+        # New metadata drops the mark that would make MLlib treat bin numbers as unordered categories.
+        numbers = (F.col(name).cast("int").alias(name, metadata={}) for name in self.columns)
+        return self.steps()[0].transform(train).select(*numbers, LABEL)
+
+
 @dataclass(frozen=True)
 class LinearFit:
     """An intercept and one coefficient per input."""
@@ -122,27 +158,23 @@ def fit_linear(train: DataFrame, inputs: Sequence[str]) -> LinearFit:
     return LinearFit(float(means[-1] - slopes @ means[:-1]), slopes.tolist())
 
 
-def fit_forest(train: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> TreeFit:
-    """A bootstrap forest in which every input is eligible at every split.
-
-    The bootstrap draws merged rows. So that it still has many to draw from where lines are alike, the lines of one
-    combination of bins are dealt at random into ``BOOTSTRAP_GROUPS`` groups, and only those are merged.
+def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit:
+    """A forest in which each tree has its own bootstrap of the rows, and every input is eligible at every split.
 
     Trees do not depend on each other, so they grow as several groves at once. MLlib sends all unfinished trees with
     every task of a fit, which makes one fit of many deep trees several times slower than its parts side by side.
     """
-    group = F.pmod(keyed_hash(settings.seed, "bootstrap", *ROW_KEY), F.lit(BOOTSTRAP_GROUPS))
-    steps, rows = _merged_rows(train, inputs, settings.bins, FOREST_ROWS_PER_TASK, group)
+    steps = bins.steps()
+    rows = lay_out(train, steps[1], FOREST_ROWS_PER_TASK, prepare=bins.apply)
     starts = range(0, settings.forest_trees, TREES_PER_GROVE)
     sizes = [min(TREES_PER_GROVE, settings.forest_trees - start) for start in starts]
     seeds = np.random.default_rng(settings.seed).integers(2**31, size=len(sizes)).tolist()
     groves = (
         RandomForestRegressor(
             labelCol=LABEL,
-            weightCol="weight",
             numTrees=size,
             maxDepth=settings.forest_depth,
-            maxBins=settings.bins,
+            maxBins=bins.most,
             featureSubsetStrategy="all",
             bootstrap=True,
             cacheNodeIds=True,
@@ -154,47 +186,37 @@ def fit_forest(train: DataFrame, inputs: Sequence[str], settings: ModelSettings)
     return TreeFit([PipelineModel([*steps, grove]) for grove in fitted], sizes)
 
 
-def fit_boosting(train: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> TreeFit:
-    """Gradient-boosted trees with squared loss."""
-    steps, rows = _merged_rows(train, inputs, settings.bins, BOOSTING_ROWS_PER_TASK, group=F.lit(0))
+def fit_boosting(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit:
+    """Gradient-boosted trees with squared loss. Each tree after the first adds ``learning_rate`` times its fit.
+
+    A fit passes over its rows once per level of its trees. Under squared loss, the rows of one combination of bins
+    act exactly like a single row with their mean label and their count as its weight. So all those passes read a
+    table whose size levels off as the orders grow.
+    """
+    steps = bins.steps()
+    merged = bins.apply(train).groupBy(*bins.columns).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
+    rows = lay_out(checkpoint(merged), steps[1], BOOSTING_ROWS_PER_TASK)
     booster = GBTRegressor(
         labelCol=LABEL,
         weightCol="weight",
         lossType="squared",
         maxIter=settings.boosting_trees,
         maxDepth=settings.boosting_depth,
-        stepSize=settings.learning_rate,
-        maxBins=settings.bins,
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
+        maxBins=bins.most,
         seed=settings.seed,
     )
     return TreeFit([PipelineModel([*steps, booster.fit(rows)])], [1])
 
 
-def _merged_rows(
-    train: DataFrame, inputs: Sequence[str], bins: int, rows_per_task: int, group: Column
-) -> tuple[list[Transformer], DataFrame]:
-    """The steps that turn inputs into a vector of bins, and one weighted row per such vector and ``group``.
-
-    A fit passes over its rows once per level of its trees. Trees only see which bin an input falls in, and under
-    squared loss the rows of one combination of bins act exactly like a single row with their mean label and their
-    count as its weight. So all those passes can read a table whose size levels off as the orders grow.
-    """
-    binned = [f"{name}_bin" for name in inputs]
-    bucketizer = Bucketizer(splitsArray=bin_edges(train, inputs, bins), inputCols=list(inputs), outputCols=binned)
-    # New metadata drops the mark that would make MLlib treat bin numbers as unordered categories.
-    keys = (F.col(name).cast("int").alias(name, metadata={}) for name in binned)
-    cells = bucketizer.transform(train).groupBy(*keys, group.alias("group"))
-    merged = checkpoint(cells.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight")))
-    assembler = VectorAssembler(inputCols=binned, outputCol="features")
-    return [bucketizer, assembler], lay_out(merged, assembler, rows_per_task)
-
-
-def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
-    """For each column, the edges of at most ``bins`` ranges that hold about equally many rows.
+def bin_edges(rows: DataFrame, columns: Sequence[str], bin_counts: Sequence[int]) -> list[list[float]]:
+    """For each column, the edges of at most its count of ranges that hold about equally many rows.
 
-    A column with few values gets a range for each, however rare. The counts are exact, so the same rows always
-    give the same edges.
+    Where there are enough ranges, every value gets its own, however rare. The counts are exact, so the same rows
+    always give the same edges.
     """
+    bins = F.lit(list(bin_counts))[F.col("column")]
     numbers = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
     counts = checkpoint(numbers.groupBy("column", "value").agg(F.count("*").alias("rows")))
     totals = counts.groupBy("column").agg(F.count("*").alias("values"), F.sum("rows").alias("all_rows"))
