@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.geo import haversine_miles
 from plantshift.operators.orders import OrderBook
+from plantshift.sources.scratch import checkpoint
 
-DESCENT_STEPS = 200
+STEPS_PER_LEG = 100
 
 _AXES = ("x", "y", "z")
 # Angles below this many radians (about six metres) are raised to it, so a point on a destination can still move.
 _LEAST_ANGLE = 1e-6
 
 
-def best_sites(book: OrderBook) -> DataFrame:
+def best_sites(book: OrderBook, tolerance_miles: float = 0.001, max_legs: int = 200) -> DataFrame:
     """Per working factory: its lines, their mean haul, and the point from which that mean is least.
 
     The lines are first reduced to one weight per region centre, so a factory's destinations fit in one array
     whatever the order volume. Mean distance on a sphere can have several minima, often right on a destination. So
     a descent starts from every destination and from the present site, and the best start or end point wins.
+
+    The descents go on until a whole leg of steps shortens no mean haul by ``tolerance_miles``. If that takes more
+    than ``max_legs``, the job raises ``RuntimeError`` rather than report a point that may be far from the best.
     """
     lanes = book.network.locate(book.factory_totals(["region"], "line_count"))
     stops = lanes.groupBy("factory", "latitude", "longitude", "region_lat", "region_lon").agg(
@@ -33,9 +37,7 @@ def best_sites(book: OrderBook) -> DataFrame:
     starts = F.array_append(F.transform("stops", lambda stop: _place(stop.region_lat, stop.region_lon)), site)
     runs = networks.withColumn("start", F.explode(starts))
     runs = runs.repartition(runs.sparkSession.sparkContext.defaultParallelism, "factory", "start")
-    steps = F.array_repeat(F.lit(0), DESCENT_STEPS)
-    end = F.aggregate(steps, _to_vector(F.col("start")), lambda point, _: _step(point), _to_place)
-    tried = runs.withColumn("place", F.explode(F.array("start", end)))
+    tried = _descend(runs, tolerance_miles, max_legs).withColumn("place", F.explode(F.array("start", "end")))
     best = F.min(F.struct(_mean_miles(F.col("place")).alias("miles"), "place"))
     return (
         tried.groupBy("factory", "line_count", _mean_miles(site).alias("current_miles"))
@@ -51,6 +53,19 @@ def best_sites(book: OrderBook) -> DataFrame:
     )
 
 
+def _descend(runs: DataFrame, tolerance_miles: float, max_legs: int) -> DataFrame:
+    """Add the ``end`` at which the descent from each ``start`` comes to rest."""
+    steps = F.array_repeat(F.lit(0), STEPS_PER_LEG)
+    further = F.aggregate(steps, _to_vector(F.col("end")), lambda point, _: _step(point), _to_place)
+    still_gaining = _mean_miles(F.col("before")) - _mean_miles(F.col("end")) > tolerance_miles
+    runs = runs.withColumn("end", F.col("start"))
+    for _ in range(max_legs):
+        runs = checkpoint(runs.withColumns({"before": F.col("end"), "end": further}))
+        if runs.where(still_gaining).isEmpty():
+            return runs
+    raise RuntimeError(f"The search for the best sites did not settle within {max_legs * STEPS_PER_LEG} steps.")
+
+
 def _place(lat: Column | str, lon: Column | str) -> Column:
     return F.named_struct(F.lit("lat"), lat, F.lit("lon"), lon)
 

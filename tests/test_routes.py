@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Row
 
 from plantshift.operators.segments import SEGMENT_LABELS, Scaling, SegmentModel, name_clusters, sweep_cluster_counts
+from plantshift.operators.siting import best_sites
 from plantshift.plans import routes, routes_sql
+from plantshift.plans.inputs import open_orders
 from plantshift.plans.inputs_sql import SHIPPED
 from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
@@ -187,3 +189,8 @@ def test_best_sites_hold_for_demand_all_over_the_globe(spark, tmp_path):
         product_factories=made_at(Bar="West", Drop="East", Gum="south", Mint="Idle"),
     )
     assert_sites_beat_a_grid_search(spark, folder)
+
+
+def test_a_search_for_sites_that_does_not_settle_fails(spark, awkward):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        best_sites(open_orders(spark, awkward), max_legs=1)
