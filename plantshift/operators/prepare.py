@@ -12,9 +12,11 @@ from plantshift.operators.joins import join_lookup, join_register
 from plantshift.operators.network import Network
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import first_rows
+from plantshift.sources.scratch import checkpoint
 
 MAIN_DIVISIONS = ("Chocolate", "Sugar", "Other")
 
+_WINDOW_GROWTH = 32
 _LOOKED_UP = ("factory", "is_current", "latitude", "longitude", "region_lat", "region_lon", "distance")
 
 
@@ -52,6 +54,21 @@ def clean_lines(
     return add_lead_time(network.locate(assigned).select(*lines.columns, *_LOOKED_UP), seed)
 
 
+def earliest_clean_lines(order_lines: DataFrame, network: Network, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rows of ``clean_lines`` up to a ``line_id`` by which there are ``count`` of them, or all if there are fewer.
+
+    Only a window of the lowest ids is cleaned, and widened until it suffices. The scan skips the other lines.
+    """
+    lowest, highest = order_lines.agg(F.min("line_id"), F.max("line_id")).first()
+    width = max(count, 1) * _WINDOW_GROWTH
+    while lowest is not None and lowest + width < highest:
+        clean = checkpoint(clean_lines(order_lines.where(F.col("line_id") <= lowest + width), network, seed))
+        if clean.count() >= count:
+            return clean
+        width *= _WINDOW_GROWTH
+    return clean_lines(order_lines, network, seed)
+
+
 def rejected_lines(order_lines: DataFrame, network: Network) -> DataFrame:
     """The pairs of line and factory that ``clean_lines`` leaves out, each with the first ``reason`` that applies."""
     paired = network.attach_factory(order_lines.select("line_id", "order_date", "product_name"))

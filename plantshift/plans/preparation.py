@@ -105,7 +105,7 @@ def product_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_preview(spark: SparkSession, data_dir: str, count: int = 15, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show the first rows that preparation would give, without storing anything."""
     lines = read_table(spark, data_dir, "order_lines").select(*_FORMULA_INPUTS)
-    shown = prepare.clean_lines(lines, open_network(spark, data_dir), seed).select(
+    shown = prepare.earliest_clean_lines(lines, open_network(spark, data_dir), count, seed).select(
         "line_id", "order_date", "ship_mode", "region", "factory", "distance", "lead_time_days", "ship_date"
     )
     return first_rows(shown, ["line_id", "factory"], count)

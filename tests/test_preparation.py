@@ -9,6 +9,7 @@ from plantshift.plans.inputs import CLEAN_ORDERS, open_network
 from plantshift.sources.tables import read_table
 from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, dicts_of, rows_of
+from tests.tables import line, write_tables
 
 DRAWN = ("base_days", "lead_time_days", "ship_date")
 
@@ -86,3 +87,11 @@ def test_a_product_sample_depends_only_on_the_seed_and_the_set_of_products(spark
     assert prepare.draw_products(each_once, 3).collect() == drawn
     assert preparation.sample_products(spark, sample, seed=1).collect() != drawn
     assert prepare.draw_products(each_once.dropna().limit(2), 3).count() == 2
+
+
+def test_the_preview_cleans_only_the_lowest_ids_however_many_of_them_are_rejected(spark, tmp_path):
+    lines = [line(number, product_name="Unmapped" if number < 200 else "Bar") for number in range(5000)]
+    folder = write_tables(tmp_path, order_lines=lines[::-1] + lines[200:202])
+    assert_same_rows(preparation.order_preview(spark, folder, count=3).select("line_id"), [(200,), (201,), (202,)])
+    cleaned = prepare.earliest_clean_lines(read_table(spark, folder, "order_lines"), open_network(spark, folder), 1)
+    assert cleaned.count() < 1000
