@@ -1,5 +1,6 @@
 """Shapley attributions: how much each feature moves a prediction away from that for a typical order line."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -34,12 +35,17 @@ def attribute(
 
     Starting from the typical line, the features take the row's values one by one, and each is credited with the
     change it causes. The credits are averaged over ``order_pairs`` random orders and their reverses. They always
-    add up to the prediction less the base, and are the exact Shapley values unless three features interact.
+    add up to the prediction less the base. Where three or more features interact, they are only estimates of the
+    Shapley values; with 0 ``order_pairs`` they are averaged over all orders, and exact.
     """
     inputs = model_inputs(model.features)
-    # Without interactions every order gives the same credits, so one is enough.
-    orders = [range(len(inputs))] if model.name == LINEAR else _paired_orders(len(inputs), order_pairs, seed)
-    credits = _credits(orders)
+    if model.name == LINEAR:
+        # Without interactions every order gives the same credits, so one is enough.
+        credits = _credits([range(len(inputs))])
+    elif order_pairs:
+        credits = _credits(_paired_orders(len(inputs), order_pairs, seed))
+    else:
+        credits = _exact_credits(len(inputs))
 
     # A mix is a bit set of the features that have the row's own value.
     mixes = F.posexplode(F.lit(list(credits))).alias("mix_number", "mix")
@@ -76,3 +82,13 @@ def _credits(orders: Sequence[Sequence[int]]) -> dict[int, np.ndarray]:
             mix |= 1 << feature
             credits[mix][feature] += 1 / len(orders)
     return dict(credits)
+
+
+def _exact_credits(size: int) -> dict[int, np.ndarray]:
+    """``_credits`` of all orders, from the share of them in which a feature comes right after a set of others."""
+
+    def weight(mix: int, feature: int) -> float:
+        share = 1 / (size * math.comb(size - 1, (mix & ~(1 << feature)).bit_count()))
+        return share if mix >> feature & 1 else -share
+
+    return {mix: np.array([weight(mix, feature) for feature in range(size)]) for mix in range(1 << size)}

@@ -35,6 +35,11 @@ def is_fully_encoded() -> Column:
     return F.expr(" AND ".join(f"{code} IS NOT NULL" for code in CODE_COLUMNS.values()))
 
 
+def unseen_reason() -> Column:
+    """Why an encoded row cannot be scored, such as ``unseen_region``; null if it has all of its codes."""
+    return F.coalesce(*(F.when(F.isnull(code), f"unseen_{feature}") for feature, code in CODE_COLUMNS.items()))
+
+
 @dataclass(frozen=True)
 class Encoders:
     """Saved category codes. Each feature has its own folder, so each join sees the size of its own codes.
@@ -76,6 +81,10 @@ class Encoders:
                 rows = join_register(rows, self._lookups[feature], feature, "left")
         return rows
 
+    def known(self, rows: DataFrame, feature: str) -> DataFrame:
+        """The rows whose factory, region or ship mode has a code."""
+        return join_register(rows, self._lookups[feature], feature, "left_semi")
+
     @cached_property
     def _lookups(self) -> dict[str, DataFrame]:
         saved = self.location.names()

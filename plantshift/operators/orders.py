@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plantshift.functions.dates import parse_day_first
 from plantshift.functions.numbers import money_total, sum_or_zero
 from plantshift.operators.network import Network
-from plantshift.sources.scratch import stage
+from plantshift.sources.scratch import Stage, stage
 
 # How each measure adds up. Folding totals again gives the same result as folding the lines, so totals can be
 # taken per product before a join, or per batch of a stream.
@@ -134,10 +134,10 @@ class OrderBook:
             rows = by_product.join(self.network.mapping, "product_name")
         return fold(rows, ["factory", *keys], measures)
 
-    def staged(self, *columns: str) -> "OrderBook":
+    def staged(self, store: Stage, *columns: str) -> "OrderBook":
         """A book of these columns from which copies were removed once and for all, for jobs with many reports."""
         kept = ["factory", "is_current"] if self.is_clean else []
-        return replace(self, rows=stage(self._once(*kept, "product_name", *columns)), drop_copies=False)
+        return replace(self, rows=store(self._once(*kept, "product_name", *columns)), drop_copies=False)
 
     def condensed(self, keys: Sequence[str], *measures: str) -> "OrderBook":
         """A book added up per product and ``keys``, in one pass, for jobs that need several coarser totals."""

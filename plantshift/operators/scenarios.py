@@ -5,14 +5,15 @@ building, scoring and ranking the scenarios then needs no further shuffle.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantshift.functions.geo import haversine_miles
 from plantshift.functions.lead_time import HANDLING_DAYS
-from plantshift.operators.features import AMOUNTS, complete_lines
+from plantshift.operators.encoders import Encoders, unseen_reason
+from plantshift.operators.features import AMOUNTS, CATEGORIES, complete_lines
 from plantshift.operators.joins import join_register
 from plantshift.operators.models import Predictor
 from plantshift.operators.network import Network
@@ -80,6 +81,28 @@ def product_profiles(demand: DataFrame) -> DataFrame:
     return profiles.select("product_name", "line_count", *_PROFILE).withColumnsRenamed(MEAN_COLUMNS)
 
 
+def offer_sites(rows: DataFrame, sites: DataFrame, network: Network) -> DataFrame:
+    """Repeat rows that have a ``region`` and a ``current_factory`` for every site, and flag the much longer hauls."""
+    homes = network.sites.toDF("current_factory", "home_lat", "home_lon")
+    grid = network.from_every_site(join_register(rows, homes, "current_factory"), sites)
+    current_miles = haversine_miles("home_lat", "home_lon", "region_lat", "region_lon")
+    is_risky = F.col("distance") > RISKY_DISTANCE_RATIO * current_miles
+    return grid.select(
+        *rows.columns,
+        "factory",
+        "distance",
+        current_miles.alias("current_distance"),
+        (F.col("factory") == F.col("current_factory")).alias("is_current"),
+        F.when(is_risky, HIGH_RISK).otherwise(LOW_RISK).alias("risk_flag"),
+    )
+
+
+def mark_unseen(rows: DataFrame, encoders: Encoders) -> DataFrame:
+    """Encode rows that have a ``current_factory``, and add the ``reason`` why they cannot be scored there, if any."""
+    encoded = encoders.encode(rows.withColumn("factory", F.col("current_factory")))
+    return encoded.withColumn("reason", unseen_reason()).drop("factory", "factory_code")
+
+
 @dataclass(frozen=True)
 class Scenarios:
     """Stored ``product_demand``, the ``sites`` that could serve it, and the number of ``tasks`` to score it in."""
@@ -109,6 +132,20 @@ class Scenarios:
                 raise ValueError(f"No product ships to region {target_region!r}")
         return cls(demand, sites, book.network, tasks_for(demand, DEMAND_BYTES_PER_TASK))
 
+    def known_to(self, encoders: Encoders, products: Collection[str] | None = None) -> tuple["Scenarios", DataFrame]:
+        """The scenarios that a model with these encoders can score, and the demand and sites that it cannot.
+
+        What is set aside comes with its ``reason``. A named product of which nothing is left raises ``ValueError``.
+        """
+        checked = stage(mark_unseen(self.demand, encoders))
+        demand = checked.where(F.isnull("reason")).drop("reason")
+        _require_products(demand, products, "has only values that the model has never seen; train it again")
+        sites = encoders.known(self.sites, "factory")
+        new_sites = self.sites.join(sites, "factory", "left_anti").selectExpr("factory", "'unseen_factory' AS reason")
+        new_demand = checked.where(F.isnotnull("reason")).withColumnRenamed("current_factory", "factory")
+        set_aside = new_demand.select(*CATEGORIES, "region_lines", "reason").unionByName(new_sites, True)
+        return replace(self, demand=demand, sites=sites), set_aside
+
     def grid(self, predictor: Predictor | None = None) -> DataFrame:
         """One row of features per product, region and candidate ``factory``, with ``is_current`` and ``risk_flag``.
 
@@ -116,19 +153,7 @@ class Scenarios:
         """
         demand = predictor.encode(self.demand) if predictor else self.demand
         # The number is explicit because the rows multiply afterwards, which adaptive coalescing cannot foresee.
-        demand = demand.repartition(self.tasks, "product_name")
-        homes = self.network.sites.toDF("current_factory", "home_lat", "home_lon")
-        grid = self.network.from_every_site(join_register(demand, homes, "current_factory"), self.sites)
-        current_miles = haversine_miles("home_lat", "home_lon", "region_lat", "region_lon")
-        is_risky = F.col("distance") > RISKY_DISTANCE_RATIO * current_miles
-        return grid.select(
-            *demand.columns,
-            "factory",
-            "distance",
-            current_miles.alias("current_distance"),
-            (F.col("factory") == F.col("current_factory")).alias("is_current"),
-            F.when(is_risky, HIGH_RISK).otherwise(LOW_RISK).alias("risk_flag"),
-        )
+        return offer_sites(demand.repartition(self.tasks, "product_name"), self.sites, self.network)
 
     def what_if(self, predictor: Predictor) -> DataFrame:
         """The grid with ``predicted_lead_time``, its ``pct_change`` and the candidate's ``region_rank``.

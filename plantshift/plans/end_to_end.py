@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantshift.operators.models import LeadTimeModel
+from plantshift.operators.models import MODEL_NAMES, LeadTimeModel
 from plantshift.operators.network import NETWORK_TABLES
 from plantshift.operators.recommend import PICK_COLUMNS
 from plantshift.operators.regressors import ModelSettings
@@ -18,7 +18,7 @@ from plantshift.plans.recommendations import FACTORY_RANKING, RECOMMENDATIONS, s
 from plantshift.plans.routes import ROUTE_SEGMENTS, segment_model_file, store_segments
 from plantshift.plans.scenarios import WHAT_IF_COLUMNS
 from plantshift.plans.training import (
-    BEST_MODEL_FILE,
+    BEST,
     MODEL_COMPARISON,
     MODEL_FOLDERS,
     best_model_metrics,
@@ -42,7 +42,7 @@ class Stage(NamedTuple):
 STAGES = {
     "prepare": Stage((CLEAN_ORDERS, REJECTED_ORDERS, NETWORK_COPY), after=None),
     "split": Stage((SPLITS, TRAINING_ENCODERS), after="prepare"),
-    "train": Stage((MODEL_COMPARISON, BEST_MODEL_FILE, *MODEL_FOLDERS.values()), after="split"),
+    "train": Stage((MODEL_COMPARISON, *(MODEL_FOLDERS[name] for name in (*MODEL_NAMES, BEST))), after="split"),
     "segment": Stage((ROUTE_SEGMENTS, segment_model_file()), after="prepare"),
     "what_if": Stage((WHAT_IF,), after="train"),
     "recommend": Stage((RECOMMENDATIONS, FACTORY_RANKING), after="what_if"),
@@ -128,7 +128,7 @@ class SourcingRun:
             case "segment":
                 store_segments(open_clean_orders(store), store, seed)
             case "what_if":
-                best = LeadTimeModel.load(model_folder(store, best_model_metrics(store)["model"]))
+                best = LeadTimeModel.load(model_folder(store, BEST))
                 what_if = Scenarios.of(open_clean_orders(store)).what_if(best)
                 store.write(WHAT_IF, what_if.select(*WHAT_IF_COLUMNS, "current_factory", "region_lines"))
             case "recommend":

@@ -21,7 +21,7 @@ from plantshift.operators.models import save_feature_order
 from plantshift.operators.orders import OrderBook
 from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
-from plantshift.sources.scratch import stage
+from plantshift.sources.scratch import interim_tables
 from plantshift.sources.tables import as_ddl
 from plantshift.sources.warehouse import Warehouse
 
@@ -32,6 +32,7 @@ TRAINING_ENCODERS = f"{TRAINING_FOLDER}/encoders"
 SPLITS_VERSION = f"{TRAINING_FOLDER}/version.json"
 CATEGORY_CODES = "category_codes"
 EARLIER_CODES = "earlier_category_codes"
+ENCODED_LINES = "encoded_new_lines"
 UNSEEN_LINES = "lines_with_unseen_values"
 
 SPLIT_COLUMNS = {
@@ -68,7 +69,7 @@ def encode_new_lines(
     Encoders.save(encoders.category_codes(category_combinations(book.where(is_earlier))), store / EARLIER_CODES)
     later = feature_rows(book.where(~is_earlier)).select("line_id", *CATEGORIES)
     saved = Encoders.load(store / EARLIER_CODES)
-    encoded = stage(saved.encode(later).withColumn("accepted", encoders.is_fully_encoded()))
+    encoded = store.write(ENCODED_LINES, saved.encode(later).withColumn("accepted", encoders.is_fully_encoded()))
     store.write(UNSEEN_LINES, encoded.where(~F.col("accepted")).drop("accepted"))
     return encoded.select(*ROW_KEY, *CODE_COLUMNS.values(), "accepted")
 
@@ -85,17 +86,18 @@ def store_splits(book: OrderBook, store: Warehouse, seed: int = DEFAULT_SEED) ->
 
     The encoders also cover unlabelled lines, so that a model can score those later.
     """
-    features = stage(feature_rows(book))
-    (store / SPLITS_VERSION).write_json(None)
-    saved, labelled = run_together(
-        store.spark,
-        [
-            lambda: Encoders.save(encoders.category_codes(features), store / TRAINING_ENCODERS),
-            lambda: assign_split(features.dropna(subset=LABEL), seed=seed),
-        ],
-    )
-    save_feature_order(store / TRAINING_FOLDER, FEATURES)
-    stored = store.write(SPLITS, saved.encode(labelled).select(*SPLIT_COLUMNS), partition_by=("split",))
+    with interim_tables(store.spark) as interim:
+        features = interim(feature_rows(book))
+        (store / SPLITS_VERSION).write_json(None)
+        saved, labelled = run_together(
+            store.spark,
+            [
+                lambda: Encoders.save(encoders.category_codes(features), store / TRAINING_ENCODERS),
+                lambda: assign_split(features.dropna(subset=LABEL), seed=seed),
+            ],
+        )
+        save_feature_order(store / TRAINING_FOLDER, FEATURES)
+        stored = store.write(SPLITS, saved.encode(labelled).select(*SPLIT_COLUMNS), partition_by=("split",))
     (store / SPLITS_VERSION).write_json(saved.version)
     return stored
 

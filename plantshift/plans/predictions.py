@@ -5,20 +5,30 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.dates import year_month
 from plantshift.operators import evaluation
-from plantshift.operators.features import LABEL, ROW_KEY, feature_rows, timed_hauls
+from plantshift.operators.encoders import unseen_reason
+from plantshift.operators.features import CATEGORIES, LABEL, ROW_KEY, feature_rows, timed_hauls
 from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.ranking import first_rows
 from plantshift.plans.inputs import open_orders
 from plantshift.plans.training import saved_model, split_of
 from plantshift.sources.warehouse import Warehouse
 
+UNSCORED_OPEN_LINES = "unscored_open_lines"
+
 
 def score_open_lines(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Predict the lead time of every usable order line that has none recorded yet."""
-    fitted = saved_model(spark, data_dir, Warehouse.open(spark, warehouse), model)
-    scored = fitted.predict(feature_rows(open_orders(spark, data_dir).where(F.isnull(LABEL))))
+    """Predict the lead time of every usable order line that has none recorded yet.
+
+    Lines with a value that the model has never seen go to ``unscored_open_lines`` with the reason.
+    """
+    store = Warehouse.open(spark, warehouse)
+    fitted = saved_model(spark, data_dir, store, model)
+    open_lines = feature_rows(open_orders(spark, data_dir).where(F.isnull(LABEL)))
+    checked = fitted.encode(open_lines).withColumn("reason", unseen_reason())
+    store.write(UNSCORED_OPEN_LINES, checked.where(F.isnotnull("reason")).select("line_id", *CATEGORIES, "reason"))
+    scored = fitted.predict(checked.where(F.isnull("reason")))
     return scored.select(
         *ROW_KEY,
         "ship_mode",

@@ -40,10 +40,11 @@ def recommend_factories(
 
 
 def store_recommendations(what_if: DataFrame, store: Warehouse, priority: str = BALANCED) -> DataFrame:
-    """Write the ranking and the recommendations that follow from it. Return the ranking."""
-    ranking = store.write(FACTORY_RANKING, recommend.rank_factories(what_if, [priority]))
-    # Gathering each product's rows first shuffles their numbers instead of the much longer text.
-    store.write(RECOMMENDATIONS, recommend.write_reports(ranking.repartition("product_name")))
+    """Publish the ranking and the recommendations that follow from it, both or neither. Return the ranking."""
+    with store.publish(FACTORY_RANKING, RECOMMENDATIONS) as draft:
+        ranking = draft.write(FACTORY_RANKING, recommend.rank_factories(what_if, [priority]))
+        # Gathering each product's rows first shuffles their numbers instead of the much longer text.
+        draft.write(RECOMMENDATIONS, recommend.write_reports(ranking.repartition("product_name")))
     return ranking
 
 

@@ -12,6 +12,7 @@ from plantshift.operators import demand, reports, statistics
 from plantshift.operators.orders import MEASURES
 from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
+from plantshift.sources.scratch import interim_tables
 from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
 
@@ -42,14 +43,14 @@ def publish_exploration_tables(spark: SparkSession, data_dir: str, warehouse: st
     All are computed from one copy of the lines, from which repeats were removed once.
     """
     store = Warehouse.open(spark, warehouse)
-    book = open_orders(spark, data_dir).staged(
-        "order_id", "order_date", "region", "ship_mode", "lead_time_days", *MEASURES
-    )
+    columns = "order_id", "order_date", "region", "ship_mode", "lead_time_days", *MEASURES
+    with interim_tables(spark) as interim:
+        book = open_orders(spark, data_dir).staged(interim, *columns)
 
-    def publish(name: str) -> tuple[str, int]:
-        return name, store.write(f"reports/{name}", EXPLORATION_TABLES[name](book)).count()
+        def publish(name: str) -> tuple[str, int]:
+            return name, store.write(f"reports/{name}", EXPLORATION_TABLES[name](book)).count()
 
-    counts = run_together(spark, (partial(publish, name) for name in EXPLORATION_TABLES))
+        counts = run_together(spark, (partial(publish, name) for name in EXPLORATION_TABLES))
     return small_table(spark, counts, "report string, row_count bigint")
 
 

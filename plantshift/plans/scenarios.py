@@ -1,7 +1,5 @@
 """What-if jobs. ``model`` is as in ``training.saved_model``; the rule jobs need no model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plantshift.operators import attributions, scenarios
@@ -10,9 +8,11 @@ from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.scenarios import MEAN_COLUMNS, Scenarios
 from plantshift.plans.inputs import open_orders
 from plantshift.plans.training import saved_model, split_of
-from plantshift.session import run_together
+from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
 
+UNSCORED_DEMAND = "unscored_demand"
+
 SCENARIO_KEY = ("product_name", "region", "factory")
 WHAT_IF_COLUMNS = (
     *SCENARIO_KEY, "distance", "is_current", "risk_flag", "predicted_lead_time", "pct_change", "region_rank"
@@ -61,7 +61,9 @@ def ship_mode_what_if(
 ) -> DataFrame:
     """Weigh both levers together: predict each product's lead time for every factory under every standard mode."""
     options, fitted = open_scenarios(spark, data_dir, Warehouse.open(spark, warehouse), model)
-    return options.across_ship_modes(fitted, scenarios.standard_modes_in_use(open_orders(spark, data_dir)))
+    in_use = small_table(spark, zip(scenarios.standard_modes_in_use(open_orders(spark, data_dir))), "ship_mode string")
+    known = fitted.encoders.known(in_use, "ship_mode").collect()
+    return options.across_ship_modes(fitted, [row.ship_mode for row in known])
 
 
 def prediction_attributions(
@@ -70,12 +72,17 @@ def prediction_attributions(
     warehouse: str | None = None,
     model: str | None = None,
     products: list[str] | None = None,
+    order_pairs: int = attributions.ORDER_PAIRS,
 ) -> DataFrame:
-    """Explain each what-if prediction by the days that each feature adds to those of a typical training line."""
+    """Explain each what-if prediction by the days that each feature adds to those of a typical training line.
+
+    For tree models these are estimates of the Shapley values, from ``order_pairs`` random feature orders and their
+    reverses. 0 gives the exact values, by scoring all 512 mixes of features instead of about 60.
+    """
     store = Warehouse.open(spark, warehouse)
     options, fitted = open_scenarios(spark, data_dir, store, model, products)
     typical = attributions.typical_inputs(split_of(fitted, store, "train"), fitted.features)
-    return attributions.attribute(options.grid(fitted), SCENARIO_KEY, fitted, typical)
+    return attributions.attribute(options.grid(fitted), SCENARIO_KEY, fitted, typical, order_pairs)
 
 
 def open_scenarios(
@@ -86,7 +93,12 @@ def open_scenarios(
     products: list[str] | None = None,
     target_region: str | None = None,
 ) -> tuple[Scenarios, LeadTimeModel]:
-    """Build the scenarios while the model that will score them is loaded or fitted."""
-    build = partial(Scenarios.of, open_orders(spark, data_dir), products, target_region)
-    options, fitted = run_together(spark, [build, partial(saved_model, spark, data_dir, store, model)])
-    return options, fitted
+    """Build the scenarios, so that a wrong name fails early, and then load or fit the model that will score them.
+
+    Products, regions, ship modes and factories that are new to the model go to ``unscored_demand``.
+    """
+    options = Scenarios.of(open_orders(spark, data_dir), products, target_region)
+    fitted = saved_model(spark, data_dir, store, model)
+    scorable, set_aside = options.known_to(fitted.encoders, products)
+    store.write(UNSCORED_DEMAND, set_aside)
+    return scorable, fitted

@@ -1,6 +1,5 @@
 """Jobs that fit lead-time models on a warehouse's training sets, which are built first if there are none."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,8 +8,16 @@ from pyspark.sql import functions as F
 
 from plantshift.operators.evaluation import compare_models, error_metrics
 from plantshift.operators.features import LABEL, ROW_KEY
-from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, load_feature_order
-from plantshift.operators.regressors import ModelSettings
+from plantshift.operators.models import (
+    BOOSTING,
+    FOREST,
+    LINEAR,
+    MODEL_NAMES,
+    LeadTimeModel,
+    load_feature_order,
+    model_inputs,
+)
+from plantshift.operators.regressors import Bins, ModelSettings
 from plantshift.plans.features import (
     TRAINING_FOLDER,
     load_split,
@@ -26,16 +33,16 @@ from plantshift.sources.scratch import checkpoint
 from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-BEST = "best"
+BEST, SERVING = "best", "serving"
 MODEL_COMPARISON = "model_comparison"
 MODEL_FOLDERS = {
     LINEAR: "models/linear_regression",
     FOREST: "models/random_forest",
     BOOSTING: "models/gradient_boosting",
+    BEST: "models/best",
+    SERVING: "models/serving",
 }
-BEST_MODEL_FILE = "models/best.json"
+METRICS_FILE = "metrics.json"
 ALL_LINES_MODEL = "models/linear_regression_all_lines"
 
 
@@ -47,19 +54,24 @@ def train_lead_time_models(
 
 
 def store_models(store: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """Fit and save all three models side by side, record which is best, and return their stored comparison."""
-
-    def fit_and_test(name: str) -> DataFrame:
-        return checkpoint(error_metrics(_fit_and_save(store, name, settings).predict(load_split(store, "test"))))
-
-    metrics = run_together(store.spark, (partial(fit_and_test, name) for name in MODEL_NAMES))
-    comparison = compare_models(dict(zip(MODEL_NAMES, metrics)))
+    """Fit and save all three models side by side, publish a copy of the best, and return their stored comparison."""
+    models = dict(zip(MODEL_NAMES, _fit_and_save(store, MODEL_NAMES, settings)))
+    tests = (partial(checkpoint, error_metrics(model.predict(load_split(store, "test")))) for model in models.values())
+    comparison = compare_models(dict(zip(MODEL_NAMES, run_together(store.spark, tests))))
     train_rows = F.lit(load_split(store, "train").count()).cast("bigint").alias("train_rows")
     stored = store.write(MODEL_COMPARISON, comparison.select("model", train_rows, *comparison.columns[1:]))
-    (store / BEST_MODEL_FILE).write_json(stored.where("is_best").first().asDict())
+    winner = stored.where("is_best").first()
+    publish_model(store, BEST, models[winner.model], winner.asDict())
     return stored
 
 
+def publish_model(store: Warehouse, role: str, model: LeadTimeModel, metrics: dict) -> None:
+    """Save a model as ``best`` or ``serving`` with its metrics, in a folder of its own that no later fit touches."""
+    with store.publish(MODEL_FOLDERS[role]) as draft:
+        model.save(model_folder(draft, role))
+        (model_folder(draft, role) / METRICS_FILE).write_json(metrics)
+
+
 def linear_lead_time_fit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fit the linear model on all labelled lines, training and test alike, and give each line's fitted value."""
     store = open_training_store(spark, data_dir, warehouse)
@@ -103,18 +115,14 @@ def feature_importances(
 def saved_model(spark: SparkSession, data_dir: str, store: Warehouse, model: str | None = None) -> LeadTimeModel:
     """Load a model from the warehouse, fitting it first if it is not there.
 
-    ``model`` is one of ``MODEL_NAMES``, or ``best`` for the winner among all three. The default is the winner if
-    the warehouse has one, and otherwise the linear model, which is the only one that is quick to fit on demand.
+    ``model`` is one of ``MODEL_NAMES``, ``best`` for the winner among all three, which is the default, or ``serving``
+    for the one that ``retrain_and_promote`` last chose. Only that job makes a serving model.
     """
-    has_winner = (store / BEST_MODEL_FILE).exists()
-    if model is None and not has_winner:
-        logger.warning("%s has no best model yet. Using the linear one, though trees usually fit better.", store.root)
-        model = LINEAR
-    elif model in (None, BEST):
-        if not has_winner:
-            train_lead_time_models(spark, data_dir, store.path)
-        model = best_model_metrics(store)["model"]
-    return _saved_models(spark, data_dir, store, [model], ModelSettings())[0]
+    if model in MODEL_NAMES:
+        return _saved_models(spark, data_dir, store, [model], ModelSettings())[0]
+    if model in (None, BEST) and not LeadTimeModel.is_saved(model_folder(store, BEST)):
+        train_lead_time_models(spark, data_dir, store.path)
+    return LeadTimeModel.load(model_folder(store, model or BEST))
 
 
 def split_of(model: LeadTimeModel, store: Warehouse, split: str) -> DataFrame:
@@ -126,12 +134,12 @@ def split_of(model: LeadTimeModel, store: Warehouse, split: str) -> DataFrame:
 
 def best_model_metrics(store: Warehouse) -> dict:
     """The winner's row of the model comparison."""
-    return (store / BEST_MODEL_FILE).read_json()
+    return (model_folder(store, BEST) / METRICS_FILE).read_json()
 
 
 def model_folder(store: Warehouse, name: str) -> Location:
-    if name not in MODEL_NAMES:
-        raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_NAMES)} or {BEST}")
+    if name not in MODEL_FOLDERS:
+        raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_FOLDERS)}")
     return store / MODEL_FOLDERS[name]
 
 
@@ -148,17 +156,22 @@ def _saved_models(
 ) -> list[LeadTimeModel]:
     if missing := [name for name in names if not LeadTimeModel.is_saved(model_folder(store, name))]:
         open_training_store(spark, data_dir, store.path)
-        run_together(spark, (partial(_fit_and_save, store, name, settings) for name in missing))
+        _fit_and_save(store, missing, settings)
     return run_together(spark, (partial(LeadTimeModel.load, model_folder(store, name)) for name in names))
 
 
-def _fit_and_save(store: Warehouse, name: str, settings: ModelSettings) -> LeadTimeModel:
-    features = load_feature_order(store / TRAINING_FOLDER)
-    model = LeadTimeModel.fit(name, load_split(store, "train"), load_training_encoders(store), features, settings)
-    model.save(model_folder(store, name))
-    return model
+def _fit_and_save(store: Warehouse, names: Sequence[str], settings: ModelSettings) -> list[LeadTimeModel]:
+    train, features = load_split(store, "train"), load_feature_order(store / TRAINING_FOLDER)
+    bins = Bins.of(train, model_inputs(features), settings) if set(names) != {LINEAR} else None
+
+    def fit(name: str) -> LeadTimeModel:
+        model = LeadTimeModel.fit(name, train, load_training_encoders(store), features, settings, bins)
+        model.save(model_folder(store, name))
+        return model
+
+    return run_together(store.spark, (partial(fit, name) for name in names))
 
 
 def _fitted_values(store: Warehouse, name: str, settings: ModelSettings) -> DataFrame:
-    scored = _fit_and_save(store, name, settings).predict(load_splits(store))
+    scored = _fit_and_save(store, [name], settings)[0].predict(load_splits(store))
     return scored.select(*ROW_KEY, "split", LABEL, "prediction")

@@ -1,5 +1,8 @@
 """The folder in which jobs keep their tables and models, each under its own name."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from plantshift.sources.scratch import scratch_folder
 
 # Whatever the cluster's defaults, a write replaces all partitions and leaves the mark that says it finished.
 _WHOLE_TABLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# For each published name, the edition folder in which it now lies.
+_PUBLISHED = "published.json"
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,18 @@ class Warehouse:
         return str(self.root)
 
     def __truediv__(self, name: str) -> Location:
-        return self.root / name
+        return self.root / self._published().get(name, name)
+
+    @contextmanager
+    def publish(self, *names: str) -> Iterator["Warehouse"]:
+        """Give a draft warehouse in which to write ``names``, and switch them all at once when the block ends.
+
+        Until then, and if the block fails, readers get the earlier edition. No edition is ever changed or removed.
+        One job publishes at a time.
+        """
+        edition = f"editions/{uuid.uuid4().hex}"
+        yield Warehouse(self.root / edition)
+        (self.root / _PUBLISHED).write_json(self._published() | {name: f"{edition}/{name}" for name in names})
 
     def has(self, table: str) -> bool:
         """Whether the table was written to its end."""
@@ -49,3 +65,7 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root} holds no finished table {table}; run the job that writes it first.")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(str(self / table))
+
+    def _published(self) -> dict[str, str]:
+        listing = self.root / _PUBLISHED
+        return listing.read_json() if listing.exists() else {}

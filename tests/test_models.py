@@ -1,6 +1,7 @@
 import shutil
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,13 +10,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from plantshift.operators import regressors
 from plantshift.operators.evaluation import compare_models, error_metrics
 from plantshift.operators.features import FEATURES, LABEL, feature_rows
 from plantshift.operators.models import BOOSTING, FOREST, LINEAR, MODEL_NAMES, LeadTimeModel, model_inputs
-from plantshift.operators.regressors import ModelSettings, bin_edges, fit_boosting, fit_linear
-from plantshift.plans import predictions, training
+from plantshift.operators.regressors import Bins, ModelSettings, bin_edges, fit_boosting, fit_forest, fit_linear
+from plantshift.plans import predictions, scenarios, training
 from plantshift.plans.features import SPLITS, build_training_splits, load_split
 from plantshift.plans.inputs import open_orders
+from plantshift.session import session_settings
 from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.tables import SMALL_MODELS
@@ -118,14 +121,68 @@ def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
         "id % 5 AS a", "pmod(hash(id), 4) AS b", f"a * b + pmod(hash(id, 1), 9) AS {LABEL}"
     )
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
-    plain = GBTRegressor(labelCol=LABEL, maxIter=3, maxDepth=2, stepSize=0.1).fit(assembled.coalesce(1))
-    merged = fit_boosting(rows, ["a", "b"], ModelSettings(boosting_trees=3, boosting_depth=2))
+    plain = GBTRegressor(labelCol=LABEL, maxIter=3, maxDepth=2, stepSize=0.05).fit(assembled.coalesce(1))
+    settings = ModelSettings(boosting_trees=3, boosting_depth=2)
+    merged = fit_boosting(rows, Bins.of(rows, ["a", "b"], settings), settings)
     assert_same_rows(merged.predict(rows, ["a", "b"]), plain.transform(assembled).drop("features"))
 
 
+def test_the_second_boosted_tree_adds_a_tenth_of_the_residual(spark):
+    # The first stump takes the step of 10 and leaves residuals of -2 and 2, which the second one fits.
+    rows = spark.range(40).selectExpr("id % 2 AS a", "id div 2 % 2 AS b", f"10 * a + 4 * b AS {LABEL}")
+    settings = ModelSettings(boosting_trees=2, boosting_depth=1)
+    scored = fit_boosting(rows, Bins.of(rows, ["a", "b"], settings), settings).predict(rows, ["a", "b"])
+    assert_same_rows(scored.distinct(), [(0, 0, 0, 1.8), (0, 1, 4, 2.2), (1, 0, 10, 11.8), (1, 1, 14, 12.2)])
+
+
+def test_each_tree_draws_single_rows_however_alike_they_are(spark):
+    rows = spark.range(5000).selectExpr("0 AS a", f"id % 2 AS {LABEL}")
+    settings = ModelSettings(forest_trees=5, forest_depth=1)
+    trees = fit_forest(rows, Bins.of(rows, ["a"], settings), settings).members[0].stages[-1].trees
+    drawn = [tree._java_obj.rootNode().impurityStats().rawCount() for tree in trees]
+    assert len(set(drawn)) > 1 and all(4700 < count < 5300 for count in drawn)
+
+
+def test_a_forest_over_several_tasks_is_the_same_on_any_cluster(spark, monkeypatch):
+    monkeypatch.setattr(regressors, "FOREST_ROWS_PER_TASK", 50)
+    rows = spark.range(1000).selectExpr("id % 31 AS a", f"a + pmod(hash(id), 9) AS {LABEL}")
+    settings, scored = ModelSettings(forest_trees=3, forest_depth=3), []
+    for partitions in ("2", "64"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            scored.append(fit_forest(rows, Bins.of(rows, ["a"], settings), settings).predict(rows, ["a"]).collect())
+    assert_same_rows(*scored)
+
+
+def test_every_lane_distance_has_a_bin_of_its_own(store, reloaded):
+    distances = load_split(store, "train").select("distance").distinct().toPandas().distance
+    edges = reloaded[FOREST].regressor.members[0].stages[0].getSplitsArray()[INPUTS.index("distance")]
+    assert len(set(np.digitize(distances, list(edges)))) == len(distances) > SMALL_MODELS.bins
+
+
+def test_forest_predictions_stay_within_the_training_labels(store, reloaded):
+    scored = reloaded[FOREST].predict(store.read(SPLITS)).toPandas()
+    labels = scored[scored.split == "train"][LABEL]
+    assert labels.min() <= scored.prediction.min() and scored.prediction.max() <= labels.max()
+
+
+def test_the_best_model_survives_a_refit_of_its_kind(spark, sample, store, comparison, warehouse):
+    shutil.copytree(store.path, warehouse)
+    best = min(comparison.values(), key=lambda row: row.rmse)
+    refit = {FOREST: training.forest_lead_time_fit, BOOSTING: training.boosted_lead_time_fit}[best.model]
+    refit(spark, sample, warehouse, ModelSettings(1, 1, 1, 1))
+    assert predictions.residual_summary(spark, sample, warehouse).first().rmse == pytest.approx(best.rmse)
+    assert predictions.residual_summary(spark, sample, warehouse, best.model).first().rmse > best.rmse + 0.1
+
+
+def test_the_default_model_takes_same_day_to_be_faster_than_first_class(spark, sample, store):
+    options = scenarios.ship_mode_what_if(spark, sample, store.path)
+    days = dict(options.groupBy("ship_mode").avg("avg_lead_time").collect())
+    assert days["Same Day"] < days["First Class"] < days["Second Class"] < days["Standard Class"]
+
+
 def test_bins_hold_equal_shares_and_keep_rare_values_apart(spark):
     rows = spark.range(1000).selectExpr("id AS many", "least(id, 2) AS few", "7 AS same")
-    inner_edges = [edges[1:-1] for edges in bin_edges(rows, rows.columns, 4)]
+    inner_edges = [edges[1:-1] for edges in bin_edges(rows, rows.columns, [4, 4, 4])]
     assert inner_edges == [[249.5, 499.5, 749.5], [0.5, 1.5], [0.0]]
 
 
@@ -168,12 +225,15 @@ def test_an_unknown_model_and_missing_labels_are_clear_errors(spark, sample, emp
         training.train_lead_time_models(spark, empty)
 
 
-def test_open_lines_are_scored_by_a_model_fitted_on_demand(spark, awkward):
-    scored = predictions.score_open_lines(spark, awkward).toPandas()
+def test_open_lines_are_scored_by_the_best_model_trained_on_demand(spark, awkward, warehouse, monkeypatch):
+    train_small = partial(training.train_lead_time_models, settings=SMALL_MODELS)
+    monkeypatch.setattr(training, "train_lead_time_models", train_small)
+    scored = predictions.score_open_lines(spark, awkward, warehouse).toPandas()
+    winner = Warehouse.open(spark, warehouse).read(training.MODEL_COMPARISON).where("is_best").first()
     unlabelled = feature_rows(open_orders(spark, awkward)).where(F.isnull(LABEL)).select(*scored.columns[:4])
     assert_same_rows(scored.iloc[:, :4].itertuples(index=False), unlabelled)
     assert "Untimed" in set(scored.ship_mode)
-    assert set(scored.model) == {LINEAR} and np.isfinite(scored.predicted_lead_time).all()
+    assert set(scored.model) == {winner.model} and np.isfinite(scored.predicted_lead_time).all()
 
 
 def test_histogram_grid_and_sample_show_the_held_out_residuals(spark, sample, store, reloaded):

@@ -59,7 +59,7 @@ def test_every_candidate_is_compared_with_the_current_factory(spark, awkward, st
         for rank, row in enumerate(rows, 1):
             kept = (row[name] for name in scenarios.WHAT_IF_COLUMNS[:6])
             expected.append((*kept, predict(row), 100 * (predict(row) - baseline) / baseline, rank))
-    assert_same_rows(scenarios.what_if_lead_times(spark, awkward, store.path), expected)
+    assert_same_rows(scenarios.what_if_lead_times(spark, awkward, store.path, LINEAR), expected)
 
 
 def test_every_factory_is_tried_under_every_standard_mode(spark, awkward, store, predict):
@@ -72,7 +72,7 @@ def test_every_factory_is_tried_under_every_standard_mode(spark, awkward, store,
             days = mean(predict(row | {"ship_mode": mode}) for row in rows)
             marks = rows[0]["is_current"], rows[0]["ship_mode"] == mode
             expected.append((name, factory, mode, *marks, risks, days, today[name] - days))
-    assert_same_rows(scenarios.ship_mode_what_if(spark, awkward, store.path), expected)
+    assert_same_rows(scenarios.ship_mode_what_if(spark, awkward, store.path, LINEAR), expected)
 
 
 def test_an_unusual_mode_is_the_baseline_but_no_option(spark, tmp_path):
@@ -101,7 +101,7 @@ def test_a_zero_baseline_gives_no_change(spark, tmp_path):
 
 
 def test_linear_attributions_are_slope_times_distance_from_the_typical_line(spark, awkward, store, linear, predict):
-    explained = scenarios.prediction_attributions(spark, awkward, store.path).toPandas()
+    explained = scenarios.prediction_attributions(spark, awkward, store.path, LINEAR).toPandas()
     grid = grid_by(awkward, *scenarios.SCENARIO_KEY)
     rows = [grid.pop(key)[0] for key in zip(*(explained[name] for name in scenarios.SCENARIO_KEY))]
     assert not grid
@@ -132,3 +132,26 @@ def test_two_interacting_features_share_their_joint_effect_equally(spark, linear
     model = replace(linear, name="Product", regressor=Product())
     explained = attribute(row, ["id"], model, dict.fromkeys(inputs, 0.0))
     assert_same_rows(explained, [(0, 0.0, 12.0, 0.0, 0.0, 0.0, 0.0, 4.5, 4.5, 0.0, 0.0, 3.0)])
+
+
+def test_three_interacting_features_share_equally_when_all_mixes_are_scored(spark, linear):
+    class Product:
+        def predict(self, rows, inputs):
+            return rows.withColumn("prediction", F.col("sales") * F.col("units") * F.col("cost"))
+
+    inputs = model_inputs(FEATURES)
+    row = spark.range(1).withColumns({name: F.lit(3.0) for name in inputs})
+    model = replace(linear, name="Product", regressor=Product())
+    explained = attribute(row, ["id"], model, dict.fromkeys(inputs, 0.0), order_pairs=0)
+    assert_same_rows(explained, [(0, 0.0, 27.0, 0.0, 0.0, 0.0, 0.0, 9.0, 9.0, 9.0, 0.0, 0.0)])
+
+
+def test_estimated_attributions_come_close_to_the_exact_ones(spark, sample, trained):
+    products = [scenarios.product_profiles(spark, sample).orderBy(F.desc("line_count")).first().product_name]
+    estimated, exact = (
+        scenarios.prediction_attributions(spark, sample, trained, BOOSTING, products, order_pairs)
+        .orderBy(*scenarios.SCENARIO_KEY)
+        .toPandas()[[f"{feature}_days" for feature in FEATURES]]
+        for order_pairs in (4, 0)
+    )
+    np.testing.assert_allclose(estimated, exact, atol=0.05)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from plantshift.session import session_settings
 from plantshift.sources.files import Location
-from plantshift.sources.scratch import shared_folder, stage
+from plantshift.sources.scratch import interim_tables, shared_folder, stage
 from plantshift.sources.tables import read_table
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
@@ -105,3 +105,23 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path: Path):
     spark.sql("SELECT 'East' AS factory, 1.0D AS latitude").write.parquet(str(tmp_path / "factories.parquet"))
     with pytest.raises(ValueError, match="factories lacks required columns: longitude"):
         read_table(spark, str(tmp_path), "factories")
+
+
+def test_interim_tables_go_when_their_block_ends_and_others_stay(spark):
+    with interim_tables(spark) as interim:
+        step = interim(spark.range(3))
+        result, file = stage(step), Location(spark, step.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists() and result.count() == 3
+
+
+def test_published_tables_change_together_or_not_at_all(spark, warehouse):
+    store = Warehouse.open(spark, warehouse)
+    with store.publish("a", "b") as draft:
+        draft.write("a", spark.range(1))
+        draft.write("b", spark.range(1))
+        assert not store.has("a")
+    with pytest.raises(RuntimeError), store.publish("a", "b") as draft:
+        draft.write("a", spark.range(2))
+        raise RuntimeError("power cut")
+    assert [store.read(name).count() for name in "ab"] == [1, 1]
