@@ -1,21 +1,41 @@
 """Jobs that take in CSV files or hand them out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.operators import order_files
 from plantshift.operators.network import STANDARD_CENTERS, Network
 from plantshift.operators.prepare import clean_lines
 from plantshift.plans.inputs import open_network
-from plantshift.sources.csv_tables import read_csv_table, read_export, read_order_lines, write_csv
-from plantshift.sources.scratch import stage
+from plantshift.plans.preparation import REJECTED_ORDERS, store_clean_orders
+from plantshift.sources.csv_tables import read_csv_table, read_export, read_order_records, split_records, write_csv
+from plantshift.sources.scratch import interim_tables
 from plantshift.sources.tables import SCHEMAS, as_ddl, read_table, small_table, table_location
 from plantshift.sources.warehouse import Warehouse
 
 INGESTED_ORDERS = "ingested_orders"
 REJECTED_RECORDS = "rejected_records"
+MALFORMED_RECORDS = "malformed_records"
 CSV_EXPORT = "clean_orders_csv"
 
+_PREPARED_COLUMNS = (
+    "order_id",
+    "order_date",
+    "ship_mode",
+    "customer_id",
+    "division",
+    "region",
+    "product_name",
+    "sales",
+    "units",
+    "cost",
+    "gross_profit",
+    "distance",
+    "lead_time_days",
+    "ship_date",
+)
+
 
 def ingest_order_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load landed order files into a typed table, binding each file's columns by its own header.
@@ -24,9 +44,10 @@ def ingest_order_files(spark: SparkSession, data_dir: str, warehouse: str | None
     records and files stay.
     """
     store = Warehouse.open(spark, warehouse)
-    records = stage(order_files.read_records(read_table(spark, data_dir, "order_files")))
-    store.write(REJECTED_RECORDS, order_files.bad_records(records))
-    return store.write(INGESTED_ORDERS, order_files.good_records(records)).drop("extra_columns")
+    with interim_tables(spark) as interim:
+        records = interim(order_files.read_records(read_table(spark, data_dir, "order_files")))
+        store.write(REJECTED_RECORDS, order_files.bad_records(records))
+        return store.write(INGESTED_ORDERS, order_files.good_records(records)).drop("extra_columns")
 
 
 def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,27 +70,65 @@ def import_csv_tables(
     mapping_csv: str,
     factories_csv: str,
     centers_csv: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Fill a new data folder from CSV files, so that the other jobs can run on it. Return the order lines.
 
-    Without ``centers_csv``, the four standard regions are used. Tables that are already there are never replaced.
+    Malformed order records go to the table ``malformed_records``. Pass ``multi_line`` if order values hold line
+    breaks; each file is then read by a single task. Without ``centers_csv``, the four standard regions are used.
+    Tables that are already there are never replaced.
     """
-    standard = [(region, *center) for region, center in STANDARD_CENTERS.items()]
     tables = {
-        "order_lines": read_order_lines(spark, orders_csv),
         "product_factories": read_csv_table(spark, mapping_csv, "product_factories"),
         "factories": read_csv_table(spark, factories_csv, "factories"),
         "region_centers": (
-            read_csv_table(spark, centers_csv, "region_centers")
-            if centers_csv
-            else small_table(spark, standard, as_ddl(SCHEMAS["region_centers"])).coalesce(1)
+            read_csv_table(spark, centers_csv, "region_centers") if centers_csv else _standard_centers(spark)
         ),
     }
-    for name, rows in tables.items():
-        rows.write.parquet(str(table_location(spark, data_dir, name)))
+    with interim_tables(spark) as interim:
+        lines, malformed = split_records(interim(read_order_records(spark, orders_csv, multi_line)))
+        for name, rows in {"order_lines": lines, MALFORMED_RECORDS: malformed, **tables}.items():
+            rows.write.parquet(str(table_location(spark, data_dir, name)))
     return read_table(spark, data_dir, "order_lines")
 
 
+def prepare_csv_orders(
+    spark: SparkSession,
+    data_dir: str,
+    orders_csv: str,
+    mapping_csv: str,
+    factories_csv: str,
+    warehouse: str | None = None,
+    multi_line: bool = False,
+    customer_id_type: str = "bigint",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Go from three CSV files to the stored clean table, and give the ``status`` of every order line.
+
+    That is ``clean``, the reason for which the line went to ``rejected_orders``, or ``bad_record`` if a record of
+    it went to ``malformed_records``. The data folder supplies only ``region_centers``; without that table, the four
+    standard regions are used. ``multi_line`` is as in ``import_csv_tables``.
+    """
+    store, has_centers = Warehouse.open(spark, warehouse), table_location(spark, data_dir, "region_centers").exists()
+    tables = {
+        "product_factories": read_csv_table(spark, mapping_csv, "product_factories"),
+        "factories": read_csv_table(spark, factories_csv, "factories"),
+        "region_centers": read_table(spark, data_dir, "region_centers") if has_centers else _standard_centers(spark),
+    }
+    with interim_tables(spark) as interim:
+        lines, malformed = split_records(interim(read_order_records(spark, orders_csv, multi_line, customer_id_type)))
+        network = Network({name: interim(rows) for name, rows in tables.items()})
+        bad_ids = store.write(MALFORMED_RECORDS, malformed).select("line_id").dropna().distinct()
+        clean = store_clean_orders(lines.join(bad_ids, "line_id", "left_anti"), network, store, seed)
+    shown = (name for name in _PREPARED_COLUMNS if name in clean.columns)
+    rejected = store.read(REJECTED_ORDERS).select("line_id", "factory", F.col("reason").alias("status"))
+    return (
+        clean.select("line_id", "factory", F.lit("clean").alias("status"), *shown)
+        .unionByName(rejected, allowMissingColumns=True)
+        .unionByName(bad_ids.withColumn("status", F.lit("bad_record")), allowMissingColumns=True)
+    )
+
+
 def export_orders_csv(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -93,3 +152,8 @@ def export_orders_csv(
         "ship_date",
     )
     return read_export(spark, folder, clean.schema).select(*(name for name in shown if name in clean.columns))
+
+
+def _standard_centers(spark: SparkSession) -> DataFrame:
+    centers = [(region, *center) for region, center in STANDARD_CENTERS.items()]
+    return small_table(spark, centers, as_ddl(SCHEMAS["region_centers"])).coalesce(1)

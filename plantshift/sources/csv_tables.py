@@ -26,6 +26,9 @@ _DIALECT = {
 # A file whose values may hold line breaks is read by a single task, so exports are cut into modest files.
 RECORDS_PER_FILE = 500_000
 
+# The column with the text of a malformed record. No header gives this name.
+RAW_TEXT = "_raw_text"
+
 
 def header_of(column: str) -> str:
     """The header under which business files carry a column: ``gross_profit`` is ``Gross Profit``."""
@@ -51,28 +54,46 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return _reader(spark).schema(schema).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, optional: Collection[str] = ()) -> DataFrame:
-    """Read an input table from a CSV file, or a folder of files with one layout, in any column order.
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a lookup table from a CSV file, or a folder of files with one layout, in any column order.
 
-    Declared columns get their declared types and the others stay text. A missing header raises ``ValueError``; a
-    value that does not fit its type fails the job.
+    Declared columns get their declared types and the others stay text. Values may hold line breaks. A missing header
+    raises ``ValueError``; a value that does not fit its type fails the job.
     """
-    declared, headers = declared_types(table), _reader(spark).csv(path).columns
-    require_columns(headers, (header_of(name) for name in required_columns(table) if name not in optional), path)
-    schema = StructType()
-    for header in headers:
-        schema.add(header, StructType.fromDDL(declared.get(column_of(header), "string")))
-    return _reader(spark).schema(schema).csv(path).toDF(*map(column_of, headers))
+    schema = _schema_by_header(spark, path, declared_types(table), required_columns(table))
+    return _reader(spark).schema(schema).csv(path).toDF(*map(column_of, schema.names))
 
 
-def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw order lines from CSV.
+def read_order_records(
+    spark: SparkSession, path: str, multi_line: bool = False, customer_id_type: str = "string"
+) -> DataFrame:
+    """Read order lines like ``read_csv_table``, but give a malformed record its ``RAW_TEXT`` instead of failing.
 
-    Files without a ``Row ID`` are numbered by position, so "first" still means first in the file. Store the
-    result before using it twice: the numbers depend on how Spark groups the files into tasks.
+    Many tasks share one file, unless ``multi_line`` allows line breaks inside values. Files without a ``Row ID`` are
+    numbered by position, so "first" still means first in the file. Store the result before using it: Spark checks
+    only the columns that it reads, and the numbers depend on how it groups the files into tasks.
     """
-    lines = read_csv_table(spark, path, "order_lines", optional={"line_id"})
-    return lines if "line_id" in lines.columns else lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    required = [name for name in required_columns("order_lines") if name != "line_id"]
+    schema = _schema_by_header(spark, path, declared_types("order_lines") | {"customer_id": customer_id_type}, required)
+    names = [*map(column_of, schema.names), RAW_TEXT]
+    reader = _reader(spark).options(multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT)
+    records = reader.schema(schema.add(RAW_TEXT, "string")).csv(path).toDF(*names)
+    return records if "line_id" in names else records.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def split_records(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The order lines among some stored records, and the ``line_id, raw_text`` of the malformed ones."""
+    malformed = stored.where(F.isnotnull(RAW_TEXT)).select("line_id", F.col(RAW_TEXT).alias("raw_text"))
+    return stored.where(F.isnull(RAW_TEXT)).drop(RAW_TEXT), malformed
+
+
+def _schema_by_header(spark: SparkSession, path: str, types: dict[str, str], required: Collection[str]) -> StructType:
+    headers = _reader(spark).csv(path).columns
+    require_columns(headers, map(header_of, required), path)
+    schema = StructType()
+    for header in headers:
+        schema.add(header, StructType.fromDDL(types.get(column_of(header), "string")))
+    return schema
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

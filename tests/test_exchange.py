@@ -9,8 +9,9 @@ import pytest
 from plantshift.operators import order_files as files
 from plantshift.operators.prepare import clean_lines
 from plantshift.plans import exchange, preparation
-from plantshift.plans.inputs import open_network
-from plantshift.sources.csv_tables import read_csv_table, read_export, with_headers, write_csv
+from plantshift.plans.inputs import CLEAN_ORDERS, open_network
+from plantshift.session import session_settings
+from plantshift.sources.csv_tables import read_csv_table, read_export, read_order_records, with_headers, write_csv
 from plantshift.sources.tables import read_table
 from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -110,3 +111,46 @@ def test_three_plain_csv_files_are_enough_to_prepare_orders(spark, tmp_path):
     assert_same_rows(
         preparation.clean_orders(spark, data_dir).select("factory", "distance"), [("Delta", 353.3429346)] * 2
     )
+
+
+def test_csv_preparation_accounts_for_every_line(spark, tmp_path, warehouse):
+    def numbered(line_id, **values):
+        return f"{line_id},{record(**values).split(',', 1)[1]},NULL"
+
+    bad = [numbered(4, units="many"), numbered(5) + ",extra"]
+    rows = [numbered(1), numbered(1), numbered(2, date="31-02-2024"), numbered(3, product="Gum"), *bad, bad[0]]
+    texts = {
+        "orders": "\n".join([f"{ORDER_HEADER},Remark", *rows]),
+        "mapping": "Division,Product Name,Factory\nSugar,Bar,Delta",
+        "factories": "Factory,Latitude,Longitude\nDelta,35.1175,-89.971107",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    paths = [str(tmp_path / f"{name}.csv") for name in texts]
+    prepared = exchange.prepare_csv_orders(spark, str(tmp_path), *paths, warehouse)
+    assert_same_rows(
+        prepared.select("line_id", "factory", "status", "units"),
+        [
+            (1, "Delta", "clean", 2),
+            (2, "Delta", "bad_date", None),
+            (3, None, "unmapped_product", None),
+            (4, None, "bad_record", None),
+            (5, None, "bad_record", None),
+        ],
+    )
+    store = Warehouse.open(spark, warehouse)
+    assert_same_rows(store.read(exchange.MALFORMED_RECORDS).distinct(), [(4, bad[0]), (5, bad[1])])
+    assert store.read(CLEAN_ORDERS).first().remark == "NULL"
+    with pytest.raises(ValueError, match="Order Date"):
+        exchange.prepare_csv_orders(spark, str(tmp_path), paths[1], *paths[1:])
+
+
+def test_one_orders_file_is_shared_by_several_tasks_unless_values_span_lines(spark, tmp_path):
+    rows = [ORDER_HEADER, *(record(units=str(units)) for units in range(2000))]
+    (tmp_path / "plain.csv").write_text("\n".join(row.split(",", 1)[1] for row in rows))
+    (tmp_path / "broken.csv").write_text("\n".join([ORDER_HEADER, record(product='"two\nlines"')]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        records = read_order_records(spark, str(tmp_path / "plain.csv"))
+        assert records.rdd.getNumPartitions() > 4
+        assert [row.units for row in sorted(records.collect())] == list(range(2000))
+    assert read_order_records(spark, str(tmp_path / "broken.csv"), multi_line=True).first().product_name == "two\nlines"
