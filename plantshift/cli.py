@@ -19,6 +19,7 @@ from plantshift.plans import (
     preparation,
     recommendations,
     reports,
+    retraining,
     routes,
     scenarios,
     training,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     routes,
     features,
     training,
+    retraining,
     predictions,
     scenarios,
     recommendations,
@@ -110,6 +112,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif parameter.annotation is ModelSettings:
         for setting in inspect.signature(ModelSettings).parameters.values():
             _add_parameter(command, setting)
+    elif parameter.default is False:
+        command.add_argument(flag, action="store_true")
     elif parameter.default is None:
         command.add_argument(flag, nargs="+" if parameter.annotation == list[str] | None else None)
     else:

@@ -8,7 +8,6 @@ any order, and applying them twice changes nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.operators.joins import join_lookup
 from plantshift.sources.tables import LINE_VALUES, SCHEMAS
 
 VERSION_COLUMNS = ("change_id", "changed_at", "cancelled", *LINE_VALUES)
@@ -17,12 +16,12 @@ VERSION_COLUMNS = ("change_id", "changed_at", "cancelled", *LINE_VALUES)
 BY_LINE_RANGE = "line_id div 16777216"
 
 
-def as_versions(order_lines: DataFrame) -> DataFrame:
-    """Each line once, in the shape of a change that every real change is newer than."""
+def as_versions(order_lines: DataFrame, *kept: str) -> DataFrame:
+    """Each line once, in the shape of a change that every real change is newer than, and any ``kept`` columns."""
     unchanged = {name: F.lit(None).cast(SCHEMAS["order_corrections"][name]) for name in VERSION_COLUMNS}
     given = {name: F.col(name) for name in LINE_VALUES if name in order_lines.columns}
     versions = order_lines.withColumns(unchanged | given | {"cancelled": F.lit(False)})
-    return versions.select("line_id", *VERSION_COLUMNS).distinct()
+    return versions.select("line_id", *VERSION_COLUMNS, *kept).distinct()
 
 
 def newest_versions(changes: DataFrame, *extra: Column) -> DataFrame:
@@ -44,11 +43,5 @@ def live_lines(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("cancelled")).select("line_id", *LINE_VALUES, "change_id")
 
 
-def mark_changed(order_lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Add ``changed``: whether a row's line has one of the stored ``newest_versions``. Copies may be left in."""
-    changed = winners.select("line_id", F.lit(True).alias("changed"))
-    return join_lookup(order_lines, changed, ["line_id"], spread_by=[], how="left").fillna({"changed": False})
-
-
 def _stamp() -> Column:
     return F.struct("changed_at", "change_id")

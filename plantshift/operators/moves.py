@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.functions.lead_time import MILES_PER_DAY
-from plantshift.operators.features import complete_lines
+from plantshift.functions.numbers import money_total
+from plantshift.operators.features import AMOUNTS, LINE_FEATURES, complete_lines
 from plantshift.operators.joins import join_lookup
+from plantshift.operators.models import Predictor
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import number_rows
 from plantshift.operators.recommend import rank_factories, top_picks
+from plantshift.operators.scenarios import LOW_RISK, comparable
 from plantshift.sources.scratch import stage
 
 
@@ -61,6 +64,58 @@ def move_savings(what_if: DataFrame) -> DataFrame:
     return number_rows(savings, [F.round("days_saved", 4).desc(), "product_name"], "saving_rank")
 
 
+def outage_plan(book: OrderBook, what_if: DataFrame) -> DataFrame:
+    """What each factory would take over if another closed, every product going to its best-ranked other factory."""
+    extra_miles = (F.col("distance") - F.col("current_distance")) * F.col("region_lines")
+    ranking = rank_factories(what_if, line_count=F.sum("region_lines"), extra_days=F.sum(extra_miles) / MILES_PER_DAY)
+    backup = F.min_by(F.struct("factory", "risk_count", "line_count", "extra_days"), "factory_rank").alias("backup")
+    backups = ranking.where(~F.col("is_current")).groupBy("product_name", "current_factory").agg(backup)
+    profits = complete_lines(book).totals(["product_name"], "gross_profit")
+    transfers = stage(
+        backups.join(profits, "product_name")
+        .groupBy(F.col("current_factory").alias("closed_factory"), F.col("backup.factory").alias("backup_factory"))
+        .agg(
+            F.count("*").alias("products"),
+            F.count_if(F.col("backup.risk_count") > 0).alias("risky_products"),
+            F.sum("backup.line_count").alias("line_count"),
+            money_total("gross_profit").alias("gross_profit"),
+            F.sum("backup.extra_days").alias("extra_days"),
+        )
+    )
+    # A factory's own load is all that it would hand over if it closed itself.
+    own = transfers.groupBy(F.col("closed_factory").alias("backup_factory")).agg(F.sum("line_count").alias("own"))
+    growth = (F.col("line_count") / F.col("own")).alias("load_growth")
+    return transfers.join(own, "backup_factory", "left").select(*transfers.columns, growth)
+
+
+def placed_lines(book: OrderBook) -> DataFrame:
+    """Every complete line once, with its own features and its product's ``current_factory``."""
+    lines = complete_lines(book).lines("line_id", *LINE_FEATURES)
+    placed = join_lookup(lines, book.network.current_factories, ["product_name"], ["line_id"], key_source=book.rows)
+    return placed.withColumns({name: F.col(name).cast("double") for name in AMOUNTS})
+
+
+def fastest_factories(offers: DataFrame, predictor: Predictor) -> DataFrame:
+    """Per line of ``offer_sites``: its current factory and the fastest without a risky haul. Ties stay where they are.
+
+    A line's offers lie side by side, so they are reduced to one row before any shuffle.
+    """
+    scored = predictor.predict(offers.where(F.col("risk_flag") == LOW_RISK))
+    preference = F.struct(comparable(F.col("prediction")), ~F.col("is_current"), "factory")
+    chosen = scored.groupBy("line_id", "current_factory", "current_distance").agg(
+        F.max(F.when(F.col("is_current"), F.col("prediction"))).alias("current_lead_time"),
+        F.min_by(F.struct("factory", "distance", "prediction"), preference).alias("best"),
+    )
+    return chosen.withColumns(
+        {
+            "best_factory": F.col("best.factory"),
+            "best_distance": F.col("best.distance"),
+            "best_lead_time": F.col("best.prediction"),
+            "days_saved": F.col("current_lead_time") - F.col("best.prediction"),
+        }
+    ).drop("best")
+
+
 def apply_moves(mapping: DataFrame, moves: DataFrame) -> DataFrame:
     """Replace all mapping rows of each moved product by one, which remembers the ``previous_factory``."""
     moved = moves.withColumnsRenamed({"to_factory": "factory", "from_factory": "previous_factory"})

@@ -90,6 +90,25 @@ def top_picks(ranking: DataFrame) -> DataFrame:
     return winners.withColumnsRenamed({"factory": "recommended_factory", "is_current": "is_current_best"})
 
 
+def changed_picks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each product's lines, pick and score in two rankings that carry a ``line_count``, and how the pick fared."""
+    picks = [
+        top_picks(ranking)
+        .select("product_name", "line_count", "recommended_factory", "composite_score")
+        .toDF("product_name", f"lines_{state}", f"factory_{state}", f"score_{state}")
+        for state, ranking in (("before", before), ("after", after))
+    ]
+    status = (
+        F.when(F.isnull("factory_before"), "new")
+        .when(F.isnull("factory_after"), "dropped")
+        .when(F.col("factory_before") != F.col("factory_after"), "changed")
+        .otherwise("same")
+    )
+    both = picks[0].join(picks[1], "product_name", "full").fillna(0, ["lines_before", "lines_after"])
+    columns = (f"{name}_{state}" for name in ("lines", "factory", "score") for state in ("before", "after"))
+    return both.select("product_name", status.alias("status"), *columns)
+
+
 def priority_shift(what_if: DataFrame) -> DataFrame:
     """Each product's pick and score under every priority, side by side."""
     priorities = list(PRIORITY_WEIGHTS)

@@ -1,52 +1,110 @@
-"""Jobs that bring stored tables up to date with the order corrections. Both can be stopped or repeated safely."""
+"""Recurring jobs that bring stored tables up to date. Each can be stopped or repeated safely.
+
+Input tables are taken to grow only. One whose files have not changed since the last run is not read again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantshift.operators import corrections, demand
+from plantshift.functions.dates import parse_day_first, year_month
+from plantshift.operators import corrections, demand, line_store, recommend
+from plantshift.operators.line_store import LineStore
+from plantshift.operators.models import PlanningRule
+from plantshift.operators.network import NETWORK_TABLES
 from plantshift.operators.orders import OrderBook
+from plantshift.operators.scenarios import Scenarios
+from plantshift.plans.exchange import ingest_order_files
 from plantshift.plans.inputs import open_network
-from plantshift.sources.scratch import stage
-from plantshift.sources.tables import read_table
+from plantshift.sources.tables import find_table, read_table
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
 
 ORDERS = "orders"
+DEMAND_LINES = "demand_lines"
 MONTHLY_DEMAND = "monthly_demand"
+ORDERS_WITH_FILES = "orders_with_files"
+RULE_RANKING = "rule_ranking"
+RULE_RECOMMENDATIONS = "rule_recommendations"
+# The stored orders and the network that the published rule ranking was computed from.
+RANKING_BASIS = "rule_ranking_basis.json"
+
+_VERSIONS_OF = {"order_lines": line_store.ordered_versions, "order_corrections": line_store.corrected_versions}
 
 
 def upsert_order_corrections(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge corrections, new lines and cancellations into the stored order table, and return its live lines."""
-    table = VersionedTable(Warehouse.open(spark, warehouse) / ORDERS, corrections.BY_LINE_RANGE)
-    lines = corrections.as_versions(read_table(spark, data_dir, "order_lines"))
-    if table.exists():
-        lines = stage(lines.join(table.read(), "line_id", "left_anti"))
-    table.merge(lines, DataFrame.unionByName)
-    winners = stage(corrections.newest_versions(read_table(spark, data_dir, "order_corrections")))
-    table.merge(winners, corrections.merge_versions)
-    return corrections.live_lines(table.read())
+    orders = LineStore(VersionedTable(Warehouse.open(spark, warehouse) / ORDERS, corrections.BY_LINE_RANGE))
+    _take_in(orders, spark, data_dir, "order_lines")
+    _take_in(orders, spark, data_dir, "order_corrections")
+    return corrections.live_lines(orders.table.read())
 
 
 def refresh_monthly_demand(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restate the stored monthly demand report for the corrections, and show every group with how far it moved.
 
-    A warehouse without the report first gets that of the uncorrected lines. Only the months that a corrected line
-    leaves or enters are computed and written again.
+    New order lines enter the report first, so the changes shown are those of new corrections alone. The lines are
+    kept by month, and only the months that a line enters or leaves are read, computed and written again.
+    """
+    store, network = Warehouse.open(spark, warehouse), open_network(spark, data_dir)
+    lines = LineStore(VersionedTable(store / DEMAND_LINES, f"coalesce({demand.BY_MONTH}, 0)"), _demand_columns)
+    report = VersionedTable(store / MONTHLY_DEMAND, demand.BY_MONTH)
+
+    def report_with(table: str) -> DataFrame:
+        _take_in(lines, spark, data_dir, table)
+        # The report records which folder of lines it reflects for each month, so it also catches up after a stop.
+        folders = {str(month): folder for month, folder in lines.table.folders().items()}
+        stale = {int(month) for month, _ in folders.items() ^ report.sources().items()}
+        if stale or not report.exists():
+            live = OrderBook(lines.table.read(stale).where("NOT cancelled"), network, drop_copies=False)
+            report.replace(demand.monthly_demand(live), stale, sources=folders)
+        return report.read()
+
+    before = report_with("order_lines")
+    return demand.restatement(before, report_with("order_corrections"))
+
+
+def refresh_recommendations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Take landed files and corrections into the stored orders, republish the picks, and show which have changed.
+
+    Picks are the planning rule's balanced ones. A new warehouse first publishes those of the order lines alone;
+    later runs compare with the picks that were published last. ``rule_ranking`` and ``rule_recommendations`` are
+    replaced together, or not at all, and only if the orders or the network have changed. Bad file records go to
+    ``rejected_records``.
     """
-    report = VersionedTable(Warehouse.open(spark, warehouse) / MONTHLY_DEMAND, demand.BY_MONTH)
-    lines, network = read_table(spark, data_dir, "order_lines"), open_network(spark, data_dir)
-    if not report.exists():
-        report.replace(demand.monthly_demand(OrderBook.of_raw(lines, network)))
-    before = report.read()
-
-    changes = read_table(spark, data_dir, "order_corrections")
-    winners = stage(corrections.newest_versions(changes))
-    marked = corrections.mark_changed(lines, winners)
-
-    def demand_lines(kept: DataFrame, added: DataFrame) -> OrderBook:
-        return demand.dated_lines(OrderBook.of_raw(kept.unionByName(added, allowMissingColumns=True), network))
-
-    # Superseded changes count too: an earlier refresh may have put a line into their month.
-    months = report.partitions_of(demand_lines(marked.where("changed"), changes).rows)
-    corrected = demand_lines(marked.where("NOT changed"), corrections.live_lines(winners))
-    report.replace(demand.monthly_demand(corrected.where(report.partition().isin(months))), months)
-    return demand.restatement(before, report.read())
+    store = Warehouse.open(spark, warehouse)
+    orders = LineStore(VersionedTable(store / ORDERS_WITH_FILES, corrections.BY_LINE_RANGE))
+
+    def landed() -> DataFrame:
+        landings = read_table(spark, data_dir, "order_files").select("file_id", "landed_at")
+        return line_store.landed_versions(ingest_order_files(spark, data_dir, store.path).join(landings, "file_id"))
+
+    _take_in(orders, spark, data_dir, "order_lines")
+    before = store.read(RULE_RANKING) if store.has(RULE_RANKING) else _publish_ranking(orders.table, data_dir, store)
+    orders.take_in("order_files", find_table(spark, data_dir, "order_files"), landed)
+    _take_in(orders, spark, data_dir, "order_corrections")
+    return recommend.changed_picks(before, _publish_ranking(orders.table, data_dir, store))
+
+
+def _take_in(lines: LineStore, spark: SparkSession, data_dir: str, table: str) -> None:
+    source = find_table(spark, data_dir, table)
+    lines.take_in(table, source, lambda: _VERSIONS_OF[table](read_table(spark, data_dir, table)))
+
+
+def _demand_columns(versions: DataFrame) -> DataFrame:
+    date = parse_day_first(F.col("order_date")).alias("order_date")
+    kept = versions.select("line_id", "precedence", "cancelled", "order_id", "region", "units", date)
+    return kept.withColumn("year_month", year_month(F.col("order_date")))
+
+
+def _publish_ranking(orders: VersionedTable, data_dir: str, store: Warehouse) -> DataFrame:
+    """Bring the published ranking and picks up to date with the stored orders, and return the ranking."""
+    network_files = [find_table(store.spark, data_dir, name).fingerprint() for name in NETWORK_TABLES]
+    basis = {"orders": sorted(orders.folders().values()), "network": network_files}
+    if not (store / RANKING_BASIS).exists() or (store / RANKING_BASIS).read_json() != basis:
+        book = OrderBook.of_raw(corrections.live_lines(orders.read()), open_network(store.spark, data_dir))
+        what_if = Scenarios.of(book.keeping_copies()).what_if(PlanningRule())
+        with store.publish(RULE_RANKING, RULE_RECOMMENDATIONS, RANKING_BASIS) as draft:
+            ranking = draft.write(RULE_RANKING, recommend.rank_factories(what_if, line_count=F.sum("region_lines")))
+            draft.write(RULE_RECOMMENDATIONS, recommend.write_reports(ranking.repartition("product_name")))
+            (draft / RANKING_BASIS).write_json(basis)
+    return store.read(RULE_RANKING)

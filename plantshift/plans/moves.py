@@ -1,4 +1,4 @@
-"""Jobs that follow the planning rule's balanced recommendations through."""
+"""Jobs that move work between factories. Products move by the planning rule's balanced ranking."""
 
 import math
 
@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from plantshift.operators import balancing, moves
 from plantshift.operators.models import PlanningRule
-from plantshift.operators.scenarios import Scenarios
-from plantshift.operators.sizing import estimated_bytes
+from plantshift.operators.scenarios import Scenarios, mark_unseen, offer_sites
+from plantshift.operators.sizing import estimated_bytes, tasks_for
 from plantshift.plans.inputs import open_orders
-from plantshift.sources.scratch import stage
+from plantshift.plans.training import saved_model
+from plantshift.sources.scratch import interim_tables
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
 
 PRODUCT_MAPPING = "product_mapping"
+LINE_ASSIGNMENTS = "line_assignments"
+UNASSIGNED_LINES = "unassigned_lines"
+
 MAPPING_BYTES_PER_PARTITION = 128 << 20
+LINE_BYTES_PER_TASK = 8 << 20
 
 
 def factory_load_after_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +41,47 @@ def balance_factory_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return balancing.balance_load(scenarios.what_if(PlanningRule()), scenarios.sites)
 
 
+def factory_outage_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan for the loss of each factory: who takes over its products, the profit at stake, the added days and load."""
+    book = open_orders(spark, data_dir)
+    return moves.outage_plan(book, Scenarios.of(book).what_if(PlanningRule()))
+
+
+def reassign_order_lines(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Allocate every order line to the factory that a model expects to ship it soonest without a much longer haul.
+
+    Factory load plays no part. Factories that the model has never seen are not offered, and lines with such a value
+    go to ``unassigned_lines``. ``model`` is as in ``training.saved_model``.
+    """
+    store, book = Warehouse.open(spark, warehouse), open_orders(spark, data_dir)
+    fitted = saved_model(spark, data_dir, store, model)
+    with interim_tables(spark) as interim:
+        lines = interim(mark_unseen(moves.placed_lines(book), fitted.encoders))
+        store.write(UNASSIGNED_LINES, lines.where(F.isnotnull("reason")))
+        sites = fitted.encoders.known(book.network.working_sites(lines), "factory")
+        dealt = lines.where(F.isnull("reason")).repartition(tasks_for(lines, LINE_BYTES_PER_TASK), "line_id")
+        chosen = moves.fastest_factories(offer_sites(dealt, sites, book.network), fitted)
+        named = chosen.select("line_id", F.lit(fitted.name).alias("model"), *chosen.columns[1:])
+        return store.write(LINE_ASSIGNMENTS, named)
+
+
 def apply_factory_moves(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the recommended moves into the warehouse's product mapping, keeping where each product came from.
 
-    The stored mapping starts as a copy of the input one, which is never changed.
+    The stored mapping starts as a copy of the input one, which is never changed. Later runs also take over what has
+    changed in the input since, and rewrite only the partitions that differ.
     """
     store, book = Warehouse.open(spark, warehouse), open_orders(spark, data_dir)
-    mapping = book.network.mapping
+    mapping = book.network.mapping.withColumn("previous_factory", F.lit(None).cast("string"))
     partitions = max(1, math.ceil(estimated_bytes(mapping) / MAPPING_BYTES_PER_PARTITION))
     table = VersionedTable(store / PRODUCT_MAPPING, f"pmod(hash(product_name), {partitions})")
     if not table.exists():
-        table.replace(mapping.withColumn("previous_factory", F.lit(None).cast("string")))
-    table.merge(stage(moves.recommended_moves(Scenarios.of(book).what_if(PlanningRule()))), moves.apply_moves)
+        table.replace(mapping)
+    with interim_tables(spark) as interim:
+        recommended = interim(moves.recommended_moves(Scenarios.of(book).what_if(PlanningRule())))
+        wanted, stored = interim(moves.apply_moves(mapping, recommended)), table.read()
+        if differing := table.partitions_of(wanted.subtract(stored).union(stored.subtract(wanted))):
+            table.replace(wanted.where(table.partition().isin(differing)), differing)
     return table.read()

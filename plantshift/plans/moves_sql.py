@@ -35,3 +35,21 @@ FROM saved GROUP BY product_name, from_factory, to_factory"""
 MAPPING_AFTER_MOVES = f"""{_PLAN}
 SELECT product_name, to_factory AS factory, from_factory AS previous_factory FROM moves
 UNION ALL SELECT product_name, factory, NULL FROM mapping ANTI JOIN moves USING (product_name)"""
+
+OUTAGE_PLAN = f"""{WITH_RANKING},
+backups AS (
+    SELECT product_name, current_factory AS closed_factory, factory AS backup_factory, risk_count
+    FROM ranking JOIN profiles USING (product_name) WHERE priority = 'balanced' AND NOT is_current
+    QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY factory_rank) = 1
+),
+taken AS (
+    SELECT backups.*, gross_profit, there.predicted_lead_time - here.predicted_lead_time AS days
+    FROM (SELECT DISTINCT line_id, product_name, region, gross_profit FROM usable) JOIN backups USING (product_name)
+        JOIN what_if AS here USING (product_name, region) JOIN what_if AS there USING (product_name, region)
+    WHERE here.factory = closed_factory AND there.factory = backup_factory
+)
+SELECT closed_factory, backup_factory, count(DISTINCT product_name) AS products,
+    count(DISTINCT product_name) FILTER (risk_count > 0) AS risky_products, count(*) AS line_count,
+    sum(gross_profit)::DECIMAL(28, 4) AS gross_profit, sum(days) AS extra_days,
+    count(*) / (SELECT sum(profiles.line_count) FROM profiles WHERE current_factory = backup_factory) AS load_growth
+FROM taken GROUP BY closed_factory, backup_factory"""

@@ -35,6 +35,10 @@ class VersionedTable:
         """The number of the last stream batch merged in, or -1."""
         return self._manifest()["batch"]
 
+    def sources(self) -> dict[str, str]:
+        """What the writers have recorded, by name, about the input that the table reflects."""
+        return self._manifest().get("sources", {})
+
     def partition(self) -> Column:
         """The partition that a row belongs to."""
         return F.pmod(F.expr(self._manifest()["partition_by"]), F.lit(MAX_PARTITIONS))
@@ -71,7 +75,13 @@ class VersionedTable:
         ]
         return self.location.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        batch: int | None = None,
+        sources: dict[str, str] | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of the given partitions (default: all). Those without rows vanish."""
         manifest = self._manifest()
         version = manifest["version"] + 1
@@ -91,6 +101,8 @@ class VersionedTable:
         manifest |= {"version": version, "schema": rows.schema.jsonValue(), "folders": kept | written}
         if batch is not None:
             manifest["batch"] = batch
+        if sources is not None:
+            manifest["sources"] = sources
         self._manifest_file(version).write_json(manifest)
 
     def merge(

@@ -1,8 +1,11 @@
-from plantshift.plans import maintenance, maintenance_sql
+import pytest
+
+from plantshift.operators import recommend
+from plantshift.plans import maintenance, maintenance_sql, moves
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import awkward_tables, change, line, write_tables
+from tests.tables import awkward_tables, change, line, made_at, write_tables
 
 
 def test_corrections_may_come_in_any_order_and_more_than_once(spark, awkward, tmp_path, warehouse):
@@ -43,3 +46,65 @@ def test_a_refresh_rewrites_only_touched_months_and_drops_vanished_groups(spark,
     refresh("moved on", [*changes, change(3, line_id=3, day=2, order_date="5-5-2025")])
     assert_same_rows(report.read().drop("region"), [("2025-01", 1, 2), ("2025-03", 1, 2), ("2025-05", 1, 2)])
     assert january in report.folders().values()
+
+
+def test_lines_added_between_refreshes_reach_the_report(spark, tmp_path, warehouse):
+    lines = [line(1, order_date="5-1-2025"), line(2, order_date="5-2-2025")]
+    added = [line(10 + month, order_date=f"6-{month}-2025") for month in (1, 2, 3)]
+    changes = [change(1, line_id=1, day=1, order_date="5-1-2025", units=5)]
+    for known in (lines, lines + added):
+        folder = write_tables(tmp_path / "data", order_lines=known, order_corrections=changes)
+        maintenance.refresh_monthly_demand(spark, folder, warehouse)
+    report = VersionedTable(Warehouse.open(spark, warehouse) / maintenance.MONTHLY_DEMAND)
+    assert_same_rows(report.read().drop("region"), [("2025-01", 2, 7), ("2025-02", 2, 4), ("2025-03", 1, 2)])
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (maintenance.upsert_order_corrections, maintenance.ORDERS),
+        (maintenance.refresh_monthly_demand, maintenance.MONTHLY_DEMAND),
+    ],
+)
+def test_changes_that_were_applied_before_rewrite_nothing(spark, tmp_path, warehouse, job, name):
+    far = 1 << 30
+    lines = [line(1), line(far, order_date="5-6-2025")]
+    changes = [change(1, line_id=1, day=1, units=5), change(2, line_id=far, day=2, order_date="5-6-2025", units=9)]
+    table = VersionedTable(Warehouse.open(spark, warehouse) / name)
+
+    def folders_after(delivery, log):
+        job(spark, write_tables(tmp_path / delivery, order_lines=lines, order_corrections=log), warehouse)
+        return set(table.folders().values())
+
+    first = folders_after("first", changes[:1])
+    assert folders_after("again", changes[:1]) == first
+    assert len(folders_after("more", changes) - first) == 1
+
+
+def test_products_added_between_runs_reach_the_stored_mapping(spark, tmp_path, warehouse):
+    lines = [line(1), line(2, product_name="Drop")]
+    for mapping in (made_at(Bar="West"), made_at(Bar="West", Drop="East", Gum="south")):
+        folder = write_tables(tmp_path / "data", order_lines=lines, product_factories=mapping)
+        stored = moves.apply_factory_moves(spark, folder, warehouse)
+    assert_same_rows(stored, [("Bar", "East", "West"), ("Drop", "East", None), ("Gum", "south", None)])
+
+
+def test_a_failed_or_repeated_refresh_leaves_the_recommendations_alone(spark, awkward, warehouse, monkeypatch):
+    store, write_reports = Warehouse.open(spark, warehouse), recommend.write_reports
+
+    def crash_once_published(ranking):
+        if store.has(maintenance.RULE_RANKING):
+            raise RuntimeError("power cut")
+        return write_reports(ranking)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(recommend, "write_reports", crash_once_published)
+        maintenance.refresh_recommendations(spark, awkward, warehouse)
+    earlier = store.read(maintenance.RULE_RECOMMENDATIONS).select("product_name", "recommended_factory")
+
+    changed = maintenance.refresh_recommendations(spark, awkward, warehouse)
+    assert_matches_sql(changed, awkward, maintenance_sql.CHANGED_PICKS)
+    assert_same_rows(earlier, changed.select("product_name", "factory_before").dropna())
+    written = store.root.fingerprint()
+    assert {row.status for row in maintenance.refresh_recommendations(spark, awkward, warehouse).collect()} == {"same"}
+    assert store.root.fingerprint() == written
