@@ -1,8 +1,9 @@
 """Toxicity categories from a chain of linear classifiers.
 
-Each category has a logistic model over the words present in a text and the probabilities of the categories before
-it. In training those probabilities are out-of-fold predictions, so a later model learns how far to trust the
-earlier ones on texts that they have not seen. Words can only raise a probability: padding does not hide abuse.
+Each category has a logistic model over the terms present in a text, its words and their stems, and over the
+probabilities of the categories before it. In training those probabilities are out-of-fold predictions, so a later
+model learns how far to trust the earlier ones on texts that they have not seen. Terms can only raise a probability,
+so padding does not hide abuse.
 """
 
 from collections.abc import Sequence
@@ -10,16 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.llm.batches import append_columns, list_array, list_values, offsets_of, owners_of
+from plantshift.llm.batches import append_columns, list_array, list_values, offsets_of, owners_of, ranges
 from plantshift.llm.logistic import fit_logistic, sigmoid
-from plantshift.llm.words import ALPHANUMERIC, distinct_pairs, split_words
+from plantshift.llm.words import ALPHANUMERIC, Words, distinct_pairs, scramble, split_words, text_bytes
+from plantshift.sources.scratch import interim_tables
 
-WORDS_PER_STEP = 16
-# A word is taken up if the positives it leaves unexplained exceed this count plus so many standard errors.
-MIN_EXCESS, MIN_STANDARD_ERRORS = 1.5, 4.0
+# The stems of a word are its beginnings of these lengths, which it shares with its inflections.
+STEM_BYTES = (4, 5, 6, 7)
+TERMS_PER_STEP = 16
+_ENTRIES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -28,45 +32,55 @@ class ChainSettings:
 
     max_rows: int = 10_000
     folds: int = 3
-    max_words: int = 512
+    max_terms: int = 512
     ridge: float = 0.1
 
 
 @dataclass(frozen=True)
-class WordPresence:
-    """Which words occur in which of some texts: ``texts[i]`` has the word ``vocabulary[words[i]]``, a hash."""
+class TermPresence:
+    """Which terms occur in which of some texts: text ``texts[i]`` has the term ``vocabulary[terms[i]]``, a hash."""
 
     n_texts: int
     vocabulary: np.ndarray
     texts: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "WordPresence":
+    def of(cls, texts: pa.Array, wanted: np.ndarray | None = None) -> "TermPresence":
+        """All terms of the texts, or only the ``wanted`` ones."""
         words = split_words(texts, ALPHANUMERIC)
-        pairs = distinct_pairs(owners_of(words.counts), words.codes)
-        return cls(len(texts), words.vocabulary_hashes().view(np.int64), *pairs)
+        hashes, present = _terms_of(words)
+        if wanted is not None:
+            present[present] = pc.is_in(hashes[present], pa.array(wanted)).to_numpy(zero_copy_only=False)
+        coded, term_counts = pa.array(hashes[present]).dictionary_encode(), present.sum(axis=1)
+        owners, codes = distinct_pairs(owners_of(words.counts), words.codes)
+        terms = coded.indices.to_numpy()[ranges(offsets_of(term_counts)[codes], term_counts[codes])]
+        return cls(len(texts), coded.dictionary.to_numpy(), *distinct_pairs(owners.repeat(term_counts[codes]), terms))
 
     def matrix(self, hashes: np.ndarray) -> np.ndarray:
-        """One column of zeros and ones for each of some sorted word hashes."""
-        wanted = np.flatnonzero(np.isin(self.vocabulary, hashes)[self.words])
+        """One column of zeros and ones for each of some sorted term hashes."""
+        wanted = np.flatnonzero(np.isin(self.vocabulary, hashes)[self.terms])
         matrix = np.zeros((self.n_texts, len(hashes)), bool)
-        matrix[self.texts[wanted], np.searchsorted(hashes, self.vocabulary[self.words[wanted]])] = True
+        matrix[self.texts[wanted], np.searchsorted(hashes, self.vocabulary[self.terms[wanted]])] = True
         return matrix
 
-    def sum_by_word(self, text_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.words, text_values[self.texts], len(self.vocabulary))
+    def sum_by_term(self, text_values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(self.vocabulary))
+        for start in range(0, len(self.terms), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            totals += np.bincount(self.terms[part], text_values[self.texts[part]], len(totals))
+        return totals
 
 
 @dataclass(frozen=True)
 class ChainLink:
-    """A category's words, and its weights: the bias, those of the earlier categories, then those of the words."""
+    """A category's terms, and its weights: the bias, those of the earlier categories, then those of the terms."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
-    def predict(self, presence: WordPresence, earlier: list[np.ndarray]) -> np.ndarray:
-        return sigmoid(_features(presence, earlier, self.words) @ self.weights)
+    def predict(self, presence: TermPresence, earlier: list[np.ndarray]) -> np.ndarray:
+        return sigmoid(_features(presence, earlier, self.terms) @ self.weights)
 
 
 @dataclass(frozen=True)
@@ -74,7 +88,8 @@ class ClassifierChain:
     links: dict[str, ChainLink]
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        presence, chances = WordPresence.of(texts), []
+        presence = TermPresence.of(texts, np.concatenate([link.terms for link in self.links.values()]))
+        chances = []
         for link in self.links.values():
             chances.append(link.predict(presence, chances))
         return chances
@@ -96,20 +111,23 @@ def fit_chain(
     A category without any positive row gets probability 0 for every text.
     """
 
-    def word_lists(texts: pa.Array) -> tuple[pa.Array]:
-        presence = WordPresence.of(texts)
+    def term_lists(texts: pa.Array) -> tuple[pa.Array]:
+        presence = TermPresence.of(texts)
         offsets = offsets_of(np.bincount(presence.texts, minlength=len(texts)))
-        return (list_array(offsets, presence.vocabulary[presence.words]),)
+        return (list_array(offsets, presence.vocabulary[presence.terms]),)
 
     labels = F.array(*(F.coalesce(F.col(category).cast("int"), F.lit(-1)) for category in categories))
-    rows = append_columns(labelled.select("text", labels.alias("labels")), ["text"], word_lists, "words array<long>")
-    distinct = rows.select(F.sort_array("words").alias("words"), "labels").distinct()
-    sample = distinct.orderBy(F.xxhash64("words"), "labels").limit(settings.max_rows).toArrow()
-
-    hashes, counts = list_values(sample["words"])
-    coded = pa.array(hashes).dictionary_encode()
-    presence = WordPresence(len(sample), coded.dictionary.to_numpy(), owners_of(counts), coded.indices.to_numpy())
-    folds = np.arange(len(sample)) % settings.folds
+    rows = append_columns(labelled.select("text", labels.alias("labels")), ["text"], term_lists, "terms array<long>")
+    distinct = rows.select(F.sort_array("terms").alias("terms"), "labels").distinct()
+    with interim_tables(labelled.sparkSession) as interim:
+        drawn = interim(distinct.withColumn("draw", F.xxhash64("terms", "labels")))
+        last = drawn.select("draw").orderBy("draw").limit(settings.max_rows).agg(F.max("draw")).scalar()
+        sample = drawn.where(F.col("draw") <= last).toArrow()
+
+    coded = pc.list_flatten(sample["terms"]).dictionary_encode().combine_chunks()
+    owners = np.arange(len(sample), dtype=np.int32).repeat(pc.list_value_length(sample["terms"]).to_numpy())
+    presence = TermPresence(len(sample), coded.dictionary.to_numpy(), owners, coded.indices.to_numpy())
+    folds = sample["draw"].to_numpy() % settings.folds
     links, out_of_fold = {}, []
     for category, truth in zip(categories, list_values(sample["labels"])[0].reshape(-1, len(categories)).T):
         links[category] = _fit_link(presence, out_of_fold, truth, truth >= 0, settings)
@@ -132,30 +150,49 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 
 
 def _fit_link(
-    presence: WordPresence, earlier: list[np.ndarray], truth: np.ndarray, used: np.ndarray, settings: ChainSettings
+    presence: TermPresence, earlier: list[np.ndarray], truth: np.ndarray, used: np.ndarray, settings: ChainSettings
 ) -> ChainLink:
-    """Stepwise logistic regression on the ``used`` rows: add the words that best explain the missed positives."""
-    words, tried = np.empty(0, np.int64), np.zeros(len(presence.vocabulary), bool)
+    """Stepwise logistic regression on the ``used`` rows: add the terms that best explain the missed positives."""
+    terms, tried = np.empty(0, np.int64), np.zeros(len(presence.vocabulary), bool)
     if not (truth[used] > 0).any():
-        return ChainLink(words, np.array([-np.inf] + [0.0] * len(earlier)))
+        return ChainLink(terms, np.array([-np.inf] + [0.0] * len(earlier)))
     while True:
-        features = _features(presence, earlier, words)
+        features = _features(presence, earlier, terms)
         weights = fit_logistic(features[used], truth[used] > 0, settings.ridge)
         raising = weights[1 + len(earlier) :] > 0
         if not raising.all():
-            words = words[raising]
+            terms = terms[raising]
             continue
         chances = sigmoid(features @ weights)
-        excess = presence.sum_by_word(used * ((truth > 0) - chances))
-        noise = MIN_EXCESS + MIN_STANDARD_ERRORS * np.sqrt(presence.sum_by_word(used * chances * (1 - chances)))
-        telling = np.flatnonzero((excess > noise) & ~tried)
-        room = min(WORDS_PER_STEP, settings.max_words - len(words))
-        chosen = telling[np.argsort(-(excess / noise)[telling], kind="stable")[:room]]
+        excess = presence.sum_by_term(used * ((truth > 0) - chances))
+        surprise = _surprise(excess, presence.sum_by_term(used * chances * (1 - chances)))
+        telling = np.flatnonzero((surprise > np.log1p(len(surprise))) & ~tried)
+        best_first = telling[np.lexsort((presence.vocabulary[telling], -surprise[telling].round(6)))]
+        chosen = best_first[: min(TERMS_PER_STEP, settings.max_terms - len(terms))]
         if not len(chosen):
-            return ChainLink(words, weights)
+            return ChainLink(terms, weights)
         tried[chosen] = True
-        words = np.union1d(words, presence.vocabulary[chosen])
+        terms = np.union1d(terms, presence.vocabulary[chosen])
 
 
-def _features(presence: WordPresence, earlier: list[np.ndarray], words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(presence.n_texts), *earlier, presence.matrix(words)])
+def _surprise(excess: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of Bennett's bound on the chance that a harmless term has so many excess positives.
+
+    Among ``n`` harmless terms, hardly any exceeds ``log(n)``.
+    """
+    excess = np.maximum(excess, 0)
+    return (variance + excess) * np.log1p(excess / (variance + 1e-9)) - excess
+
+
+def _features(presence: TermPresence, earlier: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(presence.n_texts), *earlier, presence.matrix(terms)])
+
+
+def _terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A row per distinct word: the hashes of the word and of its stems, and which of them it is long enough to have."""
+    data, offsets = text_bytes(words.vocabulary)
+    stem, hashes = np.zeros(len(words.vocabulary), np.uint64), [words.vocabulary_hashes()]
+    for length in range(1, max(STEM_BYTES) + 1):
+        stem = scramble(stem + data.take(offsets[:-1] + length - 1, mode="clip"))
+        hashes += [stem] * (length in STEM_BYTES)
+    return np.column_stack(hashes).view(np.int64), np.diff(offsets)[:, None] >= (0, *STEM_BYTES)

@@ -23,7 +23,7 @@ def labelled(spark):
         insult, threat = draw.random() < 0.15, draw.random() < 0.1
         words = prose(draw, 30, 300) + [draw.choice(["dolt", "oaf"])] * insult + ["thump"] * threat
         rows.append((" ".join(words), int(insult), int(threat), 0, int(insult or threat)))
-    return with_clutter(small_table(spark, rows + rows[:50], LABELLED), "words", "labels")
+    return with_clutter(small_table(spark, rows + rows[:50], LABELLED), "terms", "labels")
 
 
 def test_held_out_documents_are_judged_accurately(spark, corpus, tmp_path):
@@ -38,7 +38,7 @@ def test_held_out_documents_are_judged_accurately(spark, corpus, tmp_path):
 
 def test_later_categories_rest_on_earlier_ones_and_padding_hides_nothing(spark, labelled):
     chain = fit_chain(labelled, CATEGORIES)
-    assert len(chain.links["toxic"].words) == 0 and min(chain.links["toxic"].weights[1:3]) > 3
+    assert len(chain.links["toxic"].terms) == 0 and min(chain.links["toxic"].weights[1:3]) > 3
     padding = " ".join(prose(random.Random(1), 300_000, 300))
     texts = ["You OAF!", "You OAF!", "a thump", f"{padding} dolt", padding, "", None]
     rows = by_id(score_toxicity(with_clutter(documents(spark, texts), "toxic_probability"), chain))
