@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,19 +47,24 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder and returns a table."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_") and _is_job(job)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
-    job = all_jobs()[options["job"]]
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    description: str = "Decide which factory should make each product.",
+) -> int:
+    jobs = all_jobs(modules)
+    options = vars(_parser(jobs, description).parse_args(arguments))
+    job = jobs[options["job"]]
     keywords = {
         name: _model_settings(options) if name == "settings" else options[name]
         for name in list(inspect.signature(job).parameters)[1:]
@@ -90,10 +96,10 @@ def _model_settings(options: dict) -> ModelSettings:
     return ModelSettings(**{field.name: options[field.name] for field in fields(ModelSettings)})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="plantshift", description="Decide which factory should make each product.")
+def _parser(jobs: dict[str, Callable[..., DataFrame]], purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="plantshift", description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="plantshift-")
+        folder = str(Location(spark, tempfile.gettempdir()).new_temporary_folder("plantshift"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return Location(spark, folder)
