@@ -5,19 +5,22 @@ connected are not compared. No task sees more than two blocks of a group at a ti
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantshift.llm.batches import run_offsets, whole_runs
 from plantshift.llm.selection import join_stored
 from plantshift.sources.scratch import Stage
 
-# About so many members of a split group are sent to all its blocks, and tie the blocks' components together.
-ANCHORS = 16
+# About so many members of a split group lead all of its blocks, and tie the blocks' components together.
+LEADERS = 16
+# Comparing this many blocks with a whole group costs no more than another pass with better leaders.
+FEW_BLOCKS = 2
 
 # Whether one member matches each of some others; members are named by position.
 Matches = Callable[[int, np.ndarray], np.ndarray]
@@ -30,42 +33,68 @@ def spanning_links(
     """Links ``id, root`` with the same components as all matching pairs within the groups.
 
     ``members`` is a stored table of ``group, id, weight``, and ``payloads`` has the ``id, payload`` from which
-    ``matcher`` judges pairs. A group heavier than ``block_weight`` is dealt into blocks that share a few anchors,
-    which settles a mass of near copies in linear time. Whatever then lies outside the group's largest component is
-    compared with the whole group, one pair of blocks per cell, so no link is lost.
+    ``matcher`` judges pairs. A group heavier than ``block_weight`` takes up to three passes:
+
+    1. Its blocks share some random leaders. That settles, in linear time, a mass of members that match each other.
+    2. They share the members that matched most, which does the same for a mass of variants of one original.
+    3. What still lies outside the largest component meets the whole group, block by block, so no link is lost.
     """
-    blocks_needed = _blocks(F.sum("weight"), block_weight)
-    totals = members.groupBy("group").agg(blocks_needed.alias("blocks"), F.count("*").alias("n"))
-    split_groups = stage(totals.where(F.col("blocks") > 1))
-    sized = join_stored(members, split_groups, "group", "left").fillna({"blocks": 1, "n": 1})
-    is_anchor = F.pmod(F.xxhash64("id", "group"), "n") < ANCHORS
-    blocks = F.when(is_anchor, _numbers_below(F.col("blocks"))).otherwise(F.array(_dealt_into(F.col("blocks"))))
-    dealt = sized.select("group", "id", "weight", is_anchor.alias("leads"), F.explode(blocks).alias("block"))
-    cells = dealt.withColumns({"cell": F.xxhash64("group", "block"), "root": F.col("id")}).drop("block")
-    linked = stage(_link_cells(stage(cells), payloads, matcher))
-    links = linked.select("id", "root")
-    if split_groups.isEmpty():
-        return links
-    open_cells = stage(_cells_across_blocks(join_stored(linked, split_groups, "group", "semi"), block_weight, stage))
-    if open_cells.isEmpty():
-        return links
-    return links.union(_link_cells(open_cells, payloads, matcher).select("id", "root"))
-
-
-def _cells_across_blocks(linked: DataFrame, block_weight: int, stage: Stage) -> DataFrame:
-    """Cells in which every member outside its group's largest component, the core, meets every other member."""
-    # An anchor may have reached different roots in different blocks; any one of them is in its component.
-    members = stage(linked.groupBy("group", "id", "weight").agg(F.min("root").alias("root")))
+    passes = []
+
+    def link(cells: DataFrame) -> DataFrame:
+        passes.append(stage(_link_cells(stage(cells), payloads, matcher)))
+        return passes[-1]
+
+    totals = members.groupBy("group").agg(_blocks(F.sum("weight"), block_weight), F.count("*"))
+    split_groups = stage(totals.toDF("group", "blocks", "size").where(F.col("blocks") > 1))
+    sized = join_stored(members, split_groups, "group", "left").fillna({"blocks": 1, "size": 1})
+    drawn = F.pmod(F.xxhash64("id", "group"), "size") < LEADERS
+    linked = link(_led_blocks(sized.withColumn("root", F.col("id")), drawn, F.col("blocks")))
+
+    if not split_groups.isEmpty():
+        unsettled = stage(_unsettled(join_stored(linked, split_groups, "group", "semi"), block_weight, stage))
+        if not unsettled.where(F.col("open_blocks") > FEW_BLOCKS).isEmpty():
+            blocks = F.col("open_blocks") + F.col("core_blocks")
+            linked = link(_led_blocks(_mark_hubs(unsettled, stage), F.col("is_hub"), blocks))
+            unsettled = stage(_unsettled(linked, block_weight, stage))
+        if not unsettled.isEmpty():
+            link(_pairs_of_blocks(unsettled))
+    return reduce(DataFrame.union, (found.select("id", "root") for found in passes))
+
+
+def _led_blocks(members: DataFrame, leads: Column, blocks: Column) -> DataFrame:
+    """One cell per block: leaders go to all of their group's blocks, and the others to one."""
+    entered = F.when(leads, _numbers_below(blocks)).otherwise(F.array(_dealt_into(blocks)))
+    dealt = members.select("group", "id", "weight", "root", leads.alias("leads"), F.explode(entered).alias("block"))
+    return dealt.withColumn("cell", F.xxhash64("group", "block")).drop("block")
+
+
+def _unsettled(linked: DataFrame, block_weight: int, stage: Stage) -> DataFrame:
+    """The members of groups with several roots. The heaviest root is the ``core``, and all other members are open."""
+    # A leader may have reached different roots in different blocks; any one of them is in its component.
+    merged = linked.groupBy("group", "id", "weight").agg(F.min("root").alias("root"), F.sum("finds").alias("finds"))
+    members = stage(merged)
     components = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     groups = components.groupBy("group").agg(
         F.max_by("root", F.struct("weight", "root")).alias("core"),
         _blocks(F.max("weight"), block_weight).alias("core_blocks"),
         _blocks(F.sum("weight") - F.max("weight"), block_weight).alias("open_blocks"),
     )
-    open_blocks, core_blocks, block = F.col("open_blocks"), F.col("core_blocks"), F.col("block")
-    unsettled = join_stored(members, stage(groups.where(open_blocks > 0)), "group")
+    return join_stored(members, stage(groups.where(F.col("open_blocks") > 0)), "group")
+
+
+def _mark_hubs(members: DataFrame, stage: Stage) -> DataFrame:
+    """Add ``is_hub`` for the members that matched the most others. Each task offers only its own best few."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("finds"), "id"))
+    hubs = members.select("group", "id", place.alias("place")).where(F.col("place") <= LEADERS)
+    return join_stored(members, stage(hubs), ["group", "id"], "left").withColumn("is_hub", F.col("place").isNotNull())
+
+
+def _pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """One cell for each block of open members with each other block."""
     in_core = F.col("root") == F.col("core")
-    placed = unsettled.withColumn(
+    open_blocks, core_blocks, block = F.col("open_blocks"), F.col("core_blocks"), F.col("block")
+    placed = members.withColumn(
         "block", F.when(in_core, open_blocks + _dealt_into(core_blocks)).otherwise(_dealt_into(open_blocks))
     )
     partners = _numbers_below(F.when(in_core, open_blocks).otherwise(open_blocks + core_blocks))
@@ -79,25 +108,28 @@ def _link_cells(cells: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "cell"):
-            roots, payload = batch["root"].to_numpy().copy(), batch["payload"]
+            roots, finds, payload = batch["root"].to_numpy().copy(), np.zeros(len(batch), np.int64), batch["payload"]
             for start, end in pairwise(run_offsets(batch["cell"].to_numpy())):
                 if end - start > 1:
-                    roots[start:end] = _merge_roots(roots[start:end], matcher(payload[start:end]))
-            yield batch.drop_columns(["cell", "payload", "root"]).append_column("root", pa.array(roots))
+                    roots[start:end], finds[start:end] = _flood(roots[start:end], matcher(payload[start:end]))
+            passed_on = batch.drop_columns(["cell", "payload", "root"])
+            yield passed_on.append_column("root", pa.array(roots)).append_column("finds", pa.array(finds))
 
     rows = join_stored(payloads, cells, "id").repartition("cell").sortWithinPartitions("cell", F.desc("leads"), "id")
-    return rows.mapInArrow(link, rows.drop("cell", "payload", "root").schema.add("root", "long"))
+    return rows.mapInArrow(link, rows.drop("cell", "payload", "root").schema.add("root", "long").add("finds", "long"))
 
 
-def _merge_roots(roots: np.ndarray, matches: Matches) -> np.ndarray:
-    """Flood one component after the other, comparing each member only with those that are not yet reached."""
-    merged = np.empty_like(roots)
+def _flood(roots: np.ndarray, matches: Matches) -> tuple[np.ndarray, np.ndarray]:
+    """Each member's new root, and how many it matched. It is compared only with those that are not yet reached."""
+    merged, finds = np.empty_like(roots), np.zeros_like(roots)
     classes = np.unique(roots, return_inverse=True)[1]
     class_reached = np.zeros(len(roots), bool)
     waiting, frontier = np.arange(len(roots)), []
     while len(waiting):
         if frontier:
-            found = waiting[matches(frontier.pop(), waiting)]
+            member = frontier.pop()
+            found = waiting[matches(member, waiting)]
+            finds[member] = len(found)
         else:
             found, root = waiting[:1], roots[waiting[0]]
         if len(found):
@@ -106,7 +138,7 @@ def _merge_roots(roots: np.ndarray, matches: Matches) -> np.ndarray:
             merged[waiting[reached]] = root
             frontier.extend(waiting[reached])
             waiting = waiting[~reached]
-    return merged
+    return merged, finds
 
 
 def _blocks(weight: Column, block_weight: int) -> Column:

@@ -27,7 +27,7 @@ MATRIX_CELLS = 1 << 21
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """The fit reads a sample of about ``rows_per_language`` labelled rows of each language, and never more than that.
+    """The fit draws about ``rows_per_language`` labelled rows of each language, however many there are.
 
     The ``landmarks`` are shared evenly among the languages, with two at least for each.
     """

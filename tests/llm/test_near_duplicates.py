@@ -75,11 +75,16 @@ def test_collisions_are_binomial_in_the_similarity():
     assert min(collisions) >= join.match_threshold()
 
 
-def test_a_mass_of_copies_costs_links_in_proportion(spark):
+@pytest.mark.parametrize("originals, most_links", [(range(3000), 4_000), ([1234], 8_000)])
+def test_a_mass_of_copies_or_of_variants_costs_links_in_proportion(spark, originals, most_links):
+    def through_an_original(ids):
+        is_original = np.isin(ids.to_numpy(), originals)
+        return lambda one, others: is_original[one] | is_original[others]
+
     members = stage(spark.range(3000).selectExpr("0L AS group", "id", "1 AS weight"))
     payloads = spark.range(3000).selectExpr("id", "id AS payload")
-    links = spanning_links(members, payloads, lambda _: lambda one, others: others >= 0, 100, stage)
-    assert links.count() < 4000
+    links = spanning_links(members, payloads, through_an_original, 100, stage)
+    assert links.count() < most_links
     assert_same_rows(connected_components(links, stage), [(number, 0) for number in range(1, 3000)])
 
 
