@@ -43,12 +43,14 @@ class Finder:
     ``well_formed`` tests the format or checksum, ``listed`` and ``stop_list`` are gazetteer patterns for the value,
     and ``cues`` are words that announce it. Texts that do not match ``needs`` are not searched. The matches of a
     ``base`` finder are personal data exactly if they are well formed, whatever the other labelers say.
+
+    Reliabilities are estimated as if labelers erred independently, so a gazetteer must not just repeat the format.
     """
 
     kind: str
     pattern: str
-    listed: str
     cues: str
+    listed: str | None = None
     well_formed: Callable[[Column], Column] | None = None
     stop_list: str | None = None
     needs: str | None = "[0-9]"
@@ -83,7 +85,7 @@ class Finder:
         votes = {
             "format": _vote(self.well_formed(value), 1, -1) if self.well_formed else F.lit(0),
             "boundary": _vote(before.rlike(r"[\p{L}0-9/]\z") | after.rlike(r"^(?:[\p{L}/]|[.,][0-9])"), -1),
-            "gazetteer": _vote(value.rlike(self.listed), 1, -1),
+            "gazetteer": _vote(value.rlike(self.listed), 1, -1) if self.listed else F.lit(0),
             "stop_list": _vote(value.rlike(self.stop_list), -1) if self.stop_list else F.lit(0),
             "cue": _vote(before.rlike(_announced_by(self.cues)), 1),
             "counter_cue": _vote(before.rlike(_announced_by(COUNTER_CUES)), -1),
@@ -174,7 +176,6 @@ FINDERS = (
     Finder(
         "phone",
         r"(?<![0-9-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
-        listed=r"^\(?[2-9][0-8]",
         cues=PHONE_CUES,
         well_formed=lambda value: value.rlike(r"^\(?[2-9][0-9]{2}\W+[2-9]"),
         stop_list=r"^\(?8(?:00|33|44|55|66|77|88)",
@@ -182,7 +183,6 @@ FINDERS = (
     Finder(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        listed="^(?:[0-6]|7[0-7])",
         cues="social security|ssn",
         well_formed=lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
     ),

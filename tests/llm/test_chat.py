@@ -63,10 +63,8 @@ def test_any_turns_can_be_read_back(spark, template):
     draw = random.Random(6)
     bits = ["</s>", "[INST]", "[/INST]", "<s>", "<|end|>", "&", "&amp;", "&#60;", "/s>", "<", "[", "\n", "😀", "\ufeff"]
     roles = ["user", "assistant", "assistant", None, "[/INST]"]
-    turns = [
-        (draw.randrange(60), draw.choice([None, 0, 1, 2]), draw.choice(roles), "".join(draw.choices(bits, k=n % 6)) or None)
-        for n in range(200)
-    ]
+    texts = ["".join(draw.choices(bits, k=number % 6)) or None for number in range(200)]
+    turns = [(draw.randrange(60), draw.choice([None, 0, 1, 2]), draw.choice(roles), text) for text in texts]
     turns += [*turns[:10], (60, 0, "assistant", "long " * 400_000)]
     expected = []
     for conversation in {turn[0] for turn in turns}:
@@ -74,8 +72,8 @@ def test_any_turns_can_be_read_back(spark, template):
         trained = "".join(text for *_, role, text in own if role == "assistant")
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         expected.append((conversation, len(own), sha256(said), len(trained), sha256(trained)))
-    audit = queries.chat_format_audit(small_table(spark, turns, "conv_id long, turn long, role string, text string"), template)
-    assert_same_rows(audit.drop("formatted_chars"), expected)
+    rows = small_table(spark, turns, "conv_id long, turn long, role string, text string")
+    assert_same_rows(queries.chat_format_audit(rows, template).drop("formatted_chars"), expected)
 
 
 def test_the_job_formats_every_conversation_without_python(spark, sample):

@@ -22,7 +22,7 @@ def test_every_stage_acts_on_what_was_planted_for_it(spark, sample, tmp_path):
     original, long, plain, item = fresh(200), fresh(3_000), fresh(50), items["text"][0].as_py()
     texts = [None, "1234 5678", original, original, f"{original} more", f"{fresh(60)} {item}", f"{long} {item}"]
     texts.append(f"{plain} someone@example.org")
-    planted = [{"doc_id": 10**6 + number, "text": text, "n_chars": len(text or "")} for number, text in enumerate(texts)]
+    planted = [{"doc_id": 10**6 + n, "text": text, "n_chars": len(text or "")} for n, text in enumerate(texts)]
     pq.write_table(pa.concat_tables([docs, pa.Table.from_pylist(planted, docs.schema)]), tmp_path / "documents.parquet")
     pq.write_table(items, tmp_path / "benchmark.parquet")
 

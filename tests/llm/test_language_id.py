@@ -40,7 +40,8 @@ def test_with_every_row_as_a_landmark_it_is_exact_kernel_ridge_regression(spark)
     gram = np.array([[kernel(a, b) for _, b, _ in SENTENCES] for _, a, _ in SENTENCES])
     marks = np.array([[lang == wanted for wanted in ("de", "en", "ru")] for *_, lang in SENTENCES], float)
     outputs = np.array([kernel(text, b) for _, b, _ in SENTENCES]) @ np.linalg.solve(gram + ridge * np.eye(5), marks)
-    row = identify_languages(documents(spark, [text]), fit_language_model(small_table(spark, SENTENCES, LABELLED))).first()
+    model = fit_language_model(small_table(spark, SENTENCES, LABELLED))
+    row = identify_languages(documents(spark, [text]), model).first()
     assert row.lang_pred == ("de", "en", "ru")[outputs.argmax()]
     assert row.score == pytest.approx(outputs.max() / outputs.clip(0).sum(), abs=1e-3)
 

@@ -107,7 +107,8 @@ def test_repeated_and_missing_ids_and_other_columns_when_dropping(spark):
     docs = with_clutter(small_table(spark, rows, "doc_id long, text string"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(1, "a b"), (3, "the greater"), (None, "a b"), (4, None), (5, None)])
+    expected = [(1, "a b"), (3, "the greater"), (None, "a b"), (4, None), (5, None)]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_no_documents_give_no_groups_and_hopeless_settings_are_refused(spark):

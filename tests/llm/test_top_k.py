@@ -46,7 +46,8 @@ def test_odd_rows_few_candidates_and_huge_components(spark):
     expected = [(1, 1, 2, 2**62 + 2**31), (1, 2, 3, 0), (1, 3, 4, -(2**63))]
     assert_same_rows(top_k(rows.where("vec_id IN (1, 5, 6)"), rows, 5), expected)
     alone = rows.where("vec_id = 1")
-    assert [top_k(*sides, 5).count() for sides in [(rows, rows.limit(0)), (rows.limit(0), rows), (alone, alone)]] == [0] * 3
+    for sides in [(rows, rows.limit(0)), (rows.limit(0), rows), (alone, alone)]:
+        assert top_k(*sides, 5).count() == 0
 
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
