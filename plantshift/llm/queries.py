@@ -67,13 +67,8 @@ def token_round_trips(spark: SparkSession, data_dir: str, model_path: str | None
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
     model = sentence_pieces.load_model(model_path)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode(docs, model, verify=True)
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,13 +73,21 @@ def load_model(path: str | None = None) -> PieceModel:
     return PieceModel(serialized, model.trainer_spec.model_type == TrainerSpec.BPE, strips_first_mark)
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text``, replacing a column of that name.
+def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+    """Add the ``token_ids`` of each whole ``text``. ``verify`` also adds ``round_trip``: whether they decode to it.
 
     A null or empty text has no ids. Control strings such as ``</s>`` in a text are ordinary characters.
-    Repeated rows get equal results.
+    Repeated rows get equal results, and columns with the new names are replaced.
     """
-    return append_columns(docs, ["text"], _Encoder(model).encode, "token_ids array<int>")
+    encoder, decoder = _Encoder(model), _Decoder(model)
+    if not verify:
+        return append_columns(docs, ["text"], encoder.encode, "token_ids array<int>")
+
+    def encode_and_decode(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        (ids,) = encoder.encode(texts)
+        return ids, pc.equal(*decoder.decode(ids), texts.fill_null(""))
+
+    return append_columns(docs, ["text"], encode_and_decode, "token_ids array<int>, round_trip boolean")
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -89,20 +97,25 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     or empty list gives an empty text. Control ids give nothing, null and invalid ids count as the unknown piece, and
     bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
-    strippable = np.zeros(len(surfaces), bool)
-    strippable[[number for piece, number in model.ids.items() if piece.startswith(" ")]] = model.strips_first_mark
-
-    def join_pieces(lists: pa.Array) -> tuple[list[str]]:
-        ids = pc.list_flatten(lists).fill_null(unknown_id).to_numpy()
-        ids = np.where((ids < 0) | (ids >= len(surfaces)), unknown_id, ids)
-        data, piece_offsets = text_bytes(surfaces.take(ids))
+    return append_columns(rows, ["token_ids"], _Decoder(model).decode, "decoded_text string")
+
+
+class _Decoder:
+    def __init__(self, model: PieceModel):
+        self._surfaces, self._unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
+        marked = [number for piece, number in model.ids.items() if piece.startswith(" ")]
+        self._strippable = np.zeros(len(model.surfaces), bool)
+        self._strippable[marked] = model.strips_first_mark
+
+    def decode(self, lists: pa.Array) -> tuple[pa.Array]:
+        ids = pc.list_flatten(lists).fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids < 0) | (ids >= len(self._surfaces)), self._unknown_id, ids)
+        data, piece_offsets = text_bytes(self._surfaces.take(ids))
         bounds = piece_offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
         first_visible = np.searchsorted(piece_offsets, bounds[:-1], "right") - 1
-        starts = bounds[:-1] + np.append(strippable[ids], False)[first_visible]
-        return ([data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, bounds[1:])],)
-
-    return append_columns(rows, ["token_ids"], join_pieces, "decoded_text string")
+        starts = bounds[:-1] + np.append(self._strippable[ids], False)[first_visible]
+        texts = [data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, bounds[1:])]
+        return (pa.array(texts, pa.string()),)
 
 
 class _Encoder:

@@ -59,3 +59,8 @@ def test_odd_ids_decode_and_no_rows_encode(spark, model):
     rows = small_table(spark, enumerate(lists), "doc_id long, token_ids array<int>").coalesce(1)
     assert [row.decoded_text for row in by_id(decode(rows, model))] == ["", "", "Hello Hello", " ⁇ " * 3, "\ufffd", ""]
     assert encode(documents(spark, []), model).count() == 0
+
+
+def test_verifying_tells_which_texts_do_not_come_back(spark, model):
+    rows = by_id(encode(documents(spark, [*ODD_TEXTS, "a literal ▁"]), model, verify=True))
+    assert [row.round_trip for row in rows] == [True] * len(ODD_TEXTS) + [False]
