@@ -53,8 +53,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ``token_ids`` of every row and their number. A null or empty text has none."""
-    encoded = sentence_pieces.encode(docs.select(*DOCUMENT_COLUMNS), sentence_pieces.load_model())
+    """Add each row's SentencePiece ids, whether they decode to its text, and their number. A null text has none."""
+    encoded = sentence_pieces.encode(docs.select(*DOCUMENT_COLUMNS), sentence_pieces.load_model(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
