@@ -91,7 +91,7 @@ def priority_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_candidates(spark: SparkSession, data_dir: str, priority: str = BALANCED) -> DataFrame:
-    """Give a readable reason for the planning rule's verdict on every candidate factory of every product."""
+    """Give a readable reason for the planning rule's view of every candidate factory of every product."""
     ranking = recommend.rank_factories(_by_rule(spark, data_dir), [priority])
     return ranking.select("product_name", "factory", "factory_rank", recommend.reason().alias("reason"))
 

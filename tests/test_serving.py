@@ -50,7 +50,11 @@ def test_unseen_demand_is_set_aside_unless_the_product_was_asked_for(spark, aged
     )
     assert_same_rows(
         store.read(scenarios.UNSCORED_DEMAND).select("product_name", "factory", "reason"),
-        [("Bar", "West", "unseen_region"), ("Novelty", "south", "unseen_product_name"), (None, "south", "unseen_factory")],
+        [
+            ("Bar", "West", "unseen_region"),
+            ("Novelty", "south", "unseen_product_name"),
+            (None, "south", "unseen_factory"),
+        ],
     )
     with pytest.raises(ValueError, match="Product 'Novelty' has only values that the model has never seen"):
         recommendations.recommend_factories(spark, folder, store.path, LINEAR, products=["Novelty"])
