@@ -36,6 +36,12 @@ REGIONS = {
     "article": "article articlebody entry post story",
     "content": "content main",
 }
+# Where the main text may lie, from the most telling mark to none.
+_BODY_REGIONS = ("article", "content", "none")
+# An article inside one of these is a teaser or a comment.
+_SET_APART = frozenset({"under:aside", "under:footer", "under:nav", "within:comments"})
+# A box with fewer characters outside links holds at most a heading.
+_LEAST_PROSE = 30
 _REGION_OF_NAME = {name: region for region, names in REGIONS.items() for name in names.split()}
 # Classes such as "has-sidebar" or "tag-social" describe the surroundings or the subject, not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -85,11 +91,12 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     reader.close()
     blocks, title = reader.blocks, " ".join("".join(reader.title).split())
-    prose = sum(box.prose for box in reader.boxes) or 1
+    regions = {block.element.region for block in blocks}
+    marked_by = next((region for region in _BODY_REGIONS if region in regions), "furniture")
+    # Where all text lies in regions that are named as furniture, the names mislead, and all of it counts.
+    prose = _credit_prose([block for block in blocks if marked_by in (block.element.region, "furniture")]) or 1
     densest = max(reader.boxes, key=lambda box: 2 * box.prose + box.child_prose)
     dense = range(densest.first, len(blocks) if densest.end is None else densest.end)
-    regions = {block.element.region for block in blocks}
-    marked_by = next((region for region in ("article", "content") if region in regions), "none")
     for position, block in enumerate(blocks):
         element, text = block.element, block.text
         block.features = [
@@ -100,16 +107,30 @@ def page_blocks(html: str | None) -> list[Block]:
             f"region:{element.region}/{element.block_tag}/{'within:article' in element.ancestry}",
             f"words:{min(text.count(' ').bit_length(), 7)}",
             f"links:{min(4 * block.link_chars // len(text), 4)}",
+            f"link_box:{3 * block.link_chars > 2 * len(text) and element.box.prose < _LEAST_PROSE}/{element.region}",
             f"sentence:{text[-1] in '.!?…。'}",
             f"copyright:{'©' in text}",
             f"headline:{element.block_tag in ('h1', 'h2') and text in title}",
             f"box_share:{5 * element.box.prose // prose}",
             f"densest:{position in dense}",
-            f"place:{5 * position // len(blocks)}",
+            f"densest:{position in dense}/{marked_by}/{element.region == marked_by}",
+            f"place:{5 * position // len(blocks) if len(blocks) > 1 else 'alone'}",
         ]
     return blocks
 
 
+def _credit_prose(blocks: list[Block]) -> int:
+    """Add each block's characters outside links to its box and that box's parent, and return their total."""
+    total = 0
+    for block in blocks:
+        box, prose = block.element.box, max(len(block.text) - block.link_chars, 0)
+        box.prose += prose
+        if box.parent:
+            box.parent.child_prose += prose
+        total += prose
+    return total
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -137,7 +158,9 @@ class _BlockReader(HTMLParser):
         if not inline:
             element.block_tag = tag
             if tag not in ("html", "head", "body"):
-                element.region = region or outer.region
+                settled = outer.region == "article" or outer.ancestry & _SET_APART
+                if region and not (settled and region in _BODY_REGIONS):
+                    element.region = region
                 element.ancestry = outer.ancestry | {f"under:{tag}", f"within:{element.region}"}
             if tag in BOX_TAGS:
                 element.box = _Box(outer.box, len(self.blocks))
@@ -179,13 +202,7 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            element = self._open[-1]
-            self.blocks.append(Block(text, self._link_chars, element))
-            if element.region in ("article", "content", "none"):
-                prose = max(len(text) - self._link_chars, 0)
-                element.box.prose += prose
-                if element.box.parent:
-                    element.box.parent.child_prose += prose
+            self.blocks.append(Block(text, self._link_chars, self._open[-1]))
         self._parts, self._link_chars = [], 0
 
 

@@ -31,6 +31,9 @@ INSETS = (
     ("section", "p"),
     ("tr", "td"),
 )
+PLAIN_BOXES = ("<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</table>")
+# What may enclose a whole page. The last three have misleading names.
+WRAPPERS = ("{}", "<div>{}</div>", "<form>{}</form>", "<div class=sidebar-on>{}</div>", "<div class=nav-top>{}</div>")
 
 
 def restyled_page(words: list[str], seed: int) -> tuple[str, list[str]]:
@@ -42,36 +45,51 @@ def restyled_page(words: list[str], seed: int) -> tuple[str, list[str]]:
 class _Layout:
     def __init__(self, words: list[str], draw: random.Random):
         self._words, self._draw, self.main_blocks = words, draw, []
-        self._style = draw.choices(["semantic", "named", "anonymous"], [2, 2, 1])[0]
+        self._style = draw.choices(["semantic", "named", "anonymous"], [3, 3, 2])[0]
+        self._article_region = draw.choices(["article", "content", None], [6, 2, 2])[0]
+        # A site that marks its article often does not bother to mark what lies around it.
+        marks_article = self._style != "anonymous" and self._article_region
+        self._unmarked_share = draw.choice([0, 0.7]) if marks_article else 0
 
     def page(self) -> str:
         title = self._text(2, 10)
         parts = [self._article(title), self._sometimes(0.4, self._comments), self._sometimes(0.2, self._advert)]
         parts.insert(self._draw.choice([0, 3]), self._sometimes(0.6, self._sidebar))
-        middle = self._box("content", "".join(parts)) if self._draw.random() < 0.4 else "".join(parts)
+        middle = "".join(parts)
+        if self._draw.random() < 0.4 and (self._article_region == "article" or not self._unmarked_share):
+            middle = self._box("content", middle)
         above = self._some_of(self._notice, self._header, self._menu, self._advert)
         below = self._some_of(self._form, self._advert, self._footer, self._notice)
-        body = f"<div>{above}{middle}{below}</div>" if self._draw.random() < 0.4 else above + middle + below
+        body = self._draw.choices(WRAPPERS, [10, 6, 1, 1, 1])[0].format(above + middle + below)
         head = f"<title>{escape(title)}</title>" if self._draw.random() < 0.7 else ""
         return f"<html><head>{head}</head><body>{body}</body></html>"
 
     def _article(self, title: str) -> str:
-        region = self._draw.choice(["article", "article", "content"])
-        parts = []
+        region, parts = self._article_region, []
+        outside, self._unmarked_share = self._unmarked_share, 0
         if self._draw.random() < 0.8:
             headline = self._main("h1", title)
             boxed = region == "article" and self._draw.random() < 0.2
             parts.append(self._box("header", headline) if boxed else headline)
-        paragraph_tag = self._draw.choices(["p", "div"], [6, 1])[0]
+        if self._draw.random() < 0.2:
+            parts += [f"<div>{self._paragraphs()}</div>" for _ in range(self._draw.randint(1, 3))]
+        else:
+            parts.append(self._paragraphs())
+        parts.append(self._sometimes(0.25, self._further_reading))
+        if self._style != "anonymous":
+            parts += [self._sometimes(0.2, self._footer), self._sometimes(0.2, self._comments)]
+        self._unmarked_share = outside
+        return self._box(region, "".join(parts)) if region else "".join(parts)
+
+    def _paragraphs(self) -> str:
+        tag, parts = self._draw.choices(["p", "div"], [6, 1])[0], []
         for _ in range(self._draw.choice([1, 1, 2, 3, 5, 8, 12])):
-            parts.append(self._main(paragraph_tag, self._text(1, self._draw.choice([8, 40, 120]), prose=True)))
+            parts.append(self._main(tag, self._text(1, self._draw.choice([8, 40, 120]), prose=True)))
             parts.append(self._sometimes(0.25, self._inset))
             if self._style != "anonymous":
                 furniture = [self._advert, self._sidebar, self._menu, self._form, self._notice]
                 parts.append(self._sometimes(0.15, self._draw.choice(furniture)))
-        if self._style != "anonymous":
-            parts += [self._sometimes(0.2, self._footer), self._sometimes(0.2, self._comments)]
-        return "".join(parts) if self._draw.random() < 0.1 else self._box(region, "".join(parts))
+        return "".join(parts)
 
     def _inset(self) -> str:
         outer, inner = self._draw.choice(INSETS)
@@ -84,6 +102,10 @@ class _Layout:
         linked = self._draw.randint(0, len(text)) if self._draw.random() < 0.1 else 0
         return f'<{tag}><a href="#">{escape(text[:linked])}</a>{escape(text[linked:])}</{tag}>'
 
+    def _further_reading(self) -> str:
+        heading = self._sometimes(0.5, lambda: self._line(1, 3, "h3"))
+        return f"<div>{heading}{self._links(1, 6)}</div>"
+
     def _menu(self) -> str:
         return self._box("menu", self._links(1, 2))
 
@@ -111,7 +133,7 @@ class _Layout:
     def _comments(self) -> str:
         if self._style == "anonymous":
             return ""
-        tag = self._draw.choice(["div", "li", "article"])
+        tag = self._draw.choice(["div", "li"] if self._unmarked_share else ["div", "li", "article"])
         entries = [f"<{tag}>{self._line(3, 90, 'p', 'div')}</{tag}>" for _ in range(self._draw.randint(1, 5))]
         return self._box("comments", self._sometimes(0.5, lambda: self._line(1, 3, "h2", "h3")) + "".join(entries))
 
@@ -120,13 +142,15 @@ class _Layout:
 
     def _links(self, fewest: int, most: int) -> str:
         links = [f'<a href="#">{escape(self._text(fewest, most))}</a>' for _ in range(self._draw.randint(2, 6))]
-        return f"<div>{' | '.join(links)}</div>" if self._draw.random() < 0.4 else f"<ul><li>{'<li>'.join(links)}</ul>"
+        separator = self._draw.choice(["<li>", "<li>", " | ", " "])
+        return f"<ul><li>{separator.join(links)}</ul>" if separator == "<li>" else f"<div>{separator.join(links)}</div>"
 
     def _box(self, region: str, inner: str) -> str:
+        if self._style == "anonymous" or self._draw.random() < self._unmarked_share:
+            plain = self._draw.choices(PLAIN_BOXES, [6, 1, 1])[0]
+            return inner if inner.endswith(("</ul>", "</p>")) and self._draw.random() < 0.2 else plain.format(inner)
         if self._style == "semantic" and region in SEMANTIC_TAGS:
             return f"<{SEMANTIC_TAGS[region]}>{inner}</{SEMANTIC_TAGS[region]}>"
-        if self._style == "anonymous":
-            return f"<table><tr><td>{inner}</td></tr></table>" if self._draw.random() < 0.15 else f"<div>{inner}</div>"
         tag = self._draw.choices(["div", "section"], [4, 1])[0]
         return f'<{tag} class="{self._draw.choice(REGIONS[region].split())}">{inner}</{tag}>'
 

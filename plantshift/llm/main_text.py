@@ -86,10 +86,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
 def _marked_as_article(block: Block) -> bool:
     element = block.element
-    is_body = element.region in ("article", "content")
     is_headline = element.region == "header" and element.block_tag == "h1"
-    set_apart = element.ancestry & {"within:advert", "within:comments", "within:footer", "within:sidebar"}
-    return "under:article" in element.ancestry and not set_apart and (is_body or is_headline)
+    return "under:article" in element.ancestry and (element.region == "article" or is_headline)
 
 
 def _chains(html: str | None, main_blocks: list[str]) -> list[tuple[list, list]]:

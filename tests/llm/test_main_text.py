@@ -34,6 +34,11 @@ PAGES = [
     f"<table><tr><td>{LINKS}<td>{ARTICLE}</table><form><p>Sign up for our letter.</p><input></form>",
     f"<article>{ARTICLE}<div hidden>{REMARK}</div><div class=share>{LINKS}</div><div class=comments>{REMARK}</div>",
     f"<form id=page><div id=nav>{LINKS}</div><div id=content>{ARTICLE}</div><div class=sidebar>{REMARK}</div></form>",
+    f"<div><p>{REMARK}</p></div><article>{ARTICLE}<div>{LINKS}</div></article><div><p>{REMARK}</p></div>",
+    f"<main><article>{ARTICLE}</article><section><h2>Comments</h2><div><p>{REMARK}</p></div></section></main>",
+    f"<main>{ARTICLE}</main><aside><article><h2><a href=/>Also today</a></h2><p>{REMARK}</p></article></aside>",
+    f"<div class=layout-sidebar><div>{LINKS}</div><div>{ARTICLE}</div></div>",
+    f"<article>{ARTICLE.replace('</h1>', '</h1><div class=content>')}</div></article>",
 ]
 
 
