@@ -25,11 +25,12 @@ def lay_out(
     up to ``SMALL_TASKS``, and tasks are added beyond that only to keep each within memory.
 
     ``rows`` is counted first, so pass stored rows. ``prepare`` maps each row once it is placed, so rows that it
-    makes equal do not crowd into one task.
+    makes equal do not crowd into one task. Each task's rows are then sorted by the prepared columns, left to right.
     """
     count = rows.count()
     if not count:
         raise ValueError("There are no labelled rows to fit a model on.")
     tasks = max(min(math.ceil(count / rows_per_task), SMALL_TASKS), math.ceil(count / MAX_ROWS_PER_TASK))
-    ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return checkpoint(assembler.transform(prepare(ordered)).drop(*assembler.getInputCols()))
+    placed = prepare(rows.repartition(tasks, *rows.columns))
+    ordered = placed.sortWithinPartitions(*placed.columns)
+    return checkpoint(assembler.transform(ordered).drop(*assembler.getInputCols()))

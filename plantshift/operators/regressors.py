@@ -28,6 +28,8 @@ COLLINEARITY_CUTOFF = 1e-12
 TREES_PER_GROVE = 25
 FOREST_ROWS_PER_TASK = 100_000
 BOOSTING_ROWS_PER_TASK = 25_000
+# Groves take about this share of the cores. On the rest, a boosting fit's short jobs need not queue behind them.
+FOREST_CORE_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,13 @@ class Bins:
         return bucketizer, VectorAssembler(inputCols=self.columns, outputCol="features")
 
     def apply(self, train: DataFrame) -> DataFrame:
-        """The bin numbers and the label of each row."""
+        """The bin numbers and the label of each row.
+
+        Inputs with few bins come first. Rows sorted that way reach the same tree nodes one after another.
+        """
+        coarse_first = sorted(zip(map(len, self.edges.values()), self.columns))
         # New metadata drops the mark that would make MLlib treat bin numbers as unordered categories.
-        numbers = (F.col(name).cast("int").alias(name, metadata={}) for name in self.columns)
+        numbers = (F.col(name).cast("int").alias(name, metadata={}) for _, name in coarse_first)
         return self.steps()[0].transform(train).select(*numbers, LABEL)
 
 
@@ -163,6 +169,7 @@ def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit
 
     Trees do not depend on each other, so they grow as several groves at once. MLlib sends all unfinished trees with
     every task of a fit, which makes one fit of many deep trees several times slower than its parts side by side.
+    How many groves run at once follows the cores, and has no effect on the trees.
     """
     steps = bins.steps()
     rows = lay_out(train, steps[1], FOREST_ROWS_PER_TASK, prepare=bins.apply)
@@ -182,7 +189,9 @@ def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit
         )
         for size, seed in zip(sizes, seeds)
     )
-    fitted = run_together(train.sparkSession, (partial(grove.fit, rows) for grove in groves))
+    spark = train.sparkSession
+    at_once = int(FOREST_CORE_SHARE * spark.sparkContext.defaultParallelism / rows.rdd.getNumPartitions())
+    fitted = run_together(spark, (partial(grove.fit, rows) for grove in groves), max(at_once, 2))
     return TreeFit([PipelineModel([*steps, grove]) for grove in fitted], sizes)
 
 

@@ -1,6 +1,6 @@
 """Jobs that fit lead-time models on a warehouse's training sets, which are built first if there are none."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +55,18 @@ def train_lead_time_models(
 
 def store_models(store: Warehouse, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit and save all three models side by side, publish a copy of the best, and return their stored comparison."""
-    models = dict(zip(MODEL_NAMES, _fit_and_save(store, MODEL_NAMES, settings)))
-    tests = (partial(checkpoint, error_metrics(model.predict(load_split(store, "test")))) for model in models.values())
-    comparison = compare_models(dict(zip(MODEL_NAMES, run_together(store.spark, tests))))
+    fit = _fitter(store, MODEL_NAMES, settings)
+
+    def fit_and_test(name: str) -> tuple[LeadTimeModel, DataFrame]:
+        model = fit(name)
+        return model, checkpoint(error_metrics(model.predict(load_split(store, "test"))))
+
+    models, metrics = zip(*run_together(store.spark, (partial(fit_and_test, name) for name in MODEL_NAMES)))
+    comparison = compare_models(dict(zip(MODEL_NAMES, metrics)))
     train_rows = F.lit(load_split(store, "train").count()).cast("bigint").alias("train_rows")
     stored = store.write(MODEL_COMPARISON, comparison.select("model", train_rows, *comparison.columns[1:]))
     winner = stored.where("is_best").first()
-    publish_model(store, BEST, models[winner.model], winner.asDict())
+    publish_model(store, BEST, models[MODEL_NAMES.index(winner.model)], winner.asDict())
     return stored
 
 
@@ -156,11 +161,13 @@ def _saved_models(
 ) -> list[LeadTimeModel]:
     if missing := [name for name in names if not LeadTimeModel.is_saved(model_folder(store, name))]:
         open_training_store(spark, data_dir, store.path)
-        _fit_and_save(store, missing, settings)
+        fit = _fitter(store, missing, settings)
+        run_together(spark, (partial(fit, name) for name in missing))
     return run_together(spark, (partial(LeadTimeModel.load, model_folder(store, name)) for name in names))
 
 
-def _fit_and_save(store: Warehouse, names: Sequence[str], settings: ModelSettings) -> list[LeadTimeModel]:
+def _fitter(store: Warehouse, names: Sequence[str], settings: ModelSettings) -> Callable[[str], LeadTimeModel]:
+    """A function that fits and saves any of the named models. Tree models share their bins."""
     train, features = load_split(store, "train"), load_feature_order(store / TRAINING_FOLDER)
     bins = Bins.of(train, model_inputs(features), settings) if set(names) != {LINEAR} else None
 
@@ -169,9 +176,9 @@ def _fit_and_save(store: Warehouse, names: Sequence[str], settings: ModelSetting
         model.save(model_folder(store, name))
         return model
 
-    return run_together(store.spark, (partial(fit, name) for name in names))
+    return fit
 
 
 def _fitted_values(store: Warehouse, name: str, settings: ModelSettings) -> DataFrame:
-    scored = _fit_and_save(store, [name], settings)[0].predict(load_splits(store))
+    scored = _fitter(store, [name], settings)(name).predict(load_splits(store))
     return scored.select(*ROW_KEY, "split", LABEL, "prediction")

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 12
+CONCURRENT_JOBS = 12
 
 T = TypeVar("T")
 
@@ -27,9 +27,9 @@ def session_builder(app_name: str = "plantshift") -> SparkSession.Builder:
     )
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions at once, so that small stages share the cluster; results keep their order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
