@@ -1,4 +1,7 @@
-"""Turning reply trees into formatted training conversations, with built-in Spark functions alone."""
+"""Turning reply trees into formatted training conversations, with built-in Spark functions alone.
+
+Paths are enumerated and ranked on ids and scores. Texts are read only afterwards, and are never stored on the way.
+"""
 
 import operator
 import re
@@ -9,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantshift.llm.spans import cut, let, running
+from plantshift.operators.sizing import fits_broadcast
 from plantshift.sources.scratch import Stage, interim_tables, stage
 
 MESSAGE_KEY = ["conv_id", "message_id"]
+PATH_COLUMNS = ["branch", "leaf_id", "path_score"]
+LAST_TURN = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -66,17 +72,6 @@ class ChatTemplate:
         return F.transform(cut(formatted, loss_spans), lambda text: self.unescape(text))
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Make messages of ``conv_id, turn, role, text`` rows, in which each row replies to the one before.
-
-    Every row stays, repeated ones too. Rows without a turn come last, and ties go by role and then by text.
-    """
-    rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = rows.withColumns({"message_id": place, "score": F.lit(None).cast("double")}).drop("turn")
-    return numbered.withColumn("parent_id", F.nullif(F.col("message_id") - 1, F.lit(0)))
-
-
 def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each conversation.
 
@@ -89,21 +84,63 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
     root. Of rows that share both ids, the one with the highest score counts. Rows that lack either id, and messages
     in or below a cycle of replies, are on no path.
     """
-    content = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
-    distinct = messages.dropna(subset=MESSAGE_KEY).groupBy(*MESSAGE_KEY).agg(F.max(content).alias("content"))
-    messages = stage(distinct.select(*MESSAGE_KEY, "content.*").fillna("", ["role", "text"]))
-    with interim_tables(messages.sparkSession) as interim:
-        paths = stage(_best_paths(messages, branches, interim))
-
-    header = F.concat(F.lit(template.role_start), template.escape(F.col("role")), F.lit(template.role_end))
-    turn = F.struct(
-        "position",
-        header.alias("header"),
-        template.escape(F.col("text")).alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
-    )
-    by_path = paths.join(messages, MESSAGE_KEY).groupBy("conv_id", "branch", "leaf_id", "path_score")
-    conversations = by_path.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    messages = messages.dropna(subset=MESSAGE_KEY).withColumn("score", F.col("score").cast("double"))
+
+    def best_rows(*columns: str) -> DataFrame:
+        best = F.max(F.struct("score", "parent_id", *columns)).alias("best")
+        return messages.groupBy(*MESSAGE_KEY).agg(best).select(*MESSAGE_KEY, "best.*")
+
+    paths = best_paths(best_rows(), branches)
+    return _format_paths(paths, best_rows("role", "text").join(paths, MESSAGE_KEY, "semi"), template)
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format ``conv_id, turn, role, text`` rows as reply trees in which each turn answers the one before.
+
+    The result is that of ``format_reply_trees``, with the last turn as ``leaf_id``. Every row with a ``conv_id``
+    stays, repeated ones too. Rows without a turn come last, as ``LAST_TURN``; ties go by role and then by text.
+    """
+    message_id = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
+    texts = turns.select("conv_id", message_id, "role", "text").dropna(subset="conv_id")
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = texts.select(*MESSAGE_KEY, previous.alias("parent_id"), F.lit(None).cast("double").alias("score"))
+    first_of_turn = ~F.col("parent_id").eqNullSafe(F.col("message_id"))
+    return _format_paths(best_paths(links.where(first_of_turn)), texts, template)
+
+
+def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
+    """One row for each message on each chosen path, with the ``PATH_COLUMNS`` and its ``position`` from the root.
+
+    ``links`` has one row of ``conv_id, message_id, parent_id, score`` per message.
+    """
+    with interim_tables(links.sparkSession) as interim:
+        links = interim(links)
+        rooted, jumps = _climb(links, interim)
+        answered = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+        leaves = rooted.join(answered, MESSAGE_KEY, "anti").withColumn("path_score", F.try_divide("total", "scored"))
+        ranking = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("path_score"), F.desc("length"), "message_id")
+        chosen = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
+        return stage(_expand(chosen, jumps))
+
+
+def _format_paths(paths: DataFrame, texts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Write out each path. ``texts`` holds only messages on these paths, so a task gets no more than it returns.
+
+    One shuffle by conversation serves both to find each text its places and to gather the paths.
+    """
+    places = paths.select(*MESSAGE_KEY, F.struct(*PATH_COLUMNS, "position").alias("place"))
+    said = texts.fillna("", ["role", "text"]).select(*MESSAGE_KEY, F.struct("role", "text").alias("said"))
+    by_message = places.unionByName(said, allowMissingColumns=True).repartition("conv_id").groupBy(*MESSAGE_KEY)
+    matched = by_message.agg(F.collect_list("place").alias("places"), F.collect_list("said").alias("said"))
+    steps = matched.select("conv_id", "said", F.inline("places")).select("*", F.inline("said"))
+
+    def marked(step: Column) -> Column:
+        header = F.concat(F.lit(template.role_start), template.escape(step["role"]), F.lit(template.role_end))
+        trained = step["role"] == template.trained_role
+        return F.struct(header.alias("header"), template.escape(step["text"]).alias("body"), trained.alias("trained"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
+    conversations = steps.groupBy("conv_id", *PATH_COLUMNS).agg(F.transform(in_order, marked).alias("turns"))
     pieces = F.transform("turns", lambda one: F.concat(one["header"], one["body"], F.lit(template.turn_end)))
 
     def loss_span(one: Column, turn_end: Column) -> Column:
@@ -115,15 +152,9 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
     return conversations.withColumns({"formatted": F.array_join(pieces, ""), "loss_spans": loss_spans}).drop("turns")
 
 
-def _best_paths(messages: DataFrame, branches: int, interim: Stage) -> DataFrame:
-    """One row for each message on each chosen path, with its ``position`` from the root."""
-    rooted, jumps = _climb(messages, interim)
-    answered = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = rooted.join(answered, MESSAGE_KEY, "anti").withColumn("path_score", F.try_divide("total", "scored"))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("path_score"), F.desc("length"), "message_id")
-    chosen = leaves.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
-
-    path = ["conv_id", "branch", "leaf_id", "path_score"]
+def _expand(chosen: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """From the leaf of each chosen path to all of its messages."""
+    path = ["conv_id", *PATH_COLUMNS]
     ends = chosen.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length")})
     steps = ends.select(*path, "message_id", "position")
     # Longest jumps first: each join adds the messages halfway between those that a path already has.
@@ -135,13 +166,13 @@ def _best_paths(messages: DataFrame, branches: int, interim: Stage) -> DataFrame
     return steps
 
 
-def _climb(messages: DataFrame, interim: Stage) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(links: DataFrame, interim: Stage) -> tuple[DataFrame, list[DataFrame]]:
     """The length and the summed score of the path from each message to its root, and the tables of jumps.
 
     A row covers ``length`` messages up to, but without, its ``ancestor``. Each self-join appends the ancestor's own
     row and so doubles that stretch; jump table ``k`` thus holds the ancestors ``2**k`` replies up. No text is moved.
     """
-    stretches = messages.select(
+    stretches = links.select(
         *MESSAGE_KEY,
         F.col("parent_id").alias("ancestor"),
         F.lit(1).cast("long").alias("length"),
@@ -160,6 +191,9 @@ def _climb(messages: DataFrame, interim: Stage) -> tuple[DataFrame, list[DataFra
         jumps.append(climbing)
         known = reduce(DataFrame.union, rooted, climbing)
         above = known.select(*MESSAGE_KEY, F.struct("ancestor", *sums)).toDF("conv_id", "ancestor", "above")
+        if fits_broadcast(climbing):
+            # Once only a few deep trees are left, the finished ones need not be shuffled again.
+            above = above.join(F.broadcast(climbing.select("conv_id", "ancestor")), ["conv_id", "ancestor"], "semi")
         added = [(F.col(name) + F.coalesce(f"above.{name}", F.lit(0))).alias(name) for name in sums]
         joined = climbing.join(above, ["conv_id", "ancestor"], "left")
         stretches, before = interim(joined.select(*MESSAGE_KEY, "above.ancestor", *added)), remaining

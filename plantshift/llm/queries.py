@@ -117,12 +117,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as one training text, with the spans on which the loss is taken."""
-    return chat.format_reply_trees(chat.as_reply_chains(read_corpus_table(spark, data_dir, "conversations")))
+    return chat.format_turns(read_corpus_table(spark, data_dir, "conversations"))
 
 
 def chat_format_audit(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
     """Format conversations and digest the turns and the trained text that can be read back from the result."""
-    formatted = chat.format_reply_trees(chat.as_reply_chains(turns), template=template)
+    formatted = chat.format_turns(turns, template)
     read_back = formatted.select(
         "conv_id",
         template.parse(F.col("formatted")).alias("turns"),

@@ -76,8 +76,10 @@ def test_any_turns_can_be_read_back(spark, template):
     assert_same_rows(queries.chat_format_audit(rows, template).drop("formatted_chars"), expected)
 
 
-def test_the_job_formats_every_conversation_without_python(spark, sample):
+def test_the_job_formats_every_conversation_with_one_shuffle_and_without_python(spark, sample):
     formatted = queries.formatted_conversations(spark, sample)
-    assert not re.search("Python|Arrow|Pandas", formatted._jdf.queryExecution().executedPlan().toString())
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("Exchange") == 1
     turns = read_corpus_table(spark, sample, "conversations").groupBy("conv_id").count()
     assert_same_rows(formatted.select("conv_id", F.regexp_count("formatted", F.lit("</s>"))), turns)
