@@ -97,6 +97,7 @@ def page_blocks(html: str | None) -> list[Block]:
     prose = _credit_prose([block for block in blocks if marked_by in (block.element.region, "furniture")]) or 1
     densest = max(reader.boxes, key=lambda box: 2 * box.prose + box.child_prose)
     dense = range(densest.first, len(blocks) if densest.end is None else densest.end)
+    inner = _between_fringes(blocks)
     for position, block in enumerate(blocks):
         element, text = block.element, block.text
         block.features = [
@@ -110,6 +111,8 @@ def page_blocks(html: str | None) -> list[Block]:
             f"link_box:{3 * block.link_chars > 2 * len(text) and element.box.prose < _LEAST_PROSE}/{element.region}",
             f"sentence:{text[-1] in '.!?…。'}",
             f"copyright:{'©' in text}",
+            f"fringe:{position not in inner}/{element.region}",
+            f"fringe:{position not in inner}/{element.region}/{'©' in text}/{position in dense}",
             f"headline:{element.block_tag in ('h1', 'h2') and text in title}",
             f"box_share:{5 * element.box.prose // prose}",
             f"densest:{position in dense}",
@@ -119,6 +122,12 @@ def page_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
+def _between_fringes(blocks: list[Block]) -> range:
+    """The positions left without the runs of links and copyright lines that open and close a page."""
+    plain = [i for i, block in enumerate(blocks) if 2 * block.link_chars < len(block.text) and "©" not in block.text]
+    return range(plain[0], plain[-1] + 1) if plain else range(len(blocks))
+
+
 def _credit_prose(blocks: list[Block]) -> int:
     """Add each block's characters outside links to its box and that box's parent, and return their total."""
     total = 0

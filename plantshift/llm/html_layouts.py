@@ -2,6 +2,7 @@
 
 Pages that mark their article teach little about pages that do not. These layouts supply the variety: semantic tags,
 named boxes or anonymous ones, with menus, notices, adverts, sidebars, forms and comments around and inside the article.
+A few pages have no boxes at all.
 """
 
 import random
@@ -34,12 +35,15 @@ INSETS = (
 PLAIN_BOXES = ("<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</table>")
 # What may enclose a whole page. The last three have misleading names.
 WRAPPERS = ("{}", "<div>{}</div>", "<form>{}</form>", "<div class=sidebar-on>{}</div>", "<div class=nav-top>{}</div>")
+BARE_SHARE = 0.08
 
 
 def restyled_page(words: list[str], seed: int) -> tuple[str, list[str]]:
     """The HTML of a page written with ``words``, and the blocks of its main text in order."""
-    layout = _Layout(words or ["text"], random.Random(seed))
-    return layout.page(), layout.main_blocks
+    draw = random.Random(seed)
+    # The sign from the page's own footer would otherwise turn up all over the article.
+    layout = _Layout([word for word in words if "©" not in word] or ["text"], draw)
+    return layout.bare_page() if draw.random() < BARE_SHARE else layout.page(), layout.main_blocks
 
 
 class _Layout:
@@ -64,6 +68,15 @@ class _Layout:
         head = f"<title>{escape(title)}</title>" if self._draw.random() < 0.7 else ""
         return f"<html><head>{head}</head><body>{body}</body></html>"
 
+    def bare_page(self) -> str:
+        """Links, the article and a copyright line, one after another in the body."""
+        self._style = "anonymous"
+        above, below = (self._sometimes(chance, lambda: self._links(1, 2, "p")) for chance in (0.8, 0.3))
+        article = self._main("h1", self._text(2, 10)) + self._paragraphs()
+        frame = self._draw.choice(["<p>© {}</p>", "<div>© {}</div>", "<hr>© {}"])
+        notice = self._sometimes(0.7, lambda: frame.format(escape(self._text(2, 12, prose=self._draw.random() < 0.5))))
+        return f"<html><body>{above}{article}{''.join(self._draw.sample([below, notice], 2))}</body></html>"
+
     def _article(self, title: str) -> str:
         region, parts = self._article_region, []
         outside, self._unmarked_share = self._unmarked_share, 0
@@ -140,10 +153,11 @@ class _Layout:
     def _blurb(self) -> str:
         return self._line(2, 15 if self._style == "anonymous" else 70, "p", "span")
 
-    def _links(self, fewest: int, most: int) -> str:
+    def _links(self, fewest: int, most: int, tag: str = "div") -> str:
         links = [f'<a href="#">{escape(self._text(fewest, most))}</a>' for _ in range(self._draw.randint(2, 6))]
         separator = self._draw.choice(["<li>", "<li>", " | ", " "])
-        return f"<ul><li>{separator.join(links)}</ul>" if separator == "<li>" else f"<div>{separator.join(links)}</div>"
+        joined = separator.join(links)
+        return f"<ul><li>{joined}</ul>" if separator == "<li>" else f"<{tag}>{joined}</{tag}>"
 
     def _box(self, region: str, inner: str) -> str:
         if self._style == "anonymous" or self._draw.random() < self._unmarked_share:

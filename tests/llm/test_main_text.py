@@ -39,6 +39,8 @@ PAGES = [
     f"<main>{ARTICLE}</main><aside><article><h2><a href=/>Also today</a></h2><p>{REMARK}</p></article></aside>",
     f"<div class=layout-sidebar><div>{LINKS}</div><div>{ARTICLE}</div></div>",
     f"<article>{ARTICLE.replace('</h1>', '</h1><div class=content>')}</div></article>",
+    f"{LINKS}{ARTICLE}<p>&copy; 2024 Valley Post. All rights reserved.</p>",
+    f"<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>{ARTICLE}<hr>Copyright &copy; Valley Post<p>{LINKS}",
 ]
 
 
