@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,18 @@ def interim_tables(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _store(rows, folder)
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Like ``interim_tables``, for the state of a loop: each table is removed as soon as the next one is stored."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(interim_tables(spark))(rows)
+
+        yield store
+
+
 def _store(rows: DataFrame, folder: Location) -> DataFrame:
     path = str(folder / f"rows-{uuid.uuid4().hex}")
     rows.write.parquet(path)
