@@ -53,6 +53,22 @@ def _slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.Record
         yield batch.slice(start, end - start)
 
 
+def sum_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], kind: str = "double") -> np.ndarray:
+    """The flattened sum of the equally shaped arrays that ``compute`` returns for pieces of a table.
+
+    Each task adds up its own pieces first. ``kind`` is the SQL type of the sums. Without rows, the result is empty.
+    """
+    schema = StructType.fromDDL(f"values array<{kind}>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(compute(part) for batch in batches for part in _slices(batch, 0, SLICE_SIZE))
+        if np.ndim(total):
+            yield pa.record_batch([[total.ravel()]], arrow_schema)
+
+    return sum_vectors(rows.mapInArrow(add_up, schema))
+
+
 def sum_vectors(vectors: DataFrame) -> np.ndarray:
     """The sum of the equally long arrays in a table's ``values`` column. Spark adds them up position by position."""
     cells = vectors.select(F.posexplode("values").alias("position", "value"))

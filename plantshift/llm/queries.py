@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from plantshift.llm import (
     chat,
+    clustering,
     decontamination,
     language_id,
     main_text,
     near_duplicates,
     personal_data,
     pseudo_likelihood,
+    quality,
     sentence_pieces,
     top_k,
     toxicity,
+    whitening,
 )
 from plantshift.llm.labelers import FINDERS
 from plantshift.llm.tables import read_corpus_table
+from plantshift.llm.vectors import quantize
+from plantshift.operators.joins import join_register
 
 # Words by which a document that is labelled toxic is also put into a finer category. Predictions do not use them.
 TOXICITY_CATEGORIES = {
@@ -115,6 +120,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, chain).drop("text").withColumn("toxic", F.col("toxic_probability") > 0.5)
 
 
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 16, rounds: int = 3, dimensions: int = 64
+) -> DataFrame:
+    """The k-means cluster of every embedding, its squared distance from the centroid, and the clusters' inertia."""
+    found = clustering.cluster_vectors(_vectors(spark, data_dir, 64), clustering.KMeans(clusters, dimensions, rounds))
+    described = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return join_register(found.members, described, "cluster").select(*found.members.columns, *described.columns[1:])
+
+
+def document_quality(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    """Each document's probability of being good text, the rules that object to it, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = quality.score_quality(docs, quality.QualityBar(min_probability=min_probability))
+    counts = (f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    objections = F.array_join("objections", ",").alias("objections")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability", objections)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding's whitened principal components, one to a row, with the share of variance that each explains."""
+    found = whitening.whiten_vectors(_vectors(spark, data_dir, 64, offset=1_000_000), components)
+    return found.rows.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(found.model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(found.model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as one training text, with the spans on which the loss is taken."""
     return chat.format_turns(read_corpus_table(spark, data_dir, "conversations"))
@@ -138,3 +180,8 @@ def chat_format_audit(turns: DataFrame, template: chat.ChatTemplate = chat.ChatT
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _vectors(spark: SparkSession, data_dir: str, scale: int, offset: int = 0) -> DataFrame:
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embeddings.select("vec_id", quantize(F.col("embedding"), scale, offset).alias("vector"))

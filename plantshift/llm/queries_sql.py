@@ -57,3 +57,48 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+_ASSIGNMENT = """
+assigned_{round} AS (
+    SELECT vec_id, v, cluster, list_sum([(v[i] - c[i]) * (v[i] - c[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM vectors, centroids_{round} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_MOVE = """
+means_{round} AS (
+    SELECT cluster, i, floor(sum(v[i]) / count(*))::BIGINT AS x FROM assigned_{round}, range(1, 65) t(i) GROUP BY ALL
+), centroids_{next} AS (
+    SELECT cluster, coalesce(moved, c) AS c FROM centroids_{round}
+    LEFT JOIN (SELECT cluster, list(x ORDER BY i) AS moved FROM means_{round} GROUP BY cluster) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster, v AS c
+    FROM vectors QUALIFY cluster < 16
+), {",".join(f"{_ASSIGNMENT},{_MOVE}".format(round=n, next=n + 1) for n in range(3))}, {_ASSIGNMENT.format(round=3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM assigned_3 JOIN centroids_3 USING (cluster)
+"""
+
+# The columns of the quality report that do not depend on what is learned.
+QUALITY_COUNTS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS w,
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(w) - 1)) AS place, unnest([w[i:i + 2] FOR i IN range(1, len(w) - 1)]) AS words
+    FROM texts
+), repeated AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1), range(3) t(step) GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
+    len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN repeated USING (doc_id)
+"""

@@ -28,3 +28,7 @@ def by_id(rows: DataFrame) -> list:
 
 def prose(draw: random.Random, words: int, vocabulary: int = 5_000) -> list[str]:
     return [f"w{draw.randrange(vocabulary)}" for _ in range(words)]
+
+
+def vector_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return small_table(spark, rows, "vec_id long, vector array<long>")
