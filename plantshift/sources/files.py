@@ -58,13 +58,18 @@ class Location:
         written = self._file_system.getFileStatus(dated._hadoop_path).getModificationTime() if dated.exists() else 0
         return f"{summary.getFileCount()}-{summary.getLength()}-{written}"
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing lies at {self}")
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def write_json(self, value: Any) -> None:
         """Write a draft and rename it into place, so that no reader sees half a document."""
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
