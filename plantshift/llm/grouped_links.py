@@ -38,49 +38,53 @@ def spanning_links(
     1. Its blocks share some random leaders. That settles, in linear time, a mass of members that match each other.
     2. They share the members that matched most, which does the same for a mass of variants of one original.
     3. What still lies outside the largest component meets the whole group, block by block, so no link is lost.
+
+    ``payloads`` is read once. The members of split groups carry their payloads from one pass to the next.
     """
     passes = []
 
     def link(cells: DataFrame) -> DataFrame:
-        passes.append(stage(_link_cells(stage(cells), payloads, matcher)))
-        return passes[-1]
+        passes.append(stage(_link_cells(cells, matcher)))
+        return passes[-1].where("carried")
 
     totals = members.groupBy("group").agg(_blocks(F.sum("weight"), block_weight), F.count("*"))
-    split_groups = stage(totals.toDF("group", "blocks", "size").where(F.col("blocks") > 1))
-    sized = join_stored(members, split_groups, "group", "left").fillna({"blocks": 1, "size": 1})
+    groups = stage(totals.toDF("group", "blocks", "size").where(F.col("size") > 1))
+    sized = join_stored(members, groups, "group").withColumn("root", F.col("id"))
     drawn = F.pmod(F.xxhash64("id", "group"), "size") < LEADERS
-    linked = link(_led_blocks(sized.withColumn("root", F.col("id")), drawn, F.col("blocks")))
+    linked = link(join_stored(payloads, stage(_led_blocks(sized, drawn, F.col("blocks"))), "id"))
 
-    if not split_groups.isEmpty():
-        unsettled = stage(_unsettled(join_stored(linked, split_groups, "group", "semi"), block_weight, stage))
-        if not unsettled.where(F.col("open_blocks") > FEW_BLOCKS).isEmpty():
+    if not groups.where(F.col("blocks") > 1).isEmpty():
+        unsettled, open_blocks = _unsettled(linked, block_weight, stage)
+        if open_blocks > FEW_BLOCKS:
             blocks = F.col("open_blocks") + F.col("core_blocks")
-            linked = link(_led_blocks(_mark_hubs(unsettled, stage), F.col("is_hub"), blocks))
-            unsettled = stage(_unsettled(linked, block_weight, stage))
-        if not unsettled.isEmpty():
+            linked = link(_led_blocks(_mark_hubs(unsettled, stage), F.col("is_hub"), blocks, "payload"))
+            unsettled, open_blocks = _unsettled(linked, block_weight, stage)
+        if open_blocks:
             link(_pairs_of_blocks(unsettled))
-    return reduce(DataFrame.union, (found.select("id", "root") for found in passes))
+    return reduce(DataFrame.union, (found.select("id", "root") for found in passes)).where("id != root")
 
 
-def _led_blocks(members: DataFrame, leads: Column, blocks: Column) -> DataFrame:
-    """One cell per block: leaders go to all of their group's blocks, and the others to one."""
+def _led_blocks(members: DataFrame, leads: Column, blocks: Column, *more: str) -> DataFrame:
+    """One cell per block: leaders go to all of their group's blocks, and the others to their own."""
     entered = F.when(leads, _numbers_below(blocks)).otherwise(F.array(_dealt_into(blocks)))
-    dealt = members.select("group", "id", "weight", "root", leads.alias("leads"), F.explode(entered).alias("block"))
-    return dealt.withColumn("cell", F.xxhash64("group", "block")).drop("block")
+    carried = (blocks > 1) & (F.col("block") == _dealt_into(blocks))
+    added = F.xxhash64("group", "block").alias("cell"), leads.alias("leads"), carried.alias("carried")
+    return members.withColumn("block", F.explode(entered)).select("group", "id", "weight", "root", *added, *more)
+
 
+def _unsettled(linked: DataFrame, block_weight: int, stage: Stage) -> tuple[DataFrame, int]:
+    """The members of groups with several roots, and the most ``open_blocks`` of any.
 
-def _unsettled(linked: DataFrame, block_weight: int, stage: Stage) -> DataFrame:
-    """The members of groups with several roots. The heaviest root is the ``core``, and all other members are open."""
-    # A leader may have reached different roots in different blocks; any one of them is in its component.
-    merged = linked.groupBy("group", "id", "weight").agg(F.min("root").alias("root"), F.sum("finds").alias("finds"))
-    members = stage(merged)
-    components = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    The heaviest root of a group is its ``core``, and all other members are open.
+    """
+    components = linked.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     groups = components.groupBy("group").agg(
         F.max_by("root", F.struct("weight", "root")).alias("core"),
         _blocks(F.max("weight"), block_weight).alias("core_blocks"),
         _blocks(F.sum("weight") - F.max("weight"), block_weight).alias("open_blocks"),
     )
-    return join_stored(members, stage(groups.where(F.col("open_blocks") > 0)), "group")
+    groups = stage(groups.where(F.col("open_blocks") > 0))
+    return join_stored(linked, groups, "group"), groups.agg(F.max("open_blocks")).first()[0] or 0
 
 
 def _mark_hubs(members: DataFrame, stage: Stage) -> DataFrame:
@@ -100,10 +104,11 @@ def _pairs_of_blocks(members: DataFrame) -> DataFrame:
     partners = _numbers_below(F.when(in_core, open_blocks).otherwise(open_blocks + core_blocks))
     paired = placed.withColumn("partner", F.explode(F.array_remove(partners, block)))
     cell = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
-    return paired.select(cell.alias("cell"), "id", "root", in_core.alias("leads"))
+    flags = in_core.alias("leads"), F.lit(False).alias("carried")
+    return paired.select(cell.alias("cell"), "id", "root", "payload", *flags)
 
 
-def _link_cells(cells: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def _link_cells(cells: DataFrame, matcher: Matcher) -> DataFrame:
     """Give all connected members of a cell the root of the first one. Members with one root start out connected."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +117,13 @@ def _link_cells(cells: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
             for start, end in pairwise(run_offsets(batch["cell"].to_numpy())):
                 if end - start > 1:
                     roots[start:end], finds[start:end] = _flood(roots[start:end], matcher(payload[start:end]))
-            passed_on = batch.drop_columns(["cell", "payload", "root"])
-            yield passed_on.append_column("root", pa.array(roots)).append_column("finds", pa.array(finds))
+            carried = payload.take(pa.array(np.arange(len(batch)), mask=~batch["carried"].to_numpy(False)))
+            yield pa.record_batch([*batch.select(passed_on).columns, roots, finds, carried], names)
 
-    rows = join_stored(payloads, cells, "id").repartition("cell").sortWithinPartitions("cell", F.desc("leads"), "id")
-    return rows.mapInArrow(link, rows.drop("cell", "payload", "root").schema.add("root", "long").add("finds", "long"))
+    passed_on = cells.drop("cell", "leads", "payload", "root").columns
+    schema = cells.select(passed_on).schema.add("root", "long").add("finds", "long")
+    names = schema.add("payload", cells.schema["payload"].dataType).names
+    return cells.repartition("cell").sortWithinPartitions("cell", F.desc("leads"), "id").mapInArrow(link, schema)
 
 
 def _flood(roots: np.ndarray, matches: Matches) -> tuple[np.ndarray, np.ndarray]:

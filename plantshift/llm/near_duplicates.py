@@ -4,26 +4,37 @@
 2. Representatives are posted under each (coordinate, value) pair of their signature.
 3. Two signatures that collide on ``t`` of ``n`` coordinates meet in one of the ``n - t + 1`` shortest posting lists
    of either. Only these prefix lists are merged. The long lists are skipped, and their collisions are counted by
-   probing the signatures. Pairs with ``t`` collisions or more are retained.
-4. Within each family of retained pairs, links are confirmed on the full shingle sets.
+   probing the signatures. Pairs with ``t`` collisions or more are retained, unless their sizes or their parity
+   bitmaps prove them too far apart.
+4. A list that is too long to merge, as those of pages with one template are, is replaced: its members are posted under
+   their rarest shingles instead, and stay only where enough shingles are left to share. That loses no similar pair.
+5. Within each family of retained pairs, links are confirmed on the full shingle sets.
+
+The texts that steps 4 and 5 need are fetched once, and no other text is ever stored.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.llm.batches import append_columns, list_array, offsets_of, owners_of, ranges
 from plantshift.llm.components import connected_components
 from plantshift.llm.grouped_links import Matches, spanning_links
 from plantshift.llm.selection import join_stored, one_row_per_document
-from plantshift.llm.words import binary_array, scramble, shingle_sets, text_bytes
+from plantshift.llm.words import ShingleSets, binary_array, scramble, shingle_sets, text_bytes
 from plantshift.operators.joins import join_lookup
 from plantshift.sources.scratch import Stage, interim_tables, stage
 
+_SIGNED = "n_shingles long, digest binary, signature array<long>, coordinates binary, bitmap array<long>"
+_SKETCH = ("n_shingles", "coordinates", "bitmap")
+# A sketch counts as one more in a block for every so many shingles, since its bitmap grows with them.
+_SHINGLES_PER_SKETCH = 10_000
+
 
 @dataclass(frozen=True)
 class MinHashJoin:
@@ -44,9 +55,10 @@ class MinHashJoin:
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingle_words must be positive, and percent between 1 and 100.")
-        if not self.match_threshold():
+        if not self.match_threshold:
             raise ValueError(f"{self.coordinates} coordinates are too few to find pairs at {self.percent}%.")
 
+    @cached_property
     def match_threshold(self) -> int:
         """The most collisions that can be demanded within the miss chance."""
         n, p, missed = self.coordinates, self.percent / 100, 0.0
@@ -57,7 +69,7 @@ class MinHashJoin:
         return n
 
     def sign(self, texts: pa.Array) -> tuple:
-        """Per text: its number of shingles, a 128-bit digest of them, its signature, and a byte of each coordinate."""
+        """Per text: its shingles' number and 128-bit digest, its signature, a byte per coordinate, and its bitmap."""
         sets = shingle_sets(texts, self.shingle_words)
         filled = sets.sizes > 0
         starts = offsets_of(sets.sizes)[:-1][filled]
@@ -74,13 +86,26 @@ class MinHashJoin:
             binary_array(digests, rows * 16),
             list_array(rows * self.coordinates, signatures.ravel().view(np.int64)),
             binary_array(scramble(signatures).astype(np.uint8), rows * self.coordinates),
+            _parity_bitmaps(sets),
         )
 
-    def colliding(self, sketches: pa.Array) -> Matches:
-        """Counts collisions on one byte per coordinate, which can add a collision but never lose one."""
-        values = text_bytes(sketches)[0].reshape(-1, self.coordinates)
-        threshold = self.match_threshold()
-        return lambda one, others: np.count_nonzero(values[others] == values[one], axis=1) >= threshold
+    def shingle_hashes(self, texts: pa.Array) -> tuple[pa.Array]:
+        sets = shingle_sets(texts, self.shingle_words)
+        return (list_array(offsets_of(sets.sizes), sets.hashes.view(np.int64)),)
+
+    def retains(self, sketches: pa.StructArray) -> Matches:
+        """Counts collisions on one byte per coordinate, which can add one but never lose one, and tests the bounds."""
+        values = text_bytes(sketches.field("coordinates"))[0].reshape(-1, self.coordinates)
+        sizes, bitmaps = sketches.field("n_shingles").to_numpy(), sketches.field("bitmap")
+
+        def matches(one: int, others: np.ndarray) -> np.ndarray:
+            found = np.count_nonzero(values[others] == values[one], axis=1) >= self.match_threshold
+            if len(colliding := others[found]):
+                apart = np.maximum(_bits_apart(bitmaps, one, colliding), abs(sizes[colliding] - sizes[one]))
+                found[found] = self._close_enough(sizes[one] + sizes[colliding], apart)
+            return found
+
+        return matches
 
     def similar(self, texts: pa.Array) -> Matches:
         """Tests the exact Jaccard similarity.
@@ -106,18 +131,22 @@ class MinHashJoin:
             own = by_owner[owner_offsets[one] : owner_offsets[one + 1]]
             shared = np.bincount(by_code[ranges(code_offsets[own], list_sizes[own])], minlength=len(texts))
             apart = departures[one] + departures[others] - 2 * shared[others]
-            both = sets.sizes[one] + sets.sizes[others]
-            return 100 * (both - apart) >= self.percent * (both + apart)
+            return self._close_enough(sets.sizes[one] + sets.sizes[others], apart)
 
         return matches
 
+    def _close_enough(self, both: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        """Whether two sets are similar, given their summed sizes and that of their symmetric difference."""
+        return 100 * (both - apart) >= self.percent * (both + apart)
+
 
 def duplicate_groups(docs: DataFrame, join: MinHashJoin = MinHashJoin()) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is the one kept. A null or
     blank text has no shingles and is linked with nothing. Texts of any length count whole. Rows that share an id are
-    one document, with the greatest of their texts; rows without an id are left out. Other columns are ignored.
+    one document, with the greatest of their texts; rows without an id are left out. Other columns are ignored, and
+    no rows give no rows.
     """
     return _group_documents(one_row_per_document(docs.select("doc_id", "text")), join)
 
@@ -132,18 +161,13 @@ def drop_near_duplicates(docs: DataFrame, join: MinHashJoin = MinHashJoin()) ->
 def _group_documents(docs: DataFrame, join: MinHashJoin) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.col("id").isNotNull())
     with interim_tables(docs.sparkSession) as interim:
-        signature_columns = "n_shingles long, digest binary, signature array<long>, sketch binary"
-        signed = interim(append_columns(texts, ["text"], join.sign, signature_columns).drop("text"))
-        same_for_copies = [F.first(column).alias(column) for column in ("n_shingles", "signature", "sketch")]
+        signed = interim(append_columns(texts, ["text"], join.sign, _SIGNED).drop("text"))
+        same_for_copies = [F.first(column).alias(column) for column in ("signature", *_SKETCH)]
         copies = signed.where(F.col("n_shingles") > 0).groupBy("digest")
         representatives = interim(copies.agg(F.min("id").alias("id"), *same_for_copies))
 
-        sketches = representatives.select("id", F.col("sketch").alias("payload"))
-        prefixes = interim(_prefix_postings(representatives, join.match_threshold(), interim))
-        retained = spanning_links(prefixes, sketches, join.colliding, join.signatures_per_block, interim)
-
+        retained, payloads = _retained_pairs(representatives, texts, join, interim)
         families = interim(_families(connected_components(retained, interim), representatives, join))
-        payloads = texts.toDF("id", "payload")
         confirmed = spanning_links(families, payloads, join.similar, join.shingles_per_block, interim)
         components = representatives.join(connected_components(confirmed, interim), "id", "left")
 
@@ -154,19 +178,63 @@ def _group_documents(docs: DataFrame, join: MinHashJoin) -> DataFrame:
         return stage(result.toDF("doc_id", "n_shingles", "component_id", "kept"))
 
 
-def _prefix_postings(signed: DataFrame, threshold: int, interim: Stage) -> DataFrame:
-    """``group, id, weight``: each signature in the posting lists of its prefix, which omits its longest lists.
+def _retained_pairs(
+    signed: DataFrame, texts: DataFrame, join: MinHashJoin, interim: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """Links that span the retained pairs, and a stored table ``id, payload`` that has the texts of all their ends."""
+    sizes, sketches = signed.select("id", "n_shingles"), signed.select("id", F.struct(*_SKETCH).alias("payload"))
 
-    A list is named by a hash of its members, so lists with the same members are merged once.
+    def merge(postings: DataFrame) -> DataFrame:
+        members = postings.select("group", "id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_SKETCH).alias("weight"))
+        return spanning_links(members, sketches, join.retains, join.signatures_per_block, interim)
+
+    coordinates = signed.select("id", F.posexplode("signature")).select("id", F.xxhash64("pos", "col").alias("key"))
+    prefixes = interim(_prefix_postings(coordinates, sizes, F.lit(join.match_threshold), interim))
+    crowded = interim(prefixes.groupBy("group").count().where(F.col("count") > join.signatures_per_block))
+    links = merge(join_stored(prefixes, crowded, "group", "anti"))
+
+    crowd = join_stored(prefixes, crowded, "group", "semi").select("id", F.lit(True).alias("in_crowd"))
+    wanted = crowd.union(links.select(F.explode(F.array("id", "root")), F.lit(False)))
+    fetched = interim(join_stored(texts, interim(wanted.groupBy("id").agg(F.max("in_crowd").alias("in_crowd"))), "id"))
+    if not crowded.isEmpty():
+        links = links.union(merge(interim(_rarest_shingle_postings(fetched.where("in_crowd"), join, interim))))
+    return links, fetched.select("id", F.col("text").alias("payload"))
+
+
+def _rarest_shingle_postings(texts: DataFrame, join: MinHashJoin, interim: Stage) -> DataFrame:
+    """Prefix postings by shingle, without those that no other member of the list can complete to a similar pair.
+
+    Two sets share at most what is ``remaining`` from their rarest common shingle on, which limits the size of a
+    partner. The smaller set of a similar pair thus has room for a partner of its own size.
     """
-    exploded = signed.select("id", F.posexplode("signature").alias("coordinate", "value"))
-    postings = exploded.select("id", F.xxhash64("coordinate", "value").alias("key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.bit_xor(F.xxhash64("id")).alias("group"))
+    sets = interim(append_columns(texts, ["text"], join.shingle_hashes, "keys array<long>").select("id", "keys"))
+    postings = sets.select("id", F.explode("keys").alias("key"))
+    sizes, size = sets.select("id", F.size("keys").cast("long").alias("n_shingles")), F.col("n_shingles")
+    prefixes = _prefix_postings(postings, sizes, F.expr(f"({join.percent} * n_shingles + 99) div 100"), interim)
+    room = F.expr(f"remaining * {100 + join.percent} div {join.percent}") - size
+    prefixes = interim(prefixes.withColumn("room", room))
+    smaller = prefixes.where(F.col("room") >= size).groupBy("group")
+    partners = interim(smaller.agg(F.min(size).alias("least_size"), F.max("room").alias("most_room")))
+    fits = (F.col("room") >= F.col("least_size")) & (size <= F.col("most_room"))
+    return join_stored(prefixes, partners, "group").where(fits).select("group", "id", size)
+
+
+def _prefix_postings(postings: DataFrame, sizes: DataFrame, needed: Column, interim: Stage) -> DataFrame:
+    """``group, id, n_shingles, remaining``: each id in the shortest of its lists, where any with ``needed`` meet.
+
+    ``remaining`` counts its lists from that one on. A group is named by the lowest and the highest hash of a list's
+    members, so lists with nearly the same members are merged once, as their union.
+    """
+    member = F.xxhash64("id")
+    name = F.xxhash64(F.min(member), F.max(member)).alias("group")
+    lists = postings.groupBy("key").agg(F.count("*").alias("length"), name)
     # Lists of one come first in every prefix, but nothing collides in them.
     colliding = join_lookup(postings, interim(lists.where(F.col("length") > 1)), ["key"], ["id"])
     ordered = colliding.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("length", "group"))).alias("lists"))
-    prefix = F.slice("lists.group", 1, F.greatest(F.size("lists") - (threshold - 1), F.lit(0)))
-    return ordered.select(F.explode(F.array_distinct(prefix)).alias("group"), "id", F.lit(1).alias("weight"))
+    prefix = F.slice("lists.group", 1, F.greatest(F.size("lists") - needed + 1, F.lit(0)).cast("int"))
+    placed = ordered.join(sizes, "id").select("id", "n_shingles", F.size("lists").alias("lists"), F.posexplode(prefix))
+    remaining = F.max(F.col("lists") - F.col("pos")).cast("long").alias("remaining")
+    return placed.groupBy(F.col("col").alias("group"), "id", "n_shingles").agg(remaining)
 
 
 def _families(components: DataFrame, representatives: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -175,3 +243,28 @@ def _families(components: DataFrame, representatives: DataFrame, join: MinHashJo
     weight = F.greatest("n_shingles", F.lit(join.shingles_per_block // join.signatures_per_block))
     members = components.union(heads).join(representatives, "id")
     return members.select(F.col("component").alias("group"), "id", weight.alias("weight"))
+
+
+def _parity_bitmaps(sets: ShingleSets) -> pa.ListArray:
+    """For each set, 64-bit words in which every shingle flips one bit: two to four bits a shingle, and a power of two.
+
+    Common shingles cancel out, so two bitmaps differ in no more bits than their sets differ in shingles.
+    """
+    widths = 2 ** np.ceil(np.log2(np.maximum(sets.sizes / 32, 1))).astype(np.int64)
+    offsets, owners = offsets_of(widths), owners_of(sets.sizes)
+    flips = np.zeros(64 * offsets[-1], np.uint8)
+    np.add.at(flips, (64 * offsets)[owners] + (sets.hashes.view(np.int64) & (64 * widths - 1)[owners]), np.uint8(1))
+    return list_array(offsets, np.packbits(flips & 1).view(np.int64))
+
+
+def _bits_apart(bitmaps: pa.ListArray, one: int, others: np.ndarray) -> np.ndarray:
+    """In how many bits one bitmap differs from each of some others. The wider of two is folded onto the narrower."""
+    words, offsets = bitmaps.values.to_numpy().view(np.uint64), bitmaps.offsets.to_numpy()
+    own, widths = words[offsets[one] : offsets[one + 1]], offsets[others + 1] - offsets[others]
+    apart = np.empty(len(others), np.int64)
+    for width in set(widths.tolist()):
+        rows, narrower = np.flatnonzero(widths == width), min(width, len(own))
+        theirs = words[offsets[others[rows], None] + np.arange(width)].reshape(len(rows), -1, narrower)
+        differing = np.bitwise_xor.reduce(theirs, axis=1) ^ np.bitwise_xor.reduce(own.reshape(-1, narrower))
+        apart[rows] = np.bitwise_count(differing).sum(axis=1)
+    return apart

@@ -1,13 +1,14 @@
 """Near duplicates against brute force. The texts and their edited copies are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantshift.llm import queries, queries_sql
+from plantshift.llm import grouped_links, queries, queries_sql
 from plantshift.llm.batches import whole_runs
 from plantshift.llm.components import connected_components
 from plantshift.llm.grouped_links import spanning_links
@@ -40,21 +41,23 @@ def test_the_job_returns_what_its_sql_states(spark, sample):
     assert_matches_sql(queries.near_duplicate_groups(spark, sample), sample, queries_sql.NEAR_DUPLICATE_GROUPS)
 
 
-def test_groups_split_over_many_blocks_equal_brute_force(spark, without_broadcasts):
+@pytest.mark.parametrize("width, percent", [(5, 80), (3, 85)])
+def test_groups_split_over_many_blocks_equal_brute_force(spark, without_broadcasts, width, percent):
     draw = random.Random(1)
     original, drifting, passage = prose(draw, 120), prose(draw, 80), prose(draw, 60)
     texts = [" ".join(edited(draw, original, draw.randrange(5))) for _ in range(150)]
     texts += [" ".join(drifting := edited(draw, drifting, 1)) for _ in range(40)]
     texts += [" ".join(passage + prose(draw, draw.randrange(5, 25))) for _ in range(60)]
+    texts += [" ".join(original[draw.randrange(30) : -draw.randrange(1, 30)]) for _ in range(40)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two\tWORDS", "two words two", " ".join(prose(draw, 50_000))]
     draw.shuffle(texts)
-    sets = [shingles(text, 5) for text in texts]
+    sets = [shingles(text, width) for text in texts]
     pairs = combinations(range(len(texts)), 2)
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
-    links = [(a, b) for a, b, n in shared if n and 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [(a, b) for a, b, n in shared if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     labels = smallest_reachable(len(texts), links)
 
-    join = MinHashJoin(signatures_per_block=30, shingles_per_block=3_000)
+    join = MinHashJoin(width, percent, signatures_per_block=30, shingles_per_block=3_000)
     found = duplicate_groups(with_clutter(documents(spark, texts), "kept", "digest"), join)
     assert_same_rows(found, [(n, len(sets[n]), label, label == n) for n, label in enumerate(labels)])
 
@@ -65,6 +68,36 @@ def test_the_threshold_itself_links_and_a_hair_below_does_not():
     assert MinHashJoin(3, 85).similar(texts)(0, np.array([1, 2])).tolist() == [True, False]
 
 
+def test_sketches_retain_every_similar_pair_and_hardly_any_below_four_fifths():
+    draw, join = random.Random(4), MinHashJoin(3, 85)
+    original = prose(draw, 270)
+    texts = pa.array([" ".join(edited(draw, original[draw.randrange(30) :], draw.randrange(14))) for _ in range(200)])
+    sizes, _, _, coordinates, bitmaps = join.sign(texts)
+    sketches = pa.StructArray.from_arrays([sizes, coordinates, bitmaps], ["n_shingles", "coordinates", "bitmap"])
+    tests = join.retains(sketches), join.similar(texts), MinHashJoin(3, 80).similar(texts)
+    retained, similar, near = (np.array([test(one, np.arange(200)) for one in range(200)]) for test in tests)
+    assert similar.sum() > 1_000 and retained[similar].all() and retained[~near].mean() < 0.01
+
+
+def test_the_work_on_pages_of_one_template_grows_in_proportion(spark, monkeypatch):
+    moved, link_cells = Counter(), grouped_links._link_cells
+
+    def counting(cells, matcher):
+        moved[cells.schema["payload"].dataType.typeName(), count] += cells.count()
+        return link_cells(cells, matcher)
+
+    monkeypatch.setattr(grouped_links, "_link_cells", counting)
+    draw = random.Random(5)
+    template = prose(draw, 200)
+    for count in (1_500, 3_000):
+        pages = [template + prose(draw, 40) for _ in range(count)]
+        pages += [[*page, "more"] for page in pages[::50]]
+        join = MinHashJoin(3, 85, signatures_per_block=100, shingles_per_block=25_000)
+        assert duplicate_groups(documents(spark, map(" ".join, pages)), join).where("kept").count() == count
+        assert moved["string", count] == 2 * count / 50
+    assert moved["struct", 3_000] < 2 * 3_000
+
+
 def test_collisions_are_binomial_in_the_similarity():
     draw, join, collisions = random.Random(2), MinHashJoin(1, 80), []
     for _ in range(400):
@@ -72,7 +105,7 @@ def test_collisions_are_binomial_in_the_similarity():
         one, other = join.sign(pa.array([" ".join(words[:45]), " ".join(words[5:])]))[2].to_pylist()
         collisions.append(np.equal(one, other).sum())
     assert np.mean(collisions) == pytest.approx(64 * 0.8, abs=0.6) and np.std(collisions) == pytest.approx(3.2, abs=0.4)
-    assert min(collisions) >= join.match_threshold()
+    assert min(collisions) >= join.match_threshold
 
 
 @pytest.mark.parametrize("originals, most_links", [(range(3000), 4_000), ([1234], 8_000)])
