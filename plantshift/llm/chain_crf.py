@@ -1,13 +1,20 @@
-"""A linear-chain conditional random field with two labels and named binary features."""
+"""A linear-chain conditional random field with two labels and named features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plantshift.llm.batches import list_values, owners_of
+from plantshift.llm.batches import list_values, offsets_of, owners_of
+from plantshift.llm.logistic import sigmoid
+from plantshift.llm.words import distinct_pairs
+
+# Many labelled chains as one row: the names of their features, the number of each feature of each position, how many
+# features each position has, its label, and how many positions each chain has.
+PACKED_CHAINS = "names array<string>, features array<int>, counts array<int>, labels array<boolean>, lengths array<int>"
 
 
 @dataclass(frozen=True)
@@ -17,17 +24,20 @@ class ChainCrf:
     weights: dict[str, float]
     transitions: list[list[float]]
 
-    def decode(self, chain: Sequence[Sequence[str]]) -> list[bool]:
+    def score(self, features: Iterable[str]) -> float:
+        return sum(map(self.weights.get, features, repeat(0.0)))
+
+    def decode(self, chain: Iterable[Sequence[str]]) -> list[bool]:
         """The most probable labels, by Viterbi. Ties go to label 0."""
         (off_off, off_on), (on_off, on_on) = self.transitions
-        weight_of, came_from, off, on = self.weights.get, [], 0.0, 0.0
+        came_from, off, on = [], 0.0, 0.0
         for features in chain:
             if came_from:
                 came_from.append((on + on_off > off + off_off, on + on_on > off + off_on))
                 off, on = max(off + off_off, on + on_off), max(off + off_on, on + on_on)
             else:
                 came_from.append((False, False))
-            on += sum([weight_of(feature, 0.0) for feature in features])
+            on += self.score(features)
         labels, label = [], on > off
         for previous in reversed(came_from):
             labels.append(label)
@@ -35,50 +45,79 @@ class ChainCrf:
         return labels[::-1]
 
 
-def fit_crf(chains: pa.Table, ridge: float, steps: int) -> ChainCrf:
-    """Maximise the penalised conditional likelihood by resilient gradient steps.
+def pack_chains(chains: Iterable[tuple[Iterable[Sequence[str]], Sequence[bool]]]) -> pa.RecordBatch:
+    """One row of ``PACKED_CHAINS`` from the features and the labels of some chains."""
+    names, counts, labels, lengths = [], [], [], []
+    for positions, chain_labels in chains:
+        for features in positions:
+            names += features
+            counts.append(len(features))
+        labels += chain_labels
+        lengths.append(len(chain_labels))
+    coded = pa.array(names, pa.string()).dictionary_encode()
+    columns = [coded.dictionary, coded.indices, *map(pa.array, (counts, labels, lengths), ("int32", "bool", "int32"))]
+    row = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+    return pa.record_batch(row, ["names", "features", "counts", "labels", "lengths"])
 
-    Each row of ``chains`` has the ``features`` of each of its positions and their boolean ``labels``.
-    """
-    labels, lengths = list_values(chains["labels"])
-    positions = pc.list_flatten(chains["features"]).combine_chunks()
-    coded = pc.list_flatten(positions).dictionary_encode()
-    names, features = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.intp)
-    owners = owners_of(pc.list_value_length(positions).to_numpy())
 
-    present = np.arange(lengths.max(initial=1)) < lengths[:, None]
-    grid = np.zeros(present.shape, int)
-    grid[present] = labels
-    seen_transitions = np.bincount((2 * grid[:, :-1] + grid[:, 1:])[present[:, 1:]], minlength=4)
+def fit_crf(packed: pa.Table, ridge: float, steps: int, min_chains: int) -> ChainCrf:
+    """Maximise the penalised conditional likelihood of ``PACKED_CHAINS`` by resilient gradient steps.
+
+    A feature gets a weight only if it occurs in ``min_chains`` chains or more.
+    """
+    counts, labels, lengths = (list_values(packed[name])[0] for name in ("counts", "labels", "lengths"))
+    if not len(labels):
+        return ChainCrf({}, [[0.0, 0.0], [0.0, 0.0]])
+    names, features, owners = _common_features(packed, owners_of(counts), owners_of(lengths), min_chains)
+    follows = np.delete(np.arange(len(labels)), offsets_of(lengths)[:-1])
+    seen_transitions = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4)
 
     weights = np.zeros(len(names) + 4)
-    step_sizes, previous = np.full(len(weights), 0.05), np.zeros(len(weights))
+    step_sizes, previous = np.full(len(weights), 0.02), np.zeros(len(weights))
     for _ in range(steps):
-        scores = np.zeros(present.shape)
-        scores[present] = np.bincount(owners, weights[features], len(labels))
-        chances, transitions = marginals(scores, present, weights[-4:].reshape(2, 2))
-        by_feature = np.bincount(features, (chances[present] - labels)[owners], len(names))
+        scores = np.bincount(owners, weights[features], len(labels))
+        chances, transitions = marginals(scores, lengths, weights[-4:].reshape(2, 2))
+        by_feature = np.bincount(features, (chances - labels)[owners], len(names))
         gradient = np.concatenate([by_feature, transitions.ravel() - seen_transitions]) + ridge * weights
         overshot = gradient * previous < 0
-        step_sizes = np.minimum(step_sizes * np.select([overshot, gradient * previous > 0], [0.5, 1.2], 1), 0.5)
+        step_sizes = np.minimum(step_sizes * np.select([overshot, gradient * previous > 0], [0.5, 1.2], 1), 0.1)
         previous = np.where(overshot, 0, gradient)
         weights -= step_sizes * np.sign(previous)
     return ChainCrf(dict(zip(names, weights.tolist())), weights[-4:].reshape(2, 2).tolist())
 
 
-def marginals(scores: np.ndarray, present: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward on padded chains: the chance of label 1 at each position, and the expected transition counts."""
-    moves, alive = np.exp(transitions), present.T[:, None, :]
-    evidence = np.stack([np.ones_like(scores.T), np.exp(np.clip(scores.T, -200, 200))], axis=1)
-    forward, backward = np.empty_like(evidence), np.ones_like(evidence)
-    for t in range(len(evidence)):
-        reached = evidence[t] * (moves.T @ forward[t - 1] if t else 1)
-        forward[t] = reached / reached.sum(axis=0)
-    expected = np.zeros((2, 2))
-    for t in range(len(evidence) - 1, 0, -1):
-        ahead = evidence[t] * backward[t]
-        behind = moves @ ahead
-        total = (forward[t - 1] * behind).sum(axis=0)
-        expected += moves * (forward[t - 1] @ (alive[t] * ahead / total).T)
-        backward[t - 1] = np.where(alive[t], behind / total, 1)
-    return (forward * backward)[:, 1].T, expected
+def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward on chains laid end to end: each position's chance of label 1, and the expected transitions.
+
+    With two labels, a message is one number: the log-odds of label 1. All chains take each step together.
+    """
+
+    def passed(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        return np.logaddexp(moves[0, 1], odds + moves[1, 1]) - np.logaddexp(moves[0, 0], odds + moves[1, 0])
+
+    starts = offsets_of(lengths)[:-1]
+    steps = [starts[lengths > step] + step for step in range(1, lengths.max())]
+    forward, backward = scores.copy(), scores.copy()
+    for at in steps:
+        forward[at] += passed(forward[at - 1], transitions)
+    for at in reversed(steps):
+        backward[at - 1] += passed(backward[at], transitions.T)
+
+    at = np.concatenate([starts[:0], *steps])
+    before, after = forward[at - 1], backward[at]
+    pairs = transitions.reshape(4, 1) + [np.zeros(len(at)), after, before, before + after]
+    pairs = np.exp(pairs - pairs.max(axis=0))
+    return sigmoid(forward + backward - scores), (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
+
+
+def _common_features(
+    packed: pa.Table, owners: np.ndarray, chains: np.ndarray, min_chains: int
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The names of the features that enough chains have, and the number and the position of each occurrence."""
+    coded = pc.list_flatten(packed["names"]).combine_chunks().dictionary_encode()
+    features, per_row = list_values(packed["features"])
+    first_names = offsets_of(pc.list_value_length(packed["names"]).to_numpy())[:-1]
+    features = coded.indices.to_numpy()[features + np.repeat(first_names, per_row)]
+    common = np.bincount(distinct_pairs(chains[owners], features)[1]) >= min_chains
+    kept = common[features]
+    return coded.dictionary.filter(common).to_pylist(), (np.cumsum(common) - 1)[features[kept]], owners[kept]

@@ -1,18 +1,22 @@
-"""The leaf blocks of a web page, and the features by which they are classified."""
+"""The leaf blocks of a web page, and the tree of elements around them."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-# Classes of HTML elements.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rb rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+# Classes of HTML elements. As in a browser, any element that is not listed as a block flows within the line.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
-BOX_TAGS = frozenset("article aside body center div footer form header main nav section td".split())
+UNREAD_TAGS = frozenset(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 # An opening tag ends an open element of these kinds, whose end tags are optional.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -22,172 +26,115 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Attributes that, like a class, say what an element is for.
+ROLE_ATTRIBUTES = ("class", "role", "itemprop", "aria-label", "data-testid")
 
-# The parts of a page, with the tags, classes, ids and roles that commonly name them. The first to fit counts.
-REGIONS = {
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo promoted sponsor sponsored",
-    "comments": "comment comments discussion replies reply respond",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal newsletter notice paywall popup subscribe",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social tags toolbar",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "banner header masthead topbar",
-    "form": "form login search signup",
-    "article": "article articlebody entry post story",
-    "content": "content main",
-}
-# Where the main text may lie, from the most telling mark to none.
-_BODY_REGIONS = ("article", "content", "none")
-# An article inside one of these is a teaser or a comment.
-_SET_APART = frozenset({"under:aside", "under:footer", "under:nav", "within:comments"})
-# A box with fewer characters outside links holds at most a heading.
-_LEAST_PROSE = 30
-_REGION_OF_NAME = {name: region for region, names in REGIONS.items() for name in names.split()}
-# Classes such as "has-sidebar" or "tag-social" describe the surroundings or the subject, not the element.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
-
-
-@dataclass(slots=True)
-class _Box:
-    """A sectioning element: the blocks it spans, and the characters of prose in itself and in its child boxes."""
-
-    parent: "_Box | None"
-    first: int
-    end: int | None = None
-    prose: int = 0
-    child_prose: int = 0
+# Python refuses numbers of thousands of digits. Eight significant ones already lie beyond Unicode, as any more would.
+_PADDED_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(slots=True)
-class _Element:
-    """An open element with what it inherits. ``block_tag`` and ``region`` are the innermost of their kind."""
+@dataclass(slots=True, eq=False)
+class Node:
+    """A block-level element, or an inline one that has a name. ``classes`` include its role and a custom tag."""
 
     tag: str
-    block_tag: str
-    box: _Box
-    region: str = "none"
-    ancestry: frozenset[str] = field(default_factory=frozenset)
-    in_link: bool = False
-    unread: bool = False
+    parent: "Node | None"
+    classes: str = ""
+    id: str = ""
 
 
 @dataclass(slots=True)
 class Block:
-    """A stretch of text between block-level tags, with references decoded and white space collapsed."""
+    """A stretch of text between block-level tags, with references decoded and white space collapsed.
+
+    ``node`` is the innermost node around all of it, and ``tag`` that of the innermost block-level element.
+    """
 
     text: str
     link_chars: int
-    element: _Element
-    features: list[str] = field(default_factory=list)
+    tag: str
+    node: Node
+    parts: list[tuple[str, Node]]
+
+    def insets(self) -> list[Node]:
+        """The named inline elements that hold a part of the text."""
+        return list(dict.fromkeys(node for part, node in self.parts if node is not self.node and not part.isspace()))
+
+    def text_without(self, insets: Collection[Node]) -> str:
+        return " ".join("".join([" " if node in insets else part for part, node in self.parts]).split())
+
 
+class Page(NamedTuple):
+    """``nodes`` are in page order, so each comes after its parent."""
 
-def page_blocks(html: str | None) -> list[Block]:
+    title: str
+    nodes: list[Node]
+    blocks: list[Block]
+
+
+def read_page(html: str | None) -> Page:
     """The non-empty leaf blocks of a whole page, in order. Scripts, styles, controls and hidden elements have none."""
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
+    reader.feed(_PADDED_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
-    blocks, title = reader.blocks, " ".join("".join(reader.title).split())
-    regions = {block.element.region for block in blocks}
-    marked_by = next((region for region in _BODY_REGIONS if region in regions), "furniture")
-    # Where all text lies in regions that are named as furniture, the names mislead, and all of it counts.
-    prose = _credit_prose([block for block in blocks if marked_by in (block.element.region, "furniture")]) or 1
-    densest = max(reader.boxes, key=lambda box: 2 * box.prose + box.child_prose)
-    dense = range(densest.first, len(blocks) if densest.end is None else densest.end)
-    inner = _between_fringes(blocks)
-    for position, block in enumerate(blocks):
-        element, text = block.element, block.text
-        block.features = [
-            *element.ancestry,
-            f"tag:{element.block_tag}",
-            f"region:{element.region}",
-            f"region:{element.region}/{marked_by}",
-            f"region:{element.region}/{element.block_tag}/{'within:article' in element.ancestry}",
-            f"words:{min(text.count(' ').bit_length(), 7)}",
-            f"links:{min(4 * block.link_chars // len(text), 4)}",
-            f"link_box:{3 * block.link_chars > 2 * len(text) and element.box.prose < _LEAST_PROSE}/{element.region}",
-            f"sentence:{text[-1] in '.!?…。'}",
-            f"copyright:{'©' in text}",
-            f"fringe:{position not in inner}/{element.region}",
-            f"fringe:{position not in inner}/{element.region}/{'©' in text}/{position in dense}",
-            f"headline:{element.block_tag in ('h1', 'h2') and text in title}",
-            f"box_share:{5 * element.box.prose // prose}",
-            f"densest:{position in dense}",
-            f"densest:{position in dense}/{marked_by}/{element.region == marked_by}",
-            f"place:{5 * position // len(blocks) if len(blocks) > 1 else 'alone'}",
-        ]
-    return blocks
-
-
-def _between_fringes(blocks: list[Block]) -> range:
-    """The positions left without the runs of links and copyright lines that open and close a page."""
-    plain = [i for i, block in enumerate(blocks) if 2 * block.link_chars < len(block.text) and "©" not in block.text]
-    return range(plain[0], plain[-1] + 1) if plain else range(len(blocks))
-
-
-def _credit_prose(blocks: list[Block]) -> int:
-    """Add each block's characters outside links to its box and that box's parent, and return their total."""
-    total = 0
-    for block in blocks:
-        box, prose = block.element.box, max(len(block.text) - block.link_chars, 0)
-        box.prose += prose
-        if box.parent:
-            box.parent.child_prose += prose
-        total += prose
-    return total
+    return Page(" ".join("".join(reader.title).split()), reader.nodes, reader.blocks)
+
+
+class _Open(NamedTuple):
+    """An open element, with what it inherits."""
+
+    tag: str
+    node: Node
+    block: Node
+    in_link: bool
+    unread: bool
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks, self.boxes, self.title = [], [_Box(None, 0)], []
-        self._open, self._open_tags = [_Element("", "body", self.boxes[0])], Counter()
+        root = Node("body", None)
+        self.blocks, self.nodes, self.title = [], [root], []
+        self._open, self._open_tags = [_Open("", root, root, False, False)], Counter()
         self._parts, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "head", "body"):
+            return
         if tag == "br":
             self.handle_data(" ")
-            return
-        attributes = dict(attrs)
-        region = _region(tag, attributes)
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        inline = tag in UNREAD_TAGS or (tag in INLINE_TAGS and region != "advert")
-        if not inline and not self._open_tags.keys() & UNREAD_TAGS:
+        is_block = tag in BLOCK_TAGS
+        if is_block and UNREAD_TAGS.isdisjoint(self._open_tags):
             self._end_block()
-            while (innermost := self._open[-1].block_tag) == "p" or innermost in IMPLIED_ENDS.get(tag, ()):
+            while (innermost := self._open[-1].block.tag) == "p" or innermost in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(innermost)
         if tag in VOID_TAGS:
             return
-        outer = self._open[-1]
-        in_link, unread = outer.in_link or tag == "a", outer.unread or hidden or tag in UNREAD_TAGS
-        element = _Element(tag, outer.block_tag, outer.box, outer.region, outer.ancestry, in_link, unread)
-        if not inline:
-            element.block_tag = tag
-            if tag not in ("html", "head", "body"):
-                settled = outer.region == "article" or outer.ancestry & _SET_APART
-                if region and not (settled and region in _BODY_REGIONS):
-                    element.region = region
-                element.ancestry = outer.ancestry | {f"under:{tag}", f"within:{element.region}"}
-            if tag in BOX_TAGS:
-                element.box = _Box(outer.box, len(self.blocks))
-                self.boxes.append(element.box)
-        self._open.append(element)
+        _, node, block, in_link, unread = self._open[-1]
+        classes, element_id = tag * ("-" in tag), ""
+        if attrs:
+            given = dict(attrs)
+            classes = " ".join([classes, *(given[name] or "" for name in ROLE_ATTRIBUTES if name in given)]).strip()
+            element_id = given.get("id") or ""
+            unread = unread or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        if is_block or "-" in tag or ((classes or element_id) and node is block):
+            node = Node(tag if is_block else "span", node, classes, element_id)
+            self.nodes.append(node)
+        unread = unread or tag in UNREAD_TAGS
+        self._open.append(_Open(tag, node, node if is_block else block, in_link or tag == "a", unread))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while tag in self._open_tags:
-            element, outer = self._open[-1], self._open[-2]
-            if element.ancestry is not outer.ancestry and not element.unread:
+            element = self._open[-1]
+            if element.tag in BLOCK_TAGS and not element.unread:
                 self._end_block()
-            if element.box is not outer.box:
-                element.box.end = len(self.blocks) + bool(self._parts)
             self._open.pop()
             self._open_tags[element.tag] -= 1
             if not self._open_tags[element.tag]:
-                del self._open_tags[element.tag]
+                self._open_tags.pop(element.tag)
             if element.tag == tag:
                 return
 
@@ -196,13 +143,17 @@ class _BlockReader(HTMLParser):
         if element.tag == "title":
             self.title.append(data)
         elif not element.unread:
-            self._parts.append(data)
+            self._parts.append((data, element.node))
             self._link_chars += len(data.strip()) if element.in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed, and counting them takes a tenth of the time."""
+        return j
+
     def close(self) -> None:
         """A tag or comment that the end of the page cuts off is markup, where the base class makes it text."""
         if not _CUT_OFF_MARKUP.match(self.rawdata):
@@ -210,14 +161,10 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._link_chars, self._open[-1]))
+        if not self._parts:
+            return
+        if text := " ".join("".join([part for part, _ in self._parts]).split()):
+            block, holders = self._open[-1].block, {node for part, node in self._parts if not part.isspace()}
+            node = holders.pop() if len(holders) == 1 else block
+            self.blocks.append(Block(text, min(self._link_chars, len(text)), block.tag, node, self._parts))
         self._parts, self._link_chars = [], 0
-
-
-def _region(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if not attributes:
-        return _REGION_OF_NAME.get(tag)
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    named = {_REGION_OF_NAME.get(name.lower()) for name in (tag, *_NAME.findall(_MODIFIER.sub("", labels)))}
-    return next((region for region in REGIONS if region in named), None)

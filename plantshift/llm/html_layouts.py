@@ -1,183 +1,275 @@
 """Labelled training pages, made by setting a page's own words in a randomly drawn site layout.
 
 Pages that mark their article teach little about pages that do not. These layouts supply the variety: semantic tags,
-named boxes or anonymous ones, with menus, notices, adverts, sidebars, forms and comments around and inside the article.
-A few pages have no boxes at all.
+telling names, meaningless names or none, with menus, notices, adverts, sidebars, forms and comments around and inside
+the article. The article's own elements and headings often get names that sound like furniture.
 """
 
 import random
-from collections.abc import Callable
+import re
+import string
+from collections.abc import Callable, Mapping
 from html import escape
 
-from plantshift.llm.html_blocks import REGIONS
+from plantshift.llm import site_words
 
-# The HTML element that stands for a region, where there is one.
+# The HTML element that stands for a part, where there is one.
 SEMANTIC_TAGS = {
     "menu": "nav",
     "sidebar": "aside",
     "footer": "footer",
     "header": "header",
-    "form": "form",
+    "title": "header",
     "article": "article",
     "content": "main",
 }
-# What an article holds besides paragraphs: the wrapping tag, if any, and the tag of each block.
+# What an article holds besides paragraphs: the markup around a series, and that of each of its entries.
 INSETS = (
-    ("", "h2"),
-    ("", "h3"),
-    ("", "pre"),
-    ("ul", "li"),
-    ("ol", "li"),
-    ("blockquote", "p"),
-    ("section", "p"),
-    ("tr", "td"),
+    ("<ul>{}</ul>", "<li>{}</li>"),
+    ("<ol>{}</ol>", "<li><p>{}</p></li>"),
+    ("<ol>{}</ol>", "<li><h3>{}</h3><p>{}</p></li>"),
+    ("<ul>{}</ul>", "<li>{}<ul><li>{}</ul></li>"),
+    ("<dl>{}</dl>", "<dt>{}</dt><dd>{}</dd>"),
+    ("<table>{}</table>", "<tr><td>{}</td><td>{}</td></tr>"),
+    ("<table><tbody>{}</tbody></table>", "<tr><th>{}<td>{}<td>{}"),
+    ("{}", "<table><caption>{}</caption><thead><tr><th>{}<th>{}</thead><tr><td>{}<td>{}</table>"),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>"),
+    ("{}", "<blockquote>{}</blockquote>"),
+    ("{}", "<figure><img><figcaption>{}</figcaption></figure>"),
+    ("{}", "<details><summary>{}</summary><p>{}</p></details>"),
+    ("{}", "<pre><code>{}</code></pre>"),
+    ("<div>{}</div>", "<p>{}</p>"),
 )
-PLAIN_BOXES = ("<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</table>")
-# What may enclose a whole page. The last three have misleading names.
-WRAPPERS = ("{}", "<div>{}</div>", "<form>{}</form>", "<div class=sidebar-on>{}</div>", "<div class=nav-top>{}</div>")
-BARE_SHARE = 0.08
+_MAIN = re.compile("\x01([^\x02]*)\x02")
 
 
-def restyled_page(words: list[str], seed: int) -> tuple[str, list[str]]:
+def restyled_page(
+    words: list[str], seed: int, names: Mapping[str, str] = site_words.PART_NAMES
+) -> tuple[str, list[str]]:
     """The HTML of a page written with ``words``, and the blocks of its main text in order."""
-    draw = random.Random(seed)
     # The sign from the page's own footer would otherwise turn up all over the article.
-    layout = _Layout([word for word in words if "©" not in word] or ["text"], draw)
-    return layout.bare_page() if draw.random() < BARE_SHARE else layout.page(), layout.main_blocks
+    usable = [word.strip(".") for word in words if word.strip(".") and word.isprintable() and "©" not in word]
+    marked = _Layout(usable or ["text"], random.Random(seed), names).page()
+    return _MAIN.sub("", marked), _MAIN.findall(marked)
 
 
 class _Layout:
-    def __init__(self, words: list[str], draw: random.Random):
-        self._words, self._draw, self.main_blocks = words, draw, []
-        self._style = draw.choices(["semantic", "named", "anonymous"], [3, 3, 2])[0]
-        self._article_region = draw.choices(["article", "content", None], [6, 2, 2])[0]
-        # A site that marks its article often does not bother to mark what lies around it.
-        marks_article = self._style != "anonymous" and self._article_region
-        self._unmarked_share = draw.choice([0, 0.7]) if marks_article else 0
+    """Draws one page. Each block of the main text is preceded by its plain text between two control characters."""
+
+    def __init__(self, words: list[str], draw: random.Random, names: Mapping[str, str]):
+        self._words, self._draw, self._names = words, draw, names
+        self._semantic_share, self._named_share = draw.choice([0, 0, 0.6, 1]), draw.choice([0, 0, 0.5, 0.9, 1])
+        self._opaque = draw.random() < 0.4
+        self._line_tag = draw.choices(["p", "div"], [8, 1])[0]
+        self._line_class = f' class="{self._one_of(site_words.PARAGRAPH_NAMES)}"'
+        self._line_class_share = draw.choice([0, 0, 0, 0.3, 0.7, 1])
+        self._line_wrapper = self._box("body", "{}") if draw.random() < 0.1 else "{}"
 
     def page(self) -> str:
-        title = self._text(2, 10)
-        parts = [self._article(title), self._sometimes(0.4, self._comments), self._sometimes(0.2, self._advert)]
-        parts.insert(self._draw.choice([0, 3]), self._sometimes(0.6, self._sidebar))
-        middle = "".join(parts)
-        if self._draw.random() < 0.4 and (self._article_region == "article" or not self._unmarked_share):
-            middle = self._box("content", middle)
-        above = self._some_of(self._notice, self._header, self._menu, self._advert)
-        below = self._some_of(self._form, self._advert, self._footer, self._notice)
-        body = self._draw.choices(WRAPPERS, [10, 6, 1, 1, 1])[0].format(above + middle + below)
-        head = f"<title>{escape(title)}</title>" if self._draw.random() < 0.7 else ""
-        return f"<html><head>{head}</head><body>{body}</body></html>"
-
-    def bare_page(self) -> str:
-        """Links, the article and a copyright line, one after another in the body."""
-        self._style = "anonymous"
-        above, below = (self._sometimes(chance, lambda: self._links(1, 2, "p")) for chance in (0.8, 0.3))
-        article = self._main("h1", self._text(2, 10)) + self._paragraphs()
-        frame = self._draw.choice(["<p>© {}</p>", "<div>© {}</div>", "<hr>© {}"])
-        notice = self._sometimes(0.7, lambda: frame.format(escape(self._text(2, 12, prose=self._draw.random() < 0.5))))
-        return f"<html><body>{above}{article}{''.join(self._draw.sample([below, notice], 2))}</body></html>"
+        title, site = self._text(2, 10), self._text(1, 3)
+        head = self._draw.choice(["", title, title, f"{title} | {site}", f"{site} - {title}", site])
+        body = self._bare_body(title) if self._chance(0.08) else self._boxed_body(title, site)
+        return f"<html><head><title>{escape(head)}</title></head><body>{body}</body></html>"
+
+    def _bare_body(self, title: str) -> str:
+        above = self._some_of(0.5, lambda: self._links(1, 2), lambda: self._stock("notice"))
+        below = self._some_of(0.4, self._flat_comments, lambda: self._links(1, 2), lambda: self._stock("footer"))
+        return f"{above}<h1>{self._main(title)}</h1>{self._body()}{below}"
+
+    def _boxed_body(self, title: str, site: str) -> str:
+        after = self._some_of(0.2, self._advert, self._sidebar, self._notice) + self._some_of(0.5, self._comments)
+        column = self._some_of(0.15, self._menu, self._advert, self._notice) + self._article(title) + after
+        columns = [self._wrapped("content", column, 0.5), self._some_of(0.55, self._sidebar)]
+        self._draw.shuffle(columns)
+        middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self._chance(0.06) else "".join(columns)
+        above = self._some_of(0.5, self._notice, lambda: self._header(site), self._menu, self._advert)
+        below = self._some_of(0.3, self._form, self._advert, self._notice) + self._some_of(0.8, self._footer)
+        whole = self._wrapped("layout", above + self._wrapped("layout", middle, 0.4) + below, 0.4)
+        return f"<form>{whole}</form>" if self._chance(0.04) else whole
 
     def _article(self, title: str) -> str:
-        region, parts = self._article_region, []
-        outside, self._unmarked_share = self._unmarked_share, 0
-        if self._draw.random() < 0.8:
-            headline = self._main("h1", title)
-            boxed = region == "article" and self._draw.random() < 0.2
-            parts.append(self._box("header", headline) if boxed else headline)
-        if self._draw.random() < 0.2:
-            parts += [f"<div>{self._paragraphs()}</div>" for _ in range(self._draw.randint(1, 3))]
-        else:
-            parts.append(self._paragraphs())
-        parts.append(self._sometimes(0.25, self._further_reading))
-        if self._style != "anonymous":
-            parts += [self._sometimes(0.2, self._footer), self._sometimes(0.2, self._comments)]
-        self._unmarked_share = outside
-        return self._box(region, "".join(parts)) if region else "".join(parts)
+        tag = self._draw.choices(["h1", "h2", "h3", "div"], [14, 4, 1, 1])[0]
+        headline = f"<{tag}>{self._main(title, 0.1)}</{tag}>" * self._chance(0.88)
+        byline = self._some_of(0.25, lambda: self._wrapped("byline", f"<p>{self._main(self._signature(), 0)}</p>", 0.7))
+        opening = self._wrapped("title", headline + self._some_of(0.2, self._paragraph) + byline, 0.35 * bool(headline))
+        closing = self._some_of(0.15, self._menu, self._teasers, lambda: self._footer(True))
+        closing += self._some_of(0.25, self._draw.choice([self._flat_comments, lambda: self._comments(True)]))
+        body = self._some_of(0.12, self._furniture) + self._wrapped("body", self._body(), 0.5) + closing
+        if self._chance(0.06):
+            return opening + self._some_of(0.3, lambda: self._sidebar(True)) + self._box("article", body)
+        return self._box("article", opening + body)
 
-    def _paragraphs(self) -> str:
-        tag, parts = self._draw.choices(["p", "div"], [6, 1])[0], []
-        for _ in range(self._draw.choice([1, 1, 2, 3, 5, 8, 12])):
-            parts.append(self._main(tag, self._text(1, self._draw.choice([8, 40, 120]), prose=True)))
-            parts.append(self._sometimes(0.25, self._inset))
-            if self._style != "anonymous":
-                furniture = [self._advert, self._sidebar, self._menu, self._form, self._notice]
-                parts.append(self._sometimes(0.15, self._draw.choice(furniture)))
+    def _body(self) -> str:
+        style = self._draw.choice(["flat", "flat", "section", "div", "chunks"])
+        chunk, parts = self._box("body", "{}"), []
+        for number in range(self._draw.choice([1, 1, 1, 2, 2, 3, 5])):
+            text = self._phrase(site_words.ARTICLE_HEADINGS) if self._chance(0.45) else self._text(1, 6)
+            topic = self._phrase(site_words.ARTICLE_HEADINGS) if self._chance(0.3) else text
+            target = f' id="{escape("-".join(topic.lower().split()))}"' * self._chance(0.6) * ("Comm" not in topic)
+            boxed, tag = style in ("section", "div") and (number or self._chance(0.4)), self._one_of("h2 h2 h3 h4")
+            heading = f"<{tag}{'' if boxed else target}>{self._main(text)}</{tag}>" * self._chance(0.8 * (number > 0))
+            section = heading + self._paragraphs()
+            parts.append(f"<{style}{target}>{section}</{style}>" if boxed else section)
+        if style == "chunks":
+            return "".join(chunk.replace("{}", part) + self._some_of(0.4, self._furniture) for part in parts)
         return "".join(parts)
 
+    def _paragraphs(self) -> str:
+        return "".join(
+            self._paragraph() + self._some_of(0.15, self._inset) + self._some_of(0.15, self._furniture)
+            for _ in range(self._draw.choice([1, 1, 2, 2, 3, 6]))
+        )
+
+    def _paragraph(self) -> str:
+        inner = self._main(self._prose(self._draw.choice([8, 25, 25, 70])))
+        if self._chance(0.08):
+            inner += f' <span class="{self._name(self._one_of("advert notice"))}">{escape(self._prose(8))}</span>'
+        attributes = self._line_class * self._chance(self._line_class_share)
+        return self._line_wrapper.replace("{}", f"<{self._line_tag}{attributes}>{inner}</{self._line_tag}>")
+
     def _inset(self) -> str:
-        outer, inner = self._draw.choice(INSETS)
-        blocks = "".join(self._main(inner, self._text(1, 14)) for _ in range(self._draw.randint(1, 4) if outer else 1))
-        inset = f"<{outer}>{blocks}</{outer}>" if outer else blocks
-        return f"<table>{inset}</table>" if outer == "tr" else inset
+        around, entry = self._draw.choice(INSETS)
+        kinds = [self._draw.choice([lambda: self._text(1, 4), lambda: self._prose(20)]) for _ in range(5)]
+        entries = range(self._draw.randint(1, 4) if around != "{}" else 1)
+        series = "".join(entry.format(*(self._main(kind()) for kind in kinds[: entry.count("{}")])) for _ in entries)
+        return self._wrapped("inset", around.format(series), 0.25)
 
-    def _main(self, tag: str, text: str) -> str:
-        self.main_blocks.append(text)
-        linked = self._draw.randint(0, len(text)) if self._draw.random() < 0.1 else 0
-        return f'<{tag}><a href="#">{escape(text[:linked])}</a>{escape(text[linked:])}</{tag}>'
+    def _main(self, text: str, link_chance: float = 0.02) -> str:
+        """A block of the main text. Some or all of it may be a link, or an inline element with any harmless name."""
+        cut = self._draw.randint(0, len(text))
+        if self._chance(0.1):
+            name = self._name(self._one_of("body byline comments inset layout sidebar title"))
+            shown = f'<span class="{name}">{escape(text[: cut // 2])}</span>{escape(text[cut // 2 :])}'
+        else:
+            cut = len(text) if self._chance(link_chance) else min(cut, 30) * self._chance(0.1)
+            shown = f'<a href="#">{escape(text[:cut])}</a>' * (cut > 0) + escape(text[cut:])
+        return f"\x01{text}\x02{shown}"
 
-    def _further_reading(self) -> str:
-        heading = self._sometimes(0.5, lambda: self._line(1, 3, "h3"))
-        return f"<div>{heading}{self._links(1, 6)}</div>"
+    def _furniture(self) -> str:
+        """What interrupts an article. Its tag, its name, its wording or its links always give it away."""
+        if self._chance(0.35):
+            return self._draw.choice([self._menu, self._teasers, self._form])()
+        return self._draw.choice([self._advert, self._advert, self._notice, self._notice, self._sidebar])(True)
 
-    def _menu(self) -> str:
-        return self._box("menu", self._links(1, 2))
+    def _advert(self, marked: bool = False) -> str:
+        return self._message("advert", marked)
 
-    def _header(self) -> str:
-        return self._box("header", self._line(1, 6, "h1", "div", "p") + self._sometimes(0.5, self._menu))
+    def _notice(self, marked: bool = False) -> str:
+        return self._message("notice", marked)
 
-    def _footer(self) -> str:
-        notice = self._draw.choice(["© ", ""]) + escape(self._text(3, 25, prose=True))
-        links = self._sometimes(0.4, lambda: self._links(1, 2))
-        return self._box("footer", links + self._draw.choice([notice, f"<p>{notice}</p>"]))
+    def _message(self, part: str, marked: bool) -> str:
+        if self._chance(0.4):
+            return self._wrapped(part, self._stock(part), 0.8)
+        if self._chance(0.5):
+            return self._box(part, escape(self._prose(25)), marked, self._one_of("div div p span")) + "<hr>"
+        return self._box(part, self._some_of(0.3, lambda: self._line(4, "h3 div")) + self._blurb(), marked)
+
+    def _menu(self) -> str:
+        return self._box("menu", self._some_of(0.25, lambda: self._stock("menu")) + self._links(1, 2))
 
-    def _sidebar(self) -> str:
-        parts = self._some_of(lambda: self._line(1, 3, "h2", "h3"), lambda: self._links(3, 9), self._blurb)
-        return self._box("sidebar", parts)
+    def _header(self, site: str) -> str:
+        tag, brand = self._one_of("h1 h1 h2 div p"), self._draw.choice(["{}", "<a href=/>{}</a>"]).format(escape(site))
+        return self._box("header", f"<{tag}>{brand}</{tag}>" + self._some_of(0.4, lambda: self._line(9), self._menu))
 
-    def _advert(self) -> str:
-        return self._box("advert", self._blurb())
+    def _footer(self, marked: bool = False) -> str:
+        more = self._some_of(0.35, lambda: self._links(1, 2), self._blurb)
+        worded = self._chance(0.7)
+        return self._box("footer", more + (self._stock("footer") if worded else self._line(9)), marked)
 
-    def _notice(self) -> str:
-        return self._box("notice", self._blurb())
+    def _sidebar(self, marked: bool = False) -> str:
+        parts = self._some_of(0.45, lambda: self._line(3, "h2 h3"), self._blurb, self._teasers, self._advert)
+        return self._box("sidebar", parts or self._blurb(), marked)
+
+    def _teasers(self) -> str:
+        heading = self._some_of(0.7, lambda: self._heading(site_words.TEASER_HEADINGS))
+        if self._chance(0.6):
+            return self._box("sidebar", heading + self._links(3, 9))
+        card = self._box(self._one_of("article layout"), '<h3><a href="#">{}</a></h3><p>{}</p>')
+        cards = [card.format(escape(self._text(3, 9)), escape(self._prose(35))) for _ in range(4)]
+        return self._box("sidebar", heading + "".join(cards[: self._draw.randint(2, 4)]))
 
     def _form(self) -> str:
-        return f"<form>{self._line(1, 12, 'label', 'p', 'div')}<input></form>"
+        return f"<form>{self._line(12, 'label p div h3')}{self._some_of(0.3, self._blurb)}<input></form>"
+
+    def _comments(self, marked: bool = False) -> str:
+        if self._chance(0.15):
+            return self._box("comments", self._remarks("li"), True, self._one_of("ol ul"))
+        heading = self._some_of(0.6, lambda: self._heading(site_words.COMMENT_HEADINGS))
+        return self._box("comments", heading + self._thread() + self._some_of(0.3, self._form), marked and not heading)
+
+    def _flat_comments(self) -> str:
+        return self._heading(site_words.COMMENT_HEADINGS) + self._thread()
 
-    def _comments(self) -> str:
-        if self._style == "anonymous":
-            return ""
-        tag = self._draw.choice(["div", "li"] if self._unmarked_share else ["div", "li", "article"])
-        entries = [f"<{tag}>{self._line(3, 90, 'p', 'div')}</{tag}>" for _ in range(self._draw.randint(1, 5))]
-        return self._box("comments", self._sometimes(0.5, lambda: self._line(1, 3, "h2", "h3")) + "".join(entries))
+    def _thread(self) -> str:
+        tag = self._one_of("div div li article p")
+        return f"<ol>{self._remarks(tag)}</ol>" if tag == "li" else self._wrapped("layout", self._remarks(tag), 0.3)
+
+    def _remarks(self, tag: str) -> str:
+        longest, count = self._draw.choice([15, 40, 120]), self._draw.choice([1, 2, 3, 4, 7])
+        author = self._draw.choice(["", "<b>{0}</b> ", "<h4>{0}</h4>", self._box("byline", "{0}"), "<p><b>{0}</b></p>"])
+        said = self._draw.choice(["<p>{1}</p>", "<p>{1}</p>", "<div>{1}</div>", self._box("body", "<p>{1}</p>")])
+        entry = self._box("comments", author + said + '<a href="#">Reply</a>' * self._chance(0.3), tag=tag)
+        entry = self._draw.choice(["<p>{1}</p>", "<p><b>{0}</b> {1}</p>"]) if tag == "p" else entry
+        return "".join(entry.format(escape(self._signature()), escape(self._prose(longest))) for _ in range(count))
+
+    def _links(self, fewest: int, most: int) -> str:
+        links = [f'<a href="#">{escape(self._text(fewest, most))}</a>' for _ in range(self._draw.randint(2, 5))]
+        if self._chance(0.5):
+            return self._box(self._one_of("layout menu"), "<li>".join(["", *links]), tag="ul")
+        return "<{0}>{1}</{0}>".format(self._one_of("div p"), self._draw.choice([" | ", " "]).join(links))
+
+    def _wrapped(self, part: str, inner: str, chance: float) -> str:
+        return self._box(part, inner) if self._chance(chance) else inner
+
+    def _box(self, part: str, inner: str, marked: bool = False, tag: str | None = None) -> str:
+        """An element for a part of the page. If ``marked``, its tag or its name is sure to tell which."""
+        semantic = not tag and part in SEMANTIC_TAGS and self._chance(self._semantic_share)
+        tag = SEMANTIC_TAGS[part] if semantic else tag or self._one_of("div div div section")
+        names = [self._name(part)] * (self._chance(self._named_share) or (marked and not semantic))
+        if part in ("article", "body", "content") and self._chance(0.25):
+            names.append(self._one_of(self._draw.choice([site_words.MISLEADING_NAMES, site_words.PARAGRAPH_NAMES])))
+        names += ["".join(self._draw.choices(string.ascii_lowercase, k=6))] * self._opaque
+        attribute = "id" if len(names) == 1 and self._chance(0.3) else "class"
+        return f'<{tag} {attribute}="{" ".join(names)}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
+
+    def _name(self, part: str) -> str:
+        words = [self._one_of(self._names[part])]
+        if self._chance(0.5):
+            words.insert(self._draw.randrange(2), self._one_of(self._names[self._one_of("article body layout layout")]))
+        return self._draw.choice(["-", "-", "_", "__"] + [""] * (min(map(len, words)) > 4)).join(words)
+
+    def _heading(self, phrases: str) -> str:
+        tag = self._one_of("h2 h2 h3 h3 h4 div p")
+        return f"<{tag}>{self._phrase(phrases)}</{tag}>"
+
+    def _stock(self, part: str) -> str:
+        more, tag = self._some_of(0.4, lambda: f" {escape(self._text(1, 5))}"), self._one_of("p div")
+        return f"<{tag}>{self._phrase(site_words.STOCK_LINES[part])}{more}</{tag}>"
 
     def _blurb(self) -> str:
-        return self._line(2, 15 if self._style == "anonymous" else 70, "p", "span")
-
-    def _links(self, fewest: int, most: int, tag: str = "div") -> str:
-        links = [f'<a href="#">{escape(self._text(fewest, most))}</a>' for _ in range(self._draw.randint(2, 6))]
-        separator = self._draw.choice(["<li>", "<li>", " | ", " "])
-        joined = separator.join(links)
-        return f"<ul><li>{joined}</ul>" if separator == "<li>" else f"<{tag}>{joined}</{tag}>"
-
-    def _box(self, region: str, inner: str) -> str:
-        if self._style == "anonymous" or self._draw.random() < self._unmarked_share:
-            plain = self._draw.choices(PLAIN_BOXES, [6, 1, 1])[0]
-            return inner if inner.endswith(("</ul>", "</p>")) and self._draw.random() < 0.2 else plain.format(inner)
-        if self._style == "semantic" and region in SEMANTIC_TAGS:
-            return f"<{SEMANTIC_TAGS[region]}>{inner}</{SEMANTIC_TAGS[region]}>"
-        tag = self._draw.choices(["div", "section"], [4, 1])[0]
-        return f'<{tag} class="{self._draw.choice(REGIONS[region].split())}">{inner}</{tag}>'
-
-    def _line(self, fewest: int, most: int, *tags: str) -> str:
-        tag = self._draw.choice(tags)
-        return f"<{tag}>{escape(self._text(fewest, most, prose=most > 10))}</{tag}>"
-
-    def _text(self, fewest: int, most: int, prose: bool = False) -> str:
-        text = " ".join(self._draw.choices(self._words, k=self._draw.randint(fewest, most)))
-        return f"{text}." if prose and self._draw.random() < 0.8 else text
-
-    def _sometimes(self, chance: float, part: Callable[[], str]) -> str:
-        return part() if self._draw.random() < chance else ""
-
-    def _some_of(self, *parts: Callable[[], str]) -> str:
-        return "".join(self._sometimes(0.55, part) for part in parts)
+        return f"<p>{escape(self._prose(self._draw.choice([15, 60])))}</p>"
+
+    def _line(self, most: int, tags: str = "p div") -> str:
+        tag = self._one_of(tags)
+        return f"<{tag}>{escape(self._text(1, most))}</{tag}>"
+
+    def _signature(self) -> str:
+        return self._text(1, 3) + f" {self._draw.randint(1, 30)} {self._text(1, 2)}" * self._chance(0.5)
+
+    def _prose(self, most: int) -> str:
+        return self._text(max(1, most // 5), most) + "." * self._chance(0.88)
+
+    def _text(self, fewest: int, most: int) -> str:
+        return " ".join(self._draw.choices(self._words, k=self._draw.randint(fewest, most)))
+
+    def _phrase(self, phrases: str) -> str:
+        return self._draw.choice(phrases.split("|")).format(self._draw.randint(2, 99))
+
+    def _one_of(self, words: str) -> str:
+        return self._draw.choice(words.split())
+
+    def _some_of(self, chance: float, *parts: Callable[[], str]) -> str:
+        return "".join(part() for part in parts if self._chance(chance))
+
+    def _chance(self, chance: float) -> bool:
+        return self._draw.random() < chance

@@ -1,6 +1,7 @@
 """Extracting the main text of web pages: a conditional random field labels each leaf block as article or not."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -8,31 +9,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.llm.batches import append_columns
-from plantshift.llm.chain_crf import ChainCrf, fit_crf
-from plantshift.llm.html_blocks import Block, page_blocks
+from plantshift.llm.block_features import LANDMARK_TAGS, Outline, inset_features
+from plantshift.llm.chain_crf import PACKED_CHAINS, ChainCrf, fit_crf, pack_chains
+from plantshift.llm.html_blocks import Page, read_page
 from plantshift.llm.html_layouts import restyled_page
-
-# Training cuts longer pages into chains of this many blocks. Extraction always decodes a page as one chain.
-TRAINING_CHAIN_BLOCKS = 64
+from plantshift.llm.selection import bounded_sample
+from plantshift.sources.scratch import stage
 
 _LABELLED_PAGES = "labelled array<struct<html: string, main_blocks: array<string>>>"
-_CHAINS = "chains array<struct<features: array<array<string>>, labels: array<boolean>>>"
+# The labelled pages are few, but slow to write and to read, so they are spread over this many tasks.
+_TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
 class ExtractorSettings:
-    """The fit takes at most ``max_chains`` chains of blocks from the labelled pages, drawn by hash."""
+    """The fit takes at most ``max_pages`` whole labelled pages with ``max_chars`` of HTML in all, drawn by hash.
+
+    A feature is learned if ``min_pages`` of them have it.
+    """
 
-    max_chains: int = 4_000
-    ridge: float = 0.3
-    steps: int = 120
+    max_pages: int = 4_000
+    max_chars: int = 25_000_000
+    min_pages: int = 3
+    ridge: float = 1.0
+    steps: int = 100
 
 
-def label_pages(pages: DataFrame, sample_pages: int = 300, restyled_pages: int = 1_500) -> DataFrame:
+def label_pages(pages: DataFrame, sample_pages: int = 300, restyled_pages: int = 3_000) -> DataFrame:
     """Make ``html, main_blocks`` training rows for a crawl that nobody has labelled.
 
-    About ``sample_pages`` pages are drawn by ``page_id``, and never more. Those with an ``<article>`` are labelled
-    by their own markup. The words of all of them are also set in about ``restyled_pages`` other layouts.
+    About ``sample_pages`` pages are drawn by ``page_id``, and never more. Those with a single ``<article>`` that holds
+    nothing doubtful are labelled by it. The words of all are also set in about ``restyled_pages`` other layouts.
     """
     total = max(pages.count(), 1)
     copies = math.ceil(restyled_pages / min(total, sample_pages))
@@ -40,61 +47,89 @@ def label_pages(pages: DataFrame, sample_pages: int = 300, restyled_pages: int =
     def label(documents: pa.Array, seeds: pa.Array) -> tuple[list]:
         labelled = []
         for html, seed in zip(documents.to_pylist(), seeds.to_pylist()):
-            blocks = page_blocks(html)
-            words = [word for block in blocks for word in block.text.split()]
-            marked = [block.text for block in blocks if _marked_as_article(block)]
+            page = read_page(html)
+            words, marked = [word for block in page.blocks for word in block.text.split()], _plain_article(page)
             labelled.append([(html, marked)] * bool(marked) + [restyled_page(words, seed + n) for n in range(copies)])
         return (labelled,)
 
     seeded = pages.select("html", F.xxhash64("page_id").alias("seed"))
     sample = seeded.where(F.pmod("seed", F.lit(total)) < sample_pages).orderBy("seed", "html").limit(sample_pages)
-    return append_columns(sample, ["html", "seed"], label, _LABELLED_PAGES).select(F.inline("labelled"))
+    labelled = append_columns(sample.repartition(_TRAINING_TASKS), ["html", "seed"], label, _LABELLED_PAGES)
+    return stage(labelled.select(F.inline("labelled")))
 
 
 def fit_extractor(labelled: DataFrame, settings: ExtractorSettings = ExtractorSettings()) -> ChainCrf:
     """Learn from pages whose ``main_blocks`` list the texts of their article's blocks in order.
 
-    A null list means that the page has no main text. Without any pages, the model keeps nothing.
+    A null list means that the page has no main text, and repeated rows count once. Without any pages, the model keeps
+    nothing.
     """
 
-    def to_chains(documents: pa.Array, main_blocks: pa.Array) -> tuple[list]:
-        return ([_chains(html, main or []) for html, main in zip(documents.to_pylist(), main_blocks.to_pylist())],)
+    def to_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pack_chains(chain for page in batch.to_pylist() for chain in labelled_chains(**page))
 
-    inputs = ["html", "main_blocks"]
-    chains = append_columns(labelled.select(inputs), inputs, to_chains, _CHAINS).select(F.inline("chains"))
-    sample = chains.withColumn("draw", F.xxhash64("features", "labels")).orderBy("draw").limit(settings.max_chains)
-    return fit_crf(sample.toArrow(), settings.ridge, settings.steps)
+    sample = bounded_sample(labelled.select("html", "main_blocks"), "html", settings.max_pages, settings.max_chars)
+    packed = sample.repartition(_TRAINING_TASKS).mapInArrow(to_chains, PACKED_CHAINS).toArrow()
+    return fit_crf(packed, settings.ridge, settings.steps, settings.min_pages)
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """Add ``text``: the article's blocks from the whole ``html``, in page order and joined by one space.
 
     Character references are decoded, and white space within a block becomes one space. A page that is null, empty
-    or without an article gives an empty text. Broken markup is read leniently, at any length or depth. Repeated rows
-    get equal results, and a column named ``text`` is replaced.
+    or without an article gives an empty text, and a block on which the model is undecided is left out. Broken markup
+    is read leniently, at any length or depth. Repeated rows get equal results, no rows give no rows, and a column
+    named ``text`` is replaced.
     """
 
     def main_texts(documents: pa.Array) -> tuple[list[str]]:
-        texts = []
-        for blocks in map(page_blocks, documents.to_pylist()):
-            labels = model.decode([block.features for block in blocks])
-            texts.append(" ".join(block.text for block, is_main in zip(blocks, labels) if is_main))
-        return (texts,)
+        return ([" ".join(main_blocks(html, model)) for html in documents.to_pylist()],)
 
     return append_columns(pages, ["html"], main_texts, "text string")
 
 
-def _marked_as_article(block: Block) -> bool:
-    element = block.element
-    is_headline = element.region == "header" and element.block_tag == "h1"
-    return "under:article" in element.ancestry and (element.region == "article" or is_headline)
-
-
-def _chains(html: str | None, main_blocks: list[str]) -> list[tuple[list, list]]:
-    features, labels, found = [], [], 0
-    for block in page_blocks(html):
-        features.append(sorted(block.features))
-        labels.append(main_blocks[found : found + 1] == [block.text])
-        found += labels[-1]
-    pieces = [slice(start, start + TRAINING_CHAIN_BLOCKS) for start in range(0, len(labels), TRAINING_CHAIN_BLOCKS)]
-    return [(features[piece], labels[piece]) for piece in pieces]
+def main_blocks(html: str | None, model: ChainCrf) -> list[str]:
+    """The texts of a page's article blocks. If they show the first anchor to be wrong, the page is decoded again."""
+    page = read_page(html)
+    if not page.blocks:
+        return []
+    outline, chosen, anchor = Outline(page), range(len(page.blocks)), None
+    for _ in range(2):
+        if chosen and anchor != (anchor := outline.anchor(chosen)):
+            chosen = [position for position, is_main in enumerate(model.decode(outline.features(anchor))) if is_main]
+    texts = []
+    for block in map(page.blocks.__getitem__, chosen):
+        cut = {inset for inset in block.insets() if model.score(inset_features(inset)) < 0}
+        texts.append(block.text_without(cut) if cut else block.text)
+    return list(filter(None, texts))
+
+
+def labelled_chains(html: str | None, main_blocks: list[str] | None) -> Iterator[tuple]:
+    """The chain of a page's blocks, and a chain of one position for each named element within a main block."""
+    page, labels, wanted = read_page(html), [], iter(main_blocks or [])
+    text = next(wanted, None)
+    for block in page.blocks:
+        insets = block.insets()
+        cuts = [set(), *({inset} for inset in insets)]
+        cut = next((cut for cut in cuts if block.text_without(cut) == text), None)
+        labels.append(cut is not None)
+        if cut is not None:
+            yield from (([inset_features(inset)], [inset not in cut]) for inset in insets)
+            text = next(wanted, None)
+    if labels:
+        outline = Outline(page)
+        yield outline.features(outline.anchor(range(len(labels)))), labels
+
+
+def _plain_article(page: Page) -> list[str]:
+    """The blocks of the page's only article, unless an element inside has a name or is a landmark of its own."""
+    inside = {node for node in page.nodes if node.tag == "article"}
+    if len(inside) != 1:
+        return []
+    for node in page.nodes:
+        if node.parent in inside:
+            if node.classes or node.id or node.tag in LANDMARK_TAGS:
+                return []
+            inside.add(node)
+    return [block.text for block in page.blocks if block.node in inside]

@@ -1,10 +1,11 @@
-"""Picking rows of a large table by id, while shuffling as little of its text as possible."""
+"""Picking rows of a large table, while shuffling as little of its text as possible."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.operators.sizing import estimated_bytes
 from plantshift.sources.scratch import stage
+from plantshift.sources.tables import small_table
 
 # Stored tables of ids up to this size, about a million rows, are copied to every executor.
 BROADCAST_BYTES = 8 << 20
@@ -32,3 +33,18 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
     best = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
     winners = join_stored(packed, repeated, "doc_id", "semi").groupBy("doc_id").agg(best)
     return join_stored(packed, repeated, "doc_id", "anti").union(winners).select("row.*")
+
+
+def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_chars: int) -> DataFrame:
+    """At most ``max_rows`` distinct whole rows, drawn by hash, whose ``text`` column has at most ``max_chars`` in all.
+
+    A row that does not fit is passed over, never cut. Only hashes and lengths are shuffled to make the choice.
+    """
+    draw, chosen, room = F.xxhash64(F.to_json(F.struct("*"))), [], max_chars
+    sizes = rows.select(draw.alias("draw"), F.coalesce(F.length(text), F.lit(0))).distinct()
+    for ticket, size in sizes.orderBy("draw").limit(max_rows).collect():
+        if size <= room:
+            chosen.append((ticket,))
+            room -= size
+    tickets = small_table(rows.sparkSession, chosen, "_ticket long")
+    return rows.withColumn("_ticket", draw).join(F.broadcast(tickets), "_ticket", "semi").drop("_ticket").distinct()

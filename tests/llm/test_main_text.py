@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,39 +10,17 @@ import pytest
 
 from plantshift.llm import queries
 from plantshift.llm.chain_crf import ChainCrf, marginals
-from plantshift.llm.html_blocks import page_blocks
+from plantshift.llm.html_blocks import read_page
 from plantshift.llm.html_layouts import restyled_page
-from plantshift.llm.main_text import extract_main_text, fit_extractor, label_pages
+from plantshift.llm.main_text import extract_main_text, fit_extractor, label_pages, labelled_chains, main_blocks
+from plantshift.llm.site_words import PART_NAMES
 from plantshift.llm.tables import read_corpus_table
 from plantshift.sources.tables import small_table
+from tests.llm import hard_pages, held_out_pages
 from tests.llm.corpus import by_id, with_clutter
+from tests.llm.hard_pages import ARTICLE, FIRST, SECOND
 
-FIRST = "The river rose through the night and by morning had covered the lower meadows, the ford and most of the lane."
-SECOND = "Farmers moved their herds uphill in good time, and nobody was hurt."
-ARTICLE = f"<h1>High water</h1><p>{FIRST}</p><h2>On the farms</h2><p>{SECOND}</p>"
 MAIN_TEXT = f"High water {FIRST} On the farms {SECOND}"
-LINKS = "<a href=/>Home</a> <a href=/news>News</a> <a href=/about>About us</a>"
-REMARK = "I have lived here for forty years and have never seen anything like it, what a night that was for all of us."
-
-PAGES = [
-    f"""<header><h1>Valley Post</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}
-        <aside><p>{REMARK}</p></aside><footer>Filed under weather</footer></article>
-        <section id=comments><h2>Comments</h2><article><p>{REMARK}</p></article></section></main>""",
-    f"""<body class=has-sidebar><div id=cookieBanner><p>We use cookies to improve this site.</p></div>
-        <div class=top-menu>{LINKS}</div><div class="post-body">{ARTICLE}<div class=ad-slot>Buy boots now.</div></div>
-        <ul class=comment-list><li><p>{REMARK}</p></li></ul><div id=footer>All rights reserved.</div>""",
-    f"<div class=x1>{LINKS}</div><div class=x2>{ARTICLE}</div><div class=x3>&copy; Valley Post</div>",
-    f"<table><tr><td>{LINKS}<td>{ARTICLE}</table><form><p>Sign up for our letter.</p><input></form>",
-    f"<article>{ARTICLE}<div hidden>{REMARK}</div><div class=share>{LINKS}</div><div class=comments>{REMARK}</div>",
-    f"<form id=page><div id=nav>{LINKS}</div><div id=content>{ARTICLE}</div><div class=sidebar>{REMARK}</div></form>",
-    f"<div><p>{REMARK}</p></div><article>{ARTICLE}<div>{LINKS}</div></article><div><p>{REMARK}</p></div>",
-    f"<main><article>{ARTICLE}</article><section><h2>Comments</h2><div><p>{REMARK}</p></div></section></main>",
-    f"<main>{ARTICLE}</main><aside><article><h2><a href=/>Also today</a></h2><p>{REMARK}</p></article></aside>",
-    f"<div class=layout-sidebar><div>{LINKS}</div><div>{ARTICLE}</div></div>",
-    f"<article>{ARTICLE.replace('</h1>', '</h1><div class=content>')}</div></article>",
-    f"{LINKS}{ARTICLE}<p>&copy; 2024 Valley Post. All rights reserved.</p>",
-    f"<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>{ARTICLE}<hr>Copyright &copy; Valley Post<p>{LINKS}",
-]
 
 
 @pytest.fixture(scope="module")
@@ -62,18 +41,30 @@ def test_the_job_returns_the_articles_of_the_supplied_pages(spark, corpus):
         assert row == (page.page_id, page.url, text, len(text))
 
 
-def test_layouts_that_the_corpus_lacks(spark, extractor):
-    assert extract(spark, extractor, PAGES) == [MAIN_TEXT] * len(PAGES)
+@pytest.mark.parametrize("pages", [hard_pages.LAYOUTS, hard_pages.MISLEADING_NAMES, hard_pages.FURNITURE])
+def test_layouts_that_the_corpus_lacks(spark, extractor, pages):
+    assert dict(zip(pages, extract(spark, extractor, pages))) == pages
 
 
-def test_held_out_blocks_are_labelled_accurately(extractor):
-    right = []
-    for seed in range(300):
-        page, main_blocks = restyled_page(f"{FIRST} {REMARK}".split(), seed)
-        blocks = page_blocks(page)
-        labels = extractor.decode([block.features for block in blocks])
-        right += [label == (block.text in main_blocks) for block, label in zip(blocks, labels)]
-    assert np.mean(right) > 0.96
+def block_f1(model: ChainCrf, labelled: list[tuple[str, list[str]]]) -> float:
+    pairs = [(Counter(main_blocks(page, model)), Counter(wanted)) for page, wanted in labelled]
+    return sum(2 * (found & wanted).total() for found, wanted in pairs) / sum((a + b).total() for a, b in pairs)
+
+
+def test_blocks_of_layouts_kept_out_of_development_are_found(extractor):
+    pages = [held_out_pages.filled(layout, seed) for layout in held_out_pages.LAYOUTS for seed in range(5)]
+    assert block_f1(extractor, pages) >= 0.95
+
+
+def test_held_out_blocks_are_found_with_known_names_and_mostly_without(extractor):
+    unseen = {part: names[::-1] for part, names in PART_NAMES.items()}
+    for names, least in ((PART_NAMES, 0.96), (unseen, 0.93)):
+        assert block_f1(extractor, [restyled_page(held_out_pages.WORDS, seed, names) for seed in range(300)]) > least
+
+
+def test_an_undecided_block_is_left_out_and_a_long_page_is_one_training_chain(spark):
+    assert extract(spark, ChainCrf({}, [[0.0, 0.0], [0.0, 0.0]]), [ARTICLE]) == [""]
+    assert [labels for _, labels in labelled_chains("<p>a" * 500, ["a"] * 499)] == [[True] * 499 + [False]]
 
 
 def test_null_empty_broken_deep_long_and_repeated_pages(spark, extractor):
@@ -92,7 +83,8 @@ def test_a_crawl_without_pages_or_without_html_can_be_fitted(spark):
 
 def test_blocks_decode_references_and_join_inline_markup():
     page = f"<p>un<b>broken</b>&nbsp;&amp;lt;\n&#233;<br>x<svg><g>y</g></svg>z<li>a<li>b</p></b><p>&#{'9' * 5000};"
-    assert [block.text for block in page_blocks(page)] == ["unbroken &lt; é xz", "a", "b", "\ufffd"]
+    blocks = read_page(f"{page}&#{'0' * 5000}65;<p>un<x-y>bro</x-y>ken").blocks
+    assert [block.text for block in blocks] == ["unbroken &lt; é xz", "a", "b", "\ufffdA", "unbroken"]
 
 
 def test_viterbi_and_marginals_equal_enumeration():
@@ -102,6 +94,6 @@ def test_viterbi_and_marginals_equal_enumeration():
     weights = np.exp([path @ scores + sum(transitions[step] for step in pairwise(path)) for path in paths])
     model = ChainCrf({str(place): score for place, score in enumerate(scores.tolist())}, transitions.tolist())
     assert model.decode([[str(place)] for place in range(6)]) == paths[weights.argmax()].tolist()
-    chances, counts = marginals(np.pad(scores, (0, 2))[None], np.arange(8)[None] < 6, transitions)
-    np.testing.assert_allclose(chances[0, :6], weights @ paths / weights.sum())
+    chances, counts = marginals(np.pad(scores, 1), np.array([1, 6, 1]), transitions)
+    np.testing.assert_allclose(chances[1:7], weights @ paths / weights.sum())
     assert counts[1, 1] == pytest.approx(weights @ (paths[:, 1:] * paths[:, :-1]).sum(axis=1) / weights.sum())
