@@ -1,8 +1,9 @@
 """From raw documents to token ids: language filter, near-duplicate removal, decontamination, masking and encoding.
 
 Every stage takes the session, the documents that the stage before kept, and the data folder. All but the last return
-the columns of ``documents``, with ``n_chars`` renewed where a text changes. Further input columns are dropped, and
-no rows give no rows.
+the columns of ``documents``, with ``n_chars`` renewed where a text changes. In every stage, texts of any length count
+whole, further input columns are dropped, and no rows give no rows. Only near-duplicate removal compares rows; the
+other stages treat repeated rows alike and keep or drop them all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,23 +11,27 @@ from pyspark.sql import functions as F
 
 from plantshift.llm import decontamination, language_id, near_duplicates, personal_data, sentence_pieces
 from plantshift.llm.tables import COLUMNS, read_corpus_table
-from plantshift.sources.scratch import interim_tables, stage
+from plantshift.sources.scratch import stage, successive_tables
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
-MIN_LANGUAGE_SCORE = 0.4
+MIN_FAMILIARITY = 0.25
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_familiarity: float = MIN_FAMILIARITY
+) -> DataFrame:
     """Drop documents whose text is null, has no letter or is clearly in none of the corpus's languages.
 
-    The languages are learned from the documents' own ``lang``, and a missing one is filled in with the prediction.
-    If no document has a language, none can be ruled out, and all with a letter stay.
+    That is a familiarity below ``min_familiarity``, where 0 is what an unseen language reaches and 1 what a known one
+    does; a tie stays. The languages are learned from the documents' own ``lang``, and a missing one is filled in with
+    the prediction. If no document has a language, none can be ruled out, and all with a letter stay.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = language_id.identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    identified = language_id.identify_languages(docs, model)
+    known = identified.where((F.col("score") > 0) & (F.col("familiarity") >= min_familiarity))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
@@ -52,9 +57,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return _with_text(found, personal_data.masked(F.col("text"), F.col("personal_spans")))
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Add each row's SentencePiece ids, whether they decode to its text, and their number. A null text has none."""
-    encoded = sentence_pieces.encode(docs.select(*DOCUMENT_COLUMNS), sentence_pieces.load_model(), verify=True)
+    model = sentence_pieces.load_model(spark, model_path)
+    encoded = sentence_pieces.encode(docs.select(*DOCUMENT_COLUMNS), model, verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -67,14 +73,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared scratch folder and read back."""
+def run(
+    spark: SparkSession, sf_dir: str, model_path: str | None = None, min_familiarity: float = MIN_FAMILIARITY
+) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to the shared scratch folder and read back.
+
+    A missing tokenizer or benchmark fails the run before any work is done.
+    """
+    sentence_pieces.load_model(spark, model_path)
+    read_corpus_table(spark, sf_dir, "benchmark")
+    options = {keep_known_languages: {"min_familiarity": min_familiarity}, encode_pieces: {"model_path": model_path}}
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with interim_tables(spark) as interim:
-        for _, step in earlier:
-            docs = interim(step(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+    with successive_tables(spark) as until_next_stage:
+        for number, (_, step) in enumerate(STAGES, 1):
+            store = stage if number == len(STAGES) else until_next_stage
+            docs = store(step(spark, docs, sf_dir, **options.get(step, {})))
+    return docs
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -15,17 +15,19 @@ SLICE_SIZE = 2 << 20
 
 
 def append_columns(
-    rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], added: str, slice_size: int = SLICE_SIZE
+    rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], added: str, keep_inputs: bool = True
 ) -> DataFrame:
     """Add the columns that ``compute`` returns for the Arrow arrays of ``inputs``, without a shuffle.
 
-    ``added`` declares them in DDL; they replace columns of the same name, and all others pass through.
-    One call gets about ``slice_size`` bytes or elements of the first input, plus at most one row of any size.
+    ``added`` declares them in DDL; they replace columns of the same name, and all others pass through, the inputs
+    only with ``keep_inputs``. One call gets about ``SLICE_SIZE`` bytes or elements of the first input, plus at most
+    one row of any size.
     """
     schema = StructType.fromDDL(added)
     types = to_arrow_schema(schema).types
     names = rows.columns
-    kept = [place for place, name in enumerate(names) if name.lower() not in schema.names]
+    replaced = {*schema.names, *(() if keep_inputs else inputs)}
+    kept = [place for place, name in enumerate(names) if name.lower() not in replaced]
     sources = [names.index(name) for name in inputs]
     numbered = rows.toDF(*(f"_{place}" for place in range(len(names))))
     result = StructType([numbered.schema[place] for place in kept] + schema.fields)
@@ -33,7 +35,7 @@ def append_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, sources[0], slice_size):
+            for part in _slices(batch, sources[0], SLICE_SIZE):
                 computed = compute(*(part.column(place) for place in sources))
                 columns = [pa.array(values, kind) for values, kind in zip(computed, types, strict=True)]
                 yield pa.record_batch([part.column(place) for place in kept] + columns, result_names)
@@ -41,9 +43,9 @@ def append_columns(
     return numbered.mapInArrow(extend, result).toDF(*(names[place] for place in kept), *schema.names)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """The first column of some batches, in pieces of about ``SLICE_SIZE`` bytes."""
-    return (part.column(0) for batch in batches for part in _slices(batch, 0, SLICE_SIZE))
+def row_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """Some batches in pieces whose first column has about ``size`` bytes or elements."""
+    return (part for batch in batches for part in _slices(batch, 0, size))
 
 
 def _slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
@@ -62,7 +64,7 @@ def sum_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]
     arrow_schema = to_arrow_schema(schema)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(compute(part) for batch in batches for part in _slices(batch, 0, SLICE_SIZE))
+        total = sum(compute(part) for part in row_slices(batches))
         if np.ndim(total):
             yield pa.record_batch([[total.ravel()]], arrow_schema)
 

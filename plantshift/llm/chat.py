@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantshift.llm.spans import cut, let, running
-from plantshift.operators.sizing import fits_broadcast
 from plantshift.sources.scratch import Stage, interim_tables, stage
 
 MESSAGE_KEY = ["conv_id", "message_id"]
-PATH_COLUMNS = ["branch", "leaf_id", "path_score"]
+PATH_COLUMNS = ["branch", "path_score"]
 LAST_TURN = 2**63 - 1
+# Numbered turns cannot branch, so this many in a row make one message of the reply tree.
+TURNS_PER_MESSAGE = 8
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
 
     A null role or text is empty, and no text or path is shortened. A message whose parent is null or absent is a
     root. Of rows that share both ids, the one with the highest score counts. Rows that lack either id, and messages
-    in or below a cycle of replies, are on no path.
+    in or below a cycle of replies, are on no path. No rows give no rows.
     """
     messages = messages.dropna(subset=MESSAGE_KEY).withColumn("score", F.col("score").cast("double"))
 
@@ -91,7 +92,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
         return messages.groupBy(*MESSAGE_KEY).agg(best).select(*MESSAGE_KEY, "best.*")
 
     paths = best_paths(best_rows(), branches)
-    return _format_paths(paths, best_rows("role", "text").join(paths, MESSAGE_KEY, "semi"), template)
+    texts = best_rows("role", "text").join(paths, MESSAGE_KEY, "semi")
+    return _format_paths(paths, texts.withColumn("turn", F.col("message_id")), template)
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -99,13 +101,14 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     The result is that of ``format_reply_trees``, with the last turn as ``leaf_id``. Every row with a ``conv_id``
     stays, repeated ones too. Rows without a turn come last, as ``LAST_TURN``; ties go by role and then by text.
+    Other columns are ignored, and no rows give no rows.
     """
-    message_id = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
-    texts = turns.select("conv_id", message_id, "role", "text").dropna(subset="conv_id")
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn")
+    texts = turns.select("conv_id", turn, "role", "text").dropna(subset="conv_id")
+    texts = texts.withColumn("message_id", F.expr(f"turn div {TURNS_PER_MESSAGE}"))
     previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    links = texts.select(*MESSAGE_KEY, previous.alias("parent_id"), F.lit(None).cast("double").alias("score"))
-    first_of_turn = ~F.col("parent_id").eqNullSafe(F.col("message_id"))
-    return _format_paths(best_paths(links.where(first_of_turn)), texts, template)
+    links = texts.select(*MESSAGE_KEY).distinct().withColumn("parent_id", previous)
+    return _format_paths(best_paths(links.withColumn("score", F.lit(None).cast("double"))), texts, template)
 
 
 def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
@@ -119,8 +122,14 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
         answered = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         leaves = rooted.join(answered, MESSAGE_KEY, "anti").withColumn("path_score", F.try_divide("total", "scored"))
         ranking = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("path_score"), F.desc("length"), "message_id")
-        chosen = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
-        return stage(_expand(chosen, jumps))
+        leading = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches + 1)
+        leading = leading.withColumn("forks", F.count("*").over(Window.partitionBy("conv_id")) > 1)
+        chosen = interim(leading.where(F.col("branch") <= branches))
+
+        # A conversation with a single leaf has all its messages on that leaf's path.
+        only_paths = chosen.where(~F.col("forks")).select("conv_id", *PATH_COLUMNS)
+        straight = rooted.join(only_paths, "conv_id").select(*only_paths.columns, "message_id", "length")
+        return stage(_expand(chosen.where("forks"), jumps, interim).union(straight))
 
 
 def _format_paths(paths: DataFrame, texts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -129,7 +138,7 @@ def _format_paths(paths: DataFrame, texts: DataFrame, template: ChatTemplate) ->
     One shuffle by conversation serves both to find each text its places and to gather the paths.
     """
     places = paths.select(*MESSAGE_KEY, F.struct(*PATH_COLUMNS, "position").alias("place"))
-    said = texts.fillna("", ["role", "text"]).select(*MESSAGE_KEY, F.struct("role", "text").alias("said"))
+    said = texts.fillna("", ["role", "text"]).select(*MESSAGE_KEY, F.struct("turn", "role", "text").alias("said"))
     by_message = places.unionByName(said, allowMissingColumns=True).repartition("conv_id").groupBy(*MESSAGE_KEY)
     matched = by_message.agg(F.collect_list("place").alias("places"), F.collect_list("said").alias("said"))
     steps = matched.select("conv_id", "said", F.inline("places")).select("*", F.inline("said"))
@@ -139,8 +148,9 @@ def _format_paths(paths: DataFrame, texts: DataFrame, template: ChatTemplate) ->
         trained = step["role"] == template.trained_role
         return F.struct(header.alias("header"), template.escape(step["text"]).alias("body"), trained.alias("trained"))
 
-    in_order = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
-    conversations = steps.groupBy("conv_id", *PATH_COLUMNS).agg(F.transform(in_order, marked).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "role", "text")))
+    leaf_id = F.max_by("turn", F.struct("position", "turn")).alias("leaf_id")
+    conversations = steps.groupBy("conv_id", *PATH_COLUMNS).agg(leaf_id, F.transform(in_order, marked).alias("turns"))
     pieces = F.transform("turns", lambda one: F.concat(one["header"], one["body"], F.lit(template.turn_end)))
 
     def loss_span(one: Column, turn_end: Column) -> Column:
@@ -149,20 +159,21 @@ def _format_paths(paths: DataFrame, texts: DataFrame, template: ChatTemplate) ->
 
     turn_ends = running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
     loss_spans = F.array_compact(F.zip_with("turns", turn_ends, loss_span))
-    return conversations.withColumns({"formatted": F.array_join(pieces, ""), "loss_spans": loss_spans}).drop("turns")
+    written = F.array_join(pieces, "").alias("formatted"), loss_spans.alias("loss_spans")
+    return conversations.select("conv_id", "branch", "leaf_id", "path_score", *written)
 
 
-def _expand(chosen: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+def _expand(chosen: DataFrame, jumps: list[DataFrame], interim: Stage) -> DataFrame:
     """From the leaf of each chosen path to all of its messages."""
     path = ["conv_id", *PATH_COLUMNS]
-    ends = chosen.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length")})
-    steps = ends.select(*path, "message_id", "position")
+    steps = chosen.select(*path, "message_id", F.col("length").alias("position"))
+    longest = steps.agg(F.max("position")).first()[0] or 1
     # Longest jumps first: each join adds the messages halfway between those that a path already has.
-    for level, jump in reversed(list(enumerate(jumps))):
+    for level, jump in reversed(list(enumerate(jumps[: (longest - 1).bit_length()]))):
         here = F.struct("message_id", "position")
         above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - 2**level).alias("position"))
         joined = steps.join(jump.select(*MESSAGE_KEY, "ancestor"), MESSAGE_KEY, "left")
-        steps = joined.select(*path, F.inline(F.array(here, above))).where(F.col("position") > 0)
+        steps = interim(joined.select(*path, F.inline(F.array(here, above))).where(F.col("position") > 0))
     return steps
 
 
@@ -170,7 +181,8 @@ def _climb(links: DataFrame, interim: Stage) -> tuple[DataFrame, list[DataFrame]
     """The length and the summed score of the path from each message to its root, and the tables of jumps.
 
     A row covers ``length`` messages up to, but without, its ``ancestor``. Each self-join appends the ancestor's own
-    row and so doubles that stretch; jump table ``k`` thus holds the ancestors ``2**k`` replies up. No text is moved.
+    row and so doubles that stretch; jump table ``k`` thus holds the ancestors ``2**k`` replies up. No text is moved,
+    and a conversation drops out once all its messages have reached a root.
     """
     stretches = links.select(
         *MESSAGE_KEY,
@@ -181,19 +193,19 @@ def _climb(links: DataFrame, interim: Stage) -> tuple[DataFrame, list[DataFrame]
     )
     sums = ["length", "total", "scored"]
     rooted, jumps, before = [], [], None
+    stretches = stretches.withColumn("is_new", F.lit(True))
     while True:
-        rooted.append(stretches.where(F.col("ancestor").isNull()))
+        rooted.append(stretches.where(F.col("ancestor").isNull() & F.col("is_new")).select(*MESSAGE_KEY, *sums))
         climbing = stretches.where(F.col("ancestor").isNotNull())
         remaining = climbing.count()
         # Every doubling brings some message of an unfinished tree to its root, so a standstill leaves only cycles.
         if remaining in (0, before):
-            return reduce(DataFrame.union, rooted), jumps
+            return interim(reduce(DataFrame.union, rooted)), jumps
         jumps.append(climbing)
-        known = reduce(DataFrame.union, rooted, climbing)
-        above = known.select(*MESSAGE_KEY, F.struct("ancestor", *sums)).toDF("conv_id", "ancestor", "above")
-        if fits_broadcast(climbing):
-            # Once only a few deep trees are left, the finished ones need not be shuffled again.
-            above = above.join(F.broadcast(climbing.select("conv_id", "ancestor")), ["conv_id", "ancestor"], "semi")
+        above = stretches.select(*MESSAGE_KEY, F.struct("ancestor", *sums)).toDF("conv_id", "ancestor", "above")
         added = [(F.col(name) + F.coalesce(f"above.{name}", F.lit(0))).alias(name) for name in sums]
-        joined = climbing.join(above, ["conv_id", "ancestor"], "left")
-        stretches, before = interim(joined.select(*MESSAGE_KEY, "above.ancestor", *added)), remaining
+        joined = climbing.join(above.hint("merge"), ["conv_id", "ancestor"], "left")
+        doubled = joined.select(*MESSAGE_KEY, "above.ancestor", *added, "is_new")
+        unfinished = climbing.select("conv_id").distinct().hint("merge")
+        awaited = stretches.where(F.col("ancestor").isNull()).join(unfinished, "conv_id", "semi")
+        stretches, before = interim(doubled.union(awaited.withColumn("is_new", F.lit(False)))), remaining

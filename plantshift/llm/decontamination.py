@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plantshift.llm.batches import append_columns, list_array, list_values, offsets_of, owners_of, ranges
 from plantshift.llm.suffix_automaton import SuffixAutomaton
 from plantshift.llm.words import ALPHANUMERIC, Words, distinct_pairs, split_words, text_bytes
-from plantshift.sources.scratch import stage
+from plantshift.sources.scratch import stage, successive_tables
 
 # Long stretches of text are cut into overlapping lanes of this many words, which the automaton reads side by side.
 LANE_WORDS = 128
@@ -47,18 +47,21 @@ def find_contamination(
 
     Each row is judged whole and on its own, so repeated rows get equal results. A null or empty text has no words
     and stays as it is. Items without words match nothing, repeated items count once, and an item without an id
-    hits words but is not listed. An empty benchmark leaves every document clean.
+    hits words but is not listed. An empty benchmark leaves every document clean, and no documents give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0).distinct()
     shards = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / rule.chars_per_automaton))
     shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
 
     found = docs.withColumns({"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")})
-    for first in range(0, shards, rule.automata_per_pass):
-        numbers = range(first, min(first + rule.automata_per_pass, shards))
-        indexes = [_ItemIndex(items.where(shard_of_item == number).toArrow(), rule.window) for number in numbers]
-        earlier = stage(found.drop("clean_text")) if first else found
-        found = append_columns(earlier, ["text", "hit_words", "item_ids"], partial(_scan, indexes), _FINDINGS)
+    with successive_tables(docs.sparkSession) as until_next_pass:
+        for first in range(0, shards, rule.automata_per_pass):
+            numbers = range(first, min(first + rule.automata_per_pass, shards))
+            indexes = [_ItemIndex(items.where(shard_of_item == number).toArrow(), rule.window) for number in numbers]
+            # The last pass runs when the result is read, so its input has to last.
+            store = stage if numbers.stop == shards else until_next_pass
+            earlier = store(found.drop("clean_text")) if first else found
+            found = append_columns(earlier, ["text", "hit_words", "item_ids"], partial(_scan, indexes), _FINDINGS)
 
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= rule.percent * F.col("n_words"))

@@ -33,6 +33,7 @@ PLACE_AND_FIRM_WORDS = "Airport|Avenue|Bank|City|College|Company|Hospital|Inc|La
 STREET_WORDS = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Place|Rd|Road|Square|St|Street|Terrace|Way"
 KEY_PREFIXES = "AIza|AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
 COUNTER_CUES = "build|checksum|commit|invoice|isbn|md5|order|release|section|serial|sha1|sha256|sku|uuid|version"
+SECRET_CUES = "bearer|key|passphrase|passwd|password|passwort|pwd|secret|token"
 PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|telephone|téléphone"
 
 
@@ -137,6 +138,12 @@ def _looks_random(value: Column) -> Column:
     return (changes >= 3) | value.rlike(f"^(?:{KEY_PREFIXES})")
 
 
+def _mixes_cases(value: Column) -> Column:
+    """Base64 changes between capitals, small letters and digits all the time, where a path has whole words."""
+    changes = F.regexp_count(value, F.lit("[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])"))
+    return (4 * changes >= F.length(value)) & (20 * F.regexp_count(value, F.lit("[a-z]{5,}+")) < F.length(value))
+
+
 FINDERS = (
     Finder(
         "email",
@@ -197,9 +204,24 @@ FINDERS = (
         "secret",
         r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
         listed=f"^(?:{KEY_PREFIXES}|[0-9a-f]{{32,64}}$)",
-        cues="bearer|key|password|secret|token",
+        cues=SECRET_CUES,
         well_formed=_looks_random,
     ),
+    Finder(
+        "secret",
+        r"(?<![\w/+.-])(?=[A-Za-z0-9]*+[/+])[A-Za-z0-9/+]{32,}+={0,2}",
+        cues=SECRET_CUES,
+        well_formed=_mixes_cases,
+        needs="[/+]",
+    ),
+    Finder(
+        "secret",
+        rf"(?<=[:= \"'])(?<=(?i:{SECRET_CUES})[\"']? ?[:=] ?[\"']?)[^\s\"']{{6,}}+",
+        cues=SECRET_CUES,
+        well_formed=lambda value: value.rlike(r"\p{L}") & value.rlike("[0-9!#%&*@^]"),
+        stop_list=rf"(?i)^(?:[$<{{\[/]|(?:\*+|[\p{{L}}._-]++)(?:[(\[]|\W?$))",
+        needs="[:=]",
+    ),
     Finder(
         "address",
         r"(?<![0-9.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}+",

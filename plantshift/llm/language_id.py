@@ -3,8 +3,13 @@
 The kernel of two texts is the number of character n-grams, of all lengths up to four, that are present in both,
 scaled so that a text has 1 with itself. It is approximated through a few landmark texts (the Nyström method), and
 one ridge regression per language tells that language from the rest.
+
+Such a contest always has a winner. Whether a text is in any known language is told by its absolute response instead:
+how much of its spectrum the winner's landmarks cover. That is put on a scale from what a language reaches when it is
+left out of the model to what the winner's own texts reach.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,23 +18,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantshift.llm.batches import append_columns, run_offsets, sum_vectors
-from plantshift.sources.scratch import interim_tables
-from plantshift.sources.tables import small_table
+from plantshift.llm.batches import append_columns, run_offsets, sum_batches
+from plantshift.llm.selection import join_stored
+from plantshift.sources.scratch import Stage, interim_tables
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 HASH_BITS = 18
-MAX_LANGUAGES = 500
+# Among more landmarks than this, an n-gram needs two to belong to the language, so none vouches for itself.
+FEW_LANDMARKS = 4
+# However close the languages are, the unfamiliar end of the scale lies this many deviations below a language's median.
+LEAST_DEVIATIONS = 5
+# What a left-out language reaches, relative to a known one, is held to this range: known languages may all have
+# scripts of their own, or be nearly the same.
+LEFT_OUT_RANGE = (0.5, 0.8)
 # Dense matrices are built in pieces of about this many cells.
 MATRIX_CELLS = 1 << 21
+_FIT_TASKS = 8
 
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """The fit draws about ``rows_per_language`` labelled rows of each language, however many there are.
+    """The fit draws at most ``rows_per_language`` labelled texts of each language, however many languages there are.
 
-    The ``landmarks`` are shared evenly among the languages, with two at least for each.
+    The ``landmarks`` are shared evenly among the languages, with two at least for each. The model takes four bytes per
+    language for each distinct n-gram of the landmarks, so at most a megabyte per language.
     """
 
     rows_per_language: int = 2_000
@@ -37,17 +50,19 @@ class KernelSettings:
     ridge: float = 0.05
 
 
-def spectrum(text: str) -> np.ndarray:
-    """The distinct hashed n-grams of a lower-cased text. ASCII characters other than letters count as spaces."""
+def spectrum(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed n-grams of a lower-cased text, and their counts. Any run of ASCII non-letters is a space."""
     chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    chars = np.where((chars < ord("a")) | ((chars > ord("z")) & (chars < 128)), np.uint32(ord(" ")), chars)
+    blank = (chars < ord("a")) | ((chars > ord("z")) & (chars < 128))
+    chars = np.where(blank, np.uint32(ord(" ")), chars)[np.append(True, ~(blank[1:] & blank[:-1]))]
     hashes, ngrams = np.ones(len(chars) + 1, np.uint32), []
     for shift in range(min(LONGEST_NGRAM, len(chars))):
         hashes = hashes[:-1]
         hashes = ((hashes ^ hashes >> np.uint32(15)) + chars[shift:]) * np.uint32(0x9E3779B1)
         ngrams.append(hashes)
     ngrams = np.sort(np.concatenate(ngrams) >> np.uint32(32 - HASH_BITS))
-    return ngrams[run_offsets(ngrams)[:-1]]
+    offsets = run_offsets(ngrams)
+    return ngrams[offsets[:-1]], offsets[1:] - offsets[:-1]
 
 
 class _NgramSpace:
@@ -81,77 +96,120 @@ class _NgramSpace:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``known`` has a bit for each n-gram of each language. ``scale`` has its unfamiliar and its typical coverage."""
+
     languages: list[str]
     space: _NgramSpace
     weights: np.ndarray
+    known: np.ndarray
+    scale: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         strings = texts.to_pylist()
-        predicted, scores = np.full(len(strings), UNDETERMINED, object), np.zeros(len(strings))
+        predicted, (scores, familiarity) = np.full(len(strings), UNDETERMINED, object), np.zeros((2, len(strings)))
         legible = [row for row, text in enumerate(strings) if text and any(map(str.isalpha, text))]
         if legible and self.languages:
-            blocks = self.space.presence([spectrum(strings[row]) for row in legible])
+            spectra = [spectrum(strings[row]) for row in legible]
+            blocks = self.space.presence([ngrams for ngrams, _ in spectra])
             outputs = np.vstack([block @ self.weights for block in blocks]).astype(float)
-            support = np.maximum(outputs, 1e-9)
-            predicted[legible] = np.array(self.languages, object)[outputs.argmax(axis=1)]
+            support, winners = np.maximum(outputs, 1e-9), outputs.argmax(axis=1)
+            predicted[legible] = np.array(self.languages, object)[winners]
             scores[legible] = support.max(axis=1) / support.sum(axis=1)
-        return predicted, scores
+            covered = [_coverage(self.known[winner], *counted) for winner, counted in zip(winners, spectra)]
+            unfamiliar, typical = self.scale[winners].T
+            familiarity[legible] = np.clip((covered - unfamiliar) / np.maximum(typical - unfamiliar, 1e-9), 0, 1)
+        return predicted, scores, familiarity
 
 
 def fit_language_model(labelled: DataFrame, settings: KernelSettings = KernelSettings()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a sample that is drawn by ``doc_id``.
+    """Learn from the ``text`` and ``lang`` of a sample that is drawn by a hash of the text. Ids play no part.
 
     Rows without a language or without a letter are passed over, and repeated texts count once. If no row is left,
     the model knows no language.
     """
     with interim_tables(labelled.sparkSession) as interim:
-        sample = interim(_sample(labelled, settings.rows_per_language))
-        languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
+        sample = _sample(labelled, settings.rows_per_language, interim)
+        languages = sorted(row.lang for row in sample.where(F.col("place") == 1).select("lang").collect())
         if not languages:
-            return LanguageModel([], _NgramSpace([]), np.zeros((1, 0), np.float32))
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-        chosen = sample.withColumn("place", place).where(F.col("place") <= max(2, settings.landmarks // len(languages)))
-        landmarks = [spectrum(text) for text in sorted(chosen.toArrow()["text"].to_pylist())]
+            return LanguageModel([], _NgramSpace([]), *np.zeros((3, 0, 0)))
+        by_language = _landmarks(sample.where(F.col("place") <= max(2, settings.landmarks // len(languages))))
+        landmarks = [ngrams for language in languages for ngrams in by_language[language]]
         space = _NgramSpace(landmarks)
-        moments = _moments(sample, languages, space, landmarks)
-
-    gram, targets = np.hsplit(moments, [len(landmarks)])
-    penalty = settings.ridge * (space.kernel(landmarks, landmarks) + 1e-4 * np.eye(len(landmarks)))
-    return LanguageModel(languages, space, space.blend(landmarks, np.linalg.solve(gram + penalty, targets)))
+        gram, targets = np.hsplit(_moments(sample, languages, space, landmarks), [len(landmarks)])
+        penalty = settings.ridge * (space.kernel(landmarks, landmarks) + 1e-4 * np.eye(len(landmarks)))
+        weights = space.blend(landmarks, np.linalg.solve(gram + penalty, targets))
+        known = np.array([_known_ngrams(by_language[language]) for language in languages])
+        return LanguageModel(languages, space, weights, known, _calibrate(sample, languages, known))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, that language's share of the positive regression outputs, from ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``familiarity``, from ``text`` alone.
+
+    ``score`` is that language's share of the positive regression outputs. ``familiarity`` runs from 0, for a text as
+    strange as one in a language that the model never saw, to 1 for a text that is typical of ``lang_pred``.
 
-    Texts of any length count whole. A text that is null or has no letter gets ``und`` and 0, as does every text
+    Texts of any length count whole. A text that is null or has no letter gets ``und`` and zeros, as does every text
     if the model knows no language. A tie goes to the first language in sort order. Repeated rows get equal results,
-    and columns with the two names are replaced.
+    no rows give no rows, and columns with the new names are replaced.
     """
-    return append_columns(docs, ["text"], model.predict, "lang_pred string, score double")
+    return append_columns(docs, ["text"], model.predict, "lang_pred string, score double, familiarity double")
 
 
-def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    rows = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    counts = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} different values.")
-    counted = rows.join(F.broadcast(small_table(rows.sparkSession, counts, "lang string, n long")), "lang")
-    drawn = counted.where(F.pmod(F.xxhash64("doc_id"), "n") < rows_per_language)
-    return drawn.where(F.col("text").rlike(r"\p{L}")).select("text", "lang").distinct()
+def _sample(labelled: DataFrame, rows_per_language: int, interim: Stage) -> DataFrame:
+    """``text, lang, place``. A first cut by the estimated counts keeps a large language from filling one task."""
+    rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    counts = interim(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    drawn = join_stored(rows, counts, "lang").where(draw * F.col("texts") < 1.25 * rows_per_language + 20)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")).alias("place")
+    placed = drawn.select("text", "lang").distinct().select("*", place).where(F.col("place") <= rows_per_language)
+    return interim(placed.repartition(_FIT_TASKS, "text"))
+
+
+def _landmarks(chosen: DataFrame) -> dict[str, list[np.ndarray]]:
+    """The spectra of each language's landmarks. Unlike their texts, these are bounded in size."""
+    spectra = append_columns(
+        chosen, ["text"], lambda texts: ([spectrum(text)[0] for text in texts.to_pylist()],), "ngrams array<int>", False
+    )
+    table, by_language = spectra.toArrow().sort_by("place"), defaultdict(list)
+    for language, ngrams in zip(table["lang"].to_pylist(), table["ngrams"]):
+        by_language[language].append(ngrams.values.to_numpy())
+    return by_language
 
 
 def _moments(sample: DataFrame, languages: list[str], space: _NgramSpace, landmarks: list[np.ndarray]) -> np.ndarray:
     """``K'[K Y]``, summed by Spark: K holds the rows' kernels with the landmarks, and Y marks their languages."""
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for part in pa.table(batch).to_batches(max_chunksize=256):
-                kernels = space.kernel([spectrum(text) for text in part["text"].to_pylist()], landmarks).astype(float)
-                marks = np.equal.outer(np.array(part["lang"].to_pylist(), object), np.array(languages, object))
-                product = kernels.T @ np.hstack([kernels, marks])
-                total = product if total is None else total + product
-        if total is not None:
-            yield pa.record_batch({"values": pa.array([total.ravel()])})
-
-    return sum_vectors(sample.mapInArrow(accumulate, "values array<double>")).reshape(len(landmarks), -1)
+    def products(part: pa.RecordBatch) -> np.ndarray:
+        kernels = space.kernel([spectrum(text)[0] for text in part["text"].to_pylist()], landmarks).astype(float)
+        marks = np.equal.outer(np.array(part["lang"].to_pylist(), object), np.array(languages, object))
+        return kernels.T @ np.hstack([kernels, marks])
+
+    return sum_batches(sample, products).reshape(len(landmarks), -1)
+
+
+def _known_ngrams(landmarks: list[np.ndarray]) -> np.ndarray:
+    holders = np.bincount(np.concatenate(landmarks), minlength=1 << HASH_BITS)
+    return np.packbits(holders > (len(landmarks) > FEW_LANDMARKS), bitorder="little")
+
+
+def _coverage(known: np.ndarray, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The share of a text's n-grams that a language knows, or that each of several does."""
+    return (known[..., ngrams >> 3] >> (ngrams & 7).astype(np.uint8) & 1) @ counts / counts.sum()
+
+
+def _calibrate(sample: DataFrame, languages: list[str], known: np.ndarray) -> np.ndarray:
+    """For each language, the coverage that an unknown language would reach, and the median that its own texts do."""
+
+    def coverages(texts: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        covered = np.array([_coverage(known, *spectrum(text)) for text in texts.to_pylist()])
+        own = np.equal.outer(np.array(labels.to_pylist(), object), np.array(languages, object))
+        return covered[own], (covered * ~own).max(axis=1)
+
+    covered = append_columns(sample, ["text", "lang"], coverages, "own double, left_out double")
+    left_out = F.coalesce(F.median(F.try_divide("left_out", "own")), F.lit(0.0))
+    # One standard deviation below the median lies the 16th percentile.
+    rows = covered.groupBy("lang").agg(F.median("own"), F.percentile("own", 0.16), left_out).collect()
+    typical, lower, ratios = np.array([row[1:] for row in sorted(rows)]).T
+    unfamiliar = typical * np.clip(np.median(ratios), *LEFT_OUT_RANGE)
+    return np.column_stack([np.clip(typical - LEAST_DEVIATIONS * (typical - lower), 0, unfamiliar), typical])

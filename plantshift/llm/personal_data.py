@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plantshift.llm.labelers import FINDERS, LABELERS, TRAITS, all_candidates
 from plantshift.llm.logistic import fit_logistic, sigmoid
 from plantshift.llm.spans import cut, let, running
+from plantshift.sources.scratch import stage
 
 # The expected reliabilities weigh as much as this many votes.
 PRIOR_VOTES = 20
@@ -38,8 +39,18 @@ class SpanModel:
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Learn from every candidate in the ``text`` column. A kind without candidates keeps the expected reliabilities."""
-    candidates = docs.select(F.inline(all_candidates("text")))
-    patterns = sorted(candidates.groupBy("finder", "votes", "traits").count().collect())
+    return _fit(docs, all_candidates("text"))
+
+
+def list_personal_data(docs: DataFrame) -> DataFrame:
+    """``doc_id, personal_spans`` under a model of these same documents, whose texts are searched only once."""
+    searched = stage(docs.select("doc_id", all_candidates("text").alias("candidates")))
+    model = _fit(searched, F.col("candidates"))
+    return searched.select("doc_id", _accepted(F.col("candidates"), model).alias("personal_spans"))
+
+
+def _fit(rows: DataFrame, candidates: Column) -> SpanModel:
+    patterns = sorted(rows.select(F.inline(candidates)).groupBy("finder", "votes", "traits").count().collect())
     reliabilities, weights = [], []
     for number in range(len(FINDERS)):
         own = [[*row.votes, *row.traits, 1, row["count"]] for row in patterns if row.finder == number]
@@ -75,9 +86,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     IBANs, secrets, street addresses and names, unless they lie within an earlier span.
 
     Each text is searched whole and on its own, so repeated rows get equal results. A null or empty text has no
-    spans. A column with the new one's name is replaced.
+    spans. A column with the new one's name is replaced, and no rows give no rows.
     """
+    return docs.withColumn("personal_spans", _accepted(all_candidates("text"), model))
+
 
+def _accepted(candidates: Column, model: SpanModel) -> Column:
     def judge(candidate: Column) -> Column:
         is_base = F.lit([finder.base for finder in FINDERS])[candidate["finder"]]
         well_formed = candidate["votes"][list(LABELERS).index("format")] > 0
@@ -98,8 +112,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     def without_nested(spans: Column) -> Column:
         return let(_reaches(spans), lambda reach: F.filter(spans, lambda one, i: one["base"] | (one["end"] > reach[i])))
 
-    judged = F.transform(F.sort_array(all_candidates("text")), judge)
-    return docs.withColumn("personal_spans", let(F.filter(judged, lambda span: span.isNotNull()), without_nested))
+    judged = F.transform(F.sort_array(candidates), judge)
+    return let(F.filter(judged, lambda span: span.isNotNull()), without_nested)
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood: the summed log-probability of each word given its neighbours.
 
-Words lie between white space, with A-Z lower-cased. The most frequent ones are tokens of a ``WindowNetwork``. Any
-other word is seen by the network as the token of its ending, and gets its share of that token's probability from a
-table of all word counts, which stays in Spark. Counts and training cover every word of the corpus.
+Words lie between white space, with A-Z lower-cased. Every distinct word of the corpus is a token, and a leaf of the
+``WindowNetwork``'s hierarchical softmax. The vocabulary is a Spark table, ordered by frequency class and then by
+ending, so that words which behave alike lie on the same branches. Counts and training cover every word of the corpus.
 """
 
 import math
@@ -12,18 +12,24 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.llm.batches import append_columns, list_array, list_values, owners_of, sum_vectors, text_slices
+from plantshift.llm.batches import append_columns, list_array, list_values, offsets_of, owners_of, row_slices
 from plantshift.llm.selection import one_row_per_document
-from plantshift.llm.window_network import WindowNetwork
-from plantshift.llm.words import NON_SPACE, Words, split_words, text_bytes
-from plantshift.sources.scratch import interim_tables, stage
+from plantshift.llm.window_network import NetworkShape, WindowNetwork
+from plantshift.llm.word_tree import BRANCHES, WordTree
+from plantshift.llm.words import NON_SPACE, split_words, text_bytes
+from plantshift.operators.ranking import number_rows
+from plantshift.sources.scratch import Stage, interim_tables, stage
 
-ENDINGS = 256
-# The counts of this many words travel with the tasks. Those of all other words are fetched by a join.
-COMMON_WORDS = 200_000
+# The tokens of at most this many words travel with the tasks. Those of all other words are fetched by a join.
+COMMON_WORDS = 400_000
+# So many copies of the weights are added up in one place.
+_FAN_IN = 16
+# Stands for all words that the corpus lacks.
+_UNKNOWN_KEY = 0
 
 
 @dataclass(frozen=True)
@@ -34,69 +40,45 @@ class TrainingPlan:
     results are averaged. Shards follow from the documents alone, so the cluster's size does not change the model.
     """
 
-    network: WindowNetwork = WindowNetwork()
+    shape: NetworkShape = NetworkShape()
     epochs: int = 1
     phases: int = 3
     words_per_shard: int = 1_000_000
-    learning_rate: float = 0.15
+    learning_rate: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys and counts of the commonest words by rank. The first of them have the tokens that follow the endings."""
+    """``tokens`` has the ``key, token`` of every word. Tokens below ``COMMON_WORDS`` are mostly frequent words."""
 
-    common_keys: pd.Index
-    common_counts: np.ndarray
-    token_counts: np.ndarray
-
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The token of each word, and its rank, which is -1 unless it is common."""
-        ranks = self.common_keys.get_indexer(keys)
-        has_token = (ranks >= 0) & (ranks + ENDINGS < len(self.token_counts))
-        return np.where(has_token, ranks + ENDINGS, keys % ENDINGS).astype(np.int16), ranks
-
-    def encode(self, texts: pa.Array) -> tuple[pa.Array]:
-        words = split_words(texts, NON_SPACE)
-        return (list_array(words.offsets, self.look_up(word_keys(words))[0][words.codes]),)
+    tokens: DataFrame
+    tree: WordTree
+    unknown: int
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
+    vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
-    vocabulary: Vocabulary
-    word_counts: DataFrame
 
 
-def word_keys(words: Words) -> np.ndarray:
-    """A hash of each word of the vocabulary, whose remainder by ``ENDINGS`` depends only on its last three bytes."""
-    data, offsets = text_bytes(words.vocabulary)
-    endings = np.zeros(len(words.vocabulary), np.uint32)
-    for back in (3, 2, 1):
-        endings = (endings + data[np.maximum(offsets[1:] - back, offsets[:-1])]) * np.uint32(0x9E3779B1)
-    return words.vocabulary_hashes().view(np.int64) // ENDINGS * ENDINGS + (endings >> np.uint32(16)) % ENDINGS
+def score_corpus(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> DataFrame:
+    """``score_documents`` under a model of these same documents, which are turned into tokens only once."""
+    docs = _documents(docs)
+    with interim_tables(docs.sparkSession) as interim:
+        vocabulary = _vocabulary(docs, plan.shape, interim)
+        encoded = _encode(docs, vocabulary, interim)
+        return _score(encoded, _train(encoded, vocabulary, plan))
 
 
 def fit_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> MaskedLanguageModel:
     """Count and learn from the whole ``text`` of every document. A corpus without words gives an untrained model."""
     docs = _documents(docs)
-    word_counts = stage(_count_words(docs))
-    vocabulary = _vocabulary(word_counts, plan.network.n_tokens)
-    weights = plan.network.initial_weights(vocabulary.token_counts, plan.seed)
-    shares = 2**plan.phases - 1
-    shards_per_share = max(1, math.ceil(vocabulary.token_counts.sum() / shares / plan.words_per_shard))
+    vocabulary = _vocabulary(docs, plan.shape, stage)
     with interim_tables(docs.sparkSession) as interim:
-        encoded = interim(append_columns(docs, ["text"], vocabulary.encode, "tokens array<short>").drop("text"))
-        for epoch in range(plan.epochs):
-            draw = F.xxhash64("doc_id", F.lit(plan.seed + epoch))
-            dealt = encoded.withColumn("shard", F.pmod(draw, F.lit(shares * shards_per_share)))
-            for phase in range(plan.phases):
-                first, end = ((2**power - 1) * shards_per_share for power in (phase, phase + 1))
-                rate = plan.learning_rate / math.sqrt(1 + phase + epoch * plan.phases)
-                shards = dealt.where(F.col("shard").between(first, end - 1))
-                weights = _train_shards(shards, plan.network, weights, rate)
-    return MaskedLanguageModel(plan.network, weights, vocabulary, word_counts)
+        return _train(_encode(docs, vocabulary, interim), vocabulary, plan)
 
 
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
@@ -104,73 +86,122 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
 
     Every word of a text of any length is scored, and one that the model never met counts as met once. A null or
     blank text has 0 words, a log-likelihood of 0 and no perplexity. Rows that share an id are one document, with
-    the greatest of their texts; rows without an id are left out. Other columns are ignored.
+    the greatest of their texts; rows without an id are left out. Other columns are ignored, and no rows give no rows.
     """
-    docs = _documents(docs)
-    network, weights, vocabulary = model.network, model.weights, model.vocabulary
-    # A word without a token of its own has count / total of its ending's probability.
-    log_totals = np.where(np.arange(network.n_tokens) < ENDINGS, np.log1p(vocabulary.token_counts), 0)
-    log_counts = np.append(np.log(vocabulary.common_counts), 0)
-
-    def score(texts: pa.Array) -> tuple:
-        words = split_words(texts, NON_SPACE)
-        keys = word_keys(words)
-        tokens, ranks = vocabulary.look_up(keys)
-        shares = np.where(tokens < ENDINGS, log_counts[ranks] - log_totals[tokens], 0)
-        scores = network.log_probabilities(weights, tokens[words.codes], words.counts) + shares[words.codes]
-        rare = np.flatnonzero((ranks < 0)[words.codes])
-        rare_keys = list_array(np.searchsorted(rare, words.offsets), keys[words.codes[rare]])
-        return words.counts, np.bincount(owners_of(words.counts), scores, len(texts)), rare_keys
-
     with interim_tables(docs.sparkSession) as interim:
-        scored = append_columns(docs, ["text"], score, "n_words long, term double, rare array<long>")
-        scored = interim(scored.drop("text"))
-        rare = scored.select("doc_id", F.explode("rare").alias("key"))
-        counted = rare.join(model.word_counts.where(F.col("n") > 1), "key").select("doc_id", F.log("n").alias("term"))
-        terms = scored.drop("rare").unionByName(counted, allowMissingColumns=True).groupBy("doc_id")
-        totals = stage(terms.agg(F.sum("n_words").alias("n_words"), F.sum("term").alias("log_likelihood")))
-    return totals.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+        return _score(_encode(_documents(docs), model.vocabulary, interim), model)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
     return one_row_per_document(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
 
 
-def _count_words(docs: DataFrame) -> DataFrame:
+def _vocabulary(docs: DataFrame, shape: NetworkShape, store: Stage) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
-            words = split_words(texts, NON_SPACE)
-            yield pa.record_batch({"key": word_keys(words), "n": np.bincount(words.codes)})
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _vocabulary(word_counts: DataFrame, n_tokens: int) -> Vocabulary:
-    if not ENDINGS <= n_tokens < np.iinfo(np.int16).max:
-        raise ValueError(f"The network must have between {ENDINGS} and {np.iinfo(np.int16).max} tokens.")
-    # A floor from the counts' orders of magnitude keeps each partition from sending a full list of its own.
-    floor, above = 0, 0
-    for floor, words in sorted(word_counts.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
-        if (above := above + words) >= COMMON_WORDS:
-            break
-    common = word_counts.where(F.log2("n") >= floor).orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow()
-    keys, counts = common["key"].to_numpy(), common["n"].to_numpy()
-    token_counts = np.zeros(n_tokens, np.int64)
-    for ending, total in word_counts.groupBy(F.pmod("key", F.lit(ENDINGS))).sum("n").collect():
-        token_counts[ending] = total
-    own = counts[: n_tokens - ENDINGS]
-    np.subtract.at(token_counts, keys[: len(own)] % ENDINGS, own)
-    token_counts[ENDINGS : ENDINGS + len(own)] = own
-    return Vocabulary(pd.Index(keys), counts, token_counts)
-
-
-def _train_shards(shards: DataFrame, network: WindowNetwork, weights: np.ndarray, rate: float) -> np.ndarray:
-    """Train a copy of the weights on each shard, and average the copies by their numbers of words."""
+        for part in row_slices(batches, 8 << 20):
+            words = split_words(part["text"], NON_SPACE)
+            data, offsets = text_bytes(words.vocabulary)
+            last_bytes = data[np.maximum(offsets[1:, None] - [1, 2, 3, 4], offsets[:-1, None])]
+            keys, endings = words.vocabulary_hashes().view(np.int64), last_bytes.view(">i4").ravel().astype(np.int32)
+            yield pa.record_batch({"key": keys, "ending": endings, "n": np.bincount(words.codes)})
+
+    counted = docs.select("text").mapInArrow(count, "key long, ending int, n long")
+    unknown = docs.sparkSession.range(1).select(F.lit(_UNKNOWN_KEY), F.lit(0), F.lit(1))
+    with interim_tables(docs.sparkSession) as interim:
+        counts = interim(counted.union(unknown).groupBy("key", "ending").agg(F.sum("n").alias("n")))
+        grade = F.floor(BRANCHES * F.log("n") / math.log(counts.agg(F.max("n")).first()[0] + 1))
+        classes = counts.groupBy(grade.alias("grade")).agg(F.count("*").alias("size"), F.sum("n").alias("total"))
+        sizes, grades, totals = zip(*sorted(classes.select("size", "grade", "total").collect()))
+        placed = counts.select(F.array_position(F.lit(list(grades)), grade).alias("class"), "ending", "key")
+        numbered = number_rows(placed, placed.columns, "number")
+        tokens = store(numbered.select("key", (F.col("number") - 1).alias("token")))
+    tree = WordTree(np.array(sizes), np.array(totals), shape.rows)
+    return Vocabulary(tokens, tree, tokens.where(F.col("key") == _UNKNOWN_KEY).first().token)
+
+
+def _encode(docs: DataFrame, vocabulary: Vocabulary, store: Stage) -> DataFrame:
+    """``doc_id, tokens``. Only the places of rare words are shuffled to the vocabulary, so no word is a hot key."""
+    common = vocabulary.tokens.where(F.col("token") < COMMON_WORDS).toArrow().sort_by("token")
+    common_keys = docs.sparkSession.sparkContext.broadcast(pd.Index(common["key"].to_numpy()))
+    unknown = vocabulary.unknown
+
+    def look_up(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        words = split_words(texts, NON_SPACE)
+        keys = words.vocabulary_hashes().view(np.int64)
+        tokens = common_keys.value.get_indexer(keys)[words.codes]
+        rare = np.flatnonzero(tokens < 0)
+        tokens[rare], offsets = unknown, np.searchsorted(rare, words.offsets)
+        places = rare - np.repeat(words.offsets[:-1], np.diff(offsets))
+        wanted = pa.StructArray.from_arrays([places, keys[words.codes[rare]]], ["place", "key"])
+        return list_array(words.offsets, tokens), list_array(offsets, wanted)
+
+    def fill_in(lists: pa.Array, found: pa.Array) -> tuple[pa.Array]:
+        (tokens, lengths), entries = list_values(lists), pc.list_flatten(found)
+        tokens, offsets = tokens.copy(), offsets_of(lengths)
+        starts = np.repeat(offsets[:-1], pc.list_value_length(found).fill_null(0))
+        tokens[starts + entries.field("place").to_numpy()] = entries.field("token")
+        return (list_array(offsets, tokens),)
+
+    columns = "tokens array<long>, rare array<struct<place: long, key: long>>"
+    encoded = append_columns(docs, ["text"], look_up, columns, keep_inputs=False)
+    if vocabulary.tree.starts[-1] <= COMMON_WORDS:
+        return store(encoded.drop("rare"))
+    with interim_tables(docs.sparkSession) as interim:
+        encoded = interim(encoded)
+        rare = encoded.select("doc_id", F.inline("rare")).join(vocabulary.tokens.hint("merge"), "key")
+        found = rare.groupBy("doc_id").agg(F.collect_list(F.struct("place", "token")).alias("found"))
+        joined = encoded.drop("rare").join(found.hint("merge"), "doc_id", "left")
+        return store(append_columns(joined, ["tokens", "found"], fill_in, "tokens array<long>", keep_inputs=False))
+
+
+def _train(encoded: DataFrame, vocabulary: Vocabulary, plan: TrainingPlan) -> MaskedLanguageModel:
+    network = WindowNetwork(plan.shape, vocabulary.tree)
+    weights, shares = network.initial_weights(plan.seed), 2**plan.phases - 1
+    shards_per_share = math.ceil(vocabulary.tree.totals.sum() / shares / plan.words_per_shard)
+    for epoch in range(plan.epochs):
+        draw = F.xxhash64("doc_id", F.lit(plan.seed + epoch))
+        dealt = encoded.withColumn("shard", F.pmod(draw, F.lit(shares * shards_per_share)))
+        for phase in range(plan.phases):
+            first, end = ((2**power - 1) * shards_per_share for power in (phase, phase + 1))
+            rate = plan.learning_rate / math.sqrt(1 + phase + epoch * plan.phases)
+            weights = _train_shards(dealt, range(first, end), network, weights, rate)
+    return MaskedLanguageModel(vocabulary, network, weights)
+
+
+def _train_shards(
+    dealt: DataFrame, shards: range, network: WindowNetwork, weights: np.ndarray, rate: float
+) -> np.ndarray:
+    """Train a copy of the weights on each shard, and average the changes by the shards' numbers of words."""
+
+    def packed(shard: int, n_words: int, changes: np.ndarray) -> pa.Table:
+        return pa.table({"part": [shard // _FAN_IN], "n_words": [n_words], "changes": [changes.tobytes()]})
 
     def train(shard: pa.Table) -> pa.Table:
-        tokens, lengths = list_values(shard.sort_by("doc_id")["tokens"])
-        trained = network.train(weights, tokens, lengths, rate, seed=shard["shard"][0].as_py())
-        return pa.table({"values": pa.array([np.append(trained.astype(float), 1) * len(tokens)])})
-
-    totals = sum_vectors(shards.groupBy("shard").applyInArrow(train, "values array<double>"))
-    return (totals[:-1] / totals[-1]).astype(np.float32) if totals[-1:].any() else weights
+        (tokens, lengths), number = list_values(shard.sort_by("doc_id")["tokens"]), shard["shard"][0].as_py()
+        trained = network.train(weights, tokens, lengths, rate, seed=number)
+        return packed(number - shards.start, len(tokens), (trained - weights) * len(tokens))
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        changes = sum(np.frombuffer(part, np.float32).astype(float) for part in parts["changes"].to_pylist())
+        return packed(parts["part"][0].as_py(), sum(parts["n_words"].to_pylist()), changes.astype(np.float32))
+
+    # One task for each shard: sized by their bytes, tasks would be too few for this much work.
+    own = dealt.where(F.col("shard").between(shards[0], shards[-1])).withColumn("shard", F.col("shard").cast("int"))
+    columns, parts = "part long, n_words long, changes binary", len(shards)
+    sums = own.repartitionById(parts, "shard").groupBy("shard").applyInArrow(train, columns)
+    while parts > 1:
+        sums, parts = sums.groupBy("part").applyInArrow(add_up, columns), math.ceil(parts / _FAN_IN)
+    for total in sums.where(F.col("n_words") > 0).collect():
+        return weights + np.frombuffer(total.changes, np.float32) / total.n_words
+    return weights
+
+
+def _score(encoded: DataFrame, model: MaskedLanguageModel) -> DataFrame:
+    network, weights = model.network, model.weights
+
+    def score(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens, lengths = list_values(lists)
+        return lengths, np.bincount(owners_of(lengths), network.log_probabilities(weights, tokens, lengths), len(lists))
+
+    scored = stage(append_columns(encoded, ["tokens"], score, "n_words long, log_likelihood double", keep_inputs=False))
+    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

@@ -23,18 +23,10 @@ from plantshift.llm.tables import read_corpus_table
 from plantshift.llm.vectors import quantize
 from plantshift.operators.joins import join_register
 
-# Words by which a document that is labelled toxic is also put into a finer category. Predictions do not use them.
-TOXICITY_CATEGORIES = {
-    "insult": "clown|dumb|fool|idiot|imbecile|jerk|loser|moron|stupid",
-    "contempt": "disgusting|filth|garbage|pathetic|scum|trash|vermin|vile|worthless",
-    "threat": "destroy|hurt|kill|murder|shoot|stab|strangle",
-}
-
 
 def pseudo_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts each document."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_masked_model(docs))
+    return pseudo_likelihood.score_corpus(read_corpus_table(spark, data_dir, "documents"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 85) -> DataFrame:
@@ -45,8 +37,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs, personal_data.fit_span_model(docs))
+    found = personal_data.list_personal_data(read_corpus_table(spark, data_dir, "documents"))
     base = F.filter("personal_spans", lambda span: span["base"])
 
     def count(kind: str) -> Column:
@@ -70,7 +61,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
-    model = sentence_pieces.load_model(model_path)
+    model = sentence_pieces.load_model(spark, model_path)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = sentence_pieces.encode(docs, model, verify=True)
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip")
@@ -86,8 +77,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, the ``k`` others with the highest inner product."""
-    embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", top_k.quantize(F.col("embedding"), 256).alias("vector"))
+    vectors = _vectors(spark, data_dir, 256)
     return top_k.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
@@ -108,16 +98,18 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of every toxicity category, and whether it is more likely toxic than not.
 
-    ``labels`` only says whether a document is toxic, so the finer labels come from ``TOXICITY_CATEGORIES``.
+    The categories are the 0/1 columns of ``labels`` that have a positive row, with ``toxic`` last in the chain.
+    ``quality`` enters as its opposite, ``low_quality``.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_corpus_table(spark, data_dir, "labels").dropna()
-    finer = {
-        category: (F.col("toxic") == 1) & F.col("text").rlike(rf"(?i)\b(?:{words})\b")
-        for category, words in TOXICITY_CATEGORIES.items()
-    }
-    chain = toxicity.fit_chain(toxicity.labelled_sample(docs, labels).withColumns(finer), [*finer, "toxic"])
-    return toxicity.score_toxicity(docs, chain).drop("text").withColumn("toxic", F.col("toxic_probability") > 0.5)
+    labels = read_corpus_table(spark, data_dir, "labels", all_columns=True)
+    flags = {name: F.col(f"`{name}`").cast("int") for name in toxicity.label_columns(labels.drop("text"))}
+    if "quality" in flags:
+        flags = {"low_quality": 1 - flags.pop("quality"), **flags}
+    sample = toxicity.labelled_sample(docs, labels.select("doc_id", *flags.values()).toDF("doc_id", *flags))
+    chain = toxicity.fit_chain(sample, sorted(flags, key=lambda name: name == "toxic"))
+    is_toxic = F.col("toxic_probability") > 0.5 if "toxic" in chain.links else F.lit(False)
+    return toxicity.score_toxicity(docs, chain).drop("text").withColumn("toxic", is_toxic)
 
 
 def embedding_clusters(
@@ -157,9 +149,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32
     )
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as one training text, with the spans on which the loss is taken."""
-    return chat.format_turns(read_corpus_table(spark, data_dir, "conversations"))
+def formatted_conversations(spark: SparkSession, data_dir: str, branches: int = 1) -> DataFrame:
+    """Every conversation as one training text, with the spans on which the loss is taken.
+
+    If the table names the ``parent_turn`` that each turn answers, the best ``branches`` by mean ``score`` are taken.
+    """
+    turns = read_corpus_table(spark, data_dir, "conversations", all_columns=True)
+    if "parent_turn" not in turns.columns:
+        return chat.format_turns(turns)
+    score = F.col("score") if "score" in turns.columns else F.lit(None)
+    links = {"message_id": F.col("turn"), "parent_id": F.col("parent_turn"), "score": score}
+    return chat.format_reply_trees(turns.withColumns(links), branches)
 
 
 def chat_format_audit(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:

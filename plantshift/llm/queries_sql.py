@@ -102,3 +102,18 @@ SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS
     coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN repeated USING (doc_id)
 """
+
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS trained
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256,
+    -- Marks add 17 characters to a turn where the digest has 2 line ends, and each escape adds 4.
+    length(said) + 15 * n_turns + 4 * len(regexp_extract_all(said, '&|</?s>|\[/?INST\]')) AS formatted_chars
+FROM joined
+"""

@@ -14,17 +14,17 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from plantshift.llm.batches import append_columns, list_array, offsets_of
 from plantshift.llm.words import binary_array, text_bytes
+from plantshift.sources.files import Location
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece marks the start of a word with this character. Here a plain space stands for it.
@@ -60,11 +60,14 @@ class PieceModel:
         return [self.byte_ids[byte] for byte in character.encode()] if self.byte_ids else [self.unknown_id]
 
 
-def load_model(path: str | None = None) -> PieceModel:
-    """Read a unigram or BPE ``.model`` file; by default ``DEFAULT_MODEL`` in the folder named by ``TOKENIZER_DIR``."""
+def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
+    """Read a unigram or BPE ``.model`` file from any file system that Spark can reach.
+
+    The default is ``DEFAULT_MODEL`` in the folder named by ``TOKENIZER_DIR``.
+    """
     if not path and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Pass the path of a SentencePiece model, or set TOKENIZER_DIR to the folder that holds it.")
-    serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    serialized = Location(spark, path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}").read_bytes()
     model = ModelProto.FromString(serialized)
     special = any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces)
     if special or model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
@@ -77,7 +80,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     """Add the ``token_ids`` of each whole ``text``. ``verify`` also adds ``round_trip``: whether they decode to it.
 
     A null or empty text has no ids. Control strings such as ``</s>`` in a text are ordinary characters.
-    Repeated rows get equal results, and columns with the new names are replaced.
+    Repeated rows get equal results, no rows give no rows, and columns with the new names are replaced.
     """
     encoder, decoder = _Encoder(model), _Decoder(model)
     if not verify:

@@ -14,8 +14,8 @@ COLUMNS = {
 }
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The declared columns of a table of a data folder."""
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str, all_columns: bool = False) -> DataFrame:
+    """The declared columns of a table of a data folder and, with ``all_columns``, any others that it has."""
     rows = spark.read.parquet(str(find_table(spark, data_dir, table)))
     require_columns(rows.columns, COLUMNS[table], table)
-    return rows.select(*COLUMNS[table])
+    return rows if all_columns else rows.select(*COLUMNS[table])

@@ -1,40 +1,51 @@
 """Exact top-k search by integer inner product, with block-max pruning.
 
-Every dimension gives two terms, its positive and its negative direction. The rows of a shard are cut into blocks,
-and each block keeps the maximum of every term. A query's weighted sum of those maxima bounds every score in the
-block, so its blocks are scored from the highest bound down until the bounds fall below its k-th best score.
+Every dimension gives two terms, its positive and its negative direction. The index orders the rows of each shard so
+that similar ones are neighbours, and cuts them into blocks that each keep the maximum of every term. A query's weighted
+sum of those maxima bounds every score in the block, so its blocks are scored from the highest bound down until the
+bounds fall below its k-th best score.
+
+The index is built once and stays where it is stored; queries travel to it in batches of bounded size. A query's k-th
+score carries over from shard to shard within a task, and a first wave of shards gives the others one to start from.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantshift.llm.batches import list_values, run_offsets
-from plantshift.sources.scratch import stage
+from plantshift.llm.vectors import LONG, as_longs, exact_type, integer_matrix, pack, reach, unpack, whole_vectors
+from plantshift.sources.scratch import Stage, interim_tables, stage
 
-_LONG = np.iinfo(np.int64)
+# Shards are dealt into this many lots, and the first wave takes one of them.
+LOTS = 8
+# The bounds of about this many pairs of a query and a block are held at a time.
+_BOUNDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class SearchLayout:
-    """A task searches about ``shard_rows`` candidates for about ``query_rows`` queries. Results do not depend on it."""
+    """The most rows of a shard and of a block, and about how many bytes a batch of queries takes in every task.
+
+    Results do not depend on it. Smaller blocks prune better, but each bound costs as much as scoring two rows.
+    """
 
-    shard_rows: int = 8_192
-    query_rows: int = 2_048
+    shard_rows: int = 10_000
+    query_bytes: int = 16 << 20
     block_rows: int = 32
 
 
-def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector is null or has a null or non-finite component."""
-    values = vector.cast("array<double>")
-    finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return F.when(finite, F.transform(values, lambda x: F.floor(x * scale)))
+@dataclass(frozen=True)
+class Search:
+    """The ``query_id, rank, vec_id, score`` found, and the share of blocks that the average query scored."""
+
+    rows: DataFrame
+    share_scored: float
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, layout: SearchLayout = SearchLayout()) -> DataFrame:
@@ -43,99 +54,158 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, layout: SearchLayou
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id.
     Rows with a null id, vector or component take no part, and of rows that share an id the greatest vector counts.
     Shorter vectors are filled up with zeros. Scores are exact, but held to the range of a long. Without queries or
-    candidates there are no rows.
-
-    Neither table has to fit anywhere: each batch of queries meets each shard of candidates in its own group.
+    candidates there are no rows. The index is removed afterwards; to search it again, store ``build_index`` yourself.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    queries, candidates = stage(_usable(queries)), stage(_usable(candidates))
-    batches = max(1, math.ceil(queries.count() / layout.query_rows))
-    shards = max(1, math.ceil(candidates.count() / layout.shard_rows))
-
-    def deal(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-        placed = rows.withColumns({own: F.pmod(F.hash("vec_id"), F.lit(parts)), "is_query": F.lit(own == "batch")})
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-
-    def search(cell: pa.Table) -> pa.Table:
-        return _search_cell(cell, k, layout.block_rows)
-
-    asking = deal(queries, "batch", batches, "shard", shards)
-    cells = asking.unionByName(deal(candidates, "shard", shards, "batch", batches))
-    found = cells.groupBy("batch", "shard").applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-class BlockIndex:
-    """Candidates in blocks of similar rows: the forward index of each block, and its maximum of every term."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
-        blocks = _bisect(vectors.astype(float), np.argsort(ids), block_rows)
-        self._ids, self._forward = [ids[rows] for rows in blocks], [vectors[rows].T for rows in blocks]
-        self._maxima = np.array([np.concatenate([block.max(axis=1), -block.min(axis=1)]) for block in self._forward])
-        self.blocks_scored = 0
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The position of the query, the id and the score of each query's best candidates.
-
-        All queries advance together, in waves that each take twice as many blocks, so that a block is scored by
-        one matrix product for all the queries that reach it in a wave.
-        """
-        bounds = _in_range(np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)]) @ self._maxima.T)
-        order = np.argsort(-bounds, axis=1, kind="stable")
-        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
-        kth_scores, kth_ids = np.full((len(queries), 1), -np.inf, queries.dtype), np.full((len(queries), 1), _LONG.max)
-        done = 0
-        while done < order.shape[1]:
-            wave = order[:, done : 2 * done + 1]
-            askers, places = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= kth_scores)
-            if not len(askers):
-                break
-            by_block = np.argsort(wave[askers, places], kind="stable")
-            askers, blocks = askers[by_block], wave[askers, places][by_block]
-            found = [best]
-            for start, end in pairwise(run_offsets(blocks)):
-                asking, ids = askers[start:end], self._ids[blocks[start]]
-                scores = _in_range(queries[asking] @ self._forward[blocks[start]])
-                better = (scores > kth_scores[asking]) | ((scores == kth_scores[asking]) & (ids < kth_ids[asking]))
-                rows, columns = np.nonzero(better & (ids != query_ids[asking, None]))
-                found.append((asking[rows], ids[columns], scores[rows, columns]))
-            best, ranks = _leading(*map(np.concatenate, zip(*found)), k)
-            full, ids, scores = (column[ranks == k - 1] for column in best)
-            kth_scores[full, 0], kth_ids[full, 0] = scores, ids
-            done += wave.shape[1]
-            self.blocks_scored += len(askers)
-        return best
+    with interim_tables(candidates.sparkSession) as interim:
+        return search_index(interim(build_index(candidates, layout)), queries, k, layout).rows
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def build_index(candidates: DataFrame, layout: SearchLayout = SearchLayout()) -> DataFrame:
+    """One row per shard, with the forward indexes and the term maxima of its blocks. Candidates are shuffled once."""
 
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(layout.shard_rows):
+                yield Shard.of(part["vec_id"].to_numpy(), integer_matrix(part["vector"]), layout.block_rows).packed()
 
-def _search_cell(cell: pa.Table, k: int, block_rows: int) -> pa.Table:
-    found = [np.empty(0, np.int64)] * 3
-    if pc.count_distinct(cell["is_query"]).as_py() == 2:
-        ids, is_query, vectors = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy(), _matrix(cell["vector"])
-        index = BlockIndex(ids[~is_query], vectors[~is_query], block_rows)
-        askers, found_ids, scores = index.search(ids[is_query], vectors[is_query], k)
-        found = [ids[is_query][askers], found_ids, scores.astype(np.int64)]
-    return pa.table(found, ["query_id", "vec_id", "score"])
+    index = _usable(candidates).mapInArrow(shards, "ids binary, forward binary, maxima binary, block_rows long")
+    return index.withColumn("lot", F.pmod(F.hash("ids"), F.lit(LOTS)))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Doubles where every product and sum fits them exactly, which makes products fast; otherwise Python integers."""
-    values, lengths = list_values(vectors)
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    doubles = matrix.astype(float)
-    return doubles if abs(doubles).max() ** 2 * matrix.shape[1] < 2**52 else matrix.astype(object)
+def search_index(index: DataFrame, queries: DataFrame, k: int, layout: SearchLayout = SearchLayout()) -> Search:
+    """Search a stored index, by the rules of ``top_k``."""
+    if k < 1:
+        raise ValueError("k must be at least 1.")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+
+    def best_of(waves: list[DataFrame]) -> DataFrame:
+        offers = reduce(DataFrame.union, waves).select(F.inline("offers"))
+        return offers.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    with interim_tables(index.sparkSession) as interim:
+        queries, waves = interim(_usable(queries)), []
+        count, width = queries.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+        batches = max(1, math.ceil(8 * count * (1 + width + 2 * k) / layout.query_bytes))
+        opening = F.col("lot") == index.agg(F.min("lot")).first()[0]
+        for number in range(batches):
+            batch = queries.where(F.pmod(F.hash("vec_id"), F.lit(batches)) == number).toDF("query_id", "vector")
+            waves.append(_wave(index.where(opening), batch, k, interim))
+            seeded = batch.join(best_of(waves[-1:]).where(F.col("rank") == k), "query_id", "left")
+            waves.append(_wave(index.where(~opening), seeded, k, interim))
+        share = reduce(DataFrame.union, waves).agg(F.try_divide(F.sum("scored"), F.sum("bounded"))).first()[0]
+        return Search(stage(best_of(waves)), share or 0.0)
 
 
-def _in_range(scores: np.ndarray) -> np.ndarray:
-    return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
+@dataclass(frozen=True)
+class Shard:
+    """A block is a range of ``block_rows`` rows. ``maxima`` has its greatest components, then its least."""
+
+    ids: np.ndarray
+    forward: np.ndarray
+    maxima: np.ndarray
+    block_rows: int
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, block_rows: int) -> "Shard":
+        order = np.concatenate(_bisect(vectors.astype(float), np.argsort(ids), block_rows))
+        starts = np.arange(0, len(ids), block_rows)
+        extremes = [extreme.reduceat(vectors[order], starts) for extreme in (np.maximum, np.minimum)]
+        return cls(ids[order], vectors[order], np.hstack(extremes), block_rows)
+
+    @classmethod
+    def unpacked(cls, ids: bytes, forward: bytes, maxima: bytes, block_rows: int) -> "Shard":
+        return cls(unpack(ids).astype(np.int64), unpack(forward), unpack(maxima), block_rows)
+
+    def packed(self) -> pa.RecordBatch:
+        arrays = {name: [pack(getattr(self, name))] for name in ("ids", "forward", "maxima")}
+        return pa.record_batch({**arrays, "block_rows": [self.block_rows]})
+
+
+class Leaders:
+    """The best candidates so far of some queries. Places that are still open hold the score and the id to beat."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, scores: np.ndarray, ids: np.ndarray):
+        self._query_ids, self._queries, self._found = query_ids, queries, np.zeros(len(queries), np.int64)
+        self._scores, self._ids = (np.repeat(to_beat[:, None], k, axis=1) for to_beat in (scores, ids))
+        self.blocks_scored = self.blocks_bounded = 0
+
+    def search(self, shard: Shard) -> None:
+        width, step = shard.forward.shape[1], math.ceil(_BOUNDS_AT_ONCE / len(shard.maxima))
+        for start in range(0, len(self._queries), step):
+            queries = self._queries[start : start + step, :width]
+            kind = exact_type(width * max(reach(queries), 1) * max(reach(shard.maxima), 1))
+            self._search(shard, start, np.pad(queries, [(0, 0), (0, width - queries.shape[1])]).astype(kind))
+
+    def offers(self) -> pa.StructArray:
+        askers, places = np.nonzero(np.arange(self._ids.shape[1]) < self._found[:, None])
+        columns = self._query_ids[askers], self._ids[askers, places], self._scores[askers, places]
+        return pa.StructArray.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+    def _search(self, shard: Shard, start: int, queries: np.ndarray) -> None:
+        """All queries advance together, in growing steps, so that one product scores a block for all that reach it."""
+        kind, size, own = queries.dtype, shard.block_rows, slice(start, start + len(queries))
+        forward, least_ids = shard.forward.astype(kind), np.minimum.reduceat(shard.ids, range(0, len(shard.ids), size))
+        bounds = as_longs(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ shard.maxima.astype(kind).T)
+        order, done = np.argsort(bounds, axis=1)[:, ::-1], 0
+        self.blocks_bounded += bounds.size
+        while done < len(least_ids):
+            kth_scores, kth_ids = self._scores[own, -1:], self._ids[own, -1:]
+            due = np.zeros(bounds.shape, bool)
+            np.put_along_axis(due, order[:, done : 4 * done + 1], True, axis=1)
+            if not (due & (bounds >= kth_scores)).any():
+                break
+            due &= (bounds > kth_scores) | ((bounds == kth_scores) & (least_ids <= kth_ids))
+            floors, hits = kth_scores.astype(kind), []
+            for block in np.flatnonzero(due.any(axis=0)).tolist():
+                asking = np.flatnonzero(due[:, block])
+                scores = queries[asking] @ forward[block * size : (block + 1) * size].T
+                scores = as_longs(scores) if kind == object else scores
+                rows, columns = np.divmod(np.flatnonzero(scores >= floors[asking]), scores.shape[1])
+                hits.append((start + asking[rows], shard.ids[block * size + columns], as_longs(scores[rows, columns])))
+            if hits:
+                self._admit(*map(np.concatenate, zip(*hits)))
+            self.blocks_scored, done = self.blocks_scored + int(due.sum()), 4 * done + 1
+
+    def _admit(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        better = (scores > self._scores[askers, -1]) | (ids <= self._ids[askers, -1])
+        askers, ids, scores = (column[better & (ids != self._query_ids[askers])] for column in (askers, ids, scores))
+        (changed, gains), k = np.unique(askers, return_counts=True), self._ids.shape[1]
+        askers = np.append(askers, changed.repeat(k))
+        ids, scores = np.append(ids, self._ids[changed]), np.append(scores, self._scores[changed])
+        order = np.lexsort((ids, ~scores, askers))
+        leading = order[np.searchsorted(askers[order], changed)[:, None] + np.arange(k)]
+        self._ids[changed], self._scores[changed] = ids[leading], scores[leading]
+        self._found[changed] += gains
+
+
+def _wave(shards: DataFrame, queries: DataFrame, k: int, interim: Stage) -> DataFrame:
+    """One row per task: what beats each query's ``score`` and ``vec_id``, if it has them, and the blocks it took."""
+    to_beat = {
+        name: F.coalesce(*[name] * (name in queries.columns), F.lit(worst))
+        for name, worst in (("score", LONG.min), ("vec_id", LONG.max))
+    }
+    table = queries.withColumns(to_beat).toArrow()
+    query_ids, scores, ids = (table[name].to_numpy() for name in ("query_id", *to_beat))
+    sent = shards.sparkSession.sparkContext.broadcast((query_ids, integer_matrix(table["vector"]), k, scores, ids))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = Leaders(*sent.value)
+        for batch in batches:
+            for row in zip(*batch.columns):
+                leaders.search(Shard.unpacked(*(value.as_py() for value in row)))
+        offers = leaders.offers()
+        counts = {"scored": [leaders.blocks_scored], "bounded": [leaders.blocks_bounded]}
+        yield pa.record_batch({"offers": pa.ListArray.from_arrays([0, len(offers)], offers), **counts})
+
+    try:
+        columns = "offers array<struct<query_id: long, vec_id: long, score: long>>, scored long, bounded long"
+        return interim(shards.select("ids", "forward", "maxima", "block_rows").mapInArrow(search, columns))
+    finally:
+        sent.destroy()
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return whole_vectors(rows).dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _bisect(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> list[np.ndarray]:
@@ -145,13 +215,3 @@ def _bisect(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> list[np.n
     rows = rows[np.argsort(vectors[rows, vectors[rows].var(axis=0).argmax()], kind="stable")]
     middle = math.ceil(len(rows) / block_rows) // 2 * block_rows
     return _bisect(vectors, rows[:middle], block_rows) + _bisect(vectors, rows[middle:], block_rows)
-
-
-def _leading(askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[tuple, np.ndarray]:
-    """The ``k`` best entries of each query, and their ranks from 0."""
-    order = np.argsort(ids)
-    for key in (-scores, askers):
-        order = order[np.argsort(key[order], kind="stable")]
-    ranks = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
-    order = order[ranks < k]
-    return (askers[order], ids[order], scores[order]), ranks[ranks < k]

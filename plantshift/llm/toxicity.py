@@ -1,104 +1,105 @@
 """Toxicity categories from a chain of linear classifiers.
 
-Each category has a logistic model over the terms present in a text, its words and their stems, and over the
-probabilities of the categories before it. In training those probabilities are out-of-fold predictions, so a later
-model learns how far to trust the earlier ones on texts that they have not seen. Terms can only raise a probability,
-so padding does not hide abuse.
+Each category has a logistic model over the terms present in a text, and over the probabilities of the categories
+before it. In training those probabilities are out-of-fold predictions, so a later model learns how far to trust the
+earlier ones on texts that they have not seen. Terms can only raise a probability, so padding does not hide abuse.
+
+Terms are tokens, their stems and pairs of tokens. All are learned from the labels: Spark lists the rows of every term
+and screens the lists, and stepwise regression chooses among the few that pass.
 """
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType
 
-from plantshift.llm.batches import append_columns, list_array, list_values, offsets_of, owners_of, ranges
+from plantshift.llm.batches import append_columns, list_values, offsets_of, owners_of, ranges, row_slices
 from plantshift.llm.logistic import fit_logistic, sigmoid
-from plantshift.llm.words import ALPHANUMERIC, Words, distinct_pairs, scramble, split_words, text_bytes
+from plantshift.llm.selection import bounded_sample
 from plantshift.sources.scratch import interim_tables
 
-# The stems of a word are its beginnings of these lengths, which it shares with its inflections.
-STEM_BYTES = (4, 5, 6, 7)
+# The stems of a token are its beginnings of these lengths, which it shares with its inflections.
+STEM_LENGTHS = (4, 5, 6, 7)
 TERMS_PER_STEP = 16
-_ENTRIES_AT_ONCE = 1 << 20
+# A term passes the screen with this surprise, which fewer than one harmless term in a hundred reaches.
+SCREEN_SURPRISE = 5.0
+
+_POSTINGS = pa.schema({"term": pa.string(), "rows": pa.list_(pa.int32())})
+_TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """The chain is fitted on at most ``max_rows`` labelled documents, drawn by a hash of their ids."""
+    """The chain is fitted on at most ``max_rows`` whole labelled texts with ``max_chars`` in all, drawn by hash."""
 
     max_rows: int = 10_000
+    max_chars: int = 50_000_000
     folds: int = 3
-    max_terms: int = 512
     ridge: float = 0.1
 
 
-@dataclass(frozen=True)
-class TermPresence:
-    """Which terms occur in which of some texts: text ``texts[i]`` has the term ``vocabulary[terms[i]]``, a hash."""
-
-    n_texts: int
-    vocabulary: np.ndarray
-    texts: np.ndarray
-    terms: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, wanted: np.ndarray | None = None) -> "TermPresence":
-        """All terms of the texts, or only the ``wanted`` ones."""
-        words = split_words(texts, ALPHANUMERIC)
-        hashes, present = _terms_of(words)
-        if wanted is not None:
-            present[present] = pc.is_in(hashes[present], pa.array(wanted)).to_numpy(zero_copy_only=False)
-        coded, term_counts = pa.array(hashes[present]).dictionary_encode(), present.sum(axis=1)
-        owners, codes = distinct_pairs(owners_of(words.counts), words.codes)
-        terms = coded.indices.to_numpy()[ranges(offsets_of(term_counts)[codes], term_counts[codes])]
-        return cls(len(texts), coded.dictionary.to_numpy(), *distinct_pairs(owners.repeat(term_counts[codes]), terms))
-
-    def matrix(self, hashes: np.ndarray) -> np.ndarray:
-        """One column of zeros and ones for each of some sorted term hashes."""
-        wanted = np.flatnonzero(np.isin(self.vocabulary, hashes)[self.terms])
-        matrix = np.zeros((self.n_texts, len(hashes)), bool)
-        matrix[self.texts[wanted], np.searchsorted(hashes, self.vocabulary[self.terms[wanted]])] = True
-        return matrix
-
-    def sum_by_term(self, text_values: np.ndarray) -> np.ndarray:
-        totals = np.zeros(len(self.vocabulary))
-        for start in range(0, len(self.terms), _ENTRIES_AT_ONCE):
-            part = slice(start, start + _ENTRIES_AT_ONCE)
-            totals += np.bincount(self.terms[part], text_values[self.texts[part]], len(totals))
-        return totals
-
-
 @dataclass(frozen=True)
 class ChainLink:
     """A category's terms, and its weights: the bias, those of the earlier categories, then those of the terms."""
 
-    terms: np.ndarray
+    terms: list[str]
     weights: np.ndarray
 
-    def predict(self, presence: TermPresence, earlier: list[np.ndarray]) -> np.ndarray:
-        return sigmoid(_features(presence, earlier, self.terms) @ self.weights)
+    def predict(self, present: np.ndarray, earlier: list[np.ndarray]) -> np.ndarray:
+        return sigmoid(_features(present, earlier) @ self.weights)
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
+    """The link of each category in order, and the ``precision, recall`` of its out-of-fold predictions."""
+
     links: dict[str, ChainLink]
+    held_out: dict[str, tuple[float, float]]
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        presence = TermPresence.of(texts, np.concatenate([link.terms for link in self.links.values()]))
+        columns = {term: None for link in self.links.values() for term in link.terms}
+        present, finder = np.zeros((len(texts), len(columns)), bool), ahocorasick.Automaton()
+        for column, term in enumerate(columns):
+            columns[term] = column
+            finder.add_word(term, column)
+        finder.make_automaton()
+        for row, text in zip(present, texts.to_pylist() if columns else ()):
+            row[[column for _, column in finder.iter(f" {' '.join(_tokens(text))} ")]] = True
         chances = []
         for link in self.links.values():
-            chances.append(link.predict(presence, chances))
+            chances.append(link.predict(present[:, [columns[term] for term in link.terms]], chances))
         return chances
 
 
+def terms_of(text: str | None) -> set[str]:
+    """A text's terms, written as they appear in its tokens when a space stands before and after each."""
+    tokens = _tokens(text)
+    terms = {f" {one} {other} " for one, other in pairwise(tokens)}
+    for token in set(tokens):
+        terms.update([f" {token} ", *(f" {token[:length]}" for length in STEM_LENGTHS if length <= len(token))])
+    return terms
+
+
+def label_columns(labels: DataFrame) -> list[str]:
+    """The columns besides ``doc_id`` that hold only 0 and 1, or booleans, and nulls."""
+    fields = labels.drop("doc_id").schema
+    names = [field.name for field in fields if isinstance(field.dataType, IntegralType | BooleanType)]
+    checks = (F.bool_and(F.col(f"`{name}`").cast("long").isin(0, 1)) for name in names)
+    return [name for name, is_flag in zip(names, labels.agg(F.array(*checks)).first()[0]) if is_flag]
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = ChainSettings.max_rows) -> DataFrame:
-    """Add the ``text`` to at most ``max_rows`` rows of ``labels``. They are drawn first, so no text is shuffled."""
-    known = labels.join(docs.select("doc_id"), "doc_id", "semi").distinct()
-    drawn = known.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
+    """Add the ``text`` to at most ``max_rows`` rows of ``labels``, in place of any they have. No text is shuffled."""
+    known = labels.drop("text").join(docs.select("doc_id"), "doc_id", "semi").distinct()
+    drawn = known.orderBy(F.xxhash64("doc_id"), *(f"`{name}`" for name in known.columns)).limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
@@ -107,92 +108,130 @@ def fit_chain(
 ) -> ClassifierChain:
     """Learn the ``categories``, in order, from ``text`` and one column of 0, 1 or null for each.
 
-    A null label leaves the row out of that category's fit, and rows equal in words and labels count once.
-    A category without any positive row gets probability 0 for every text.
+    A null label leaves the row out of that category's fit. Rows equal in text and labels count once; conflicting
+    labels of one text all count, and lie in the same fold. A category without any positive row is left out of the
+    chain, so no rows give an empty chain.
     """
-
-    def term_lists(texts: pa.Array) -> tuple[pa.Array]:
-        presence = TermPresence.of(texts)
-        offsets = offsets_of(np.bincount(presence.texts, minlength=len(texts)))
-        return (list_array(offsets, presence.vocabulary[presence.terms]),)
-
-    labels = F.array(*(F.coalesce(F.col(category).cast("int"), F.lit(-1)) for category in categories))
-    rows = append_columns(labelled.select("text", labels.alias("labels")), ["text"], term_lists, "terms array<long>")
-    distinct = rows.select(F.sort_array("terms").alias("terms"), "labels").distinct()
+    labels = F.array(*(F.coalesce(F.col(f"`{category}`").cast("int"), F.lit(-1)) for category in categories))
+    fold = (F.crc32(F.coalesce("text", F.lit(""))) % settings.folds).alias("fold")
     with interim_tables(labelled.sparkSession) as interim:
-        drawn = interim(distinct.withColumn("draw", F.xxhash64("terms", "labels")))
-        last = drawn.select("draw").orderBy("draw").limit(settings.max_rows).agg(F.max("draw")).scalar()
-        sample = drawn.where(F.col("draw") <= last).toArrow()
-
-    coded = pc.list_flatten(sample["terms"]).dictionary_encode().combine_chunks()
-    owners = np.arange(len(sample), dtype=np.int32).repeat(pc.list_value_length(sample["terms"]).to_numpy())
-    presence = TermPresence(len(sample), coded.dictionary.to_numpy(), owners, coded.indices.to_numpy())
-    folds = sample["draw"].to_numpy() % settings.folds
-    links, out_of_fold = {}, []
-    for category, truth in zip(categories, list_values(sample["labels"])[0].reshape(-1, len(categories)).T):
-        links[category] = _fit_link(presence, out_of_fold, truth, truth >= 0, settings)
-        unseen = np.empty(len(sample))
-        for fold in range(settings.folds):
-            link = _fit_link(presence, out_of_fold, truth, (truth >= 0) & (folds != fold), settings)
-            unseen[folds == fold] = link.predict(presence, out_of_fold)[folds == fold]
+        rows = labelled.select("text", labels.cast("array<int>").alias("labels"), fold)
+        sample = bounded_sample(rows, "text", settings.max_rows, settings.max_chars)
+        sample = interim(sample.withColumn("row", F.xxhash64("text", "labels")))
+        known = sample.drop("text").toArrow().sort_by("row")
+        truths, folds = list_values(known["labels"])[0].reshape(len(known), len(categories)).T, known["fold"].to_numpy()
+        # Each category is fitted without each fold, and last without none.
+        fits = {
+            category: [_Fit(truth > 0, (truth >= 0) & (folds != left_out)) for left_out in range(settings.folds + 1)]
+            for category, truth in zip(categories, truths)
+            if (truth > 0).any()
+        }
+        terms, postings = _screened_terms(sample, known["row"].to_numpy(), sum(fits.values(), []))
+
+    links, held_out, out_of_fold = {}, {}, []
+    for category, (*partial_fits, whole) in fits.items():
+        chosen, weights = whole.stepwise(postings, out_of_fold, settings.ridge)
+        links[category], unseen = ChainLink([terms[number] for number in chosen], weights), np.empty(len(known))
+        for left_out, fit in enumerate(partial_fits):
+            chosen, weights = fit.stepwise(postings, out_of_fold, settings.ridge)
+            chances = sigmoid(_features(postings.matrix(chosen, len(known)), out_of_fold) @ weights)
+            unseen[folds == left_out] = chances[folds == left_out]
+        flagged = whole.used & (unseen > 0.5)
+        right = int((flagged & whole.positive).sum())
+        held_out[category] = right / max(int(flagged.sum()), 1), right / int(whole.positive.sum())
         out_of_fold.append(unseen)
-    return ClassifierChain(links)
+    return ClassifierChain(links, held_out)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """Add ``<category>_probability`` for each category of the chain, replacing columns of those names.
 
-    Each ``text`` counts whole and on its own, so repeated rows get equal results. A null or empty text has no words,
-    and gets the probabilities of a text without any telling word.
+    Each ``text`` counts whole and on its own, so repeated rows get equal results, and no rows give no rows. A null or
+    empty text has no terms, and gets the probabilities of a text without any telling one.
     """
     columns = ", ".join(f"`{category.lower()}_probability` double" for category in chain.links)
-    return append_columns(docs, ["text"], chain.predict, columns)
-
-
-def _fit_link(
-    presence: TermPresence, earlier: list[np.ndarray], truth: np.ndarray, used: np.ndarray, settings: ChainSettings
-) -> ChainLink:
-    """Stepwise logistic regression on the ``used`` rows: add the terms that best explain the missed positives."""
-    terms, tried = np.empty(0, np.int64), np.zeros(len(presence.vocabulary), bool)
-    if not (truth[used] > 0).any():
-        return ChainLink(terms, np.array([-np.inf] + [0.0] * len(earlier)))
-    while True:
-        features = _features(presence, earlier, terms)
-        weights = fit_logistic(features[used], truth[used] > 0, settings.ridge)
-        raising = weights[1 + len(earlier) :] > 0
-        if not raising.all():
-            terms = terms[raising]
-            continue
-        chances = sigmoid(features @ weights)
-        excess = presence.sum_by_term(used * ((truth > 0) - chances))
-        surprise = _surprise(excess, presence.sum_by_term(used * chances * (1 - chances)))
-        telling = np.flatnonzero((surprise > np.log1p(len(surprise))) & ~tried)
-        best_first = telling[np.lexsort((presence.vocabulary[telling], -surprise[telling].round(6)))]
-        chosen = best_first[: min(TERMS_PER_STEP, settings.max_terms - len(terms))]
-        if not len(chosen):
-            return ChainLink(terms, weights)
-        tried[chosen] = True
-        terms = np.union1d(terms, presence.vocabulary[chosen])
-
-
-def _surprise(excess: np.ndarray, variance: np.ndarray) -> np.ndarray:
-    """Minus the logarithm of Bennett's bound on the chance that a harmless term has so many excess positives.
-
-    Among ``n`` harmless terms, hardly any exceeds ``log(n)``.
-    """
-    excess = np.maximum(excess, 0)
-    return (variance + excess) * np.log1p(excess / (variance + 1e-9)) - excess
+    return append_columns(docs, ["text"], chain.predict, columns) if columns else docs
 
 
-def _features(presence: TermPresence, earlier: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(presence.n_texts), *earlier, presence.matrix(terms)])
+@dataclass(frozen=True)
+class _Postings:
+    """For each of some terms, the numbers of the rows that have it, end to end."""
 
+    rows: np.ndarray
+    lengths: np.ndarray
 
-def _terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A row per distinct word: the hashes of the word and of its stems, and which of them it is long enough to have."""
-    data, offsets = text_bytes(words.vocabulary)
-    stem, hashes = np.zeros(len(words.vocabulary), np.uint64), [words.vocabulary_hashes()]
-    for length in range(1, max(STEM_BYTES) + 1):
-        stem = scramble(stem + data.take(offsets[:-1] + length - 1, mode="clip"))
-        hashes += [stem] * (length in STEM_BYTES)
-    return np.column_stack(hashes).view(np.int64), np.diff(offsets)[:, None] >= (0, *STEM_BYTES)
+    def sums(self, row_values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(row_values[self.rows], offsets_of(self.lengths)[:-1])
+
+    def matrix(self, terms: np.ndarray, n_rows: int) -> np.ndarray:
+        present, lengths = np.zeros((n_rows, len(terms)), bool), self.lengths[terms]
+        present[self.rows[ranges(offsets_of(self.lengths)[terms], lengths)], owners_of(lengths)] = True
+        return present
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """Which rows are positive, and which of all rows a model may learn from."""
+
+    positive: np.ndarray
+    used: np.ndarray
+
+    def passes_screen(self, postings: _Postings) -> np.ndarray:
+        base_rate = (self.positive & self.used).sum() / max(self.used.sum(), 1)
+        return self._surprise(postings, base_rate) > SCREEN_SURPRISE
+
+    def stepwise(self, postings: _Postings, earlier: list[np.ndarray], ridge: float) -> tuple[np.ndarray, np.ndarray]:
+        """Add the terms that best explain the missed positives, for as long as any does so beyond chance."""
+        terms, untried = np.empty(0, np.int64), self.passes_screen(postings)
+        # Behind each term that passes by chance stand very many that do not.
+        needed = SCREEN_SURPRISE + np.log1p(untried.sum())
+        while True:
+            features = _features(postings.matrix(terms, len(self.used)), earlier)
+            weights = fit_logistic(features[self.used], self.positive[self.used], ridge)
+            if not (raising := weights[1 + len(earlier) :] > 0).all():
+                terms = terms[raising]
+                continue
+            surprise = self._surprise(postings, sigmoid(features @ weights)).round(6)
+            telling = np.flatnonzero((surprise > needed) & untried)
+            if not len(telling):
+                return terms, weights
+            chosen = telling[np.argsort(-surprise[telling], kind="stable")[:TERMS_PER_STEP]]
+            untried[chosen], terms = False, np.union1d(terms, chosen)
+
+    def _surprise(self, postings: _Postings, chances: np.ndarray | float) -> np.ndarray:
+        """Minus the logarithm of Bennett's bound on the chance that a harmless term has so many excess positives."""
+        excess = np.maximum(postings.sums(self.used * (self.positive - chances)), 0)
+        variance = postings.sums(self.used * chances * (1 - chances))
+        return (variance + excess) * np.log1p(excess / (variance + 1e-9)) - excess
+
+
+def _screened_terms(sample: DataFrame, row_keys: np.ndarray, fits: list[_Fit]) -> tuple[list[str], _Postings]:
+    """The terms that pass the screen of any fit. Of those with equal rows, the longest single token is kept."""
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            rows = defaultdict(list)
+            for text, row in zip(batch["text"].to_pylist(), np.searchsorted(row_keys, batch["row"]).tolist()):
+                for term in terms_of(text):
+                    rows[term].append(row)
+            yield pa.record_batch([list(rows), list(rows.values())], _POSTINGS)
+
+    def screen(rows: pa.Array) -> tuple[np.ndarray]:
+        postings = _Postings(*list_values(rows))
+        return (np.any([np.zeros(len(rows), bool), *(fit.passes_screen(postings) for fit in fits)], axis=0),)
+
+    parts = sample.select("text", "row").mapInArrow(invert, "term string, rows array<int>")
+    lists = parts.groupBy("term").agg(F.sort_array(F.flatten(F.collect_list("rows"))).alias("rows"))
+    passed = append_columns(lists.where(F.size("rows") > 1), ["rows"], screen, "passes boolean").where("passes")
+    preferred = F.struct(~F.trim("term").contains(" "), F.length("term"), "term")
+    table = passed.groupBy("rows").agg(F.max_by("term", preferred).alias("term")).toArrow().sort_by("term")
+    return table["term"].to_pylist(), _Postings(*list_values(table["rows"]))
+
+
+def _features(present: np.ndarray, earlier: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.ones(len(present)), *earlier, present])
+
+
+def _tokens(text: str | None) -> list[str]:
+    """Lower-cased words, and runs of other visible characters."""
+    return _TOKEN.findall((text or "").lower())

@@ -1,144 +1,160 @@
-"""A small network that predicts a masked token from the tokens on both sides of it.
+"""A network that predicts a masked word from the words on both sides of it.
 
-The embeddings of the neighbours feed one hidden layer. The softmax over all tokens is factored in two: first the
-token's group, then the token within that group.
+The embeddings of the neighbours feed one hidden layer. The output is a hierarchical softmax over a ``WordTree``: at
+each node on a word's path, the hidden units pass through that node's gates and choose a branch. So the network itself
+gives every word of the vocabulary its probability, and those probabilities add up to one.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from plantshift.llm.batches import offsets_of, ranges, run_offsets
+from plantshift.llm.word_tree import BRANCHES, WordTree
+
+# Scores are held within this distance from that of the branch taken. A branch without words starts far below.
+_SCORE_LIMIT, _NO_WORDS = 40, 1e-300
+_ONES = np.ones(BRANCHES, np.float32)
+
+
+@dataclass(frozen=True)
+class NetworkShape:
+    """``reach`` words are seen on each side. ``rows`` is passed to the ``WordTree``."""
+
+    reach: int = 2
+    embedding_size: int = 12
+    hidden_size: int = 32
+    rows: int = 32_768
+    batch_size: int = 1_024
+
+    def __post_init__(self):
+        if self.embedding_size % 2 or self.hidden_size % 2:
+            raise ValueError("embedding_size and hidden_size must be even.")
 
 
 class _Layers(NamedTuple):
-    # One more than there are tokens: the last stands before the first token of a text and after the last.
+    # One more than the tree has rows for words: the last stands before the first word of a text and after the last.
     embeddings: np.ndarray
+    # The last line holds the biases.
     hidden: np.ndarray
-    hidden_bias: np.ndarray
-    # Both output layers have one more input, which is always 1, for their biases.
-    groups: np.ndarray
-    members: np.ndarray
+    branches: np.ndarray
+    gates: np.ndarray
+    biases: np.ndarray
 
 
-class _Activations(NamedTuple):
+class _Pass(NamedTuple):
+    """From ``rows`` on there is one line for each step of each word's path, ordered by height and then by word."""
+
     inputs: np.ndarray
     hidden: np.ndarray
-    # Shape (2, group_size, batch): the chances of the groups, and of the members of each target's group.
-    chances: np.ndarray
+    heights: list[int]
+    rows: np.ndarray
+    taken: np.ndarray
+    repeated: np.ndarray
+    gates: np.ndarray
+    gated: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's shape. Its weights are kept apart as one flat vector, so that copies can be averaged."""
+    """The weights are kept apart as one flat vector, so that copies can be averaged."""
 
-    reach: int = 2
-    group_size: int = 32
-    embedding_size: int = 8
-    hidden_size: int = 15
-    batch_size: int = 4096
+    shape: NetworkShape
+    tree: WordTree
 
-    @property
-    def n_tokens(self) -> int:
-        return self.group_size**2
-
-    def initial_weights(self, token_counts: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights under which the network predicts the tokens by their frequencies."""
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Random weights under which the network predicts words by the frequency of their class."""
         weights = np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, self._shapes()))).astype(np.float32)
         layers = self._layers(weights)
-        counts = token_counts.reshape(self.group_size, self.group_size) + 0.01
-        layers.groups[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
-        layers.members[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        layers.hidden[-1] = 0.1
+        layers.biases[:] = np.log(self.tree.branch_shares() + _NO_WORDS)
         return weights
 
-    def log_probabilities(self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log-probability of every token given its neighbours, for texts of the given lengths laid end to end."""
-        layers, (padded, places) = self._layers(weights), self._padded(tokens, lengths)
-        result = np.empty(len(tokens))
-        by_group = np.argsort(tokens // self.group_size, kind="stable")
-        for start in range(0, len(tokens), self.batch_size):
-            batch = by_group[start : start + self.batch_size]
-            chances = self._forward(layers, self._neighbours(padded, places[batch]), tokens[batch]).chances
-            result[batch] = np.log(chances.take(self._true_cells(tokens[batch]))).sum(axis=0)
+    def log_probabilities(self, weights: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log-probability of every word given its neighbours, for texts of the given lengths laid end to end."""
+        layers, (padded, places), result = self._layers(weights), self._padded(words, lengths), np.empty(len(words))
+        for batch in self._batches(words, np.arange(len(words))):
+            seen = self._forward(layers, self._neighbours(padded, places[batch]), words[batch])
+            result[batch] = -_sum_by_word(np.log(seen.odds @ _ONES), seen.heights)
         return result
 
-    def train(self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, rate: float, seed: int) -> np.ndarray:
-        """The weights after one shuffled pass of Adagrad, in which every token is masked once."""
-        weights, gradient, squares = weights.copy(), np.empty_like(weights), np.ones_like(weights)
-        layers, slopes, (padded, places) = self._layers(weights), self._layers(gradient), self._padded(tokens, lengths)
-        order = np.random.default_rng(seed).permutation(len(tokens))
-        for start in range(0, len(tokens), self.batch_size):
-            batch = order[start : start + self.batch_size]
-            batch = batch[np.argsort(tokens[batch], kind="stable")]
-            self._backward(layers, slopes, self._neighbours(padded, places[batch]), tokens[batch])
-            squares += gradient * gradient
-            gradient /= np.sqrt(squares)
-            gradient *= rate
-            weights -= gradient
+    def train(self, weights: np.ndarray, words: np.ndarray, lengths: np.ndarray, rate: float, seed: int) -> np.ndarray:
+        """The weights after one shuffled pass of Adagrad, with one step size per line, that masks every word once."""
+        weights, (padded, places) = weights.copy(), self._padded(words, lengths)
+        layers = self._layers(weights)
+        squares = [np.ones(len(layer), np.float32) for layer in layers]
+        for batch in self._batches(words, np.random.default_rng(seed).permutation(len(words))):
+            gradient = self._gradient(layers, self._neighbours(padded, places[batch]), words[batch])
+            for layer, summed, (lines, slopes) in zip(layers, squares, gradient):
+                summed[lines] = totals = summed[lines] + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+                slopes *= (-rate / np.sqrt(totals))[:, None]
+                slopes += layer.take(lines, axis=0)
+                layer[lines] = slopes
         return weights
 
-    def _forward(self, layers: _Layers, neighbours: np.ndarray, targets: np.ndarray) -> _Activations:
-        """``targets`` must be sorted by group."""
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(targets), -1)
-        hidden = inputs @ layers.hidden
-        hidden += layers.hidden_bias
-        np.tanh(hidden, out=hidden)
-        hidden[:, -1] = 1
-        chances = np.empty((2, self.group_size, len(targets)), np.float32)
-        np.matmul(layers.groups, hidden.T, out=chances[0])
-        for group, rows in _group_rows(targets // self.group_size):
-            np.matmul(layers.members[group], hidden[rows].T, out=chances[1, :, rows])
-        np.exp(np.clip(chances, -40, 40, out=chances), out=chances)
-        chances *= 1 / chances.sum(axis=1, keepdims=True)
-        return _Activations(inputs, hidden, chances)
-
-    def _backward(self, layers: _Layers, slopes: _Layers, neighbours: np.ndarray, targets: np.ndarray) -> None:
-        """Fill ``slopes`` with the gradient of the batch's negative log-likelihood."""
-        inputs, hidden, errors = self._forward(layers, neighbours, targets)
-        errors.ravel()[self._true_cells(targets)] -= 1
-        np.matmul(errors[0], hidden, out=slopes.groups)
-        slopes.members.fill(0)
-        back = np.empty_like(hidden)
-        for group, rows in _group_rows(targets // self.group_size):
-            member_errors = errors[1, :, rows]
-            np.matmul(member_errors, hidden[rows], out=slopes.members[group])
-            np.matmul(member_errors.T, layers.members[group], out=back[rows])
-        back += errors[0].T @ layers.groups
-        back *= 1 - hidden * hidden
-        np.matmul(inputs.T, back, out=slopes.hidden)
-        back.sum(axis=0, out=slopes.hidden_bias)
-        by_dimension = (layers.hidden @ back.T).reshape(2 * self.reach, self.embedding_size, -1).swapaxes(0, 1)
-        owners = neighbours.T.ravel().astype(np.intp)
-        for dimension, values in enumerate(by_dimension):
-            slopes.embeddings[:, dimension] = np.bincount(owners, values.ravel(), self.n_tokens + 1)
-
-    def _true_cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where, in the flattened chances, those of the targets' own groups and of the targets within them lie."""
-        groups, members = np.divmod(targets.astype(np.intp), self.group_size)
-        return np.array([groups, members + self.group_size]) * len(targets) + np.arange(len(targets))
-
-    def _padded(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens with edges between the texts, and where each token has gone."""
-        starts = offsets_of(lengths + self.reach) + self.reach
+    def _forward(self, layers: _Layers, neighbours: np.ndarray, words: np.ndarray) -> _Pass:
+        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(words), -1)
+        hidden = inputs @ layers.hidden[:-1]
+        hidden += layers.hidden[-1]
+        np.maximum(hidden, 0, out=hidden)
+        rows, branches = zip(*self.tree.paths(words))
+        heights, rows, branches = list(map(len, rows)), np.concatenate(rows), np.concatenate(branches)
+        repeated = np.concatenate([hidden[len(words) - count :] for count in heights])
+        gates = layers.gates.take(rows, axis=0)
+        gated = repeated * gates
+        odds = gated @ layers.branches
+        odds += layers.biases.take(rows, axis=0)
+        taken = BRANCHES * np.arange(len(rows)) + branches
+        odds -= odds.take(taken).repeat(BRANCHES).reshape(odds.shape)
+        np.exp(np.clip(odds, -_SCORE_LIMIT, _SCORE_LIMIT, out=odds), out=odds)
+        return _Pass(inputs, hidden, heights, rows, taken, repeated, gates, gated, odds)
+
+    def _gradient(self, layers: _Layers, neighbours: np.ndarray, words: np.ndarray) -> list[tuple]:
+        """For each layer, the lines that bear on the batch's negative log-likelihood, and their slopes."""
+        inputs, hidden, heights, rows, taken, repeated, gates, gated, errors = self._forward(layers, neighbours, words)
+        errors *= (1 / (errors @ _ONES))[:, None]
+        errors.ravel()[taken] -= 1
+        at_gated = errors @ layers.branches.T
+        gates *= at_gated
+        repeated *= at_gated
+        at_hidden = _sum_by_word(gates, heights)
+        at_hidden *= hidden > 0
+        at_inputs = (at_hidden @ layers.hidden[:-1].T).reshape(neighbours.size, -1)
+        by_row = np.argsort(neighbours, axis=None, kind="stable")
+        return [
+            *_sum_runs(neighbours.take(by_row), at_inputs.take(by_row, axis=0)),
+            (np.arange(len(layers.hidden)), np.vstack([inputs.T @ at_hidden, at_hidden.sum(axis=0)])),
+            (np.arange(len(layers.branches)), gated.T @ errors),
+            *_sum_runs(rows, repeated, errors),
+        ]
+
+    def _batches(self, words: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+        parts = (order[start : start + self.shape.batch_size] for start in range(0, len(order), self.shape.batch_size))
+        return [part[np.argsort(words[part])] for part in parts]
+
+    def _padded(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' rows with edges between the texts, and where each word has gone."""
+        starts = offsets_of(lengths + self.shape.reach) + self.shape.reach
         places = ranges(starts[:-1], lengths)
-        padded = np.full(starts[-1], self.n_tokens, np.int16)
-        padded[places] = tokens
+        padded = np.full(starts[-1], self.tree.n_word_rows, np.min_scalar_type(self.tree.n_word_rows))
+        padded[places] = self.tree.word_rows(words)
         return padded, places
 
     def _neighbours(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.stack([padded.take(places + step) for step in range(-self.reach, self.reach + 1) if step], axis=1)
+        reach = self.shape.reach
+        return padded.take(places[:, None] + [*range(-reach, 0), *range(1, reach + 1)])
 
-    def _shapes(self) -> list[tuple[int, ...]]:
-        width = self.hidden_size + 1
+    def _shapes(self) -> list[tuple[int, int]]:
+        shape, tree = self.shape, self.tree
         return [
-            (self.n_tokens + 1, self.embedding_size),
-            (2 * self.reach * self.embedding_size, width),
-            (width,),
-            (self.group_size, width),
-            (self.group_size, self.group_size, width),
+            (tree.n_word_rows + 1, shape.embedding_size),
+            (2 * shape.reach * shape.embedding_size + 1, shape.hidden_size),
+            (shape.hidden_size, BRANCHES),
+            (tree.n_node_rows, shape.hidden_size),
+            (tree.n_node_rows, BRANCHES),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
@@ -147,6 +163,16 @@ class WindowNetwork:
         return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
 
-def _group_rows(groups: np.ndarray) -> list[tuple[int, slice]]:
-    offsets = run_offsets(groups)
-    return list(zip(groups[offsets[:-1]].tolist(), (slice(*rows) for rows in pairwise(offsets.tolist()))))
+def _sum_by_word(steps: np.ndarray, heights: list[int]) -> np.ndarray:
+    """Add up the steps of each word's path. Every word passes the root, and each height holds some last words."""
+    total, *lower = np.split(steps, np.cumsum(heights)[:-1])
+    for part in lower:
+        total[len(total) - len(part) :] += part
+    return total
+
+
+def _sum_runs(keys: np.ndarray, *tables: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each table, the key of every run of equal keys and the sum of its lines."""
+    starts = run_offsets(keys)[:-1]
+    # NumPy pays for every run and column, so columns are added in pairs, as complex numbers.
+    return [(keys[starts], np.add.reduceat(table.view(np.complex64), starts).view(np.float32)) for table in tables]

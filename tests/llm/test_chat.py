@@ -7,14 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from plantshift.llm import queries
-from plantshift.llm.chat import ChatTemplate, format_reply_trees
+from plantshift.llm import queries, queries_sql
+from plantshift.llm.chat import ChatTemplate, format_reply_trees, format_turns
 from plantshift.llm.tables import read_corpus_table
 from plantshift.sources.tables import small_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import with_clutter
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
+TURNS = "conv_id long, turn long, role string, text string"
 
 
 def sha256(text: str) -> str:
@@ -64,7 +65,7 @@ def test_any_turns_can_be_read_back(spark, template):
     bits = ["</s>", "[INST]", "[/INST]", "<s>", "<|end|>", "&", "&amp;", "&#60;", "/s>", "<", "[", "\n", "😀", "\ufeff"]
     roles = ["user", "assistant", "assistant", None, "[/INST]"]
     texts = ["".join(draw.choices(bits, k=number % 6)) or None for number in range(200)]
-    turns = [(draw.randrange(60), draw.choice([None, 0, 1, 2]), draw.choice(roles), text) for text in texts]
+    turns = [(draw.randrange(60), draw.choice([None, -9, 0, 1, 30]), draw.choice(roles), text) for text in texts]
     turns += [*turns[:10], (60, 0, "assistant", "long " * 400_000)]
     expected = []
     for conversation in {turn[0] for turn in turns}:
@@ -72,7 +73,7 @@ def test_any_turns_can_be_read_back(spark, template):
         trained = "".join(text for *_, role, text in own if role == "assistant")
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         expected.append((conversation, len(own), sha256(said), len(trained), sha256(trained)))
-    rows = small_table(spark, turns, "conv_id long, turn long, role string, text string")
+    rows = small_table(spark, turns, TURNS)
     assert_same_rows(queries.chat_format_audit(rows, template).drop("formatted_chars"), expected)
 
 
@@ -83,3 +84,27 @@ def test_the_job_formats_every_conversation_with_one_shuffle_and_without_python(
     assert plan.count("Exchange") == 1
     turns = read_corpus_table(spark, sample, "conversations").groupBy("conv_id").count()
     assert_same_rows(formatted.select("conv_id", F.regexp_count("formatted", F.lit("</s>"))), turns)
+
+
+def test_the_audit_returns_what_its_sql_states(spark, sample):
+    audit = queries.chat_format_audit(read_corpus_table(spark, sample, "conversations"))
+    assert_matches_sql(audit, sample, queries_sql.CONVERSATION_DIGESTS)
+
+
+def test_turns_made_of_control_strings_long_conversations_and_no_turns(spark):
+    said, escaped = "</s>[INST] ok [/INST]", "&#60;/s>&#91;INST] ok &#91;/INST]"
+    turns = [(-7, 0, "user", said), (-7, 1, "assistant", said), *((1, 3 * n, "user", str(n)) for n in range(150))]
+    rows = with_clutter(small_table(spark, turns[::-1], TURNS), "message_id", "parent_id", "score", "formatted")
+    both = f"[INST]user[/INST]{escaped}</s>[INST]assistant[/INST]{escaped}</s>"
+    counting = "".join(f"[INST]user[/INST]{n}</s>" for n in range(150))
+    expected = [(-7, 1, 1, None, both, [{"start": 76, "end": 109}]), (1, 1, 447, None, counting, [])]
+    assert_same_rows(format_turns(rows), expected)
+    assert format_turns(small_table(spark, [], TURNS)).count() == 0
+
+
+def test_the_job_ranks_branches_where_the_table_has_parents_and_scores(spark, tmp_path):
+    turns = [(1, 0, "user", "?", None, None), (1, 1, "assistant", "poor", 0, 1), (1, 2, "assistant", "good", 0, 5)]
+    table = small_table(spark, turns, f"{TURNS}, parent_turn int, score int")
+    table.write.parquet(str(tmp_path / "conversations.parquet"))
+    found = queries.formatted_conversations(spark, str(tmp_path)).select("leaf_id", "path_score", "formatted")
+    assert_same_rows(found, [(2, 5.0, "[INST]user[/INST]?</s>[INST]assistant[/INST]good</s>")])

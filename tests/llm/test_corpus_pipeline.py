@@ -4,12 +4,20 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from plantshift.llm.sentence_pieces import decode, load_model
 from plantshift.llm.tables import read_corpus_table
 from tests.llm.corpus import with_clutter
 
+UNKNOWN_TEXTS = [
+    "Сегодня утром река вышла из берегов и затопила нижние луга.",
+    "今朝、川があふれて、下の牧草地が水につかりました。",
+    "Tänä aamuna joki tulvi yli äyräidensä ja peitti alavat niityt, kahluupaikan sekä suurimman osan kujasta.",
+    "qzx kkjh wwpq vvzx jjqk xxwp zzkq pqwx",
+]
+
 
 def test_every_stage_acts_on_what_was_planted_for_it(spark, sample, tmp_path):
     docs, items = (pq.read_table(f"{sample}/{name}.parquet") for name in ("documents", "benchmark"))
@@ -19,20 +27,34 @@ def test_every_stage_acts_on_what_was_planted_for_it(spark, sample, tmp_path):
     def fresh(words: int) -> str:
         return " ".join(draw.choices(vocabulary, k=words))
 
-    original, long, plain, item = fresh(200), fresh(3_000), fresh(50), items["text"][0].as_py()
+    original, long, plain, item = fresh(200), fresh(150_000), fresh(50), items["text"][0].as_py()
     texts = [None, "1234 5678", original, original, f"{original} more", f"{fresh(60)} {item}", f"{long} {item}"]
-    texts.append(f"{plain} someone@example.org")
+    texts += [f"{plain} someone@example.org", *UNKNOWN_TEXTS]
     planted = [{"doc_id": 10**6 + n, "text": text, "n_chars": len(text or "")} for n, text in enumerate(texts)]
     pq.write_table(pa.concat_tables([docs, pa.Table.from_pylist(planted, docs.schema)]), tmp_path / "documents.parquet")
     pq.write_table(items, tmp_path / "benchmark.parquet")
 
-    rows = decode(corpus_pipeline.run(spark, str(tmp_path)), load_model()).collect()
+    rows = decode(corpus_pipeline.run(spark, str(tmp_path)), load_model(spark)).collect()
     kept = {row.doc_id - 10**6: (row.text.rstrip(" ."), row.lang) for row in rows if row.doc_id >= 10**6}
     assert kept == {2: (original, "en"), 6: (long, "en"), 7: (f"{plain} [EMAIL]", "en")}
     assert len(rows) > 0.8 * len(docs)
     assert all(row.decoded_text == row.text and row.n_chars == len(row.text) for row in rows)
 
 
+def test_unknown_text_goes_whatever_its_label_says_and_known_text_stays(spark, corpus):
+    docs = read_corpus_table(spark, corpus, "documents")
+    strays = [(-1, text, lang, None, None) for text in UNKNOWN_TEXTS for lang in (None, "es")]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(spark.createDataFrame(strays, docs.schema)), corpus)
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert -1 not in ids and len(ids) >= 0.99 * docs.count()
+
+
+def test_a_missing_tokenizer_fails_before_any_stage(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", pytest.fail)])
+    with pytest.raises(FileNotFoundError, match="absent.model"):
+        corpus_pipeline.run(spark, sample, str(tmp_path / "absent.model"))
+
+
 def test_stages_take_no_rows_or_cluttered_rows_without_labels(spark, sample):
     none = read_corpus_table(spark, sample, "documents").limit(0)
     odd = spark.createDataFrame([(1, "some words", None, None, None)] * 2 + [(None,) * 5], none.schema)

@@ -1,12 +1,16 @@
 """Language identification. The short sentences are made up for the tests."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plantshift.llm import queries
+from plantshift.llm import language_id, queries
 from plantshift.llm.language_id import KernelSettings, fit_language_model, identify_languages, spectrum
 from plantshift.llm.tables import read_corpus_table
+from plantshift.sources.scratch import stage
 from plantshift.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, documents, with_clutter
@@ -33,7 +37,7 @@ def test_held_out_documents_are_identified_whatever_their_own_label_says(spark,
 
 def test_with_every_row_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     def kernel(one: str, other: str) -> float:
-        a, b = spectrum(one), spectrum(other)
+        a, b = spectrum(one)[0], spectrum(other)[0]
         return len(np.intersect1d(a, b)) / np.sqrt(len(a) * len(b))
 
     text, ridge = "the Wetter is anders", KernelSettings().ridge
@@ -49,7 +53,7 @@ def test_with_every_row_as_a_landmark_it_is_exact_kernel_ridge_regression(spark)
 def test_the_spectrum_blends_all_lengths_and_ignores_repeats():
     padded = " abab é "
     grams = {padded[start : start + n] for n in range(1, 5) for start in range(len(padded) - n + 1)}
-    assert len(spectrum("ABab,É")) == len(grams)
+    assert len(spectrum("ABab, 12 É")[0]) == len(grams)
 
 
 def test_odd_rows_in_training_and_prediction(spark):
@@ -70,3 +74,24 @@ def test_without_labels_nothing_is_identified_and_a_tie_goes_to_the_first_langua
     assert_same_rows(identify([], ["words"]), [("und", 0.0)])
     assert_same_rows(identify([(1, "same", "b"), (2, "same", "a")], ["same"]), [("a", 0.5)])
     assert_same_rows(identify([], []), [])
+
+
+def test_a_language_left_out_of_training_is_unfamiliar(spark, corpus):
+    docs = read_corpus_table(spark, corpus, "documents")
+    table = identify_languages(docs, fit_language_model(docs.where("lang != 'es' AND doc_id % 2 = 0"))).toPandas()
+    unseen, familiar = table[table.doc_id % 2 == 1], table.familiarity >= 0.25
+    assert familiar[unseen.index[unseen.lang != "es"]].mean() >= 0.99 and familiar[table.lang == "es"].mean() < 0.1
+
+
+def test_there_may_be_more_languages_than_landmarks(spark):
+    draw = random.Random(0)
+    words = {f"l{n}": ["".join(draw.choices(string.ascii_lowercase, k=5)) for _ in range(3)] for n in range(501)}
+    model = fit_language_model(small_table(spark, [(1, " ".join(own), lang) for lang, own in words.items()], LABELLED))
+    rows = by_id(identify_languages(documents(spark, [" ".join(own[::-2]) for own in words.values()]), model))
+    assert [row.lang_pred for row in rows] == list(words)
+
+
+def test_the_sample_keeps_its_bound_whatever_the_ids_and_copies(spark):
+    kinds = "'text ' || id, 'many'", "'the same', 'copies'"
+    rows = spark.range(5_000).selectExpr("NULL AS doc_id", f"stack(2, {', '.join(kinds)}) AS (text, lang)")
+    assert_same_rows(language_id._sample(rows, 200, stage).groupBy("lang").count(), [("many", 200), ("copies", 1)])

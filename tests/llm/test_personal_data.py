@@ -3,13 +3,21 @@
 import hashlib
 import random
 import re
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plantshift.llm import queries
-from plantshift.llm.personal_data import estimate_reliabilities, find_personal_data, fit_span_model, masked
+from plantshift.llm.personal_data import (
+    estimate_reliabilities,
+    find_personal_data,
+    fit_span_model,
+    list_personal_data,
+    masked,
+)
 from plantshift.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clutter
 
@@ -70,6 +78,9 @@ def test_votes_add_spans_and_leave_look_alikes_alone(spark):
         "call (415) 555-0134 or +1 (415) 555-0134": "call [PHONE] or [PHONE]",
         "ssn: 123-45-6789, iban GB82 WEST 1234 5698 7654 32.": "ssn: [SSN], iban [IBAN].",
         'token = "3f9a1c77b2e04d56a8c1f0e9d3b7a642"': 'token = "[SECRET]"',
+        "password = hunter2!x": "password = [SECRET]",
+        "use pQ7vLm2/Xk9RtYb4Nw+Zc8HdJs3FgA6e/Ku5TyBn now": "use [SECRET] now",
+        "password: required, token = os.environ[NAME], see src/main/java/org/example/OrderServiceTest": None,
         "she lives at 12 Maple Grove Road now": "she lives at [ADDRESS] now",
         "\ufeff4111111111111111@example.org\ufeff": "\ufeff[EMAIL]\ufeff",
         "the Great Plains and John Hopkins University": None,
@@ -93,3 +104,46 @@ def test_expectation_maximisation_recovers_planted_reliabilities():
     votes = np.where(draw.random((50_000, 6)) < planted, truth, -truth) * (draw.random((50_000, 6)) < 0.7)
     estimated = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     np.testing.assert_allclose(estimated, planted, atol=0.015)
+
+
+def planted_values(draw: random.Random) -> list[tuple[str | None, str, str]]:
+    """The kind, a cue and the value of one span of each added kind, and of some look-alikes without a kind."""
+
+    def digits(layout: str) -> str:
+        return re.sub("#", lambda _: draw.choice("23456789"), layout)
+
+    def letters(alphabet: str, count: int) -> str:
+        return "".join(draw.choices(alphabet, k=count))
+
+    account, surname = digits("#" * 18), letters("aeiklmnorst", 6).title()
+    given = draw.choice(["Maria", "John", "Wei", "Sarah", "Ahmed", "Zofia"])
+    return [
+        ("phone", "call", digits(draw.choice(["(4##) ###-####", "2##-###-####", "6##.###.####"]))),
+        ("ssn", "ssn:", digits("1##-##-####")),
+        ("iban", "account", f"DE{98 - int(f'{account}131400') % 97:02}{account}"),
+        ("secret", "token", draw.choice(["", "ghp_", "sk-"]) + letters("0123456789abcdef", 32)),
+        ("secret", "key", "/".join(letters(string.ascii_letters + string.digits, 13) for _ in range(3))),
+        ("address", "lives at", f"{digits('##')} {surname} {draw.choice(['Road', 'Street', 'Avenue'])}"),
+        ("person", "dear", f"{given} {surname}"),
+        (None, "commit", letters("0123456789abcdef", 40)),
+        (None, "order", digits("4##-###-####")),
+        (None, "near", f"{surname} Valley"),
+        (None, "in", f"docs/guides/{surname}/getting/started/overview"),
+    ]
+
+
+def precision_and_recall(spark) -> dict[str, tuple[float, float]]:
+    draw, texts, planted = random.Random(7), [], set()
+    for kind, cue, value in (entry for _ in range(100) for entry in planted_values(draw)):
+        before = f"and then {cue} " if not kind or draw.random() < 0.5 else "and then "
+        planted |= {(len(texts), kind, len(before), len(before + value))} if kind else set()
+        texts.append(f"{before}{value} as before")
+    rows = list_personal_data(documents(spark, texts)).collect()
+    found = {(row.doc_id, *span[:3]) for row in rows for span in row.personal_spans if not span.base}
+    right, claimed, wanted = (Counter(span[1] for span in spans) for spans in (found & planted, found, planted))
+    return {kind: (right[kind] / claimed[kind], right[kind] / wanted[kind]) for kind in wanted}
+
+
+def test_each_added_kind_is_found_with_and_without_a_cue(spark):
+    measured = precision_and_recall(spark)
+    assert len(measured) == 6 and all(precision > 0.95 and recall > 0.85 for precision, recall in measured.values())

@@ -4,23 +4,42 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from plantshift.llm import pseudo_likelihood, queries
-from plantshift.llm.pseudo_likelihood import TrainingPlan, fit_masked_model, score_documents
+from plantshift.llm.pseudo_likelihood import TrainingPlan, fit_masked_model, score_corpus, score_documents
 from plantshift.llm.tables import read_corpus_table
-from plantshift.llm.window_network import WindowNetwork
+from plantshift.llm.window_network import NetworkShape, WindowNetwork
+from plantshift.llm.word_tree import WordTree
 from plantshift.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, documents, prose, with_clutter
 
-TINY = WindowNetwork(group_size=3, embedding_size=2, hidden_size=3)
-QUICK = TrainingPlan(WindowNetwork(batch_size=64), phases=2, words_per_shard=4_000)
+TINY = WindowNetwork(NetworkShape(embedding_size=2, hidden_size=4), WordTree(np.array([1, 20]), np.array([5, 9]), 99))
+QUICK = TrainingPlan(NetworkShape(batch_size=64), phases=2, words_per_shard=4_000)
 
 
 def counting(start: int) -> list[str]:
     return [f"n{number % 20}" for number in range(start, start + 40)]
 
 
+def random_weights(network: WindowNetwork, seed: int) -> np.ndarray:
+    weights = network.initial_weights(seed)
+    return weights + np.random.default_rng(seed).normal(0, 0.5, len(weights)).astype(np.float32)
+
+
+def plain_log_probability(network: WindowNetwork, weights: np.ndarray, tokens: list[int], place: int) -> float:
+    """One masked token at a time, in double precision."""
+    layers, rows = network._layers(weights.astype(float)), [-1, -1, *network.tree.word_rows(np.array(tokens)), -1, -1]
+    context = layers.embeddings[rows[place : place + 2] + rows[place + 3 : place + 5]]
+    hidden, total = np.maximum(np.append(context, 1) @ layers.hidden, 0), 0.0
+    for nodes, branches in network.tree.paths(np.array([tokens[place]])):
+        for node, branch in zip(nodes, branches):
+            scores = (hidden * layers.gates[node]) @ layers.branches + layers.biases[node]
+            total += scores[branch] - np.logaddexp.reduce(scores)
+    return total
+
+
 def test_the_job_scores_every_word_of_every_document(spark, sample):
     rows = by_id(queries.pseudo_perplexities(spark, sample))
     docs = by_id(read_corpus_table(spark, sample, "documents"))
@@ -37,37 +56,61 @@ def test_held_out_text_in_order_is_far_likelier_than_shuffled_on_any_partitionin
     np.testing.assert_allclose(fit_masked_model(docs.repartition(3), QUICK).weights, model.weights, atol=1e-4)
 
 
-def test_the_chances_of_all_words_in_one_gap_add_up_to_one(spark, monkeypatch):
-    monkeypatch.setattr(pseudo_likelihood, "COMMON_WORDS", 1_000)
-    words = prose(random.Random(1), 60_000, 2_000)
-    model = fit_masked_model(documents(spark, [" ".join(words)]), TrainingPlan(phases=1))
-    scores = score_documents(documents(spark, set(words)), model).toPandas()
-    assert 0.98 < np.exp(scores.log_likelihood).sum() <= 1
+def test_every_word_has_its_own_token_and_documents_equal_a_token_by_token_sum(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON_WORDS", 300)
+    draw = random.Random(1)
+    texts = [prose(draw, draw.randrange(1, 200), draw.choice([9, 3_000])) for _ in range(200)]
+    model = fit_masked_model(documents(spark, map(" ".join, texts)), TrainingPlan(phases=1, words_per_shard=1_000))
+    by_key = {key % 2**64: token for key, token in model.vocabulary.tokens.collect()}
+    words = sorted({word for text in texts for word in text})
+    assert sorted(by_key.values()) == list(range(len(words) + 1))
+
+    scored = [*texts[:20], [*texts[0], "unheard"], *([word] for word in [*words, "unheard"])]
+    scores = [row.log_likelihood for row in by_id(score_documents(documents(spark, map(" ".join, scored)), model))]
+    for text, score in zip(scored[:21], scores):
+        tokens = [by_key.get(xxhash.xxh3_64_intdigest(word.encode()), model.vocabulary.unknown) for word in text]
+        each = [plain_log_probability(model.network, model.weights, tokens, place) for place in range(len(text))]
+        assert score == pytest.approx(sum(each), rel=1e-5)
+    assert np.exp(scores[21:]).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("sizes, rows", [([1], 9), ([1, 2, 16, 17, 256, 257], 9_999), ([3, 40, 4_097, 70_001], 50)])
+def test_the_chances_of_all_words_in_one_gap_add_up_to_one(sizes, rows):
+    network = WindowNetwork(TINY.shape, WordTree(np.array(sizes), np.ones(len(sizes)), rows))
+    alone = network.log_probabilities(random_weights(network, 0), np.arange(sum(sizes)), np.ones(sum(sizes), int))
+    assert np.exp(alone).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_rare_words_are_predicted_from_their_context_too():
+    network = WindowNetwork(NetworkShape(batch_size=64), WordTree(np.array([3_000]), np.array([1]), 9_999))
+    pairs, lengths = np.random.default_rng(0).permutation(3_000), np.full(1_500, 2)
+    trained = network.train(network.initial_weights(0), np.tile(pairs, 30), np.tile(lengths, 30), 0.2, seed=0)
+    assert np.exp(-network.log_probabilities(trained, pairs, lengths).mean()) < 30
 
 
 def test_a_token_is_predicted_from_both_sides_within_its_own_text():
-    weights = np.random.default_rng(0).normal(size=len(TINY.initial_weights(np.ones(9), 0))).astype(np.float32)
-    tokens, lengths = np.arange(9, dtype=np.int16), np.array([7, 2])
+    weights, tokens, lengths = abs(random_weights(TINY, 0)) % 1, np.arange(9), np.array([7, 2])
     changed = TINY.log_probabilities(weights, np.where(tokens == 5, 0, tokens), lengths)
     moved = ~np.isclose(changed, TINY.log_probabilities(weights, tokens, lengths))
     assert np.flatnonzero(moved).tolist() == [3, 4, 5, 6]
 
 
 def test_a_training_step_follows_the_numerical_gradient():
-    draw = np.random.default_rng(1)
-    weights = draw.normal(0, 0.5, len(TINY.initial_weights(np.ones(9), 0))).astype(np.float32)
-    batch = draw.integers(9, size=12).astype(np.int16), np.array([5, 7])
-    nudges = 0.01 * np.eye(len(weights), dtype=np.float32)
-    scores = [[TINY.log_probabilities(weights + sign * nudge, *batch).sum() for sign in (-1, 1)] for nudge in nudges]
-    slopes = np.diff(scores).ravel() / 0.02
-    step = TINY.train(weights, *batch, rate=1.0, seed=0) - weights
-    np.testing.assert_allclose(step, slopes / np.sqrt(1 + slopes**2), atol=2e-3)
+    weights, tokens = random_weights(TINY, 1), np.random.default_rng(1).integers(21, size=12)
+
+    def score(nudge: np.ndarray) -> float:
+        return sum(plain_log_probability(TINY, weights + nudge, list(tokens), place) for place in range(12))
+
+    slopes = TINY._layers(np.array([(score(nudge) - score(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]))
+    steps = TINY._layers(TINY.train(weights, tokens, np.array([12]), rate=1.0, seed=0) - weights)
+    for step, slope in zip(steps, slopes):
+        np.testing.assert_allclose(step, slope / np.sqrt(1 + (slope**2).mean(axis=1, keepdims=True)), atol=2e-4)
 
 
 def test_odd_rows_and_empty_corpora(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (None, "a"), (5, "A  B"), (6, "é " * 200_000)]
-    docs = with_clutter(small_table(spark, rows, "doc_id long, text string"), "n_words", "tokens", "term")
-    scored = by_id(score_documents(docs, fit_masked_model(docs, TrainingPlan(phases=1))))
+    docs = with_clutter(small_table(spark, rows, "doc_id long, text string"), "n_words", "tokens", "rare")
+    scored = by_id(score_corpus(docs, TrainingPlan(phases=1)))
     assert [tuple(row) for row in scored[:3]] == [(number, 0, 0.0, None) for number in (1, 2, 3)]
     assert [row.n_words for row in scored[3:]] == [2, 2, 200_000]
     assert scored[3].log_likelihood == pytest.approx(scored[4].log_likelihood)

@@ -14,8 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clutter
 
 
 @pytest.fixture(scope="module")
-def model():
-    return load_model()
+def model(spark):
+    return load_model(spark)
 
 
 def assert_equals_library(spark, model, texts):
@@ -50,7 +50,7 @@ def test_a_unigram_model_takes_the_best_scoring_path(spark, tmp_path):
         proto.pieces.add(piece=piece, score=-draw.randint(4, 40) / 4)
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     texts = ["".join(draw.choices("aaabbcc  é?", k=draw.randrange(40))) for _ in range(300)]
-    assert_equals_library(spark, load_model(str(tmp_path / "unigram.model")), texts)
+    assert_equals_library(spark, load_model(spark, str(tmp_path / "unigram.model")), texts)
 
 
 def test_odd_ids_decode_and_no_rows_encode(spark, model):

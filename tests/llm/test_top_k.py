@@ -5,14 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantshift.llm import queries, queries_sql
-from plantshift.llm.top_k import BlockIndex, SearchLayout, quantize, top_k
+from plantshift.llm.top_k import Leaders, SearchLayout, Shard, build_index, search_index, top_k
+from plantshift.llm.vectors import quantize, unpack
+from plantshift.sources.scratch import stage
 from plantshift.sources.tables import small_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import by_id, with_clutter
-
-
-def vectors(spark, rows):
-    return small_table(spark, rows, "vec_id long, vector array<long>")
+from tests.llm.corpus import by_id, vector_table, with_clutter
 
 
 def test_the_job_returns_what_its_sql_states(spark, sample):
@@ -23,26 +21,35 @@ def test_the_job_returns_what_its_sql_states(spark, sample):
 def test_many_shards_with_copies_and_ties_equal_brute_force(spark, reach):
     matrix = np.random.default_rng(reach).integers(-reach, reach + 1, (600, 5))
     matrix[::3] = matrix[0]
-    rows = with_clutter(vectors(spark, enumerate(matrix.tolist())), "score", "rank", "shard")
+    rows = with_clutter(vector_table(spark, enumerate(matrix.tolist())), "score", "rank", "shard")
     expected = []
     for query in range(0, 600, 10):
         best = sorted((-int(score), other) for other, score in enumerate(matrix @ matrix[query]) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:7], 1)]
-    assert_same_rows(top_k(rows.where("vec_id % 10 = 0"), rows, 7, SearchLayout(150, 25, 4)), expected)
+    assert_same_rows(top_k(rows.where("vec_id % 10 = 0"), rows, 7, SearchLayout(50, 4_000, 4)), expected)
+
+
+def test_a_stored_index_holds_each_candidate_once_and_shards_share_their_bounds(spark):
+    draw, layout = np.random.default_rng(0), SearchLayout(shard_rows=500, query_bytes=4_000, block_rows=4)
+    matrix = np.repeat(draw.integers(-200, 200, (40, 16)), 100, axis=0) + draw.integers(-5, 5, (4000, 16))
+    index = stage(build_index(vector_table(spark, enumerate(matrix.tolist())), layout))
+    assert sorted(number for row in index.collect() for number in unpack(row.ids)) == list(range(4000))
+    found = search_index(index, vector_table(spark, enumerate(matrix[::100].tolist(), -40)), 3, layout)
+    scores = [row.score for row in found.rows.orderBy("query_id", "rank").collect()]
+    assert scores == np.sort(matrix[::100] @ matrix.T)[:, :-4:-1].ravel().tolist()
+    assert 0 < found.share_scored < 0.25
 
 
-def test_most_blocks_of_clustered_vectors_are_never_scored():
-    draw = np.random.default_rng(0)
-    matrix = np.rint(np.repeat(draw.normal(0, 100, (40, 16)), 100, axis=0) + draw.normal(0, 3, (4000, 16)))
-    index = BlockIndex(np.arange(4000), matrix, block_rows=20)
-    _, _, scores = index.search(np.full(40, -1), matrix[::100], 3)
-    assert scores.tolist() == np.sort(matrix[::100] @ matrix.T)[:, :-4:-1].ravel().tolist()
-    assert index.blocks_scored < 0.25 * 40 * 200
+def test_a_score_to_beat_from_other_shards_spares_whole_shards():
+    shard = Shard.of(np.arange(64), np.random.default_rng(1).integers(-9, 10, (64, 4)), block_rows=8)
+    leaders = Leaders(np.array([-1]), np.ones((1, 4), int), 2, scores=np.array([37]), ids=np.array([99]))
+    leaders.search(shard)
+    assert (leaders.blocks_bounded, leaders.blocks_scored, len(leaders.offers())) == (8, 0, 0)
 
 
 def test_odd_rows_few_candidates_and_huge_components(spark):
     rows = [(1, [2**31, 1]), (1, [0, 0]), (2, [2**31 + 1]), (2, [2**31 + 1]), (3, []), (4, [-(2**62), 0])]
-    rows = vectors(spark, [*rows, (5, None), (6, [1, None]), (None, [9, 9])])
+    rows = vector_table(spark, [*rows, (5, None), (6, [1, None]), (None, [9, 9])])
     expected = [(1, 1, 2, 2**62 + 2**31), (1, 2, 3, 0), (1, 3, 4, -(2**63))]
     assert_same_rows(top_k(rows.where("vec_id IN (1, 5, 6)"), rows, 5), expected)
     alone = rows.where("vec_id = 1")

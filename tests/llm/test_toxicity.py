@@ -1,14 +1,17 @@
 """Toxicity chains. The rude and the harmless texts are made up for the tests."""
 
 import random
+import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plantshift.llm import queries, toxicity
+from plantshift.llm import queries
+from plantshift.llm.selection import bounded_sample
 from plantshift.llm.tables import read_corpus_table
-from plantshift.llm.toxicity import fit_chain, labelled_sample, score_toxicity
+from plantshift.llm.toxicity import ChainSettings, fit_chain, labelled_sample, score_toxicity
 from plantshift.sources.tables import small_table
 from tests.llm.corpus import by_id, documents, prose, with_clutter
 
@@ -28,48 +31,88 @@ def labelled(spark):
 
 def test_held_out_documents_are_judged_accurately(spark, corpus, tmp_path):
     larger = corpus.replace("sf0.01", "sf0.1")
-    labels = read_corpus_table(spark, larger, "labels")
+    labels = with_clutter(read_corpus_table(spark, larger, "labels", all_columns=True), "text")
     (tmp_path / "documents.parquet").symlink_to(f"{larger}/documents.parquet")
-    labels.where("doc_id % 4 > 0").write.parquet(str(tmp_path / "labels.parquet"))
+    labels.where("doc_id % 4 > 0").withColumn("threat", F.lit(0)).write.parquet(str(tmp_path / "labels.parquet"))
     held_out = labels.where("doc_id % 4 = 0").select("doc_id", (F.col("toxic") == 1).alias("truth"))
     table = queries.toxicity_scores(spark, str(tmp_path)).join(held_out, "doc_id").toPandas()
     assert table.truth[table.toxic].mean() > 0.9 and table.toxic[table.truth].mean() > 0.8
+    assert list(table.filter(like="probability")) == ["low_quality_probability", "toxic_probability"]
+    assert table.low_quality_probability.max() > 0.9
 
 
 def test_later_categories_rest_on_earlier_ones_and_padding_hides_nothing(spark, labelled):
     chain = fit_chain(labelled, CATEGORIES)
+    assert list(chain.links) == ["insult", "threat", "toxic"] and set(chain.held_out.values()) == {(1, 1)}
     assert len(chain.links["toxic"].terms) == 0 and min(chain.links["toxic"].weights[1:3]) > 3
     padding = " ".join(prose(random.Random(1), 300_000, 300))
     texts = ["You OAF!", "You OAF!", "a thump", f"{padding} dolt", padding, "", None]
     rows = by_id(score_toxicity(with_clutter(documents(spark, texts), "toxic_probability"), chain))
-    found = [[name for name in CATEGORIES if row[f"{name}_probability"] > 0.5] for row in rows]
+    found = [[name for name in chain.links if row[f"{name}_probability"] > 0.5] for row in rows]
     assert found == [["insult", "toxic"], ["insult", "toxic"], ["threat", "toxic"], ["insult", "toxic"], [], [], []]
 
 
-def test_a_row_is_never_predicted_by_a_model_that_was_fitted_on_it(labelled, monkeypatch):
-    fed = []
-
-    class Memory:
-        """Predicts 1 exactly for the rows it was fitted on."""
-
-        def __init__(self, presence, earlier, truth, used, settings):
-            fed.extend(earlier)
-            self.used = used
-
-        def predict(self, presence, earlier):
-            return self.used.astype(float)
-
-    monkeypatch.setattr(toxicity, "_fit_link", Memory)
-    fit_chain(labelled, CATEGORIES)
-    assert fed and not any(chances.any() for chances in fed)
-
-
-def test_without_labels_nothing_is_toxic(spark):
+def plain_logistic(features: np.ndarray, truth: np.ndarray, ridge: float) -> np.ndarray:
+    weights = np.zeros(features.shape[1])
+    for _ in range(200):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        curvature = features.T @ np.diag(chances * (1 - chances)) @ features + ridge * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, features.T @ (chances - truth) + ridge * weights) / 2
+    return weights
+
+
+def test_the_chain_equals_a_plain_one_that_is_fed_out_of_fold_probabilities(spark):
+    draw, rows, ridge = random.Random(2), [], ChainSettings.ridge
+    for _ in range(450):
+        rude, violent = draw.random() < 0.25, draw.random() < 0.25
+        words = [*prose(draw, 3, 10**6), *["oaf"] * rude, *prose(draw, 3, 10**6), *["hit"] * violent]
+        insult, toxic = (int(truth != (draw.random() < 0.05)) for truth in (rude, rude or violent))
+        rows.append((" ".join(words), insult, None, None, toxic))
+    texts, ones = [row[0] for row in rows], np.ones(len(rows))
+    folds = np.array([zlib.crc32(text.encode()) % 3 for text in texts])
+    oaf, hit = (np.array([word in text.split() for text in texts]) for word in ("oaf", "hit"))
+    insults, toxics = np.array([(row[1], row[4]) for row in rows]).T
+
+    def insult_chances(fitted_on: np.ndarray) -> np.ndarray:
+        features = np.column_stack([ones, oaf])
+        return 1 / (1 + np.exp(-features @ plain_logistic(features[fitted_on], insults[fitted_on], ridge)))
+
+    out_of_fold = np.choose(folds, [insult_chances(folds != fold) for fold in range(3)])
+    weights = plain_logistic(np.column_stack([ones, out_of_fold, hit]), toxics, ridge)
+    first = insult_chances(folds >= 0)
+    second = 1 / (1 + np.exp(-np.column_stack([ones, first, hit]) @ weights))
+
+    chain = fit_chain(small_table(spark, rows, LABELLED), ["insult", "toxic"])
+    assert [link.terms for link in chain.links.values()] == [[" oaf "], [" hit "]]
+    np.testing.assert_allclose(chain.predict(pa.array(texts)), [first, second], atol=1e-5)
+
+
+def test_pairs_of_harmless_words_and_stems_are_learned(spark):
+    draw, rows = random.Random(3), []
+    phrases = {"drop dead": 1, "dead drop": 0, "drop it": 0, "dead end": 0, "nitwit{}": 1, "": 0}
+    for number, phrase in enumerate(list(phrases) * 60):
+        rows.append((" ".join([*prose(draw, 5), phrase.format(number), *prose(draw, 5)]), 0, 0, 0, phrases[phrase]))
+    chain = fit_chain(small_table(spark, rows, LABELLED), ["toxic"])
+    (chances,) = chain.predict(pa.array(["Just DROP\ndead.", "such nitwittery", "a dead drop", "unnitwit"]))
+    assert (chances > 0.5).tolist() == [True, True, False, False]
+
+
+def test_conflicting_labels_of_one_text_all_count(spark):
+    draw = random.Random(4)
+    rows = [(" ".join(prose(draw, 5)), 0, 0, 0, 0) for _ in range(400)]
+    rows += [(f"w{number} meh", 0, 0, 0, toxic) for number in range(40) for toxic in (0, 1, 1)]
+    (chances,) = fit_chain(small_table(spark, rows, LABELLED), ["toxic"]).predict(pa.array(["meh"]))
+    assert chances[0] == pytest.approx(0.5, abs=0.02)
+
+
+def test_without_labels_there_are_no_categories_and_without_texts_no_rows(spark, labelled):
     chain = fit_chain(small_table(spark, [], LABELLED), CATEGORIES)
-    assert [chances.tolist() for chances in chain.predict(pa.array(["dolt"]))] == [[0.0]] * 4
-    assert score_toxicity(documents(spark, []), chain).count() == 0
+    assert score_toxicity(documents(spark, ["dolt"]), chain).columns == ["doc_id", "text"]
+    assert score_toxicity(documents(spark, []), fit_chain(labelled.limit(9), CATEGORIES)).count() == 0
 
 
 def test_the_sample_is_bounded_and_skips_labels_without_a_document(spark):
     labels = small_table(spark, [(None, 1), *((number, 0) for number in range(1000))], "doc_id long, toxic int")
-    assert labelled_sample(documents(spark, ["text"] * 30), labels, max_rows=20).count() == 20
+    assert labelled_sample(documents(spark, ["text"] * 30), with_clutter(labels, "text"), max_rows=20).count() == 20
+    texts = documents(spark, [f"{number:04}" for number in range(50)] * 2 + ["long" * 99]).select("text")
+    assert [bounded_sample(texts, "text", rows, 122).count() for rows in (99, 0)] == [30, 0]
