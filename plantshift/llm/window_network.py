@@ -27,7 +27,7 @@ class NetworkShape:
     embedding_size: int = 12
     hidden_size: int = 32
     rows: int = 32_768
-    batch_size: int = 1_024
+    batch_size: int = 4_096
 
     def __post_init__(self):
         if self.embedding_size % 2 or self.hidden_size % 2:
