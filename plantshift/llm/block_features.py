@@ -150,7 +150,7 @@ class Outline:
                 f"edge:{position == 0}/{position == len(self.blocks) - 1}/{framing}/{kind}",
                 *[f"under:{tag}/{inside}" for tag in tags],
                 *headings,
-                *_phrases(block.text),
+                *_phrases(block.text, framing == "article" and zone in ("core", "beside") and block.tag == "p"),
             ]
             if top:
                 is_kin = (top.parent, top.tag, top.classes) in spine_kin
@@ -271,7 +271,11 @@ def _words(text: str) -> list[str]:
     return ["0" if word.isdigit() else word for word in _WORD.findall(text.lower())]
 
 
-def _phrases(text: str) -> list[str]:
-    """The pairs of words in a short text. Notices and labels are worded much alike on all sites."""
+def _phrases(text: str, marked: bool) -> list[str]:
+    """The pairs of words in a short text, since notices and labels are worded much alike on all sites.
+
+    They have weights of their own in a paragraph that the page has ``marked`` as part of its article.
+    """
     words = _words(text) if len(text) < 160 else []
-    return [f"says:{one} {other}" for one, other in pairwise(["", *words, ""])] + ["copyright"] * ("©" in text)
+    pairs = [f"says:{marked}/{one} {other}" for one, other in pairwise(["", *words, ""])]
+    return pairs + [f"copyright:{marked}"] * ("©" in text)

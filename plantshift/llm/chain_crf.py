@@ -60,10 +60,11 @@ def pack_chains(chains: Iterable[tuple[Iterable[Sequence[str]], Sequence[bool]]]
     return pa.record_batch(row, ["names", "features", "counts", "labels", "lengths"])
 
 
-def fit_crf(packed: pa.Table, ridge: float, steps: int, min_chains: int) -> ChainCrf:
+def fit_crf(packed: pa.Table, ridge: float, margin: float, steps: int, min_chains: int) -> ChainCrf:
     """Maximise the penalised conditional likelihood of ``PACKED_CHAINS`` by resilient gradient steps.
 
-    A feature gets a weight only if it occurs in ``min_chains`` chains or more.
+    In training, every wrong label has a head start of ``margin``, so the model keeps learning from further cues where
+    one alone would do. A feature gets a weight only if it occurs in ``min_chains`` chains or more.
     """
     counts, labels, lengths = (list_values(packed[name])[0] for name in ("counts", "labels", "lengths"))
     if not len(labels):
@@ -75,7 +76,7 @@ def fit_crf(packed: pa.Table, ridge: float, steps: int, min_chains: int) -> Chai
     weights = np.zeros(len(names) + 4)
     step_sizes, previous = np.full(len(weights), 0.02), np.zeros(len(weights))
     for _ in range(steps):
-        scores = np.bincount(owners, weights[features], len(labels))
+        scores = np.bincount(owners, weights[features], len(labels)) + np.where(labels, -margin, margin)
         chances, transitions = marginals(scores, lengths, weights[-4:].reshape(2, 2))
         by_feature = np.bincount(features, (chances - labels)[owners], len(names))
         gradient = np.concatenate([by_feature, transitions.ravel() - seen_transitions]) + ridge * weights

@@ -46,7 +46,10 @@ _MAIN = re.compile("\x01([^\x02]*)\x02")
 def restyled_page(
     words: list[str], seed: int, names: Mapping[str, str] = site_words.PART_NAMES
 ) -> tuple[str, list[str]]:
-    """The HTML of a page written with ``words``, and the blocks of its main text in order."""
+    """The HTML of a page written with ``words``, and the blocks of its main text in order.
+
+    Its parts take their names from ``names``. Furniture that nothing but its name gives away gets a common one.
+    """
     # The sign from the page's own footer would otherwise turn up all over the article.
     usable = [word.strip(".") for word in words if word.strip(".") and word.isprintable() and "©" not in word]
     marked = _Layout(usable or ["text"], random.Random(seed), names).page()
@@ -68,12 +71,13 @@ class _Layout:
     def page(self) -> str:
         title, site = self._text(2, 10), self._text(1, 3)
         head = self._draw.choice(["", title, title, f"{title} | {site}", f"{site} - {title}", site])
-        body = self._bare_body(title) if self._chance(0.08) else self._boxed_body(title, site)
+        body = self._bare_body(title) if self._chance(0.12) else self._boxed_body(title, site)
         return f"<html><head><title>{escape(head)}</title></head><body>{body}</body></html>"
 
     def _bare_body(self, title: str) -> str:
         above = self._some_of(0.5, lambda: self._links(1, 2), lambda: self._stock("notice"))
-        below = self._some_of(0.4, self._flat_comments, lambda: self._links(1, 2), lambda: self._stock("footer"))
+        ends = self._draw.sample([lambda: self._links(1, 2), lambda: self._stock("footer")], 2)
+        below = self._some_of(0.3, self._flat_comments) + self._some_of(0.55, *ends)
         return f"{above}<h1>{self._main(title)}</h1>{self._body()}{below}"
 
     def _boxed_body(self, title: str, site: str) -> str:
@@ -93,7 +97,7 @@ class _Layout:
         byline = self._some_of(0.25, lambda: self._wrapped("byline", f"<p>{self._main(self._signature(), 0)}</p>", 0.7))
         opening = self._wrapped("title", headline + self._some_of(0.2, self._paragraph) + byline, 0.35 * bool(headline))
         closing = self._some_of(0.15, self._menu, self._teasers, lambda: self._footer(True))
-        closing += self._some_of(0.25, self._draw.choice([self._flat_comments, lambda: self._comments(True)]))
+        closing += self._some_of(0.35, self._draw.choice([self._flat_comments, lambda: self._comments(True)]))
         body = self._some_of(0.12, self._furniture) + self._wrapped("body", self._body(), 0.5) + closing
         if self._chance(0.06):
             return opening + self._some_of(0.3, lambda: self._sidebar(True)) + self._box("article", body)
@@ -123,7 +127,8 @@ class _Layout:
     def _paragraph(self) -> str:
         inner = self._main(self._prose(self._draw.choice([8, 25, 25, 70])))
         if self._chance(0.08):
-            inner += f' <span class="{self._name(self._one_of("advert notice"))}">{escape(self._prose(8))}</span>'
+            name = self._name(self._one_of("advert notice"), True)
+            inner += f' <span class="{name}">{escape(self._prose(8))}</span>'
         attributes = self._line_class * self._chance(self._line_class_share)
         return self._line_wrapper.replace("{}", f"<{self._line_tag}{attributes}>{inner}</{self._line_tag}>")
 
@@ -192,7 +197,7 @@ class _Layout:
         return f"<form>{self._line(12, 'label p div h3')}{self._some_of(0.3, self._blurb)}<input></form>"
 
     def _comments(self, marked: bool = False) -> str:
-        if self._chance(0.15):
+        if self._chance(0.25):
             return self._box("comments", self._remarks("li"), True, self._one_of("ol ul"))
         heading = self._some_of(0.6, lambda: self._heading(site_words.COMMENT_HEADINGS))
         return self._box("comments", heading + self._thread() + self._some_of(0.3, self._form), marked and not heading)
@@ -225,15 +230,17 @@ class _Layout:
         """An element for a part of the page. If ``marked``, its tag or its name is sure to tell which."""
         semantic = not tag and part in SEMANTIC_TAGS and self._chance(self._semantic_share)
         tag = SEMANTIC_TAGS[part] if semantic else tag or self._one_of("div div div section")
-        names = [self._name(part)] * (self._chance(self._named_share) or (marked and not semantic))
+        marked = marked and not semantic
+        names = [self._name(part, marked)] * (marked or self._chance(self._named_share))
         if part in ("article", "body", "content") and self._chance(0.25):
             names.append(self._one_of(self._draw.choice([site_words.MISLEADING_NAMES, site_words.PARAGRAPH_NAMES])))
         names += ["".join(self._draw.choices(string.ascii_lowercase, k=6))] * self._opaque
         attribute = "id" if len(names) == 1 and self._chance(0.3) else "class"
         return f'<{tag} {attribute}="{" ".join(names)}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
 
-    def _name(self, part: str) -> str:
-        words = [self._one_of(self._names[part])]
+    def _name(self, part: str, telling: bool = False) -> str:
+        choices = (site_words.PART_NAMES if telling else self._names)[part].split()
+        words = [self._draw.choice(choices[:2] if self._chance(0.3) else choices)]
         if self._chance(0.5):
             words.insert(self._draw.randrange(2), self._one_of(self._names[self._one_of("article body layout layout")]))
         return self._draw.choice(["-", "-", "_", "__"] + [""] * (min(map(len, words)) > 4)).join(words)
@@ -244,7 +251,8 @@ class _Layout:
 
     def _stock(self, part: str) -> str:
         more, tag = self._some_of(0.4, lambda: f" {escape(self._text(1, 5))}"), self._one_of("p div")
-        return f"<{tag}>{self._phrase(site_words.STOCK_LINES[part])}{more}</{tag}>"
+        line = self._phrase(site_words.STOCK_LINES[part]) + more
+        return f"<hr>{line}<hr>" if self._chance(0.15) else f"<{tag}>{line}</{tag}>"
 
     def _blurb(self) -> str:
         return f"<p>{escape(self._prose(self._draw.choice([15, 60])))}</p>"

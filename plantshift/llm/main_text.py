@@ -31,7 +31,8 @@ class ExtractorSettings:
     max_pages: int = 4_000
     max_chars: int = 25_000_000
     min_pages: int = 3
-    ridge: float = 1.0
+    ridge: float = 0.3
+    margin: float = 4.0
     steps: int = 100
 
 
@@ -71,7 +72,7 @@ def fit_extractor(labelled: DataFrame, settings: ExtractorSettings = ExtractorSe
 
     sample = bounded_sample(labelled.select("html", "main_blocks"), "html", settings.max_pages, settings.max_chars)
     packed = sample.repartition(_TRAINING_TASKS).mapInArrow(to_chains, PACKED_CHAINS).toArrow()
-    return fit_crf(packed, settings.ridge, settings.steps, settings.min_pages)
+    return fit_crf(packed, settings.ridge, settings.margin, settings.steps, settings.min_pages)
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:

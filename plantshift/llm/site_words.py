@@ -1,22 +1,21 @@
 """Names and wording that web sites commonly use. They furnish the training layouts; extraction never looks them up."""
 
-# Class and id names of the parts of a page.
+# Class and id names of the parts of a page, each with its two commonest first.
 PART_NAMES = {
     "advert": "ad ads adsbygoogle advert advertisement advertising promo promoted sponsor sponsored",
-    "comments": "comment comments comments discussion disqus feedback replies reply respond responses thread",
-    "notice": "alert banner consent cookie cookies disclaimer gdpr modal newsletter notice popup subscribe",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social tags toc toolbar",
-    "sidebar": "aside complementary popular rail recommended related sidebar teaser trending widget",
-    "footer": "bottom colophon contentinfo copyright foot footer",
-    "header": "banner brand header logo masthead topbar",
-    "form": "form login search signup",
-    "article": "article blog entry news post story",
+    "comments": "comment comments discussion disqus feedback replies reply respond responses thread",
+    "notice": "cookie notice alert banner consent cookies disclaimer gdpr modal newsletter popup subscribe",
+    "menu": "menu nav breadcrumb breadcrumbs navbar navigation pager pagination share social tags toc toolbar",
+    "sidebar": "related sidebar aside complementary popular rail recommended teaser trending widget",
+    "footer": "copyright footer bottom colophon contentinfo foot",
+    "header": "header masthead banner brand logo topbar",
+    "article": "article post blog entry news story",
     "content": "content main page primary",
-    "body": "articlebody body content copy prose richtext text",
-    "title": "head header headline hero intro title",
-    "byline": "author byline date meta time",
-    "inset": "callout caption code example figure gallery highlight list media note quote recipe step summary table",
-    "layout": "area block box col container grid inner item list outer row section site slot unit wrap wrapper",
+    "body": "body content articlebody copy prose richtext text",
+    "title": "header title head headline hero intro",
+    "byline": "author meta byline date time",
+    "inset": "caption note callout code example figure gallery highlight list media quote recipe step summary table",
+    "layout": "container wrapper area block box col grid inner item list outer row section site slot unit wrap",
 }
 # What sites also put on the article's own elements: its state, its subject, or who may read it.
 MISLEADING_NAMES = (

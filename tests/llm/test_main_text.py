@@ -56,9 +56,9 @@ def test_blocks_of_layouts_kept_out_of_development_are_found(extractor):
     assert block_f1(extractor, pages) >= 0.95
 
 
-def test_held_out_blocks_are_found_with_known_names_and_mostly_without(extractor):
+def test_held_out_blocks_are_found_with_known_names_and_with_unseen_ones(extractor):
     unseen = {part: names[::-1] for part, names in PART_NAMES.items()}
-    for names, least in ((PART_NAMES, 0.96), (unseen, 0.93)):
+    for names, least in ((PART_NAMES, 0.96), (unseen, 0.95)):
         assert block_f1(extractor, [restyled_page(held_out_pages.WORDS, seed, names) for seed in range(300)]) > least
 
 
