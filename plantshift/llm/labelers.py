@@ -203,7 +203,7 @@ FINDERS = (
     Finder(
         "secret",
         r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
-        listed=f"^(?:{KEY_PREFIXES}|[0-9a-f]{{32,64}}$)",
+        listed=f"^(?:{KEY_PREFIXES})",
         cues=SECRET_CUES,
         well_formed=_looks_random,
     ),
