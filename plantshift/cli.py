@@ -16,6 +16,7 @@ from plantshift.plans import (
     features,
     maintenance,
     moves,
+    outlook,
     predictions,
     preparation,
     recommendations,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     scenarios,
     recommendations,
     moves,
+    outlook,
     maintenance,
     streams,
     end_to_end,
