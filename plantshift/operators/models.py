@@ -111,6 +111,13 @@ class LeadTimeModel:
         self.regressor.save(folder / "regressor")
         (folder / "model.json").write_json({"name": self.name, "complete": True})
 
+    @staticmethod
+    def copy(saved: Location, folder: Location) -> None:
+        """Copy a saved model to a new folder, without loading or serialising its trees again."""
+        Encoders.load(saved / "encoders").copy_to(folder / "encoders")
+        for name in ("feature_order.json", "regressor", "model.json"):
+            (saved / name).copy_to(folder / name)
+
     @staticmethod
     def is_saved(folder: Location) -> bool:
         return (folder / "model.json").exists() and (folder / "model.json").read_json()["complete"]

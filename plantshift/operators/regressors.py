@@ -36,8 +36,8 @@ FOREST_CORE_SHARE = 0.75
 class ModelSettings:
     """Sizes of the tree models.
 
-    Splits are sought among ``bins`` ranges of each feature. Distance is what a move changes, so it has
-    ``distance_bins``, which should be no fewer than the lanes from factories to regions.
+    Splits are sought among ``bins`` ranges of each feature. Distance is what a move changes, so there every
+    lane from a factory to a region has a range of its own, however many lanes there are.
     """
 
     forest_trees: int = 200
@@ -46,7 +46,6 @@ class ModelSettings:
     boosting_depth: int = 5
     learning_rate: float = 0.1
     bins: int = 64
-    distance_bins: int = 256
     seed: int = DEFAULT_SEED
 
 
@@ -58,7 +57,7 @@ class Bins:
 
     @classmethod
     def of(cls, train: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> "Bins":
-        counts = [settings.distance_bins if name == "distance" else settings.bins for name in inputs]
+        counts = [None if name == "distance" else settings.bins for name in inputs]
         return cls(dict(zip(inputs, bin_edges(train, inputs, counts))))
 
     @property
@@ -219,13 +218,13 @@ def fit_boosting(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeF
     return TreeFit([PipelineModel([*steps, booster.fit(rows)])], [1])
 
 
-def bin_edges(rows: DataFrame, columns: Sequence[str], bin_counts: Sequence[int]) -> list[list[float]]:
+def bin_edges(rows: DataFrame, columns: Sequence[str], bin_counts: Sequence[int | None]) -> list[list[float]]:
     """For each column, the edges of at most its count of ranges that hold about equally many rows.
 
-    Where there are enough ranges, every value gets its own, however rare. The counts are exact, so the same rows
-    always give the same edges.
+    Where there are enough ranges, or the count is ``None``, every value gets its own, however rare. The counts are
+    exact, so the same rows always give the same edges.
     """
-    bins = F.lit(list(bin_counts))[F.col("column")]
+    bins = F.coalesce(F.lit(list(bin_counts))[F.col("column")], "values")
     numbers = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
     counts = checkpoint(numbers.groupBy("column", "value").agg(F.count("*").alias("rows")))
     totals = counts.groupBy("column").agg(F.count("*").alias("values"), F.sum("rows").alias("all_rows"))

@@ -15,6 +15,7 @@ from plantshift.operators.orders import OrderBook
 from plantshift.operators.scenarios import Scenarios
 from plantshift.plans.exchange import ingest_order_files
 from plantshift.plans.inputs import open_network
+from plantshift.sources.files import Location
 from plantshift.sources.tables import find_table, read_table
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
@@ -27,6 +28,8 @@ RULE_RANKING = "rule_ranking"
 RULE_RECOMMENDATIONS = "rule_recommendations"
 # The stored orders and the network that the published rule ranking was computed from.
 RANKING_BASIS = "rule_ranking_basis.json"
+# The ranking of the order lines alone, and the input files that it was computed from.
+FIRST_RANKING, FIRST_BASIS = "first_rule_ranking", "first_rule_ranking_basis.json"
 
 _VERSIONS_OF = {"order_lines": line_store.ordered_versions, "order_corrections": line_store.corrected_versions}
 
@@ -63,13 +66,15 @@ def refresh_monthly_demand(spark: SparkSession, data_dir: str, warehouse: str |
     return demand.restatement(before, report_with("order_corrections"))
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def refresh_recommendations(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, since_last_run: bool = False
+) -> DataFrame:
     """Take landed files and corrections into the stored orders, republish the picks, and show which have changed.
 
-    Picks are the planning rule's balanced ones. A new warehouse first publishes those of the order lines alone;
-    later runs compare with the picks that were published last. ``rule_ranking`` and ``rule_recommendations`` are
-    replaced together, or not at all, and only if the orders or the network have changed. Bad file records go to
-    ``rejected_records``.
+    Picks are the planning rule's balanced ones. They are compared with those of the order lines alone, which a new
+    warehouse publishes first, or with ``since_last_run`` with those published last. ``rule_ranking`` and
+    ``rule_recommendations`` are replaced together, or not at all, and only if the orders or the network have changed.
+    Bad file records go to ``rejected_records``.
     """
     store = Warehouse.open(spark, warehouse)
     orders = LineStore(VersionedTable(store / ORDERS_WITH_FILES, corrections.BY_LINE_RANGE))
@@ -79,7 +84,10 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, warehouse: str |
         return line_store.landed_versions(ingest_order_files(spark, data_dir, store.path).join(landings, "file_id"))
 
     _take_in(orders, spark, data_dir, "order_lines")
-    before = store.read(RULE_RANKING) if store.has(RULE_RANKING) else _publish_ranking(orders.table, data_dir, store)
+    if since_last_run and store.has(RULE_RANKING):
+        before = store.read(RULE_RANKING)
+    else:
+        before = _first_ranking(orders.table, data_dir, store)
     orders.take_in("order_files", find_table(spark, data_dir, "order_files"), landed)
     _take_in(orders, spark, data_dir, "order_corrections")
     return recommend.changed_picks(before, _publish_ranking(orders.table, data_dir, store))
@@ -96,15 +104,38 @@ def _demand_columns(versions: DataFrame) -> DataFrame:
     return kept.withColumn("year_month", year_month(F.col("order_date")))
 
 
+def _first_ranking(orders: VersionedTable, data_dir: str, store: Warehouse) -> DataFrame:
+    """The stored ranking of the order lines alone. It is computed anew only if they or the network have changed."""
+    basis = _fingerprints(store, data_dir, "order_lines", *NETWORK_TABLES)
+    if not _is_recorded(store / FIRST_BASIS, basis):
+        # Until a ranking is published, the stored orders are the order lines alone.
+        is_new = not store.has(RULE_RANKING)
+        ranking = _publish_ranking(orders, data_dir, store) if is_new else _rank(open_orders(store.spark, data_dir))
+        with store.publish(FIRST_RANKING, FIRST_BASIS) as draft:
+            draft.write(FIRST_RANKING, ranking)
+            (draft / FIRST_BASIS).write_json(basis)
+    return store.read(FIRST_RANKING)
+
+
 def _publish_ranking(orders: VersionedTable, data_dir: str, store: Warehouse) -> DataFrame:
     """Bring the published ranking and picks up to date with the stored orders, and return the ranking."""
-    network_files = [find_table(store.spark, data_dir, name).fingerprint() for name in NETWORK_TABLES]
-    basis = {"orders": sorted(orders.folders().values()), "network": network_files}
-    if not (store / RANKING_BASIS).exists() or (store / RANKING_BASIS).read_json() != basis:
+    basis = {"orders": sorted(orders.folders().values()), "network": _fingerprints(store, data_dir, *NETWORK_TABLES)}
+    if not _is_recorded(store / RANKING_BASIS, basis):
         book = OrderBook.of_raw(corrections.live_lines(orders.read()), open_network(store.spark, data_dir))
-        what_if = Scenarios.of(book.keeping_copies()).what_if(PlanningRule())
         with store.publish(RULE_RANKING, RULE_RECOMMENDATIONS, RANKING_BASIS) as draft:
-            ranking = draft.write(RULE_RANKING, recommend.rank_factories(what_if, line_count=F.sum("region_lines")))
+            ranking = draft.write(RULE_RANKING, _rank(book.keeping_copies()))
             draft.write(RULE_RECOMMENDATIONS, recommend.write_reports(ranking.repartition("product_name")))
             (draft / RANKING_BASIS).write_json(basis)
     return store.read(RULE_RANKING)
+
+
+def _rank(book: OrderBook) -> DataFrame:
+    return recommend.rank_factories(Scenarios.of(book).what_if(PlanningRule()), line_count=F.sum("region_lines"))
+
+
+def _fingerprints(store: Warehouse, data_dir: str, *tables: str) -> list[str]:
+    return [find_table(store.spark, data_dir, name).fingerprint() for name in tables]
+
+
+def _is_recorded(record: Location, basis: list | dict) -> bool:
+    return record.exists() and record.read_json() == basis

@@ -10,7 +10,7 @@ from plantshift.operators.features import CATEGORIES, LABEL, ROW_KEY, feature_ro
 from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.ranking import first_rows
 from plantshift.plans.inputs import open_orders
-from plantshift.plans.training import saved_model, split_of
+from plantshift.plans.training import BEST, saved_model, split_of
 from plantshift.sources.warehouse import Warehouse
 
 UNSCORED_OPEN_LINES = "unscored_open_lines"
@@ -103,5 +103,5 @@ def _model_and_test_set(
     spark: SparkSession, data_dir: str, warehouse: str | None, model: str | None
 ) -> tuple[LeadTimeModel, DataFrame]:
     store = Warehouse.open(spark, warehouse)
-    fitted = saved_model(spark, data_dir, store, model)
+    fitted = saved_model(spark, data_dir, store, model or BEST)
     return fitted, split_of(fitted, store, "test")

@@ -37,8 +37,8 @@ def retrain_and_promote(
     """Train a winner on the lines entered before each of two dates, and let the better on later lines serve.
 
     Both are judged on the same later lines: those with a value that either has never seen go to
-    ``uncompared_lines``. The challenger must have the strictly lower error. Other jobs get the chosen model with
-    ``model="serving"``; it is replaced in one step at the very end, so a stopped run leaves the earlier one in use.
+    ``uncompared_lines``. The challenger must have the strictly lower error. The chosen model becomes the default of the
+    jobs that score. It is replaced in one step at the very end, so a stopped run leaves the earlier one in use.
     """
     store, book = Warehouse.open(spark, warehouse), open_orders(spark, data_dir)
     with interim_tables(spark) as interim:
@@ -73,5 +73,5 @@ def retrain_and_promote(
         )
         for role in ROLES
     ]
-    publish_model(store, SERVING, models[serving], reported[serving])
+    publish_model(store, SERVING, folders[serving], reported[serving])
     return store.write(PROMOTION_REPORT, small_table(spark, rows, _REPORT_COLUMNS))

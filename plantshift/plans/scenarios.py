@@ -7,7 +7,7 @@ from plantshift.operators.features import AMOUNTS
 from plantshift.operators.models import LeadTimeModel, PlanningRule
 from plantshift.operators.scenarios import MEAN_COLUMNS, Scenarios
 from plantshift.plans.inputs import open_orders
-from plantshift.plans.training import saved_model, split_of
+from plantshift.plans.training import BEST, saved_model, split_of
 from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
 
@@ -80,7 +80,7 @@ def prediction_attributions(
     reverses. 0 gives the exact values, by scoring all 512 mixes of features instead of about 60.
     """
     store = Warehouse.open(spark, warehouse)
-    options, fitted = open_scenarios(spark, data_dir, store, model, products)
+    options, fitted = open_scenarios(spark, data_dir, store, model or BEST, products)
     typical = attributions.typical_inputs(split_of(fitted, store, "train"), fitted.features)
     return attributions.attribute(options.grid(fitted), SCENARIO_KEY, fitted, typical, order_pairs)
 

@@ -57,23 +57,22 @@ def store_models(store: Warehouse, settings: ModelSettings = ModelSettings()) ->
     """Fit and save all three models side by side, publish a copy of the best, and return their stored comparison."""
     fit = _fitter(store, MODEL_NAMES, settings)
 
-    def fit_and_test(name: str) -> tuple[LeadTimeModel, DataFrame]:
-        model = fit(name)
-        return model, checkpoint(error_metrics(model.predict(load_split(store, "test"))))
+    def fit_and_test(name: str) -> DataFrame:
+        return checkpoint(error_metrics(fit(name).predict(load_split(store, "test"))))
 
-    models, metrics = zip(*run_together(store.spark, (partial(fit_and_test, name) for name in MODEL_NAMES)))
+    metrics = run_together(store.spark, (partial(fit_and_test, name) for name in MODEL_NAMES))
     comparison = compare_models(dict(zip(MODEL_NAMES, metrics)))
     train_rows = F.lit(load_split(store, "train").count()).cast("bigint").alias("train_rows")
     stored = store.write(MODEL_COMPARISON, comparison.select("model", train_rows, *comparison.columns[1:]))
     winner = stored.where("is_best").first()
-    publish_model(store, BEST, models[MODEL_NAMES.index(winner.model)], winner.asDict())
+    publish_model(store, BEST, model_folder(store, winner.model), winner.asDict())
     return stored
 
 
-def publish_model(store: Warehouse, role: str, model: LeadTimeModel, metrics: dict) -> None:
-    """Save a model as ``best`` or ``serving`` with its metrics, in a folder of its own that no later fit touches."""
+def publish_model(store: Warehouse, role: str, saved: Location, metrics: dict) -> None:
+    """Copy a model as ``best`` or ``serving`` with its metrics, to a folder of its own that no later fit touches."""
     with store.publish(MODEL_FOLDERS[role]) as draft:
-        model.save(model_folder(draft, role))
+        LeadTimeModel.copy(saved, model_folder(draft, role))
         (model_folder(draft, role) / METRICS_FILE).write_json(metrics)
 
 
@@ -120,14 +119,16 @@ def feature_importances(
 def saved_model(spark: SparkSession, data_dir: str, store: Warehouse, model: str | None = None) -> LeadTimeModel:
     """Load a model from the warehouse, fitting it first if it is not there.
 
-    ``model`` is one of ``MODEL_NAMES``, ``best`` for the winner among all three, which is the default, or ``serving``
-    for the one that ``retrain_and_promote`` last chose. Only that job makes a serving model.
+    ``model`` is one of ``MODEL_NAMES``, ``best`` for the latest winner among all three, or ``serving`` for the one
+    that ``retrain_and_promote`` last chose. The default is the serving model where there is one, so a winner that was
+    turned down is not used unasked, and otherwise the best.
     """
+    model = model or (SERVING if LeadTimeModel.is_saved(model_folder(store, SERVING)) else BEST)
     if model in MODEL_NAMES:
         return _saved_models(spark, data_dir, store, [model], ModelSettings())[0]
-    if model in (None, BEST) and not LeadTimeModel.is_saved(model_folder(store, BEST)):
+    if model == BEST and not LeadTimeModel.is_saved(model_folder(store, BEST)):
         train_lead_time_models(spark, data_dir, store.path)
-    return LeadTimeModel.load(model_folder(store, model or BEST))
+    return LeadTimeModel.load(model_folder(store, model))
 
 
 def split_of(model: LeadTimeModel, store: Warehouse, split: str) -> DataFrame:

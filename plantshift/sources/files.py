@@ -84,6 +84,11 @@ class Location:
         context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
         context.rename(draft, self._hadoop_path, replace)
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy a small file or folder to a place where nothing lies yet."""
+        ends = self._file_system, self._hadoop_path, target._file_system, target._hadoop_path
+        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, self._file_system.getConf())
+
     def new_temporary_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder inside this one. That new folder alone is removed when Spark exits."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

@@ -106,5 +106,7 @@ def test_a_failed_or_repeated_refresh_leaves_the_recommendations_alone(spark, aw
     assert_matches_sql(changed, awkward, maintenance_sql.CHANGED_PICKS)
     assert_same_rows(earlier, changed.select("product_name", "factory_before").dropna())
     written = store.root.fingerprint()
-    assert {row.status for row in maintenance.refresh_recommendations(spark, awkward, warehouse).collect()} == {"same"}
+    assert_same_rows(maintenance.refresh_recommendations(spark, awkward, warehouse), changed)
+    latest = maintenance.refresh_recommendations(spark, awkward, warehouse, since_last_run=True)
+    assert {row.status for row in latest.collect()} == {"same"}
     assert store.root.fingerprint() == written

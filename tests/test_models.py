@@ -250,3 +250,8 @@ def test_histogram_grid_and_sample_show_the_held_out_residuals(spark, sample, st
         for place, (line_id, factory, actual, predicted) in enumerate(shown.head(10).values, 1)
     ]
     assert_same_rows(predictions.prediction_sample(spark, sample, store.path, LINEAR), first)
+
+
+def test_every_lane_has_its_own_distance_bin_however_many_there_are(spark):
+    rows = spark.range(5_000).selectExpr("least(id, 699) * 1.5D AS distance", "id AS sales")
+    assert [len(edges) - 1 for edges in Bins.of(rows, rows.columns, ModelSettings()).edges.values()] == [700, 64]

@@ -117,3 +117,6 @@ def test_the_model_that_predicts_later_lines_better_serves(spark, tmp_path, ware
     served = training.saved_model(spark, folder, store, training.SERVING)
     assert served.encoders.codes().where("value = 'Pacific'").count() == (serving == "challenger")
     assert store.read(retraining.UNCOMPARED_LINES).count() == 3
+    # The incumbent has only seen 4 days, so any other prediction would be the challenger's.
+    advised = recommendations.recommend_factories(spark, folder, warehouse).first()
+    assert (advised.avg_lead_time == pytest.approx(4)) == (serving == "incumbent")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from plantshift.session import session_settings
 from plantshift.sources.files import Location
-from plantshift.sources.scratch import interim_tables, shared_folder, stage
+from plantshift.sources.scratch import interim_tables, shared_folder, stage, successive_tables
 from plantshift.sources.tables import read_table
 from plantshift.sources.versioned import VersionedTable
 from plantshift.sources.warehouse import Warehouse
@@ -125,3 +125,13 @@ def test_published_tables_change_together_or_not_at_all(spark, warehouse):
         draft.write("a", spark.range(2))
         raise RuntimeError("power cut")
     assert [store.read(name).count() for name in "ab"] == [1, 1]
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    rows, files = spark.range(3), []
+    with successive_tables(spark) as store:
+        for _ in range(3):
+            rows = store(rows.selectExpr("id + 1 AS id"))
+            files.append(Location(spark, rows.inputFiles()[0]))
+        assert [file.exists() for file in files] == [False, False, True] and rows.agg({"id": "min"}).first()[0] == 3
+    assert not files[-1].exists()
