@@ -4,15 +4,15 @@ Each category has a logistic model over the terms present in a text, and over th
 before it. In training those probabilities are out-of-fold predictions, so a later model learns how far to trust the
 earlier ones on texts that they have not seen. Terms can only raise a probability, so padding does not hide abuse.
 
-Terms are tokens, their stems and pairs of tokens. All are learned from the labels: Spark lists the rows of every term
-and screens the lists, and stepwise regression chooses among the few that pass.
+A term is a token, a stem or a pair of tokens that occurs at least so many times. All are learned from the labels: Spark
+lists the rows of every term and screens the lists, and stepwise regression chooses among the few that pass.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,7 +28,11 @@ from plantshift.sources.scratch import interim_tables
 
 # The stems of a token are its beginnings of these lengths, which it shares with its inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
+# An n-gram is a term once for each of these numbers of occurrences that it reaches in a text.
+TIMES = (1, 2, 4)
 TERMS_PER_STEP = 16
+# Within a step, a term waits if a single better one has this share of its positive rows.
+REPEATED_SHARE = 0.8
 # A term passes the screen with this surprise, which fewer than one harmless term in a hundred reaches.
 SCREEN_SURPRISE = 5.0
 
@@ -65,27 +69,27 @@ class ClassifierChain:
     held_out: dict[str, tuple[float, float]]
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        columns = {term: None for link in self.links.values() for term in link.terms}
-        present, finder = np.zeros((len(texts), len(columns)), bool), ahocorasick.Automaton()
-        for column, term in enumerate(columns):
-            columns[term] = column
-            finder.add_word(term, column)
+        finder = ahocorasick.Automaton()
+        for column, ngram in enumerate({term[1:] for link in self.links.values() for term in link.terms}):
+            finder.add_word(ngram, column)
         finder.make_automaton()
-        for row, text in zip(present, texts.to_pylist() if columns else ()):
-            row[[column for _, column in finder.iter(f" {' '.join(_tokens(text))} ")]] = True
-        chances = []
+        counts, chances = np.zeros((len(texts), len(finder)), np.int64), []
+        for row, text in zip(counts, texts.to_pylist() if len(finder) else ()):
+            np.add.at(row, [column for _, column in finder.iter(f" {' '.join(_tokens(text))} ")], 1)
         for link in self.links.values():
-            chances.append(link.predict(present[:, [columns[term] for term in link.terms]], chances))
+            found = counts[:, [finder.get(term[1:]) for term in link.terms]]
+            chances.append(link.predict(found >= [int(term[0]) for term in link.terms], chances))
         return chances
 
 
-def terms_of(text: str | None) -> set[str]:
-    """A text's terms, written as they appear in its tokens when a space stands before and after each."""
+def terms_of(text: str | None) -> list[str]:
+    """Each term is one of ``TIMES``, followed by an n-gram as it reads when spaces surround the text's tokens."""
     tokens = _tokens(text)
-    terms = {f" {one} {other} " for one, other in pairwise(tokens)}
-    for token in set(tokens):
-        terms.update([f" {token} ", *(f" {token[:length]}" for length in STEM_LENGTHS if length <= len(token))])
-    return terms
+    counts = Counter([f" {one} {other} " for one, other in pairwise(tokens)])
+    for token, count in Counter(tokens).items():
+        for ngram in [f" {token} ", *[f" {token[:length]}" for length in STEM_LENGTHS if length <= len(token)]]:
+            counts[ngram] = counts.get(ngram, 0) + count
+    return [f"{times}{ngram}" for times in TIMES for ngram, count in counts.items() if count >= times]
 
 
 def label_columns(labels: DataFrame) -> list[str]:
@@ -163,7 +167,7 @@ class _Postings:
     def sums(self, row_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(row_values[self.rows], offsets_of(self.lengths)[:-1])
 
-    def matrix(self, terms: np.ndarray, n_rows: int) -> np.ndarray:
+    def matrix(self, terms: Sequence[int], n_rows: int) -> np.ndarray:
         present, lengths = np.zeros((n_rows, len(terms)), bool), self.lengths[terms]
         present[self.rows[ranges(offsets_of(self.lengths)[terms], lengths)], owners_of(lengths)] = True
         return present
@@ -191,13 +195,19 @@ class _Fit:
             if not (raising := weights[1 + len(earlier) :] > 0).all():
                 terms = terms[raising]
                 continue
-            surprise = self._surprise(postings, sigmoid(features @ weights)).round(6)
-            telling = np.flatnonzero((surprise > needed) & untried)
-            if not len(telling):
+            chosen = list(islice(self._telling(postings, sigmoid(features @ weights), untried, needed), TERMS_PER_STEP))
+            if not chosen:
                 return terms, weights
-            chosen = telling[np.argsort(-surprise[telling], kind="stable")[:TERMS_PER_STEP]]
             untried[chosen], terms = False, np.union1d(terms, chosen)
 
+    def _telling(self, postings: _Postings, chances: np.ndarray, allowed: np.ndarray, needed: float) -> Iterator[int]:
+        """The most surprising terms in turn, without those that mostly repeat the positives of an earlier one."""
+        surprise, positive = self._surprise(postings, chances).round(6) * allowed, self.positive & self.used
+        most_repeated = REPEATED_SHARE * postings.sums(positive)
+        while surprise.max(initial=0) > needed:
+            yield (best := int(surprise.argmax()))
+            surprise *= postings.sums(positive & postings.matrix([best], len(positive))[:, 0]) < most_repeated
+
     def _surprise(self, postings: _Postings, chances: np.ndarray | float) -> np.ndarray:
         """Minus the logarithm of Bennett's bound on the chance that a harmless term has so many excess positives."""
         excess = np.maximum(postings.sums(self.used * (self.positive - chances)), 0)
@@ -223,7 +233,7 @@ def _screened_terms(sample: DataFrame, row_keys: np.ndarray, fits: list[_Fit]) -
     parts = sample.select("text", "row").mapInArrow(invert, "term string, rows array<int>")
     lists = parts.groupBy("term").agg(F.sort_array(F.flatten(F.collect_list("rows"))).alias("rows"))
     passed = append_columns(lists.where(F.size("rows") > 1), ["rows"], screen, "passes boolean").where("passes")
-    preferred = F.struct(~F.trim("term").contains(" "), F.length("term"), "term")
+    preferred = F.struct(~F.col("term").rlike(" .* ."), F.length("term"), "term")
     table = passed.groupBy("rows").agg(F.max_by("term", preferred).alias("term")).toArrow().sort_by("term")
     return table["term"].to_pylist(), _Postings(*list_values(table["rows"]))
 

@@ -83,18 +83,18 @@ def test_the_chain_equals_a_plain_one_that_is_fed_out_of_fold_probabilities(spar
     second = 1 / (1 + np.exp(-np.column_stack([ones, first, hit]) @ weights))
 
     chain = fit_chain(small_table(spark, rows, LABELLED), ["insult", "toxic"])
-    assert [link.terms for link in chain.links.values()] == [[" oaf "], [" hit "]]
+    assert [link.terms for link in chain.links.values()] == [["1 oaf "], ["1 hit "]]
     np.testing.assert_allclose(chain.predict(pa.array(texts)), [first, second], atol=1e-5)
 
 
-def test_pairs_of_harmless_words_and_stems_are_learned(spark):
+def test_pairs_of_harmless_words_repeats_and_stems_are_learned(spark):
     draw, rows = random.Random(3), []
-    phrases = {"drop dead": 1, "dead drop": 0, "drop it": 0, "dead end": 0, "nitwit{}": 1, "": 0}
+    phrases = {"drop dead": 1, "dead drop": 0, "drop it": 0, "dead end": 0, "nitwit{}": 1, "nag": 0, "nag {} nag": 1}
     for number, phrase in enumerate(list(phrases) * 60):
         rows.append((" ".join([*prose(draw, 5), phrase.format(number), *prose(draw, 5)]), 0, 0, 0, phrases[phrase]))
     chain = fit_chain(small_table(spark, rows, LABELLED), ["toxic"])
-    (chances,) = chain.predict(pa.array(["Just DROP\ndead.", "such nitwittery", "a dead drop", "unnitwit"]))
-    assert (chances > 0.5).tolist() == [True, True, False, False]
+    (chances,) = chain.predict(pa.array(["Just DROP\ndead.", "nitwittery", "nag, nag", "a dead drop", "unnitwit nag"]))
+    assert (chances > 0.5).tolist() == [True, True, True, False, False]
 
 
 def test_conflicting_labels_of_one_text_all_count(spark):
