@@ -20,9 +20,12 @@ LANDMARK_TAGS = frozenset({"article", "aside", "dialog", "footer", "form", "head
 SIDE_TAGS = frozenset({"aside", "dialog", "footer", "nav"})
 # Names are cut into pieces of this length, so that "commentlist" shares most of its features with "comments".
 NAME_PIECE = 5
+# The features that are made of a page's own words start like this.
+WORDING = ("says:", "heading_")
 
 # How much a landmark speaks for the prose in it when the anchor is guessed. Any other speaks against it.
 _LANDMARK_ODDS = {"article": 3, "main": 2, "none": 1, "form": 0.7}
+_HEADLINE_POINTS = 2.5
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WORD = re.compile(r"[^\W\d_]+|\d+|©")
 
@@ -62,50 +65,31 @@ class Outline:
         self._prose = [0, *accumulate(prose)]
         self._links = [0, *accumulate(block.link_chars for block in page.blocks)]
 
-        self._first, self._end, inner, self._shapes = {}, {}, defaultdict(set), {}
-        for position, block in enumerate(page.blocks):
-            self._first.setdefault(block.node, position)
-            self._end[block.node] = position + 1
-        numbers = {}
-        for node in reversed(page.nodes):
-            if node in self._first:
-                # Subtrees have one shape if their tags and leading classes agree, however often a child repeats.
-                shape = node.tag, node.classes.partition(" ")[0].rstrip("0123456789"), frozenset(inner[node])
-                self._shapes[node], parent = numbers.setdefault(shape, len(numbers)), node.parent
-                inner[parent].add(node.tag if self._size(node) > 1 else self._shapes[node])
-                self._first[parent] = min(self._first[node], self._first.get(parent, len(page.blocks)))
-                self._end[parent] = max(self._end[node], self._end.get(parent, 0))
+        self._first, self._end, self._shapes = _measure(page)
         self._nodes = [node for node in page.nodes if node in self._shapes]
         self._twins = Counter((node.parent, self._shapes[node]) for node in self._nodes)
+        self._landmarks = _landmarks(self._nodes)
 
-        # A block's wrapper is the outermost node that holds nothing else, and its holder is the node above that.
-        self._landmarks, wrappers = {None: "none"}, {}
-        for node in self._nodes:
-            outer = self._landmarks[node.parent]
-            stays = outer in SIDE_TAGS or node.tag not in LANDMARK_TAGS or (outer, node.tag) == ("article", "header")
-            self._landmarks[node] = outer if stays else node.tag
+        # A block's wrapper is the outermost node that holds nothing else. Wrappers of one shape and parent form a run.
+        self._runs = [(block.node, -1) for block in page.blocks]
+        for node in reversed(self._nodes):
             if node.parent and self._size(node) == 1:
-                wrappers.setdefault(self._first[node], node)
-        self._runs = [
-            (wrappers[position].parent, self._shapes[wrappers[position]]) if position in wrappers else (block.node, -1)
-            for position, block in enumerate(page.blocks)
-        ]
+                self._runs[self._first[node]] = node.parent, self._shapes[node]
 
     def anchor(self, among: Sequence[int]) -> Anchor:
         """The likeliest headline among some blocks, and the run with the most prose soon after it."""
         headings = [position for position in among if self.blocks[position].tag in ("h1", "h2", "h3")]
         headline = max(headings, key=self._prominence, default=None)
-        headline = None if headline is None or self._prominence(headline) < 2.5 else headline
+        headline = None if headline is None or self._prominence(headline) < _HEADLINE_POINTS else headline
         runs = defaultdict(list)
         for position in among:
             runs[self._runs[position]].append(position)
 
         def weight(run: list[int]) -> float:
             landmark = self._landmarks[self.blocks[run[0]].node]
-            prose = sum([self._prose_in(position, position + 1) for position in run])
             before = headline is not None and run[0] < headline
             distance = 3_000 if before else self._prose_in(headline or 0, run[0]) / (4 if headline is None else 1)
-            return prose**0.7 * _LANDMARK_ODDS.get(landmark, 0.1) / (1 + distance / 200) ** 1.5
+            return self._prose_of(run) ** 0.7 * _LANDMARK_ODDS.get(landmark, 0.1) / (1 + distance / 200) ** 1.5
 
         return Anchor(headline, tuple(max(runs.values(), key=weight)))
 
@@ -113,27 +97,23 @@ class Outline:
         """The features of each block."""
         holder, core = self._runs[anchor.core[0]][0], set(anchor.core)
         start = anchor.core[0] if anchor.headline is None else anchor.headline
-        frame = holder
-        while not self._holds(frame, start):
-            frame = frame.parent
-        framing = "page" if self._size(frame) == len(self.blocks) else "box"
-        framing = self._landmarks[frame] if self._landmarks[frame] in ("article", "main") else framing
-        branches, core_tag, names = self._branches(holder), self.blocks[anchor.core[0]].tag, {}
-        core_prose = sum([self._prose_in(position, position + 1) for position in core])
+        (frame, framing), branches = self._frame(holder, start), self._branches(holder)
+        core_tag, core_prose, names = self.blocks[anchor.core[0]].tag, self._prose_of(anchor.core) or 1, {}
         spine_kin = {(node.parent, node.tag, node.classes) for node, branch in branches.items() if not branch.top}
 
+        def zone_of(position: int, junction: Node) -> str:
+            if position in core or position == anchor.headline:
+                return "core" if position in core else "headline"
+            if junction is holder:
+                return "beside" if self._runs[position][0] is holder else "within"
+            if self._size(junction) <= self._size(frame):
+                return "frame"
+            return "article" if self._landmarks[junction] == "article" else "outside"
+
         for position, (block, headings) in enumerate(zip(self.blocks, self._sections(anchor.headline))):
             junction, top, depth, tags, named, record = branches[block.node]
-            if position == anchor.headline or position in core:
-                zone = "core" if position in core else "headline"
-            elif junction is holder:
-                zone = "beside" if self._runs[position][0] is holder else "within"
-            elif self._size(junction) <= self._size(frame):
-                zone = "frame"
-            else:
-                zone = "article" if self._landmarks[junction] == "article" else "outside"
-            order = (position >= start) + (position >= anchor.core[0]) + (position > anchor.core[-1])
-            kind, place, box = self.kinds[position], f"{zone}/{order}", self._runs[position][0]
+            zone, kind, box = zone_of(position, junction), self.kinds[position], self._runs[position][0]
+            place = f"{zone}/{(position >= start) + (position >= anchor.core[0]) + (position > anchor.core[-1])}"
             inside = zone != "outside"
             features = [
                 f"place:{place}/{framing}",
@@ -154,20 +134,29 @@ class Outline:
             ]
             if top:
                 is_kin = (top.parent, top.tag, top.classes) in spine_kin
-                share = min(int(4 * self._prose_in(self._first[top], self._end[top]) / (core_prose or 1)), 4)
+                share = min(4 * self._prose_in(self._first[top], self._end[top]) // core_prose, 4)
                 features += [f"top:{place}/{top.tag}/{is_kin}", f"share:{place}/{share}/{self._link_share(top)}"]
             if branches[box].top:
                 opening = self.kinds[self._first[box]]
                 features += [f"box:{zone}/{box.tag}/{opening}", f"box_links:{inside}/{self._link_share(box)}/{kind}"]
             if record:
-                ends = f"{self.kinds[self._first[record]]}/{self.kinds[self._end[record] - 1]}"
-                features += [f"record:{record.tag}/{ends}", f"record_place:{place}/{record.tag}/{ends.split('/')[0]}"]
+                opening, closing = self.kinds[self._first[record]], self.kinds[self._end[record] - 1]
+                features += [f"record:{record.tag}/{opening}/{closing}", f"record_place:{place}/{record.tag}/{opening}"]
             for node in named:
                 if node not in names:
                     names[node] = self._name_features(node, anchor, position in core, inside)
                 features += names[node]
             yield features
 
+    def _frame(self, holder: Node, start: int) -> tuple[Node, str]:
+        """The innermost node around both the core and the article's start, and what kind of node it is."""
+        frame = holder
+        while not self._holds(frame, start):
+            frame = frame.parent
+        if self._landmarks[frame] in ("article", "main"):
+            return frame, self._landmarks[frame]
+        return frame, "page" if self._size(frame) == len(self.blocks) else "box"
+
     def _branches(self, holder: Node) -> dict[Node, _Branch]:
         branches, spine, node = {}, set(), holder
         while node:
@@ -224,6 +213,7 @@ class Outline:
             yield [feature for section in stack[-4:] for feature in section.features]
 
     def _prominence(self, position: int) -> float:
+        """Points for a heading's level, for being the title, for prose after it and for its landmark; less if late."""
         block = self.blocks[position]
         in_title = len(block.text) / len(self.title) if block.text in self.title else 0
         followed = min(self._prose_in(position, min(position + 4, len(self.blocks))) / 100, 1)
@@ -239,6 +229,9 @@ class Outline:
     def _prose_in(self, first: int, end: int) -> int:
         return self._prose[end] - self._prose[first]
 
+    def _prose_of(self, positions: Sequence[int]) -> int:
+        return sum([self._prose_in(position, position + 1) for position in positions])
+
     def _holds(self, node: Node, position: int) -> bool:
         return self._first[node] <= position < self._end[node]
 
@@ -258,6 +251,35 @@ def name_pieces(names: str) -> list[str]:
     return list(dict.fromkeys(pieces))
 
 
+def _measure(page: Page) -> tuple[dict[Node, int], dict[Node, int], dict[Node, int]]:
+    """For each node that holds blocks: the position of its first, the end of its last, and the number of its shape.
+
+    Subtrees have one shape if their tags and leading classes agree, however often a child repeats.
+    """
+    first, end, shapes, numbers, children = {}, {}, {}, {}, defaultdict(set)
+    for position, block in enumerate(page.blocks):
+        first.setdefault(block.node, position)
+        end[block.node] = position + 1
+    for node in reversed(page.nodes):
+        if node in first:
+            shape = node.tag, node.classes.partition(" ")[0].rstrip("0123456789"), frozenset(children[node])
+            shapes[node], parent = numbers.setdefault(shape, len(numbers)), node.parent
+            children[parent].add(node.tag if end[node] - first[node] > 1 else shapes[node])
+            first[parent] = min(first[node], first.get(parent, len(page.blocks)))
+            end[parent] = max(end[node], end.get(parent, 0))
+    return first, end, shapes
+
+
+def _landmarks(nodes: list[Node]) -> dict[Node, str]:
+    """The innermost landmark around each node. What lies at the side stays there, and an article keeps its header."""
+    landmarks = {}
+    for node in nodes:
+        outer = landmarks.get(node.parent, "none")
+        stays = outer in SIDE_TAGS or node.tag not in LANDMARK_TAGS or (outer, node.tag) == ("article", "header")
+        landmarks[node] = outer if stays else node.tag
+    return landmarks
+
+
 def _kind(block: Block) -> str:
     linked = 3 * block.link_chars > 2 * len(block.text)
     if linked or block.tag in HEADING_LEVELS:
@@ -277,5 +299,5 @@ def _phrases(text: str, marked: bool) -> list[str]:
     They have weights of their own in a paragraph that the page has ``marked`` as part of its article.
     """
     words = _words(text) if len(text) < 160 else []
-    pairs = [f"says:{marked}/{one} {other}" for one, other in pairwise(["", *words, ""])]
+    pairs = [f"says:{marked}/{one} {other}" for one, other in dict.fromkeys(pairwise(["", *words, ""]))]
     return pairs + [f"copyright:{marked}"] * ("©" in text)

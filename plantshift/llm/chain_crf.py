@@ -1,6 +1,6 @@
 """A linear-chain conditional random field with two labels and named features."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -60,11 +60,12 @@ def pack_chains(chains: Iterable[tuple[Iterable[Sequence[str]], Sequence[bool]]]
     return pa.record_batch(row, ["names", "features", "counts", "labels", "lengths"])
 
 
-def fit_crf(packed: pa.Table, ridge: float, margin: float, steps: int, min_chains: int) -> ChainCrf:
+def fit_crf(packed: pa.Table, ridge: Callable[[str], float], margin: float, steps: int, min_chains: int) -> ChainCrf:
     """Maximise the penalised conditional likelihood of ``PACKED_CHAINS`` by resilient gradient steps.
 
     In training, every wrong label has a head start of ``margin``, so the model keeps learning from further cues where
-    one alone would do. A feature gets a weight only if it occurs in ``min_chains`` chains or more.
+    one alone would do. A feature gets a weight, with the penalty that ``ridge`` gives for its name, only if it occurs
+    in ``min_chains`` chains or more.
     """
     counts, labels, lengths = (list_values(packed[name])[0] for name in ("counts", "labels", "lengths"))
     if not len(labels):
@@ -73,13 +74,13 @@ def fit_crf(packed: pa.Table, ridge: float, margin: float, steps: int, min_chain
     follows = np.delete(np.arange(len(labels)), offsets_of(lengths)[:-1])
     seen_transitions = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4)
 
-    weights = np.zeros(len(names) + 4)
+    weights, ridges = np.zeros(len(names) + 4), np.array([ridge(name) for name in [*names, *["transition"] * 4]])
     step_sizes, previous = np.full(len(weights), 0.02), np.zeros(len(weights))
     for _ in range(steps):
         scores = np.bincount(owners, weights[features], len(labels)) + np.where(labels, -margin, margin)
         chances, transitions = marginals(scores, lengths, weights[-4:].reshape(2, 2))
         by_feature = np.bincount(features, (chances - labels)[owners], len(names))
-        gradient = np.concatenate([by_feature, transitions.ravel() - seen_transitions]) + ridge * weights
+        gradient = np.concatenate([by_feature, transitions.ravel() - seen_transitions]) + ridges * weights
         overshot = gradient * previous < 0
         step_sizes = np.minimum(step_sizes * np.select([overshot, gradient * previous > 0], [0.5, 1.2], 1), 0.1)
         previous = np.where(overshot, 0, gradient)

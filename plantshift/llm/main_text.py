@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.llm.batches import append_columns
-from plantshift.llm.block_features import LANDMARK_TAGS, Outline, inset_features
+from plantshift.llm.block_features import LANDMARK_TAGS, WORDING, Outline, inset_features
 from plantshift.llm.chain_crf import PACKED_CHAINS, ChainCrf, fit_crf, pack_chains
 from plantshift.llm.html_blocks import Page, read_page
 from plantshift.llm.html_layouts import restyled_page
@@ -25,16 +25,21 @@ _TRAINING_TASKS = 8
 class ExtractorSettings:
     """The fit takes at most ``max_pages`` whole labelled pages with ``max_chars`` of HTML in all, drawn by hash.
 
-    A feature is learned if ``min_pages`` of them have it.
+    A feature is learned if ``min_pages`` of them have it. Words are many and mostly occur by chance, so their weights
+    are shrunk harder than others.
     """
 
     max_pages: int = 4_000
     max_chars: int = 25_000_000
     min_pages: int = 3
     ridge: float = 0.3
+    wording_ridge: float = 4.0
     margin: float = 4.0
     steps: int = 100
 
+    def ridge_of(self, feature: str) -> float:
+        return self.wording_ridge if feature.startswith(WORDING) else self.ridge
+
 
 def label_pages(pages: DataFrame, sample_pages: int = 300, restyled_pages: int = 3_000) -> DataFrame:
     """Make ``html, main_blocks`` training rows for a crawl that nobody has labelled.
@@ -72,7 +77,7 @@ def fit_extractor(labelled: DataFrame, settings: ExtractorSettings = ExtractorSe
 
     sample = bounded_sample(labelled.select("html", "main_blocks"), "html", settings.max_pages, settings.max_chars)
     packed = sample.repartition(_TRAINING_TASKS).mapInArrow(to_chains, PACKED_CHAINS).toArrow()
-    return fit_crf(packed, settings.ridge, settings.margin, settings.steps, settings.min_pages)
+    return fit_crf(packed, settings.ridge_of, settings.margin, settings.steps, settings.min_pages)
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
@@ -97,10 +102,12 @@ def main_blocks(html: str | None, model: ChainCrf) -> list[str]:
         return []
     outline, chosen, anchor = Outline(page), range(len(page.blocks)), None
     for _ in range(2):
-        if chosen and anchor != (anchor := outline.anchor(chosen)):
+        previous, anchor = anchor, outline.anchor(chosen) if chosen else anchor
+        if anchor != previous:
             chosen = [position for position, is_main in enumerate(model.decode(outline.features(anchor))) if is_main]
     texts = []
-    for block in map(page.blocks.__getitem__, chosen):
+    for position in chosen:
+        block = page.blocks[position]
         cut = {inset for inset in block.insets() if model.score(inset_features(inset)) < 0}
         texts.append(block.text_without(cut) if cut else block.text)
     return list(filter(None, texts))

@@ -74,6 +74,12 @@ def test_null_empty_broken_deep_long_and_repeated_pages(spark, extractor):
     assert extract(spark, extractor, [*empty, deep, deep, long]) == expected
 
 
+def test_an_article_stays_whatever_its_words(spark, extractor):
+    texts = [("la " * 20, "la " * 900), ("Terms", "All rights reserved."), ("Comments", "© 2024 | Home | Share this")]
+    pages = [f"<nav>{hard_pages.LINKS}</nav><article><h1>{title}</h1><p>{body}</article>" for title, body in texts]
+    assert extract(spark, extractor, pages) == [" ".join(f"{title} {body}".split()) for title, body in texts]
+
+
 def test_a_crawl_without_pages_or_without_html_can_be_fitted(spark):
     for rows in ([], [(None, None)] * 2):
         pages = small_table(spark, rows, "page_id long, html string")
