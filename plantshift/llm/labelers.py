@@ -82,19 +82,20 @@ class Finder:
         return let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
 
     def _votes(self, value: Column, before: Column, after: Column) -> Column:
-        """1 for personal, -1 for not, 0 to abstain."""
+        """1 for personal, -1 for not, 0 to abstain. No gazetteer is complete, so it never objects after a cue."""
+        cue = _vote(before.rlike(_announced_by(self.cues)), 1)
         votes = {
             "format": _vote(self.well_formed(value), 1, -1) if self.well_formed else F.lit(0),
             "boundary": _vote(before.rlike(r"[\p{L}0-9/]\z") | after.rlike(r"^(?:[\p{L}/]|[.,][0-9])"), -1),
-            "gazetteer": _vote(value.rlike(self.listed), 1, -1) if self.listed else F.lit(0),
+            "gazetteer": _vote(value.rlike(self.listed), 1, cue - 1) if self.listed else F.lit(0),
             "stop_list": _vote(value.rlike(self.stop_list), -1) if self.stop_list else F.lit(0),
-            "cue": _vote(before.rlike(_announced_by(self.cues)), 1),
+            "cue": cue,
             "counter_cue": _vote(before.rlike(_announced_by(COUNTER_CUES)), -1),
         }
         return F.array(*(votes[labeler] for labeler in LABELERS))
 
 
-def _vote(condition: Column, then: int, otherwise: int = 0) -> Column:
+def _vote(condition: Column, then: int, otherwise: Column | int = 0) -> Column:
     return F.when(condition, then).otherwise(otherwise)
 
 

@@ -65,8 +65,8 @@ def _fit(rows: DataFrame, candidates: Column) -> SpanModel:
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each labeler's chance of being right when it votes, from patterns of votes and how often they occur."""
-    # A lone vote can be neither confirmed nor contradicted, so it says nothing about its labeler.
-    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
+    # It takes three votes to tell which of two that disagree is wrong. Fewer would only confirm the current estimate.
+    counts = counts * (np.count_nonzero(votes, axis=1) > 2)
     reliabilities = expected = np.array(list(LABELERS.values()))
     for _ in range(MAX_EM_STEPS):
         personal = _soft_labels(votes, reliabilities)[:, None]
