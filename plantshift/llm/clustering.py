@@ -74,7 +74,8 @@ class KMeans:
 class Clustering:
     """``members`` has ``vec_id, cluster, distance``, and ``centroids`` has ``cluster, centroid, size, inertia``.
 
-    ``rescanned`` says for each round how many vectors were compared with the centroids; in the first, all are.
+    ``rescanned`` says for each round how many vectors were compared with the centroids; in the first, all are. Once no
+    centroid moves, further rounds would change nothing and are not run.
     """
 
     members: DataFrame
@@ -104,7 +105,9 @@ def cluster_vectors(rows: DataFrame, plan: KMeans = KMeans()) -> Clustering:
             changes = blocks.select(F.inline("changes")).select("cluster", F.posexplode("totals"))
             for cluster, position, change in changes.groupBy("cluster", "pos").sum("col").collect():
                 totals[cluster, position] += int(change)
-            centroids = centroids.moved_to_means(totals)
+            before, centroids = centroids, centroids.moved_to_means(totals)
+            if np.array_equal(centroids.points, before.points):
+                break
             blocks = blocks.mapInArrow(partial(_each_block, partial(Block.refreshed, centroids=centroids)), _BLOCKS)
         members = stage(blocks.mapInArrow(partial(_each_block, partial(Block.members, centroids=centroids)), _MEMBERS))
 

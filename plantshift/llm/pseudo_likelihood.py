@@ -22,6 +22,7 @@ from plantshift.llm.window_network import NetworkShape, WindowNetwork
 from plantshift.llm.word_tree import BRANCHES, WordTree
 from plantshift.llm.words import NON_SPACE, split_words, text_bytes
 from plantshift.operators.ranking import number_rows
+from plantshift.operators.sizing import task_slots
 from plantshift.sources.scratch import Stage, interim_tables, stage
 
 # The tokens of at most this many words travel with the tasks. Those of all other words are fetched by a join.
@@ -50,7 +51,7 @@ class TrainingPlan:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` has the ``key, token`` of every word. Tokens below ``COMMON_WORDS`` are mostly frequent words."""
+    """``tokens`` has the hashed ``key`` and the ``token`` of every word. Small, frequent classes come first."""
 
     tokens: DataFrame
     tree: WordTree
@@ -185,10 +186,11 @@ def _train_shards(
         changes = sum(np.frombuffer(part, np.float32).astype(float) for part in parts["changes"].to_pylist())
         return packed(parts["part"][0].as_py(), sum(parts["n_words"].to_pylist()), changes.astype(np.float32))
 
-    # One task for each shard: sized by their bytes, tasks would be too few for this much work.
+    # Shards are dealt to all tasks in turn. Sized by their bytes, the tasks would be too few for this much work.
     own = dealt.where(F.col("shard").between(shards[0], shards[-1])).withColumn("shard", F.col("shard").cast("int"))
     columns, parts = "part long, n_words long, changes binary", len(shards)
-    sums = own.repartitionById(parts, "shard").groupBy("shard").applyInArrow(train, columns)
+    placed = own.repartitionById(min(parts, 4 * task_slots(dealt.sparkSession)), "shard")
+    sums = placed.groupBy("shard").applyInArrow(train, columns)
     while parts > 1:
         sums, parts = sums.groupBy("part").applyInArrow(add_up, columns), math.ceil(parts / _FAN_IN)
     for total in sums.where(F.col("n_words") > 0).collect():

@@ -117,3 +117,15 @@ SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_c
     length(said) + 15 * n_turns + 4 * len(regexp_extract_all(said, '&|</?s>|\[/?INST\]')) AS formatted_chars
 FROM joined
 """
+
+# The columns of the whitened embeddings that need no eigenvectors.
+EMBEDDING_DEVIATIONS = """
+WITH cells AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS i, floor(64 * unnest(embedding)::DOUBLE)::BIGINT + 1000000 AS x
+    FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+), centred AS (
+    SELECT vec_id, count(*) OVER (PARTITION BY i) AS n, n * x - sum(x) OVER (PARTITION BY i) AS apart FROM cells
+)
+SELECT vec_id, unnest(range(1, 33))::INTEGER AS component, n, deviation
+FROM (SELECT vec_id, n, sum(apart * apart)::BIGINT AS deviation FROM centred GROUP BY ALL)
+"""

@@ -2,9 +2,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from plantshift.llm import queries
+from plantshift.llm import queries, queries_sql
 from plantshift.llm.whitening import apply_whitening, whiten_vectors
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import by_id, vector_table, with_clutter
 
 
@@ -22,11 +22,8 @@ def test_the_job_equals_a_decomposition_of_the_whole_table(spark, sample):
     x = np.floor(64 * np.array(embeddings["embedding"].to_pylist())).astype(np.int64) + 1_000_000
     whitened, explained = plain_whitening(x, x, 32)
     result = queries.whitened_embeddings(spark, sample)
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    assert_matches_sql(result.select(result.columns[:4]), sample, queries_sql.EMBEDDING_DEVIATIONS)
     table = result.orderBy("vec_id", "component").toPandas()
-    assert table.vec_id.tolist() == np.repeat(embeddings["vec_id"], 32).tolist()
-    assert table.component.tolist() == list(range(1, 33)) * len(x) and set(table.n) == {len(x)}
-    assert table.deviation.tolist() == np.repeat(((len(x) * x - x.sum(axis=0)) ** 2).sum(axis=1), 32).tolist()
     np.testing.assert_allclose(table.whitened, whitened.ravel(), atol=1e-8)
     np.testing.assert_allclose(table.explained, np.tile(explained, len(x)), rtol=1e-9)
     assert table.identity_error.nunique() == 1 and table.identity_error[0] < 1e-12
