@@ -5,8 +5,8 @@ scaled so that a text has 1 with itself. It is approximated through a few landma
 one ridge regression per language tells that language from the rest.
 
 Such a contest always has a winner. Whether a text is in any known language is told by its absolute response instead:
-how much of its spectrum the winner's landmarks cover. That is put on a scale from what a language reaches when it is
-left out of the model to what the winner's own texts reach.
+how much of its spectrum the landmarks of the two leading languages cover, since a text may mix two. That is put on a
+scale from what a language reaches when it is left out of the model to what the winner's own texts reach.
 """
 
 from collections import defaultdict
@@ -31,10 +31,10 @@ FEW_LANDMARKS = 4
 LEAST_DEVIATIONS = 5
 # What a left-out language reaches, relative to a known one, is held to this range: known languages may all have
 # scripts of their own, or be nearly the same.
-LEFT_OUT_RANGE = (0.5, 0.8)
+LEFT_OUT_RANGE = (0.5, 0.65)
 # Dense matrices are built in pieces of about this many cells.
 MATRIX_CELLS = 1 << 21
-_FIT_TASKS = 8
+_FITTED_ROWS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,8 @@ class LanguageModel:
             support, winners = np.maximum(outputs, 1e-9), outputs.argmax(axis=1)
             predicted[legible] = np.array(self.languages, object)[winners]
             scores[legible] = support.max(axis=1) / support.sum(axis=1)
-            covered = [_coverage(self.known[winner], *counted) for winner, counted in zip(winners, spectra)]
+            leading = np.argsort(-outputs, kind="stable")[:, :2]
+            covered = [_coverage([self.known[n] for n in pair], *counted) for pair, counted in zip(leading, spectra)]
             unfamiliar, typical = self.scale[winners].T
             familiarity[legible] = np.clip((covered - unfamiliar) / np.maximum(typical - unfamiliar, 1e-9), 0, 1)
         return predicted, scores, familiarity
@@ -163,7 +164,8 @@ def _sample(labelled: DataFrame, rows_per_language: int, interim: Stage) -> Data
     drawn = join_stored(rows, counts, "lang").where(draw * F.col("texts") < 1.25 * rows_per_language + 20)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")).alias("place")
     placed = drawn.select("text", "lang").distinct().select("*", place).where(F.col("place") <= rows_per_language)
-    return interim(placed.repartition(_FIT_TASKS, "text"))
+    expected = counts.agg(F.sum(F.least("texts", F.lit(rows_per_language)))).first()[0] or 0
+    return interim(placed.repartition(max(1, expected // _FITTED_ROWS_PER_TASK), "text"))
 
 
 def _landmarks(chosen: DataFrame) -> dict[str, list[np.ndarray]]:
@@ -193,18 +195,24 @@ def _known_ngrams(landmarks: list[np.ndarray]) -> np.ndarray:
     return np.packbits(holders > (len(landmarks) > FEW_LANDMARKS), bitorder="little")
 
 
-def _coverage(known: np.ndarray, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The share of a text's n-grams that a language knows, or that each of several does."""
-    return (known[..., ngrams >> 3] >> (ngrams & 7).astype(np.uint8) & 1) @ counts / counts.sum()
+def _coverage(known: Sequence[np.ndarray], ngrams: np.ndarray, counts: np.ndarray) -> float:
+    """The share of a text's n-grams that any of some languages knows."""
+    cells, places = np.zeros(len(ngrams), np.uint8), (ngrams >> 3).astype(np.intp)
+    for bits in known:
+        cells |= bits.take(places)
+    return (cells >> (ngrams & 7) & 1) @ counts / counts.sum()
 
 
 def _calibrate(sample: DataFrame, languages: list[str], known: np.ndarray) -> np.ndarray:
     """For each language, the coverage that an unknown language would reach, and the median that its own texts do."""
 
-    def coverages(texts: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        covered = np.array([_coverage(known, *spectrum(text)) for text in texts.to_pylist()])
-        own = np.equal.outer(np.array(labels.to_pylist(), object), np.array(languages, object))
-        return covered[own], (covered * ~own).max(axis=1)
+    def own_and_left_out(text: str, language: str) -> list[float]:
+        counted, own = spectrum(text), languages.index(language)
+        rivals = sorted([*known[:own], *known[own + 1 :]], key=lambda bits: -_coverage([bits], *counted))
+        return [_coverage(pair, *counted) for pair in ([known[own], *rivals[:1]], rivals[:2])]
+
+    def coverages(texts: pa.Array, labels: pa.Array) -> np.ndarray:
+        return np.transpose(list(map(own_and_left_out, texts.to_pylist(), labels.to_pylist())))
 
     covered = append_columns(sample, ["text", "lang"], coverages, "own double, left_out double")
     left_out = F.coalesce(F.median(F.try_divide("left_out", "own")), F.lit(0.0))

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plantshift.llm.sentence_pieces import decode, load_model
@@ -41,12 +42,14 @@ def test_every_stage_acts_on_what_was_planted_for_it(spark, sample, tmp_path):
     assert all(row.decoded_text == row.text and row.n_chars == len(row.text) for row in rows)
 
 
-def test_unknown_text_goes_whatever_its_label_says_and_known_text_stays(spark, corpus):
+def test_unknown_text_goes_whatever_its_label_says_and_known_or_mixed_text_stays(spark, corpus):
     docs = read_corpus_table(spark, corpus, "documents")
     strays = [(-1, text, lang, None, None) for text in UNKNOWN_TEXTS for lang in (None, "es")]
+    longest = docs.groupBy("lang").agg(F.max_by("text", "n_chars")).orderBy("lang").collect()
+    strays.append((-2, f"{longest[0][1][:2_000]} {longest[1][1][:2_000]}", None, None, None))
     kept = corpus_pipeline.keep_known_languages(spark, docs.union(spark.createDataFrame(strays, docs.schema)), corpus)
     ids = [row.doc_id for row in kept.select("doc_id").collect()]
-    assert -1 not in ids and len(ids) >= 0.99 * docs.count()
+    assert -1 not in ids and -2 in ids and len(ids) >= 0.99 * docs.count()
 
 
 def test_a_missing_tokenizer_fails_before_any_stage(spark, sample, tmp_path, monkeypatch):
