@@ -4,6 +4,7 @@ The rules follow the published Gopher and C4 filters, but none of them decides a
 calls a text good, one in which it calls it bad, and abstains between the two or where the text is too short to tell.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,13 @@ WINDOW_WORDS = 3
 # What is counted by a pattern. White space is that of ASCII. Possessive quantifiers keep long words linear.
 PATTERNS = {
     "n_symbols": "[#*$%&|<>]",
-    "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
+    "n_letterless_words": r"(?s)[^\s\p{L}](?<!\S.)[^\s\p{L}]*+(?!\S)",
     "n_short_words": r"(?<!\S)\p{L}{1,3}+(?!\p{L})",
     "n_shouted_words": r"\p{Lu}(?<!\p{L}.)\p{Lu}++(?!\p{L})",
     "n_symbol_runs": r"[!?#*$%&|<>=_~^]{2,}+",
-    "n_sentence_ends": r"[.!?…。](?<![.!?].)[\"'”’»)]?(?!\S)|。",
-    "n_list_lines": r"(?dm)^\h*+[-*•‣◦]\h|(?:\.\.\.|…)\h*+\r?$",
+    "n_sentence_ends": r"[.!?…。](?:(?<=。)|(?<![.!?].)[\"'”’»)]?(?!\S))",
 }
+BULLET = r"^\h*+[-*•‣◦]\h"
 
 
 @dataclass(frozen=True)
@@ -66,16 +67,21 @@ def count_texts(docs: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space, and lines between line feeds. Besides the ``PATTERNS`` there are ``n_words``,
     ``word_chars`` (their code points), ``n_lines`` (those with a word), ``n_dup_lines`` (those equal to an earlier
-    one) and ``n_repeat_words`` (words within three in a row that occur twice or more). For a null text all are 0.
+    one), ``n_list_lines`` (those with a bullet or a closing ellipsis) and ``n_repeat_words`` (words within three in a
+    row that occur twice or more). For a null text all are 0.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
+    def is_list_line(line: Column) -> Column:
+        return line.endswith("...") | line.endswith("…") | line.rlike(BULLET)
+
     def counted(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_list_lines": F.size(F.filter(lines, is_list_line)),
             "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _repeated_words(words)).otherwise(0),
             **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in PATTERNS.items()},
         }
@@ -87,22 +93,37 @@ def count_texts(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a long text takes neither a shuffle nor quadratic time."""
-    firsts = F.slice(words, 1, F.size(words) - (WINDOW_WORDS - 1))
+    """Sorting brings equal windows together, so a long text takes neither a shuffle nor quadratic time.
+
+    All windows are sorted by a hash, which is quick. Only those that share theirs are then sorted by their words.
+    """
 
-    def window(first: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", first, *(words[start + step] for step in range(1, WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(WINDOW_WORDS)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            before, after = (F.get(windows, i + step)["phrase"] == one["phrase"] for step in (-1, 1))
-            return before | after
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return let(let(F.sort_array(F.transform(firsts, window)), repeated_starts), covered)
+    entries = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
+    suspects = _with_twins(entries, lambda entry: F.shiftright(entry, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["phrase"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. Entries must sort by their keys."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda one, i: (key(one) == key(F.get(ordered, i - 1))) | (key(one) == key(F.get(ordered, i + 1)))
+        )
+
+    return let(F.sort_array(entries), twins)
