@@ -12,18 +12,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantshift.llm.batches import append_columns, list_array, list_values, offsets_of, owners_of, row_slices
+from plantshift.llm.batches import list_array, list_values, owners_of
 from plantshift.llm.selection import one_row_per_document
+from plantshift.llm.vectors import pack, unpack
 from plantshift.llm.window_network import NetworkShape, WindowNetwork
 from plantshift.llm.word_tree import BRANCHES, WordTree
 from plantshift.llm.words import NON_SPACE, split_words, text_bytes
 from plantshift.operators.ranking import number_rows
-from plantshift.operators.sizing import task_slots
-from plantshift.sources.scratch import Stage, interim_tables, stage
+from plantshift.sources.scratch import Stage, interim_tables, stage, successive_tables
 
 # The tokens of at most this many words travel with the tasks. Those of all other words are fetched by a join.
 COMMON_WORDS = 400_000
@@ -37,14 +36,14 @@ _UNKNOWN_KEY = 0
 class TrainingPlan:
     """Each epoch reads all documents once, in ``phases`` that each take twice as many as the one before.
 
-    Within a phase, shards of about ``words_per_shard`` are trained side by side from the same weights, and the
+    Within a phase, shards of about ``bytes_per_shard`` of text are trained side by side from the same weights, and the
     results are averaged. Shards follow from the documents alone, so the cluster's size does not change the model.
     """
 
     shape: NetworkShape = NetworkShape()
     epochs: int = 1
     phases: int = 3
-    words_per_shard: int = 1_000_000
+    bytes_per_shard: int = 7_000_000
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -67,19 +66,14 @@ class MaskedLanguageModel:
 
 def score_corpus(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> DataFrame:
     """``score_documents`` under a model of these same documents, which are turned into tokens only once."""
-    docs = _documents(docs)
-    with interim_tables(docs.sparkSession) as interim:
-        vocabulary = _vocabulary(docs, plan.shape, interim)
-        encoded = _encode(docs, vocabulary, interim)
-        return _score(encoded, _train(encoded, vocabulary, plan))
+    with interim_tables(docs.sparkSession) as interim, successive_tables(docs.sparkSession) as in_turn:
+        return _score(*_fit(docs, plan, interim, in_turn))
 
 
 def fit_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> MaskedLanguageModel:
     """Count and learn from the whole ``text`` of every document. A corpus without words gives an untrained model."""
-    docs = _documents(docs)
-    vocabulary = _vocabulary(docs, plan.shape, stage)
-    with interim_tables(docs.sparkSession) as interim:
-        return _train(_encode(docs, vocabulary, interim), vocabulary, plan)
+    with successive_tables(docs.sparkSession) as in_turn:
+        return _fit(docs, plan, stage, in_turn)[1]
 
 
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
@@ -89,121 +83,127 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     blank text has 0 words, a log-likelihood of 0 and no perplexity. Rows that share an id are one document, with
     the greatest of their texts; rows without an id are left out. Other columns are ignored, and no rows give no rows.
     """
-    with interim_tables(docs.sparkSession) as interim:
-        return _score(_encode(_documents(docs), model.vocabulary, interim), model)
-
-
-def _documents(docs: DataFrame) -> DataFrame:
-    return one_row_per_document(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
-
-
-def _vocabulary(docs: DataFrame, shape: NetworkShape, store: Stage) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in row_slices(batches, 8 << 20):
-            words = split_words(part["text"], NON_SPACE)
-            data, offsets = text_bytes(words.vocabulary)
-            last_bytes = data[np.maximum(offsets[1:, None] - [1, 2, 3, 4], offsets[:-1, None])]
-            keys, endings = words.vocabulary_hashes().view(np.int64), last_bytes.view(">i4").ravel().astype(np.int32)
-            yield pa.record_batch({"key": keys, "ending": endings, "n": np.bincount(words.codes)})
-
-    counted = docs.select("text").mapInArrow(count, "key long, ending int, n long")
-    unknown = docs.sparkSession.range(1).select(F.lit(_UNKNOWN_KEY), F.lit(0), F.lit(1))
-    with interim_tables(docs.sparkSession) as interim:
+    with successive_tables(docs.sparkSession) as in_turn:
+        return _score(in_turn(_encode(in_turn(_shards(docs, TrainingPlan())), model.vocabulary)), model)
+
+
+def _fit(docs: DataFrame, plan: TrainingPlan, keep: Stage, in_turn: Stage) -> tuple[DataFrame, MaskedLanguageModel]:
+    shards = in_turn(_shards(docs, plan))
+    vocabulary = _vocabulary(shards, plan.shape, keep)
+    encoded, network = in_turn(_encode(shards, vocabulary)), WindowNetwork(plan.shape, vocabulary.tree)
+    weights, share = network.initial_weights(plan.seed), F.col("shard") % (2**plan.phases - 1) + 1
+    for step in range(plan.epochs * plan.phases):
+        in_phase = encoded.where(F.shiftright(share, step % plan.phases) == 1)
+        weights = _train(in_phase, network, weights, plan.learning_rate / math.sqrt(1 + step), seed=step)
+    return encoded, MaskedLanguageModel(vocabulary, network, weights)
+
+
+def _shards(docs: DataFrame, plan: TrainingPlan) -> DataFrame:
+    """One row per shard: its documents' ids, lengths and packed word codes, and what the codes stand for."""
+
+    def split(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("doc_id").combine_chunks()
+        words = split_words(shard["text"].chunk(0), NON_SPACE)
+        data, offsets = text_bytes(words.vocabulary)
+        lists = {
+            "doc_ids": shard["doc_id"].chunk(0),
+            "lengths": words.counts,
+            "keys": words.vocabulary_hashes().view(np.int64),
+            "endings": data[np.maximum(offsets[1:, None] - [4, 3, 2, 1], offsets[:-1, None])].view("<i4").ravel(),
+            "counts": np.bincount(words.codes),
+        }
+        rows = {name: list_array([0, len(values)], values) for name, values in lists.items()}
+        return pa.table({"shard": shard["shard"][:1], "codes": [pack(words.codes)], **rows})
+
+    docs = one_row_per_document(docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
+    size, shares = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1, 2**plan.phases - 1
+    count = shares * math.ceil(size / shares / plan.bytes_per_shard)
+    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(plan.seed)), F.lit(count)).cast("int"))
+    columns = "doc_ids array<long>, lengths array<long>, keys array<long>, endings array<int>, counts array<long>"
+    return dealt.groupBy("shard").applyInArrow(split, f"shard int, codes binary, {columns}")
+
+
+def _vocabulary(shards: DataFrame, shape: NetworkShape, keep: Stage) -> Vocabulary:
+    counted = shards.select(F.inline(F.arrays_zip("keys", "endings", "counts"))).toDF("key", "ending", "n")
+    unknown = shards.sparkSession.range(1).select(F.lit(_UNKNOWN_KEY), F.lit(0), F.lit(1))
+    with interim_tables(shards.sparkSession) as interim:
         counts = interim(counted.union(unknown).groupBy("key", "ending").agg(F.sum("n").alias("n")))
         grade = F.floor(BRANCHES * F.log("n") / math.log(counts.agg(F.max("n")).first()[0] + 1))
         classes = counts.groupBy(grade.alias("grade")).agg(F.count("*").alias("size"), F.sum("n").alias("total"))
         sizes, grades, totals = zip(*sorted(classes.select("size", "grade", "total").collect()))
         placed = counts.select(F.array_position(F.lit(list(grades)), grade).alias("class"), "ending", "key")
         numbered = number_rows(placed, placed.columns, "number")
-        tokens = store(numbered.select("key", (F.col("number") - 1).alias("token")))
+        tokens = keep(numbered.select("key", (F.col("number") - 1).alias("token")))
     tree = WordTree(np.array(sizes), np.array(totals), shape.rows)
     return Vocabulary(tokens, tree, tokens.where(F.col("key") == _UNKNOWN_KEY).first().token)
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary, store: Stage) -> DataFrame:
-    """``doc_id, tokens``. Only the places of rare words are shuffled to the vocabulary, so no word is a hot key."""
+def _encode(shards: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The shards with packed ``tokens``. Each looks up its distinct rare words once, so no word is a hot key."""
     common = vocabulary.tokens.where(F.col("token") < COMMON_WORDS).toArrow().sort_by("token")
-    common_keys = docs.sparkSession.sparkContext.broadcast(pd.Index(common["key"].to_numpy()))
+    common_keys = shards.sparkSession.sparkContext.broadcast(pd.Index(common["key"].to_numpy()))
     unknown = vocabulary.unknown
 
-    def look_up(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        words = split_words(texts, NON_SPACE)
-        keys = words.vocabulary_hashes().view(np.int64)
-        tokens = common_keys.value.get_indexer(keys)[words.codes]
-        rare = np.flatnonzero(tokens < 0)
-        tokens[rare], offsets = unknown, np.searchsorted(rare, words.offsets)
-        places = rare - np.repeat(words.offsets[:-1], np.diff(offsets))
-        wanted = pa.StructArray.from_arrays([places, keys[words.codes[rare]]], ["place", "key"])
-        return list_array(words.offsets, tokens), list_array(offsets, wanted)
-
-    def fill_in(lists: pa.Array, found: pa.Array) -> tuple[pa.Array]:
-        (tokens, lengths), entries = list_values(lists), pc.list_flatten(found)
-        tokens, offsets = tokens.copy(), offsets_of(lengths)
-        starts = np.repeat(offsets[:-1], pc.list_value_length(found).fill_null(0))
-        tokens[starts + entries.field("place").to_numpy()] = entries.field("token")
-        return (list_array(offsets, tokens),)
-
-    columns = "tokens array<long>, rare array<struct<place: long, key: long>>"
-    encoded = append_columns(docs, ["text"], look_up, columns, keep_inputs=False)
-    if vocabulary.tree.starts[-1] <= COMMON_WORDS:
-        return store(encoded.drop("rare"))
-    with interim_tables(docs.sparkSession) as interim:
-        encoded = interim(encoded)
-        rare = encoded.select("doc_id", F.inline("rare")).join(vocabulary.tokens.hint("merge"), "key")
-        found = rare.groupBy("doc_id").agg(F.collect_list(F.struct("place", "token")).alias("found"))
-        joined = encoded.drop("rare").join(found.hint("merge"), "doc_id", "left")
-        return store(append_columns(joined, ["tokens", "found"], fill_in, "tokens array<long>", keep_inputs=False))
-
-
-def _train(encoded: DataFrame, vocabulary: Vocabulary, plan: TrainingPlan) -> MaskedLanguageModel:
-    network = WindowNetwork(plan.shape, vocabulary.tree)
-    weights, shares = network.initial_weights(plan.seed), 2**plan.phases - 1
-    shards_per_share = math.ceil(vocabulary.tree.totals.sum() / shares / plan.words_per_shard)
-    for epoch in range(plan.epochs):
-        draw = F.xxhash64("doc_id", F.lit(plan.seed + epoch))
-        dealt = encoded.withColumn("shard", F.pmod(draw, F.lit(shares * shards_per_share)))
-        for phase in range(plan.phases):
-            first, end = ((2**power - 1) * shards_per_share for power in (phase, phase + 1))
-            rate = plan.learning_rate / math.sqrt(1 + phase + epoch * plan.phases)
-            weights = _train_shards(dealt, range(first, end), network, weights, rate)
-    return MaskedLanguageModel(vocabulary, network, weights)
-
-
-def _train_shards(
-    dealt: DataFrame, shards: range, network: WindowNetwork, weights: np.ndarray, rate: float
-) -> np.ndarray:
-    """Train a copy of the weights on each shard, and average the changes by the shards' numbers of words."""
+    def rare_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, keys in _values(batches):
+            rare = keys[common_keys.value.get_indexer(keys) < 0]
+            yield pa.record_batch({"shard": np.full(len(rare), shard, np.int32), "key": rare})
+
+    def translate(shard: pa.Table, found: pa.Table) -> pa.Table:
+        keys = list_values(shard["keys"])[0]
+        tokens = common_keys.value.get_indexer(keys)
+        tokens[tokens < 0] = unknown
+        tokens[pd.Index(keys).get_indexer(found["key"].to_numpy())] = found["token"].to_numpy()
+        packed = pack(tokens.take(unpack(shard["codes"][0].as_py())))
+        return shard.select(["shard", "doc_ids", "lengths"]).append_column("tokens", pa.array([packed]))
 
-    def packed(shard: int, n_words: int, changes: np.ndarray) -> pa.Table:
-        return pa.table({"part": [shard // _FAN_IN], "n_words": [n_words], "changes": [changes.tobytes()]})
+    rare = shards.select("shard", "keys").mapInArrow(rare_keys, "shard int, key long")
+    found = rare.join(vocabulary.tokens.hint("merge"), "key")
+    by_shard = shards.drop("endings", "counts").groupBy("shard").cogroup(found.groupBy("shard"))
+    return by_shard.applyInArrow(translate, "shard int, doc_ids array<long>, lengths array<long>, tokens binary")
 
-    def train(shard: pa.Table) -> pa.Table:
-        (tokens, lengths), number = list_values(shard.sort_by("doc_id")["tokens"]), shard["shard"][0].as_py()
-        trained = network.train(weights, tokens, lengths, rate, seed=number)
-        return packed(number - shards.start, len(tokens), (trained - weights) * len(tokens))
+
+def _train(shards: DataFrame, network: WindowNetwork, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    """Train a copy of the weights on each shard, and average the changes by the shards' numbers of words."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights) + 1)
+        for shard, lengths, tokens in _values(batches):
+            trained = network.train(weights, unpack(tokens).astype(np.int64), lengths, rate, seed + shard)
+            sums += np.append((trained - weights).astype(float), 1) * lengths.sum()
+        if sums[-1]:
+            yield pa.record_batch({"sums": [sums.tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        changes = sum(np.frombuffer(part, np.float32).astype(float) for part in parts["changes"].to_pylist())
-        return packed(parts["part"][0].as_py(), sum(parts["n_words"].to_pylist()), changes.astype(np.float32))
-
-    # Shards are dealt to all tasks in turn. Sized by their bytes, the tasks would be too few for this much work.
-    own = dealt.where(F.col("shard").between(shards[0], shards[-1])).withColumn("shard", F.col("shard").cast("int"))
-    columns, parts = "part long, n_words long, changes binary", len(shards)
-    placed = own.repartitionById(min(parts, 4 * task_slots(dealt.sparkSession)), "shard")
-    sums = placed.groupBy("shard").applyInArrow(train, columns)
+        sums = sum(map(np.frombuffer, parts["sums"].to_pylist()))
+        return pa.table({"sums": [sums.tobytes()], "part": parts["part"][:1]})
+
+    sums = shards.select("shard", "lengths", "tokens").mapInArrow(train, "sums binary")
+    sums, parts = sums.withColumn("part", F.spark_partition_id()), shards.rdd.getNumPartitions()
     while parts > 1:
-        sums, parts = sums.groupBy("part").applyInArrow(add_up, columns), math.ceil(parts / _FAN_IN)
-    for total in sums.where(F.col("n_words") > 0).collect():
-        return weights + np.frombuffer(total.changes, np.float32) / total.n_words
-    return weights
+        parts = math.ceil(parts / _FAN_IN)
+        gathered = sums.withColumn("part", F.col("part") % parts).groupBy("part")
+        sums = gathered.applyInArrow(add_up, "sums binary, part int")
+    totals = [np.frombuffer(row.sums) for row in sums.collect()]
+    return (weights + sum(total[:-1] / total[-1] for total in totals)).astype(np.float32)
 
 
-def _score(encoded: DataFrame, model: MaskedLanguageModel) -> DataFrame:
+def _score(shards: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     network, weights = model.network, model.weights
 
-    def score(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens, lengths = list_values(lists)
-        return lengths, np.bincount(owners_of(lengths), network.log_probabilities(weights, tokens, lengths), len(lists))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lengths, tokens in _values(batches):
+            each = network.log_probabilities(weights, unpack(tokens).astype(np.int64), lengths)
+            sums = np.bincount(owners_of(lengths), each, len(ids)).astype(float)
+            yield pa.record_batch({"doc_id": ids, "n_words": lengths, "log_likelihood": sums})
 
-    scored = stage(append_columns(encoded, ["tokens"], score, "n_words long, log_likelihood double", keep_inputs=False))
+    columns = "doc_id long, n_words long, log_likelihood double"
+    scored = stage(shards.select("doc_ids", "lengths", "tokens").mapInArrow(score, columns))
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+
+
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The values of each row, with lists as NumPy arrays."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield [value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py() for value in row]

@@ -58,7 +58,7 @@ def as_longs(values: np.ndarray) -> np.ndarray:
 
 def pack(matrix: np.ndarray) -> bytes:
     """A matrix of integers as the value of one binary column, in the narrowest type that holds it."""
-    narrow = next(kind for kind in (np.int8, np.int16, np.int32, np.int64) if (matrix.astype(kind) == matrix).all())
+    narrow = np.min_scalar_type(min(int(matrix.min(initial=0)), -1 - int(matrix.max(initial=0))))
     sink = pa.BufferOutputStream()
     pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(matrix, narrow)), sink)
     return sink.getvalue().to_pybytes()

@@ -1,22 +1,25 @@
 """A network that predicts a masked word from the words on both sides of it.
 
-The embeddings of the neighbours feed one hidden layer. The output is a hierarchical softmax over a ``WordTree``: at
-each node on a word's path, the hidden units pass through that node's gates and choose a branch. So the network itself
-gives every word of the vocabulary its probability, and those probabilities add up to one.
+The embeddings of the neighbours feed one hidden layer. The output is a hierarchical softmax over a ``WordTree``, so the
+network itself gives every word of the vocabulary its probability, and those probabilities add up to one. As in an
+adaptive softmax, the root and the top of each class have full output layers. Each class also projects the hidden layer
+to a few units, which at every deeper node pass through that node's gates and choose a branch.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from plantshift.llm.batches import offsets_of, ranges, run_offsets
-from plantshift.llm.word_tree import BRANCHES, WordTree
+from plantshift.llm.word_tree import BRANCHES, Step, WordTree
 
-# Scores are held within this distance from that of the branch taken. A branch without words starts far below.
-_SCORE_LIMIT, _NO_WORDS = 40, 1e-300
-_ONES = np.ones(BRANCHES, np.float32)
+_BRANCH_NUMBERS = np.arange(BRANCHES, dtype=np.int8)[:, None]
+# Keeps a score, and the logarithm of a chance, finite.
+_NO_BRANCH, _LEAST_CHANCE = np.float32(-1e30), np.float32(1e-37)
 
 
 @dataclass(frozen=True)
@@ -26,36 +29,26 @@ class NetworkShape:
     reach: int = 2
     embedding_size: int = 12
     hidden_size: int = 32
+    gate_size: int = 8
     rows: int = 32_768
     batch_size: int = 4_096
 
     def __post_init__(self):
-        if self.embedding_size % 2 or self.hidden_size % 2:
-            raise ValueError("embedding_size and hidden_size must be even.")
+        if self.embedding_size % 2 or self.gate_size % 2:
+            raise ValueError("embedding_size and gate_size must be even.")
 
 
 class _Layers(NamedTuple):
     # One more than the tree has rows for words: the last stands before the first word of a text and after the last.
     embeddings: np.ndarray
-    # The last line holds the biases.
+    # The last hidden unit is always 1, and gives the later layers their biases.
     hidden: np.ndarray
-    branches: np.ndarray
-    gates: np.ndarray
-    biases: np.ndarray
-
-
-class _Pass(NamedTuple):
-    """From ``rows`` on there is one line for each step of each word's path, ordered by height and then by word."""
-
-    inputs: np.ndarray
-    hidden: np.ndarray
-    heights: list[int]
-    rows: np.ndarray
-    taken: np.ndarray
-    repeated: np.ndarray
+    root: np.ndarray
+    # These two have a block of lines for each class.
+    tops: np.ndarray
+    projections: np.ndarray
     gates: np.ndarray
-    gated: np.ndarray
-    odds: np.ndarray
+    branches: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -68,93 +61,54 @@ class WindowNetwork:
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random weights under which the network predicts words by the frequency of their class."""
         weights = np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, self._shapes()))).astype(np.float32)
-        layers = self._layers(weights)
-        layers.hidden[-1] = 0.1
-        layers.biases[:] = np.log(self.tree.branch_shares() + _NO_WORDS)
+        self._layers(weights).root[:, -1] = np.log(self.tree.totals / self.tree.totals.sum())
         return weights
 
     def log_probabilities(self, weights: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log-probability of every word given its neighbours, for texts of the given lengths laid end to end."""
-        layers, (padded, places), result = self._layers(weights), self._padded(words, lengths), np.empty(len(words))
-        for batch in self._batches(words, np.arange(len(words))):
-            seen = self._forward(layers, self._neighbours(padded, places[batch]), words[batch])
-            result[batch] = -_sum_by_word(np.log(seen.odds @ _ONES), seen.heights)
+        layers, result = self._layers(weights), np.empty(len(words))
+        for batch, neighbours in self._batches(words, lengths, np.arange(len(words))):
+            total = np.zeros(len(batch), np.float32)
+            for odds, branches in _Pass(self.tree, layers, neighbours, words[batch]).choices():
+                chances = odds.take(_cells(branches)) / odds.sum(axis=0)
+                total[len(batch) - len(branches) :] += np.log(chances + _LEAST_CHANCE)
+            result[batch] = total
         return result
 
     def train(self, weights: np.ndarray, words: np.ndarray, lengths: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """The weights after one shuffled pass of Adagrad, with one step size per line, that masks every word once."""
-        weights, (padded, places) = weights.copy(), self._padded(words, lengths)
-        layers = self._layers(weights)
+        layers = self._layers(weights := weights.copy())
         squares = [np.ones(len(layer), np.float32) for layer in layers]
-        for batch in self._batches(words, np.random.default_rng(seed).permutation(len(words))):
-            gradient = self._gradient(layers, self._neighbours(padded, places[batch]), words[batch])
+        for batch, neighbours in self._batches(words, lengths, np.random.default_rng(seed).permutation(len(words))):
+            gradient = _Pass(self.tree, layers, neighbours, words[batch]).gradient()
             for layer, summed, (lines, slopes) in zip(layers, squares, gradient):
-                summed[lines] = totals = summed[lines] + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
-                slopes *= (-rate / np.sqrt(totals))[:, None]
+                width = slopes.shape[1]
+                summed[lines] = totals = summed.take(lines) + np.square(slopes) @ np.full(width, 1 / width, np.float32)
+                slopes *= (-rate / np.sqrt(totals)).repeat(width).reshape(-1, width)
                 slopes += layer.take(lines, axis=0)
-                layer[lines] = slopes
+                layer.view(f"V{4 * width}").put(lines, slopes.view(f"V{4 * width}"))
         return weights
 
-    def _forward(self, layers: _Layers, neighbours: np.ndarray, words: np.ndarray) -> _Pass:
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(words), -1)
-        hidden = inputs @ layers.hidden[:-1]
-        hidden += layers.hidden[-1]
-        np.maximum(hidden, 0, out=hidden)
-        rows, branches = zip(*self.tree.paths(words))
-        heights, rows, branches = list(map(len, rows)), np.concatenate(rows), np.concatenate(branches)
-        repeated = np.concatenate([hidden[len(words) - count :] for count in heights])
-        gates = layers.gates.take(rows, axis=0)
-        gated = repeated * gates
-        odds = gated @ layers.branches
-        odds += layers.biases.take(rows, axis=0)
-        taken = BRANCHES * np.arange(len(rows)) + branches
-        odds -= odds.take(taken).repeat(BRANCHES).reshape(odds.shape)
-        np.exp(np.clip(odds, -_SCORE_LIMIT, _SCORE_LIMIT, out=odds), out=odds)
-        return _Pass(inputs, hidden, heights, rows, taken, repeated, gates, gated, odds)
-
-    def _gradient(self, layers: _Layers, neighbours: np.ndarray, words: np.ndarray) -> list[tuple]:
-        """For each layer, the lines that bear on the batch's negative log-likelihood, and their slopes."""
-        inputs, hidden, heights, rows, taken, repeated, gates, gated, errors = self._forward(layers, neighbours, words)
-        errors *= (1 / (errors @ _ONES))[:, None]
-        errors.ravel()[taken] -= 1
-        at_gated = errors @ layers.branches.T
-        gates *= at_gated
-        repeated *= at_gated
-        at_hidden = _sum_by_word(gates, heights)
-        at_hidden *= hidden > 0
-        at_inputs = (at_hidden @ layers.hidden[:-1].T).reshape(neighbours.size, -1)
-        by_row = np.argsort(neighbours, axis=None, kind="stable")
-        return [
-            *_sum_runs(neighbours.take(by_row), at_inputs.take(by_row, axis=0)),
-            (np.arange(len(layers.hidden)), np.vstack([inputs.T @ at_hidden, at_hidden.sum(axis=0)])),
-            (np.arange(len(layers.branches)), gated.T @ errors),
-            *_sum_runs(rows, repeated, errors),
-        ]
-
-    def _batches(self, words: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
-        parts = (order[start : start + self.shape.batch_size] for start in range(0, len(order), self.shape.batch_size))
-        return [part[np.argsort(words[part])] for part in parts]
-
-    def _padded(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words' rows with edges between the texts, and where each word has gone."""
-        starts = offsets_of(lengths + self.shape.reach) + self.shape.reach
-        places = ranges(starts[:-1], lengths)
-        padded = np.full(starts[-1], self.tree.n_word_rows, np.min_scalar_type(self.tree.n_word_rows))
+    def _batches(self, words: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
+        """Positions in the given order, each batch sorted by word, with the rows of their neighbours."""
+        reach, edge = self.shape.reach, self.tree.n_word_rows
+        starts = offsets_of(lengths + reach) + reach
+        places, padded = ranges(starts[:-1], lengths), np.full(starts[-1], edge, np.min_scalar_type(edge))
         padded[places] = self.tree.word_rows(words)
-        return padded, places
-
-    def _neighbours(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
-        reach = self.shape.reach
-        return padded.take(places[:, None] + [*range(-reach, 0), *range(1, reach + 1)])
+        neighbours = np.stack([padded.take(places + step) for step in range(-reach, reach + 1) if step], axis=1)
+        for start in range(0, len(order), self.shape.batch_size):
+            batch = order[start : start + self.shape.batch_size]
+            batch = batch.take(np.sort(words.take(batch) * len(batch) + np.arange(len(batch))) % len(batch))
+            yield batch, neighbours.take(batch, axis=0)
 
     def _shapes(self) -> list[tuple[int, int]]:
-        shape, tree = self.shape, self.tree
+        shape, classes = self.shape, len(self.tree.sizes)
         return [
-            (tree.n_word_rows + 1, shape.embedding_size),
-            (2 * shape.reach * shape.embedding_size + 1, shape.hidden_size),
-            (shape.hidden_size, BRANCHES),
-            (tree.n_node_rows, shape.hidden_size),
-            (tree.n_node_rows, BRANCHES),
+            (self.tree.n_word_rows + 1, shape.embedding_size),
+            (2 * shape.reach * shape.embedding_size, shape.hidden_size),
+            *((classes * lines, shape.hidden_size) for lines in (1, BRANCHES, shape.gate_size)),
+            (self.tree.n_node_rows, shape.gate_size),
+            (BRANCHES, shape.gate_size),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
@@ -163,16 +117,91 @@ class WindowNetwork:
         return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
 
-def _sum_by_word(steps: np.ndarray, heights: list[int]) -> np.ndarray:
-    """Add up the steps of each word's path. Every word passes the root, and each height holds some last words."""
-    total, *lower = np.split(steps, np.cumsum(heights)[:-1])
-    for part in lower:
-        total[len(total) - len(part) :] += part
-    return total
+class _Pass:
+    """The network's activations for a batch of sorted words."""
+
+    def __init__(self, tree: WordTree, layers: _Layers, neighbours: np.ndarray, words: np.ndarray):
+        self._layers, self._neighbours, bounds = layers, neighbours, tree.class_bounds(words)
+        self._classes = np.arange(len(tree.sizes)).repeat(np.diff(bounds))
+        self._members = [slice(*ends) for ends in pairwise(bounds.tolist())]
+        self._top, *self._deeper = tree.paths(words)
+        self._inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(words), -1)
+        self._hidden = self._inputs @ layers.hidden
+        np.maximum(self._hidden, np.zeros_like(self._hidden), out=self._hidden)
+        self._hidden[:, -1] = 1
+        self._projected = np.vstack([self._hidden[own] @ block.T for own, block in self._by_class(layers.projections)])
+        self._gates = [layers.gates.take(step.rows, axis=0) for step in self._deeper]
+        self._gated = [_last(self._projected, gates) * gates for gates in self._gates]
+
+    def choices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the root down: the odds of the branches, with a column per word that passes, and the branches taken."""
+        yield _odds(self._layers.root @ self._hidden.T), self._classes
+        scores = np.hstack([block @ self._hidden[own].T for own, block in self._by_class(self._layers.tops)])
+        yield _odds(scores, self._top), self._top.branches
+        for step, gated in zip(self._deeper, self._gated):
+            yield _odds(self._layers.branches @ gated.T, step), step.branches
+
+    def gradient(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each layer, the lines that bear on the batch's negative log-likelihood, and their slopes."""
+        layers, hidden, errors = self._layers, self._hidden, (_errors(*choice) for choice in self.choices())
+        at_root, at_tops = next(errors), next(errors)
+        at_projected, at_branches = np.zeros_like(self._projected), np.zeros_like(layers.branches)
+        rows, at_gates = [self._top.rows[:0]], [layers.gates[:0]]
+        for step, gates, gated, at_scores in zip(self._deeper, self._gates, self._gated, errors):
+            at_branches += at_scores @ gated
+            at_gated = at_scores.T @ layers.branches
+            _last(at_projected, gates)[:] += at_gated * gates
+            rows.append(step.rows)
+            at_gates.append(at_gated * _last(self._projected, gates))
+
+        at_hidden = at_root.T @ layers.root
+        for (own, top), (_, projection) in zip(self._by_class(layers.tops), self._by_class(layers.projections)):
+            at_hidden[own] += at_tops[:, own].T @ top + at_projected[own] @ projection
+        at_hidden *= hidden > 0
+        at_hidden[:, -1] = 0
+        at_inputs = (at_hidden @ layers.hidden.T).reshape(self._neighbours.size, -1)
+        by_row = np.argsort(self._neighbours, axis=None, kind="stable")
+        return [
+            _sum_runs(self._neighbours.take(by_row), at_inputs.take(by_row, axis=0)),
+            _all_lines(self._inputs.T @ at_hidden),
+            _all_lines(at_root @ hidden),
+            _all_lines(np.vstack([at_tops[:, own] @ hidden[own] for own in self._members])),
+            _all_lines(np.vstack([at_projected[own].T @ hidden[own] for own in self._members])),
+            _sum_runs(np.concatenate(rows), np.vstack(at_gates)),
+            _all_lines(at_branches),
+        ]
+
+    def _by_class(self, layer: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        return zip(self._members, layer.reshape(len(self._members), -1, layer.shape[1]))
+
+
+def _odds(scores: np.ndarray, step: Step | None = None) -> np.ndarray:
+    if step:
+        np.copyto(scores[:, : len(step.widths)], _NO_BRANCH, where=_BRANCH_NUMBERS >= step.widths.astype(np.int8))
+    scores -= scores.max(axis=0)
+    return np.exp(scores, out=scores)
+
+
+def _errors(odds: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    odds *= 1 / odds.sum(axis=0)
+    odds.ravel()[_cells(branches)] -= 1
+    return odds
+
+
+def _cells(branches: np.ndarray) -> np.ndarray:
+    return branches * len(branches) + np.arange(len(branches))
+
+
+def _last(lines: np.ndarray, as_many_as: np.ndarray) -> np.ndarray:
+    return lines[len(lines) - len(as_many_as) :]
+
+
+def _all_lines(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(slopes)), slopes
 
 
-def _sum_runs(keys: np.ndarray, *tables: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each table, the key of every run of equal keys and the sum of its lines."""
+def _sum_runs(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every run of equal keys, and the sum of its lines."""
     starts = run_offsets(keys)[:-1]
     # NumPy pays for every run and column, so columns are added in pairs, as complex numbers.
-    return [(keys[starts], np.add.reduceat(table.view(np.complex64), starts).view(np.float32)) for table in tables]
+    return keys[starts].astype(np.intp), np.add.reduceat(lines.view(np.complex64), starts).view(np.float32)

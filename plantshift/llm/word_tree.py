@@ -1,70 +1,69 @@
 """A tree in which every word of a vocabulary of any size is a leaf, described by a few numbers.
 
-The root chooses a class of about equally frequent words. Below it, each class is a full tree over its words in order,
-so a word's path is the digits of its position, and frequent words have short paths.
+The root chooses a class of about equally frequent words. Below it, every node splits its run of words evenly among its
+branches, until each word has a branch to itself. Frequent words are few, so their paths are short.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from plantshift.llm.batches import offsets_of
 
-DIGIT_BITS = 4
-BRANCHES = 1 << DIGIT_BITS
+BRANCHES = 16
+
+
+class Step(NamedTuple):
+    """For the words that pass one level: the row of each one's node, and the branch it takes.
+
+    The paths of the first of them end here, at nodes that have only ``widths`` branches.
+    """
+
+    rows: np.ndarray
+    branches: np.ndarray
+    widths: np.ndarray
 
 
 class WordTree:
     """Words are numbered class by class. ``sizes`` must not fall, and ``totals`` counts each class's occurrences.
 
-    Words, and the nodes at one height, each get a row of the network's tables. About ``rows`` are dealt out by the
-    classes' shares of the text. Where a class has more words or nodes than rows, neighbours share one.
+    Words, and the nodes of each level, get rows of the network's tables. About ``rows`` are dealt out by the classes'
+    shares of the text. Where a class has more words or nodes than rows, neighbours share one.
     """
 
     def __init__(self, sizes: np.ndarray, totals: np.ndarray, rows: int):
         self.sizes, self.totals, self.starts = sizes, totals, offsets_of(sizes)
         quotas = np.ceil(rows * totals / totals.sum()).astype(np.int64)
-        self._word_rows = np.minimum(sizes, quotas)
-        self._word_starts = offsets_of(self._word_rows)
-        self.n_word_rows = int(self._word_starts[-1])
-
-        # Line h - 1 of these tables is for height h. A class's last node may lack children, and has a row to itself.
-        self._shifts = np.arange(0, int(sizes[-1] - 1).bit_length(), DIGIT_BITS)[:, None]
-        self._last_children = (sizes - 1) >> self._shifts
-        self._full_rows = np.minimum(self._last_children >> DIGIT_BITS, quotas)
-        counts = (self._full_rows + 1) * (self._last_children > 0)
-        self._node_starts = 1 + offsets_of(counts.ravel())[:-1].reshape(counts.shape)
-        self.n_node_rows = 1 + int(counts.sum())
+        word_rows = np.minimum(sizes, quotas)
+        self._word_starts, self.n_word_rows = offsets_of(word_rows), int(word_rows.sum())
+
+        # One line per level below the root, and one column per class. The top node of a class needs no row.
+        self._nodes = [BRANCHES**level for level in range(16) if level == 0 or BRANCHES**level < sizes[-1]]
+        nodes = np.array(self._nodes)[:, None]
+        node_rows = np.minimum(nodes, quotas) * (nodes < sizes) * (nodes > 1)
+        self._node_starts = offsets_of(node_rows.ravel())[:-1].reshape(node_rows.shape)
+        self._rows_per_node, self.n_node_rows = node_rows / nodes, int(node_rows.sum())
 
     def word_rows(self, words: np.ndarray) -> np.ndarray:
-        classes, places = self._locate(words)
-        return self._word_starts[classes] + places * self._word_rows[classes] // self.sizes[classes]
-
-    def paths(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down, the row of the node and the branch taken, for as many of the last words as pass there.
-
-        The words must be sorted.
-        """
-        classes, places = self._locate(words)
-        yield np.zeros_like(classes), classes
-        for line in reversed(range(len(self._shifts))):
-            first = np.searchsorted(classes, np.argmax(self._last_children[line] > 0))
-            own, children = classes[first:], places[first:] >> self._shifts[line]
-            full_nodes = np.maximum(self._last_children[line] >> DIGIT_BITS, 1)
-            rows = (children >> DIGIT_BITS) * self._full_rows[line][own] // full_nodes[own]
-            yield self._node_starts[line][own] + rows, children & (BRANCHES - 1)
-
-    def branch_shares(self) -> np.ndarray:
-        """For each row of nodes, the share of the text expected on each branch; 0 where no word lies."""
-        shares = np.ones((self.n_node_rows, BRANCHES))
-        shares[0] = np.pad(self.totals, (0, BRANCHES - len(self.totals)))
-        for line, own in zip(*np.nonzero(self._last_children)):
-            span = 1 << int(self._shifts[line, 0])
-            words = (self.sizes[own] - 1) % (span * BRANCHES) + 1
-            last_row = self._node_starts[line, own] + self._full_rows[line, own]
-            shares[last_row] = np.clip(words - span * np.arange(BRANCHES), 0, span)
-        return shares / shares.sum(axis=1, keepdims=True)
-
-    def _locate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        classes = np.searchsorted(self.starts, words, "right") - 1
-        return classes, words - self.starts[classes]
+        return np.interp(words + 0.5, self.starts, self._word_starts).astype(np.int64)
+
+    def class_bounds(self, words: np.ndarray) -> np.ndarray:
+        """Where each class starts among some sorted words, followed by their end."""
+        return np.searchsorted(words, self.starts)
+
+    def paths(self, words: np.ndarray) -> Iterator[Step]:
+        """The steps of some sorted words, from the top of their classes down. The last words go deepest."""
+        counts = np.diff(self.class_bounds(words))
+        sizes, nodes = self.sizes.repeat(counts), np.zeros(len(words), np.int64)
+        # A word's node is its place in the class times the nodes of the level, divided by the size of the class.
+        remainders = words - self.starts[:-1].repeat(counts)
+        for level_nodes, starts, rows_per_node in zip(self._nodes, self._node_starts, self._rows_per_node):
+            rows = starts.repeat(counts) + (nodes * rows_per_node.repeat(counts)).astype(np.int64)
+            counts = counts * (self.sizes > level_nodes * BRANCHES)
+            ending = len(nodes) - counts.sum()
+            leaves, first = np.divmod(remainders[:ending], level_nodes)
+            widths, sizes = (sizes[:ending] - 1 - first) // level_nodes + 1, sizes[ending:]
+            branches, remainders = np.divmod(remainders[ending:] * BRANCHES, sizes)
+            nodes = nodes[ending:] * BRANCHES + branches
+            yield Step(rows, np.concatenate([leaves, branches]), widths)

@@ -15,8 +15,8 @@ from plantshift.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, documents, prose, with_clutter
 
-TINY = WindowNetwork(NetworkShape(embedding_size=2, hidden_size=4), WordTree(np.array([1, 20]), np.array([5, 9]), 99))
-QUICK = TrainingPlan(NetworkShape(batch_size=64), phases=2, words_per_shard=4_000)
+TINY = WindowNetwork(NetworkShape(embedding_size=2, hidden_size=4), WordTree(np.array([1, 300]), np.array([5, 9]), 30))
+QUICK = TrainingPlan(NetworkShape(batch_size=64), phases=2, bytes_per_shard=16_000)
 
 
 def counting(start: int) -> list[str]:
@@ -32,12 +32,15 @@ def plain_log_probability(network: WindowNetwork, weights: np.ndarray, tokens: l
     """One masked token at a time, in double precision."""
     layers, rows = network._layers(weights.astype(float)), [-1, -1, *network.tree.word_rows(np.array(tokens)), -1, -1]
     context = layers.embeddings[rows[place : place + 2] + rows[place + 3 : place + 5]]
-    hidden, total = np.maximum(np.append(context, 1) @ layers.hidden, 0), 0.0
-    for nodes, branches in network.tree.paths(np.array([tokens[place]])):
-        for node, branch in zip(nodes, branches):
-            scores = (hidden * layers.gates[node]) @ layers.branches + layers.biases[node]
-            total += scores[branch] - np.logaddexp.reduce(scores)
-    return total
+    hidden = np.append(np.maximum(context.ravel() @ layers.hidden, 0)[:-1], 1)
+    own, classes = int((network.tree.starts <= tokens[place]).sum()) - 1, len(network.tree.sizes)
+    top, projected = (np.split(layer, classes)[own] @ hidden for layer in (layers.tops, layers.projections))
+    choices = [(layers.root @ hidden, own)]
+    for level, step in enumerate(network.tree.paths(np.array([tokens[place]]))):
+        for row, branch in zip(step.rows, step.branches):
+            scores = layers.branches @ (projected * layers.gates[row]) if level else top
+            choices.append((scores[: min(step.widths, default=16)], branch))
+    return sum(scores[branch] - np.logaddexp.reduce(scores) for scores, branch in choices)
 
 
 def test_the_job_scores_every_word_of_every_document(spark, sample):
@@ -60,7 +63,7 @@ def test_every_word_has_its_own_token_and_documents_equal_a_token_by_token_sum(s
     monkeypatch.setattr(pseudo_likelihood, "COMMON_WORDS", 300)
     draw = random.Random(1)
     texts = [prose(draw, draw.randrange(1, 200), draw.choice([9, 3_000])) for _ in range(200)]
-    model = fit_masked_model(documents(spark, map(" ".join, texts)), TrainingPlan(phases=1, words_per_shard=1_000))
+    model = fit_masked_model(documents(spark, map(" ".join, texts)), TrainingPlan(phases=1, bytes_per_shard=5_000))
     by_key = {key % 2**64: token for key, token in model.vocabulary.tokens.collect()}
     words = sorted({word for text in texts for word in text})
     assert sorted(by_key.values()) == list(range(len(words) + 1))
@@ -96,7 +99,7 @@ def test_a_token_is_predicted_from_both_sides_within_its_own_text():
 
 
 def test_a_training_step_follows_the_numerical_gradient():
-    weights, tokens = random_weights(TINY, 1), np.random.default_rng(1).integers(21, size=12)
+    weights, tokens = random_weights(TINY, 1), np.random.default_rng(1).integers(301, size=12)
 
     def score(nudge: np.ndarray) -> float:
         return sum(plain_log_probability(TINY, weights + nudge, list(tokens), place) for place in range(12))
