@@ -26,10 +26,11 @@ from plantshift.sources.scratch import checkpoint
 COLLINEARITY_CUTOFF = 1e-12
 
 TREES_PER_GROVE = 25
-FOREST_ROWS_PER_TASK = 100_000
-BOOSTING_ROWS_PER_TASK = 25_000
+# Every task builds and shuffles a histogram for every open node, so with fewer rows that costs more than the rows do.
+FOREST_ROWS_PER_TASK = 400_000
+BOOSTING_ROWS_PER_TASK = 45_000
 # Groves take about this share of the cores. On the rest, a boosting fit's short jobs need not queue behind them.
-FOREST_CORE_SHARE = 0.75
+FOREST_CORE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
