@@ -63,15 +63,16 @@ def forecast(demand: DataFrame, origin: int, settings: ForecastSettings = Foreca
         F.max("since").alias("since"),
         F.sum(F.when(F.col("month") == origin - 1, F.col("units")).otherwise(0)).alias("last_units"),
     )
-    regions = pairs.groupBy("region").agg((F.sum("lines") / float(lines_since[0])).alias("region_share"))
-    pairs = join_register(pairs, small_table(spark, regions.collect(), "region string, region_share double"), "region")
+    regions = weighted.groupBy("region").agg(F.sum(F.col("weight") * F.col("line_count"))).collect()
+    pairs = join_register(pairs, small_table(spark, regions, "region string, region_lines double"), "region")
 
     def shrunk(total: Column, count: Column, usual: Column | float, prior: float) -> Column:
         return (total + prior * usual) / (count + prior)
 
     product = Window.partitionBy("product_name")
     product_lines, product_units = F.sum("lines").over(product), F.sum("units").over(product)
-    region_share = shrunk(F.col("lines"), product_lines, F.col("region_share"), settings.region_prior)
+    usual_share = F.try_divide("region_lines", F.sum("region_lines").over(product))
+    region_share = shrunk(F.col("lines"), product_lines, usual_share, settings.region_prior)
     product_size = shrunk(product_units, product_lines, float(weights @ units / lines_since[0]), settings.size_prior)
     size = shrunk(F.col("units"), F.col("lines"), product_size, settings.size_prior)
     rate = F.greatest(product_lines / F.max("since").over(product) * region_share * size, F.lit(0.0)).alias("rate")
