@@ -118,8 +118,11 @@ def labelled_chains(html: str | None, main_blocks: list[str] | None) -> Iterator
     page, labels, wanted = read_page(html), [], iter(main_blocks or [])
     text = next(wanted, None)
     for block in page.blocks:
+        # Cutting out one element leaves a text's first or its last word in place.
+        words = (text or "").split(" ")
+        similar = text and (block.text.startswith(words[0]) or block.text.endswith(words[-1]))
         insets = block.insets()
-        cuts = [set(), *({inset} for inset in insets)]
+        cuts = [set(), *({inset} for inset in insets)] if similar else []
         cut = next((cut for cut in cuts if block.text_without(cut) == text), None)
         labels.append(cut is not None)
         if cut is not None:

@@ -184,8 +184,8 @@ def _train(shards: DataFrame, network: WindowNetwork, weights: np.ndarray, rate:
         parts = math.ceil(parts / _FAN_IN)
         gathered = sums.withColumn("part", F.col("part") % parts).groupBy("part")
         sums = gathered.applyInArrow(add_up, "sums binary, part int")
-    totals = [np.frombuffer(row.sums) for row in sums.collect()]
-    return (weights + sum(total[:-1] / total[-1] for total in totals)).astype(np.float32)
+    total = sum(np.frombuffer(row.sums) for row in sums.collect())
+    return (weights + total[:-1] / total[-1]).astype(np.float32) if np.ndim(total) else weights
 
 
 def _score(shards: DataFrame, model: MaskedLanguageModel) -> DataFrame:

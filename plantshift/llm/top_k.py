@@ -89,7 +89,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, layout: SearchLay
         opening = F.col("lot") == index.agg(F.min("lot")).first()[0]
         for number in range(batches):
             batch = queries.where(F.pmod(F.hash("vec_id"), F.lit(batches)) == number).toDF("query_id", "vector")
-            waves.append(_wave(index.where(opening), batch, k, interim))
+            unseeded = batch.withColumns(dict.fromkeys(["score", "vec_id"], F.lit(None).cast("long")))
+            waves.append(_wave(index.where(opening), unseeded, k, interim))
             seeded = batch.join(best_of(waves[-1:]).where(F.col("rank") == k), "query_id", "left")
             waves.append(_wave(index.where(~opening), seeded, k, interim))
         share = reduce(DataFrame.union, waves).agg(F.try_divide(F.sum("scored"), F.sum("bounded"))).first()[0]
@@ -179,13 +180,10 @@ class Leaders:
 
 
 def _wave(shards: DataFrame, queries: DataFrame, k: int, interim: Stage) -> DataFrame:
-    """One row per task: what beats each query's ``score`` and ``vec_id``, if it has them, and the blocks it took."""
-    to_beat = {
-        name: F.coalesce(*[name] * (name in queries.columns), F.lit(worst))
-        for name, worst in (("score", LONG.min), ("vec_id", LONG.max))
-    }
-    table = queries.withColumns(to_beat).toArrow()
-    query_ids, scores, ids = (table[name].to_numpy() for name in ("query_id", *to_beat))
+    """One row per task: what beats each query's ``score`` and ``vec_id``, if not null, and the blocks it took."""
+    table = queries.toArrow()
+    query_ids = table["query_id"].to_numpy()
+    scores, ids = table["score"].fill_null(LONG.min).to_numpy(), table["vec_id"].fill_null(LONG.max).to_numpy()
     sent = shards.sparkSession.sparkContext.broadcast((query_ids, integer_matrix(table["vector"]), k, scores, ids))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
