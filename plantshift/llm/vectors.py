@@ -57,12 +57,13 @@ def as_longs(values: np.ndarray) -> np.ndarray:
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """A matrix of integers as the value of one binary column, in the narrowest type that holds it."""
+    """A matrix of integers as the value of one binary column, compressed, in the narrowest type that holds it."""
     narrow = np.min_scalar_type(min(int(matrix.min(initial=0)), -1 - int(matrix.max(initial=0))))
     sink = pa.BufferOutputStream()
     pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(matrix, narrow)), sink)
-    return sink.getvalue().to_pybytes()
+    return pa.compress(sink.getvalue(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return pa.ipc.read_tensor(pa.BufferReader(packed)).to_numpy()
+    plain = pa.input_stream(pa.py_buffer(packed), "zstd").read()
+    return pa.ipc.read_tensor(pa.BufferReader(plain)).to_numpy()
