@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.lead_time import planned_lead_days
 from plantshift.operators.encoders import CODE_COLUMNS, Encoders
+from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.features import FEATURES
 from plantshift.operators.regressors import (
     Bins,
@@ -62,7 +63,7 @@ class LeadTimeModel:
     """A fitted regressor with the encoders and the feature order that it was trained with."""
 
     name: str
-    regressor: LinearFit | TreeFit
+    regressor: LinearFit | TreeFit | Ensemble
     encoders: Encoders
     features: tuple[str, ...] = FEATURES
 
@@ -109,7 +110,8 @@ class LeadTimeModel:
         self.encoders.copy_to(folder / "encoders")
         save_feature_order(folder, self.features)
         self.regressor.save(folder / "regressor")
-        (folder / "model.json").write_json({"name": self.name, "complete": True})
+        packed = isinstance(self.regressor, Ensemble)
+        (folder / "model.json").write_json({"name": self.name, "complete": True, "packed": packed})
 
     @staticmethod
     def copy(saved: Location, folder: Location) -> None:
@@ -126,6 +128,7 @@ class LeadTimeModel:
     def load(cls, folder: Location) -> "LeadTimeModel":
         if not cls.is_saved(folder):
             raise FileNotFoundError(f"No finished model is saved at {folder}")
-        name = (folder / "model.json").read_json()["name"]
-        regressor = (LinearFit if name == LINEAR else TreeFit).load(folder / "regressor")
+        saved = (folder / "model.json").read_json()
+        name, trees = saved["name"], Ensemble if saved.get("packed") else TreeFit
+        regressor = (LinearFit if name == LINEAR else trees).load(folder / "regressor")
         return cls(name, regressor, Encoders.load(folder / "encoders"), load_feature_order(folder))

@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.functions.numbers import varies
+from plantshift.operators.ensembles import Ensemble, grow_boosted
 from plantshift.operators.features import LABEL
 from plantshift.operators.layout import lay_out
 from plantshift.operators.ranking import number_rows
@@ -25,6 +26,9 @@ from plantshift.sources.scratch import checkpoint
 # Directions in which the standardized inputs vary less than this, relative to the widest, count as collinear.
 COLLINEARITY_CUTOFF = 1e-12
 
+# MLlib fits the trees of up to this many rows. Beyond that, the same models are grown on packed rows.
+MLLIB_ROWS = 400_000
+
 TREES_PER_GROVE = 25
 # Every task builds and shuffles a histogram for every open node, so with fewer rows that costs more than the rows do.
 FOREST_ROWS_PER_TASK = 400_000
@@ -65,6 +69,10 @@ class Bins:
     def columns(self) -> list[str]:
         return [f"{name}_bin" for name in self.edges]
 
+    @property
+    def by_column(self) -> dict[str, list[float]]:
+        return dict(zip(self.columns, self.edges.values()))
+
     @property
     def most(self) -> int:
         return max(map(len, self.edges.values())) - 1
@@ -75,15 +83,15 @@ class Bins:
         bucketizer = Bucketizer(splitsArray=splits, inputCols=list(self.edges), outputCols=self.columns)
         return bucketizer, VectorAssembler(inputCols=self.columns, outputCol="features")
 
-    def apply(self, train: DataFrame) -> DataFrame:
-        """The bin numbers and the label of each row.
+    def apply(self, train: DataFrame, *extra: Column) -> DataFrame:
+        """The bin numbers, the label and any ``extra`` columns of each row.
 
         Inputs with few bins come first. Rows sorted that way reach the same tree nodes one after another.
         """
         coarse_first = sorted(zip(map(len, self.edges.values()), self.columns))
         # New metadata drops the mark that would make MLlib treat bin numbers as unordered categories.
         numbers = (F.col(name).cast("int").alias(name, metadata={}) for _, name in coarse_first)
-        return self.steps()[0].transform(train).select(*numbers, LABEL)
+        return self.steps()[0].transform(train).select(*numbers, LABEL, *extra)
 
 
 @dataclass(frozen=True)
@@ -164,7 +172,7 @@ def fit_linear(train: DataFrame, inputs: Sequence[str]) -> LinearFit:
     return LinearFit(float(means[-1] - slopes @ means[:-1]), slopes.tolist())
 
 
-def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit:
+def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit | Ensemble:
     """A forest in which each tree has its own bootstrap of the rows, and every input is eligible at every split.
 
     Trees do not depend on each other, so they grow as several groves at once. MLlib sends all unfinished trees with
@@ -195,13 +203,16 @@ def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit
     return TreeFit([PipelineModel([*steps, grove]) for grove in fitted], sizes)
 
 
-def fit_boosting(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit:
+def fit_boosting(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit | Ensemble:
     """Gradient-boosted trees with squared loss. Each tree after the first adds ``learning_rate`` times its fit.
 
     A fit passes over its rows once per level of its trees. Under squared loss, the rows of one combination of bins
     act exactly like a single row with their mean label and their count as its weight. So all those passes read a
     table whose size levels off as the orders grow.
     """
+    if train.count() > MLLIB_ROWS:
+        sizes = settings.boosting_trees, settings.boosting_depth
+        return grow_boosted(bins.apply(train), bins.by_column, *sizes, settings.learning_rate)
     steps = bins.steps()
     merged = bins.apply(train).groupBy(*bins.columns).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
     rows = lay_out(checkpoint(merged), steps[1], BOOSTING_ROWS_PER_TASK)
