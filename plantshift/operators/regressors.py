@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.functions.numbers import varies
-from plantshift.operators.ensembles import Ensemble, grow_boosted
+from plantshift.operators.ensembles import Ensemble, grow_boosted, grow_forest
 from plantshift.operators.features import LABEL
 from plantshift.operators.layout import lay_out
 from plantshift.operators.ranking import number_rows
@@ -179,6 +179,9 @@ def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit
     every task of a fit, which makes one fit of many deep trees several times slower than its parts side by side.
     How many groves run at once follows the cores, and has no effect on the trees.
     """
+    if train.count() > MLLIB_ROWS:
+        binned = bins.apply(train, F.xxhash64(*train.columns).alias("ticket"))
+        return grow_forest(binned, bins.by_column, settings.forest_trees, settings.forest_depth, settings.seed)
     steps = bins.steps()
     rows = lay_out(train, steps[1], FOREST_ROWS_PER_TASK, prepare=bins.apply)
     starts = range(0, settings.forest_trees, TREES_PER_GROVE)

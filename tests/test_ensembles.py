@@ -61,3 +61,25 @@ def test_a_reloaded_packed_model_predicts_the_same(spark, rows, bins, tmp_path):
     reloaded = LeadTimeModel.load(folder / "copy")
     np.testing.assert_array_equal(predictions(reloaded.regressor, rows), predictions(model.regressor, rows))
     assert reloaded.importances() == model.importances()
+
+
+def test_a_packed_forest_has_full_trees_with_their_own_draws_in_any_layout(rows, bins):
+    forest = fit_forest(rows, bins, SETTINGS)
+    drawn = [tree["weight"][0] for tree in forest.trees]
+    assert len(set(drawn)) == SETTINGS.forest_trees and all(5700 < count < 6300 for count in drawn)
+    assert {tree["depth"].max() for tree in forest.trees} == {SETTINGS.forest_depth}
+    again = fit_forest(rows.repartition(3, "c"), bins, SETTINGS)
+    np.testing.assert_array_equal(predictions(again, rows), predictions(forest, rows))
+
+
+def test_a_packed_forest_learns_an_exact_rule_and_ignores_other_inputs(rows, bins):
+    exact = rows.withColumn(LABEL, F.expr("10 * a + if(b > 2, a + 1, 0)"))
+    forest = fit_forest(exact, bins, SETTINGS)
+    np.testing.assert_array_equal(predictions(forest, exact), exact.toPandas()[LABEL])
+    assert forest.importances()[2] == 0 and sum(forest.importances()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("fit", [fit_forest, fit_boosting])
+def test_a_constant_label_gives_packed_trees_no_split(rows, bins, fit):
+    fitted = fit(rows.withColumn(LABEL, F.lit(3)), bins, replace(SETTINGS, forest_depth=3))
+    assert fitted.importances() == [0, 0, 0] and set(predictions(fitted, rows)) == {3}
