@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.operators.encoders import CODE_COLUMNS
+from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.models import LINEAR, LeadTimeModel, model_inputs
 
 ORDER_PAIRS = 4
@@ -47,6 +48,14 @@ def attribute(
     else:
         credits = _exact_credits(len(inputs))
 
+    if isinstance(model.regressor, Ensemble):
+        # Packed trees score all mixes of a row where it lies, and only once the mixes that neighbouring rows share.
+        shares = np.array([[mix == 0, mix == max(credits), *weights] for mix, weights in credits.items()])
+        sums = model.regressor.blend(inputs, [typical[name] for name in inputs], list(credits), shares)
+        names = ["base_lead_time", "predicted_lead_time", *(f"{feature}_days" for feature in model.features)]
+        blended = model.encode_strictly(rows).select(*key, sums.alias("_sums"))
+        return blended.select(*key, *(F.col("_sums")[place].alias(name) for place, name in enumerate(names)))
+
     # A mix is a bit set of the features that have the row's own value.
     mixes = F.posexplode(F.lit(list(credits))).alias("mix_number", "mix")
     mixed = model.encode(rows).select(*key, *inputs, mixes)

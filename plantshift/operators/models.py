@@ -93,12 +93,16 @@ class LeadTimeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score rows, encoded or not. A category that the model has never seen fails the job and is named."""
+        return self.regressor.predict(self.encode_strictly(rows), model_inputs(self.features))
+
+    def encode_strictly(self, rows: DataFrame) -> DataFrame:
+        """Like ``encode``, but a category without a code fails the job."""
         checked = {
             code: F.coalesce(code, F.raise_error(F.concat(F.lit(f"The model has never seen the {feature} "), feature)))
             for feature, code in CODE_COLUMNS.items()
             if feature in rows.columns
         }
-        return self.regressor.predict(self.encode(rows).withColumns(checked), model_inputs(self.features))
+        return self.encode(rows).withColumns(checked)
 
     def importances(self) -> dict[str, float]:
         """How much each feature matters to a tree model."""

@@ -1,12 +1,14 @@
 """The tree models of training sets that are too large for MLlib."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plantshift.operators import ensembles, regressors
+from plantshift.operators.attributions import attribute
 from plantshift.operators.encoders import Encoders
 from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.features import LABEL
@@ -14,6 +16,7 @@ from plantshift.operators.models import BOOSTING, LeadTimeModel
 from plantshift.operators.regressors import Bins, ModelSettings, fit_boosting, fit_forest
 from plantshift.sources.files import Location
 from plantshift.sources.tables import small_table
+from tests.compare import assert_same_rows
 
 INPUTS = ["a", "b", "c"]
 SETTINGS = ModelSettings(forest_trees=4, forest_depth=7, boosting_trees=4, boosting_depth=3)
@@ -83,3 +86,13 @@ def test_a_packed_forest_learns_an_exact_rule_and_ignores_other_inputs(rows, bin
 def test_a_constant_label_gives_packed_trees_no_split(rows, bins, fit):
     fitted = fit(rows.withColumn(LABEL, F.lit(3)), bins, replace(SETTINGS, forest_depth=3))
     assert fitted.importances() == [0, 0, 0] and set(predictions(fitted, rows)) == {3}
+
+
+def test_packed_attributions_equal_those_of_scored_mixes_without_multiplying_rows(spark, rows, bins, tmp_path, capsys):
+    fitted, typical = fit_boosting(rows, bins, SETTINGS), {"a": 2, "b": 3.5, "c": 1}
+    model = LeadTimeModel(BOOSTING, fitted, Encoders(Location(spark, str(tmp_path)), "unused"), tuple(INPUTS))
+    by_mixes = replace(model, regressor=SimpleNamespace(predict=fitted.predict))
+    explained = attribute(rows.where("id < 200"), ["id"], model, typical)
+    assert_same_rows(explained, attribute(rows.where("id < 200"), ["id"], by_mixes, typical))
+    explained.explain()
+    assert "Generate" not in capsys.readouterr().out
