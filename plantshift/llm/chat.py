@@ -17,8 +17,6 @@ from plantshift.sources.scratch import Stage, interim_tables, stage
 MESSAGE_KEY = ["conv_id", "message_id"]
 PATH_COLUMNS = ["branch", "path_score"]
 LAST_TURN = 2**63 - 1
-# Numbered turns cannot branch, so this many in a row make one message of the reply tree.
-TURNS_PER_MESSAGE = 8
 
 
 @dataclass(frozen=True)
@@ -105,7 +103,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn")
     texts = turns.select("conv_id", turn, "role", "text").dropna(subset="conv_id")
-    texts = texts.withColumn("message_id", F.expr(f"turn div {TURNS_PER_MESSAGE}"))
+    texts = texts.withColumn("message_id", F.col("turn"))
     previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
     links = texts.select(*MESSAGE_KEY).distinct().withColumn("parent_id", previous)
     return _format_paths(best_paths(links.withColumn("score", F.lit(None).cast("double"))), texts, template)

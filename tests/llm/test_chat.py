@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from plantshift.llm import queries, queries_sql
+from plantshift.llm import chat, queries, queries_sql
 from plantshift.llm.chat import ChatTemplate, format_reply_trees, format_turns
 from plantshift.llm.tables import read_corpus_table
 from plantshift.sources.tables import small_table
@@ -108,3 +108,10 @@ def test_the_job_ranks_branches_where_the_table_has_parents_and_scores(spark, tm
     table.write.parquet(str(tmp_path / "conversations.parquet"))
     found = queries.formatted_conversations(spark, str(tmp_path)).select("leaf_id", "path_score", "formatted")
     assert_same_rows(found, [(2, 5.0, "[INST]user[/INST]?</s>[INST]assistant[/INST]good</s>")])
+
+
+def test_every_numbered_turn_is_a_step_of_the_path_that_is_found(spark, monkeypatch):
+    find, found = chat.best_paths, []
+    monkeypatch.setattr(chat, "best_paths", lambda links: found.append(find(links)) or found[-1])
+    format_turns(small_table(spark, [(1, turn, "user", "hello") for turn in range(6)], TURNS))
+    assert_same_rows(found[0].select("message_id", "position"), [(turn, turn + 1) for turn in range(6)])
