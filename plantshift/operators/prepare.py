@@ -12,6 +12,7 @@ from plantshift.operators.joins import join_lookup, join_register
 from plantshift.operators.network import Network
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import first_rows
+from plantshift.operators.sizing import deal
 from plantshift.sources.scratch import checkpoint
 
 MAIN_DIVISIONS = ("Chocolate", "Sugar", "Other")
@@ -22,7 +23,8 @@ _LOOKED_UP = ("factory", "is_current", "latitude", "longitude", "region_lat", "r
 
 def count_copies(order_lines: DataFrame) -> DataFrame:
     """Every distinct row, with the number of ``copies`` in which it came."""
-    return order_lines.groupBy(*order_lines.columns).agg(F.count("*").alias("copies"))
+    columns = order_lines.columns
+    return deal(order_lines, *columns).groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
 def add_lead_time(lines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

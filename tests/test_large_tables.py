@@ -5,7 +5,7 @@ import re
 import pytest
 
 from plantshift.operators import sizing
-from plantshift.plans import scenarios, scenarios_sql
+from plantshift.plans import preparation, preparation_sql, scenarios, scenarios_sql
 from tests.compare import assert_matches_sql
 
 
@@ -37,3 +37,10 @@ def test_totals_per_product_deal_lines_out_before_grouping_them(spark, awkward,
 def test_a_join_gets_no_more_shares_than_its_files_fill(spark, awkward):
     lines = spark.read.parquet(f"{awkward}/order_lines.parquet")
     assert 1 < sizing.shares_of(lines.join(lines, "line_id")) <= 2 * sizing.shares_of(lines)
+
+
+def test_copies_are_counted_after_a_single_shuffle_into_bounded_tasks(spark, awkward, plan_of):
+    counted = preparation.dedup_order_lines(spark, awkward)
+    plan = plan_of(counted)
+    assert dealt_by(plan) == ["line_id"] and plan.count("Exchange") == 1
+    assert_matches_sql(counted, awkward, preparation_sql.LINES_WITH_COPY_COUNTS)
