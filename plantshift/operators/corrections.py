@@ -8,12 +8,20 @@ any order, and applying them twice changes nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantshift.operators.sizing import deal
 from plantshift.sources.tables import LINE_VALUES, SCHEMAS
 
 VERSION_COLUMNS = ("change_id", "changed_at", "cancelled", *LINE_VALUES)
 
 # Partition expression for tables keyed by line. Corrections mostly concern recent lines, which share partitions.
 BY_LINE_RANGE = "line_id div 16777216"
+# Lines whose ids differ only in this many last bits are shuffled together.
+RUN_BITS = 14
+
+
+def in_runs(lines: DataFrame) -> DataFrame:
+    """Deal lines to tasks of bounded size by their ``run`` of neighbouring ids, which compress well together."""
+    return deal(lines.withColumn("run", F.shiftright("line_id", RUN_BITS)), "run")
 
 
 def as_versions(order_lines: DataFrame, *kept: str) -> DataFrame:
@@ -21,7 +29,7 @@ def as_versions(order_lines: DataFrame, *kept: str) -> DataFrame:
     unchanged = {name: F.lit(None).cast(SCHEMAS["order_corrections"][name]) for name in VERSION_COLUMNS}
     given = {name: F.col(name) for name in LINE_VALUES if name in order_lines.columns}
     versions = order_lines.withColumns(unchanged | given | {"cancelled": F.lit(False)})
-    return versions.select("line_id", *VERSION_COLUMNS, *kept).distinct()
+    return in_runs(versions.select("line_id", *VERSION_COLUMNS, *kept)).distinct().drop("run")
 
 
 def newest_versions(changes: DataFrame, *extra: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plantshift.functions.dates import year_month
 from plantshift.functions.numbers import sum_or_zero
 from plantshift.operators.orders import OrderBook
+from plantshift.operators.sizing import deal
 from plantshift.sources.scratch import checkpoint
 
 DEMAND_KEY = ("year_month", "region")
@@ -21,9 +22,9 @@ def dated_lines(book: OrderBook) -> OrderBook:
 
 def monthly_demand(book: OrderBook) -> DataFrame:
     """Distinct orders and net units for every month and region that has lines."""
+    lines = dated_lines(book).lines(*DEMAND_KEY, "order_id", "units")
     return (
-        dated_lines(book)
-        .lines(*DEMAND_KEY, "order_id", "units")
+        deal(lines, *DEMAND_KEY, "order_id")
         .groupBy(*DEMAND_KEY)
         .agg(F.count_distinct("order_id").alias("order_volume"), sum_or_zero("units").alias("units"))
     )

@@ -4,8 +4,16 @@ import re
 
 import pytest
 
-from plantshift.operators import sizing
-from plantshift.plans import preparation, preparation_sql, scenarios, scenarios_sql
+from plantshift.operators import corrections, sizing
+from plantshift.plans import (
+    maintenance,
+    maintenance_sql,
+    preparation,
+    preparation_sql,
+    reports,
+    scenarios,
+    scenarios_sql,
+)
 from tests.compare import assert_matches_sql
 
 
@@ -44,3 +52,10 @@ def test_copies_are_counted_after_a_single_shuffle_into_bounded_tasks(spark, awk
     plan = plan_of(counted)
     assert dealt_by(plan) == ["line_id"] and plan.count("Exchange") == 1
     assert_matches_sql(counted, awkward, preparation_sql.LINES_WITH_COPY_COUNTS)
+
+
+def test_monthly_demand_is_stored_and_counted_in_bounded_tasks(spark, awkward, plan_of):
+    lines = spark.read.parquet(f"{awkward}/order_lines.parquet")
+    assert dealt_by(plan_of(corrections.as_versions(lines))) == ["run"]
+    assert dealt_by(plan_of(reports.monthly_demand(spark, awkward))) == ["year_month", "line_id"]
+    assert_matches_sql(maintenance.refresh_monthly_demand(spark, awkward), awkward, maintenance_sql.RESTATED_DEMAND)
