@@ -4,18 +4,25 @@ Every version of a line has a ``precedence``, and the highest stays. A correctio
 which outranks a landed record, so the table ends the same however its input was spread over runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantshift.operators import corrections
+from plantshift.operators.sizing import shares_of
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import interim_tables
 from plantshift.sources.versioned import VersionedTable
 
 _LANDED, _ORDERED, _CORRECTED = range(3)
+# With fewer tasks than this for each partition, ids are too sparse for their runs to fill files.
+_SHARES_PER_PARTITION = 8
+
+# The name of a source, where it lies, and how to read its versions.
+Feed = tuple[str, Location, Callable[[], DataFrame]]
 
 
 def ordered_versions(order_lines: DataFrame) -> DataFrame:
@@ -43,26 +50,47 @@ class LineStore:
     shape: Callable[[DataFrame], DataFrame] = lambda versions: versions
 
     def take_in(self, name: str, source: Location, versions: Callable[[], DataFrame]) -> None:
-        """Merge the ``versions`` read from a source, unless its files are as they were the last time.
+        """Merge the ``versions`` read from a source, unless its files are as they were the last time."""
+        self.take_in_all([(name, source, versions)])
+
+    def take_in_all(self, feeds: Sequence[Feed]) -> None:
+        """Like ``take_in`` for each of several sources, but the stored lines are rewritten only once.
 
         Only versions that outrank the stored ones count, and only the partitions that they enter or leave are written.
         """
-        sources = self.table.sources() | {name: f"{source} {source.fingerprint()}"}
-        if sources == self.table.sources():
+        known = self.table.sources()
+        sources = known | {name: f"{source} {source.fingerprint()}" for name, source, _ in feeds}
+        changed = [self.shape(versions()) for name, _, versions in feeds if sources[name] != known.get(name)]
+        if not changed:
             return
+        offered = reduce(DataFrame.unionByName, changed)
         if not self.table.exists():
-            self.table.replace(self.shape(versions()), sources=sources)
+            rows = _highest(offered) if len(changed) > 1 else offered
+            self.table.replace(rows, sources=sources, rebalance=self._is_scattered(offered))
             return
-        with interim_tables(source.spark) as interim:
-            incoming, partition = interim(self.shape(versions())), self.table.partition()
+        with interim_tables(offered.sparkSession) as interim:
+            incoming, partition = interim(offered), self.table.partition()
             rivals = self.table.read().join(incoming, "line_id", "left_semi")
             held = rivals.select("line_id", F.col("precedence").alias("held"), partition.alias("held_in"))
             outranks = F.isnull("held") | (F.col("precedence") > F.col("held"))
             newer = interim(incoming.join(held, "line_id", "left").where(outranks))
             entered_or_left = newer.select(F.explode(F.array_compact(F.array(partition, "held_in")))).distinct()
             touched = {number for (number,) in entered_or_left.collect()}
-            kept = self.table.read(touched).join(newer, "line_id", "left_anti")
-            self.table.replace(kept.unionByName(newer.drop("held", "held_in")), touched, sources=sources)
+            both = self.table.read(touched).unionByName(newer.drop("held", "held_in"))
+            self.table.replace(_highest(both), touched, sources=sources, rebalance=self._is_scattered(both, touched))
+
+    def _is_scattered(self, lines: DataFrame, partitions: Collection[int] = ()) -> bool:
+        """Whether lines that are dealt out in runs would leave small files, unless shuffled again by partition."""
+        shares = shares_of(lines)
+        if shares == 1 or self.table.partition_by != corrections.BY_LINE_RANGE:
+            return True
+        return len(partitions or self.table.partitions_of(lines)) * _SHARES_PER_PARTITION > shares
+
+
+def _highest(versions: DataFrame) -> DataFrame:
+    """Of each line's versions, those with the highest precedence."""
+    place = F.rank().over(Window.partitionBy("run", "line_id").orderBy(F.desc("precedence")))
+    return corrections.in_runs(versions).withColumn("place", place).where(F.col("place") == 1).drop("run", "place")
 
 
 def _precedence(origin: int, *stamp: Column) -> Column:

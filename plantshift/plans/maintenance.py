@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.dates import parse_day_first, year_month
 from plantshift.operators import corrections, demand, line_store, recommend
-from plantshift.operators.line_store import LineStore
+from plantshift.operators.line_store import Feed, LineStore
 from plantshift.operators.models import PlanningRule
 from plantshift.operators.network import NETWORK_TABLES
 from plantshift.operators.orders import OrderBook
@@ -88,14 +88,17 @@ def refresh_recommendations(
         before = store.read(RULE_RANKING)
     else:
         before = _first_ranking(orders.table, data_dir, store)
-    orders.take_in("order_files", find_table(spark, data_dir, "order_files"), landed)
-    _take_in(orders, spark, data_dir, "order_corrections")
+    files = "order_files", find_table(spark, data_dir, "order_files"), landed
+    orders.take_in_all([files, _feed(spark, data_dir, "order_corrections")])
     return recommend.changed_picks(before, _publish_ranking(orders.table, data_dir, store))
 
 
 def _take_in(lines: LineStore, spark: SparkSession, data_dir: str, table: str) -> None:
-    source = find_table(spark, data_dir, table)
-    lines.take_in(table, source, lambda: _VERSIONS_OF[table](read_table(spark, data_dir, table)))
+    lines.take_in(*_feed(spark, data_dir, table))
+
+
+def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
+    return table, find_table(spark, data_dir, table), lambda: _VERSIONS_OF[table](read_table(spark, data_dir, table))
 
 
 def _demand_columns(versions: DataFrame) -> DataFrame:

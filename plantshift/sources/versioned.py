@@ -81,13 +81,18 @@ class VersionedTable:
         partitions: Collection[int] | None = None,
         batch: int | None = None,
         sources: dict[str, str] | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make ``rows`` the whole content of the given partitions (default: all). Those without rows vanish."""
+        """Make ``rows`` the whole content of the given partitions (default: all). Those without rows vanish.
+
+        Rows need no ``rebalance`` if each of their tasks already holds long stretches of a few partitions.
+        """
         manifest = self._manifest()
         version = manifest["version"] + 1
         data = f"data/{version}-{uuid.uuid4().hex}"
+        parted = rows.withColumn("part", self.partition())
         # Rebalancing splits a large partition over several writers and gathers small ones.
-        parted = rows.withColumn("part", self.partition()).hint("rebalance", "part")
+        parted = parted.hint("rebalance", "part") if rebalance else parted
         parted.write.partitionBy("part").parquet(str(self.location / data))
 
         kept = {} if partitions is None else {p: path for p, path in self.folders().items() if p not in partitions}

@@ -14,6 +14,7 @@ from plantshift.plans import (
     scenarios,
     scenarios_sql,
 )
+from plantshift.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql
 
 
@@ -59,3 +60,15 @@ def test_monthly_demand_is_stored_and_counted_in_bounded_tasks(spark, awkward, p
     assert dealt_by(plan_of(corrections.as_versions(lines))) == ["run"]
     assert dealt_by(plan_of(reports.monthly_demand(spark, awkward))) == ["year_month", "line_id"]
     assert_matches_sql(maintenance.refresh_monthly_demand(spark, awkward), awkward, maintenance_sql.RESTATED_DEMAND)
+
+
+def test_files_and_corrections_rewrite_the_orders_once_without_a_second_shuffle(spark, awkward, monkeypatch):
+    replace, rebalanced = VersionedTable.replace, []
+
+    def noted(table, *arguments, **options):
+        rebalanced.append(options.get("rebalance", True))
+        replace(table, *arguments, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace", noted)
+    assert_matches_sql(maintenance.refresh_recommendations(spark, awkward), awkward, maintenance_sql.CHANGED_PICKS)
+    assert rebalanced == [False, False]
