@@ -48,11 +48,9 @@ def clean_lines(
     without a date is acceptable and gets no ship date. Columns that play no part here pass through.
     """
     lines = order_lines.drop("ship_date", *_LOOKED_UP)
-    if drop_copies:
-        lines = lines.distinct()
     text = F.col("order_date")
     dated = lines.where(~is_bad_date(text)).withColumn("order_date", parse_day_first(text))
-    assigned = join_lookup(dated, network.assignments, ["product_name"], ["line_id"], key_source=order_lines)
+    assigned = join_lookup(dated, network.assignments, ["product_name"], ["line_id"], "inner", order_lines, drop_copies)
     return add_lead_time(network.locate(assigned).select(*lines.columns, *_LOOKED_UP), seed)
 
 

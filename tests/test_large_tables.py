@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from plantshift.operators import corrections, sizing
+from plantshift.operators import corrections, prepare, sizing
 from plantshift.plans import (
     maintenance,
     maintenance_sql,
@@ -14,8 +14,9 @@ from plantshift.plans import (
     scenarios,
     scenarios_sql,
 )
+from plantshift.plans.inputs import open_network
 from plantshift.sources.versioned import VersionedTable
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -72,3 +73,11 @@ def test_files_and_corrections_rewrite_the_orders_once_without_a_second_shuffle(
     monkeypatch.setattr(VersionedTable, "replace", noted)
     assert_matches_sql(maintenance.refresh_recommendations(spark, awkward), awkward, maintenance_sql.CHANGED_PICKS)
     assert rebalanced == [False, False]
+
+
+def test_cleaning_removes_copies_in_the_shuffle_of_its_join(spark, awkward, plan_of):
+    lines, network = spark.read.parquet(f"{awkward}/order_lines.parquet"), open_network(spark, awkward)
+    clean = prepare.clean_lines(lines.union(lines), network)
+    plan = plan_of(clean)
+    assert dealt_by(plan) == ["product_name"] and not re.search("hashpartitioning.*line_id", plan)
+    assert_same_rows(clean, prepare.clean_lines(lines.distinct(), network, drop_copies=False))
