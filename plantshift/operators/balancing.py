@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantshift.operators.ranking import add_up_slices
 from plantshift.operators.recommend import rank_factories
 from plantshift.operators.scenarios import comparable
-from plantshift.sources.scratch import checkpoint
+from plantshift.sources.scratch import stage, successive_tables
 
 # Bidders of one size class queue in this many slices, so that a popular factory's queue is shared work.
 QUEUE_SLICES = 1024
@@ -20,25 +20,22 @@ def balance_load(what_if: DataFrame, sites: DataFrame) -> DataFrame:
     """One ``assigned_factory`` per product, such that no cap is exceeded and no product could still do better alone.
 
     All products bid at once, again and again, until nothing moves. Every move raises a product's score, so this
-    ends; in practice it takes about ten passes, for a hundred products or a hundred thousand.
+    ends, though a large catalogue can take dozens of passes.
     """
-    plan = checkpoint(_present_plan(what_if))
-    loads = _loads(plan)[0]
-    factories = [row.factory for row in sites.collect()]
-    even_share = -(-sum(loads.values()) // max(len(factories), 1))
-    caps = {factory: max(loads.get(factory, 0), even_share) for factory in factories}
+    # A checkpoint would hand the planner's inferred constraints from pass to pass, and they multiply on the driver.
+    with successive_tables(what_if.sparkSession) as latest:
+        plan = latest(_present_plan(what_if))
+        loads = _loads(plan)[0]
+        factories = [row.factory for row in sites.collect()]
+        even_share = -(-sum(loads.values()) // max(len(factories), 1))
+        caps = {factory: max(loads.get(factory, 0), even_share) for factory in factories}
 
-    moved = bool(loads)
-    while moved:
-        plan = checkpoint(_bid_once(plan, {factory: cap - loads.get(factory, 0) for factory, cap in caps.items()}))
-        loads, moved = _loads(plan)
-    return plan.select(
-        "product_name",
-        "current_factory",
-        "line_count",
-        F.col("held.factory").alias("assigned_factory"),
-        "held.composite_score",
-    )
+        moved = bool(loads)
+        while moved:
+            plan = latest(_bid_once(plan, {factory: cap - loads.get(factory, 0) for factory, cap in caps.items()}))
+            loads, moved = _loads(plan)
+        assigned = F.col("held.factory").alias("assigned_factory")
+        return stage(plan.select("product_name", "current_factory", "line_count", assigned, "held.composite_score"))
 
 
 def _present_plan(what_if: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from plantshift.operators import recommend
+from plantshift.operators import balancing, recommend
 from plantshift.operators.models import FOREST, LINEAR
 from plantshift.plans import moves, moves_sql, recommendations, scenarios
 from plantshift.plans.inputs import open_orders
@@ -191,3 +191,15 @@ def test_nothing_is_balanced_without_orders(spark, empty):
 def test_merging_the_same_moves_again_changes_nothing(spark, awkward, warehouse):
     moves.apply_factory_moves(spark, awkward, warehouse)
     assert_matches_sql(moves.apply_factory_moves(spark, awkward, warehouse), awkward, moves_sql.MAPPING_AFTER_MOVES)
+
+
+def test_a_balancing_pass_inherits_no_planner_state_from_the_one_before(spark, awkward, monkeypatch):
+    bid_once, inherited = balancing._bid_once, []
+
+    def noted(plan, room):
+        inherited.append(plan._jdf.queryExecution().analyzed().constraints().size())
+        return bid_once(plan, room)
+
+    monkeypatch.setattr(balancing, "_bid_once", noted)
+    moves.balance_factory_load(spark, awkward)
+    assert len(inherited) > 1 and not any(inherited)
