@@ -1,14 +1,17 @@
 """Forests and boosted trees for large training sets, grown level by level from histograms that Spark adds up.
 
-MLlib keeps several objects per row, and visits every row for every level of every tree. Here rows are packed into
-blocks of small integers, and only those on the lighter side of a split are counted again. Every row takes part.
+MLlib keeps several objects per row, and visits every row for every level of every tree. Here equal rows are merged and
+packed into blocks, rows that agree in the most telling inputs move through a tree together, and only those on the
+lighter side of a split are counted again. Every row takes part.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +21,31 @@ from pyspark.sql import functions as F
 
 from plantshift.operators.features import LABEL
 from plantshift.operators.joins import join_register
+from plantshift.operators.sizing import deal
+from plantshift.operators.tree_blocks import (
+    MOST_COPIES,
+    Layout,
+    add_cells,
+    filled_cells,
+    forest_histograms,
+    pack_block,
+    piece_histograms,
+    poisson_quantiles,
+    settle_worker,
+    subtract_trees,
+    unpack_block,
+)
 from plantshift.operators.tree_nodes import (
     NODE,
     add_leaves,
+    best_splits,
     deepen,
     error_removed,
-    histograms,
+    join_trees,
     lookup_tables,
     means,
     nodes_to_count,
-    rows_at,
+    whole_box,
 )
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import interim_tables, successive_tables
@@ -35,8 +53,13 @@ from plantshift.sources.tables import small_table
 
 ROWS_PER_BLOCK = 200_000
 ROUNDS_PER_CHECKPOINT = 20
+# In between, jobs take the latest trees off the cached residuals themselves, which is cheaper than caching anew.
+ROUNDS_PER_CACHE = 5
 # Residuals are whole multiples of this. Their sums are then exact, and so the same in any order.
 RESIDUAL_UNIT = 2.0**-24
+# Inputs lead for as long as their runs, and the cells of one histogram per run, stay within these bounds.
+MOST_RUNS = 4096
+MOST_CELLS = 1 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,145 +127,209 @@ class Ensemble:
 
 
 def grow_forest(binned: DataFrame, edges: dict[str, list[float]], count: int, max_depth: int, seed: int) -> Ensemble:
-    """A forest on rows with ``LABEL``, a ``ticket`` hashed from the row, and a bin number for each of ``edges``.
+    """A forest on rows with ``LABEL`` and a bin number for each of ``edges``.
 
     One job adds a level to all trees: each block gives its histograms, and a shuffle by tree adds them up and splits
-    the nodes. A tree draws every row a Poisson number of times, from a seed for that tree and block.
+    the nodes. A tree draws every row a Poisson number of times. Such draws add up, so equal rows share one.
     """
     spark, starts = binned.sparkSession, _starts(edges.values())
-    unpack, width = _unpacking(starts), starts[-1]
-    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-    poisson = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-
-    def count_level(trees: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            bins, sums = unpack(block)
-            for number, tree in enumerate(trees.value):
-                bits = np.random.PCG64([seed, number, block["block"]]).random_raw(len(sums) // 4 + 1)
-                draws = poisson.take(bits.view(np.uint16)[: len(sums)])
-                cells, totals = histograms(tree, depth, bins, sums, width, draws)
-                yield pa.record_batch({"tree": [number], "cells": [cells.tobytes()], "sums": [totals.tobytes()]})
+    width, quantiles = starts[-1], poisson_quantiles()
+    factors = np.random.PCG64(seed).random_raw(count) | np.uint64(1)
+
+    def count_level(routes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            if found := list(forest_histograms(layout, unpack_block(packed), *routes.value)):
+                yield pa.record_batch(list(map(pa.array, zip(*found))), ["tree", "cells", "sums"])
 
     def split_level(trees: Broadcast, depth: int, parts: Iterator[Row]) -> Iterator[tuple]:
         for number, own in groupby(parts, lambda part: part.tree):
             tree = trees.value[number]
             tables = np.zeros((2, len(nodes_to_count(tree, depth)), width), complex)
             for part in own:
-                cells, sums = np.frombuffer(part.cells, np.intp), np.frombuffer(part.sums, complex)
-                np.add.at(tables[int(part.of_parents)].reshape(-1), cells, sums)
+                add_cells(tables[int(part.of_parents)], part.cells, part.sums)
             tree, table = deepen(tree, depth, *tables, starts)
-            cells = np.flatnonzero(table.real if depth + 1 < max_depth else [])
-            yield number, cells.tobytes(), table.ravel()[cells].tobytes(), True, tree.tobytes()
-
+            table = table if depth + 1 < max_depth else table[:0]
+            yield number, *filled_cells(table, np.arange(len(table))), True, tree.tobytes()
+
+    equal = deal(binned, *edges).groupBy(*edges, LABEL).agg(F.count("*").alias("copies"))
+    merged = equal.withColumn("rest", F.explode(F.sequence("copies", F.lit(1), F.lit(-MOST_COPIES)))).select(
+        *edges,
+        F.least("rest", F.lit(MOST_COPIES)).alias("weight"),
+        F.col(LABEL).alias("total"),
+        F.xxhash64(*edges, LABEL, "rest").alias("ticket"),
+    )
     trees, level = [np.zeros(1, NODE)] * count, None
     with interim_tables(spark) as interim, successive_tables(spark) as latest:
-        placed, block_count = _place_alike(interim(binned), list(edges))
-        blocks = _pack(placed.withColumn("weight", F.lit(1)), edges, block_count).checkpoint()
+        layout, _, blocks = _pack(interim(merged), edges, F.col("weight") * F.col("total"))
+        blocks = blocks.checkpoint()
         for depth in range(max_depth):
             shared = spark.sparkContext.broadcast(trees)
-            parts = blocks.mapInArrow(partial(count_level, shared, depth), "tree long, cells binary, sums binary")
+            routes = spark.sparkContext.broadcast((join_trees(trees), _places(trees, depth), factors, quantiles))
+            parts = blocks.mapInArrow(partial(count_level, routes), "tree long, cells binary, sums binary")
             parts = parts.withColumn("of_parents", F.lit(False))
             parts = parts.union(level.drop("nodes")) if depth else parts
-            tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
+            tasks = min(count, spark.sparkContext.defaultParallelism)
             by_tree = parts.repartitionById(tasks, F.col("tree").cast("int")).sortWithinPartitions("tree")
             grown = by_tree.rdd.mapPartitions(partial(split_level, shared, depth))
             level = latest(grown.toDF("tree long, cells binary, sums binary, of_parents boolean, nodes binary"))
             trees = [np.frombuffer(nodes, NODE) for _, nodes in sorted(level.select("tree", "nodes").collect())]
             shared.destroy()
+            routes.destroy()
     return Ensemble(list(edges.values()), trees, [1.0] * count, count)
 
 
 def grow_boosted(binned: DataFrame, edges: dict[str, list[float]], count: int, max_depth: int, rate: float) -> Ensemble:
     """Boosted trees on rows with ``LABEL`` and a bin number for each of ``edges``. The first tree has weight 1.
 
-    Rows with equal bins are merged. Each level of each tree is one short job over their cached residuals, with one
-    task per core, which returns at most a histogram per pair of nodes.
+    Rows with equal bins are merged. Short jobs over their cached residuals, with at most one task per core, return
+    histograms per run. Only a split on a trailing input calls for another job.
     """
-    spark, starts = binned.sparkSession, _starts(edges.values())
-    tasks, width, unit = spark.sparkContext.defaultParallelism, starts[-1], RESIDUAL_UNIT
-
-    def count_level(tree: np.ndarray, depth: int, blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-        table = np.zeros((len(nodes_to_count(tree, depth)), width), complex)
-        for bins, sums in blocks:
-            np.add.at(table.reshape(-1), *histograms(tree, depth, bins, sums, width))
-        yield table
-
-    def subtract(tree: np.ndarray, weight: float, block: tuple) -> tuple:
-        bins, sums = block
-        leaves, fitted = np.flatnonzero(tree["left"] == 0), np.zeros(len(sums))
-        values = np.rint(weight * means(tree[leaves]) / unit) * unit
-        for place, rows in rows_at(tree, leaves, bins, np.ones(len(sums), bool)):
-            fitted[rows] = values[place]
-        return bins, sums - 1j * (fitted * sums.real)
-
-    def grow(residuals: RDD) -> np.ndarray:
-        tree, parents = np.zeros(1, NODE), None
-        for depth in range(max_depth):
-            if len(nodes_to_count(tree, depth)):
-                counted = sum(residuals.mapPartitions(partial(count_level, tree, depth)).collect())
-                tree, parents = deepen(tree, depth, counted, parents, starts)
-        return tree
+    spark, weights = binned.sparkSession, [1.0] + [rate] * (count - 1)
 
-    weights = [1.0] + [rate] * (count - 1)
     with interim_tables(spark) as interim:
-        merged = interim(binned.groupBy(*edges).agg(F.sum(LABEL).alias(LABEL), F.count("*").alias("weight")))
-        block_count = tasks * math.ceil(merged.count() / (tasks * ROWS_PER_BLOCK))
-        blocks = _pack(merged.withColumn("block", F.pmod(F.hash(*edges), F.lit(block_count))), edges, tasks)
-        residuals = blocks.rdd.map(_unpacking(starts)).persist(StorageLevel.MEMORY_AND_DISK)
-        residuals.checkpoint()
-        trees = [grow(residuals)]
-        for weight in weights[:-1]:
-            earlier = residuals
-            residuals = earlier.map(partial(subtract, trees[-1], weight)).persist(StorageLevel.MEMORY_AND_DISK)
-            if len(trees) % ROUNDS_PER_CHECKPOINT == 0:
+        merged = deal(binned, *edges).groupBy(*edges).agg(F.count("*").alias("weight"), F.sum(LABEL).alias("total"))
+        layout, boxes, blocks = _pack(interim(merged), edges, F.col("total"), spark.sparkContext.defaultParallelism)
+        cached = blocks.rdd.map(unpack_block).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.checkpoint()
+        trees, values = [_grow_tree(cached, layout, boxes, max_depth)], []
+        for done, weight in enumerate(weights[:-1], 1):
+            values.append(np.rint(weight * means(trees[-1]) / RESIDUAL_UNIT) * RESIDUAL_UNIT)
+            latest = trees[-len(values) :]
+            steps = join_trees(latest), np.concatenate([tree["weight"] for tree in latest]), np.concatenate(values)
+            residuals = cached.map(partial(subtract_trees, layout, *steps))
+            if cached.isCheckpointed():
+                # Tasks follow the cache, even if it came to lie on one executor. From the files they spread out anew.
+                cached.unpersist(blocking=True)
+            if not cached.is_cached or len(values) == ROUNDS_PER_CACHE or done % ROUNDS_PER_CHECKPOINT == 0:
+                residuals.persist(StorageLevel.MEMORY_AND_DISK)
+            if done % ROUNDS_PER_CHECKPOINT == 0:
                 residuals.checkpoint()
-            trees.append(grow(residuals))
-            earlier.unpersist()
-        residuals.unpersist()
+            trees.append(_grow_tree(residuals, layout, boxes, max_depth))
+            if residuals.is_cached:
+                cached.unpersist()
+                cached, values = residuals, []
+        cached.unpersist()
     return Ensemble(list(edges.values()), trees, weights)
 
 
-def _place_alike(binned: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """Give stored rows a ``block`` that depends only on their values, and count the blocks.
-
-    Rows are lined up by the two inputs that say most about the label, so a block reaches few of a tree's deep nodes
-    and has few histograms to send. Rows that agree in both are spread over their stretch by their ``ticket``.
-    """
-    cells = binned.select(F.posexplode(F.array(*columns)).alias("input", "bin"), LABEL).groupBy("input", "bin")
+class _Node(NamedTuple):
+    """A node of a growing tree, with the runs that meet its box. The children of number n are 2n and 2n + 1."""
+
+    number: int
+    box: np.ndarray
+    runs: np.ndarray
+
+
+def _grow_tree(blocks: RDD, layout: Layout, run_boxes: np.ndarray, max_depth: int) -> np.ndarray:
+    """Split nodes as far as their histograms per run allow, then fetch all missing ones in one job, and go on."""
+    root = _Node(1, whole_box(layout.starts), np.arange(len(run_boxes), dtype=np.int32))
+    known, sums, splits = [(root, *_count_runs(blocks, layout, [root]))], {}, {}
+    while known:
+        waiting = []
+        while known:
+            node, table = known.pop()
+            histogram = layout.histograms(table, run_boxes[node.runs], np.zeros(1, int))
+            (sums[node.number],), _, cuts, sides = best_splits(histogram, layout.starts)
+            if not (len(cuts) and max_depth):
+                continue
+            column, cut = bisect_right(layout.starts, cuts[0]) - 1, cuts[0]
+            left, right = (_Node(2 * node.number + side, node.box.copy(), node.runs) for side in (0, 1))
+            left.box[column, 1], right.box[column, 0] = cut, cut + 1
+            splits[node.number], (sums[left.number], sums[right.number]) = (column, cut), sides[0]
+            if node.number.bit_length() == max_depth:
+                continue
+            if column in layout.leading:
+                goes_left = run_boxes[node.runs, column, 0] <= cut
+                for child, own in ((left, goes_left), (right, ~goes_left)):
+                    known.append((child._replace(runs=node.runs[own]), table[own]))
+            else:
+                waiting.append((*sorted((left, right), key=lambda child: sums[child.number].real), table))
+        counted = _count_runs(blocks, layout, [lighter for lighter, _, _ in waiting]) if waiting else []
+        for (lighter, heavier, table), part in zip(waiting, counted):
+            known += [(lighter, part), (heavier, table - part)]
+    places = {number: place for place, number in enumerate(sorted(sums))}
+    tree = np.zeros(len(places), NODE)
+    for number, place in places.items():
+        (column, cut), total = splits.get(number, (0, 0)), sums[number]
+        tree[place] = column, number.bit_length() - 1, cut, places.get(2 * number, 0), total.real, total.imag
+    return tree
+
+
+def _count_runs(blocks: RDD, layout: Layout, nodes: Sequence[_Node]) -> list[np.ndarray]:
+    """For each node, a table of its runs by trailing bin."""
+    runs, lengths = np.concatenate([node.runs for node in nodes]), [len(node.runs) for node in nodes]
+    boxes = np.array([node.box for node in nodes])
+
+    def count(block: dict) -> tuple[bytes, bytes]:
+        settle_worker()
+        return piece_histograms(layout, block, runs, boxes.repeat(lengths, axis=0))
+
+    table = np.zeros((len(runs), layout.width), complex)
+    for cells, sums in blocks.map(count).collect():
+        add_cells(table, cells, sums)
+    return np.split(table, np.cumsum(lengths[:-1], dtype=int))
+
+
+def _places(trees: Sequence[np.ndarray], depth: int) -> np.ndarray:
+    """For the nodes of all trees in turn, their place among their tree's ``nodes_to_count``, or -1."""
+    places = [np.full(len(tree), -1, np.int32) for tree in trees]
+    for own, tree in zip(places, trees):
+        counted = nodes_to_count(tree, depth)
+        own[counted] = np.arange(len(counted))
+    return np.concatenate(places)
+
+
+def _leading_inputs(rows: DataFrame, edges: dict[str, list[float]], label_sum: Column) -> list[int]:
+    """The inputs that say most about the label, as many as form few enough runs. The choice affects speed alone."""
+    columns, sizes = list(edges), np.diff(_starts(edges.values()))
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("input", "bin"), "weight", label_sum.alias("total"))
     explained = np.zeros(len(columns))
-    for column, _, total, rows in sorted(cells.agg(F.sum(LABEL), F.count("*")).collect()):
-        explained[column] += total**2 / rows
-    leading = [columns[column] for column in np.argsort(-explained, kind="stable")[:2]]
-    lined_up = binned.withColumn("stretch", F.shiftleft(F.col(leading[0]).cast("long"), 32) + F.col(leading[-1]))
-    keys, lengths = zip(*sorted(lined_up.groupBy("stretch").count().collect()))
-    listed = zip(keys, lengths, accumulate(lengths, initial=0))
-    stretches = small_table(binned.sparkSession, listed, "stretch long, length long, start long")
-    blocks = math.ceil(sum(lengths) / ROWS_PER_BLOCK)
-    block = F.expr(f"cast((start + pmod(ticket, length)) * {blocks} div {sum(lengths)} AS int)")
-    return join_register(lined_up, stretches, "stretch").withColumn("block", block), blocks
-
-
-def _pack(rows: DataFrame, edges: dict[str, list[float]], tasks: int) -> DataFrame:
-    """One row per ``block``, with the bins and the ``weight`` and ``LABEL`` of its rows in sorted order."""
-    columns, starts = [*edges, "weight", LABEL], _starts(edges.values())
+    for column, _, total, weight in sorted(cells.groupBy("input", "bin").sum("total", "weight").collect()):
+        explained[column] += total**2 / weight
+    order = np.argsort(-explained, kind="stable").tolist()
+    for length in range(1, len(order)):
+        most = min(MOST_RUNS, MOST_CELLS // sizes[order[length:]].sum())
+        runs = rows.select(*(columns[column] for column in order[:length])).distinct()
+        if math.prod(sizes[order[:length]].tolist()) > most and runs.count() > most:
+            return order[: length - 1]
+    return order[:-1]
+
+
+def _pack(
+    rows: DataFrame, edges: dict[str, list[float]], label_sum: Column, most_tasks: float = math.inf
+) -> tuple[Layout, np.ndarray, DataFrame]:
+    """Pack stored, distinct rows that have a ``weight``, a ``total`` and maybe a ``ticket``, one block to a row.
+
+    The layout and the box of each run are returned with the blocks. Runs are lined up by their leading inputs, so a
+    block reaches few of a tree's deep nodes and has few histograms to send. A long run is spread over several blocks.
+    """
+    spark, columns, starts = rows.sparkSession, list(edges), _starts(edges.values())
+    leading = _leading_inputs(rows, edges, label_sum)
+    keyed = rows.withColumn("key", F.array(*(columns[column] for column in leading)).cast("array<int>"))
+    keys, lengths, weights = zip(*sorted(keyed.groupBy("key").agg(F.count("*"), F.max("weight")).collect()))
+    layout = Layout(starts, leading, max(weights), "ticket" in rows.columns)
+    boxes = np.tile(whole_box(starts), (len(keys), 1, 1))
+    boxes[:, leading] = boxes[:, leading, :1] + np.array(keys, int)[..., None]
+
+    # However short, a run takes as long as some hundreds of rows.
+    *firsts, end = accumulate((length + ROWS_PER_BLOCK // 400 for length in lengths), initial=0)
+    cores, count = spark.sparkContext.defaultParallelism, math.ceil(end / ROWS_PER_BLOCK)
+    count = count if count < cores else cores * math.ceil(count / cores)
+    listed = zip(keys, range(len(keys)), lengths, firsts)
+    runs = small_table(spark, listed, "key array<int>, run int, length long, first long")
+    block = F.expr(f"cast((first + pmod(xxhash64({', '.join(rows.columns)}), length)) * {count} div {end} AS int)")
+    placed = join_register(keyed, runs, "key").select(block.alias("block"), "run", *rows.columns)
+    fields = [name for name in rows.columns if name not in edges]
 
     def pack(block: pa.Table) -> pa.Table:
-        ordered = block.sort_by([(name, "ascending") for name in columns])
-        *numbers, weights, totals = (ordered[name].to_numpy() for name in columns)
-        bins = (np.stack(numbers) + np.array(starts[:-1])[:, None]).astype(np.min_scalar_type(starts[-1]))
-        sums = weights + 1j * totals
-        return pa.table({"block": block["block"][:1], "bins": [bins.tobytes()], "sums": [sums.tobytes()]})
-
-    by_block = rows.select("block", *columns).repartitionById(tasks, "block").groupBy("block")
-    return by_block.applyInArrow(pack, "block int, bins binary, sums binary")
-
-
-def _unpacking(starts: Sequence[int]) -> Callable:
-    def unpack(block: Row | dict) -> tuple[np.ndarray, np.ndarray]:
-        bins = np.frombuffer(block["bins"], np.min_scalar_type(starts[-1]))
-        return bins.reshape(len(starts) - 1, -1), np.frombuffer(block["sums"], complex)
-
-    return unpack
+        ordered = block.sort_by("run")
+        bins = np.stack([ordered[name].to_numpy() for name in columns])
+        values = {name: ordered[name].to_numpy() for name in fields}
+        packed = pack_block(layout, ordered["run"].to_numpy(), bins, values)
+        return pa.table({name: [content] for name, content in packed.items()})
+
+    by_block = placed.repartitionById(min(count, most_tasks), "block").groupBy("block")
+    return layout, boxes, by_block.applyInArrow(pack, "runs binary, bounds binary, boxes binary, words binary")
 
 
 def _binning(edges: Sequence[Sequence[float]]) -> Callable:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
@@ -83,15 +83,15 @@ class Bins:
         bucketizer = Bucketizer(splitsArray=splits, inputCols=list(self.edges), outputCols=self.columns)
         return bucketizer, VectorAssembler(inputCols=self.columns, outputCol="features")
 
-    def apply(self, train: DataFrame, *extra: Column) -> DataFrame:
-        """The bin numbers, the label and any ``extra`` columns of each row.
+    def apply(self, train: DataFrame) -> DataFrame:
+        """The bin numbers and the label of each row.
 
         Inputs with few bins come first. Rows sorted that way reach the same tree nodes one after another.
         """
         coarse_first = sorted(zip(map(len, self.edges.values()), self.columns))
         # New metadata drops the mark that would make MLlib treat bin numbers as unordered categories.
         numbers = (F.col(name).cast("int").alias(name, metadata={}) for _, name in coarse_first)
-        return self.steps()[0].transform(train).select(*numbers, LABEL, *extra)
+        return self.steps()[0].transform(train).select(*numbers, LABEL)
 
 
 @dataclass(frozen=True)
@@ -180,8 +180,8 @@ def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit
     How many groves run at once follows the cores, and has no effect on the trees.
     """
     if train.count() > MLLIB_ROWS:
-        binned = bins.apply(train, F.xxhash64(*train.columns).alias("ticket"))
-        return grow_forest(binned, bins.by_column, settings.forest_trees, settings.forest_depth, settings.seed)
+        sizes = settings.forest_trees, settings.forest_depth
+        return grow_forest(bins.apply(train), bins.by_column, *sizes, settings.seed)
     steps = bins.steps()
     rows = lay_out(train, steps[1], FOREST_ROWS_PER_TASK, prepare=bins.apply)
     starts = range(0, settings.forest_trees, TREES_PER_GROVE)

@@ -1,12 +1,13 @@
-"""What one task does with a regression tree and a block of binned rows.
+"""Regression trees over bins: where rows can go, how nodes split, and what the leaves add up to.
 
 A tree is an array of ``NODE`` in level order; a right child follows its ``left`` sibling. The bins of all inputs are
 numbered through, input ``i`` having those from ``starts[i]`` up to ``starts[i + 1]``. ``bins`` has one line per input
-and one column per row. A weight and its weighted label travel as one complex number, so one addition sums both.
+and one column per row. A box gives the lowest and the highest bin of each input. A weight and its weighted label
+travel as one complex number, so one addition sums both.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NODE = np.dtype([("input", "i2"), ("depth", "i2"), ("cut", "i4"), ("left", "i4"), ("weight", "f8"), ("total", "f8")])
 # Two sides whose means differ by less than this differ by rounding alone.
 LEAST_STEP = 1e-7
-# Rows are copied out once a node holds less than this share of those under its mask.
-_SPARSE_SHARE = 0.125
+_NODES_AT_ONCE = 32
 _MASK_BITS = 32
 _MASKED_ROWS = 256
 
@@ -32,48 +32,58 @@ def nodes_to_count(tree: np.ndarray, depth: int) -> np.ndarray:
     return left + (tree["weight"][left + 1] < tree["weight"][left])
 
 
-def rows_at(tree: np.ndarray, leaves: np.ndarray, bins: np.ndarray, among: np.ndarray) -> Iterator[tuple]:
-    """For each of ``leaves`` that rows ``among`` a mask reach: its place in ``leaves``, and those rows' numbers."""
-    places = {leaf: place for place, leaf in enumerate(leaves.tolist())}
-    inputs, cuts, lefts = (tree[name].tolist() for name in ("input", "cut", "left"))
-    pending = [(0, bins, None, among)]
-    while pending:
-        node, part, numbers, mask = pending.pop()
-        if not (lefts[node] or node in places) or not (count := np.count_nonzero(mask)):
-            continue
-        if not lefts[node] or count < _SPARSE_SHARE * len(mask):
-            chosen = mask.nonzero()[0]
-            numbers = chosen if numbers is None else numbers[chosen]
-            if not lefts[node]:
-                yield places[node], numbers
-                continue
-            part, mask = part.take(chosen, axis=1), np.ones(count, bool)
-        goes_left = (part[inputs[node]] <= cuts[node]) & mask
-        pending += [(lefts[node], part, numbers, goes_left), (lefts[node] + 1, part, numbers, mask ^ goes_left)]
-
-
-def histograms(
-    tree: np.ndarray, depth: int, bins: np.ndarray, sums: np.ndarray, width: int, draws: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The filled cells, and their sums, of a table of ``nodes_to_count`` by bin. Rows count ``draws`` times."""
-    among = np.ones(len(sums), bool) if draws is None else draws > 0
-    reached = dict(rows_at(tree, nodes_to_count(tree, depth), bins, among))
-    table = np.zeros(len(reached) * width, complex)
-    if reached:
-        rows = np.concatenate(list(reached.values()))
-        lines = np.repeat(np.arange(len(reached)) * width, list(map(len, reached.values())))
-        # An unpickled array has its own copy of the data type, with which ``add.at`` is many times slower.
-        added = np.frombuffer(sums[rows] if draws is None else sums[rows] * draws[rows], complex)
-        for column in bins:
-            np.add.at(table, lines + column.take(rows), added)
-    filled = (table.real > 0).nonzero()[0]
-    return np.array(list(reached), np.intp)[filled // width] * width + filled % width, table[filled]
+def whole_box(starts: Sequence[int]) -> np.ndarray:
+    return np.array([(start, end - 1) for start, end in pairwise(starts)], np.int32)
+
+
+def join_trees(trees: Sequence[np.ndarray]) -> tuple:
+    """The roots, inputs, cuts and left children of trees whose nodes are numbered through."""
+    roots = np.cumsum([0, *map(len, trees[:-1])], dtype=np.int32)
+    lefts = np.concatenate([np.where(tree["left"], tree["left"] + root, 0) for tree, root in zip(trees, roots)])
+    return roots, *(np.concatenate([tree[name] for tree in trees]) for name in ("input", "cut")), lefts
+
+
+def reach(joined: tuple, boxes: np.ndarray) -> list[np.ndarray]:
+    """Every meeting of a leaf with one of ``boxes``: the leaf, the number of the box, and the box that they share."""
+    roots, inputs, cuts, lefts = joined
+    nodes, owners = np.repeat(roots, len(boxes)), np.tile(np.arange(len(boxes)), len(roots))
+    boxes, found = boxes.take(owners, axis=0), []
+    while len(nodes):
+        column, cut, left = inputs[nodes], cuts[nodes], lefts[nodes]
+        ends = np.flatnonzero(left == 0)
+        found.append((nodes[ends], owners[ends], boxes.take(ends, axis=0)))
+        low, high = boxes[np.arange(len(nodes)), column].T
+        below, above = np.flatnonzero((left > 0) & (low <= cut)), np.flatnonzero((left > 0) & (high > cut))
+        both = np.concatenate([below, above])
+        nodes, owners, boxes = np.concatenate([left[below], left[above] + 1]), owners[both], boxes.take(both, axis=0)
+        boxes[np.arange(len(below)), column[below], 1] = np.minimum(high, cut)[below]
+        boxes[np.arange(len(below), len(both)), column[above], 0] = np.maximum(low, cut + 1)[above]
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def best_splits(table: np.ndarray, starts: Sequence[int]) -> list[np.ndarray]:
+    """Where a cut removes most squared error from each histogram; ties go to the first input and lowest bin.
+
+    Returns each histogram's sum, the numbers of those worth a split, their cuts, and the sums of their two sides.
+    """
+    found = []
+    for first in range(0, len(table), _NODES_AT_ONCE):
+        part = table[first : first + _NODES_AT_ONCE]
+        below = np.hstack([part[:, start:end].cumsum(axis=1) for start, end in pairwise(starts)])
+        above = below[:, -1:] - below
+        steps = below.imag / np.maximum(below.real, 1) - above.imag / np.maximum(above.real, 1)
+        gains = below.real * above.real * steps**2 * (np.abs(steps) > LEAST_STEP)
+        split = np.flatnonzero(gains.max(axis=1) > 0)
+        cuts = gains.argmax(axis=1)[split]
+        sides = np.column_stack([below[split, cuts], above[split, cuts]])
+        found.append((below[:, -1].copy(), first + split, cuts, sides))
+    return [np.concatenate(parts) for parts in zip(*found)]
 
 
 def deepen(
     tree: np.ndarray, depth: int, counted: np.ndarray, parents: np.ndarray, starts: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Split each node at a depth where that removes most squared error; ties go to the first input and lowest bin.
+    """Give the nodes at a depth their ``best_splits``.
 
     ``counted`` and ``parents`` are the histograms of ``nodes_to_count`` and of their parents. The histograms of the
     nodes that were split are returned with the tree.
@@ -84,16 +94,11 @@ def deepen(
     if depth:
         table = np.repeat(parents - counted, 2, axis=0)
         table[nodes_to_count(tree, depth) - level[0]] = counted
-    below = np.hstack([table[:, start:end].cumsum(axis=1) for start, end in pairwise(starts)])
-    above = below[:, -1:] - below
-    tree["weight"][level], tree["total"][level] = below[:, -1].real, below[:, -1].imag
-    steps = below.imag / np.maximum(below.real, 1) - above.imag / np.maximum(above.real, 1)
-    gains = below.real * above.real * steps**2 * (np.abs(steps) > LEAST_STEP)
-    split = np.flatnonzero(gains.max(axis=1) > 0)
-    cuts = gains.argmax(axis=1)[split]
+    sums, split, cuts, sides = best_splits(table, starts)
+    tree["weight"][level], tree["total"][level] = sums.real, sums.imag
     tree["input"][level[split]], tree["cut"][level[split]] = np.searchsorted(starts, cuts, "right") - 1, cuts
     tree["left"][level[split]] = len(tree) + 2 * np.arange(len(split))
-    sides = np.column_stack([below[split, cuts], above[split, cuts]]).ravel()
+    sides = sides.ravel()
     children = np.zeros(len(sides), NODE)
     children["depth"], children["weight"], children["total"] = depth + 1, sides.real, sides.imag
     return np.concatenate([tree, children]), table[split]

@@ -96,3 +96,24 @@ def test_packed_attributions_equal_those_of_scored_mixes_without_multiplying_row
     assert_same_rows(explained, attribute(rows.where("id < 200"), ["id"], by_mixes, typical))
     explained.explain()
     assert "Generate" not in capsys.readouterr().out
+
+
+def test_boosting_needs_one_job_for_a_tree_that_splits_on_leading_inputs(spark, rows, bins):
+    exact, context, jobs = rows.withColumn(LABEL, F.expr("a * b")), spark.sparkContext, []
+    for depth in (1, 5):
+        context.setJobGroup(f"depth {depth}", "boosting")
+        fitted = fit_boosting(exact, bins, replace(SETTINGS, boosting_trees=1, boosting_depth=depth))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert fitted.trees[0]["depth"].max() == 5 and jobs[1] <= jobs[0] + 1
+
+
+@pytest.mark.parametrize("fit", [fit_forest, fit_boosting])
+def test_trees_do_not_depend_on_which_inputs_lead(rows, bins, monkeypatch, fit):
+    settings = replace(SETTINGS, forest_trees=10, forest_depth=3, boosting_trees=9, boosting_depth=4)
+    noisy = rows.withColumn(LABEL, F.expr(f"{LABEL} + if(c > 8, 5 * (a - 2), 0)"))
+    monkeypatch.setattr(ensembles, "ROUNDS_PER_CHECKPOINT", 20)
+    in_runs = fit(noisy, bins, settings)
+    monkeypatch.setattr(ensembles, "MOST_RUNS", 1)
+    monkeypatch.setattr(ensembles, "ROUNDS_PER_CACHE", 1)
+    np.testing.assert_array_equal(np.concatenate(fit(noisy, bins, settings).trees), np.concatenate(in_runs.trees))
