@@ -37,16 +37,15 @@ from plantshift.operators.tree_blocks import (
 )
 from plantshift.operators.tree_nodes import (
     NODE,
-    add_leaves,
     best_splits,
     deepen,
     error_removed,
     join_trees,
-    lookup_tables,
     means,
     nodes_to_count,
     whole_box,
 )
+from plantshift.operators.tree_scores import add_leaves, large_batches, lookup_tables
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import interim_tables, successive_tables
 from plantshift.sources.tables import small_table
@@ -64,21 +63,26 @@ MOST_CELLS = 1 << 20
 
 @dataclass(frozen=True, eq=False)
 class Ensemble:
-    """Trees over the bins between ``edges``. A prediction is the weighted sum of their leaves over ``divisor``."""
+    """Trees over the bins between ``edges``. A prediction is the weighted sum of their leaves over ``divisor``.
+
+    Rows that agree in the ``leading`` inputs are scored together. Which those are has no effect on a prediction.
+    """
 
     edges: list[list[float]]
     trees: list[np.ndarray]
     weights: list[float]
     divisor: int = 1
+    leading: Sequence[int] = ()
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         tables, binned = self._tables, _binning(self.edges)
 
         @F.arrow_udf("double")
-        def total(*columns: pa.Array) -> pa.Array:
-            return pa.array(add_leaves(tables.value, binned(columns)))
+        def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for values in large_batches(batch.flatten() for batch in batches):
+                yield pa.array(add_leaves(tables.value, binned(values)))
 
-        return rows.withColumn("prediction", total(*_as_doubles(inputs)) / self.divisor)
+        return rows.withColumn("prediction", total(_as_doubles(inputs)) / self.divisor)
 
     def blend(self, inputs: Sequence[str], others: Sequence[float], mixes: Sequence[int], shares: np.ndarray) -> Column:
         """An array of weighted sums of a row's predictions under ``mixes``; ``shares`` has the weights of each mix.
@@ -89,14 +93,15 @@ class Ensemble:
         stand_ins = binned([[value] for value in others])
 
         @F.arrow_udf("array<double>")
-        def blended(*columns: pa.Array) -> pa.Array:
-            bins, sums = binned(columns), np.zeros((len(columns[0]), shares.shape[1]))
-            for mix, weights in zip(mixes, shares, strict=True):
-                is_own = mix >> np.arange(len(bins))[:, None] & 1
-                sums += np.outer(add_leaves(tables.value, np.where(is_own, bins, stand_ins)) / divisor, weights)
-            return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+        def blended(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for values in large_batches(batch.flatten() for batch in batches):
+                bins, sums = binned(values), np.zeros((values.shape[1], shares.shape[1]))
+                for mix, weights in zip(mixes, shares, strict=True):
+                    is_own = mix >> np.arange(len(bins))[:, None] & 1
+                    sums += np.outer(add_leaves(tables.value, np.where(is_own, bins, stand_ins)) / divisor, weights)
+                yield pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
 
-        return blended(*_as_doubles(inputs))
+        return blended(_as_doubles(inputs))
 
     def importances(self) -> list[float]:
         """Each input's share of the squared error that the splits remove; all 0 if nothing was worth a split."""
@@ -108,7 +113,8 @@ class Ensemble:
         numbered = table.append_column("tree", pa.array(range(len(self.trees))))
         location.spark.createDataFrame(numbered).write.parquet(str(location / "trees"), "overwrite")
         cuts = [edges[1:-1] for edges in self.edges]
-        (location / "ensemble.json").write_json({"cuts": cuts, "weights": self.weights, "divisor": self.divisor})
+        saved = {"cuts": cuts, "weights": self.weights, "divisor": self.divisor, "leading": list(self.leading)}
+        (location / "ensemble.json").write_json(saved)
 
     @classmethod
     def load(cls, location: Location) -> "Ensemble":
@@ -118,12 +124,13 @@ class Ensemble:
         for name in NODE.names:
             for tree, field in zip(trees, table[name]):
                 tree[name] = field.values.to_numpy()
-        return cls([[-math.inf, *cuts, math.inf] for cuts in saved["cuts"]], trees, saved["weights"], saved["divisor"])
+        edges = [[-math.inf, *cuts, math.inf] for cuts in saved["cuts"]]
+        return cls(edges, trees, saved["weights"], saved["divisor"], saved.get("leading", ()))
 
     @cached_property
     def _tables(self) -> Broadcast:
         context = SparkSession.active().sparkContext
-        return context.broadcast(lookup_tables(self.trees, self.weights, _starts(self.edges)))
+        return context.broadcast(lookup_tables(self.trees, self.weights, _starts(self.edges), self.leading))
 
 
 def grow_forest(binned: DataFrame, edges: dict[str, list[float]], count: int, max_depth: int, seed: int) -> Ensemble:
@@ -175,7 +182,7 @@ def grow_forest(binned: DataFrame, edges: dict[str, list[float]], count: int, ma
             trees = [np.frombuffer(nodes, NODE) for _, nodes in sorted(level.select("tree", "nodes").collect())]
             shared.destroy()
             routes.destroy()
-    return Ensemble(list(edges.values()), trees, [1.0] * count, count)
+    return Ensemble(list(edges.values()), trees, [1.0] * count, count, layout.leading)
 
 
 def grow_boosted(binned: DataFrame, edges: dict[str, list[float]], count: int, max_depth: int, rate: float) -> Ensemble:
@@ -209,7 +216,7 @@ def grow_boosted(binned: DataFrame, edges: dict[str, list[float]], count: int, m
                 cached.unpersist()
                 cached, values = residuals, []
         cached.unpersist()
-    return Ensemble(list(edges.values()), trees, weights)
+    return Ensemble(list(edges.values()), trees, weights, leading=layout.leading)
 
 
 class _Node(NamedTuple):
@@ -337,7 +344,7 @@ def _binning(edges: Sequence[Sequence[float]]) -> Callable:
     cuts, starts = [np.array(own[1:-1]) for own in edges], _starts(edges)
 
     def binned(columns: Sequence) -> np.ndarray:
-        values = np.array([np.asarray(column) for column in columns], float)
+        values = np.asarray(columns, float)
         if np.isnan(values).any():
             raise ValueError("A row that lacks a feature cannot be scored.")
         return np.array([start + own.searchsorted(row, "right") for start, own, row in zip(starts, cuts, values)])
@@ -349,5 +356,5 @@ def _starts(edges: Iterable[Sequence[float]]) -> list[int]:
     return list(accumulate((len(own) - 1 for own in edges), initial=0))
 
 
-def _as_doubles(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("double") for name in names]
+def _as_doubles(names: Sequence[str]) -> Column:
+    return F.struct(*(F.col(name).cast("double") for name in names))

@@ -1,4 +1,4 @@
-"""Regression trees over bins: where rows can go, how nodes split, and what the leaves add up to.
+"""Regression trees over bins: where rows can go, and how nodes split.
 
 A tree is an array of ``NODE`` in level order; a right child follows its ``left`` sibling. The bins of all inputs are
 numbered through, input ``i`` having those from ``starts[i]`` up to ``starts[i + 1]``. ``bins`` has one line per input
@@ -20,8 +20,6 @@ NODE = np.dtype([("input", "i2"), ("depth", "i2"), ("cut", "i4"), ("left", "i4")
 # Two sides whose means differ by less than this differ by rounding alone.
 LEAST_STEP = 1e-7
 _NODES_AT_ONCE = 32
-_MASK_BITS = 32
-_MASKED_ROWS = 256
 
 
 def nodes_to_count(tree: np.ndarray, depth: int) -> np.ndarray:
@@ -114,61 +112,3 @@ def error_removed(tree: np.ndarray, inputs: int) -> np.ndarray:
     left, right = tree[forks["left"]], tree[forks["left"] + 1]
     gains = left["weight"] * right["weight"] / forks["weight"] * (means(left) - means(right)) ** 2
     return np.bincount(forks["input"], gains, inputs)
-
-
-def lookup_tables(trees: Sequence[np.ndarray], weights: Sequence[float], starts: Sequence[int]) -> dict:
-    """Weighted trees as ``add_leaves`` reads them. Small ones become, per bin, a mask of the leaves that it allows."""
-    values = [weight * means(tree) for tree, weight in zip(trees, weights, strict=True)]
-    if max(map(len, trees)) >= 2 * _MASK_BITS:
-        # A leaf leads back to itself, so all rows can take the same number of steps.
-        lefts = [np.where(tree["left"], tree["left"], np.arange(len(tree))) for tree in trees]
-        cuts = [np.where(tree["left"], tree["cut"], starts[-1]).astype(np.int32) for tree in trees]
-        inputs, depths = [tree["input"].astype(np.intp) for tree in trees], [tree["depth"][-1] for tree in trees]
-        return {"walks": list(zip(depths, inputs, cuts, lefts, values))}
-    masks, leaf_values = np.zeros((starts[-1], len(trees)), np.uint32), np.zeros((len(trees), _MASK_BITS))
-    for number, tree in enumerate(trees):
-        allowed = np.ones((len(tree), starts[-1]), bool)
-        for node in np.flatnonzero(tree["left"]):
-            column, cut, left = (tree[name][node] for name in ("input", "cut", "left"))
-            allowed[left : left + 2] = allowed[node]
-            allowed[left, cut + 1 : starts[column + 1]] = allowed[left + 1, starts[column] : cut + 1] = False
-        leaves = np.flatnonzero(tree["left"] == 0)
-        masks[:, number] = (1 << np.arange(len(leaves))) @ allowed[leaves]
-        leaf_values[number, : len(leaves)] = values[number][leaves]
-    return {"masks": masks, "values": leaf_values.ravel()}
-
-
-def add_leaves(tables: dict, bins: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the leaves that it reaches. Rows with equal bins are looked up once."""
-    keys, span = np.zeros(bins.shape[1], np.int64), 1
-    for column in bins:
-        size = int(np.ptp(column)) + 1
-        if span * size >= 2**63:
-            keys, span = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys, span = keys * size + (column - column.min()), span * size
-    _, first, kinds = np.unique(keys, return_index=True, return_inverse=True)
-    return (_walk if "walks" in tables else _intersect)(bins.take(first, axis=1), **tables)[kinds]
-
-
-def _walk(bins: np.ndarray, walks: Sequence[tuple]) -> np.ndarray:
-    flat, row_starts = bins.T.astype(np.int32).ravel(), np.arange(bins.shape[1]) * len(bins)
-    totals = np.zeros(len(row_starts))
-    for depth, inputs, cuts, lefts, values in walks:
-        nodes = np.zeros(len(row_starts), np.intp)
-        for _ in range(depth):
-            nodes = lefts.take(nodes) + (flat.take(row_starts + inputs.take(nodes)) > cuts.take(nodes))
-        totals += values.take(nodes)
-    return totals
-
-
-def _intersect(bins: np.ndarray, masks: np.ndarray, values: np.ndarray) -> np.ndarray:
-    totals, tree_starts = [], np.arange(masks.shape[1], dtype=np.int32) * _MASK_BITS
-    for start in range(0, bins.shape[1], _MASKED_ROWS):
-        first, *others = bins[:, start : start + _MASKED_ROWS]
-        allowed = masks.take(first, axis=0)
-        for column in others:
-            allowed &= masks.take(column, axis=0)
-        # One bit is left, and its place is the exponent of the mask as a float.
-        leaves = (allowed.astype(np.float32).view(np.int32) >> 23) + (tree_starts - 127)
-        totals.append(values.take(leaves).sum(axis=1))
-    return np.concatenate(totals)
