@@ -6,8 +6,8 @@ lighter side of a split are counted again. Every row takes part.
 """
 
 import math
-from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, groupby
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +29,12 @@ from plantshift.operators.tree_blocks import (
     filled_cells,
     forest_histograms,
     pack_block,
-    piece_histograms,
     poisson_quantiles,
-    settle_worker,
-    subtract_trees,
     unpack_block,
 )
-from plantshift.operators.tree_nodes import (
-    NODE,
-    best_splits,
-    deepen,
-    error_removed,
-    join_trees,
-    means,
-    nodes_to_count,
-    whole_box,
-)
+from plantshift.operators.tree_nodes import NODE, deepen, error_removed, join_trees, nodes_to_count, whole_box
+from plantshift.operators.tree_residuals import as_residuals, as_step, box_histograms, take_steps
+from plantshift.operators.tree_rounds import boost
 from plantshift.operators.tree_scores import add_leaves, large_batches, lookup_tables
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import interim_tables, successive_tables
@@ -54,8 +44,6 @@ ROWS_PER_BLOCK = 200_000
 ROUNDS_PER_CHECKPOINT = 20
 # In between, jobs take the latest trees off the cached residuals themselves, which is cheaper than caching anew.
 ROUNDS_PER_CACHE = 5
-# Residuals are whole multiples of this. Their sums are then exact, and so the same in any order.
-RESIDUAL_UNIT = 2.0**-24
 # Inputs lead for as long as their runs, and the cells of one histogram per run, stay within these bounds.
 MOST_RUNS = 4096
 MOST_CELLS = 1 << 20
@@ -133,13 +121,33 @@ class Ensemble:
         return context.broadcast(lookup_tables(self.trees, self.weights, _starts(self.edges), self.leading))
 
 
-def grow_forest(binned: DataFrame, edges: dict[str, list[float]], count: int, max_depth: int, seed: int) -> Ensemble:
-    """A forest on rows with ``LABEL`` and a bin number for each of ``edges``.
+class PackedRows(NamedTuple):
+    """Stored ``blocks`` of training rows, with the ``edges`` of their bins and the box of each run."""
+
+    edges: list[list[float]]
+    layout: Layout
+    run_boxes: np.ndarray
+    blocks: DataFrame
+
+
+def pack_rows(binned: DataFrame, edges: dict[str, list[float]]) -> PackedRows:
+    """Merge and pack rows with ``LABEL`` and a bin number for each of ``edges``. Both models can grow from them."""
+    equal = deal(binned, *edges).groupBy(*edges, LABEL).agg(F.count("*").alias("copies"))
+    rests = equal.withColumn("rest", F.explode(F.sequence("copies", F.lit(1), F.lit(-MOST_COPIES))))
+    with interim_tables(binned.sparkSession) as interim:
+        merged = interim(rests.drop("copies")).withColumn("weight", F.least("rest", F.lit(MOST_COPIES)))
+        layout, run_boxes, blocks = _pack(merged, edges)
+        return PackedRows(list(edges.values()), layout, run_boxes, blocks.checkpoint())
+
+
+def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ensemble:
+    """A forest of ``count`` trees.
 
     One job adds a level to all trees: each block gives its histograms, and a shuffle by tree adds them up and splits
     the nodes. A tree draws every row a Poisson number of times. Such draws add up, so equal rows share one.
     """
-    spark, starts = binned.sparkSession, _starts(edges.values())
+    edges, layout, _, blocks = rows
+    spark, starts = blocks.sparkSession, layout.starts
     width, quantiles = starts[-1], poisson_quantiles()
     factors = np.random.PCG64(seed).random_raw(count) | np.uint64(1)
 
@@ -158,17 +166,8 @@ def grow_forest(binned: DataFrame, edges: dict[str, list[float]], count: int, ma
             table = table if depth + 1 < max_depth else table[:0]
             yield number, *filled_cells(table, np.arange(len(table))), True, tree.tobytes()
 
-    equal = deal(binned, *edges).groupBy(*edges, LABEL).agg(F.count("*").alias("copies"))
-    merged = equal.withColumn("rest", F.explode(F.sequence("copies", F.lit(1), F.lit(-MOST_COPIES)))).select(
-        *edges,
-        F.least("rest", F.lit(MOST_COPIES)).alias("weight"),
-        F.col(LABEL).alias("total"),
-        F.xxhash64(*edges, LABEL, "rest").alias("ticket"),
-    )
     trees, level = [np.zeros(1, NODE)] * count, None
-    with interim_tables(spark) as interim, successive_tables(spark) as latest:
-        layout, _, blocks = _pack(interim(merged), edges, F.col("weight") * F.col("total"))
-        blocks = blocks.checkpoint()
+    with successive_tables(spark) as latest:
         for depth in range(max_depth):
             shared = spark.sparkContext.broadcast(trees)
             routes = spark.sparkContext.broadcast((join_trees(trees), _places(trees, depth), factors, quantiles))
@@ -182,99 +181,58 @@ def grow_forest(binned: DataFrame, edges: dict[str, list[float]], count: int, ma
             trees = [np.frombuffer(nodes, NODE) for _, nodes in sorted(level.select("tree", "nodes").collect())]
             shared.destroy()
             routes.destroy()
-    return Ensemble(list(edges.values()), trees, [1.0] * count, count, layout.leading)
+    return Ensemble(edges, trees, [1.0] * count, count, layout.leading)
 
 
-def grow_boosted(binned: DataFrame, edges: dict[str, list[float]], count: int, max_depth: int, rate: float) -> Ensemble:
-    """Boosted trees on rows with ``LABEL`` and a bin number for each of ``edges``. The first tree has weight 1.
+def grow_boosted(rows: PackedRows, count: int, max_depth: int, rate: float) -> Ensemble:
+    """``count`` boosted trees, of which the first has weight 1.
 
-    Rows with equal bins are merged. Short jobs over their cached residuals, with at most one task per core, return
-    histograms per run. Only a split on a trailing input calls for another job.
+    Short jobs over the cached residuals, with at most one task per core, return histograms per run. After the first,
+    they count only the lighter sides of splits on trailing inputs.
     """
-    spark, weights = binned.sparkSession, [1.0] + [rate] * (count - 1)
-
-    with interim_tables(spark) as interim:
-        merged = deal(binned, *edges).groupBy(*edges).agg(F.count("*").alias("weight"), F.sum(LABEL).alias("total"))
-        layout, boxes, blocks = _pack(interim(merged), edges, F.col("total"), spark.sparkContext.defaultParallelism)
-        cached = blocks.rdd.map(unpack_block).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.checkpoint()
-        trees, values = [_grow_tree(cached, layout, boxes, max_depth)], []
-        for done, weight in enumerate(weights[:-1], 1):
-            values.append(np.rint(weight * means(trees[-1]) / RESIDUAL_UNIT) * RESIDUAL_UNIT)
-            latest = trees[-len(values) :]
-            steps = join_trees(latest), np.concatenate([tree["weight"] for tree in latest]), np.concatenate(values)
-            residuals = cached.map(partial(subtract_trees, layout, *steps))
-            if cached.isCheckpointed():
-                # Tasks follow the cache, even if it came to lie on one executor. From the files they spread out anew.
-                cached.unpersist(blocking=True)
-            if not cached.is_cached or len(values) == ROUNDS_PER_CACHE or done % ROUNDS_PER_CHECKPOINT == 0:
-                residuals.persist(StorageLevel.MEMORY_AND_DISK)
-            if done % ROUNDS_PER_CHECKPOINT == 0:
-                residuals.checkpoint()
-            trees.append(_grow_tree(residuals, layout, boxes, max_depth))
-            if residuals.is_cached:
-                cached.unpersist()
-                cached, values = residuals, []
-        cached.unpersist()
-    return Ensemble(list(edges.values()), trees, weights, leading=layout.leading)
-
-
-class _Node(NamedTuple):
-    """A node of a growing tree, with the runs that meet its box. The children of number n are 2n and 2n + 1."""
-
-    number: int
-    box: np.ndarray
-    runs: np.ndarray
-
-
-def _grow_tree(blocks: RDD, layout: Layout, run_boxes: np.ndarray, max_depth: int) -> np.ndarray:
-    """Split nodes as far as their histograms per run allow, then fetch all missing ones in one job, and go on."""
-    root = _Node(1, whole_box(layout.starts), np.arange(len(run_boxes), dtype=np.int32))
-    known, sums, splits = [(root, *_count_runs(blocks, layout, [root]))], {}, {}
-    while known:
-        waiting = []
-        while known:
-            node, table = known.pop()
-            histogram = layout.histograms(table, run_boxes[node.runs], np.zeros(1, int))
-            (sums[node.number],), _, cuts, sides = best_splits(histogram, layout.starts)
-            if not (len(cuts) and max_depth):
-                continue
-            column, cut = bisect_right(layout.starts, cuts[0]) - 1, cuts[0]
-            left, right = (_Node(2 * node.number + side, node.box.copy(), node.runs) for side in (0, 1))
-            left.box[column, 1], right.box[column, 0] = cut, cut + 1
-            splits[node.number], (sums[left.number], sums[right.number]) = (column, cut), sides[0]
-            if node.number.bit_length() == max_depth:
-                continue
-            if column in layout.leading:
-                goes_left = run_boxes[node.runs, column, 0] <= cut
-                for child, own in ((left, goes_left), (right, ~goes_left)):
-                    known.append((child._replace(runs=node.runs[own]), table[own]))
-            else:
-                waiting.append((*sorted((left, right), key=lambda child: sums[child.number].real), table))
-        counted = _count_runs(blocks, layout, [lighter for lighter, _, _ in waiting]) if waiting else []
-        for (lighter, heavier, table), part in zip(waiting, counted):
-            known += [(lighter, part), (heavier, table - part)]
-    places = {number: place for place, number in enumerate(sorted(sums))}
-    tree = np.zeros(len(places), NODE)
-    for number, place in places.items():
-        (column, cut), total = splits.get(number, (0, 0)), sums[number]
-        tree[place] = column, number.bit_length() - 1, cut, places.get(2 * number, 0), total.real, total.imag
-    return tree
-
-
-def _count_runs(blocks: RDD, layout: Layout, nodes: Sequence[_Node]) -> list[np.ndarray]:
-    """For each node, a table of its runs by trailing bin."""
-    runs, lengths = np.concatenate([node.runs for node in nodes]), [len(node.runs) for node in nodes]
-    boxes = np.array([node.box for node in nodes])
-
-    def count(block: dict) -> tuple[bytes, bytes]:
-        settle_worker()
-        return piece_histograms(layout, block, runs, boxes.repeat(lengths, axis=0))
-
-    table = np.zeros((len(runs), layout.width), complex)
-    for cells, sums in blocks.map(count).collect():
-        add_cells(table, cells, sums)
-    return np.split(table, np.cumsum(lengths[:-1], dtype=int))
+    trees, weights = [], [1.0] + [rate] * (count - 1)
+    with closing(_Residuals(rows)) as residuals:
+        for tree, values in boost(rows.layout, rows.run_boxes, residuals.count, weights, max_depth):
+            trees.append(tree)
+            residuals.subtract(tree, values)
+    return Ensemble(rows.edges, trees, weights, leading=rows.layout.leading)
+
+
+class _Residuals:
+    """Cached blocks of residuals, and the latest trees, which are not taken off them yet."""
+
+    def __init__(self, rows: PackedRows):
+        tasks = min(rows.blocks.rdd.getNumPartitions(), rows.blocks.sparkSession.sparkContext.defaultParallelism)
+        self.blocks = rows.blocks.repartitionById(tasks, "block").rdd.map(partial(as_residuals, rows.layout))
+        self.layout, self.steps, self.rounds_to_checkpoint = rows.layout, [], 0
+
+    def subtract(self, tree: np.ndarray, values: np.ndarray) -> None:
+        self.steps = [*self.steps, as_step(self.layout, tree, values)]
+        self.rounds_to_checkpoint -= 1
+
+    def count(self, wanted: Sequence[tuple]) -> list[np.ndarray]:
+        """For each box with the runs that meet it, a table of those runs by trailing bin."""
+        earlier = self.blocks
+        if earlier.isCheckpointed():
+            # Tasks follow the cache, even if it came to lie on one executor. From the files they spread out anew.
+            earlier.unpersist(blocking=True)
+        if not earlier.is_cached or len(self.steps) >= ROUNDS_PER_CACHE:
+            self.blocks = earlier.map(partial(take_steps, self.layout, self.steps))
+            self.blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            self.steps = []
+            if self.rounds_to_checkpoint <= 0:
+                self.blocks.checkpoint()
+                self.rounds_to_checkpoint = ROUNDS_PER_CHECKPOINT
+        ends = list(accumulate(len(runs) for _, runs in wanted))
+        table = np.zeros((ends[-1], self.layout.width), complex)
+        for cells, sums in self.blocks.map(partial(box_histograms, self.layout, self.steps, wanted)).collect():
+            add_cells(table, cells, sums)
+        if earlier is not self.blocks:
+            earlier.unpersist()
+        return np.split(table, ends[:-1])
+
+    def close(self) -> None:
+        self.blocks.unpersist()
 
 
 def _places(trees: Sequence[np.ndarray], depth: int) -> np.ndarray:
@@ -286,9 +244,10 @@ def _places(trees: Sequence[np.ndarray], depth: int) -> np.ndarray:
     return np.concatenate(places)
 
 
-def _leading_inputs(rows: DataFrame, edges: dict[str, list[float]], label_sum: Column) -> list[int]:
+def _leading_inputs(rows: DataFrame, edges: dict[str, list[float]]) -> list[int]:
     """The inputs that say most about the label, as many as form few enough runs. The choice affects speed alone."""
     columns, sizes = list(edges), np.diff(_starts(edges.values()))
+    label_sum = F.col("weight") * F.col(LABEL)
     cells = rows.select(F.posexplode(F.array(*columns)).alias("input", "bin"), "weight", label_sum.alias("total"))
     explained = np.zeros(len(columns))
     for column, _, total, weight in sorted(cells.groupBy("input", "bin").sum("total", "weight").collect()):
@@ -302,19 +261,17 @@ def _leading_inputs(rows: DataFrame, edges: dict[str, list[float]], label_sum: C
     return order[:-1]
 
 
-def _pack(
-    rows: DataFrame, edges: dict[str, list[float]], label_sum: Column, most_tasks: float = math.inf
-) -> tuple[Layout, np.ndarray, DataFrame]:
-    """Pack stored, distinct rows that have a ``weight``, a ``total`` and maybe a ``ticket``, one block to a row.
+def _pack(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Layout, np.ndarray, DataFrame]:
+    """Pack stored, merged rows, one block to a row. Each has its ``weight`` out of the ``rest`` of its copies.
 
     The layout and the box of each run are returned with the blocks. Runs are lined up by their leading inputs, so a
     block reaches few of a tree's deep nodes and has few histograms to send. A long run is spread over several blocks.
     """
     spark, columns, starts = rows.sparkSession, list(edges), _starts(edges.values())
-    leading = _leading_inputs(rows, edges, label_sum)
+    leading = _leading_inputs(rows, edges)
     keyed = rows.withColumn("key", F.array(*(columns[column] for column in leading)).cast("array<int>"))
-    keys, lengths, weights = zip(*sorted(keyed.groupBy("key").agg(F.count("*"), F.max("weight")).collect()))
-    layout = Layout(starts, leading, max(weights), "ticket" in rows.columns)
+    keys, lengths = zip(*sorted(keyed.groupBy("key").count().collect()))
+    layout = Layout(starts, leading)
     boxes = np.tile(whole_box(starts), (len(keys), 1, 1))
     boxes[:, leading] = boxes[:, leading, :1] + np.array(keys, int)[..., None]
 
@@ -324,19 +281,24 @@ def _pack(
     count = count if count < cores else cores * math.ceil(count / cores)
     listed = zip(keys, range(len(keys)), lengths, firsts)
     runs = small_table(spark, listed, "key array<int>, run int, length long, first long")
-    block = F.expr(f"cast((first + pmod(xxhash64({', '.join(rows.columns)}), length)) * {count} div {end} AS int)")
-    placed = join_register(keyed, runs, "key").select(block.alias("block"), "run", *rows.columns)
-    fields = [name for name in rows.columns if name not in edges]
-
-    def pack(block: pa.Table) -> pa.Table:
-        ordered = block.sort_by("run")
-        bins = np.stack([ordered[name].to_numpy() for name in columns])
-        values = {name: ordered[name].to_numpy() for name in fields}
-        packed = pack_block(layout, ordered["run"].to_numpy(), bins, values)
-        return pa.table({name: [content] for name, content in packed.items()})
-
-    by_block = placed.repartitionById(min(count, most_tasks), "block").groupBy("block")
-    return layout, boxes, by_block.applyInArrow(pack, "runs binary, bounds binary, boxes binary, words binary")
+    # Rows with equal bins share a block, where boosting merges them, unless there are masses of them.
+    place = f"pmod(xxhash64({', '.join(columns)}, rest div {ROWS_PER_BLOCK}), length)"
+    block = F.expr(f"cast((first + {place}) * {count} div {end} AS int)")
+    ticket = F.xxhash64(*columns, LABEL, "rest")
+    placed = join_register(keyed, runs, "key").select(
+        block.alias("block"), "run", *columns, "weight", F.col(LABEL).alias("total"), ticket.alias("ticket")
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            ordered = pa.Table.from_batches(parts).combine_chunks().sort_by("run")
+            bins = np.stack([ordered[name].to_numpy() for name in columns])
+            values = {name: ordered[name].to_numpy() for name in ("weight", "total", "ticket")}
+            packed = {"block": ordered["block"][0], **pack_block(layout, ordered["run"].to_numpy(), bins, values)}
+            yield pa.RecordBatch.from_pylist([packed])
+
+    schema = "block int, runs binary, bounds binary, boxes binary, words binary"
+    return layout, boxes, placed.repartitionById(count, "block").mapInArrow(pack, schema)
 
 
 def _binning(edges: Sequence[Sequence[float]]) -> Callable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.lead_time import planned_lead_days
 from plantshift.operators.encoders import CODE_COLUMNS, Encoders
-from plantshift.operators.ensembles import Ensemble
+from plantshift.operators.ensembles import Ensemble, PackedRows
 from plantshift.operators.features import FEATURES
 from plantshift.operators.regressors import (
     Bins,
@@ -76,14 +76,18 @@ class LeadTimeModel:
         features: tuple[str, ...] = FEATURES,
         settings: ModelSettings = ModelSettings(),
         bins: Bins | None = None,
+        packed: PackedRows | None = None,
     ) -> "LeadTimeModel":
-        """Fit one of ``MODEL_NAMES`` on encoded, labelled rows. Trees find their ``bins`` unless given them."""
+        """Fit one of ``MODEL_NAMES`` on encoded, labelled rows.
+
+        Trees find their ``bins``, and the rows ``packed`` by those, unless given them.
+        """
         inputs = model_inputs(features)
         if name == LINEAR:
             regressor = fit_linear(train, inputs)
         elif name in (FOREST, BOOSTING):
             fit_trees = fit_forest if name == FOREST else fit_boosting
-            regressor = fit_trees(train, bins or Bins.of(train, inputs, settings), settings)
+            regressor = fit_trees(train, bins or Bins.of(train, inputs, settings), settings, packed)
         else:
             raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODEL_NAMES)}")
         return cls(name, regressor, encoders, features)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.draws import DEFAULT_SEED
 from plantshift.functions.numbers import varies
-from plantshift.operators.ensembles import Ensemble, grow_boosted, grow_forest
+from plantshift.operators.ensembles import Ensemble, PackedRows, grow_boosted, grow_forest, pack_rows
 from plantshift.operators.features import LABEL
 from plantshift.operators.layout import lay_out
 from plantshift.operators.ranking import number_rows
@@ -93,6 +93,10 @@ class Bins:
         numbers = (F.col(name).cast("int").alias(name, metadata={}) for _, name in coarse_first)
         return self.steps()[0].transform(train).select(*numbers, LABEL)
 
+    def pack(self, train: DataFrame) -> PackedRows | None:
+        """The rows packed for either tree model; none if they are few enough for MLlib."""
+        return pack_rows(self.apply(train), self.by_column) if train.count() > MLLIB_ROWS else None
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -172,16 +176,17 @@ def fit_linear(train: DataFrame, inputs: Sequence[str]) -> LinearFit:
     return LinearFit(float(means[-1] - slopes @ means[:-1]), slopes.tolist())
 
 
-def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit | Ensemble:
+def fit_forest(
+    train: DataFrame, bins: Bins, settings: ModelSettings, packed: PackedRows | None = None
+) -> TreeFit | Ensemble:
     """A forest in which each tree has its own bootstrap of the rows, and every input is eligible at every split.
 
     Trees do not depend on each other, so they grow as several groves at once. MLlib sends all unfinished trees with
     every task of a fit, which makes one fit of many deep trees several times slower than its parts side by side.
     How many groves run at once follows the cores, and has no effect on the trees.
     """
-    if train.count() > MLLIB_ROWS:
-        sizes = settings.forest_trees, settings.forest_depth
-        return grow_forest(bins.apply(train), bins.by_column, *sizes, settings.seed)
+    if packed := packed or bins.pack(train):
+        return grow_forest(packed, settings.forest_trees, settings.forest_depth, settings.seed)
     steps = bins.steps()
     rows = lay_out(train, steps[1], FOREST_ROWS_PER_TASK, prepare=bins.apply)
     starts = range(0, settings.forest_trees, TREES_PER_GROVE)
@@ -206,16 +211,17 @@ def fit_forest(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit
     return TreeFit([PipelineModel([*steps, grove]) for grove in fitted], sizes)
 
 
-def fit_boosting(train: DataFrame, bins: Bins, settings: ModelSettings) -> TreeFit | Ensemble:
+def fit_boosting(
+    train: DataFrame, bins: Bins, settings: ModelSettings, packed: PackedRows | None = None
+) -> TreeFit | Ensemble:
     """Gradient-boosted trees with squared loss. Each tree after the first adds ``learning_rate`` times its fit.
 
     A fit passes over its rows once per level of its trees. Under squared loss, the rows of one combination of bins
     act exactly like a single row with their mean label and their count as its weight. So all those passes read a
     table whose size levels off as the orders grow.
     """
-    if train.count() > MLLIB_ROWS:
-        sizes = settings.boosting_trees, settings.boosting_depth
-        return grow_boosted(bins.apply(train), bins.by_column, *sizes, settings.learning_rate)
+    if packed := packed or bins.pack(train):
+        return grow_boosted(packed, settings.boosting_trees, settings.boosting_depth, settings.learning_rate)
     steps = bins.steps()
     merged = bins.apply(train).groupBy(*bins.columns).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
     rows = lay_out(checkpoint(merged), steps[1], BOOSTING_ROWS_PER_TASK)

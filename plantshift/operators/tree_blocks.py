@@ -3,7 +3,6 @@
 Rows that agree in the leading inputs form a run. A split on such an input moves whole runs, so only the trailing
 inputs are kept and counted row by row. A block has its runs' numbers, their ``boxes``, their ``bounds`` among its
 rows, and the rows as ``words``, which are faster to copy than records. A piece is the part of a run within a box.
-What trees have ``fitted`` to a whole run is kept beside its rows, and taken off their histograms.
 """
 
 import gc
@@ -15,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark import cloudpickle
 
-from plantshift.operators.tree_nodes import join_trees, reach
+from plantshift.operators.tree_nodes import reach
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,13 +35,13 @@ _SHARED_FROM = 8
 class Layout:
     """Which inputs lead, and how the others lie in a row and in the histogram of a piece."""
 
-    def __init__(self, starts: Sequence[int], leading: Sequence[int], heaviest: int, with_tickets: bool):
+    def __init__(self, starts: Sequence[int], leading: Sequence[int]):
         sizes = np.diff(starts)
         self.starts, self.leading = list(starts), list(leading)
         self.trailing = [column for column in range(len(sizes)) if column not in leading]
         self.offsets = np.cumsum([0, *sizes[self.trailing]]).tolist()
         self.width = self.offsets[-1]
-        fields = [("ticket", "u8")] * with_tickets + [("total", "f8"), ("weight", np.min_scalar_type(heaviest))]
+        fields = [("ticket", "u8"), ("total", "f8"), ("weight", np.min_scalar_type(MOST_COPIES))]
         bins = "bins", np.min_scalar_type(sizes[self.trailing].max()), (len(self.trailing),)
         self.record = np.dtype([*fields, bins], align=True)
 
@@ -80,7 +79,7 @@ def unpack_block(packed: dict) -> dict:
     runs, bounds, boxes = (np.frombuffer(packed[name], np.int32) for name in ("runs", "bounds", "boxes"))
     words = np.frombuffer(packed["words"], np.uint64).reshape(bounds[-1], -1)
     boxes = boxes.reshape(len(runs), -1, 2)
-    return {"runs": runs, "bounds": bounds, "boxes": boxes, "words": words, "fitted": np.zeros(len(runs))}
+    return {"runs": runs, "bounds": bounds, "boxes": boxes, "words": words}
 
 
 def poisson_quantiles() -> np.ndarray:
@@ -127,35 +126,6 @@ def forest_histograms(
             yield int(owners[first]), *filled_cells(table[first:end], places[nodes[first:end]])
 
 
-def piece_histograms(layout: Layout, block: dict, runs: np.ndarray, boxes: np.ndarray) -> tuple:
-    """The block's share of a table with one line for each of ``runs`` within its box: filled cells and their sums."""
-    places = block["runs"].searchsorted(runs)
-    held = np.flatnonzero(block["runs"].take(places, mode="clip") == runs)
-    table = _count(layout, block, places[held], boxes[held], lambda rows, _: (rows["weight"], rows["total"]))
-    table.imag -= block["fitted"][places[held], None] * table.real
-    return filled_cells(table, held)
-
-
-def subtract_trees(layout: Layout, joined: tuple, weights: np.ndarray, values: np.ndarray, block: dict) -> dict:
-    """The block with the values of each row's leaves taken off its label. ``weights`` are those of the nodes.
-
-    A run as a whole gets its heaviest leaf of each tree, so only the rows in its other leaves are touched.
-    """
-    leaves, runs, boxes = reach(joined, block["boxes"])
-    order = np.argsort(-weights[leaves], kind="stable")
-    leaves, runs, boxes = leaves[order], runs[order], boxes[order]
-    pairs = joined[0].searchsorted(leaves, "right") * len(block["runs"]) + runs
-    _, heaviest, pair = np.unique(pairs, return_index=True, return_inverse=True)
-    fitted = block["fitted"] + np.bincount(runs[heaviest], values[leaves[heaviest]])
-    extra = values[leaves] - values[leaves[heaviest]][pair]
-    differing, words = np.flatnonzero(extra), block["words"].copy()
-    totals, copies = (layout.records(words)[name] for name in ("total", "weight"))
-    for piece, rows, mask in _pieces(layout, block, runs[differing], boxes[differing]):
-        chosen = mask.nonzero()[0]
-        totals[rows][chosen] -= copies[rows][chosen].astype(float) * extra[differing[piece]]
-    return {**block, "words": words, "fitted": fitted}
-
-
 def filled_cells(table: np.ndarray, lines: np.ndarray) -> tuple[bytes, bytes]:
     """The cells that have weight, numbered as if the table's lines were ``lines``, and their sums.
 

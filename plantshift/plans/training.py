@@ -168,12 +168,13 @@ def _saved_models(
 
 
 def _fitter(store: Warehouse, names: Sequence[str], settings: ModelSettings) -> Callable[[str], LeadTimeModel]:
-    """A function that fits and saves any of the named models. Tree models share their bins."""
+    """A function that fits and saves any of the named models. Tree models share their bins and packed rows."""
     train, features = load_split(store, "train"), load_feature_order(store / TRAINING_FOLDER)
     bins = Bins.of(train, model_inputs(features), settings) if set(names) != {LINEAR} else None
+    packed = bins.pack(train) if bins else None
 
     def fit(name: str) -> LeadTimeModel:
-        model = LeadTimeModel.fit(name, train, load_training_encoders(store), features, settings, bins)
+        model = LeadTimeModel.fit(name, train, load_training_encoders(store), features, settings, bins, packed)
         model.save(model_folder(store, name))
         return model
 

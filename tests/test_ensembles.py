@@ -14,6 +14,7 @@ from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.features import LABEL
 from plantshift.operators.models import BOOSTING, LeadTimeModel
 from plantshift.operators.regressors import Bins, ModelSettings, fit_boosting, fit_forest
+from plantshift.plans import training
 from plantshift.sources.files import Location
 from plantshift.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -117,3 +118,31 @@ def test_trees_do_not_depend_on_which_inputs_lead(rows, bins, monkeypatch, fit):
     monkeypatch.setattr(ensembles, "MOST_RUNS", 1)
     monkeypatch.setattr(ensembles, "ROUNDS_PER_CACHE", 1)
     np.testing.assert_array_equal(np.concatenate(fit(noisy, bins, settings).trees), np.concatenate(in_runs.trees))
+
+
+def test_further_boosted_trees_need_no_job_while_they_split_on_leading_inputs(spark, rows, bins):
+    exact, context, jobs = rows.withColumn(LABEL, F.expr("a * a + 3 * b")), spark.sparkContext, []
+    for count in (1, 12):
+        context.setJobGroup(f"{count} trees", "boosting")
+        fitted = fit_boosting(exact, bins, replace(SETTINGS, boosting_trees=count, boosting_depth=2))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} trees")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [tree["depth"].max() for tree in fitted.trees] == [2] * 12 and jobs[1] <= jobs[0] + 1
+
+
+@pytest.mark.parametrize("most_runs", [1, 7, 4096])
+def test_boosting_on_noise_equals_that_of_mllib_although_its_guesses_fail(rows, bins, monkeypatch, most_runs):
+    noise = rows.withColumn(LABEL, F.expr("pmod(hash(id, 3), 1000)"))
+    settings = replace(SETTINGS, boosting_trees=8, boosting_depth=4)
+    monkeypatch.setattr(ensembles, "MOST_RUNS", most_runs)
+    packed = fit_boosting(noise, bins, settings)
+    monkeypatch.setattr(regressors, "MLLIB_ROWS", 6000)
+    plain = fit_boosting(noise, bins, settings)
+    np.testing.assert_allclose(predictions(packed, noise), predictions(plain, noise), atol=1e-6)
+
+
+def test_both_tree_models_grow_from_one_packing(spark, awkward, warehouse, monkeypatch):
+    pack, packings = ensembles._pack, []
+    monkeypatch.setattr(ensembles, "_pack", lambda *arguments: packings.append(arguments) or pack(*arguments))
+    importances = training.feature_importances(spark, awkward, warehouse, ModelSettings(2, 2, 2, 2))
+    assert importances.count() == 18 and len(packings) == 1
