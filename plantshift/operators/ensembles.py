@@ -30,6 +30,7 @@ from plantshift.operators.tree_blocks import (
     forest_histograms,
     pack_block,
     poisson_quantiles,
+    run_tables,
     unpack_block,
 )
 from plantshift.operators.tree_nodes import NODE, deepen, error_removed, join_trees, nodes_to_count, whole_box
@@ -48,6 +49,8 @@ ROUNDS_PER_CACHE = 5
 MOST_RUNS = 4096
 MOST_CELLS = 1 << 20
 
+_BLOCK_COLUMNS = "runs binary, bounds binary, boxes binary, words binary"
+
 
 @dataclass(frozen=True, eq=False)
 class Ensemble:
@@ -151,9 +154,17 @@ def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ense
     width, quantiles = starts[-1], poisson_quantiles()
     factors = np.random.PCG64(seed).random_raw(count) | np.uint64(1)
 
+    def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in each_block(batches):
+            tables = run_tables(layout, unpack_block(packed), factors, quantiles)
+            yield pa.RecordBatch.from_pylist([packed | {"tables": tables}])
+
     def count_level(routes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            if found := list(forest_histograms(layout, unpack_block(packed), *routes.value)):
+        for packed in each_block(batches):
+            if found := list(forest_histograms(layout, packed | unpack_block(packed), *routes.value)):
                 yield pa.record_batch(list(map(pa.array, zip(*found))), ["tree", "cells", "sums"])
 
     def split_level(trees: Broadcast, depth: int, parts: Iterator[Row]) -> Iterator[tuple]:
@@ -166,6 +177,7 @@ def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ense
             table = table if depth + 1 < max_depth else table[:0]
             yield number, *filled_cells(table, np.arange(len(table))), True, tree.tobytes()
 
+    blocks = blocks.drop("block").mapInArrow(count_runs, f"{_BLOCK_COLUMNS}, tables array<binary>").checkpoint()
     trees, level = [np.zeros(1, NODE)] * count, None
     with successive_tables(spark) as latest:
         for depth in range(max_depth):
@@ -297,8 +309,7 @@ def _pack(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Layout, np.nd
             packed = {"block": ordered["block"][0], **pack_block(layout, ordered["run"].to_numpy(), bins, values)}
             yield pa.RecordBatch.from_pylist([packed])
 
-    schema = "block int, runs binary, bounds binary, boxes binary, words binary"
-    return layout, boxes, placed.repartitionById(count, "block").mapInArrow(pack, schema)
+    return layout, boxes, placed.repartitionById(count, "block").mapInArrow(pack, f"block int, {_BLOCK_COLUMNS}")
 
 
 def _binning(edges: Sequence[Sequence[float]]) -> Callable:

@@ -28,7 +28,7 @@ _SUM_TYPES = {4: np.int16, 8: np.float32, 16: np.float64}
 # So many rows, and cells of histograms, are worked on at a time, to stay within the processor's cache.
 _ROWS_AT_ONCE = 16_384
 _CELLS_AT_ONCE = 1 << 16
-# With this many trees, and rows per bin, a run is worth sorting by each input.
+# With this many rows per bin, a run is worth counting once for all trees and levels.
 _SHARED_FROM = 8
 
 
@@ -89,25 +89,30 @@ def poisson_quantiles() -> np.ndarray:
     return np.concatenate([np.searchsorted(own.cumsum(), levels).astype(np.uint8) for own in chances])
 
 
+def run_tables(layout: Layout, block: dict, factors: np.ndarray, quantiles: np.ndarray) -> list[bytes]:
+    """For each long run, its histogram under every tree's bootstrap; nothing for a short one."""
+    runs = (block["words"][start:end] for start, end in pairwise(block["bounds"]))
+    least = _SHARED_FROM * layout.width
+    return [_narrowed(_count_run(layout, words, factors, quantiles)) if len(words) >= least else b"" for words in runs]
+
+
 def forest_histograms(
     layout: Layout, block: dict, joined: tuple, places: np.ndarray, factors: np.ndarray, quantiles: np.ndarray
 ) -> Iterator[tuple]:
     """For each tree, the filled cells and their sums in a table of its counted nodes by bin, under its bootstrap.
 
     ``places`` gives each node's line in that table, or -1. A tree's odd factor turns a row's ticket into its draw.
+    The block has its ``run_tables`` as ``tables``, so a long run that a node takes whole is not counted again.
     """
     leaves, runs, boxes = reach(joined, block["boxes"])
     kept = np.flatnonzero(places[leaves] >= 0)
     kept = kept[leaves[kept].argsort(kind="stable")]
     leaves, runs, boxes = leaves[kept], runs[kept], boxes[kept]
     trees = joined[0].searchsorted(leaves, "right") - 1
-
-    # A long run that many trees take whole is counted for all of them at once.
-    ready, is_long = {}, np.diff(block["bounds"]) >= _SHARED_FROM * layout.width
+    is_long = np.array([bool(table) for table in block["tables"]])
     is_whole = (boxes == block["boxes"][runs]).all(axis=(1, 2)) & is_long[runs]
-    for run in np.flatnonzero(np.bincount(runs[is_whole]) >= _SHARED_FROM):
-        pieces, words = np.flatnonzero(is_whole & (runs == run)), block["words"][slice(*block["bounds"][run : run + 2])]
-        ready.update(zip(pieces.tolist(), _count_run(layout, words, factors[trees[pieces]], quantiles)))
+    shape = len(factors), layout.width
+    ready = {run: _as_pairs(block["tables"][run], *shape) for run in np.flatnonzero(is_long).tolist()}
 
     def weigh(own: np.ndarray, rows: np.ndarray, spread: Callable) -> tuple:
         draws = _draws(rows, spread(own), quantiles).astype(float)
@@ -115,11 +120,11 @@ def forest_histograms(
 
     step = max(1, _CELLS_AT_ONCE // layout.starts[-1])
     for part in (np.arange(start, min(start + step, len(leaves))) for start in range(0, len(leaves), step)):
-        is_ready = np.array([piece in ready for piece in part.tolist()])
+        is_ready = is_whole[part]
         table, rest = np.empty((len(part), layout.width), complex), part[~is_ready]
         table[~is_ready] = _count(layout, block, runs[rest], boxes[rest], partial(weigh, factors[trees[rest]]))
-        for line in np.flatnonzero(is_ready):
-            table[line] = ready[part[line]]
+        if known := [ready[run][tree] for run, tree in zip(runs[part[is_ready]].tolist(), trees[part[is_ready]])]:
+            table.view(float)[is_ready] = np.array(known)
         nodes, firsts = np.unique(leaves[part], return_index=True)
         table, owners = layout.histograms(table, boxes[part], firsts), trees[part][firsts]
         for first, end in pairwise([*np.unique(owners, return_index=True)[1], len(owners)]):
@@ -127,23 +132,16 @@ def forest_histograms(
 
 
 def filled_cells(table: np.ndarray, lines: np.ndarray) -> tuple[bytes, bytes]:
-    """The cells that have weight, numbered as if the table's lines were ``lines``, and their sums.
-
-    The sums take the narrowest type that holds them exactly.
-    """
+    """The cells that have weight, numbered as if the table's lines were ``lines``, and their sums."""
     cells, width = np.flatnonzero(table.real > 0), table.shape[1]
     shifts = ((lines - np.arange(len(lines))) * width).take(cells // width)
-    sums = table.take(cells).view(float)
-    with np.errstate(invalid="ignore", over="ignore"):
-        exact = next((narrow for narrow in map(sums.astype, _SUM_TYPES.values()) if (narrow == sums).all()), sums)
-    return (cells + shifts).astype(np.uint32).tobytes(), exact.tobytes()
+    return (cells + shifts).astype(np.uint32).tobytes(), _narrowed(table.take(cells))
 
 
 def add_cells(table: np.ndarray, cells: bytes, sums: bytes) -> None:
     """Add ``filled_cells`` to a table."""
     if len(places := np.frombuffer(cells, np.uint32)):
-        numbers = np.frombuffer(sums, _SUM_TYPES[len(sums) // len(places)])
-        np.add.at(table.reshape(-1), places, numbers.astype(float).view(complex))
+        np.add.at(table.reshape(-1), places, _as_pairs(sums, 1, len(places))[0].astype(float).view(complex))
 
 
 def settle_worker() -> None:
@@ -153,6 +151,19 @@ def settle_worker() -> None:
         gc.freeze()
 
 
+def _narrowed(sums: np.ndarray) -> bytes:
+    """Sums in the narrowest type that holds them exactly."""
+    parts = sums.ravel().view(float)
+    with np.errstate(invalid="ignore", over="ignore"):
+        exact = next((narrow for narrow in map(parts.astype, _SUM_TYPES.values()) if (narrow == parts).all()), parts)
+    return exact.tobytes()
+
+
+def _as_pairs(narrowed: bytes, lines: int, width: int) -> np.ndarray:
+    """A table of ``_narrowed`` sums, with each weight beside its weighted label."""
+    return np.frombuffer(narrowed, _SUM_TYPES[len(narrowed) // (lines * width)]).reshape(lines, -1)
+
+
 def _pieces(layout: Layout, block: dict, runs: np.ndarray, boxes: np.ndarray) -> Iterator[tuple]:
     """For each piece that may hold rows: its number, its run's rows, and a mask of those unless it has them all."""
     own, bounds = block["boxes"][runs][:, layout.trailing], block["bounds"].tolist()
