@@ -6,7 +6,7 @@ lighter side of a split are counted again. Every row takes part.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -36,7 +36,7 @@ from plantshift.operators.tree_blocks import (
 from plantshift.operators.tree_nodes import NODE, deepen, error_removed, join_trees, nodes_to_count, whole_box
 from plantshift.operators.tree_residuals import as_residuals, as_step, box_histograms, take_steps
 from plantshift.operators.tree_rounds import boost
-from plantshift.operators.tree_scores import add_leaves, large_batches, lookup_tables
+from plantshift.operators.tree_scores import add_leaves, large_batches, large_groups, lookup_tables
 from plantshift.sources.files import Location
 from plantshift.sources.scratch import interim_tables, successive_tables
 from plantshift.sources.tables import small_table
@@ -75,6 +75,29 @@ class Ensemble:
 
         return rows.withColumn("prediction", total(_as_doubles(inputs)) / self.divisor)
 
+    def predict_options(self, inputs: Sequence[str], options: Mapping[str, str]) -> Column:
+        """An array with a row's prediction under each of its options.
+
+        For the inputs in which those differ, ``options`` names arrays of equal length. The rest are the row's own.
+        """
+        shared = [name for name in inputs if name not in options]
+        places = [[inputs.index(name) for name in names] for names in (shared, options)]
+        bin_shared, bin_varied = (_binning(self.edges, own) for own in places)
+        tables, divisor, order = self._tables, self.divisor, np.argsort(np.concatenate(places))
+
+        @F.arrow_udf("array<double>")
+        def totals(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            def spread(own: pa.Array, arrays: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+                lengths = arrays[0].value_lengths().to_numpy()
+                varied = bin_varied([array.flatten() for array in arrays])
+                return lengths, np.vstack([bin_shared(own.flatten()).repeat(lengths, axis=1), varied])[order]
+
+            for lengths, bins in large_groups(spread(own, arrays.flatten()) for own, arrays in batches):
+                offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, add_leaves(tables.value, bins) / divisor)
+
+        return totals(_as_doubles(shared), F.struct(*options.values()))
+
     def blend(self, inputs: Sequence[str], others: Sequence[float], mixes: Sequence[int], shares: np.ndarray) -> Column:
         """An array of weighted sums of a row's predictions under ``mixes``; ``shares`` has the weights of each mix.
 
@@ -312,15 +335,16 @@ def _pack(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Layout, np.nd
     return layout, boxes, placed.repartitionById(count, "block").mapInArrow(pack, f"block int, {_BLOCK_COLUMNS}")
 
 
-def _binning(edges: Sequence[Sequence[float]]) -> Callable:
-    """From one array of values per input to ``bins``. A value on an edge lies in the bin above."""
-    cuts, starts = [np.array(own[1:-1]) for own in edges], _starts(edges)
+def _binning(edges: Sequence[Sequence[float]], inputs: Sequence[int] | None = None) -> Callable:
+    """From one array of values per input, or for each of ``inputs``, to ``bins``. An edge lies in the bin above."""
+    starts, inputs = _starts(edges), range(len(edges)) if inputs is None else inputs
+    cuts = [(starts[column], np.array(edges[column][1:-1])) for column in inputs]
 
     def binned(columns: Sequence) -> np.ndarray:
-        values = np.asarray(columns, float)
-        if np.isnan(values).any():
+        values = [np.asarray(column, float) for column in columns]
+        if any(np.isnan(row).any() for row in values):
             raise ValueError("A row that lacks a feature cannot be scored.")
-        return np.array([start + own.searchsorted(row, "right") for start, own, row in zip(starts, cuts, values)])
+        return np.array([start + own.searchsorted(row, "right") for (start, own), row in zip(cuts, values)], np.int32)
 
     return binned
 

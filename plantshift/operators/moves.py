@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from plantshift.functions.lead_time import MILES_PER_DAY
 from plantshift.functions.numbers import money_total
+from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.features import AMOUNTS, LINE_FEATURES, complete_lines
-from plantshift.operators.joins import join_lookup
-from plantshift.operators.models import Predictor
+from plantshift.operators.joins import join_lookup, join_register
+from plantshift.operators.models import LeadTimeModel, model_inputs
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.ranking import number_rows
 from plantshift.operators.recommend import rank_factories, top_picks
 from plantshift.operators.scenarios import LOW_RISK, comparable
 from plantshift.sources.scratch import stage
 
+# Lines that agree in these columns are offered the same factories.
+LANE = ("region", "current_factory")
+
 
 def recommended_moves(what_if: DataFrame, **extra: Column) -> DataFrame:
     """The balanced picks that leave the current factory, with any ``extra`` aggregates over their what-if rows."""
@@ -95,17 +99,14 @@ def placed_lines(book: OrderBook) -> DataFrame:
     return placed.withColumns({name: F.col(name).cast("double") for name in AMOUNTS})
 
 
-def fastest_factories(offers: DataFrame, predictor: Predictor) -> DataFrame:
-    """Per line of ``offer_sites``: its current factory and the fastest without a risky haul. Ties stay where they are.
+def fastest_factories(lines: DataFrame, offers: DataFrame, model: LeadTimeModel) -> DataFrame:
+    """Per placed line: its current factory and the fastest without a risky haul. Ties stay where they are.
 
-    A line's offers lie side by side, so they are reduced to one row before any shuffle.
+    ``offers`` are the stored ``offer_sites`` of each ``LANE`` among the lines.
     """
-    scored = predictor.predict(offers.where(F.col("risk_flag") == LOW_RISK))
-    preference = F.struct(comparable(F.col("prediction")), ~F.col("is_current"), "factory")
-    chosen = scored.groupBy("line_id", "current_factory", "current_distance").agg(
-        F.max(F.when(F.col("is_current"), F.col("prediction"))).alias("current_lead_time"),
-        F.min_by(F.struct("factory", "distance", "prediction"), preference).alias("best"),
-    )
+    safe = offers.where(F.col("risk_flag") == LOW_RISK)
+    choose = _choose_from_arrays if isinstance(model.regressor, Ensemble) else _choose_from_rows
+    chosen = choose(lines, safe, model)
     return chosen.withColumns(
         {
             "best_factory": F.col("best.factory"),
@@ -116,6 +117,37 @@ def fastest_factories(offers: DataFrame, predictor: Predictor) -> DataFrame:
     ).drop("best")
 
 
+def _choose_from_rows(lines: DataFrame, offers: DataFrame, model: LeadTimeModel) -> DataFrame:
+    """A line's offers lie side by side, so they are reduced to one row before any shuffle."""
+    scored = model.predict(join_register(lines, offers, list(LANE)))
+    preference = F.struct(comparable(F.col("prediction")), ~F.col("is_current"), "factory")
+    return scored.groupBy("line_id", "current_factory", "current_distance").agg(
+        F.max(F.when(F.col("is_current"), F.col("prediction"))).alias("current_lead_time"),
+        F.min_by(F.struct("factory", "distance", "prediction"), preference).alias("best"),
+    )
+
+
+def _choose_from_arrays(lines: DataFrame, offers: DataFrame, model: LeadTimeModel) -> DataFrame:
+    """Packed trees score all offers of a line in its own row, so lines are neither multiplied nor grouped again."""
+    arrays = {"factory": "factories", "factory_code": "factory_codes", "distance": "distances"}
+    # In the order in which they win ties: the current factory, then the others by name.
+    in_order = F.sort_array(F.collect_list(F.struct((~F.col("is_current")).alias("is_move"), *arrays)))
+    by_lane = model.encode_strictly(offers).groupBy(*LANE, "current_distance")
+    lanes = stage(by_lane.agg(*(in_order[field].alias(name) for field, name in arrays.items())))
+    inputs = model_inputs(model.features)
+    days = model.regressor.predict_options(inputs, {field: name for field, name in arrays.items() if field in inputs})
+    scored = join_register(model.encode_strictly(lines), lanes, list(LANE)).withColumn("days", days)
+    place = F.array_position(F.transform("days", comparable), comparable(F.array_min("days"))) - 1
+    shown = {"factory": "factories", "distance": "distances", "prediction": "days"}
+    return scored.withColumn("place", place.cast("int")).select(
+        "line_id",
+        "current_factory",
+        "current_distance",
+        F.col("days")[0].alias("current_lead_time"),
+        F.struct(*(F.get(name, "place").alias(field) for field, name in shown.items())).alias("best"),
+    )
+
+
 def apply_moves(mapping: DataFrame, moves: DataFrame) -> DataFrame:
     """Replace all mapping rows of each moved product by one, which remembers the ``previous_factory``."""
     moved = moves.withColumnsRenamed({"to_factory": "factory", "from_factory": "previous_factory"})

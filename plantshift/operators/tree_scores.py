@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A worker keeps this much in lists of leaves. The rows of further runs walk down the trees.
 LISTED_BYTES = 64 << 20
 # Small batches are joined to this size, so that many rows share a run.
-ROWS_PER_BATCH = 120_000
+ROWS_PER_BATCH = 400_000
 
 _BYTES_AT_ONCE = 1 << 15
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0).astype(float)
@@ -58,8 +58,22 @@ def large_batches(batches: Iterator[Sequence]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def large_groups(batches: Iterator[tuple]) -> Iterator[tuple]:
+    """Like ``large_batches``, for ``bins`` that come after the lengths of the groups that their rows form."""
+    held, rows = [], 0
+    for lengths, bins in batches:
+        held.append((lengths, bins))
+        if (rows := rows + bins.shape[1]) >= ROWS_PER_BATCH:
+            yield tuple(map(np.hstack, zip(*held)))
+            held, rows = [], 0
+    if held:
+        yield tuple(map(np.hstack, zip(*held)))
+
+
 def add_leaves(tables: dict, bins: np.ndarray) -> np.ndarray:
     """For each row, the sum of the leaves that it reaches. Rows with equal bins are looked up once."""
+    if not bins.size:
+        return np.zeros(0)
     leading, trailing = tables["leading"], tables["trailing"]
     bins, kinds = _distinct(bins, [*leading, *trailing])
     changes = np.flatnonzero(np.diff(bins[leading]).any(axis=0)) + 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantshift.operators import balancing, moves
 from plantshift.operators.models import PlanningRule
 from plantshift.operators.scenarios import Scenarios, mark_unseen, offer_sites
-from plantshift.operators.sizing import estimated_bytes, tasks_for
+from plantshift.operators.sizing import estimated_bytes, shares_of, tasks_for
 from plantshift.plans.inputs import open_orders
 from plantshift.plans.training import saved_model
 from plantshift.sources.scratch import interim_tables
@@ -61,8 +61,12 @@ def reassign_order_lines(
         lines = interim(mark_unseen(moves.placed_lines(book), fitted.encoders))
         store.write(UNASSIGNED_LINES, lines.where(F.isnotnull("reason")))
         sites = fitted.encoders.known(book.network.working_sites(lines), "factory")
-        dealt = lines.where(F.isnull("reason")).repartition(tasks_for(lines, LINE_BYTES_PER_TASK), "line_id")
-        chosen = moves.fastest_factories(offer_sites(dealt, sites, book.network), fitted)
+        known = lines.where(F.isnull("reason"))
+        offers = interim(offer_sites(known.select(*moves.LANE).distinct(), sites, book.network))
+        # Similar lines share a task, where packed trees score those with equal bins once.
+        tasks = max(shares_of(lines), tasks_for(lines, LINE_BYTES_PER_TASK))
+        dealt = known.repartitionByRange(tasks, *moves.LANE, "ship_mode_code", "product_code", "line_id")
+        chosen = moves.fastest_factories(dealt, offers, fitted)
         named = chosen.select("line_id", F.lit(fitted.name).alias("model"), *chosen.columns[1:])
         return store.write(LINE_ASSIGNMENTS, named)
 

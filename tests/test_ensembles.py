@@ -14,9 +14,10 @@ from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.features import LABEL
 from plantshift.operators.models import BOOSTING, LeadTimeModel
 from plantshift.operators.regressors import Bins, ModelSettings, fit_boosting, fit_forest
-from plantshift.plans import training
+from plantshift.plans import moves, training
 from plantshift.sources.files import Location
 from plantshift.sources.tables import small_table
+from plantshift.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
 INPUTS = ["a", "b", "c"]
@@ -146,3 +147,15 @@ def test_both_tree_models_grow_from_one_packing(spark, awkward, warehouse, monke
     monkeypatch.setattr(ensembles, "_pack", lambda *arguments: packings.append(arguments) or pack(*arguments))
     importances = training.feature_importances(spark, awkward, warehouse, ModelSettings(2, 2, 2, 2))
     assert importances.count() == 18 and len(packings) == 1
+
+
+def test_packed_trees_reassign_lines_as_row_by_row_scoring_does(spark, awkward, warehouse, monkeypatch):
+    training.boosted_lead_time_fit(spark, awkward, warehouse, SETTINGS)
+    with monkeypatch.context() as patch:
+        patch.delattr(Ensemble, "predict")
+        in_arrays = moves.reassign_order_lines(spark, awkward, warehouse, BOOSTING).collect()
+    model = training.saved_model(spark, awkward, Warehouse.open(spark, warehouse), BOOSTING)
+    by_rows = replace(model, regressor=SimpleNamespace(predict=model.regressor.predict))
+    monkeypatch.setattr(moves, "saved_model", lambda *_: by_rows)
+    assert sorted(in_arrays) == sorted(moves.reassign_order_lines(spark, awkward, warehouse).collect())
+    assert {row.best_factory == row.current_factory for row in in_arrays} == {True, False}
