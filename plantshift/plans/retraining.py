@@ -1,10 +1,12 @@
 """Retraining on newer orders, and deciding whether the new winner should serve."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plantshift.functions.dates import is_before
-from plantshift.operators.encoders import unseen_reason
+from plantshift.operators.encoders import CODE_COLUMNS, unseen_reason
 from plantshift.operators.evaluation import error_metrics
 from plantshift.operators.features import CATEGORIES, LABEL, feature_rows
 from plantshift.operators.models import LeadTimeModel
@@ -12,6 +14,7 @@ from plantshift.operators.regressors import ModelSettings
 from plantshift.plans.features import load_split, store_splits
 from plantshift.plans.inputs import open_orders
 from plantshift.plans.training import BEST, METRICS_FILE, SERVING, model_folder, publish_model, store_models
+from plantshift.session import run_together
 from plantshift.sources.scratch import interim_tables
 from plantshift.sources.tables import small_table
 from plantshift.sources.warehouse import Warehouse
@@ -47,15 +50,23 @@ def retrain_and_promote(
             store_splits(book.where(is_before(F.col("entered_at"), until)), store, settings.seed)
             store_models(store, settings)
             folders[role], test_sets[role] = model_folder(store, BEST), interim(load_split(store, "test"))
-        models = {role: LeadTimeModel.load(folders[role]) for role in ROLES}
-        retested = {role: error_metrics(models[role].predict(test_sets[role])).first() for role in ROLES}
-
-        later = feature_rows(book.where(~is_before(F.col("entered_at"), challenger_until)).having(LABEL))
+        newest = book.where(~is_before(F.col("entered_at"), challenger_until)).having(LABEL)
+        loads = (partial(LeadTimeModel.load, folders[role]) for role in ROLES)
+        later, *loaded = run_together(spark, [lambda: interim(feature_rows(newest)), *loads])
+        models = dict(zip(ROLES, loaded))
+        # Each role's codes are stored with the rows, so no join has to build them again, to sample or to score them.
         for role in ROLES:
-            later = models[role].encode(later).select(*later.columns, unseen_reason().alias(role))
-        later, comparable = interim(later), F.isnull(F.coalesce(*ROLES))
+            codes = F.struct(*CODE_COLUMNS.values()).alias(f"{role}_codes")
+            later = interim(models[role].encode(later).select(*later.columns, unseen_reason().alias(role), codes))
+        comparable = F.isnull(F.coalesce(*ROLES))
         set_aside = store.write(UNCOMPARED_LINES, later.where(~comparable).select("line_id", *CATEGORIES, *ROLES))
-        compared = {role: error_metrics(models[role].predict(later.where(comparable))).first() for role in ROLES}
+
+        def errors(role: str) -> list[Row]:
+            own_sets = test_sets[role], later.where(comparable).select("*", f"{role}_codes.*")
+            return [error_metrics(models[role].predict(rows)).first() for rows in own_sets]
+
+        by_role = run_together(spark, (partial(errors, role) for role in ROLES))
+        retested, compared = (dict(zip(ROLES, rows)) for rows in zip(*by_role))
 
     improved = compared[CHALLENGER].line_count and compared[CHALLENGER].rmse < compared[INCUMBENT].rmse
     serving = CHALLENGER if improved else INCUMBENT

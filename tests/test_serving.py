@@ -5,7 +5,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from plantshift.operators import recommend
+from plantshift.operators import encoders, recommend
 from plantshift.operators.features import AMOUNTS, CATEGORIES
 from plantshift.operators.models import LINEAR
 from plantshift.operators.regressors import ModelSettings
@@ -120,3 +120,13 @@ def test_the_model_that_predicts_later_lines_better_serves(spark, tmp_path, ware
     # The incumbent has only seen 4 days, so any other prediction would be the challenger's.
     advised = recommendations.recommend_factories(spark, folder, warehouse).first()
     assert (advised.avg_lead_time == pytest.approx(4)) == (serving == "incumbent")
+
+
+def test_later_lines_are_joined_to_the_product_codes_once_for_each_role(spark, tmp_path, monkeypatch):
+    lines = [line(number, entered_at=datetime(2024 + number // 10, 8, 1), recorded_lead_days=4) for number in range(13)]
+    join, joined = encoders.join_lookup, []
+    monkeypatch.setattr(encoders, "join_lookup", lambda rows, *rest: joined.append(rows.columns) or join(rows, *rest))
+    folder = write_tables(tmp_path, order_lines=lines)
+    report = retraining.retrain_and_promote(spark, folder, settings=ModelSettings(1, 1, 1, 1))
+    assert [row.compared_rows for row in report.collect()] == [3, 3]
+    assert sum("split" not in columns for columns in joined) == len(retraining.ROLES)
