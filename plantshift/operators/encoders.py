@@ -24,8 +24,8 @@ CODE_COLUMNS = {
 
 
 def category_codes(rows: DataFrame) -> DataFrame:
-    """Number the distinct values of each category from 0, in code point order: ``feature, value, code``."""
-    values = rows.unpivot([], list(CODE_COLUMNS), "feature", "value").distinct()
+    """Number the values of each category that ``rows`` has from 0, in code point order: ``feature, value, code``."""
+    values = rows.unpivot([], [name for name in CODE_COLUMNS if name in rows.columns], "feature", "value").distinct()
     numbered = number_rows(values, ["value"], "position", per=["feature"])
     return numbered.select("feature", "value", (F.col("position") - 1).cast("int").alias("code"))
 

@@ -28,13 +28,22 @@ def complete_lines(book: OrderBook) -> OrderBook:
     return book.having(*LINE_FEATURES)
 
 
-def feature_rows(book: OrderBook, *extra: str) -> DataFrame:
-    """The features and the label, which may be null, of every complete line at each of its located factories."""
-    lines = complete_lines(book).factory_lines("line_id", *LINE_FEATURES, LABEL, *extra)
+def feature_rows(book: OrderBook, *extra: str, mapping: DataFrame | None = None) -> DataFrame:
+    """The features and the label, which may be null, of every complete line at each of its located factories.
+
+    ``mapping`` is as in ``OrderBook.factory_lines``.
+    """
+    lines = complete_lines(book).factory_lines("line_id", *LINE_FEATURES, LABEL, *extra, mapping=mapping)
     amounts = (F.col(name).cast("double") for name in AMOUNTS)
     return book.network.locate(lines).select("line_id", *CATEGORIES, *amounts, "distance", LABEL, *extra)
 
 
+def mapping_in_use(book: OrderBook) -> DataFrame:
+    """The pairs of product and factory among the feature rows, with the complete ``product_rows``, copies included."""
+    ordered = complete_lines(book).rows.groupBy("product_name").agg(F.count("*").alias("product_rows"))
+    return ordered.join(book.network.located_mapping, "product_name")
+
+
 def category_combinations(book: OrderBook) -> DataFrame:
     """The distinct combinations of ``CATEGORIES`` among the feature rows, found without building those rows."""
     ordered = complete_lines(book).rows.select("product_name", "region", "ship_mode").distinct()

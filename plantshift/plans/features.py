@@ -1,5 +1,7 @@
 """Jobs that prepare the input of the lead-time models."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ from plantshift.operators.features import (
     assign_split,
     category_combinations,
     feature_rows,
+    mapping_in_use,
 )
 from plantshift.operators.models import save_feature_order
 from plantshift.operators.orders import OrderBook
+from plantshift.operators.sizing import fits_broadcast
 from plantshift.plans.inputs import open_orders
 from plantshift.session import run_together
-from plantshift.sources.scratch import interim_tables
+from plantshift.sources.scratch import Stage, interim_tables
 from plantshift.sources.tables import as_ddl
 from plantshift.sources.warehouse import Warehouse
 
@@ -87,14 +91,15 @@ def store_splits(book: OrderBook, store: Warehouse, seed: int = DEFAULT_SEED) ->
     The encoders also cover unlabelled lines, so that a model can score those later.
     """
     with interim_tables(store.spark) as interim:
-        features = interim(feature_rows(book))
+        features, applied = _stored_features(book, interim)
         (store / SPLITS_VERSION).write_json(None)
+
+        def save_encoders() -> Encoders:
+            codes = reduce(DataFrame.union, applied, encoders.category_codes(features))
+            return Encoders.save(codes, store / TRAINING_ENCODERS)
+
         saved, labelled = run_together(
-            store.spark,
-            [
-                lambda: Encoders.save(encoders.category_codes(features), store / TRAINING_ENCODERS),
-                lambda: assign_split(features.dropna(subset=LABEL), seed=seed),
-            ],
+            store.spark, [save_encoders, lambda: assign_split(features.dropna(subset=LABEL), seed=seed)]
         )
         save_feature_order(store / TRAINING_FOLDER, FEATURES)
         stored = store.write(SPLITS, saved.encode(labelled).select(*SPLIT_COLUMNS), partition_by=("split",))
@@ -119,3 +124,17 @@ def load_split(store: Warehouse, split: str) -> DataFrame:
 
 def load_training_encoders(store: Warehouse) -> Encoders:
     return Encoders.load(store / TRAINING_ENCODERS)
+
+
+def _stored_features(book: OrderBook, interim: Stage) -> tuple[DataFrame, list[DataFrame]]:
+    """The feature rows, and any codes that stand in them already in place of their values.
+
+    Where lines must be shuffled to meet the mapping, products are numbered first, so that one shuffle serves both.
+    """
+    if book.is_clean or fits_broadcast(book.network.mapping):
+        return interim(feature_rows(book)), []
+    in_use = interim(mapping_in_use(book))
+    codes = encoders.category_codes(in_use.select("product_name"))
+    products = codes.selectExpr("value AS product_name", "code AS product_code")
+    mapping = interim(in_use.join(products, "product_name"))
+    return interim(feature_rows(book, "product_code", mapping=mapping).drop("product_name")), [codes]
