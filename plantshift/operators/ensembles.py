@@ -11,6 +11,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, groupby
+from threading import Event
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +32,19 @@ from plantshift.operators.tree_blocks import (
     pack_block,
     poisson_quantiles,
     run_tables,
+    settle_worker,
     unpack_block,
 )
 from plantshift.operators.tree_nodes import NODE, deepen, error_removed, join_trees, nodes_to_count, whole_box
-from plantshift.operators.tree_residuals import as_residuals, as_step, box_histograms, take_steps
+from plantshift.operators.tree_residuals import (
+    as_residuals,
+    as_selection,
+    as_step,
+    box_histograms,
+    join_blocks,
+    join_steps,
+    take_steps,
+)
 from plantshift.operators.tree_rounds import boost
 from plantshift.operators.tree_scores import add_leaves, large_batches, large_groups, lookup_tables
 from plantshift.sources.files import Location
@@ -42,9 +52,9 @@ from plantshift.sources.scratch import interim_tables, successive_tables
 from plantshift.sources.tables import small_table
 
 ROWS_PER_BLOCK = 200_000
-ROUNDS_PER_CHECKPOINT = 20
+ROUNDS_PER_CHECKPOINT = 40
 # In between, jobs take the latest trees off the cached residuals themselves, which is cheaper than caching anew.
-ROUNDS_PER_CACHE = 5
+ROUNDS_PER_CACHE = 10
 # Inputs lead for as long as their runs, and the cells of one histogram per run, stay within these bounds.
 MOST_RUNS = 4096
 MOST_CELLS = 1 << 20
@@ -148,12 +158,23 @@ class Ensemble:
 
 
 class PackedRows(NamedTuple):
-    """Stored ``blocks`` of training rows, with the ``edges`` of their bins and the box of each run."""
+    """Stored ``blocks`` of training rows, with the ``edges`` of their bins and the box of each run.
+
+    Set ``side_by_side`` before growing both models at once. Until boosting ends, each then keeps to half of the cores,
+    so that its hundreds of short jobs need not wait for the long tasks of the forest.
+    """
 
     edges: list[list[float]]
     layout: Layout
     run_boxes: np.ndarray
     blocks: DataFrame
+    side_by_side: Event
+
+    @property
+    def cores(self) -> int:
+        """How many tasks a fit may run at once just now."""
+        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
+        return max(cores // 2, 1) if self.side_by_side.is_set() else cores
 
 
 def pack_rows(binned: DataFrame, edges: dict[str, list[float]]) -> PackedRows:
@@ -163,7 +184,7 @@ def pack_rows(binned: DataFrame, edges: dict[str, list[float]]) -> PackedRows:
     with interim_tables(binned.sparkSession) as interim:
         merged = interim(rests.drop("copies")).withColumn("weight", F.least("rest", F.lit(MOST_COPIES)))
         layout, run_boxes, blocks = _pack(merged, edges)
-        return PackedRows(list(edges.values()), layout, run_boxes, blocks.checkpoint())
+        return PackedRows(list(edges.values()), layout, run_boxes, blocks.checkpoint(), Event())
 
 
 def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ensemble:
@@ -172,12 +193,13 @@ def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ense
     One job adds a level to all trees: each block gives its histograms, and a shuffle by tree adds them up and splits
     the nodes. A tree draws every row a Poisson number of times. Such draws add up, so equal rows share one.
     """
-    edges, layout, _, blocks = rows
+    edges, layout, blocks = rows.edges, rows.layout, rows.blocks
     spark, starts = blocks.sparkSession, layout.starts
     width, quantiles = starts[-1], poisson_quantiles()
     factors = np.random.PCG64(seed).random_raw(count) | np.uint64(1)
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        settle_worker()
         return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,6 +213,7 @@ def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ense
                 yield pa.record_batch(list(map(pa.array, zip(*found))), ["tree", "cells", "sums"])
 
     def split_level(trees: Broadcast, depth: int, parts: Iterator[Row]) -> Iterator[tuple]:
+        settle_worker()
         for number, own in groupby(parts, lambda part: part.tree):
             tree = trees.value[number]
             tables = np.zeros((2, len(nodes_to_count(tree, depth)), width), complex)
@@ -207,9 +230,10 @@ def grow_forest(rows: PackedRows, count: int, max_depth: int, seed: int) -> Ense
             shared = spark.sparkContext.broadcast(trees)
             routes = spark.sparkContext.broadcast((join_trees(trees), _places(trees, depth), factors, quantiles))
             parts = blocks.mapInArrow(partial(count_level, routes), "tree long, cells binary, sums binary")
-            parts = parts.withColumn("of_parents", F.lit(False))
+            # Coalescing afterwards keeps each block in an Arrow batch of its own, which bounds a task's memory.
+            parts = parts.coalesce(rows.cores).withColumn("of_parents", F.lit(False))
             parts = parts.union(level.drop("nodes")) if depth else parts
-            tasks = min(count, spark.sparkContext.defaultParallelism)
+            tasks = min(count, rows.cores)
             by_tree = parts.repartitionById(tasks, F.col("tree").cast("int")).sortWithinPartitions("tree")
             grown = by_tree.rdd.mapPartitions(partial(split_level, shared, depth))
             level = latest(grown.toDF("tree long, cells binary, sums binary, of_parents boolean, nodes binary"))
@@ -230,6 +254,7 @@ def grow_boosted(rows: PackedRows, count: int, max_depth: int, rate: float) -> E
         for tree, values in boost(rows.layout, rows.run_boxes, residuals.count, weights, max_depth):
             trees.append(tree)
             residuals.subtract(tree, values)
+    rows.side_by_side.clear()
     return Ensemble(rows.edges, trees, weights, leading=rows.layout.leading)
 
 
@@ -237,12 +262,13 @@ class _Residuals:
     """Cached blocks of residuals, and the latest trees, which are not taken off them yet."""
 
     def __init__(self, rows: PackedRows):
-        tasks = min(rows.blocks.rdd.getNumPartitions(), rows.blocks.sparkSession.sparkContext.defaultParallelism)
-        self.blocks = rows.blocks.repartitionById(tasks, "block").rdd.map(partial(as_residuals, rows.layout))
-        self.layout, self.steps, self.rounds_to_checkpoint = rows.layout, [], 0
+        tasks = min(rows.blocks.rdd.getNumPartitions(), rows.cores)
+        dealt = rows.blocks.repartitionById(tasks, "block").sortWithinPartitions("block")
+        self.blocks = dealt.rdd.map(partial(as_residuals, rows.layout)).mapPartitions(join_blocks)
+        self.layout, self.run_boxes, self.steps, self.rounds_to_checkpoint = rows.layout, rows.run_boxes, [], 0
 
     def subtract(self, tree: np.ndarray, values: np.ndarray) -> None:
-        self.steps = [*self.steps, as_step(self.layout, tree, values)]
+        self.steps = [*self.steps, as_step(self.layout, self.run_boxes, tree, values)]
         self.rounds_to_checkpoint -= 1
 
     def count(self, wanted: Sequence[tuple]) -> list[np.ndarray]:
@@ -252,7 +278,7 @@ class _Residuals:
             # Tasks follow the cache, even if it came to lie on one executor. From the files they spread out anew.
             earlier.unpersist(blocking=True)
         if not earlier.is_cached or len(self.steps) >= ROUNDS_PER_CACHE:
-            self.blocks = earlier.map(partial(take_steps, self.layout, self.steps))
+            self.blocks = earlier.map(partial(take_steps, join_steps(self.steps)))
             self.blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             self.steps = []
             if self.rounds_to_checkpoint <= 0:
@@ -260,7 +286,9 @@ class _Residuals:
                 self.rounds_to_checkpoint = ROUNDS_PER_CHECKPOINT
         ends = list(accumulate(len(runs) for _, runs in wanted))
         table = np.zeros((ends[-1], self.layout.width), complex)
-        for cells, sums in self.blocks.map(partial(box_histograms, self.layout, self.steps, wanted)).collect():
+        selections = [as_selection(self.layout, box, runs) for box, runs in wanted]
+        count_block = partial(box_histograms, self.layout, join_steps(self.steps), selections)
+        for cells, sums in self.blocks.map(count_block).collect():
             add_cells(table, cells, sums)
         if earlier is not self.blocks:
             earlier.unpersist()
@@ -325,6 +353,7 @@ def _pack(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Layout, np.nd
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         if parts := list(batches):
             ordered = pa.Table.from_batches(parts).combine_chunks().sort_by("run")
             bins = np.stack([ordered[name].to_numpy() for name in columns])
@@ -332,7 +361,9 @@ def _pack(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Layout, np.nd
             packed = {"block": ordered["block"][0], **pack_block(layout, ordered["run"].to_numpy(), bins, values)}
             yield pa.RecordBatch.from_pylist([packed])
 
-    return layout, boxes, placed.repartitionById(count, "block").mapInArrow(pack, f"block int, {_BLOCK_COLUMNS}")
+    # Neighbouring blocks cost about the same. They are laid apart, so that tasks which take several get even loads.
+    apart = F.expr(f"block % {cores} * {max(count // cores, 1)} + block div {cores}").cast("int")
+    return layout, boxes, placed.repartitionById(count, apart).mapInArrow(pack, f"block int, {_BLOCK_COLUMNS}")
 
 
 def _binning(edges: Sequence[Sequence[float]], inputs: Sequence[int] | None = None) -> Callable:

@@ -30,6 +30,8 @@ _ROWS_AT_ONCE = 16_384
 _CELLS_AT_ONCE = 1 << 16
 # With this many rows per bin, a run is worth counting once for all trees and levels.
 _SHARED_FROM = 8
+# Counting the objects that are not yet exempt is quick; counting the exempt ones walks through them all.
+_LOOSE_OBJECTS = 20_000
 
 
 class Layout:
@@ -146,7 +148,7 @@ def add_cells(table: np.ndarray, cells: bytes, sums: bytes) -> None:
 
 def settle_worker() -> None:
     """Exempt the loaded modules from the garbage collection that follows every task, and outlasts a short one."""
-    if gc.get_freeze_count() < len(sys.modules) * 10:
+    if len(gc.get_objects()) > _LOOSE_OBJECTS:
         gc.collect()
         gc.freeze()
 

@@ -1,21 +1,28 @@
 """What one task does with the residuals of a boosting fit.
 
-A block of residuals has the ``runs``, ``bounds`` and ``boxes`` of a packed block. Its rows lie column by column: the
+A block of residuals has the ``runs`` and ``bounds`` of a packed block. Its rows lie column by column: the
 trailing ``bins``, the ``weights``, and the ``totals`` of their residuals. A step is a tree that is still to be taken
-off those totals: its forks, and the value of each node.
+off those totals: a value for each run, and corrections for the few rows on the lighter side of a trailing split. A
+selection names rows by their runs and by limits on their trailing bins.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
 
 from plantshift.operators.tree_blocks import Layout, filled_cells, settle_worker, unpack_block
+from plantshift.operators.tree_nodes import whole_box
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task's blocks are joined to about this size, since every selection has a fixed cost in each.
+JOINED_ROWS = 1_000_000
+
+_COLUMNS = ("bins", "weights", "totals")
+
 
 def as_residuals(layout: Layout, packed: dict) -> dict:
     """The labels of a packed block as residuals. Under squared loss, rows with equal bins act as one."""
@@ -26,7 +33,7 @@ def as_residuals(layout: Layout, packed: dict) -> dict:
     firsts = np.union1d(block["bounds"][:-1], np.flatnonzero((bins[1:] != bins[:-1]).any(axis=1)) + 1)
     weights = np.add.reduceat(copies, firsts)
     return {
-        **block,
+        "runs": block["runs"],
         "bounds": firsts.searchsorted(block["bounds"]),
         "bins": bins[firsts].T.copy(),
         "weights": weights.astype(np.min_scalar_type(weights.max())),
@@ -34,67 +41,114 @@ def as_residuals(layout: Layout, packed: dict) -> dict:
     }
 
 
-def as_step(layout: Layout, tree: np.ndarray, values: np.ndarray) -> tuple:
-    places = np.flatnonzero(tree["left"])
-    forks = tree[places]
-    cuts = forks["cut"] - np.take(layout.starts, forks["input"])
-    return np.column_stack([places, forks["input"], cuts, forks["left"]]).tolist(), values
-
-
-def take_steps(layout: Layout, steps: Sequence[tuple], block: dict) -> dict:
+def join_blocks(blocks: Iterator[dict]) -> Iterator[dict]:
+    """Blocks of residuals, joined to about ``JOINED_ROWS``. A run may occur in one several times."""
+    held = []
+    for block in blocks:
+        held.append(block)
+        if sum(len(own["totals"]) for own in held) >= JOINED_ROWS:
+            yield _joined(held)
+            held = []
+    if held:
+        yield _joined(held)
+
+
+def as_selection(layout: Layout, box: np.ndarray, runs: np.ndarray) -> tuple[list, np.ndarray]:
+    """The rows of these runs within a box. A limit has a trailing input's place, whether it is upper, and a bin."""
+    limits, ranges = [], box.tolist()
+    for place, column in enumerate(layout.trailing):
+        (low, high), (start, end) = ranges[column], layout.starts[column : column + 2]
+        limits += [(place, False, low - start)] * (low > start) + [(place, True, high - start)] * (high < end - 1)
+    return limits, runs
+
+
+def as_step(layout: Layout, run_boxes: np.ndarray, tree: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list]:
+    """What each run gets by taking the heavier sides, and for each lighter side, what its rows get more, by run."""
+    corrections = []
+
+    def usual(node: int, box: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        column, cut, left = (int(tree[name][node]) for name in ("input", "cut", "left"))
+        if not left or not len(runs):
+            return np.full(len(runs), values[node])
+        boxes = np.array([box, box])
+        boxes[0, column, 1], boxes[1, column, 0] = min(box[column, 1], cut), max(box[column, 0], cut + 1)
+        if column in layout.leading:
+            found, goes_right = np.empty(len(runs)), run_boxes[runs, column, 0] > cut
+            for side, is_own in enumerate([~goes_right, goes_right]):
+                found[is_own] = usual(left + side, boxes[side], runs[is_own])
+            return found
+        lighter = int(tree["weight"][left + 1] < tree["weight"][left])
+        rare, found = (usual(left + side, boxes[side], runs) for side in (lighter, 1 - lighter))
+        corrections.append((as_selection(layout, boxes[lighter], runs), rare - found))
+        return found
+
+    return usual(0, whole_box(layout.starts), np.arange(len(run_boxes), dtype=np.int32)), corrections
+
+
+def join_steps(steps: Sequence[tuple]) -> list[tuple]:
+    """One step that does what all these do, if there are any."""
+    return [(sum(usual for usual, _ in steps), [entry for _, own in steps for entry in own])] if steps else []
+
+
+def take_steps(steps: Sequence[tuple], block: dict) -> dict:
     """The block with the values of each row's leaves taken off its residual."""
-    fitted = _fitted(layout, steps, block["boxes"], np.diff(block["bounds"]), block["bins"])
-    return {**block, "totals": block["totals"] - block["weights"] * fitted}
+    for usual, corrections in steps:
+        fitted = usual.take(block["runs"]).repeat(np.diff(block["bounds"]))
+        for selection, extra in corrections:
+            if found := _select(block, *selection):
+                rows, lines, lengths = found
+                np.add.at(fitted, rows, extra[lines].repeat(lengths))
+        fitted *= block["weights"]
+        block = {**block, "totals": np.subtract(block["totals"], fitted, out=fitted)}
+    return block
 
 
 def box_histograms(layout: Layout, steps: Sequence[tuple], wanted: Sequence[tuple], block: dict) -> tuple[bytes, bytes]:
     """The block's ``filled_cells`` of a table by trailing bin, after ``steps``.
 
-    ``wanted`` has boxes, each with the runs that meet it. The table has a line for each of those runs in turn.
+    The table has a line for each run of each ``wanted`` selection in turn. Only those rows take the steps.
     """
     settle_worker()
-    found, first, sizes = [], 0, np.diff(block["bounds"])
-    for box, runs in wanted:
-        lines = runs.searchsorted(block["runs"])
-        if (is_own := runs.take(lines, mode="clip") == block["runs"]).any():
-            mask = is_own.repeat(sizes)
-            for column, own in zip(layout.trailing, block["bins"]):
-                (low, high), (start, end) = box[column].tolist(), layout.starts[column : column + 2]
-                if low > start:
-                    mask &= own >= low - start
-                if high < end - 1:
-                    mask &= own <= high - start
-            rows = np.flatnonzero(mask)
-            lengths = np.diff(rows.searchsorted(block["bounds"]))
-            found.append((rows, block["boxes"][is_own], lengths[is_own], first + lines[is_own]))
+    found, first = [], 0
+    for limits, runs in wanted:
+        if own := _select(block, limits, runs):
+            rows, lines, lengths = own
+            found.append((rows, runs[lines], lengths, first + lines))
         first += len(runs)
     if not found:
         return b"", b""
-    rows, boxes, lengths, lines = map(np.concatenate, zip(*found))
-    bins, sums = block["bins"].take(rows, axis=1), np.empty(len(rows), complex)
-    sums.real = block["weights"].take(rows)
-    sums.imag = block["totals"].take(rows) - sums.real * _fitted(layout, steps, boxes, lengths, bins)
-    table = np.zeros(len(lines) * layout.width, complex)
+    rows, runs, lengths, lines = map(np.concatenate, zip(*found))
+    part = {name: block[name].take(rows, axis=-1) for name in _COLUMNS}
+    part = take_steps(steps, {**part, "runs": runs, "bounds": np.append(0, lengths.cumsum())})
+    table, sums = np.zeros(len(lines) * layout.width, complex), np.empty(len(rows), complex)
+    sums.real, sums.imag = part["weights"], part["totals"]
     cells = np.repeat(np.arange(len(lines)) * layout.width, lengths)
-    for offset, own in zip(layout.offsets, bins):
+    for offset, own in zip(layout.offsets, part["bins"]):
         np.add.at(table[offset:], cells + own, sums)
     return filled_cells(table.reshape(len(lines), -1), lines)
 
 
-def _fitted(
-    layout: Layout, steps: Sequence[tuple], boxes: np.ndarray, lengths: np.ndarray, bins: np.ndarray
-) -> np.ndarray:
-    """The sum of each row's leaves. The rows come in runs of these ``boxes`` and ``lengths``."""
-    columns, fitted = dict(zip(layout.trailing, bins)), np.zeros(bins.shape[1])
-    for column in layout.leading:
-        own = boxes[:, column, 0] - layout.starts[column]
-        columns[column] = own.astype(np.min_scalar_type(own.max())).repeat(lengths)
-    for forks, values in steps:
-        # Arithmetic on whole columns of bytes is faster than looking up each row's node.
-        nodes = np.zeros(len(fitted), np.min_scalar_type(len(values)))
-        for place, column, cut, left in forks:
-            if (is_here := nodes == place).any():
-                moves = np.add((columns[column] > cut).view(np.uint8), left - place, dtype=nodes.dtype)
-                nodes += is_here.view(np.uint8) * moves
-        fitted += values.take(nodes)
-    return fitted
+def _joined(blocks: Sequence[dict]) -> dict:
+    blocks = sorted(blocks, key=lambda block: block["runs"][0])
+    lengths = np.concatenate([np.diff(block["bounds"]) for block in blocks])
+    columns = {name: np.hstack([block[name] for block in blocks]) for name in ("runs", *_COLUMNS)}
+    return {**columns, "bounds": np.append(0, lengths.cumsum())}
+
+
+def _select(block: dict, limits: Sequence[tuple], runs: np.ndarray) -> tuple | None:
+    """The selected rows, if there are any; and for each run that has some, its place among ``runs`` and how many."""
+    lines = runs.searchsorted(block["runs"])
+    is_own = runs.take(lines, mode="clip") == block["runs"]
+    if not len(own := is_own.nonzero()[0]):
+        return None
+    bounds = block["bounds"][own[0] : own[-1] + 2]
+    mask = is_own[own[0] : own[-1] + 1].repeat(bounds[1:] - bounds[:-1])
+    for place, is_high, limit in limits:
+        column = block["bins"][place, bounds[0] : bounds[-1]]
+        mask &= column <= limit if is_high else column >= limit
+    rows = mask.nonzero()[0]
+    rows += bounds[0]
+    ends = rows.searchsorted(bounds)
+    lengths = ends[1:] - ends[:-1]
+    filled = lengths.nonzero()[0]
+    return (rows, lines[own[0] + filled], lengths[filled]) if len(rows) else None

@@ -172,6 +172,8 @@ def _fitter(store: Warehouse, names: Sequence[str], settings: ModelSettings) ->
     train, features = load_split(store, "train"), load_feature_order(store / TRAINING_FOLDER)
     bins = Bins.of(train, model_inputs(features), settings) if set(names) != {LINEAR} else None
     packed = bins.pack(train) if bins else None
+    if packed and {FOREST, BOOSTING} <= set(names):
+        packed.side_by_side.set()
 
     def fit(name: str) -> LeadTimeModel:
         model = LeadTimeModel.fit(name, train, load_training_encoders(store), features, settings, bins, packed)

@@ -159,3 +159,16 @@ def test_packed_trees_reassign_lines_as_row_by_row_scoring_does(spark, awkward,
     monkeypatch.setattr(moves, "saved_model", lambda *_: by_rows)
     assert sorted(in_arrays) == sorted(moves.reassign_order_lines(spark, awkward, warehouse).collect())
     assert {row.best_factory == row.current_factory for row in in_arrays} == {True, False}
+
+
+def test_boosting_beside_a_forest_keeps_to_half_of_the_cores_and_then_frees_them(spark, rows, bins, monkeypatch):
+    packed, cores, tasks = bins.pack(rows), spark.sparkContext.defaultParallelism, []
+    alone = fit_boosting(rows, bins, SETTINGS, packed)
+    close = ensembles._Residuals.close
+    monkeypatch.setattr(
+        ensembles._Residuals, "close", lambda own: tasks.append(own.blocks.getNumPartitions()) or close(own)
+    )
+    packed.side_by_side.set()
+    beside = fit_boosting(rows, bins, SETTINGS, packed._replace(blocks=packed.blocks.repartition(cores)))
+    assert tasks == [max(cores // 2, 1)] and packed.cores == cores
+    np.testing.assert_array_equal(np.concatenate(beside.trees), np.concatenate(alone.trees))
