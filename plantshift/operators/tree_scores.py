@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A worker keeps this much in lists of leaves. The rows of further runs walk down the trees.
 LISTED_BYTES = 64 << 20
+# Listing a run takes about as long as this many walks, so a longer one displaces the oldest lists.
+WORTH_LISTING = 64
 # Small batches are joined to this size, so that many rows share a run.
 ROWS_PER_BATCH = 400_000
 
@@ -80,6 +82,8 @@ def add_leaves(tables: dict, bins: np.ndarray) -> np.ndarray:
     totals, others = np.full(bins.shape[1], np.nan), bins[trailing] - np.take(tables["starts"], trailing)[:, None]
     runs = map(tuple, bins[leading][:, [0, *changes]].T.tolist())
     for run, (first, end) in zip(runs, pairwise([0, *changes.tolist(), len(totals)])):
+        if end - first >= WORTH_LISTING and run not in tables["listed"]:
+            _make_room(tables)
         if listed := _leaves_of(tables, run):
             totals[first:end] = _intersect(others[:, first:end], *listed)
     if len(unlisted := np.flatnonzero(np.isnan(totals))):
@@ -101,6 +105,14 @@ def _distinct(bins: np.ndarray, order: Sequence[int]) -> tuple[np.ndarray, np.nd
     return bins.take(examples, axis=1), kinds
 
 
+def _make_room(tables: dict) -> None:
+    listed = tables["listed"]
+    while listed and tables["room"] <= 0:
+        if oldest := listed.pop(next(iter(listed))):
+            masks, values = oldest
+            tables["room"] += sum(part.nbytes for part in (*masks, values))
+
+
 def _leaves_of(tables: dict, run: tuple) -> tuple | None:
     """Per trailing bin, a mask of the run's leaves that it allows, and their values; none if walking is cheaper."""
     if run not in tables["listed"] and tables["room"] > 0:

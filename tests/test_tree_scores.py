@@ -40,3 +40,12 @@ def test_joined_batches_keep_every_row_in_order(monkeypatch):
     joined = list(large_batches(iter(np.split(BINS, 5, axis=1))))
     assert [batch.shape[1] for batch in joined] == [200, 200, 100]
     np.testing.assert_array_equal(np.hstack(joined), BINS)
+
+
+def test_long_runs_displace_old_lists_instead_of_walking(monkeypatch):
+    trees = [random_tree(seed) for seed in range(5)]
+    walked = add_leaves(lookup_tables(trees, [0.5] * 5, STARTS, [0]) | {"room": 0}, BINS)
+    monkeypatch.delattr(tree_scores, "_walk")
+    cramped = lookup_tables(trees, [0.5] * 5, STARTS, [0]) | {"room": 1}
+    np.testing.assert_array_equal(add_leaves(cramped, BINS), walked)
+    assert len(cramped["listed"]) == 1
