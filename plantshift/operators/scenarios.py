@@ -59,7 +59,7 @@ def product_demand(book: OrderBook) -> DataFrame:
     The profile is the current factory, the most frequent ship mode (the first by name in a tie) and the mean of
     each amount over all regions.
     """
-    cells = complete_lines(book).totals(["product_name", "region", "ship_mode"], "line_count", *AMOUNTS)
+    cells = complete_lines(book).product_totals(["region", "ship_mode"], "line_count", *AMOUNTS)
     cells = cells.repartition("product_name").join(book.network.current_factories, "product_name")
     product = Window.partitionBy("product_name")
     mode_lines = F.sum("line_count").over(Window.partitionBy("product_name", "ship_mode"))

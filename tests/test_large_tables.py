@@ -81,3 +81,9 @@ def test_cleaning_removes_copies_in_the_shuffle_of_its_join(spark, awkward, plan
     plan = plan_of(clean)
     assert dealt_by(plan) == ["product_name"] and not re.search("hashpartitioning.*line_id", plan)
     assert_same_rows(clean, prepare.clean_lines(lines.distinct(), network, drop_copies=False))
+
+
+def test_demand_is_added_up_where_the_copies_of_a_product_are_removed(spark, awkward, plan_of):
+    profiles = scenarios.product_profiles(spark, awkward)
+    assert dealt_by(plan_of(profiles)) == ["product_name"]
+    assert_matches_sql(profiles, awkward, scenarios_sql.PRODUCT_PROFILES)
