@@ -140,8 +140,10 @@ class Scenarios:
         checked = stage(mark_unseen(self.demand, encoders))
         demand = checked.where(F.isnull("reason")).drop("reason")
         _require_products(demand, products, "has only values that the model has never seen; train it again")
-        sites = encoders.known(self.sites, "factory")
-        new_sites = self.sites.join(sites, "factory", "left_anti").selectExpr("factory", "'unseen_factory' AS reason")
+        # Finding the sites may take a pass over all order lines, which their several readers should not repeat.
+        working = stage(self.sites)
+        sites = encoders.known(working, "factory")
+        new_sites = working.join(sites, "factory", "left_anti").selectExpr("factory", "'unseen_factory' AS reason")
         new_demand = checked.where(F.isnotnull("reason")).withColumnRenamed("current_factory", "factory")
         set_aside = new_demand.select(*CATEGORIES, "region_lines", "reason").unionByName(new_sites, True)
         return replace(self, demand=demand, sites=sites), set_aside

@@ -155,3 +155,10 @@ def test_estimated_attributions_come_close_to_the_exact_ones(spark, sample, trai
         for order_pairs in (4, 0)
     )
     np.testing.assert_allclose(estimated, exact, atol=0.05)
+
+
+def test_the_sites_for_a_named_product_are_found_in_the_order_lines_only_once(spark, awkward, linear):
+    products = [scenarios.product_profiles(spark, awkward).first().product_name]
+    scorable, set_aside = Scenarios.of(open_orders(spark, awkward), products).known_to(linear.encoders, products)
+    assert not [path for rows in (scorable.sites, set_aside) for path in rows.inputFiles() if "order_lines" in path]
+    assert_same_rows(scorable.sites, Scenarios.of(open_orders(spark, awkward)).sites)
