@@ -1,10 +1,11 @@
 """What-if scenarios: every product, from every working factory, to each region that it ships to.
 
 The order lines are reduced to one row per product and region first. Those rows are partitioned by product once;
-building, scoring and ranking the scenarios then needs no further shuffle.
+building, scoring and ranking the scenarios then needs no further shuffle. Packed trees score all options of such a
+row beforehand, in an array, so the many scenarios are never shuffled or sent to Python one by one.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from plantshift.functions.geo import haversine_miles
 from plantshift.functions.lead_time import HANDLING_DAYS
 from plantshift.operators.encoders import Encoders, unseen_reason
+from plantshift.operators.ensembles import Ensemble
 from plantshift.operators.features import AMOUNTS, CATEGORIES, complete_lines
 from plantshift.operators.joins import join_register
-from plantshift.operators.models import Predictor
+from plantshift.operators.models import LeadTimeModel, Predictor, model_inputs
 from plantshift.operators.network import Network
 from plantshift.operators.orders import OrderBook
 from plantshift.operators.sizing import tasks_for
@@ -34,6 +36,11 @@ MEAN_COLUMNS = {name: f"avg_{name}" for name in AMOUNTS}
 DEMAND_BYTES_PER_TASK = 4 << 20
 
 _PROFILE = ("current_factory", "ship_mode", *AMOUNTS)
+# Demand that agrees in these columns has the same options.
+_LANE = ["region", "current_factory", "usual_mode"]
+# The inputs in which options differ, and the names of their arrays.
+_VARIED = {"factory_code": "factory_codes", "ship_mode_code": "ship_mode_codes", "distance": "distances"}
+_OFFER = ("factory", "distance", "current_distance", "is_current", "risk_flag", "factory_code")
 
 
 def comparable(value: Column) -> Column:
@@ -163,6 +170,8 @@ class Scenarios:
         The change is against what the same predictor says for the current factory, not against recorded lead times,
         so the predictor's own bias cancels. It is null where that baseline is 0.
         """
+        if _scores_in_arrays(predictor):
+            return self._what_if_from_arrays(predictor)
         scored = predictor.predict(self.grid(predictor)).withColumnRenamed("prediction", "predicted_lead_time")
         days = F.col("predicted_lead_time")
         baseline = F.max(F.when(F.col("is_current"), days)).over(Window.partitionBy("product_name", "region"))
@@ -178,9 +187,9 @@ class Scenarios:
 
         Savings are against the current factory under the product's usual mode, whether or not that is a given one.
         """
-        grid = self.grid(predictor).drop("ship_mode_code").withColumnRenamed("ship_mode", "usual_mode")
         offered = F.lit(sorted(ship_modes)).cast("array<string>")
         modes = F.when(F.col("is_current"), F.array_union(offered, F.array("usual_mode"))).otherwise(offered)
+        grid = self.grid(predictor).drop("ship_mode_code").withColumnRenamed("ship_mode", "usual_mode")
         is_usual = (F.col("ship_mode") == F.col("usual_mode")).alias("is_usual_mode")
         options = (
             predictor.predict(grid.withColumn("ship_mode", F.explode(modes)))
@@ -194,6 +203,41 @@ class Scenarios:
         saved = today.over(Window.partitionBy("product_name")) - F.col("avg_lead_time")
         return options.withColumn("days_saved", saved).where(F.array_contains(offered, F.col("ship_mode")))
 
+    def _score_options(
+        self, model: LeadTimeModel, vary: Callable[[DataFrame], DataFrame] = lambda offers: offers
+    ) -> tuple[DataFrame, DataFrame]:
+        """The demand, partitioned by product, with an array of predicted ``days``; and the ``offers`` of each lane.
+
+        ``vary`` may repeat offers under other ship modes. Both arrays start with the current factory under the usual
+        mode, and go on by name, which is the order in which candidates win ties.
+        """
+        demand, inputs = self.demand.withColumn("usual_mode", F.col("ship_mode")), model_inputs(model.features)
+        offers = vary(offer_sites(demand.select(*_LANE, "ship_mode").distinct(), self.sites, self.network))
+        changes = (~F.col("is_current")).alias("is_move"), (F.col("ship_mode") != F.col("usual_mode")).alias("is_other")
+        in_order = F.sort_array(F.collect_list(F.struct(*changes, *_OFFER, "ship_mode", "ship_mode_code")))
+        lanes = model.encode_strictly(offers).groupBy(*_LANE).agg(in_order.alias("offers"))
+        lanes = stage(lanes.withColumns({name: F.col("offers")[field] for field, name in _VARIED.items()}))
+
+        # Trees list their leaves anew for each region and mode, so each task gets as few of those as can be.
+        encoded = model.encode_strictly(demand).repartitionByRange(self.tasks, "region", "ship_mode", "product_name")
+        days = model.regressor.predict_options(inputs, {field: _VARIED[field] for field in inputs if field in _VARIED})
+        scored = join_register(encoded, lanes.drop("offers"), _LANE).select(*encoded.columns, days.alias("days"))
+        return scored.repartition(self.tasks, "product_name"), lanes.select(*_LANE, "offers")
+
+    def _what_if_from_arrays(self, model: LeadTimeModel) -> DataFrame:
+        scored, lanes = self._score_options(model)
+        keyed = F.transform("days", lambda days, place: F.struct(comparable(days).alias("key"), place.alias("place")))
+        ranked = join_register(scored.withColumn("places", F.sort_array(keyed)["place"]), lanes, _LANE)
+        offer, days = F.get("offers", "place"), F.get("days", "place")
+        baseline = F.when(F.col("offers")[0]["is_current"], F.col("days")[0])
+        return ranked.select("*", F.posexplode("places").alias("faster", "place")).select(
+            *scored.drop("usual_mode", "days").columns,
+            *(offer[name].alias(name) for name in _OFFER),
+            days.alias("predicted_lead_time"),
+            F.try_divide(100 * (days - baseline), baseline).alias("pct_change"),
+            (F.col("faster") + 1).alias("region_rank"),
+        )
+
 
 def standard_modes_in_use(book: OrderBook) -> list[str]:
     """Those of the four standard ship modes that occur among the feature rows."""
@@ -203,6 +247,10 @@ def standard_modes_in_use(book: OrderBook) -> list[str]:
     return [row.ship_mode for row in used.select("ship_mode").distinct().collect()]
 
 
+def _scores_in_arrays(predictor: Predictor) -> bool:
+    return isinstance(predictor, LeadTimeModel) and isinstance(predictor.regressor, Ensemble)
+
+
 def _require_products(demand: DataFrame, products: Collection[str] | None, complaint: str) -> None:
     if products is not None:
         found = {row.product_name for row in demand.select("product_name").distinct().collect()}
