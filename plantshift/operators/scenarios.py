@@ -189,6 +189,8 @@ class Scenarios:
         """
         offered = F.lit(sorted(ship_modes)).cast("array<string>")
         modes = F.when(F.col("is_current"), F.array_union(offered, F.array("usual_mode"))).otherwise(offered)
+        if _scores_in_arrays(predictor):
+            return self._modes_from_arrays(predictor, modes).where(F.array_contains(offered, F.col("ship_mode")))
         grid = self.grid(predictor).drop("ship_mode_code").withColumnRenamed("ship_mode", "usual_mode")
         is_usual = (F.col("ship_mode") == F.col("usual_mode")).alias("is_usual_mode")
         options = (
@@ -238,6 +240,38 @@ class Scenarios:
             (F.col("faster") + 1).alias("region_rank"),
         )
 
+    def _modes_from_arrays(self, model: LeadTimeModel, modes: Column) -> DataFrame:
+        """A product has the same options in all of its regions, so their arrays are added up place by place."""
+        scored, lanes = self._score_options(model, lambda offers: offers.withColumn("ship_mode", F.explode(modes)))
+        risks = F.transform("offers.risk_flag", lambda flag: (flag == HIGH_RISK).cast("int")).alias("risks")
+
+        def added(arrays: str, kind: str) -> Column:
+            listed = F.collect_list(arrays)
+            first, others = listed[0].cast(f"array<{kind}>"), F.slice(listed, 2, F.size(listed))
+            return F.aggregate(others, first, lambda so_far, own: F.zip_with(so_far, own, lambda a, b: a + b))
+
+        products = (
+            join_register(scored, lanes.select(*_LANE, risks), _LANE)
+            .groupBy("product_name", "current_factory", "usual_mode")
+            .agg(
+                F.min("region").alias("region"),
+                F.count("*").alias("regions"),
+                added("days", "double").alias("days"),
+                added("risks", "int").alias("risks"),
+            )
+        )
+        options = join_register(products, lanes, _LANE).select("*", F.posexplode("days").alias("place", "total"))
+        offer, mean = F.get("offers", "place"), F.col("total") / F.col("regions")
+        today = F.when(F.col("offers")[0]["is_current"], F.col("days")[0] / F.col("regions"))
+        return options.select(
+            "product_name",
+            *(offer[name].alias(name) for name in ("factory", "ship_mode", "is_current")),
+            (~offer["is_other"]).alias("is_usual_mode"),
+            F.get("risks", "place").cast("bigint").alias("risk_count"),
+            mean.alias("avg_lead_time"),
+            (today - mean).alias("days_saved"),
+        )
+
 
 def standard_modes_in_use(book: OrderBook) -> list[str]:
     """Those of the four standard ship modes that occur among the feature rows."""

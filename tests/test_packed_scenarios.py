@@ -41,3 +41,12 @@ def test_candidates_are_scored_and_ranked_in_arrays(options, packed, by_rows, mo
     in_arrays = options.what_if(packed)
     assert sorted(in_arrays.dtypes) == sorted(expected.dtypes)
     assert_same_rows(in_arrays.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("modes", [["Same Day", "First Class", "Standard Class"], ["Same Day"]])
+def test_ship_modes_are_scored_and_averaged_in_arrays(options, packed, by_rows, monkeypatch, modes):
+    expected = options.across_ship_modes(by_rows, modes)
+    monkeypatch.delattr(Ensemble, "predict")
+    in_arrays = options.across_ship_modes(packed, modes)
+    assert in_arrays.dtypes == expected.dtypes
+    assert_same_rows(in_arrays, expected)
