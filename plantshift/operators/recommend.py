@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantshift.functions.numbers import one_decimal
+from plantshift.functions.text import fill_in
 from plantshift.operators.features import complete_lines
 from plantshift.operators.joins import join_lookup
 from plantshift.operators.models import Predictor
@@ -132,20 +133,20 @@ def reason() -> Column:
     change = F.col("avg_pct_change")
     percent = one_decimal(F.abs(change))
     time = (
-        F.when(change < 0, F.format_string("Lead time reduced by %s%%", percent))
-        .when(change > 0, F.format_string("Lead time increased by %s%%", percent))
+        F.when(change < 0, fill_in("Lead time reduced by %s%", percent))
+        .when(change > 0, fill_in("Lead time increased by %s%", percent))
         .otherwise("No change in average lead time")
     )
-    flagged = F.format_string("%d of %d regions flagged high logistics risk", "risk_count", "total_regions")
+    flagged = fill_in("%s of %s regions flagged high logistics risk", "risk_count", "total_regions")
     risk = F.when(F.col("risk_count") > 0, flagged).otherwise("Low operational risk (0 regions flagged)")
-    layout = "Reason:\n- %s\n- Profit impact: %s\n- Confidence Score: %s%%"
-    return F.format_string(layout, time, risk, one_decimal(F.col("confidence")))
+    layout = "Reason:\n- %s\n- Profit impact: %s\n- Confidence Score: %s%"
+    return fill_in(layout, time, risk, one_decimal(F.col("confidence")))
 
 
 def write_reports(ranking: DataFrame) -> DataFrame:
     """Per product and priority: the ``PICK_COLUMNS``, and a ``report_text`` that lists every candidate."""
-    entry = F.format_string(
-        "%d. %s%s | Score: %s\n    %s",
+    entry = fill_in(
+        "%s. %s%s | Score: %s\n    %s",
         "factory_rank",
         "factory",
         F.when(F.col("is_current"), " (Current)").otherwise(""),
@@ -169,8 +170,8 @@ def write_reports(ranking: DataFrame) -> DataFrame:
         .withColumn("best", F.col("candidates")[0])
         .select("*", "best.*")
     )
-    keep = F.format_string("Keep Current Factory (%s)", "current_factory")
-    text = F.format_string(
+    keep = fill_in("Keep Current Factory (%s)", "current_factory")
+    text = fill_in(
         "Current Factory: %s\nRecommended Factory: %s\n%s\n\n--- All Ranked Alternatives ---\n%s",
         "current_factory",
         F.when(F.col("is_current_best"), keep).otherwise(F.col("recommended_factory")),
