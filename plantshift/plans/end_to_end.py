@@ -1,6 +1,7 @@
 """The whole chain from raw orders to one recommendation per product, in stages that a later run can resume."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from plantshift.plans.training import (
     model_folder,
     store_models,
 )
+from plantshift.session import run_together
 from plantshift.sources.files import Location
 from plantshift.sources.tables import find_table, read_table
 from plantshift.sources.warehouse import Warehouse
@@ -47,6 +49,8 @@ STAGES = {
     "what_if": Stage((WHAT_IF,), after="train"),
     "recommend": Stage((RECOMMENDATIONS, FACTORY_RANKING), after="what_if"),
 }
+# The stages of a wave do not build on each other. Segmenting is many small jobs, which fit in beside the training.
+WAVES = (("prepare",), ("train", "segment"), ("recommend",))
 
 
 def sourcing_end_to_end(
@@ -64,9 +68,8 @@ def sourcing_end_to_end(
     run = SourcingRun(data_dir, Warehouse.open(spark, warehouse), settings)
     if stage is not None:
         return run.execute(stage)
-    for name in STAGES:
-        if not run.is_finished(name):
-            run.execute(name)
+    for wave in WAVES:
+        run_together(spark, [partial(run.execute, name) for name in wave if not run.is_finished(name)])
     return run.summary()
 
 

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 
@@ -78,3 +79,18 @@ def test_orders_that_arrive_during_a_stage_leave_it_unfinished(spark, tmp_path,
 def test_an_unknown_stage_is_named(spark, awkward):
     with pytest.raises(ValueError, match="Unknown stage 'deploy'"):
         sourcing_end_to_end(spark, awkward, stage="deploy")
+
+
+def test_routes_are_segmented_while_the_models_train(spark, awkward, monkeypatch):
+    both, done = Barrier(2), []
+
+    def work(_, stage):
+        if stage in ("train", "segment"):
+            both.wait(timeout=60)
+        done.append(stage)
+
+    monkeypatch.setattr(SourcingRun, "_work", work)
+    monkeypatch.setattr(SourcingRun, "summary", finished)
+    monkeypatch.setattr(Warehouse, "read", lambda *_: None)
+    assert sourcing_end_to_end(spark, awkward) == list(STAGES)
+    assert sorted(done) == sorted(STAGES) and done[-2:] == ["what_if", "recommend"]
